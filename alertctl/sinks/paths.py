@@ -1,0 +1,31 @@
+"""Read-only questions about paths, answered by the file system that Spark itself would use."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def folders_holding(spark: SparkSession, pattern: str, marker: str) -> list[str]:
+    """The names of the folders that match a glob ``pattern`` and hold a file called ``marker``."""
+    file_system, located = _locate(spark, f"{pattern}/{marker}")
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(located) or []]
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    one, other = sorted(_qualified(spark, path) for path in (first, second))
+    return other.startswith(one)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString().rstrip("/") + "/"
