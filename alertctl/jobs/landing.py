@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertctl import paths
 from alertctl.concurrency import side_by_side
 from alertctl.operators.columns import tagged
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.scratch import new_folder
-from alertctl.sinks import paths
 from alertctl.sinks.parquet import replace_days, replace_table
 from alertctl.sources.tables import SCHEMAS, SNAPSHOT_TABLES, read_table, table_path
 

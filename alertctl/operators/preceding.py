@@ -1,9 +1,10 @@
 """Running totals and last-seen values within keys of any size.
 
 A window function sorts a whole key in one task, which stalls when one account holds a third of a feed.
-Here a thin sample of rows serves as cut points. They divide large keys into ordered slices of about equal
-size, however the rows are spread in time, and leave nearly all small keys in one piece. The window runs
-per slice, and what the earlier slices contribute comes from a small table with one row per slice.
+Here a thin sample of rows supplies cut points. They divide large keys into ordered slices of about equal
+size, however the rows are spread in time, and leave small keys in one piece. The window runs per slice, and
+what the earlier slices contribute comes from a small table with one row per slice. Where the cuts fall
+affects only the balance, never the result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertctl.operators.columns import prefixed
+from alertctl.operators.skew import hot_rows
 from alertctl.scratch import materialize
 
-SLICE_ROWS = 100_000
+_SAMPLED_PER_SLICE = 16
 
-# Bounds both broadcasts: there are at most this many cut points, and twice as many slices of cut keys.
-_MAX_CUTS = 65_535
+# Bounds the sample and both broadcasts: the cut points, and the slices of the keys that have any.
+_MAX_CUTS = 2**15
 
 
 def with_preceding(
@@ -26,7 +28,6 @@ def with_preceding(
     order: Sequence[str],
     totals: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
-    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add columns that sum up the rows before each row within its key, in ascending ``order``.
 
@@ -36,14 +37,16 @@ def with_preceding(
     """
     totals, latest = totals or {}, latest or {}
     stored = materialize(rows.withColumn("_key", F.xxhash64(F.lit(0), *keys)))
-    row_count = stored.count()
-    if row_count <= slice_rows:
+    cuts = _cut_points(stored, order)
+    most_cuts = None if cuts is None else cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if not most_cuts:
         return _scan(stored, ["_key", *keys], order, totals, latest).drop("_key")
 
-    sliced = _with_slices(stored, order, row_count, slice_rows)
-    within = _scan(sliced, [*keys, "_slice"], order, totals, latest)
-    earlier = prefixed(_earlier_slices(sliced, keys, order, totals, latest), "_earlier_")
-    same_slice = [F.col(name).eqNullSafe(F.col(f"_earlier_{name}")) for name in (*keys, "_slice")]
+    sliced = _with_slices(stored.join(F.broadcast(cuts), "_key", "left"), order, most_cuts)
+    of_cut_keys = _with_slices(stored.join(F.broadcast(cuts), "_key"), order, most_cuts)
+    within = _scan(sliced, ["_key", "_slice", *keys], order, totals, latest)
+    earlier = prefixed(_earlier_slices(of_cut_keys, keys, order, totals, latest), "_earlier_")
+    same_slice = [F.equal_null(name, f"_earlier_{name}") for name in (*keys, "_slice")]
     return within.join(F.broadcast(earlier), same_slice, "left").select(
         *rows.columns,
         *[(F.col(name) + F.coalesce(f"_earlier_{name}", F.lit(0))).alias(name) for name in totals],
@@ -65,24 +68,28 @@ def _scan(
     )
 
 
-def _with_slices(rows: DataFrame, order: Sequence[str], row_count: int, slice_rows: int) -> DataFrame:
-    """Add ``_slice``: how many of its key's cut points a row has reached; null if the key has none."""
-    expected = min(row_count // slice_rows, _MAX_CUTS // 2)
-    most = 2 * expected + 1
-    position = F.struct(*order)
-    points = rows.select("_key", *order).sample(expected / row_count, seed=0).limit(most)
-    cuts = materialize(points.groupBy("_key").agg(F.sort_array(F.collect_set(position)).alias("_cuts")))
+def _cut_points(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
+    """The sorted ``_cuts`` of each key that is too large for one task; None if all rows together are not."""
+    row_count = rows.count()
+    slices = min(row_count / hot_rows(rows.sparkSession), _MAX_CUTS / 2)
+    if slices <= 1:
+        return None
+    sample = rows.select("_key", *order).sample(min(1.0, slices * _SAMPLED_PER_SLICE / row_count), seed=0)
+    in_order = F.sort_array(F.collect_list(F.struct(*order)))
+    evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLED_PER_SLICE == 0)
+    cuts = sample.limit(_MAX_CUTS * _SAMPLED_PER_SLICE).groupBy("_key").agg(evenly_spaced.alias("_cuts"))
+    return materialize(cuts.where(F.size("_cuts") > 0))
+
 
+def _with_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace ``_cuts`` by ``_slice``, the number of them that a row has reached."""
     # A binary search, unrolled so that it stays in generated code and never copies the array.
-    reached = F.col("_slice")
-    sliced = rows.join(F.broadcast(cuts), "_key", "left")
-    sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(most.bit_length())):
-        further = reached + 2**bit
-        sliced = sliced.withColumn(
-            "_slice", F.when(F.get("_cuts", further - 1) <= position, further).otherwise(reached)
-        )
-    return sliced.drop("_key", "_cuts")
+    position, reached = F.struct(*order), F.col("_slice")
+    sliced = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        step = F.when(F.get("_cuts", reached + (2**bit - 1)) <= position, 2**bit).otherwise(0)
+        sliced = sliced.withColumn("_slice", reached + step)
+    return sliced.drop("_cuts")
 
 
 def _earlier_slices(
@@ -92,14 +99,10 @@ def _earlier_slices(
     totals: Mapping[str, Column],
     latest: Mapping[str, Column],
 ) -> DataFrame:
-    """One row per slice of a cut key, with the totals and latest values of all slices before it."""
+    """One row per slice, with the totals and latest values of all of its key's slices before it."""
     position = F.struct(*order)
-    summaries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(
-            *[F.sum(value).alias(name) for name, value in totals.items()],
-            *[F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in latest.items()],
-        )
+    summaries = sliced.groupBy("_slice", *keys).agg(
+        *[F.sum(value).alias(name) for name, value in totals.items()],
+        *[F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in latest.items()],
     )
     return _scan(summaries, keys, ["_slice"], {n: F.col(n) for n in totals}, {n: F.col(n) for n in latest})

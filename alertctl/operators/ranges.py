@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertctl.operators.columns import all_present, stacked
-from alertctl.operators.preceding import SLICE_ROWS, with_preceding
+from alertctl.operators.preceding import with_preceding
 
 
-def events_in_range(
-    ranges: DataFrame, events: DataFrame, keys: Sequence[str], length: int, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
+def events_in_range(ranges: DataFrame, events: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     """For each range, the events of its key from its ``tick`` to ``length`` ticks later, inclusive.
 
     Both sides have the key columns, an integer ``tick`` and a unique integer ``id``. Returns the range's
@@ -32,7 +30,6 @@ def events_in_range(
         list(backwards),
         totals={"_seen": is_event.cast("int")},
         latest={"_next": F.when(is_event, F.struct("tick", "id"))},
-        slice_rows=slice_rows,
     )
     after = F.col("_next.tick") - F.col("tick")
     found = is_start & (after <= length)

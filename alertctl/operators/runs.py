@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertctl.operators.columns import stacked
-from alertctl.operators.preceding import SLICE_ROWS, with_preceding
+from alertctl.operators.preceding import with_preceding
 from alertctl.scratch import materialize
 
 
@@ -21,9 +21,7 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], tick: Column, *measur
     return rows.withColumn("_run", run).groupBy(*keys, "_run").agg(*measures).drop("_run")
 
 
-def validity_periods(
-    events: DataFrame, keys: Sequence[str], at: str, state: Sequence[str], slice_rows: int = SLICE_ROWS
-) -> DataFrame:
+def validity_periods(events: DataFrame, keys: Sequence[str], at: str, state: Sequence[str]) -> DataFrame:
     """Collapse a log with one event per key and instant into periods of unchanged ``state``.
 
     Returns the keys, ``valid_from``, ``valid_to`` (exclusive; null for the open period), the state and the
@@ -38,7 +36,6 @@ def validity_periods(
         ["_is_end", "valid_from"],
         totals={"_position": F.lit(1)},
         latest={"_previous": F.col("_state")},
-        slice_rows=slice_rows,
     )
     changes = numbered.where(~F.col("_state").eqNullSafe(F.col("_previous"))).drop("_previous")
     periods = with_preceding(
@@ -46,7 +43,6 @@ def validity_periods(
         keys,
         ["_backwards"],
         latest={"_next": F.struct("_position", "valid_from")},
-        slice_rows=slice_rows,
     )
     return periods.where(~F.col("_is_end")).select(
         *keys,

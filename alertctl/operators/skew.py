@@ -1,30 +1,32 @@
-"""A many-to-one join that spreads hot keys."""
+"""When a key counts as hot, and a many-to-one join that spreads such keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOT_ROWS = 100_000
+HOT_ROWS_SETTING = "spark.alertctl.hotKeyRows"
+
 _MAX_HOT_KEYS = 1000
 _SIGHTINGS = 50
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], hot_rows: int) -> list[int]:
-    """Hashes of the most frequent keys with about ``hot_rows`` rows or more, estimated from a thin sample."""
-    fraction = min(1.0, _SIGHTINGS / hot_rows)
+def hot_rows(spark: SparkSession) -> int:
+    """From how many rows on a key is split over several tasks."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, "100000"))
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the most frequent of the hot keys, estimated from a thin sample."""
+    threshold = hot_rows(facts.sparkSession)
+    fraction = min(1.0, _SIGHTINGS / threshold)
     sightings = facts.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = sightings.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count"))
+    hottest = sightings.where(F.col("count") >= fraction * threshold).orderBy(F.desc("count"))
     return [row.key for row in hottest.take(_MAX_HOT_KEYS)]
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    like: DataFrame | None = None,
-    hot_rows: int = HOT_ROWS,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
     """Join ``facts`` with a ``lookup`` that has one row per key, of any size, with the same key types.
 
@@ -37,11 +39,13 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows.")
-    hot = _hot_keys(facts if like is None else like, keys, hot_rows)
+    hot = _hot_keys(facts if like is None else like, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(F.xxhash64(*keys).isin(hot), 4 * partitions).otherwise(1)
+    # The salt comes from the row itself, so a retried task sends every row the same way. Identical rows do
+    # share a salt, but both sides are now shuffled afresh, so adaptive execution can split those.
     spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

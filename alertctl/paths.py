@@ -1,5 +1,7 @@
 """Read-only questions about paths, answered by the file system that Spark itself would use."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +16,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def folders_holding(spark: SparkSession, pattern: str, marker: str) -> list[str]:
-    """The names of the folders that match a glob ``pattern`` and hold a file called ``marker``."""
-    file_system, located = _locate(spark, f"{pattern}/{marker}")
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file at ``path``; 0 for a folder."""
+    file_system, located = _locate(spark, path)
+    status = file_system.getFileStatus(located)
+    return status.getLen() if status.isFile() else 0
+
+
+def literal(path: str) -> str:
+    """``path`` for readers, which would take brackets, braces and wildcards in it as a pattern."""
+    return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)
+
+
+def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """The names of the folders in ``parent`` that hold a file called ``marker``."""
+    file_system, located = _locate(spark, f"{literal(parent)}/*/{marker}")
     return [status.getPath().getParent().getName() for status in file_system.globStatus(located) or []]
 
 

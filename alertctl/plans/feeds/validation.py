@@ -17,8 +17,9 @@ from alertctl.sources.envelopes import (
     opened,
     process_time,
     source_time,
+    with_header,
 )
-from alertctl.sources.tables import check_schema, read_table
+from alertctl.sources.tables import check_schema, read_envelopes
 
 VALID = "valid"
 OTHER_TYPE = "other_type"
@@ -55,14 +56,14 @@ def with_status(envelopes: DataFrame, rules: FeedRules) -> DataFrame:
         *[("bad_amount", member_text(name).isNotNull() & member_amount(name).isNull()) for name in rules.amounts],
     ]
     status = F.coalesce(*[F.when(applies, fault) for fault, applies in faults], F.lit(VALID))
-    return opened(envelopes, members).select(*envelopes.columns, status.alias("status"))
+    return with_header(opened(envelopes, members)).select(*envelopes.columns, status.alias("status"))
 
 
 def feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the four feeds' schemas, replace the quarantine of damaged envelopes, and count rows by status."""
     for feed in FEED_RULES:
         check_schema(spark, data_dir, feed)
-    judged = {feed: with_status(read_table(spark, data_dir, feed), rules) for feed, rules in FEED_RULES.items()}
+    judged = {feed: with_status(read_envelopes(spark, data_dir, feed), rules) for feed, rules in FEED_RULES.items()}
     damaged = ~F.col("status").isin(VALID, OTHER_TYPE)
     # Sound rows are only counted, so their envelopes stay out of the checkpoint.
     rows = materialize(tagged("feed", judged).withColumn("eventattributes", F.when(damaged, F.col("eventattributes"))))

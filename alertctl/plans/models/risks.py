@@ -24,18 +24,22 @@ _HOURS = 24
 _CODES = ("processing_centre", "account_status")
 _SLOTS_PER_CODE = 128
 
+# Hours move the log-odds by about 1 and codes by about a third of that. Scaling the codes' indicators makes
+# one ridge penalty shrink each kind of effect by the right amount.
+_CODE_SCALE = 0.3
 
-def _fit(training: DataFrame, width: int, penalty: float, standardize: bool) -> tuple[float, list[float]]:
+
+def _fit(training: DataFrame, width: int, standardize: bool) -> tuple[float, list[float]]:
     """The intercept and coefficients for rows of ``features`` (an array of ``width``), ``label`` and ``count``.
 
-    The ridge ``penalty`` is fixed in total, so it fades as evidence grows. Unless training has seen both
-    labels there is nothing to learn, and the model predicts the smoothed training share.
+    The ridge penalty is a standard normal prior, so it fades as evidence grows. Unless training has seen
+    both labels there is nothing to learn, and the model predicts the smoothed training share.
     """
     totals = training.agg(F.sum("count"), F.sum(F.when(F.col("label"), F.col("count")))).first()
     seen, positive = (total or 0 for total in totals)
     if positive in (0, seen):
         return math.log((positive + 0.5) / (seen - positive + 0.5)), [0.0] * width
-    learner = LogisticRegression(weightCol="count", regParam=penalty / seen, standardization=standardize, tol=1e-5)
+    learner = LogisticRegression(weightCol="count", regParam=1 / seen, standardization=standardize, tol=1e-5)
     model = learner.fit(
         training.select(array_to_vector("features").alias("features"), F.col("label").cast("double"), "count")
     )
@@ -51,6 +55,10 @@ def _indicator_slots() -> list[Column]:
     return [F.col("local_hour"), *[_HOURS + n * _SLOTS_PER_CODE + slot for n, slot in enumerate(hashed)]]
 
 
+def _indicator_value(slot: Column) -> Column:
+    return F.when(slot < _HOURS, 1.0).otherwise(_CODE_SCALE)
+
+
 def late_delivery_model(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Each recent alert's chance of being late or lost, from its local hour, centre and account status."""
     slots, width = _indicator_slots(), _HOURS + len(_CODES) * _SLOTS_PER_CODE
@@ -63,13 +71,15 @@ def late_delivery_model(spark: SparkSession, data_dir: str, run: ControlRun = DE
     # Counting first bounds the training set by the number of slot combinations, at any size of the feed.
     cells = alerts.where(earlier).groupBy("slots", F.col("failed").alias("label")).count()
     indicators = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)), lambda slot: F.array_contains("slots", slot).cast("double")
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda slot: F.when(F.array_contains("slots", slot), _indicator_value(slot)).otherwise(0.0),
     )
     training = materialize(cells).withColumn("features", indicators)
-    intercept, coefficients = _fit(training, width, penalty=5.0, standardize=False)
+    intercept, coefficients = _fit(training, width, standardize=False)
 
     effects = F.array(*map(F.lit, coefficients))
-    log_odds = intercept + sum(F.get(effects, F.col("slots")[index]) for index in range(len(slots)))
+    own_slots = [F.col("slots")[index] for index in range(len(slots))]
+    log_odds = intercept + sum(F.get(effects, slot) * _indicator_value(slot) for slot in own_slots)
     return alerts.where(~earlier).select("decision_id", "transaction_date", "failed", _chance(log_odds))
 
 
@@ -101,7 +111,7 @@ def low_balance_model(
     )
     earlier = F.col("snap_dt") < run.start
     training = cases.where(earlier).withColumns({"features": F.array(*features), "label": F.col("fell"), "count": F.lit(1)})
-    intercept, coefficients = _fit(training, len(features), penalty=1.0, standardize=True)
+    intercept, coefficients = _fit(training, len(features), standardize=True)
 
     log_odds = intercept + sum(F.col(name) * coefficient for name, coefficient in zip(features, coefficients))
     return cases.where(~earlier).select("ar_id", "snap_dt", "fell", _chance(log_odds))

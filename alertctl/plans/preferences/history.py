@@ -15,7 +15,7 @@ from alertctl.operators.ranking import first_per_key
 from alertctl.operators.runs import validity_periods
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.sources.feeds import read_decisions, typed_preferences, with_activity
-from alertctl.sources.tables import read_table
+from alertctl.sources.tables import read_envelopes
 
 INITIAL, ONGOING = "initial", "ongoing"
 SETTING_KEY = ("client_id", "account")
@@ -28,8 +28,8 @@ def precedence() -> Column:
 
 def read_saves(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
     """The one-time load, less its trial loads, and all later saves, each with its ``origin``. Repeats stay."""
-    load = read_table(spark, data_dir, "preference_load").where(F.col("partition_date") == run.preference_load_date)
-    feed = read_table(spark, data_dir, "preference_feed")
+    load = read_envelopes(spark, data_dir, "preference_load").where(F.col("partition_date") == run.preference_load_date)
+    feed = read_envelopes(spark, data_dir, "preference_feed")
     origins = {INITIAL: typed_preferences(load, "account"), ONGOING: typed_preferences(feed, "accountId", "account")}
     return tagged("origin", origins)
 

@@ -41,8 +41,9 @@ class ControlStore:
         return replace_week(rows, self.path(dataset), week_ending)
 
     def week(self, dataset: Dataset, week_ending: date) -> DataFrame:
-        """One stored week of a dataset."""
-        return self.spark.read.parquet(week_path(self.path(dataset), week_ending))
+        """One stored week of a dataset, with ``week_ending``. The other weeks are not even listed."""
+        table = self.path(dataset)
+        return self.spark.read.option("basePath", table).parquet(week_path(table, week_ending))
 
     def history(self, dataset: Dataset) -> DataFrame:
         """All stored weeks of a dataset, with ``week_ending``."""

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertctl import paths
 from alertctl.operators.columns import stacked
 from alertctl.operators.ranking import first_per_key
-from alertctl.sinks import paths
 
 
 class VersionedTable:
@@ -22,13 +22,13 @@ class VersionedTable:
         self.spark = spark
         self.path = path
 
-    def folder(self, version: int | str) -> str:
+    def folder(self, version: int) -> str:
         """Where a version lies."""
         return f"{self.path}/version={version}"
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        names = paths.folders_holding(self.spark, self.folder("*"), "_SUCCESS")
+        names = paths.folders_holding(self.spark, self.path, "_SUCCESS")
         return sorted(int(name.removeprefix("version=")) for name in names)
 
     def exists(self) -> bool:
@@ -40,11 +40,12 @@ class VersionedTable:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"There is no complete table at {self.path}.")
-        return self.spark.read.parquet(self.folder(versions[-1]))
+        return self.spark.read.parquet(paths.literal(self.folder(versions[-1])))
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of several versions, each with its ``version``."""
-        return self.spark.read.option("basePath", self.path).parquet(*map(self.folder, versions))
+        folders = [paths.literal(self.folder(version)) for version in versions]
+        return self.spark.read.option("basePath", self.path).parquet(*folders)
 
     def next_version(self) -> int:
         """The number after the highest complete version."""

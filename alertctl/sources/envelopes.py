@@ -1,6 +1,7 @@
 """The envelope that all four feeds share: a text map with two times, a JSON header and a JSON payload."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from alertctl.operators.columns import with_pinned
 LOW_BALANCE = "BALANCE_ALERT"
 
 
+@cache
 def _attribute(key: str) -> Column:
     return F.col("eventattributes")[key]
 
@@ -31,13 +33,15 @@ def source_time() -> Column:
 
 
 def opened(envelopes: DataFrame, members: Sequence[str]) -> DataFrame:
-    """Add the structs ``payload`` (the named members, as text) and ``header``; each is null if damaged.
+    """Add the struct ``payload``: the named members as text, parsed once per row; null if it is damaged."""
+    fields = ",".join(f"{name}:string" for name in members)
+    return with_pinned(envelopes, "payload", json_object(payload_text(), f"struct<{fields}>"))
 
-    The payload is parsed exactly once per row. The header is parsed only where a later step reads it.
-    """
-    payload = json_object(payload_text(), f"struct<{','.join(f'{name}:string' for name in members)}>")
-    header = json_object(_attribute("SourceEventHeader"), "struct<eventTimestamp:string,eventActivityName:string>")
-    return with_pinned(envelopes, "payload", payload).withColumn("header", header)
+
+def with_header(envelopes: DataFrame) -> DataFrame:
+    """Add the struct ``header``, null if it is damaged. It is parsed only for the rows and plans that need it."""
+    fields = "struct<eventTimestamp:string,eventActivityName:string>"
+    return envelopes.withColumn("header", json_object(_attribute("SourceEventHeader"), fields))
 
 
 def is_low_balance(type_member: str) -> Column:
@@ -68,7 +72,7 @@ def member_instant(name: str) -> Column:
 
 
 def envelope_columns() -> list[Column]:
-    """The typed columns that every opened envelope has."""
+    """The typed columns that every envelope has, once it has its ``header``."""
     return [
         F.col("event_id"),
         F.col("partition_date"),

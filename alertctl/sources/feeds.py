@@ -1,5 +1,7 @@
 """Typed low-balance rows from raw envelopes. The same projections serve batch and streaming input."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from alertctl.sources.envelopes import (
     member_amount,
     member_instant,
     member_text,
+    with_header,
 )
-from alertctl.sources.tables import read_table
+from alertctl.sources.tables import read_envelopes
 
 # The payload members that each feed is read for.
 DECISION_MEMBERS = (
@@ -53,16 +56,20 @@ PREFERENCE_MEMBERS = (
 )
 
 
-def decision_columns(transaction_ts: Column) -> list[Column]:
-    """The typed columns of an opened decision envelope, given its transaction time."""
+# Nearly every plan starts with one of the projections below, and each takes hundreds of calls into the
+# JVM to build. Columns are immutable and belong to no session, so they are built once.
+
+
+@cache
+def _decision_columns() -> tuple[Column, ...]:
     client, account, centre = member_text("clientId"), member_text("accountId"), member_text("processingCentre")
-    return [
+    return (
         *envelope_columns(),
         text(F.col("header.eventActivityName")).alias("activity"),
         member_text("decisionId").alias("decision_id"),
         client.alias("client_id"),
         account.alias("account_id"),
-        transaction_ts.alias("transaction_ts"),
+        F.col("transaction_ts"),
         member_amount("thresholdAmount").alias("threshold_amount"),
         member_amount("alertAmount").alias("alert_amount"),
         member_amount("previousBalance").alias("previous_balance"),
@@ -70,22 +77,15 @@ def decision_columns(transaction_ts: Column) -> list[Column]:
         centre.alias("processing_centre"),
         member_text("accountCloseInd").alias("account_close_ind"),
         member_text("reasonCodes").alias("reason_codes"),
-        local_date(transaction_ts, centre).alias("transaction_date"),
+        local_date("transaction_ts", centre).alias("transaction_date"),
         client_number(client).alias("clnt_no"),
         warehouse_account(account).alias("ar_id"),
-    ]
-
-
-def typed_decisions(envelopes: DataFrame) -> DataFrame:
-    """One row per low-balance decision envelope, with its local business date and warehouse keys."""
-    events = low_balance_events(envelopes, "alertType", DECISION_MEMBERS)
-    timed = with_pinned(events, "transaction_ts", member_instant("transactionTimestamp"))
-    return timed.select(*decision_columns(F.col("transaction_ts")))
+    )
 
 
-def typed_messages(envelopes: DataFrame) -> DataFrame:
-    """One row per low-balance inbox envelope."""
-    return low_balance_events(envelopes, "alertType", MESSAGE_MEMBERS).select(
+@cache
+def _message_columns() -> tuple[Column, ...]:
+    return (
         *envelope_columns(),
         member_text("decisionId").alias("decision_id"),
         member_text("accountId").alias("account_id"),
@@ -96,9 +96,9 @@ def typed_messages(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def typed_preferences(envelopes: DataFrame, *account_members: str) -> DataFrame:
-    """One row per low-balance preference envelope; the first filled of ``account_members`` is its account."""
-    return low_balance_events(envelopes, "preferenceType", PREFERENCE_MEMBERS).select(
+@cache
+def _preference_columns(*account_members: str) -> tuple[Column, ...]:
+    return (
         *envelope_columns(),
         member_text("clientId").alias("client_id"),
         short_account(F.coalesce(*map(member_text, account_members))).alias("account"),
@@ -110,14 +110,36 @@ def typed_preferences(envelopes: DataFrame, *account_members: str) -> DataFrame:
     )
 
 
+def decision_rows(opened: DataFrame, *extra: Column) -> DataFrame:
+    """The typed columns, and any ``extra`` ones, of decision envelopes whose payload has been opened."""
+    timed = with_pinned(opened, "transaction_ts", member_instant("transactionTimestamp"))
+    return with_header(timed).select(*_decision_columns(), *extra)
+
+
+def typed_decisions(envelopes: DataFrame) -> DataFrame:
+    """One row per low-balance decision envelope, with its local business date and warehouse keys."""
+    return decision_rows(low_balance_events(envelopes, "alertType", DECISION_MEMBERS))
+
+
+def typed_messages(envelopes: DataFrame) -> DataFrame:
+    """One row per low-balance inbox envelope."""
+    return with_header(low_balance_events(envelopes, "alertType", MESSAGE_MEMBERS)).select(*_message_columns())
+
+
+def typed_preferences(envelopes: DataFrame, *account_members: str) -> DataFrame:
+    """One row per low-balance preference envelope; the first filled of ``account_members`` is its account."""
+    events = low_balance_events(envelopes, "preferenceType", PREFERENCE_MEMBERS)
+    return with_header(events).select(*_preference_columns(*account_members))
+
+
 def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole decision feed as typed low-balance rows; repeats and resends stay."""
-    return typed_decisions(read_table(spark, data_dir, "decision_feed"))
+    return typed_decisions(read_envelopes(spark, data_dir, "decision_feed"))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole inbox feed as typed low-balance rows; repeats and resends stay."""
-    return typed_messages(read_table(spark, data_dir, "inbox_feed"))
+    return typed_messages(read_envelopes(spark, data_dir, "inbox_feed"))
 
 
 def with_activity(decisions: DataFrame, *activities: str) -> DataFrame:

@@ -1,10 +1,16 @@
 """The input tables and their declared schemas."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from alertctl import paths
 
 CATALOG_PREFIX = "catalog:"
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_PER_PARSING_TASK = 2**19
+
 ENVELOPE = "event_id bigint, eventattributes map<string,string>, partition_date date"
 
 SCHEMAS = {
@@ -34,6 +40,11 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column, or holds it with another type."""
 
 
+def declared_columns(name: str) -> dict[str, str]:
+    """A table's column names, in order, with their types."""
+    return dict(column.split() for column in re.split(r",\s", SCHEMAS[name]))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns.
 
@@ -41,8 +52,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     as ``catalog:<namespace>`` it names tables of the session's catalog instead, such as a metastore's.
     """
     if data_dir.startswith(CATALOG_PREFIX):
-        return _as_stored(spark, data_dir, name).select(*StructType.fromDDL(SCHEMAS[name]).names)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        table = _as_stored(spark, data_dir, name)
+    else:
+        table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return table.select(*declared_columns(name))
+
+
+def read_envelopes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """An event feed that is about to be parsed.
+
+    Parsing costs far more than reading, and a lone small file cannot be split, so its rows are dealt out
+    to all cores first. Folders and large files are parsed where they are read, without a shuffle.
+    """
+    envelopes = read_table(spark, data_dir, feed)
+    if data_dir.startswith(CATALOG_PREFIX):
+        return envelopes
+    size = paths.file_size(spark, table_path(data_dir, feed))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+    return envelopes.repartition(tasks, "event_id") if tasks > 1 and size <= _ROW_GROUP_BYTES else envelopes
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -64,10 +91,9 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     Reading with a declared schema turns a missing column into nulls, which a control must not overlook.
     """
     found = {column.lower(): kind for column, kind in _as_stored(spark, data_dir, name).dtypes}
-    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
     problems = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
-        for column, kind in declared.items()
+        for column, kind in declared_columns(name).items()
         if found.get(column) != kind
     ]
     if problems:

@@ -9,8 +9,8 @@ from alertctl.functions.verdicts import SEND, SUPPRESS
 from alertctl.operators.columns import all_present
 from alertctl.operators.skew import lookup_join
 from alertctl.scratch import materialize
-from alertctl.sources.envelopes import is_low_balance, member_instant, opened
-from alertctl.sources.feeds import DECISION_MEMBERS, decision_columns, typed_decisions, with_activity
+from alertctl.sources.envelopes import is_low_balance, opened
+from alertctl.sources.feeds import DECISION_MEMBERS, decision_rows, typed_decisions, with_activity
 from alertctl.sources.tables import ENVELOPE, read_table
 from alertctl.streaming.monitor import KeyedMonitor, Monitor
 
@@ -22,15 +22,9 @@ class DecisionIngest(Monitor):
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         damaged = F.isnull("payload")
-        return (
-            opened(envelopes, DECISION_MEMBERS)
-            .where(damaged | is_low_balance("alertType"))
-            .select(
-                *decision_columns(member_instant("transactionTimestamp")),
-                F.when(damaged, F.struct(*envelopes.columns)).alias("damaged"),
-            )
-            .dropDuplicates(["event_id"])
-        )
+        wanted = opened(envelopes, DECISION_MEMBERS).where(damaged | is_low_balance("alertType"))
+        original = F.when(damaged, F.struct(*envelopes.columns)).alias("damaged")
+        return decision_rows(wanted, original).dropDuplicates(["event_id"])
 
     def store(self, changes: DataFrame, batch: int) -> None:
         # Every batch has folders of its own in both tables, so offering it again overwrites them.

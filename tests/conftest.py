@@ -3,6 +3,10 @@ import os
 import pytest
 
 from alertctl import build_session
+from alertctl.operators.skew import HOT_ROWS_SETTING
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
+from tests.sessions import session_with
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -13,6 +17,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -21,6 +26,30 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session that treats small data like large: keys are hot from 20 rows, and no join is broadcast unasked.
+
+    Its time zone is far from UTC and half an hour off, and ANSI mode is off; neither may change a result.
+    """
+    return session_with(
+        spark,
+        {
+            HOT_ROWS_SETTING: "20",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.session.timeZone": "Australia/Adelaide",
+            "spark.sql.ansi.enabled": "false",
+        },
+    )
+
+
+@pytest.fixture(params=["spark", "strained_spark"])
+def any_spark(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
@@ -34,3 +63,13 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
