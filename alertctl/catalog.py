@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from alertctl import jobs, plans
 
 
+def _is_report(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith(("_", "read_")):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
+
+
 @cache
 def reports() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``jobs`` that need nothing but a session and the input folder."""
+    """The functions of ``plans`` and ``jobs``, readers aside, that need only a session and the input folder."""
     found = {}
     for package in (jobs, plans):
-        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if function.__module__ == entry.name and not name.startswith("_") and required == ["spark", "data_dir"]:
-                    found[name] = function
-    return found
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_report))
+    return dict(sorted(found.items()))
 
 
 def purpose(documented: object) -> str:

@@ -13,6 +13,7 @@ from alertctl.catalog import purpose, reports
 from alertctl.jobs.backfill import backfill_history
 from alertctl.jobs.landing import copy_table, extract_snapshots
 from alertctl.jobs.publish import publish_report_tables
+from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
 from alertctl.jobs.weekly import weekly_control_run
 from alertctl.period import ControlRun
@@ -21,7 +22,7 @@ from alertctl.plans.preferences.history import read_saves
 from alertctl.session import build_session
 from alertctl.sinks.parquet import replace_table
 from alertctl.sinks.store import ControlStore
-from alertctl.sources.tables import read_envelopes, stream_table
+from alertctl.sources.tables import ALERT_FEEDS, EVENT_FEEDS, read_envelopes, stream_table
 
 MONITORS = {
     "decision_ingest": streaming.DecisionIngest,
@@ -85,6 +86,11 @@ def _report(args: argparse.Namespace) -> None:
     _show(replace_table(report(build_session(), args.input, **taken), f"{args.output}/reports/{args.name}"))
 
 
+def _parse(args: argparse.Namespace) -> None:
+    """Store the feeds' days before the run date as typed tables. Reports use those in their input folder."""
+    _show(typed_feed_tables(build_session(), args.input, _run_of(args), args.output, EVENT_FEEDS))
+
+
 def _extract(args: argparse.Namespace) -> None:
     """Land the run's 14 days of warehouse snapshots in day-partitioned tables."""
     extract_snapshots(build_session(), args.input, _run_of(args), args.output)
@@ -92,7 +98,9 @@ def _extract(args: argparse.Namespace) -> None:
 
 def _copy(args: argparse.Namespace) -> None:
     """Copy the Parquet table at the input path over whatever is at the output path."""
-    copy_table(build_session(), args.input, args.output)
+    copied = copy_table(build_session(), args.input, args.output)
+    if args.peek:
+        copied.show(args.peek)
 
 
 def _landed(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -102,7 +110,7 @@ def _landed(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
 def _merge_ledger(args: argparse.Namespace) -> None:
     """Merge the rows that landed on some days into the stored delivery ledger."""
     spark = build_session()
-    feeds = [_landed(read_envelopes(spark, args.input, feed), args) for feed in ("decision_feed", "inbox_feed")]
+    feeds = [_landed(read_envelopes(spark, args.input, feed), args) for feed in ALERT_FEEDS]
     StoredLedger(spark, args.output).merge(args.batch, *feeds)
 
 
@@ -119,7 +127,7 @@ def _monitor(args: argparse.Namespace) -> None:
     warehouse = {"warehouse_dir": args.input} if kind is streaming.IneligibleAlerts else {}
     monitor = kind(spark, f"{args.output}/monitors/{args.name}", **warehouse)
     streams = [stream_table(spark, args.input, feed, args.files_per_batch) for feed in monitor.feeds]
-    monitor.start(*streams, every=args.every).awaitTermination()
+    monitor.start(*streams, every=args.every, partitions=args.partitions).awaitTermination()
     _show(monitor.result())
 
 
@@ -151,8 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, run).add_argument("--first-run-date", required=True, type=date.fromisoformat)
     command("publish", _publish, run)
     command("report", _report, run).add_argument("name", choices=reports(), metavar="name", help="see the list command")
+    command("parse", _parse, run)
     command("extract", _extract, run)
-    command("copy", _copy, folders)
+    command("copy", _copy, folders).add_argument("--peek", type=int, help="show this many rows of the copy")
     command("merge-ledger", _merge_ledger, days).add_argument("--batch", required=True, type=int, help="counts upwards")
     command("merge-preferences", _merge_preferences, days).add_argument(
         "--preference-load-date", type=date.fromisoformat, default=ControlRun.preference_load_date
@@ -161,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("name", choices=MONITORS)
     monitor.add_argument("--every", help='such as "1 minute"; without it, stop once caught up')
     monitor.add_argument("--files-per-batch", type=int)
+    monitor.add_argument("--partitions", type=int, help="number of state stores; default: one per core")
     return parser
 
 

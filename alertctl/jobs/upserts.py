@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from alertctl.operators.columns import all_present, stacked
 from alertctl.operators.ranking import first_per_key
 from alertctl.plans.delivery.ledger import entry_delay, entry_outcome, ledger_entries
-from alertctl.plans.preferences.history import SETTING_KEY, precedence
+from alertctl.plans.preferences.history import SETTING, SETTING_KEY, precedence
 from alertctl.scratch import materialize
 from alertctl.sinks.versioned import KeyedTable
 from alertctl.sources.feeds import typed_decisions, typed_messages
@@ -66,15 +66,13 @@ def alerts_of(stored: DataFrame, *carried: Column | str) -> DataFrame:
 class CurrentPreferences:
     """Each client's and account's latest setting. An opt-out stays as a row."""
 
-    _SHOWN = (*SETTING_KEY, "origin", "event_id", "source_ts", "threshold", "opt_out_date", "active")
-
     def __init__(self, spark: SparkSession, output_dir: str):
         self.table = KeyedTable(spark, f"{output_dir}/current_preferences", SETTING_KEY)
 
     def merge(self, saves: DataFrame) -> None:
         """Merge rows of the preference history; the first merge creates the table."""
         last = self.table.last_batch()
-        rows = saves.where(all_present(*SETTING_KEY, "source_ts")).select(*self._SHOWN, "process_ts")
+        rows = saves.where(all_present(*SETTING_KEY, "source_ts")).select(*SETTING_KEY, *SETTING, "process_ts")
         if last is not None:
             rows = materialize(rows)
             rows = stacked([rows, self.table.read(matching=rows.select(*SETTING_KEY).distinct())])
@@ -83,4 +81,4 @@ class CurrentPreferences:
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        return self.table.read().select(*self._SHOWN)
+        return self.table.read().select(*SETTING_KEY, *SETTING)

@@ -1,48 +1,66 @@
-"""Weighted k-means that starts from a given grouping."""
+"""K-means for points in the unit cube, starting from a known grouping.
+
+MLlib's k-means can only start at random. Starting from a known grouping makes the result repeatable and
+never worse than that grouping. Most of Lloyd's steps are taken on a coarse grid of the points, whose size
+depends on the number of features alone, so only the last few have to pass over the points themselves.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GRID_CELLS = 2**16
+
 
 def refine_clusters(
-    points: DataFrame, features: Sequence[str], weight: str, start: Column, clusters: int, tolerance: float = 0.001
+    points: DataFrame, features: Sequence[str], start: Column, clusters: int, tolerance: float = 0.002
 ) -> Column:
-    """Improve the grouping ``start`` (0 to ``clusters`` - 1) by Lloyd's method; returns the final assignment.
+    """Improve the grouping ``start`` (0 to ``clusters`` - 1) and return the final assignment.
 
-    MLlib's k-means can only start at random. Starting from a known grouping makes the result repeatable and
-    never worse than that grouping. It stops once at most ``tolerance`` of the weight has a nearer mean than
-    its own. Every step is one aggregation of ``points``, which should be a checkpoint.
+    It stops once at most ``tolerance`` of the points have a nearer mean than their own. Each step is one
+    aggregation of ``points``, which should be a checkpoint.
     """
-    heaviness = F.col(weight)
-    previous, assignment, distance = None, start, F.lit(0.0)
+    mean = F.array(*map(F.avg, features)).alias("mean")
+    steps = int(_GRID_CELLS ** (1 / len(features)))
+    cell = F.array(*[F.least(F.floor(F.col(name) * steps), F.lit(steps - 1)) for name in features])
+    grid = sorted(points.groupBy(start, cell).agg(F.count("*"), mean).collect())
+    if not grid:
+        return start
+    labels, _, weights, means = map(np.array, zip(*grid))
+    assignment = _nearest(_settled_centres(means, weights, labels, clusters), features)
+    centres = dict(points.groupBy(assignment).agg(mean).collect())
     while True:
-        moved = F.lit(True) if previous is None else assignment != previous
-        summary = (
-            points.groupBy(assignment.alias("cluster"))
-            .agg(
-                F.array(*[F.sum(F.col(name) * heaviness) / F.sum(heaviness) for name in features]).alias("mean"),
-                F.sum(heaviness).alias("weight"),
-                F.sum(heaviness * moved.cast("int")).alias("moved"),
-                F.max(F.struct(distance.alias("distance"), F.array(*features).alias("point"))).alias("farthest"),
-            )
-            .collect()
-        )
-        if sum(row.moved for row in summary) <= tolerance * sum(row.weight for row in summary):
-            return assignment if previous is None else previous
-        centres = {row.cluster: row.mean for row in summary}
-        outliers = sorted((row.farthest for row in summary), reverse=True)
-        vacant = [cluster for cluster in range(clusters) if cluster not in centres]
-        centres |= {cluster: outlier.point for cluster, outlier in zip(vacant, outliers)}
-        previous, (assignment, distance) = assignment, _nearest(centres, features)
-
-
-def _nearest(centres: dict[int, Sequence[float]], features: Sequence[str]) -> tuple[Column, Column]:
-    """The nearest centre, ties to the lowest number, and the squared distance to it."""
+        better = _nearest(centres, features)
+        moved = F.count_if(better != assignment).alias("moved")
+        summary = points.groupBy(better.alias("cluster")).agg(mean, moved).collect()
+        if sum(row.moved for row in summary) <= tolerance * weights.sum():
+            return assignment
+        assignment, centres = better, {row.cluster: row.mean for row in summary}
+
+
+def _settled_centres(cells: np.ndarray, weights: np.ndarray, labels: np.ndarray, clusters: int) -> dict[int, list]:
+    """Lloyd's method on weighted cells. A cluster without members moves to the cell that fits its own worst."""
+    best = np.inf
+    while True:
+        centres = np.full((clusters, cells.shape[1]), np.nan)
+        for cluster in set(labels):
+            centres[cluster] = np.average(cells[labels == cluster], axis=0, weights=weights[labels == cluster])
+        misfit = weights * ((cells - centres[labels]) ** 2).sum(axis=1)
+        if misfit.sum() >= best:
+            return {int(cluster): centres[cluster].tolist() for cluster in set(labels)}
+        best = misfit.sum()
+        for vacant, worst in zip(np.flatnonzero(np.isnan(centres[:, 0])), np.argsort(-misfit)):
+            centres[vacant] = cells[worst]
+        labels = np.nanargmin(((cells[:, None] - centres) ** 2).sum(axis=2), axis=1)
+
+
+def _nearest(centres: dict[int, Sequence[float]], features: Sequence[str]) -> Column:
+    """The number of the nearest centre, ties to the lowest."""
     distances = {
         cluster: F.expr(" + ".join(f"pow(`{name}` - ({value!r}D), 2)" for name, value in zip(features, centre)))
         for cluster, centre in sorted(centres.items())
     }
     shortest = F.least(*distances.values(), F.lit(float("inf")))
-    return F.coalesce(*[F.when(far == shortest, cluster) for cluster, far in distances.items()]), shortest
+    return F.coalesce(*[F.when(far == shortest, cluster) for cluster, far in distances.items()])

@@ -28,6 +28,11 @@ def all_present(*names: str) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in names])
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> list[str]:
+    """The dates that occur, as ISO text. The calendar bounds their number, so they can name partitions."""
+    return rows.agg(F.collect_set(day).cast("array<string>")).first()[0]
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -25,3 +25,8 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key. The result is repeatable if rows that tie in ``order`` are copies."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows of equal key are copies. On wide rows it is faster than ``dropDuplicates``."""
+    return first_per_key(rows, keys, keys)

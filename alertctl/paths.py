@@ -16,6 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder at ``path``; none if there is no such folder."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(located)]
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The bytes in the file at ``path``; 0 for a folder."""
     file_system, located = _locate(spark, path)

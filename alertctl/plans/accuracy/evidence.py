@@ -84,7 +84,10 @@ def acceptance_flags(spark: SparkSession, data_dir: str, run: ControlRun = DEFAU
 
 def status_frequencies(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Frequency tables of account statuses, to see whether the sample resembles the population."""
-    scopes = {"sample": read_judged_sample(spark, data_dir, run), "population": account_population(spark, data_dir, run)}
+    scopes = {
+        "sample": read_judged_sample(spark, data_dir, run),
+        "population": account_population(spark, data_dir, run),
+    }
     variables = ["dep_acct_sts", "acct_status"]
     pairs = tagged("scope", {scope: rows.select(*variables) for scope, rows in scopes.items()})
     counts = (

@@ -66,7 +66,11 @@ def second_pass_matches(
 
 def payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered alerts whose account, balance or threshold is not what was decided."""
-    compared = {"account_differs": "account_id", "amount_differs": "alert_amount", "threshold_differs": "threshold_amount"}
+    compared = {
+        "account_differs": "account_id",
+        "amount_differs": "alert_amount",
+        "threshold_differs": "threshold_amount",
+    }
     return (
         read_ledger(spark, data_dir)
         .where(F.isnotnull("inbox_event_id"))

@@ -82,3 +82,23 @@ def duplicate_id_frequencies(spark: SparkSession, data_dir: str, run: ControlRun
     copies = events.groupBy("feed", "decision_id").agg(F.count("decision_id").alias("copies"))
     counts = copies.where(F.col("copies") > 0).groupBy("feed", "copies").agg(F.count("*").alias("id_count"))
     return with_shares(counts, ["feed"], ["copies"], F.col("id_count")).withColumnRenamed("cum_count", "cum_id_count")
+
+
+def conflicting_resends(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
+    """The run's decisions that were resent with other values, which keeping the first version would hide."""
+
+    def varies(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    compared = ("activity", "client_id", "account_id", "transaction_ts", "alert_amount", "threshold_amount")
+    return (
+        extract_week_decisions(spark, data_dir, run)
+        .where(F.isnotnull("decision_id"))
+        .groupBy("decision_id")
+        .agg(
+            F.min(F.struct(*processing_order()))["event_id"].alias("kept_event_id"),
+            F.count("*").alias("row_count"),
+            F.concat_ws(",", *[F.when(varies(name), name) for name in compared]).alias("conflicts"),
+        )
+        .where(F.col("conflicts") != "")
+    )

@@ -1,6 +1,6 @@
 """Typed feeds, whole or cut down to one run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.dates import utc_midnight
@@ -10,18 +10,18 @@ from alertctl.sinks.parquet import replace_table
 from alertctl.sources.feeds import read_decisions, read_messages
 
 
-def decisions_of_run(decisions: DataFrame, run: ControlRun) -> DataFrame:
-    """The decisions whose transaction lies between the period's start and the anchor, both at 00:00 UTC.
+def transacted_in_run(run: ControlRun) -> Column:
+    """Whether a transaction lies between the period's start and the anchor, both at 00:00 UTC.
 
-    The span is a day longer than the period, so that it covers the local days of every centre. Landing
-    dates have no upper bound, so rows that arrived late are seen.
+    The span is a day longer than the period, so that it covers the local days of every centre.
     """
     transacted = F.col("transaction_ts")
-    return decisions.where(
-        (F.col("partition_date") > run.partition_after)
-        & (transacted >= utc_midnight(run.start))
-        & (transacted < utc_midnight(run.anchor))
-    )
+    return (transacted >= utc_midnight(run.start)) & (transacted < utc_midnight(run.anchor))
+
+
+def decisions_of_run(decisions: DataFrame, run: ControlRun) -> DataFrame:
+    """The decisions transacted in the run. Landing dates have no upper bound, so late rows are seen."""
+    return decisions.where((F.col("partition_date") > run.partition_after) & transacted_in_run(run))
 
 
 def messages_of_run(messages: DataFrame, run: ControlRun) -> DataFrame:

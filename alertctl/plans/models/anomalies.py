@@ -13,7 +13,7 @@ from alertctl.operators.columns import all_present
 from alertctl.operators.preceding import with_preceding
 from alertctl.operators.skew import lookup_join
 from alertctl.plans.feeds.duplicates import first_processed
-from alertctl.plans.warehouse.balances import known_balances
+from alertctl.plans.warehouse.balances import read_known_balances
 from alertctl.scratch import materialize
 from alertctl.sources.feeds import read_decisions
 
@@ -100,11 +100,12 @@ def decision_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     scores = _scores(decisions.agg(*_sums()).first())
-    habits = _habits(decisions, known_balances(spark, data_dir))
+    habits = _habits(decisions, read_known_balances(spark, data_dir))
     scored = lookup_join(decisions, habits, ["ar_id", "transaction_date"]).withColumns(scores)
-    strongest = F.greatest(*[F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in ASPECTS])
+    strongest = F.nullifzero(F.greatest(*scores))
+    reason = F.coalesce(*[F.when(F.col(f"{aspect}_score") == strongest, aspect) for aspect in ASPECTS])
     score = F.round(F.sqrt(sum(F.col(name) * F.col(name) for name in scores)), 4)
-    shown = scored.select(*_SHOWN, score.alias("score"), strongest["name"].alias("reason"), *scores)
+    shown = scored.select(*_SHOWN, score.alias("score"), reason.alias("reason"), *scores)
     ranked = with_preceding(
         shown.withColumn("calm", -F.col("score")), [], ["calm", "event_id"], totals={"ahead": F.lit(1)}
     )

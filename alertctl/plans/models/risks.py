@@ -15,7 +15,7 @@ from alertctl.functions.delivery_rules import is_failure
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.delivery.ledger import read_ledger
 from alertctl.plans.delivery.service_levels import with_circumstances
-from alertctl.plans.warehouse.balances import account_days, known_balances
+from alertctl.plans.warehouse.balances import account_days, read_known_balances
 from alertctl.scratch import materialize
 
 # Each hour has an indicator of its own. Codes are hashed to theirs, which copes with null and unseen ones.
@@ -105,13 +105,13 @@ def low_balance_model(
     is_tomorrow = F.lead("snap_dt").over(account_days()) == F.date_add("snap_dt", 1)
     fell = F.when(is_tomorrow, F.lead("bal").over(account_days()) < threshold)
     cases = materialize(
-        known_balances(spark, data_dir)
+        read_known_balances(spark, data_dir)
         .withColumns({"fell": fell, **features})
         .where((F.col("bal") >= threshold) & F.isnotnull("fell"))
     )
     earlier = F.col("snap_dt") < run.start
-    training = cases.where(earlier).withColumns({"features": F.array(*features), "label": F.col("fell"), "count": F.lit(1)})
-    intercept, coefficients = _fit(training, len(features), standardize=True)
+    example = {"features": F.array(*features), "label": F.col("fell"), "count": F.lit(1)}
+    intercept, coefficients = _fit(cases.where(earlier).withColumns(example), len(features), standardize=True)
 
     log_odds = intercept + sum(F.col(name) * coefficient for name, coefficient in zip(features, coefficients))
     return cases.where(~earlier).select("ar_id", "snap_dt", "fell", _chance(log_odds))

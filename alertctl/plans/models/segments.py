@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.operators.clustering import refine_clusters
-from alertctl.plans.warehouse.balances import known_balances
+from alertctl.plans.warehouse.balances import read_known_balances
 from alertctl.scratch import materialize
 
 LEVELS = {"under_0": 0, "under_100": 100, "under_500": 500, "under_1000": 1000}
@@ -16,9 +16,7 @@ _STARTING_EDGES = (0.2, 0.4, 0.6, 0.8)
 def balance_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's shares of days below four levels, and which of five learned segments that puts it in."""
     shares = [(F.count_if(F.col("bal") < level) / F.count("*")).alias(name) for name, level in LEVELS.items()]
-    accounts = materialize(known_balances(spark, data_dir).groupBy("ar_id").agg(*shares))
-    # Shares are ratios of small day counts, so many accounts coincide and are clustered as one point.
-    profiles = materialize(accounts.groupBy(*LEVELS).count())
+    accounts = materialize(read_known_balances(spark, data_dir).groupBy("ar_id").agg(*shares))
     start = sum((F.col("under_500") >= edge).cast("int") for edge in _STARTING_EDGES)
-    segment = refine_clusters(profiles, list(LEVELS), "count", start, clusters=len(_STARTING_EDGES) + 1)
+    segment = refine_clusters(accounts, list(LEVELS), start, clusters=len(_STARTING_EDGES) + 1)
     return accounts.withColumn("segment", segment)

@@ -11,14 +11,14 @@ from alertctl.functions.values import holds, is_true
 from alertctl.functions.verdicts import SEND
 from alertctl.operators.asof import as_of_join
 from alertctl.operators.columns import all_present, tagged
-from alertctl.operators.ranking import first_per_key
+from alertctl.operators.ranking import first_per_key, without_copies
 from alertctl.operators.runs import validity_periods
 from alertctl.period import DEFAULT_RUN, ControlRun
-from alertctl.sources.feeds import read_decisions, typed_preferences, with_activity
-from alertctl.sources.tables import read_envelopes
+from alertctl.sources.feeds import read_decisions, read_feed, with_activity
 
 INITIAL, ONGOING = "initial", "ongoing"
 SETTING_KEY = ("client_id", "account")
+SETTING = ("origin", "event_id", "source_ts", "threshold", "opt_out_date", "active")
 
 
 def precedence() -> Column:
@@ -28,15 +28,13 @@ def precedence() -> Column:
 
 def read_saves(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
     """The one-time load, less its trial loads, and all later saves, each with its ``origin``. Repeats stay."""
-    load = read_envelopes(spark, data_dir, "preference_load").where(F.col("partition_date") == run.preference_load_date)
-    feed = read_envelopes(spark, data_dir, "preference_feed")
-    origins = {INITIAL: typed_preferences(load, "account"), ONGOING: typed_preferences(feed, "accountId", "account")}
-    return tagged("origin", origins)
+    load = read_feed(spark, data_dir, "preference_load").where(F.col("partition_date") == run.preference_load_date)
+    return tagged("origin", {INITIAL: load, ONGOING: read_feed(spark, data_dir, "preference_feed")})
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:
     """Saves without their exact repeats."""
-    return saves.dropDuplicates(["event_id", "origin"])
+    return without_copies(saves, ["event_id", "origin"])
 
 
 def with_preference(
@@ -46,7 +44,7 @@ def with_preference(
 
     All of its columns come from that one save; only ``threshold`` falls back to the bank's default.
     """
-    history = saves.select(*SETTING_KEY, "source_ts", "process_ts", "origin", "event_id", "threshold", "opt_out_date", "active")
+    history = saves.select(*SETTING_KEY, *SETTING, "process_ts")
     probes = rows.withColumn("account", short_account(account))
     return join(probes, history, SETTING_KEY, at, "source_ts", precedence(), "setting").select(
         *rows.columns,

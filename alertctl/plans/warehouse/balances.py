@@ -24,7 +24,7 @@ def _earlier_days() -> WindowSpec:
     return account_days().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def known_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_known_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account and day with a non-null balance."""
     return read_table(spark, data_dir, "balance_daily").where(F.isnotnull("bal")).distinct()
 
@@ -81,13 +81,12 @@ def prior_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ar_id", "snap_dt")
         .agg(*[F.max(name).alias(name) for name in ("on_file", "has_balance", "bal")])
     )
-    balance_row = F.when(F.col("has_balance"), F.struct("snap_dt", "bal"))
+    as_prior = F.struct(F.col("snap_dt").alias("prior_dt"), F.col("bal").alias("bal_yesterday"))
+    balance_row = F.when(F.col("has_balance"), as_prior)
     return with_zero_start(
         days.withColumn("prior", F.last(balance_row, ignorenulls=True).over(_earlier_days()))
         .where("on_file")
-        .select(
-            "ar_id", "snap_dt", "bal", F.col("prior.snap_dt").alias("prior_dt"), F.col("prior.bal").alias("bal_yesterday")
-        )
+        .select("ar_id", "snap_dt", "bal", "prior.*")
     )
 
 
@@ -104,7 +103,7 @@ def low_balance_spells(spark: SparkSession, data_dir: str, threshold: int = DEFA
     # Counting only earlier recoveries puts a spell and the row that ends it in the same group.
     spell = F.count_if(~low).over(_earlier_days())
     return (
-        known_balances(spark, data_dir)
+        read_known_balances(spark, data_dir)
         .withColumn("spell", spell)
         .groupBy("ar_id", "spell")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.account_rules import eligibility_columns
-from alertctl.operators.ranking import first_per_key
+from alertctl.operators.ranking import first_per_key, without_copies
 from alertctl.operators.skew import lookup_join
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.warehouse.balances import balance_moves, with_zero_start
@@ -22,7 +22,7 @@ def days_of_run(snapshot: DataFrame, run: ControlRun) -> DataFrame:
 
 def _account_states(snapshots: Snapshots, run: ControlRun) -> DataFrame:
     """One row per account and day on file, with its deposit state and balances where there are any."""
-    accounts = days_of_run(snapshots.accounts, run).dropDuplicates(ACCOUNT_DAY)
+    accounts = without_copies(days_of_run(snapshots.accounts, run), ACCOUNT_DAY)
     deposits = days_of_run(snapshots.deposits, run).dropDuplicates(ACCOUNT_DAY)
     balances = balance_moves(snapshots.balances, run.first_snapshot, run.week_end)
     return with_zero_start(accounts.join(deposits, ACCOUNT_DAY, "left").join(balances, ACCOUNT_DAY, "left"))

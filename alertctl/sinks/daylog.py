@@ -1,0 +1,34 @@
+"""A table that streams append to and read back a few days at a time."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from alertctl import paths
+
+
+class DayLog:
+    """Rows partitioned by a ``day`` column and then by batch, so that appending a batch again replaces it."""
+
+    def __init__(self, spark: SparkSession, path: str, day: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.day = day
+        self._schema = f"{schema}, batch bigint"
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of a batch."""
+        # Rebalancing merges small days into few files and splits large days over many tasks.
+        writer = rows.hint("rebalance", self.day).withColumn("batch", F.lit(batch)).write.partitionBy(self.day, "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """All rows, each with its ``batch``."""
+        return self.spark.read.schema(self._schema).parquet(self.path)
+
+    def read_days(self, days: Iterable[str]) -> DataFrame | None:
+        """The rows of some days, without listing the others; None if nothing is stored for any of them."""
+        wanted = {f"{self.day}={day}" for day in days}
+        folders = [f"{self.path}/{name}" for name in sorted(wanted & set(paths.children(self.spark, self.path)))]
+        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders) if folders else None

@@ -7,7 +7,7 @@ Superseded folders are left for the storage's retention policy.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl import paths
@@ -107,14 +107,11 @@ class KeyedTable:
         """The rows that a finished batch inserted or updated."""
         return self._changes.read_versions([batch]).where(~F.col("deleted")).drop("version", "deleted")
 
-    def commit(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Finish ``batch``: insert or update ``rows`` and remove the keys in ``deleted``, all or nothing."""
+    def commit(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
+        """Finish ``batch``, all or nothing: insert or update ``rows``, but remove the keys of ``deleted`` ones."""
         if self.has_finished(batch):
             raise ValueError(f"{self.path} is already past batch {batch}.")
-        changes = [rows.withColumn("deleted", F.lit(False))]
-        if deleted is not None:
-            changes.append(deleted.select(*self.keys, F.lit(True).alias("deleted")))
-        self._changes.write(stacked(changes), batch)
+        self._changes.write(rows.withColumn("deleted", F.lit(False) if deleted is None else deleted), batch)
 
         folded = max(self._full.versions(), default=-1)
         if sum(version > folded for version in self._changes.versions()) >= self._compact_every:

@@ -1,13 +1,17 @@
 """Typed low-balance rows from raw envelopes. The same projections serve batch and streaming input."""
 
+from collections.abc import Callable
+from datetime import date
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertctl import paths
 from alertctl.functions.dates import local_date
 from alertctl.functions.identifiers import client_number, short_account, warehouse_account
-from alertctl.functions.values import text
+from alertctl.functions.values import MONEY, text
 from alertctl.operators.columns import with_pinned
 from alertctl.sources.envelopes import (
     envelope_columns,
@@ -17,7 +21,7 @@ from alertctl.sources.envelopes import (
     member_text,
     with_header,
 )
-from alertctl.sources.tables import read_envelopes
+from alertctl.sources.tables import CATALOG_PREFIX, read_envelopes, table_path
 
 # The payload members that each feed is read for.
 DECISION_MEMBERS = (
@@ -55,6 +59,20 @@ PREFERENCE_MEMBERS = (
     "productType",
 )
 
+# The typed rows.
+_EVENT = "event_id bigint, partition_date date, process_ts timestamp, source_ts timestamp, event_ts timestamp"
+TYPED_DECISION = f"""
+    {_EVENT}, activity string, decision_id string, client_id string, account_id string, transaction_ts timestamp,
+    threshold_amount {MONEY}, alert_amount {MONEY}, previous_balance {MONEY}, account_status string,
+    processing_centre string, account_close_ind string, reason_codes string, transaction_date date,
+    clnt_no bigint, ar_id string"""
+TYPED_MESSAGE = f"""
+    {_EVENT}, decision_id string, account_id string, alert_amount {MONEY}, threshold_amount {MONEY},
+    alert_sent string, reason_code string"""
+TYPED_PREFERENCE = f"""
+    {_EVENT}, client_id string, account string, send_alert_eligible string, active string, threshold {MONEY},
+    opt_out_date string, product_type string"""
+
 
 # Nearly every plan starts with one of the projections below, and each takes hundreds of calls into the
 # JVM to build. Columns are immutable and belong to no session, so they are built once.
@@ -132,14 +150,61 @@ def typed_preferences(envelopes: DataFrame, *account_members: str) -> DataFrame:
     return with_header(events).select(*_preference_columns(*account_members))
 
 
+class _Feed(NamedTuple):
+    parse: Callable[[DataFrame], DataFrame]
+    typed_schema: str
+
+
+_FEEDS = {
+    "decision_feed": _Feed(typed_decisions, TYPED_DECISION),
+    "inbox_feed": _Feed(typed_messages, TYPED_MESSAGE),
+    "preference_load": _Feed(lambda envelopes: typed_preferences(envelopes, "account"), TYPED_PREFERENCE),
+    "preference_feed": _Feed(lambda envelopes: typed_preferences(envelopes, "accountId", "account"), TYPED_PREFERENCE),
+}
+
+
+def typed_path(folder: str, feed: str) -> str:
+    """Where a folder keeps a feed's typed table."""
+    return table_path(folder, f"{feed}_typed")
+
+
+def typed_days(spark: SparkSession, folder: str, feed: str) -> list[date]:
+    """The landing days that a feed's typed table holds."""
+    names = [] if folder.startswith(CATALOG_PREFIX) else paths.children(spark, typed_path(folder, feed))
+    return [date.fromisoformat(name.partition("=")[2]) for name in names if name.startswith("partition_date=")]
+
+
+def read_typed_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """A feed's typed table."""
+    return spark.read.schema(_FEEDS[feed].typed_schema).parquet(typed_path(folder, feed))
+
+
+def parse_other_days(spark: SparkSession, data_dir: str, feed: str, days: list[date]) -> DataFrame:
+    """The typed rows of a feed's envelopes that did not land on any of ``days``."""
+    envelopes = read_envelopes(spark, data_dir, feed)
+    return _FEEDS[feed].parse(envelopes.where(~F.col("partition_date").isin(days)) if days else envelopes)
+
+
+def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """A whole feed as typed low-balance rows; repeats and resends stay.
+
+    Landing days that the folder's typed table holds are read from there, and only the others are parsed.
+    """
+    days = typed_days(spark, data_dir, feed)
+    parsed = parse_other_days(spark, data_dir, feed, days)
+    if not days:
+        return parsed
+    return parsed.unionByName(read_typed_table(spark, data_dir, feed).where(F.col("partition_date").isin(days)))
+
+
 def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole decision feed as typed low-balance rows; repeats and resends stay."""
-    return typed_decisions(read_envelopes(spark, data_dir, "decision_feed"))
+    """``read_feed`` for the decision feed."""
+    return read_feed(spark, data_dir, "decision_feed")
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole inbox feed as typed low-balance rows; repeats and resends stay."""
-    return typed_messages(read_envelopes(spark, data_dir, "inbox_feed"))
+    """``read_feed`` for the inbox feed."""
+    return read_feed(spark, data_dir, "inbox_feed")
 
 
 def with_activity(decisions: DataFrame, *activities: str) -> DataFrame:

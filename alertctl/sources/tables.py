@@ -31,7 +31,8 @@ SCHEMAS = {
     "holidays": "holiday_dt date, holiday_typ string, subcntry_cd string, cntry_cd string, snap_dt date",
 }
 
-ONGOING_FEEDS = ("decision_feed", "inbox_feed", "preference_feed")
+ALERT_FEEDS = ("decision_feed", "inbox_feed")
+ONGOING_FEEDS = (*ALERT_FEEDS, "preference_feed")
 EVENT_FEEDS = (*ONGOING_FEEDS, "preference_load")
 SNAPSHOT_TABLES = ("relation_daily", "account_daily", "deposit_daily", "balance_daily")
 
@@ -69,7 +70,7 @@ def read_envelopes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
         return envelopes
     size = paths.file_size(spark, table_path(data_dir, feed))
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
-    return envelopes.repartition(tasks, "event_id") if tasks > 1 and size <= _ROW_GROUP_BYTES else envelopes
+    return envelopes.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else envelopes
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

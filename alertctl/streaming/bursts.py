@@ -8,22 +8,29 @@ cells can be joined into bursts before any rows are looked at, and a busy accoun
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alertctl.functions.dates import utc_date
+from alertctl.functions.values import MONEY
 from alertctl.functions.verdicts import SEND
-from alertctl.operators.columns import all_present, stacked
+from alertctl.operators.columns import all_present, distinct_days, stacked
 from alertctl.operators.skew import lookup_join
 from alertctl.scratch import materialize
-from alertctl.sinks.versioned import VersionedTable
+from alertctl.sinks.daylog import DayLog
 from alertctl.sources.feeds import typed_decisions, with_activity
 from alertctl.streaming.monitor import KeyedMonitor
 
 GAP_SECONDS = 1800
 _ACCOUNT = ("client_id", "account_id")
+_ALERT = f"client_id string, account_id string, cell bigint, decision_id string, alert_amount {MONEY}, day date"
 
 
 def _cell(at: str) -> Column:
     return F.floor(F.unix_seconds(at) / GAP_SECONDS)
 
 
+def _day_of_cell() -> Column:
+    return utc_date(F.timestamp_seconds(F.col("cell") * GAP_SECONDS))
+
+
 class AlertBursts(KeyedMonitor):
     """Runs of alerts on one account, each at most 30 minutes after the one before, with two or more ids.
 
@@ -36,7 +43,7 @@ class AlertBursts(KeyedMonitor):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.alerts = VersionedTable(spark, f"{output_dir}/alerts")
+        self.alerts = DayLog(spark, f"{output_dir}/alerts", "day", _ALERT)
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         needed = (*_ACCOUNT, "decision_id", "transaction_ts")
@@ -46,10 +53,12 @@ class AlertBursts(KeyedMonitor):
     def store(self, changes: DataFrame, batch: int) -> None:
         if self.table.has_finished(batch):
             return
-        self.alerts.write(changes, batch)
-        touched = materialize(self._touched_runs(self.alerts.read()))
-        absorbed = touched.select(*_ACCOUNT, F.explode(F.array_remove("stored_starts", F.col("first_ts"))).alias("first_ts"))
-        self.table.commit(batch, self._counted(touched), deleted=absorbed)
+        new_alerts = materialize(changes)
+        self.alerts.append(new_alerts.drop("transaction_ts").withColumn("day", _day_of_cell()), batch)
+        runs = materialize(self._touched_runs(new_alerts))
+        former_starts = F.array_remove("stored_starts", F.col("first_ts"))
+        absorbed = runs.select(*_ACCOUNT, F.explode(former_starts).alias("first_ts"))
+        self.table.commit(batch, stacked([self._counted(runs, new_alerts), absorbed]), deleted=F.isnull("last_ts"))
 
     def _touched_runs(self, new_alerts: DataFrame) -> DataFrame:
         """The extent of each run with a new alert, and the starts of the stored runs that it takes in."""
@@ -77,12 +86,12 @@ class AlertBursts(KeyedMonitor):
             .where("touched")
         )
 
-    def _counted(self, runs: DataFrame) -> DataFrame:
+    def _counted(self, runs: DataFrame, new_alerts: DataFrame) -> DataFrame:
+        """Each run's distinct ids and lowest balance, from the stored alerts of just the days that it spans."""
         extent = (*_ACCOUNT, "first_ts", "last_ts")
         cells = runs.select(*extent, F.explode(F.sequence(_cell("first_ts"), _cell("last_ts"))).alias("cell"))
-        # The bounds let Parquet skip the files of batches that lie wholly outside them.
-        first, last = cells.agg(F.min("cell"), F.max("cell")).first()
-        alerts = self.alerts.read_versions(self.alerts.versions()).where(F.col("cell").between(first, last))
+        logged = self.alerts.read_days(distinct_days(cells, _day_of_cell()))
+        alerts = new_alerts if logged is None else logged
         return (
             lookup_join(alerts, cells, [*_ACCOUNT, "cell"])
             .groupBy(*extent)

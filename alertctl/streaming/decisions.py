@@ -2,42 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alertctl.functions.account_rules import CLOSED_CODE, DECEASED_CODE, has_message, is_open
 from alertctl.functions.accuracy_rules import STATUS_REASONS
 from alertctl.functions.verdicts import SEND, SUPPRESS
-from alertctl.operators.columns import all_present
+from alertctl.operators.columns import all_present, distinct_days
+from alertctl.operators.ranking import without_copies
 from alertctl.operators.skew import lookup_join
 from alertctl.scratch import materialize
+from alertctl.sinks.daylog import DayLog
 from alertctl.sources.envelopes import is_low_balance, opened
-from alertctl.sources.feeds import DECISION_MEMBERS, decision_rows, typed_decisions, with_activity
+from alertctl.sources.feeds import DECISION_MEMBERS, TYPED_DECISION, decision_rows, typed_decisions, with_activity
 from alertctl.sources.tables import ENVELOPE, read_table
 from alertctl.streaming.monitor import KeyedMonitor, Monitor
 
 
 class DecisionIngest(Monitor):
-    """A typed table of low-balance decisions, each event once, and a quarantine of unreadable payloads."""
+    """A typed table of low-balance decisions, each event once, and a quarantine of unreadable payloads.
+
+    An event's repeats share its landing day, so they are looked up in those days of the table itself. No
+    state has to remember every id ever seen.
+    """
 
     feeds = ("decision_feed",)
 
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.table = DayLog(spark, f"{output_dir}/result", "partition_date", TYPED_DECISION)
+
     def changes(self, envelopes: DataFrame) -> DataFrame:
         damaged = F.isnull("payload")
         wanted = opened(envelopes, DECISION_MEMBERS).where(damaged | is_low_balance("alertType"))
-        original = F.when(damaged, F.struct(*envelopes.columns)).alias("damaged")
-        return decision_rows(wanted, original).dropDuplicates(["event_id"])
+        return decision_rows(wanted, F.when(damaged, F.struct(*envelopes.columns)).alias("damaged"))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        # Every batch has folders of its own in both tables, so offering it again overwrites them.
         events = materialize(changes)
-        sound = events.where(F.isnull("damaged")).drop("damaged").withColumn("batch", F.lit(batch))
-        writer = sound.write.partitionBy("partition_date", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(f"{self.output_dir}/decisions")
-        damaged = events.where(F.isnotnull("damaged")).select("damaged.*")
+        sound = without_copies(events.where(F.isnull("damaged")).drop("damaged"), ["event_id"])
+        stored = self.table.read_days(distinct_days(events, "partition_date"))
+        if stored is not None:
+            sound = sound.join(stored.where(F.col("batch") < batch), "event_id", "left_anti")
+        self.table.append(sound, batch)
+        damaged = events.where(F.isnotnull("damaged")).select("damaged.*").hint("rebalance")
         damaged.write.mode("overwrite").parquet(f"{self.output_dir}/quarantine/batch={batch}")
 
     def result(self) -> DataFrame:
-        schema = typed_decisions(self.spark.createDataFrame([], ENVELOPE)).schema
-        return self.spark.read.schema(schema).parquet(f"{self.output_dir}/decisions").select(*schema.names)
+        return self.table.read().select(*StructType.fromDDL(TYPED_DECISION).names)
 
     def quarantine(self) -> DataFrame:
         """The envelopes, unchanged, whose payload is no complete JSON object."""
@@ -97,10 +107,10 @@ class IneligibleAlerts(KeyedMonitor):
             .when(has_message(DECEASED_CODE), STATUS_REASONS["deceased_status"])
             .when(has_message(CLOSED_CODE), STATUS_REASONS["closed_status"])
         )
-        days = alerts.agg(F.collect_set(F.unix_date("snap_dt"))).first()[0]
+        days = [F.lit(day).cast("date") for day in distinct_days(alerts, "snap_dt")]
         return (
             read_table(self.spark, self.warehouse_dir, "deposit_daily")
-            .where(F.col("snap_dt").isin([F.date_from_unix_date(F.lit(day)) for day in days]))
+            .where(F.col("snap_dt").isin(days))
             .select("ar_id", "snap_dt", reason.alias("reason"))
             .where(F.isnotnull("reason"))
             .distinct()

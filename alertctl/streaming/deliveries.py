@@ -1,6 +1,6 @@
 """Monitors of delivery."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.dates import seconds_between
@@ -23,13 +23,14 @@ class FirstMessages(KeyedMonitor):
     keys = ("decision_id",)
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
+        shown = ("event_id", "process_ts", "source_ts", "alert_sent")
         first = F.min(F.struct(*processing_order(), "source_ts", "alert_sent"))
         return (
             typed_messages(envelopes)
             .where(F.isnotnull("decision_id"))
             .groupBy("decision_id")
             .agg(first.alias("first"), F.count("*").alias("row_count"))
-            .select("decision_id", "first.event_id", "first.process_ts", "first.source_ts", "first.alert_sent", "row_count")
+            .select("decision_id", *[f"first.{name}" for name in shown], "row_count")
         )
 
 
@@ -43,17 +44,18 @@ class OverdueAlerts(KeyedMonitor):
         # Aggregating the union keeps one small state row per id, where a stream join would keep every row.
         alerts = with_activity(typed_decisions(decisions), SEND).select("decision_id", "transaction_ts")
         deliveries = typed_messages(messages).select("decision_id", F.col("source_ts").alias("delivered_ts"))
+        delay = seconds_between("transaction_ts", "delivered_ts")
+        status = F.when(F.isnull("delivered_ts"), "missing").when(delay > SERVICE_LEVEL_SECONDS, "late")
         return (
             stacked(side.where(all_present(*side.columns)) for side in (alerts, deliveries))
             .groupBy("decision_id")
             .agg(F.min("transaction_ts").alias("transaction_ts"), F.min("delivered_ts").alias("delivered_ts"))
+            .where(F.isnotnull("transaction_ts"))
+            .withColumns({"delay_seconds": delay, "status": status})
         )
 
-    def result(self) -> DataFrame:
-        delay = seconds_between("transaction_ts", "delivered_ts")
-        status = F.when(F.isnull("delivered_ts"), "missing").when(delay > SERVICE_LEVEL_SECONDS, "late")
-        listed = self.table.read().withColumns({"delay_seconds": delay, "status": status})
-        return listed.where(all_present("transaction_ts", "status"))
+    def withdrawn(self) -> Column:
+        return F.isnull("status")
 
 
 class ControlTotals(Monitor):
@@ -83,7 +85,8 @@ class ControlTotals(Monitor):
             replaced = self.ledger.table.read(matching=merged.select("decision_id"), before=batch)
             parts += [self._contributions(replaced, -1), self.totals.read()]
         counts = [F.sum(name).alias(name) for name in ("decisions", "timely", "delivered", "thresholds")]
-        totals = stacked(parts).groupBy("transaction_date").agg(*counts, money_total("threshold_total").alias("threshold_total"))
+        money = money_total("threshold_total").alias("threshold_total")
+        totals = stacked(parts).groupBy("transaction_date").agg(*counts, money)
         self.totals.write(totals.where(F.col("decisions") > 0), batch)
 
     @staticmethod

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alertctl.sinks.versioned import KeyedTable
@@ -20,16 +21,19 @@ _STATE_ON_DISK = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings just while a query starts, which is when it takes its own copy of them."""
+    former = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Monitor(ABC):
@@ -53,11 +57,16 @@ class Monitor(ABC):
     def result(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, *envelopes: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: with an interval such as ``"1 minute"`` for good, else until caught up."""
+    def start(self, *envelopes: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume: with an interval such as ``"1 minute"`` for good, else until caught up.
+
+        State is kept in ``partitions`` stores, by default one per core; the first start fixes their number.
+        """
+        settings = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+        settings["spark.sql.shuffle.partitions"] = str(partitions or self.spark.sparkContext.defaultParallelism)
         writer = self.changes(*envelopes).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with _settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
 
@@ -70,12 +79,16 @@ class KeyedMonitor(Monitor):
         super().__init__(spark, output_dir)
         self.table = KeyedTable(spark, f"{output_dir}/result", self.keys)
 
+    def withdrawn(self) -> Column:
+        """Whether a changed row leaves the result."""
+        return F.lit(False)
+
     def store(self, changes: DataFrame, batch: int) -> None:
         if self.table.has_finished(batch):
             # The rows are stored already, but Spark saves a batch's state only when the batch is computed.
             changes.write.format("noop").mode("overwrite").save()
         else:
-            self.table.commit(batch, changes)
+            self.table.commit(batch, changes, self.withdrawn())
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -13,7 +13,10 @@ from tests.comparison import assert_same, run_sql
 
 @pytest.fixture
 def command(spark, tiny_data, tmp_path):
-    return lambda line, source=tiny_data, target=tmp_path: main([*line.split(), f"--input={source}", f"--output={target}"])
+    def run(line, source=tiny_data, target=tmp_path):
+        main([*line.split(), f"--input={source}", f"--output={target}"])
+
+    return run
 
 
 def test_list_describes_reports_and_monitors(capsys):

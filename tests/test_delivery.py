@@ -72,9 +72,9 @@ def test_volume_needs_an_account_but_amounts_do_not(spark, week):
     def totals(report):
         return {(row.segment10, row.comments): (row.volume, row.bal) for row in report(spark, week).collect()}
 
-    november = {("202411", "Pass"): (1, 50)}
-    assert totals(timeliness_control) == {("202410", "Pass"): (1, 50), ("202410", "Potential Fail"): (2, 150)} | november
-    assert totals(completeness_control) == {("202410", "Pass"): (2, 100), ("202410", "Potential Fail"): (1, 100)} | november
+    passes, fails, november = ("202410", "Pass"), ("202410", "Potential Fail"), ("202411", "Pass")
+    assert totals(timeliness_control) == {passes: (1, 50), fails: (2, 150), november: (1, 50)}
+    assert totals(completeness_control) == {passes: (2, 100), fails: (1, 100), november: (1, 50)}
 
 
 def test_failure_lists_nest_and_store_no_client_id(spark, week, tmp_path):

@@ -73,8 +73,8 @@ def test_delay_baseline(spark, data_dir):
 
 
 def test_client_groups(spark, data_dir):
-    relations = read_table(spark, data_dir, "relation_daily").select("clnt_no", "ar_id", "reltn_typ").distinct().collect()
-    links = [(client, client if role in (4, 5, 6) else account) for client, account, role in relations]
+    relations = read_table(spark, data_dir, "relation_daily").select("clnt_no", "ar_id", "reltn_typ").distinct()
+    links = [(client, client if role in (4, 5, 6) else account) for client, account, role in relations.collect()]
     expected = []
     for group in components_of(links):
         clients = [member for member in group if isinstance(member, int)]

@@ -1,19 +1,23 @@
+import shutil
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from alertctl.crosscheck import complete, sql_for
 from alertctl.jobs.backfill import backfill_history
 from alertctl.jobs.landing import copy_table, extract_snapshots
+from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
 from alertctl.jobs.weekly import initial_control_run, run_control
-from alertctl.period import DEFAULT_RUN
+from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.delivery.ledger import delivery_ledger
 from alertctl.plans.preferences.history import read_saves
 from alertctl.sinks.store import ControlStore, Dataset
-from alertctl.sources.tables import read_table, table_path
+from alertctl.sources.feeds import read_feed
+from alertctl.sources.tables import EVENT_FEEDS, read_table, table_path
 from tests.builders import as_arrow, decision, message
 from tests.comparison import assert_same, run_sql
 
@@ -125,3 +129,16 @@ def test_current_preferences_ignore_batch_order_and_repeats(spark, awkward_data,
         where client_id is not null and account is not null and source_ts is not null
         order by source_ts desc, process_ts desc nulls last, origin desc, event_id desc"""
     assert_same(current.read(), run_sql(complete(latest), awkward_data))
+
+
+def test_reports_read_typed_days_and_parse_only_the_rest(spark, awkward_data, tmp_path):
+    data_dir = str(shutil.copytree(awkward_data, tmp_path / "lake"))
+    typed_feed_tables(spark, data_dir, ControlRun(date(2024, 10, 20)), data_dir, EVENT_FEEDS)
+    first_files = files_under(tmp_path)
+    typed_feed_tables(spark, data_dir, ControlRun(date(2024, 11, 1)), data_dir, EVENT_FEEDS)
+    assert first_files < files_under(tmp_path)
+
+    for feed in EVENT_FEEDS:
+        since = pq.read_table(table_path(data_dir, feed), filters=[("partition_date", ">=", date(2024, 11, 1))])
+        pq.write_table(since, table_path(data_dir, feed))
+        assert_same(read_feed(spark, data_dir, feed), read_feed(spark, awkward_data, feed))

@@ -34,7 +34,8 @@ def data_dir(request):
 def test_delivery_risk_is_as_good_as_the_hourly_failure_share(spark, data_dir):
     statement = """
         select decision_id, transaction_date, outcome <> 'met_time' as failed,
-               hour(timezone(if(processing_centre = 'B', 'America/Vancouver', 'America/Toronto'), transaction_ts)) as hour
+               hour(timezone(if(processing_centre = 'B', 'America/Vancouver', 'America/Toronto'),
+                             transaction_ts)) as hour
         from delivery_ledger"""
     alerts = run_sql(complete(statement), data_dir).to_pandas()
     earlier = alerts[alerts.transaction_date < DEFAULT_RUN.start]
@@ -78,11 +79,11 @@ def test_balance_risk_never_looks_ahead(spark, tmp_path):
     balances, cut = awkward_tables(seed=1)["balance_daily"], date(2024, 11, 1)
     changed = [row if row["snap_dt"] <= cut or row["bal"] is None else row | {"bal": -row["bal"]} for row in balances]
     as_is, altered = (
-        low_balance_model(spark, write_tables(tmp_path / name, balance_daily=rows)).where(f"snap_dt <= '{cut}'").drop("fell")
+        low_balance_model(spark, write_tables(tmp_path / name, balance_daily=rows)).where(f"snap_dt <= '{cut}'")
         for name, rows in (("as_is", balances), ("altered", changed))
     )
     assert as_is.count() > 0
-    assert_same(as_is, altered)
+    assert_same(as_is.drop("fell"), altered.drop("fell"))
 
 
 def test_risks_without_anything_to_learn_from_are_even_odds(spark, tmp_path):
@@ -128,7 +129,8 @@ def test_segments_are_stable_and_tighter_than_the_rule_of_thumb(spark, data_dir)
 
 
 def test_segments_tell_apart_what_the_rule_of_thumb_lumps_together(spark, tmp_path):
-    balances = [balance(date(2024, 11, 1), bal, f"a{n}") for n, bal in enumerate(["-1", "-2", "50", "200", "300", None])]
+    levels = ["-1", "-2", "50", "200", "300", None]
+    balances = [balance(date(2024, 11, 1), bal, f"a{n}") for n, bal in enumerate(levels)]
     rows = balance_behaviour_segments(spark, write_tables(tmp_path, balance_daily=balances)).orderBy("ar_id").collect()
     segments = [row.segment for row in rows]
     assert [segments.index(segment) for segment in segments] == [0, 0, 2, 3, 3]
@@ -158,6 +160,8 @@ def test_planted_anomalies_rank_first_with_their_reasons(any_spark, tmp_path):
     assert {row.event_id: row.reason for row in ranking[:11]} == expected
 
 
-@pytest.mark.parametrize("model", [late_delivery_model, low_balance_model, balance_behaviour_segments, decision_anomaly_ranking])
+@pytest.mark.parametrize(
+    "model", [late_delivery_model, low_balance_model, balance_behaviour_segments, decision_anomaly_ranking]
+)
 def test_no_input_gives_no_scores(spark, empty_data, model):
     assert model(spark, empty_data).collect() == []

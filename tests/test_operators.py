@@ -75,7 +75,8 @@ def test_one_key_at_one_instant_is_still_spread(wide_spark):
 def test_salting_changes_no_join_result(strained_spark, how):
     facts = frame(strained_spark, skewed_rows(600, seed=2))
     lookup = strained_spark.createDataFrame([("hot", 1), ("cold3", 2), (None, 3), ("unused", 4)], "key string, x int")
-    assert Counter(lookup_join(facts, lookup, ["key"], how).collect()) == Counter(facts.join(lookup, "key", how).collect())
+    salted = lookup_join(facts, lookup, ["key"], how)
+    assert Counter(salted.collect()) == Counter(facts.join(lookup, "key", how).collect())
 
 
 def test_salting_spreads_a_hot_key(wide_spark):
@@ -100,7 +101,8 @@ def test_events_in_range(any_spark):
     ranges, events = skewed_rows(200, seed=5), skewed_rows(300, seed=6)
 
     def answer(key, start, number):
-        inside = sorted((tick - start, id_) for other, tick, id_ in events if key and other == key and 0 <= tick - start <= 7)
+        own = [(tick - start, id_) for other, tick, id_ in events if key and other == key]
+        inside = sorted(event for event in own if 0 <= event[0] <= 7)
         return (number, len(inside), *(inside[0][::-1] if inside else (None, None)))
 
     found = events_in_range(frame(any_spark, ranges), frame(any_spark, events), ["key"], 7)
@@ -109,7 +111,7 @@ def test_events_in_range(any_spark):
 
 def test_validity_periods(any_spark):
     pick = random.Random(7)
-    logs = {key: [(tick, pick.choice([1, 1, 1, 2, None])) for tick in range(size)] for key, size in [("a", 400), ("b", 1)]}
+    logs = {"a": list(enumerate(pick.choices([1, 1, 1, 2, None], k=400))), "b": [(0, None)]}
     expected = []
     for key, log in logs.items():
         runs = [(state, [tick for tick, _ in run]) for state, run in groupby(log, key=lambda event: event[1])]

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -34,7 +35,8 @@ def test_replacing_days_also_empties_those_that_are_gone(spark, tmp_path):
 
 
 def test_exports_read_back_exactly(any_spark, tmp_path):
-    texts = ["a,b", 'say "hi"', "two\nlines", "dos\r\nlines", "end\r", "back\\", '\\"', " padded ", "旅行 💰", "#1", "", None]
+    texts = ["a,b", 'say "hi"', "two\nlines", "dos\r\nlines", "end\r", "back\\", '\\"']
+    texts += [" padded ", "旅行 💰", "#1", "", None]
     at = datetime(2024, 11, 3, 5, 30, 0, 123456, tzinfo=UTC)
     rows = any_spark.createDataFrame(
         [(text, at, at.date(), Decimal("-0.10")) for text in texts] + [(None,) * 4],
@@ -66,12 +68,11 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     batches = [({"a": 1, None: 1}, []), ({"b": 2}, ["a"]), ({}, []), ({"a": 4, None: 4}, []), ({"c": 5}, [None])]
     for batch, (upserts, deletes) in enumerate(batches):
         before = expected
-        rows = spark.createDataFrame(list(upserts.items()), "key string, value int")
-        table.commit(batch, rows, spark.createDataFrame([(key,) for key in deletes], "key string"))
+        rows = spark.createDataFrame(list((upserts | dict.fromkeys(deletes)).items()), "key string, value int")
+        table.commit(batch, rows, deleted=F.isnull("value"))
         expected = {key: value for key, value in (before | upserts).items() if key not in deletes}
-        assert sorted(table.read().collect(), key=str) == sorted(table.read().distinct().collect(), key=str)
-        assert dict(table.read().collect()) == expected
+        assert Counter(table.read().collect()) == Counter(expected.items())
         assert batch == 0 or dict(table.read(before=batch).collect()) == before
-    assert [folder.removeprefix(table.path) for folder in table.superseded()] == ["/changes/version=0", "/changes/version=1"]
+    assert table.superseded() == [f"{table.path}/changes/version={version}" for version in (0, 1)]
     with pytest.raises(ValueError, match="already past"):
         table.commit(4, rows)

@@ -6,12 +6,10 @@ from alertctl.plans.controls.tables import timeliness_control
 from alertctl.plans.feeds.extracts import parse_inbox_feed
 from alertctl.plans.feeds.validation import feed_validation
 from alertctl.scratch import shared_folder
-from alertctl.sources.tables import SchemaMismatch, read_table, table_path
+from alertctl.sources.tables import ALERT_FEEDS, SchemaMismatch, read_table, table_path
 from tests.builders import decision, envelope, write_tables
 from tests.comparison import assert_same
 
-ALERT_FEEDS = ("decision_feed", "inbox_feed")
-
 
 def test_catalog_tables_serve_like_files(spark, tiny_data):
     for feed in ALERT_FEEDS:
@@ -52,7 +50,8 @@ def test_a_wrong_schema_is_named(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     wrong = spark.createDataFrame([("1", {"a": "b"})], "event_id string, eventattributes map<string,string>")
     wrong.write.mode("overwrite").parquet(table_path(data_dir, "inbox_feed"))
-    with pytest.raises(SchemaMismatch, match="inbox_feed: event_id should be bigint but is string; partition_date .* missing"):
+    complaint = "inbox_feed: event_id should be bigint but is string; partition_date .* missing"
+    with pytest.raises(SchemaMismatch, match=complaint):
         feed_validation(spark, data_dir)
 
 

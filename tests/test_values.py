@@ -1,8 +1,9 @@
 """Feed values one by one. The broken documents and values are made up for the test."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from alertctl.functions import dates, identifiers, values
@@ -38,8 +39,8 @@ def test_times_need_seconds_and_a_zone(any_spark):
 
 
 def test_amounts_are_plain_decimals_rounded_half_up(any_spark):
-    readable = {"$1,234.50": "1234.50", " - 5 ": "-5", "$-0.005": "-0.01", "+.994": "0.99", "7.": "7", "9" * 16: "9" * 16}
-    readable["0." + "4" * 60] = "0.44"
+    readable = {"$1,234.50": "1234.50", " - 5 ": "-5", "$-0.005": "-0.01", "+.994": "0.99", "7.": "7"}
+    readable |= {"9" * 16: "9" * 16, "0." + "4" * 60: "0.44"}
     unreadable = ["1e3", "1E3", "NaN", "--", "1.2.3", "", "٣", "9" * 17, "9" * 16 + ".995", "9" * 50, None]
     expected = {text: Decimal(number) for text, number in readable.items()}
     assert_maps(any_spark, values.amount, expected | dict.fromkeys(unreadable))
@@ -55,7 +56,8 @@ def test_only_complete_json_objects_are_read(any_spark):
 
 
 def test_unquoted_and_escaped_members_count(spark):
-    payload = '{"alertType":"BALANCE\\u005fALERT","clientId":123456789,"alertAmount":12345678.90,"thresholdAmount":"1.0E2"}'
+    payload = r"""{"alertType": "BALANCE\u005fALERT", "clientId": 123456789,
+                   "alertAmount": 12345678.90, "thresholdAmount": "1.0E2"}"""
     row = typed_decisions(spark.createDataFrame(as_arrow("decision_feed", [envelope(1, payload)]))).first()
     assert (row.clnt_no, row.alert_amount, row.threshold_amount) == (123456789, Decimal("12345678.90"), None)
 
@@ -70,17 +72,17 @@ def test_identifiers(any_spark):
     assert_maps(any_spark, identifiers.masked_client, masks)
 
 
-def test_local_midnight_moves_with_daylight_saving(any_spark):
-    days = {
-        "B": {"2024-11-03T06:59:59Z": 2, "2024-11-03T07:00:00Z": 3, "2024-11-04T07:59:59Z": 3, "2024-11-04T08:00:00Z": 4},
-        None: {"2024-11-03T03:59:59Z": 2, "2024-11-03T04:00:00Z": 3, "2024-11-04T04:59:59Z": 3, "2024-11-04T05:00:00Z": 4},
+@pytest.mark.parametrize("centre, summer_offset", [("B", 7), ("b", 4), (None, 4)])
+def test_local_midnight_moves_with_daylight_saving(any_spark, centre, summer_offset):
+    midnights = {
+        date(2024, 3, 10): utc(2024, 3, 10, summer_offset + 1),
+        date(2024, 3, 11): utc(2024, 3, 11, summer_offset),
+        date(2024, 11, 3): utc(2024, 11, 3, summer_offset),
+        date(2024, 11, 4): utc(2024, 11, 4, summer_offset + 1),
     }
-    for centre, expected in days.items():
-        assert_maps(
-            any_spark,
-            lambda text, centre=centre: dates.local_date(values.instant(text), F.lit(centre).cast("string")),
-            {text: date(2024, 11, day) for text, day in expected.items()},
-        )
+    expected = {at: day for day, at in midnights.items()}
+    expected |= {at - timedelta(microseconds=1): day - timedelta(1) for day, at in midnights.items()}
+    assert_maps(any_spark, lambda at: dates.local_date(at, F.lit(centre).cast("string")), expected, "timestamp")
 
 
 def test_delays_count_second_boundaries(spark):
