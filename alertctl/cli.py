@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -12,7 +13,7 @@ from alertctl import streaming
 from alertctl.catalog import purpose, reports
 from alertctl.jobs.backfill import backfill_history
 from alertctl.jobs.landing import copy_table, extract_snapshots
-from alertctl.jobs.publish import publish_report_tables
+from alertctl.jobs.publish import publish_stored_week
 from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
 from alertctl.jobs.weekly import weekly_control_run
@@ -22,7 +23,14 @@ from alertctl.plans.preferences.history import read_saves
 from alertctl.session import build_session
 from alertctl.sinks.parquet import replace_table
 from alertctl.sinks.store import ControlStore
-from alertctl.sources.tables import ALERT_FEEDS, EVENT_FEEDS, read_envelopes, stream_table
+from alertctl.sources.tables import (
+    ALERT_FEEDS,
+    EVENT_FEEDS,
+    SNAPSHOT_TABLES,
+    check_schema,
+    read_envelopes,
+    stream_table,
+)
 
 MONITORS = {
     "decision_ingest": streaming.DecisionIngest,
@@ -63,7 +71,10 @@ def _list(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run the weekly control. Without a current table in the output folder, the run is the initial one."""
-    table = weekly_control_run(build_session(), args.input, _run_of(args), args.output)
+    spark = build_session()
+    for name in (*EVENT_FEEDS, *SNAPSHOT_TABLES):
+        check_schema(spark, args.input, name)
+    table = weekly_control_run(spark, args.input, _run_of(args), args.output)
     _show(table.select(*RESULT_COLUMNS).orderBy(*RESULT_COLUMNS))
 
 
@@ -74,8 +85,8 @@ def _backfill(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Export the week's five reports as CSV and show their control totals."""
-    _show(publish_report_tables(build_session(), args.input, _run_of(args), args.output))
+    """Export five of a finished run's tables as CSV and show their control totals."""
+    _show(publish_stored_week(ControlStore(build_session(), args.output), ControlRun(args.run_date).week_end))
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -132,12 +143,16 @@ def _monitor(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="folder that every executor can reach")
+
+    folders = argparse.ArgumentParser(add_help=False, parents=[output])
     folders.add_argument("--input", required=True, help="folder of input tables, or catalog:<namespace>")
-    folders.add_argument("--output", required=True, help="folder that every executor can reach")
 
-    run = argparse.ArgumentParser(add_help=False, parents=[folders])
-    run.add_argument("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+
+    run = argparse.ArgumentParser(add_help=False, parents=[folders, dated])
     for name, kind in _RUN_OPTIONS.items():
         option = f"--{name.replace('_', '-')}"
         run.add_argument(option, type=kind, default=getattr(ControlRun, name), help="default: %(default)s")
@@ -157,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     command("run", _run, run)
     command("backfill", _backfill, run).add_argument("--first-run-date", required=True, type=date.fromisoformat)
-    command("publish", _publish, run)
+    command("publish", _publish, output, dated)
     command("report", _report, run).add_argument("name", choices=reports(), metavar="name", help="see the list command")
     command("parse", _parse, run)
     command("extract", _extract, run)
@@ -177,4 +192,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and carry out its command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("alertctl").setLevel(logging.INFO)
     args.action(args)

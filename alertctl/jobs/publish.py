@@ -1,5 +1,7 @@
 """The week's reports as files for business readers."""
 
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,8 @@ from alertctl.functions.values import money_total
 from alertctl.operators.columns import tagged
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.controls.findings import Findings
-from alertctl.scratch import new_folder
 from alertctl.sinks.delimited import export, read_export
-from alertctl.sinks.store import Dataset
+from alertctl.sinks.store import ControlStore, Dataset
 
 # Each report's folder name, its rows, and the column whose sum serves as its control total.
 REPORTS = {
@@ -30,14 +31,22 @@ def _publish(rows: DataFrame, path: str, total: str) -> DataFrame:
     return read_back.agg(F.count("*").alias("row_count"), money_total(total).alias("control_total"))
 
 
+def _publish_all(datasets: Mapping[Dataset, DataFrame], store: ControlStore) -> DataFrame:
+    publications = [
+        partial(_publish, datasets[dataset], f"{store.output_dir}/exports/{report}", total)
+        for report, (dataset, total) in REPORTS.items()
+    ]
+    return tagged("report", dict(zip(REPORTS, side_by_side(store.spark, publications))))
+
+
+def publish_stored_week(store: ControlStore, week_ending: date) -> DataFrame:
+    """Like ``publish_report_tables``, but from what a finished run stored, so that no later row changes it."""
+    stored = {dataset: store.week(dataset, week_ending).drop("week_ending") for dataset, _ in REPORTS.values()}
+    return _publish_all(stored, store)
+
+
 def publish_report_tables(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
     """Export the five weekly reports as CSV, and return each one's row count and control total as read back."""
-    exports = f"{output_dir or new_folder(spark)}/exports"
-    datasets = Findings.compute(spark, data_dir, run).datasets()
-    publications = [
-        partial(_publish, datasets[dataset], f"{exports}/{report}", total)
-        for report, (dataset, total) in REPORTS.items()
-    ]
-    return tagged("report", dict(zip(REPORTS, side_by_side(spark, publications))))
+    return _publish_all(Findings.compute(spark, data_dir, run).datasets(), ControlStore(spark, output_dir))

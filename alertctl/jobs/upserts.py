@@ -23,7 +23,7 @@ class StoredLedger:
         self.table = KeyedTable(spark, f"{output_dir}/delivery_ledger", ["decision_id"])
 
     def merge(self, batch: int, decision_envelopes: DataFrame, inbox_envelopes: DataFrame) -> None:
-        """Merge one batch of both feeds. Batches are numbered upwards, and a finished one is skipped."""
+        """Merge one batch of both feeds. A finished batch is skipped; a new one needs the highest number yet."""
         self.merge_entries(batch, ledger_entries(typed_decisions(decision_envelopes), typed_messages(inbox_envelopes)))
 
     def merge_entries(self, batch: int, entries: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """The weekly control run."""
 
+import logging
 from dataclasses import replace
 from functools import partial
 
@@ -12,6 +13,8 @@ from alertctl.plans.controls.findings import Findings
 from alertctl.plans.controls.tables import RESULT_COLUMNS
 from alertctl.sinks.store import ControlStore, Dataset
 
+_log = logging.getLogger(__name__)
+
 
 def run_control(spark: SparkSession, data_dir: str, run: ControlRun, store: ControlStore) -> None:
     """Test one week, store its datasets and make its control table the current one.
@@ -21,6 +24,7 @@ def run_control(spark: SparkSession, data_dir: str, run: ControlRun, store: Cont
     started again: it will be of the same kind, and it overwrites whatever was half written.
     """
     run = replace(run, initial=not store.current.exists())
+    _log.info("%s run for %s to %s", "Initial" if run.initial else "Ongoing", run.start, run.week_end)
     datasets = Findings.compute(spark, data_dir, run).datasets()
     writes = [partial(store.replace, dataset, run.week_end, rows) for dataset, rows in datasets.items()]
     stored = dict(zip(datasets, side_by_side(spark, writes)))

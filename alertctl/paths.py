@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
@@ -24,11 +24,14 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes in the file at ``path``; 0 for a folder."""
+def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The number of rows in each row group of the Parquet file at ``path``; none for a folder."""
     file_system, located = _locate(spark, path)
     status = file_system.getFileStatus(located)
-    return status.getLen() if status.isFile() else 0
+    if not status.isFile():
+        return []
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(file_system.getConf(), status)
+    return [group.getRowCount() for group in footer.getBlocks()]
 
 
 def literal(path: str) -> str:

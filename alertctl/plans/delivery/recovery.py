@@ -30,14 +30,16 @@ def recovery_after_alert(spark: SparkSession, data_dir: str, follow_up_days: int
     alerts = materialize(
         read_ledger(spark, data_dir)
         .where(all_present("ar_id", "threshold_amount"))
-        .select("ar_id", F.floor(day / _BLOCK_DAYS).alias("block"), day.alias("day"), "threshold_amount", "outcome")
+        .groupBy("ar_id", F.floor(day / _BLOCK_DAYS).alias("block"), day.alias("day"), "threshold_amount", "outcome")
+        .count()
     )
     blocks = _balance_blocks(read_table(spark, data_dir, "balance_daily"), follow_up_days)
     follow_up = F.filter("balances", lambda known: (known["day"] - F.col("day")).between(0, follow_up_days))
     recovered = F.filter("follow_up", lambda known: known["bal"] >= F.col("threshold_amount"))
+    overdrawn = F.when(F.array_min("follow_up.bal") < 0, F.col("count")).otherwise(0)
     return (
         lookup_join(alerts, blocks, ["ar_id", "block"], "left")
         .withColumn("follow_up", follow_up)
         .groupBy("outcome", (F.array_min(recovered["day"]) - F.col("day")).alias("days_to_recover"))
-        .agg(F.count("*").alias("alerts"), F.count_if(F.array_min("follow_up.bal") < 0).alias("overdrawn"))
+        .agg(F.sum("count").alias("alerts"), F.sum(overdrawn).alias("overdrawn"))
     )

@@ -1,15 +1,16 @@
 """Decisions that are out of character for their account.
 
-Four scores, each roughly in standard deviations, compare a decision with the account's other decisions and
-its closing balances. Every account's history is padded with a few average decisions, so that an account
-with little history is measured against the whole feed.
+Four scores, each roughly in standard deviations, compare a decision with the account's other decisions:
+the size of its debit, the balance that it left (also against the warehouse's closing balances), its time
+of day, and the number of decisions that day. Every account's history is padded with a few average
+decisions, so that an account with little history is measured against the whole feed.
 """
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertctl.functions.dates import local_hour
-from alertctl.operators.columns import all_present
+from alertctl.operators.columns import all_present, stacked
 from alertctl.operators.preceding import with_preceding
 from alertctl.operators.skew import lookup_join
 from alertctl.plans.feeds.duplicates import first_processed
@@ -17,15 +18,12 @@ from alertctl.plans.warehouse.balances import read_known_balances
 from alertctl.scratch import materialize
 from alertctl.sources.feeds import read_decisions
 
-ASPECTS = ("amount", "balance", "timing", "frequency")
-
 _SHOWN = ("event_id", "decision_id", "ar_id", "activity", "transaction_ts", "transaction_date")
 _PADDING = 3
 _BAND_HOURS = 4
 _BANDS = [f"band_{band}" for band in range(24 // _BAND_HOURS)]
-_SUMS = ["decisions", "debits", "debit_sum", "debit_squares", *_BANDS]
 
-# Amounts are compared on a log scale, where differences below this deviation are never remarkable.
+# However steady an account is, its deviation counts as at least this much.
 _MIN_DEVIATION = 0.5
 
 
@@ -34,61 +32,63 @@ def _magnitude(money: Column) -> Column:
     return F.asinh(money.cast("double") / 100)
 
 
-def _deviations(value: Column, mean: Column, variance: Column) -> Column:
-    return F.abs(value - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_DEVIATION**2)))
+def _moments(name: str, value: Column) -> list[Column]:
+    return [
+        F.count(value).alias(f"{name}_count"),
+        F.sum(value).alias(f"{name}_sum"),
+        F.sum(value * value).alias(f"{name}_squares"),
+    ]
 
 
 def _sums() -> list[Column]:
-    debit = F.col("debit")
-    sums = [F.count("*"), F.count(debit), F.sum(debit), F.sum(debit * debit)]
-    sums += [F.count_if(F.col("band") == band) for band in range(len(_BANDS))]
-    return [F.coalesce(value, F.lit(0)).alias(name) for name, value in zip(_SUMS, sums)]
+    bands = [F.count_if(F.col("band") == band).alias(name) for band, name in enumerate(_BANDS)]
+    moments = [*_moments("debit", F.col("debit")), *_moments("level", F.col("level"))]
+    return [F.count("*").alias("decisions"), *moments, *bands]
 
 
 def _habits(decisions: DataFrame, balances: DataFrame) -> DataFrame:
-    """Per account and day: that day's decisions, the sums over all its days, and its balance statistics."""
-    account = Window.partitionBy("ar_id")
-    days = decisions.groupBy("ar_id", "transaction_date").agg(*_sums())
-    habits = days.select(
-        "ar_id",
-        "transaction_date",
-        F.col("decisions").alias("decisions_today"),
-        F.count("*").over(account).alias("active_days"),
-        *[F.sum(name).over(account).alias(name) for name in _SUMS],
-    )
-    level = _magnitude(F.col("bal"))
-    levels = balances.groupBy("ar_id").agg(F.avg(level).alias("usual_level"), F.var_pop(level).alias("level_variance"))
-    return habits.join(levels, "ar_id", "left")
+    """Per account and day: the number of decisions ``today``, and the account's sums over all days."""
+    # Pace is the root of a day's count, which steadies its variance. Each decision brings its day's pace,
+    # so the odd quiet day of a busy account carries next to no weight.
+    count = F.col("decisions")
+    pace = {"pace_count": count, "pace_sum": count * F.sqrt(count), "pace_squares": F.pow(count, 2)}
+    days = decisions.groupBy("ar_id", "transaction_date").agg(*_sums()).withColumns(pace)
+    closings = balances.groupBy("ar_id").agg(*_moments("level", _magnitude(F.col("bal"))))
+    totals = [F.sum(name).over(Window.partitionBy("ar_id")).alias(name) for name in days.columns[2:]]
+    return stacked([days, closings]).select("ar_id", "transaction_date", count.alias("today"), *totals)
 
 
-def _scores(feed: Row) -> dict[str, Column]:
-    """The four scores, given the sums over the whole ``feed``. A decision is left out of its own baseline."""
+def _excess(name: str, value: Column, own_weight: Column | int, usual: float, usual_square: float) -> Column:
+    """By how many deviations ``value`` exceeds the account's padded mean, with its own weight taken out."""
+    weight = F.col(f"{name}_count") - own_weight + _PADDING
+    mean = (F.col(f"{name}_sum") - own_weight * value + _PADDING * usual) / weight
+    square = (F.col(f"{name}_squares") - own_weight * value * value + _PADDING * usual_square) / weight
+    return (value - mean) / F.sqrt(F.greatest(square - mean * mean, F.lit(_MIN_DEVIATION**2)))
 
-    def padded_mean(total: Column, count: Column, feed_mean: Column | float) -> Column:
-        return (total + _PADDING * feed_mean) / (count - 1 + _PADDING)
 
-    debit, debits = F.col("debit"), F.col("debits")
-    mean = padded_mean(F.col("debit_sum") - debit, debits, feed.debit_sum / max(feed.debits, 1))
-    square = padded_mean(F.col("debit_squares") - debit * debit, debits, feed.debit_squares / max(feed.debits, 1))
+def _scores(feed: Row) -> dict[str, Column]:
+    """The four scores, given the sums over the whole ``feed``. A value that is missing scores 0."""
 
-    feed_shares = F.lit([feed[band] / max(feed.decisions, 1) for band in _BANDS])
-    band_share = padded_mean(F.get(F.array(*_BANDS), "band") - 1, F.col("decisions"), F.get(feed_shares, "band"))
+    def either_way(name: str) -> Column:
+        averages = [(feed[f"{name}_{total}"] or 0) / (feed[f"{name}_count"] or 1) for total in ("sum", "squares")]
+        return F.abs(_excess(name, F.col(name), 1, *averages))
 
-    today = F.col("decisions_today")
-    usual_day = padded_mean(F.col("decisions") - today, F.col("active_days"), 1.0)
+    feed_share = F.get(F.lit([feed[band] / (feed.decisions or 1) for band in _BANDS]), "band")
+    others_in_band = F.get(F.array(*_BANDS), "band") - 1
+    band_share = (others_in_band + _PADDING * feed_share) / (F.col("decisions") - 1 + _PADDING)
     scores = {
-        "amount": _deviations(debit, mean, square - mean * mean),
-        "balance": _deviations(F.col("level"), F.col("usual_level"), F.col("level_variance")),
+        "amount": either_way("debit"),
+        "balance": either_way("level"),
         # How far out a normal value lies that is as much rarer than an even spread over the day.
         "timing": F.sqrt(-2 * F.log(F.least(band_share * len(_BANDS), F.lit(1.0)))),
-        # Twice the square root of a Poisson count has a deviation of about 1.
-        "frequency": 2 * (F.sqrt(today) - F.sqrt(usual_day)),
+        "frequency": _excess("pace", F.sqrt("today"), F.col("today"), usual=1.0, usual_square=1.0),
     }
-    return {f"{aspect}_score": F.round(F.greatest(score, F.lit(0.0)), 4) for aspect, score in scores.items()}
+    return {aspect: F.round(F.greatest(score, F.lit(0.0)), 4) for aspect, score in scores.items()}
 
 
 def decision_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All decisions with an account and a time, ranked from the most unusual, with the aspect that stands out."""
+    band = F.floor(local_hour("transaction_ts", F.col("processing_centre")) / _BAND_HOURS)
     decisions = materialize(
         first_processed(read_decisions(spark, data_dir), "decision")
         .where(all_present("ar_id", "transaction_ts"))
@@ -96,17 +96,21 @@ def decision_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             *_SHOWN,
             _magnitude(F.col("previous_balance") - F.col("alert_amount")).alias("debit"),
             _magnitude(F.col("alert_amount")).alias("level"),
-            F.floor(local_hour("transaction_ts", F.col("processing_centre")) / _BAND_HOURS).cast("int").alias("band"),
+            band.cast("int").alias("band"),
         )
     )
-    scores = _scores(decisions.agg(*_sums()).first())
+    aspects = _scores(decisions.agg(*_sums()).first())
     habits = _habits(decisions, read_known_balances(spark, data_dir))
-    scored = lookup_join(decisions, habits, ["ar_id", "transaction_date"]).withColumns(scores)
-    strongest = F.nullifzero(F.greatest(*scores))
-    reason = F.coalesce(*[F.when(F.col(f"{aspect}_score") == strongest, aspect) for aspect in ASPECTS])
-    score = F.round(F.sqrt(sum(F.col(name) * F.col(name) for name in scores)), 4)
-    shown = scored.select(*_SHOWN, score.alias("score"), reason.alias("reason"), *scores)
-    ranked = with_preceding(
-        shown.withColumn("calm", -F.col("score")), [], ["calm", "event_id"], totals={"ahead": F.lit(1)}
+    strongest = F.nullifzero(F.greatest(*aspects))
+    scored = (
+        lookup_join(decisions, habits, ["ar_id", "transaction_date"])
+        .withColumns(aspects)
+        .select(
+            *_SHOWN,
+            F.round(F.sqrt(sum(F.pow(aspect, 2) for aspect in aspects)), 4).alias("score"),
+            F.coalesce(*[F.when(F.col(aspect) == strongest, aspect) for aspect in aspects]).alias("reason"),
+            *[F.col(aspect).alias(f"{aspect}_score") for aspect in aspects],
+        )
     )
-    return ranked.select((F.col("ahead") + 1).alias("place"), *shown.columns)
+    ranked = with_preceding(scored.withColumn("calm", -F.col("score")), [], ["calm", "event_id"], {"ahead": F.lit(1)})
+    return ranked.select((F.col("ahead") + 1).alias("place"), *scored.columns)

@@ -27,8 +27,9 @@ class DayLog:
         """All rows, each with its ``batch``."""
         return self.spark.read.schema(self._schema).parquet(self.path)
 
-    def read_days(self, days: Iterable[str]) -> DataFrame | None:
-        """The rows of some days, without listing the others; None if nothing is stored for any of them."""
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        """The rows of some days, without listing the files of the others."""
         wanted = {f"{self.day}={day}" for day in days}
-        folders = [f"{self.path}/{name}" for name in sorted(wanted & set(paths.children(self.spark, self.path)))]
-        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders) if folders else None
+        folders = [f"{self.path}/{name}" for name in paths.children(self.spark, self.path) if name in wanted]
+        reader = self.spark.read.schema(self._schema)
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()

@@ -1,5 +1,6 @@
 """The output folder of the weekly control."""
 
+import logging
 from datetime import date
 from enum import StrEnum, auto
 
@@ -9,6 +10,8 @@ from alertctl.scratch import new_folder
 from alertctl.sinks.parquet import replace_week, week_path
 from alertctl.sinks.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 
 class Dataset(StrEnum):
     """What a run keeps for every week; each is a folder of its own name."""
@@ -38,6 +41,7 @@ class ControlStore:
 
     def replace(self, dataset: Dataset, week_ending: date, rows: DataFrame) -> DataFrame:
         """Replace one week of a dataset and return it as read back."""
+        _log.info("Writing %s for the week ending %s", dataset, week_ending)
         return replace_week(rows, self.path(dataset), week_ending)
 
     def week(self, dataset: Dataset, week_ending: date) -> DataFrame:
@@ -54,3 +58,4 @@ class ControlStore:
         if self.current.exists():
             self.backup.write(self.current.read())
         self.current.write(control_table)
+        _log.info("Replaced the current table in %s", self.output_dir)

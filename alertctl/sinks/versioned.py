@@ -47,13 +47,9 @@ class VersionedTable:
         folders = [paths.literal(self.folder(version)) for version in versions]
         return self.spark.read.option("basePath", self.path).parquet(*folders)
 
-    def next_version(self) -> int:
-        """The number after the highest complete version."""
-        return max(self.versions(), default=0) + 1
-
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the given or the next version, over whatever a failed attempt left there."""
-        folder = self.folder(self.next_version() if version is None else version)
+        folder = self.folder(max(self.versions(), default=0) + 1 if version is None else version)
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.mode("overwrite").parquet(folder)
 
@@ -61,9 +57,9 @@ class VersionedTable:
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes in numbered batches.
 
-    A batch writes only the rows that it changes, so its cost does not grow with the table. Readers take each
-    key's newest row. Every ``compact_every`` batches the changes are folded into a full copy, which bounds
-    the number of folders that a reader opens.
+    A batch writes only the rows that it changes, and readers take each key's newest row. Every
+    ``compact_every`` batches the changes are folded into a full copy, which bounds the number of folders
+    that a reader opens.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
@@ -78,9 +74,8 @@ class KeyedTable:
         return max(self._changes.versions(), default=None)
 
     def has_finished(self, batch: int) -> bool:
-        """Whether the table has got as far as ``batch``."""
-        last = self.last_batch()
-        return last is not None and batch <= last
+        """Whether ``batch`` has been committed."""
+        return batch in self._changes.versions()
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table's rows, optionally as they were ``before`` a batch.
@@ -109,7 +104,8 @@ class KeyedTable:
 
     def commit(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Finish ``batch``, all or nothing: insert or update ``rows``, but remove the keys of ``deleted`` ones."""
-        if self.has_finished(batch):
+        last = self.last_batch()
+        if last is not None and batch <= last:
             raise ValueError(f"{self.path} is already past batch {batch}.")
         self._changes.write(rows.withColumn("deleted", F.lit(False) if deleted is None else deleted), batch)
 

@@ -8,8 +8,7 @@ from alertctl import paths
 
 CATALOG_PREFIX = "catalog:"
 
-_ROW_GROUP_BYTES = 128 * 2**20
-_BYTES_PER_PARSING_TASK = 2**19
+_MIN_ROWS_PER_PARSING_TASK = 7000
 
 ENVELOPE = "event_id bigint, eventattributes map<string,string>, partition_date date"
 
@@ -62,15 +61,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_envelopes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """An event feed that is about to be parsed.
 
-    Parsing costs far more than reading, and a lone small file cannot be split, so its rows are dealt out
-    to all cores first. Folders and large files are parsed where they are read, without a shuffle.
+    Parsing costs far more than reading, and a row group cannot be split. So the rows of a lone file with few
+    row groups are dealt out to all cores first. Anything else is parsed where it is read, without a shuffle.
     """
     envelopes = read_table(spark, data_dir, feed)
     if data_dir.startswith(CATALOG_PREFIX):
         return envelopes
-    size = paths.file_size(spark, table_path(data_dir, feed))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
-    return envelopes.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else envelopes
+    groups = paths.row_group_sizes(spark, table_path(data_dir, feed))
+    tasks = min(spark.sparkContext.defaultParallelism, sum(groups) // _MIN_ROWS_PER_PARSING_TASK)
+    return envelopes.repartition(tasks) if tasks > 2 * len(groups) else envelopes
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

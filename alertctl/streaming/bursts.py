@@ -53,12 +53,12 @@ class AlertBursts(KeyedMonitor):
     def store(self, changes: DataFrame, batch: int) -> None:
         if self.table.has_finished(batch):
             return
-        new_alerts = materialize(changes)
+        new_alerts = materialize(changes.distinct())
         self.alerts.append(new_alerts.drop("transaction_ts").withColumn("day", _day_of_cell()), batch)
         runs = materialize(self._touched_runs(new_alerts))
         former_starts = F.array_remove("stored_starts", F.col("first_ts"))
         absorbed = runs.select(*_ACCOUNT, F.explode(former_starts).alias("first_ts"))
-        self.table.commit(batch, stacked([self._counted(runs, new_alerts), absorbed]), deleted=F.isnull("last_ts"))
+        self.table.commit(batch, stacked([self._counted(runs), absorbed]), deleted=F.isnull("last_ts"))
 
     def _touched_runs(self, new_alerts: DataFrame) -> DataFrame:
         """The extent of each run with a new alert, and the starts of the stored runs that it takes in."""
@@ -86,12 +86,11 @@ class AlertBursts(KeyedMonitor):
             .where("touched")
         )
 
-    def _counted(self, runs: DataFrame, new_alerts: DataFrame) -> DataFrame:
+    def _counted(self, runs: DataFrame) -> DataFrame:
         """Each run's distinct ids and lowest balance, from the stored alerts of just the days that it spans."""
         extent = (*_ACCOUNT, "first_ts", "last_ts")
         cells = runs.select(*extent, F.explode(F.sequence(_cell("first_ts"), _cell("last_ts"))).alias("cell"))
-        logged = self.alerts.read_days(distinct_days(cells, _day_of_cell()))
-        alerts = new_alerts if logged is None else logged
+        alerts = self.alerts.read_days(distinct_days(cells, _day_of_cell()))
         return (
             lookup_join(alerts, cells, [*_ACCOUNT, "cell"])
             .groupBy(*extent)

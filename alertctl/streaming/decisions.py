@@ -39,10 +39,8 @@ class DecisionIngest(Monitor):
     def store(self, changes: DataFrame, batch: int) -> None:
         events = materialize(changes)
         sound = without_copies(events.where(F.isnull("damaged")).drop("damaged"), ["event_id"])
-        stored = self.table.read_days(distinct_days(events, "partition_date"))
-        if stored is not None:
-            sound = sound.join(stored.where(F.col("batch") < batch), "event_id", "left_anti")
-        self.table.append(sound, batch)
+        stored = self.table.read_days(distinct_days(events, "partition_date")).where(F.col("batch") < batch)
+        self.table.append(sound.join(stored, "event_id", "left_anti"), batch)
         damaged = events.where(F.isnotnull("damaged")).select("damaged.*").hint("rebalance")
         damaged.write.mode("overwrite").parquet(f"{self.output_dir}/quarantine/batch={batch}")
 
@@ -96,9 +94,9 @@ class IneligibleAlerts(KeyedMonitor):
     def store(self, changes: DataFrame, batch: int) -> None:
         if self.table.has_finished(batch):
             return
-        alerts = materialize(changes.withColumn("snap_dt", F.date_sub("transaction_date", 1)))
+        alerts = materialize(changes.distinct().withColumn("snap_dt", F.date_sub("transaction_date", 1)))
         findings = lookup_join(alerts, self._barred_on_days_of(alerts), ["ar_id", "snap_dt"])
-        self.table.commit(batch, findings.select(*changes.columns, "reason").distinct())
+        self.table.commit(batch, findings.select(*changes.columns, "reason"))
 
     def _barred_on_days_of(self, alerts: DataFrame) -> DataFrame:
         """The warehouse is read anew for every batch, to see new days, and only on the days asked about."""

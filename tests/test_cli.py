@@ -5,6 +5,7 @@ from alertctl.crosscheck import sql_for
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
 from alertctl.period import DEFAULT_RUN
 from alertctl.plans.delivery.ledger import delivery_ledger
+from alertctl.sinks.delimited import read_export
 from alertctl.sinks.store import ControlStore
 from alertctl.sources.tables import table_path
 from alertctl.streaming import FirstMessages
@@ -25,11 +26,13 @@ def test_list_describes_reports_and_monitors(capsys):
     assert "timeliness_control: How many" in listed and "overdue_alerts: The alerts" in listed
 
 
-def test_run_takes_its_parameters(command, spark, tmp_path, capsys):
+def test_a_run_takes_its_parameters_and_is_published(command, spark, tmp_path, capsys):
     command("run --run-date 2024-10-31 --report-name Weekly")
     current = ControlStore(spark, str(tmp_path)).current.read()
     assert {(row.report_name, str(row.date_completed)) for row in current.collect()} == {("Weekly", "2024-10-31")}
     assert "Timeliness" in capsys.readouterr().out
+    main(["publish", "--run-date=2024-10-31", f"--output={tmp_path}"])
+    assert_same(read_export(spark, f"{tmp_path}/exports/weekly_control_run", current.schema), current)
 
 
 def test_report_stores_its_result(command, spark, tiny_data, tmp_path):

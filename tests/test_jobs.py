@@ -17,7 +17,7 @@ from alertctl.plans.delivery.ledger import delivery_ledger
 from alertctl.plans.preferences.history import read_saves
 from alertctl.sinks.store import ControlStore, Dataset
 from alertctl.sources.feeds import read_feed
-from alertctl.sources.tables import EVENT_FEEDS, read_table, table_path
+from alertctl.sources.tables import ENVELOPE, EVENT_FEEDS, read_table, table_path
 from tests.builders import as_arrow, decision, message
 from tests.comparison import assert_same, run_sql
 
@@ -118,6 +118,13 @@ def test_later_batches_correct_a_stored_outcome(spark, tmp_path):
         assert ledger.read().select("outcome", "last_batch").collect() == expected
 
 
+def test_a_batch_that_was_passed_over_is_refused_not_skipped(spark, tmp_path):
+    ledger, nothing = StoredLedger(spark, str(tmp_path)), spark.createDataFrame([], ENVELOPE)
+    ledger.merge(2, nothing, nothing)
+    with pytest.raises(ValueError, match="already past batch 1"):
+        ledger.merge(1, nothing, nothing)
+
+
 def test_current_preferences_ignore_batch_order_and_repeats(spark, awkward_data, tmp_path):
     saves, current = read_saves(spark, awkward_data, DEFAULT_RUN), CurrentPreferences(spark, str(tmp_path))
     for part in (2, 0, 1, 0):

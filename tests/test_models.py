@@ -160,6 +160,12 @@ def test_planted_anomalies_rank_first_with_their_reasons(any_spark, tmp_path):
     assert {row.event_id: row.reason for row in ranking[:11]} == expected
 
 
+def test_a_busy_account_is_not_unusual_for_being_busy(spark, medium_data):
+    ranking = decision_anomaly_ranking(spark, medium_data).select("place", "ar_id").toPandas()
+    is_busiest = ranking.ar_id == ranking.ar_id.mode()[0]
+    assert is_busiest[ranking.place <= 500].mean() < 2 * is_busiest.mean()
+
+
 @pytest.mark.parametrize(
     "model", [late_delivery_model, low_balance_model, balance_behaviour_segments, decision_anomaly_ranking]
 )
