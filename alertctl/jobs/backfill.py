@@ -36,6 +36,7 @@ def backfill_history(
     days = range(0, (last_run.run_date - first_run_date).days + 1, 7)
     runs = [replace(last_run, run_date=first_run_date + timedelta(day), initial=False) for day in days]
 
+    # A run that reaches back to the first week's start extracts a superset of every week's rows.
     all_weeks = replace(runs[-1], initial=True, launch_date=runs[0].start)
     parsed = [
         decisions_of_run(read_decisions(spark, data_dir), all_weeks).drop(*UNREPORTED),

@@ -4,12 +4,12 @@ Both merges take the least or the greatest of a key's rows. So neither the order
 delivery matters, and the result always equals a rebuild from scratch.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.operators.columns import all_present, stacked
 from alertctl.operators.ranking import first_per_key
-from alertctl.plans.delivery.ledger import entry_delay, entry_outcome, ledger_entries
+from alertctl.plans.delivery.ledger import entries_as_alerts, ledger_entries
 from alertctl.plans.preferences.history import SETTING, SETTING_KEY, precedence
 from alertctl.scratch import materialize
 from alertctl.sinks.versioned import KeyedTable
@@ -17,7 +17,11 @@ from alertctl.sources.feeds import typed_decisions, typed_messages
 
 
 class StoredLedger:
-    """The delivery ledger as a table. Ids that are not alerts yet are stored too: a later row may change that."""
+    """The delivery ledger as a table.
+
+    Ids that are not alerts yet are stored too, since a later row may change that. An updated row carries its
+    ``former`` entries, so that totals can be corrected from a batch's changes alone.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.table = KeyedTable(spark, f"{output_dir}/delivery_ledger", ["decision_id"])
@@ -30,37 +34,25 @@ class StoredLedger:
         """``merge`` for rows that are already ``ledger_entries``."""
         if self.table.has_finished(batch):
             return
-        rows = self._one_per_id(entries.withColumn("last_batch", F.lit(batch)))
-        if self.table.last_batch() is not None:
-            rows = materialize(rows)
-            rows = self._one_per_id(stacked([rows, self.table.read(matching=rows.select("decision_id"))]))
-        self.table.commit(batch, rows)
 
-    @staticmethod
-    def _one_per_id(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("decision_id").agg(
-            F.min("decision").alias("decision"),
-            F.min("message").alias("message"),
-            F.max("last_batch").alias("last_batch"),
-        )
+        def one_per_id(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("decision_id").agg(
+                F.min("decision").alias("decision"),
+                F.min("message").alias("message"),
+                F.max("last_batch").alias("last_batch"),
+                F.min(F.when(F.col("last_batch") < batch, F.struct("decision", "message"))).alias("former"),
+            )
+
+        merged = one_per_id(entries.withColumn("last_batch", F.lit(batch)))
+        if self.table.last_batch() is not None:
+            arrived = materialize(merged)
+            merged = one_per_id(stacked([arrived, self.table.read(matching=arrived.select("decision_id"))]))
+        self.table.commit(batch, merged)
 
     def read(self) -> DataFrame:
         """One row per alert, with its outcome so far and the last batch that mentioned it."""
-        return alerts_of(self.table.read(), "decision_id", "last_batch").select(
-            "decision_id", "transaction_date", "delay_seconds", "outcome", "last_batch"
-        )
-
-
-def alerts_of(stored: DataFrame, *carried: Column | str) -> DataFrame:
-    """Those of a stored ledger's rows that are alerts, with their date, threshold, delay and outcome."""
-    decision, message = F.col("decision"), F.col("message")
-    return stored.select(
-        *carried,
-        "decision.transaction_date",
-        "decision.threshold_amount",
-        entry_delay(decision, message).alias("delay_seconds"),
-        entry_outcome(decision, message).alias("outcome"),
-    ).where(F.isnotnull("outcome"))
+        alerts = entries_as_alerts(self.table.read())
+        return alerts.select("decision_id", "transaction_date", "delay_seconds", "outcome", "last_batch")
 
 
 class CurrentPreferences:

@@ -1,6 +1,6 @@
 """How long a period's alerts took, in buckets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.delivery_rules import (
@@ -16,7 +16,7 @@ from alertctl.plans.delivery.reconciliation import decided_alerts, read_reconcil
 from alertctl.sinks.store import ControlStore, Dataset
 
 
-def _count_decisions(alerts: DataFrame, *by) -> DataFrame:
+def _count_decisions(alerts: DataFrame, *by: Column | str) -> DataFrame:
     # Reconciled rows hold each decision id once, so a plain count is a distinct count.
     return alerts.groupBy(*by).agg(F.count("decision_id").alias("decision_count"))
 

@@ -62,12 +62,25 @@ def ledger_entries(decisions: DataFrame, messages: DataFrame) -> DataFrame:
     return stacked(sides).where(F.isnotnull("decision_id"))
 
 
-def entry_delay(decision: Column, message: Column) -> Column:
-    """The delay between an id's two counting entries."""
+def _entry_delay(decision: Column, message: Column) -> Column:
     return seconds_between(decision["transaction_ts"], message["source_ts"])
 
 
 def entry_outcome(decision: Column, message: Column) -> Column:
     """The outcome of an id's two counting entries; null if the id is not, or not yet, a timed alert."""
     is_alert = (decision["activity"] == SEND) & decision["transaction_ts"].isNotNull()
-    return F.when(is_alert, delivery_outcome(message.isNotNull(), entry_delay(decision, message)))
+    return F.when(is_alert, delivery_outcome(message.isNotNull(), _entry_delay(decision, message)))
+
+
+def entries_as_alerts(counting: DataFrame) -> DataFrame:
+    """Of rows with an id's two counting entries, the alerts, with their date, threshold, delay and outcome."""
+    decision, message = F.col("decision"), F.col("message")
+    described = counting.withColumns(
+        {
+            "transaction_date": decision["transaction_date"],
+            "threshold_amount": decision["threshold_amount"],
+            "delay_seconds": _entry_delay(decision, message),
+            "outcome": entry_outcome(decision, message),
+        }
+    )
+    return described.where(F.isnotnull("outcome"))

@@ -1,6 +1,6 @@
 """Account statuses over time, and whether the snapshots can be relied on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.account_rules import CLOSED_CODE, DECEASED_CODE, deposit_status_label, has_message
@@ -58,7 +58,7 @@ def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = stacked(table.select("ar_id", "snap_dt", mark.alias("seen")) for table, mark in marks)
     account_days = sightings.groupBy("ar_id", "snap_dt").agg(F.bit_or("seen").alias("seen"))
 
-    def count(name: str, having: int, lacking: int = 0):
+    def count(name: str, having: int, lacking: int = 0) -> Column:
         return F.count_if(F.col("seen").bitwiseAND(having | lacking) == having).alias(name)
 
     return account_days.groupBy("snap_dt").agg(

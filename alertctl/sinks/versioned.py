@@ -77,17 +77,10 @@ class KeyedTable:
         """Whether ``batch`` has been committed."""
         return batch in self._changes.versions()
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The table's rows, optionally as they were ``before`` a batch.
-
-        ``matching`` has some or all of the key columns and narrows the result before versions are compared.
-        """
-        full = [version for version in self._full.versions() if before is None or version < before][-1:]
-        changes = [
-            version
-            for version in self._changes.versions()
-            if (before is None or version < before) and (not full or version > full[0])
-        ]
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows or, at less cost, only those ``matching`` a frame of some or all key columns."""
+        full = self._full.versions()[-1:]
+        changes = [version for version in self._changes.versions() if version > max(full, default=-1)]
         parts = [table.read_versions(held) for table, held in ((self._full, full), (self._changes, changes)) if held]
         if not parts:
             raise FileNotFoundError(f"There is no complete table at {self.path}.")
@@ -114,7 +107,7 @@ class KeyedTable:
             self._full.write(self.read().withColumn("deleted", F.lit(False)), batch)
 
     def superseded(self) -> list[str]:
-        """Folders that neither readers nor a replay of the last batch need, and that may be expired."""
+        """Folders that may be expired. The full copy before the last is spared, for reads still under way."""
         full = self._full.versions()
         if len(full) < 2:
             return []

@@ -7,9 +7,9 @@ from alertctl.functions.dates import seconds_between
 from alertctl.functions.delivery_rules import DECISION_ONLY, MET_TIME, SERVICE_LEVEL_SECONDS
 from alertctl.functions.values import money_total
 from alertctl.functions.verdicts import SEND
-from alertctl.jobs.upserts import StoredLedger, alerts_of
+from alertctl.jobs.upserts import StoredLedger
 from alertctl.operators.columns import all_present, stacked
-from alertctl.plans.delivery.ledger import ledger_entries
+from alertctl.plans.delivery.ledger import entries_as_alerts, ledger_entries
 from alertctl.plans.feeds.duplicates import processing_order
 from alertctl.sinks.versioned import VersionedTable
 from alertctl.sources.feeds import typed_decisions, typed_messages, with_activity
@@ -80,10 +80,9 @@ class ControlTotals(Monitor):
         if batch in self.totals.versions():
             return
         merged = self.ledger.table.changed_in(batch)
-        parts = [self._contributions(merged, +1)]
+        parts = [self._contributions(merged, +1), self._contributions(merged.select("former.*"), -1)]
         if self.totals.exists():
-            replaced = self.ledger.table.read(matching=merged.select("decision_id"), before=batch)
-            parts += [self._contributions(replaced, -1), self.totals.read()]
+            parts.append(self.totals.read())
         counts = [F.sum(name).alias(name) for name in ("decisions", "timely", "delivered", "thresholds")]
         money = money_total("threshold_total").alias("threshold_total")
         totals = stacked(parts).groupBy("transaction_date").agg(*counts, money)
@@ -97,7 +96,7 @@ class ControlTotals(Monitor):
             "delivered": F.col("outcome") != DECISION_ONLY,
             "thresholds": F.isnotnull("threshold_amount"),
         }
-        return alerts_of(stored).select(
+        return entries_as_alerts(stored).select(
             "transaction_date",
             *[(counts.cast("bigint") * sign).alias(name) for name, counts in counted.items()],
             (F.col("threshold_amount") * sign).alias("threshold_total"),

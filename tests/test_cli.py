@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
-from alertctl.cli import main
+from alertctl.catalog import reports
+from alertctl.cli import MONITORS, main
 from alertctl.crosscheck import sql_for
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
 from alertctl.period import DEFAULT_RUN
@@ -26,6 +30,11 @@ def test_list_describes_reports_and_monitors(capsys):
     assert "timeliness_control: How many" in listed and "overdue_alerts: The alerts" in listed
 
 
+def test_the_documentation_lists_every_report_and_monitor():
+    page = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`", page, re.MULTILINE)) == sorted([*reports(), *MONITORS])
+
+
 def test_a_run_takes_its_parameters_and_is_published(command, spark, tmp_path, capsys):
     command("run --run-date 2024-10-31 --report-name Weekly")
     current = ControlStore(spark, str(tmp_path)).current.read()

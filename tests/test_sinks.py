@@ -67,12 +67,10 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     table, expected = KeyedTable(spark, str(tmp_path / "odd [name]"), ["key"], compact_every=2), {}
     batches = [({"a": 1, None: 1}, []), ({"b": 2}, ["a"]), ({}, []), ({"a": 4, None: 4}, []), ({"c": 5}, [None])]
     for batch, (upserts, deletes) in enumerate(batches):
-        before = expected
         rows = spark.createDataFrame(list((upserts | dict.fromkeys(deletes)).items()), "key string, value int")
         table.commit(batch, rows, deleted=F.isnull("value"))
-        expected = {key: value for key, value in (before | upserts).items() if key not in deletes}
+        expected = {key: value for key, value in (expected | upserts).items() if key not in deletes}
         assert Counter(table.read().collect()) == Counter(expected.items())
-        assert batch == 0 or dict(table.read(before=batch).collect()) == before
     assert table.superseded() == [f"{table.path}/changes/version={version}" for version in (0, 1)]
     with pytest.raises(ValueError, match="already past"):
         table.commit(4, rows)
