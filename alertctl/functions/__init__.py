@@ -1 +1,4 @@
-"""Column expressions: value parsing, calendars and the business rules. All run inside the JVM."""
+"""Column expressions: value parsing, calendars and the business rules. All run inside the JVM.
+
+Columns are immutable and belong to no session, so the larger fixed ones are built only once.
+"""

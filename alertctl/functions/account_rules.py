@@ -1,5 +1,7 @@
 """What warehouse codes mean, and which of them make a client or an account ineligible for alerts."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,14 +44,15 @@ def _label(code: Column, labels: dict[tuple, str], default: str) -> Column:
     return F.coalesce(*[F.when(code.isin(*codes), label) for codes, label in labels.items()], F.lit(default))
 
 
-def deposit_status_label(code: Column) -> Column:
-    """The label of a warehouse status code."""
-    return _label(code, DEPOSIT_STATUSES, "Unknown")
+@cache
+def deposit_status_label() -> Column:
+    """The label of a deposit row's status code."""
+    return _label(F.col("dep_acct_sts"), DEPOSIT_STATUSES, "Unknown")
 
 
-def feed_status_label(code: Column) -> Column:
+def feed_status_label() -> Column:
     """The label of a decision's own account status."""
-    return _label(code, FEED_STATUSES, "Other")
+    return _label(F.col("account_status"), FEED_STATUSES, "Other")
 
 
 def is_open() -> Column:
@@ -62,6 +65,7 @@ def is_agent() -> Column:
     return holds(F.col("reltn_typ").isin(*AGENT_ROLES))
 
 
+@cache
 def has_message(code: int) -> Column:
     """Whether any message slot of a deposit row holds ``code``."""
     return holds(F.array_contains(F.array(*MESSAGE_SLOTS), code))

@@ -5,6 +5,8 @@ are in play and are never merged. The preference's (``threshold``) is held again
 balances, and the decision's own (``threshold_amount``) against the balances that the engine saw.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ def _may_be_closing() -> Column:
     return holds(F.col("account_close_ind") != "false")
 
 
+@cache
 def pass_flag() -> Column:
     """What the warehouse says: Y bears the decision out, N doesn't, X doesn't but is of another day."""
     barred = is_ineligible() | _opted_out()
@@ -48,6 +51,7 @@ def pass_flag() -> Column:
     )
 
 
+@cache
 def decided_rightly() -> Column:
     """The verdict, from ``pass_flag`` and the decision's own amounts; null for other activities."""
     before, threshold, after = F.col("previous_balance"), F.col("threshold_amount"), F.col("alert_amount")
@@ -59,6 +63,7 @@ def decided_rightly() -> Column:
     return F.when(activity == SEND, holds(sent_rightly)).when(activity == SUPPRESS, holds(suppressed_rightly))
 
 
+@cache
 def fail_reason() -> Column:
     """The first reason why a failed case failed; null if only the decision's own amounts speak against it."""
     return F.coalesce(

@@ -1,6 +1,7 @@
 """Filling the history of control tables for past weeks."""
 
-from collections.abc import Sequence
+import logging
+from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -22,6 +23,8 @@ from alertctl.sinks.store import ControlStore, Dataset
 from alertctl.sources.feeds import read_decisions
 from alertctl.sources.snapshots import Snapshots
 
+_log = logging.getLogger(__name__)
+
 
 def backfill_history(
     spark: SparkSession, data_dir: str, first_run_date: date, last_run: ControlRun, store: ControlStore
@@ -57,18 +60,25 @@ def backfill_history(
     side_by_side(spark, [partial(store_week, run) for run in runs])
 
 
+def rerun_week(spark: SparkSession, data_dir: str, run: ControlRun, store: ControlStore) -> bool:
+    """Write one stored week of the history again, and tell whether it came out the same."""
+
+    def stored() -> Counter:
+        # A control table has one row per test, month, week and verdict, whatever the size of the feeds.
+        return Counter(store.week(Dataset.CONTROL_HISTORY, run.week_end).collect())
+
+    before = stored()
+    backfill_history(spark, data_dir, run.run_date, run, store)
+    return stored() == before
+
+
 def weekly_history_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    run: ControlRun = DEFAULT_RUN,
-    output_dir: str | None = None,
-    weeks: int = 4,
-    rerun_weeks_back: Sequence[int] = (2,),
+    spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None, weeks: int = 4
 ) -> DataFrame:
-    """Backfill the last ``weeks`` weeks, then rerun chosen ones on their own, and return the history."""
+    """Backfill the last four weeks, rerun the middle one on its own as a spot check, and return the history."""
     store = ControlStore(spark, output_dir)
     backfill_history(spark, data_dir, run.weeks_earlier(weeks - 1).run_date, run, store)
-    for weeks_back in rerun_weeks_back:
-        rerun = run.weeks_earlier(weeks_back)
-        backfill_history(spark, data_dir, rerun.run_date, rerun, store)
+    middle = run.weeks_earlier(weeks // 2)
+    if not rerun_week(spark, data_dir, middle, store):
+        _log.warning("The week ending %s changed on its rerun; rows for it may still be landing.", middle.week_end)
     return store.history(Dataset.CONTROL_HISTORY).select(F.col("week_ending").cast("date"), *RESULT_COLUMNS)

@@ -55,7 +55,7 @@ def landed_days(spark: SparkSession, output_dir: str) -> DataFrame:
 def warehouse_daily_extract(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None, weeks: int = 2
 ) -> DataFrame:
-    """Catch up on the extracts of the last ``weeks`` runs in turn, and describe what has landed."""
+    """Catch up on the last two weeks' warehouse extracts in turn, and describe what has landed."""
     output_dir = output_dir or new_folder(spark)
     for weeks_back in reversed(range(weeks)):
         extract_snapshots(spark, data_dir, run.weeks_earlier(weeks_back), output_dir)

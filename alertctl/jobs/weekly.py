@@ -53,7 +53,7 @@ def initial_control_run(
 def current_table_with_backup(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None, weeks: int = 2
 ) -> DataFrame:
-    """Catch up on the last ``weeks`` runs in turn, and return the current table beside its backup."""
+    """Catch up on the last two weeks' runs in turn, and return the current table beside its backup."""
     store = ControlStore(spark, output_dir)
     for weeks_back in reversed(range(weeks)):
         run_control(spark, data_dir, run.weeks_earlier(weeks_back), store)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertctl.operators.skew import lookup_join
-from alertctl.scratch import materialize
+from alertctl.scratch import materialize, materialize_as_table
 
 _EDGES_IN_MEMORY = 1_000_000
 
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     steps = []
     while True:
         seed = len(steps)
-        graph = materialize(_as_stars(graph.where(F.col("a") != F.col("b")).distinct(), seed))
+        graph = materialize_as_table(_as_stars(graph.where(F.col("a") != F.col("b")).distinct(), seed))
         if steps and graph.isEmpty():
             break
         leaders = materialize(_leaders(graph, seed))

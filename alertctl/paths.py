@@ -30,8 +30,8 @@ def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
     status = file_system.getFileStatus(located)
     if not status.isFile():
         return []
-    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(file_system.getConf(), status)
-    return [group.getRowCount() for group in footer.getBlocks()]
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return [group.getRowCount() for group in reader.readFooter(file_system.getConf(), status).getBlocks().toArray()]
 
 
 def literal(path: str) -> str:

@@ -26,9 +26,9 @@ def _judged(decisions: DataFrame, states: DataFrame) -> DataFrame:
     """
     same_day = F.col("snap_dt") == F.col("transaction_date")
     cases = first_per_key(decisions.join(states, HOLDING), [*HOLDING, "event_id"], [~same_day, "snap_dt"])
-    status, passed = deposit_status_label(F.col("dep_acct_sts")), F.col("passed")
+    passed = F.col("passed")
     return (
-        cases.withColumns({"correct_date": yes_no(same_day), "account_status": status})
+        cases.withColumns({"correct_date": yes_no(same_day), "account_status": deposit_status_label()})
         .withColumn("pass_flag", pass_flag())
         .withColumn("passed", decided_rightly())
         .withColumns({**verdict_columns(passed), "fail_reason": F.when(~passed, fail_reason())})

@@ -12,8 +12,7 @@ from alertctl.sinks.store import ControlStore, Dataset
 
 
 def _listed(failed: DataFrame, run: ControlRun, *specific: Column | str) -> DataFrame:
-    status = feed_status_label(F.col("account_status"))
-    return failed.select(*failure_columns(run, F.col("account_id"), status, *specific))
+    return failed.select(*failure_columns(run, F.col("account_id"), feed_status_label(), *specific))
 
 
 def timeliness_failures(reconciled: DataFrame, run: ControlRun) -> DataFrame:

@@ -1,5 +1,7 @@
 """Resends and repeats: which row of a decision counts, and how many others there were."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from alertctl.sinks.parquet import replace_table
 MATCH_KEY = "match_key"
 
 
+@cache
 def match_key(feed: str) -> Column:
     """The decision id or, for a row without one, a key that only its own exact repeats share.
 

@@ -34,23 +34,21 @@ def _main_roles(snapshots: Snapshots, run: ControlRun) -> DataFrame:
     return first_per_key(relations, ["clnt_no", *ACCOUNT_DAY], [F.asc_nulls_last(name) for name in _ROLE])
 
 
-def _with_eligibility(joined: DataFrame) -> DataFrame:
-    others = [name for name in joined.columns if name != "clnt_no"]
-    return joined.select("clnt_no", *others).withColumns(eligibility_columns())
-
-
 def population(snapshots: Snapshots, run: ControlRun) -> DataFrame:
     """One row per client, account and day, with all warehouse columns and the four eligibility statuses."""
     roles, states = _main_roles(snapshots, run), _account_states(snapshots, run)
-    return _with_eligibility(lookup_join(roles, states, ACCOUNT_DAY, like=days_of_run(snapshots.relations, run)))
+    joined = lookup_join(roles, states, ACCOUNT_DAY, like=days_of_run(snapshots.relations, run))
+    return joined.withColumns(eligibility_columns())
 
 
 def sampled_population(snapshots: Snapshots, sample: DataFrame, run: ControlRun) -> DataFrame:
     """The rows of ``population`` whose account and whose client each occur somewhere in ``sample``."""
     narrowed = snapshots.of_sample(sample)
-    return _with_eligibility(_main_roles(narrowed, run).join(_account_states(narrowed, run), ACCOUNT_DAY))
+    joined = _main_roles(narrowed, run).join(_account_states(narrowed, run), ACCOUNT_DAY)
+    return joined.withColumns(eligibility_columns())
 
 
 def account_population(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """The run's 14 days of client-account state, with the prior balance and four eligibility statuses."""
-    return population(Snapshots.read(spark, data_dir), run)
+    rows = population(Snapshots.read(spark, data_dir), run)
+    return rows.select("clnt_no", *rows.drop("clnt_no").columns)

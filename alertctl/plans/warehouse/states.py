@@ -22,7 +22,7 @@ def account_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per day and status label, with their deceased and closed restraints."""
     return (
         _daily_states(spark, data_dir)
-        .groupBy("snap_dt", deposit_status_label(F.col("dep_acct_sts")).alias("account_status"))
+        .groupBy("snap_dt", deposit_status_label().alias("account_status"))
         .agg(
             F.count("*").alias("accounts"),
             F.count_if("deceased").alias("deceased"),

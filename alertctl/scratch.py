@@ -26,6 +26,17 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for several readers or to cut a loop's lineage."""
+    """Compute ``rows`` once into a reliable checkpoint, so that several readers share the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a loop that joins its result with itself.
+
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies. After a dozen steps the
+    number has millions of digits and planning stalls. A written table starts afresh from its real size.
+    """
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,8 +11,9 @@ from alertctl.operators.columns import with_pinned
 
 LOW_BALANCE = "BALANCE_ALERT"
 
+_USUAL_HEADER = r'\A\{"eventTimestamp":"[\w:.+-]*","eventActivityName":"\w*"\}\z'
+
 
-@cache
 def _attribute(key: str) -> Column:
     return F.col("eventattributes")[key]
 
@@ -32,16 +33,33 @@ def source_time() -> Column:
     return instant(_attribute("ess_src_event_timestamp"))
 
 
+@cache
+def _members_of(key: str, *members: str) -> Column:
+    fields = ",".join(f"{name}:string" for name in members)
+    return json_object(_attribute(key), f"struct<{fields}>")
+
+
 def opened(envelopes: DataFrame, members: Sequence[str]) -> DataFrame:
     """Add the struct ``payload``: the named members as text, parsed once per row; null if it is damaged."""
-    fields = ",".join(f"{name}:string" for name in members)
-    return with_pinned(envelopes, "payload", json_object(payload_text(), f"struct<{fields}>"))
+    return with_pinned(envelopes, "payload", _members_of("eventPayload", *members))
+
+
+@cache
+def _header() -> Column:
+    """The header's members. Its usual compact form is cut at the quotes, which is cheaper than parsing."""
+    document = _attribute("SourceEventHeader")
+    closing_quotes = {"eventTimestamp": 4, "eventActivityName": 8}
+    cut = [
+        F.substring_index(F.substring_index(document, '"', quote), '"', -1).alias(name)
+        for name, quote in closing_quotes.items()
+    ]
+    parsed = _members_of("SourceEventHeader", *closing_quotes)
+    return F.when(document.rlike(_USUAL_HEADER), F.struct(*cut)).otherwise(parsed)
 
 
 def with_header(envelopes: DataFrame) -> DataFrame:
     """Add the struct ``header``, null if it is damaged. It is parsed only for the rows and plans that need it."""
-    fields = "struct<eventTimestamp:string,eventActivityName:string>"
-    return envelopes.withColumn("header", json_object(_attribute("SourceEventHeader"), fields))
+    return envelopes.withColumn("header", _header())
 
 
 def is_low_balance(type_member: str) -> Column:

@@ -55,7 +55,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         table = _as_stored(spark, data_dir, name)
     else:
         table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return table.select(*declared_columns(name))
+    declared = list(declared_columns(name))
+    return table if table.columns == declared else table.select(*declared)
 
 
 def read_envelopes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

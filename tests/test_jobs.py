@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertctl.crosscheck import complete, sql_for
-from alertctl.jobs.backfill import backfill_history
+from alertctl.jobs.backfill import backfill_history, rerun_week
 from alertctl.jobs.landing import copy_table, extract_snapshots
 from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
@@ -71,14 +71,15 @@ def test_the_initial_run_makes_no_backup_and_happens_once(spark, tiny_data, tmp_
         initial_control_run(spark, tiny_data, run, str(tmp_path))
 
 
-def test_a_backfilled_week_is_rerun_without_touching_the_others(spark, tiny_data, tmp_path):
+def test_a_backfilled_week_is_rerun_without_touching_the_others(spark, tiny_data, awkward_data, tmp_path):
     store = ControlStore(spark, str(tmp_path))
     backfill_history(spark, tiny_data, date(2024, 10, 31), DEFAULT_RUN, store)
     history, files = store.history(Dataset.CONTROL_HISTORY).toArrow(), files_under(tmp_path)
-    backfill_history(spark, tiny_data, DEFAULT_RUN.run_date, DEFAULT_RUN, store)
+    assert rerun_week(spark, tiny_data, DEFAULT_RUN, store)
     assert {file.parent.name for file in files ^ files_under(tmp_path)} == {"week_ending=2024-11-04"}
     assert_same(store.history(Dataset.CONTROL_HISTORY), history)
     assert not store.current.exists()
+    assert not rerun_week(spark, awkward_data, DEFAULT_RUN, store)
 
 
 def test_a_copy_is_exact_and_never_overwrites_its_source(spark, tiny_data, awkward_data, tmp_path):

@@ -167,6 +167,13 @@ def test_connected_components_of_a_chain_a_hub_and_scattered_edges(any_spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_of(edges)))
 
 
+def test_a_long_chain_scattered_over_many_partitions_contracts(spark):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    chain = session_with(spark, settings).range(200_000).withColumn("next", F.col("id") + 1).repartition(8)
+    found = connected_components(chain, "id", "next")
+    assert found.agg(F.count("*"), F.count_distinct("component")).first() == (200_001, 1)
+
+
 def test_a_draw_ignores_partitioning_and_its_weights_add_up(spark):
     rows = frame(spark, skewed_rows(500, seed=10))
     ticket = lot(42, F.col("id").cast("string"))

@@ -2,14 +2,17 @@
 
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from alertctl.functions import dates, identifiers, values
 from alertctl.functions.delivery_rules import FINE_BUCKETS, delay_label, delay_minutes, delay_minutes_in_steps
+from alertctl.sources.envelopes import with_header
 from alertctl.sources.feeds import typed_decisions
-from tests.builders import as_arrow, envelope
+from alertctl.sources.tables import ENVELOPE
+from tests.builders import NOON, as_arrow, envelope
 
 
 def assert_maps(spark, function, expected: dict, kind="string"):
@@ -62,6 +65,16 @@ def test_unquoted_and_escaped_members_count(spark):
     assert (row.clnt_no, row.alert_amount, row.threshold_amount) == (123456789, Decimal("12345678.90"), None)
 
 
+def test_compact_headers_read_like_any_other(spark):
+    compact = '{"eventTimestamp":"%s","eventActivityName":"%s"}'
+    headers = [compact % pair for pair in product([NOON, "", "n/a", '\\"'], ["AlertDecision", "", " ", "\\u0041", "é"])]
+    headers += [headers[0][:-1], headers[0] + "}", headers[0] + "\n", "x" + headers[0], None]
+    envelopes = spark.createDataFrame([(0, {"SourceEventHeader": header}, None) for header in headers], ENVELOPE)
+    members = "struct<eventTimestamp:string,eventActivityName:string>"
+    parsed = values.json_object(F.col("eventattributes.SourceEventHeader"), members)
+    assert with_header(envelopes).collect() == envelopes.withColumn("header", parsed).collect()
+
+
 def test_identifiers(any_spark):
     numbers = {"007": 7, "9" * 18: int("9" * 18)} | dict.fromkeys(["1" * 19, "-1", " 1", "1\n", "T1", "１", None])
     assert_maps(any_spark, identifiers.client_number, numbers)
