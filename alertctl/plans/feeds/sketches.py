@@ -17,6 +17,7 @@ _CLIENT_SKETCH_BITS = 14
 _ACCOUNT_COUNTERS = 10_000
 _HEAVY_SHARE = 0.0075
 _HEAVY_CANDIDATES = 200
+_MERGE_GROUPS = 1000
 
 
 def daily_client_sketches(decisions: DataFrame) -> DataFrame:
@@ -49,14 +50,21 @@ def approx_clients_alerted(spark: SparkSession, data_dir: str, output_dir: str |
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with about 1% or more of either alert feed, found in one pass that shuffles only sketches."""
     feeds = {"decision": read_decisions(spark, data_dir), "inbox": read_messages(spark, data_dir)}
+    # Merging in two levels keeps the sketches of a million map tasks from meeting in one task per feed.
     summaries = (
         tagged("feed", feeds)
         .where(F.isnotnull("account_id"))
+        .groupBy("feed", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(account_id, {_ACCOUNT_COUNTERS})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
         .groupBy("feed")
         .agg(
-            F.expr(f"approx_top_k(account_id, {_HEAVY_CANDIDATES}, {_ACCOUNT_COUNTERS})").alias("top"),
-            F.count("*").alias("feed_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {_ACCOUNT_COUNTERS})").alias("sketch"),
+            F.sum("rows").alias("feed_rows"),
         )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {_HEAVY_CANDIDATES})"))
     )
     accounts = summaries.select("feed", F.inline("top").alias("account_id", "est_rows"), "feed_rows")
     return accounts.where(F.col("est_rows") >= _HEAVY_SHARE * F.col("feed_rows"))
