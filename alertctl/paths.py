@@ -47,10 +47,11 @@ def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
-    one, other = sorted(_qualified(spark, path) for path in (first, second))
+    one, other = sorted(qualified(spark, path) for path in (first, second))
     return other.startswith(one)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme and a closing slash."""
     file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toString().rstrip("/") + "/"
