@@ -4,8 +4,8 @@ One weight vector over hashed features gives a text its score s. Ordered thresho
 the probability of reaching the k-th grade is the logistic function of s - t[k]. So the expected grade and
 the probability of every upper range of grades come from one model and never contradict each other.
 
-The features are the frequencies of a text's words and of its tokens' shapes. Their square roots are taken, so that
-each of the two groups has unit length and a text's length says nothing by itself.
+The features are the frequencies of a text's words, of their stems and of its tokens' shapes. Their square roots are
+taken, so that each of the three groups has unit length and a text's length says nothing by itself.
 """
 
 from collections import deque
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from alertctl.llm.tasks import annotated
 from alertctl.llm.words import (
     LETTERS_AND_DIGITS,
+    MULTIPLIER,
     bounds_of,
     code_points,
     folded,
@@ -33,10 +34,14 @@ from alertctl.operators.ranking import first_per_key
 
 FEATURE_BITS = 20
 
-# The sum of squares, in variances, at which a feature counts half. Chance gives about as many as there are grades.
-_HALF_RELEVANT = 50
+_STEM_LETTERS = 4
 
-_MOST_STEPS = 300
+# The between-grades sums of squares, in variances, from which a feature is used and at which it counts half.
+_LEAST_RELEVANT, _HALF_RELEVANT = 3, 50
+
+# A well-fitted text adds about this much to the curvature of the loss. It guides the search, not its goal.
+_CURVATURE = 0.01
+_MOST_STEPS = 200
 _REMEMBERED_STEPS = 10
 
 _FEATURES = pa.schema({"buckets": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
@@ -75,10 +80,14 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _features(texts: Sequence[str]) -> _Features:
     points, text_bounds = code_points(texts)
     lower = folded(points, LETTERS_AND_DIGITS)
-    word_starts, _ = runs_of(lower != 0)
-    token_starts, shapes = _token_shapes(points, lower, text_bounds)
+    word_starts, word_ends = runs_of(lower != 0)
+    groups = (
+        (word_starts, run_hashes(lower, word_starts)),
+        (word_starts, _stems(lower, word_starts, word_ends)),
+        _token_shapes(points, lower, text_bounds),
+    )
     cells, values = [], []
-    for starts, hashes in ((word_starts, run_hashes(lower, word_starts)), (token_starts, shapes)):
+    for starts, hashes in groups:
         bounds = np.searchsorted(starts, text_bounds)
         buckets = (hashes >> (64 - FEATURE_BITS)).astype(np.int64)
         distinct, counts = np.unique(owners(bounds) << FEATURE_BITS | buckets, return_counts=True)
@@ -89,6 +98,14 @@ def _features(texts: Sequence[str]) -> _Features:
     return _Features(buckets, np.concatenate(values)[order], np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
+def _stems(lower: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word's first letters, by which its rare forms share what is learned about them."""
+    hashes = np.ones(len(starts), np.uint64)
+    for place in range(_STEM_LETTERS):
+        hashes = hashes * np.uint64(MULTIPLIER) + lower[np.minimum(starts + place, ends)]
+    return scrambled(hashes)
+
+
 def _token_shapes(points: np.ndarray, lower: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of visible characters starts, and a hash of its shape.
 
@@ -114,7 +131,7 @@ def fit_quality_model(
     text: str = "text",
     grade: str = "grade",
     max_ratings: int = 16_000,
-    penalty: float = 0.01,
+    penalty: float = 0.001,
 ) -> QualityModel:
     """Learn from the numeric ``grade`` that ``ratings`` give to some of ``docs``; higher is better.
 
@@ -149,48 +166,54 @@ def _fit(matrix: _Features, given: np.ndarray, penalty: float) -> QualityModel:
     weights, cuts = np.zeros(1 << FEATURE_BITS, np.float32), max(0, len(grades) - 1)
     if not cuts:
         return QualityModel(grades, np.empty(0), weights)
-    relevance = _relevance(matrix, level)
-    used = relevance > 0
+    used, means, variances, relevance = _telling_features(matrix, level)
     cells = np.flatnonzero(used[matrix.buckets])
-    buckets, bounds = matrix.buckets[cells], np.searchsorted(cells, matrix.bounds)
-    matrix = _Features((np.cumsum(used) - 1)[buckets], matrix.values[cells] * relevance[buckets], bounds)
+    columns = (np.cumsum(used) - 1)[matrix.buckets[cells]]
+    matrix = _Features(columns, matrix.values[cells], np.searchsorted(cells, matrix.bounds))
+    penalties = penalty / relevance**2
+    # The search is much shorter if the features are centred and a step in any weight has about the same effect.
+    units = np.sqrt(len(level) / (len(level) * variances + penalties / _CURVATURE))
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         """The first parameter is the lowest threshold; the logarithms of the gaps follow, which keeps the order."""
         return np.cumsum(np.append(parameters[0], np.exp(parameters[1:cuts])))
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        shared = parameters[cuts:]
-        loss, by_score, by_threshold = ordinal_loss(matrix.times(shared), thresholds_of(parameters), level)
+        shared = parameters[cuts:] * units
+        scores = matrix.times(shared) - means @ shared
+        loss, by_score, by_threshold = ordinal_loss(scores, thresholds_of(parameters), level)
         pulls = np.repeat(by_score, np.diff(matrix.bounds))
         pulls *= matrix.values
-        by_weight = np.bincount(matrix.buckets, pulls, len(shared)) + penalty * shared
+        by_weight = np.bincount(matrix.buckets, pulls, len(shared)) - means * by_score.sum() + penalties * shared
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(parameters[1:cuts]))
-        return loss + penalty * shared @ shared / 2, np.concatenate([by_gap, by_weight])
+        return loss + penalties @ shared**2 / 2, np.concatenate([by_gap, by_weight * units])
 
-    best = _minimize(objective, np.zeros(cuts + used.sum()))
-    weights[used] = best[cuts:] * relevance[used]
-    return QualityModel(grades, thresholds_of(best), weights)
+    best = _minimize(objective, np.zeros(cuts + len(units)))
+    weights[used] = best[cuts:] * units
+    return QualityModel(grades, thresholds_of(best) + means @ weights[used], weights)
 
 
-def _relevance(matrix: _Features, level: np.ndarray) -> np.ndarray:
-    """From 0 to 1, how clearly each feature's mean differs between the grades.
+def _telling_features(matrix: _Features, level: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which features differ between the grades, and their means, variances and relevance from 0 to 1.
 
     This rests on the between-grades sum of squares without each text's product with itself, so a word that
     only one text has counts for nothing.
     """
-    size, sizes = 1 << FEATURE_BITS, np.bincount(level)
+    size = 1 << FEATURE_BITS
     cell_levels = np.repeat(level.astype(np.int32), np.diff(matrix.bounds))
     between, sums, squares = np.zeros((3, size))
-    for number, texts in enumerate(sizes):
+    for number, texts in enumerate(np.bincount(level)):
         buckets, values = matrix.buckets[cell_levels == number], matrix.values[cell_levels == number].astype(float)
         grade_sums, grade_squares = np.bincount(buckets, values, size), np.bincount(buckets, values**2, size)
         between += (grade_sums**2 - grade_squares) / max(texts - 1, 1)
         sums += grade_sums
         squares += grade_squares
     between -= (sums**2 - squares) / (len(level) - 1)
-    variance = squares / len(level) - (sums / len(level)) ** 2
-    return np.divide(between, between + _HALF_RELEVANT * variance, np.zeros(size), where=between > 1e-12)
+    means = sums / len(level)
+    variances = squares / len(level) - means**2
+    used = between > np.maximum(_LEAST_RELEVANT * variances, 1e-12)
+    between, variances = between[used], variances[used]
+    return used, means[used], variances, between / (between + _HALF_RELEVANT * variances)
 
 
 def ordinal_loss(scores: np.ndarray, thresholds: np.ndarray, level: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
