@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertctl.operators.columns import prefixed
-from alertctl.operators.skew import hot_rows
+from alertctl.operators.skew import shuffle_width
 from alertctl.scratch import materialize
 
 _SAMPLED_PER_SLICE = 16
 
-# Bounds the sample and both broadcasts: the cut points, and the slices of the keys that have any.
-_MAX_CUTS = 2**15
+# With the shuffle's width this bounds the sample and both broadcasts: the cut points, and the slices of cut keys.
+_SLICES_PER_TASK = 8
 
 
 def with_preceding(
@@ -38,9 +38,7 @@ def with_preceding(
     totals, latest = totals or {}, latest or {}
     stored = materialize(rows.withColumn("_key", F.xxhash64(F.lit(0), *keys)))
     cuts = _cut_points(stored, order)
-    most_cuts = None if cuts is None else cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if not most_cuts:
-        return _scan(stored, ["_key", *keys], order, totals, latest).drop("_key")
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     sliced = _with_slices(stored.join(F.broadcast(cuts), "_key", "left"), order, most_cuts)
     of_cut_keys = _with_slices(stored.join(F.broadcast(cuts), "_key"), order, most_cuts)
@@ -68,16 +66,13 @@ def _scan(
     )
 
 
-def _cut_points(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
-    """The sorted ``_cuts`` of each key that is too large for one task; None if all rows together are not."""
-    row_count = rows.count()
-    slices = min(row_count / hot_rows(rows.sparkSession), _MAX_CUTS / 2)
-    if slices <= 1:
-        return None
-    sample = rows.select("_key", *order).sample(min(1.0, slices * _SAMPLED_PER_SLICE / row_count), seed=0)
+def _cut_points(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The sorted ``_cuts`` of each key that has more rows than a slice."""
+    sampled = _SAMPLED_PER_SLICE * _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    sample = rows.select("_key", *order).sample(sampled / max(sampled, rows.count()), seed=0)
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
     evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLED_PER_SLICE == 0)
-    cuts = sample.limit(_MAX_CUTS * _SAMPLED_PER_SLICE).groupBy("_key").agg(evenly_spaced.alias("_cuts"))
+    cuts = sample.groupBy("_key").agg(evenly_spaced.alias("_cuts"))
     return materialize(cuts.where(F.size("_cuts") > 0))
 
 

@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.alertctl.hotKeyRows"
 
-_MAX_HOT_KEYS = 1000
 _SIGHTINGS = 50
 
 
-def hot_rows(spark: SparkSession) -> int:
-    """From how many rows on a key is split over several tasks."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, "100000"))
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent of the hot keys, estimated from a thin sample."""
-    threshold = hot_rows(facts.sparkSession)
-    fraction = min(1.0, _SIGHTINGS / threshold)
-    sightings = facts.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = sightings.where(F.col("count") >= fraction * threshold).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(_MAX_HOT_KEYS)]
+    """Hashes of the keys that reach both ``HOT_ROWS_SETTING`` and a task's share of the rows, by a thin sample.
+
+    No more keys than there are tasks can have that share, so the list is bounded and complete.
+    """
+    least_rows, tasks = int(facts.sparkSession.conf.get(HOT_ROWS_SETTING, "100000")), shuffle_width(facts.sparkSession)
+    fraction = min(1.0, _SIGHTINGS / least_rows)
+    sample = facts.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    # The rollup adds the total, under the key null.
+    sightings = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
+    threshold = max(fraction * least_rows, sightings.pop(None, 0) / tasks)
+    return [key for key, count in sightings.items() if count >= threshold]
 
 
 def lookup_join(
@@ -42,8 +46,7 @@ def lookup_join(
     hot = _hot_keys(facts if like is None else like, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), 4 * partitions).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_width(facts.sparkSession)).otherwise(1)
     # The salt comes from the row itself, so a retried task sends every row the same way. Identical rows do
     # share a salt, but both sides are now shuffled afresh, so adaptive execution can split those.
     spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))

@@ -24,16 +24,6 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
-def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
-    """The number of rows in each row group of the Parquet file at ``path``; none for a folder."""
-    file_system, located = _locate(spark, path)
-    status = file_system.getFileStatus(located)
-    if not status.isFile():
-        return []
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return [group.getRowCount() for group in reader.readFooter(file_system.getConf(), status).getBlocks().toArray()]
-
-
 def literal(path: str) -> str:
     """``path`` for readers, which would take brackets, braces and wildcards in it as a pattern."""
     return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alertctl import paths
 
 CATALOG_PREFIX = "catalog:"
-
-_MIN_ROWS_PER_PARSING_TASK = 7000
+PARSING_TASKS_SETTING = "spark.alertctl.parsingTasks"
 
 ENVELOPE = "event_id bigint, eventattributes map<string,string>, partition_date date"
 
@@ -62,15 +61,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_envelopes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """An event feed that is about to be parsed.
 
-    Parsing costs far more than reading, and a row group cannot be split. So the rows of a lone file with few
-    row groups are dealt out to all cores first. Anything else is parsed where it is read, without a shuffle.
+    It is parsed where it is read. But parsing costs far more than reading and a row group cannot be split, so
+    a feed of a few large ones can be dealt out first, to as many tasks as ``PARSING_TASKS_SETTING`` says.
     """
-    envelopes = read_table(spark, data_dir, feed)
-    if data_dir.startswith(CATALOG_PREFIX):
-        return envelopes
-    groups = paths.row_group_sizes(spark, table_path(data_dir, feed))
-    tasks = min(spark.sparkContext.defaultParallelism, sum(groups) // _MIN_ROWS_PER_PARSING_TASK)
-    return envelopes.repartition(tasks) if tasks > 2 * len(groups) else envelopes
+    envelopes, tasks = read_table(spark, data_dir, feed), spark.conf.get(PARSING_TASKS_SETTING, None)
+    return envelopes.repartition(int(tasks)) if tasks else envelopes
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

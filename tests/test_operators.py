@@ -84,6 +84,13 @@ def test_salting_spreads_a_hot_key(wide_spark):
     assert largest_task_share(lookup_join(facts, facts.groupBy("key").count(), ["key"])) < 0.15
 
 
+def test_every_key_with_a_tasks_share_is_salted_and_no_other(wide_spark):
+    facts = wide_spark.range(40_000).withColumn("key", F.col("id") % F.when(F.col("id") < 30_000, 10).otherwise(40))
+    joined = lookup_join(facts, facts.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    spread = joined.groupBy("key").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1")
+    assert sorted(row.key for row in spread.collect()) == list(range(10))
+
+
 @pytest.mark.parametrize("join", [as_of_join, as_of_lookup])
 def test_as_of(any_spark, join):
     probes = [*skewed_rows(300, seed=3), ("hot", None, -1)]

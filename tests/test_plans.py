@@ -7,19 +7,24 @@ from io import StringIO
 import pytest
 
 from alertctl.catalog import reports
+from alertctl.sources.tables import PARSING_TASKS_SETTING
 from tests.sessions import session_with
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, tiny_data):
-    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def shuffling_spark(spark):
+    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
-    def plan(name: str) -> str:
-        with redirect_stdout(StringIO()) as text:
-            reports()[name](session, tiny_data).explain("formatted")
-        return text.getvalue()
 
-    return plan
+@pytest.fixture(scope="module")
+def plan_of(shuffling_spark, tiny_data):
+    return lambda name, data_dir=tiny_data: explained(reports()[name](shuffling_spark, data_dir))
+
+
+def explained(rows) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def operators(plan: str) -> list[str]:
@@ -39,8 +44,15 @@ def operators(plan: str) -> list[str]:
         ("account_state_spans", 2),
     ],
 )
-def test_number_of_shuffles(plan_of, name, shuffles):
-    assert operators(plan_of(name)).count("Exchange") == shuffles
+def test_number_of_shuffles_at_any_size(plan_of, medium_data, name, shuffles):
+    steps = operators(plan_of(name))
+    assert steps.count("Exchange") == shuffles
+    assert operators(plan_of(name, medium_data)) == steps
+
+
+def test_a_feed_is_dealt_out_for_parsing_only_on_request(spark, tiny_data):
+    spread = reports()["parse_decision_feed"](session_with(spark, {PARSING_TASKS_SETTING: "5"}), tiny_data)
+    assert "RoundRobinPartitioning(5)" in explained(spread)
 
 
 @pytest.mark.parametrize(
