@@ -1,5 +1,7 @@
 """Tolerant readers for feed values: whatever cannot be read becomes null and never stops a job."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,15 +12,30 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member whose value may be an unquoted number; and all that comes before the next such number, with that number.
+_NUMBER_MEMBER = r'"\s*+:\s*+[-\d]'
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'
+
+_END_MARK = uuid4().hex
 
-def json_object(document: Column, data_type: str) -> Column:
-    """``document`` as a struct or map of ``data_type``; null unless it is one complete JSON object.
 
-    ``from_json`` stops at the first closing brace and overlooks what follows. Nesting the document makes
-    it read on to the end, so that trailing text is a syntax error too.
+def json_object(document: Column, *members: str) -> Column:
+    """A struct of the named ``members`` as text, or else a map of all; null unless ``document`` is one JSON object.
+
+    ``from_json`` stops at the first closing brace and overlooks what follows. So the document is put in a list
+    with an end mark that it cannot know, and counts only if the parser meets that mark right after it. Numbers
+    are quoted first, since the parser would pass them through a double.
     """
-    nested = F.concat(F.lit('[{"body":'), document, F.lit("}]"))
-    return F.get(F.from_json(nested, f"array<struct<body:{data_type}>>", _STRICT_JSON), 0)["body"]
+    kind = f"struct<{','.join(f'{name}:string' for name in members)}>" if members else "map<string,string>"
+    marked = members[0] if members else "end"
+    quoted = F.when(document.rlike(_NUMBER_MEMBER), F.regexp_replace(document, _NEXT_NUMBER, '$1"$2"'))
+    listed = F.concat(F.lit("["), quoted.otherwise(document), F.lit(f',{{"{marked}":"{_END_MARK}"}}]'))
+
+    def before_mark(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)[marked] == _END_MARK, F.get(parsed, 0))
+
+    # Passing the list to a function names it, so that it is parsed once although it is used twice.
+    return F.get(F.transform(F.array(F.from_json(listed, f"array<{kind}>", _STRICT_JSON)), before_mark), 0)
 
 
 def text(value: Column) -> Column:
@@ -34,17 +51,10 @@ def instant(value: Column) -> Column:
     return F.when(value.rlike(_ISO_INSTANT), F.try_to_timestamp(value))
 
 
-def amount(value: Column, document: Column | None = None) -> Column:
-    """Decimal text, less spaces, commas and dollar signs, rounded half up to cents.
-
-    Exponents are not amounts. But the JSON reader itself rewrites very large and very small unquoted
-    numbers with one; given the ``document`` that the value came from, those are told apart and accepted.
-    """
+def amount(value: Column) -> Column:
+    """Decimal text, less spaces, commas and dollar signs, rounded half up to cents. Exponents are not amounts."""
     digits = F.translate(value, " ,$", "")
-    readable = digits.rlike(_PLAIN_DECIMAL)
-    if document is not None:
-        readable |= value.contains("E") & ~document.contains(value)
-    return F.when(readable, digits.try_cast(MONEY))
+    return F.when(digits.rlike(_PLAIN_DECIMAL), digits.try_cast(MONEY))
 
 
 def money_total(value: Column | str) -> Column:

@@ -30,7 +30,7 @@ def feed_landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level JSON members each feed's payloads carry and since when, to catch schema drift."""
     envelopes = tagged("feed", {feed: read_envelopes(spark, data_dir, feed) for feed in EVENT_FEEDS})
-    names = F.array_distinct(F.map_keys(json_object(payload_text(), "map<string,string>")))
+    names = F.array_distinct(F.map_keys(json_object(payload_text())))
     # Each readable payload also yields one null name, so the same pass counts the feed's total.
     sightings = envelopes.withColumn("member_name", F.explode(F.concat(names, F.array(F.lit(None)))))
     counts = materialize(

@@ -35,8 +35,7 @@ def source_time() -> Column:
 
 @cache
 def _members_of(key: str, *members: str) -> Column:
-    fields = ",".join(f"{name}:string" for name in members)
-    return json_object(_attribute(key), f"struct<{fields}>")
+    return json_object(_attribute(key), *members)
 
 
 def opened(envelopes: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -81,7 +80,7 @@ def member_text(name: str) -> Column:
 
 def member_amount(name: str) -> Column:
     """A payload member of an opened envelope as money."""
-    return amount(F.col("payload")[name], payload_text())
+    return amount(F.col("payload")[name])
 
 
 def member_instant(name: str) -> Column:

@@ -34,14 +34,14 @@ def test_the_typed_inbox_replaces_an_earlier_table(spark, tiny_data, awkward_dat
 
 
 def test_damaged_envelopes_are_quarantined_unchanged_and_once_per_run(spark, tmp_path):
-    # The cut-off payload is made up for the test.
+    # The cut-off and overlong payloads are made up for the test.
     damaged = [envelope(2, '{"alertType":"BAL'), decision(3, alertAmount="n/a")]
+    damaged += [envelope(5 + n, '{"alertType":"BALANCE_ALERT"}' + tail) for n, tail in enumerate([',"x":1', "}]junk"])]
     data_dir = write_tables(tmp_path / "in", decision_feed=[decision(1), *damaged, decision(4, alertType="OTHER")])
     for _ in range(2):
         counts = feed_validation(spark, data_dir, str(tmp_path))
-    assert {row.status: row.row_count for row in counts.collect()} == dict.fromkeys(
-        ["valid", "bad_payload", "bad_amount", "other_type"], 1
-    )
+    expected = {"valid": 1, "bad_payload": 3, "bad_amount": 1, "other_type": 1}
+    assert {row.status: row.row_count for row in counts.collect()} == expected
     stored = spark.read.parquet(f"{tmp_path}/quarantine").orderBy("event_id").drop("feed", "status")
     assert [row.asDict() for row in stored.collect()] == damaged
 

@@ -53,9 +53,27 @@ def test_only_complete_json_objects_are_read(any_spark):
     whole = {'{"a":"x"}': "x", ' {"a" : true}\n': "true", '{"b":{"a":"x"}}': None, "{}": None, '{"\\u0061":"é"}': "é"}
     cut = ['{"a":"x"', '{"a":"x","b":"y', '{"a":"x","b":{"c":1}', '{"a":"x\\']
     overlong = ['{"a":"x"}}', '{"a":"x"}]', '{"a":"x"} y', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}']
+    overlong += ['{"a":"x"},"x":1', '{"a":"x"}}]junk', '{"a":"x"}},{"y":2', '{"a":"y"},"body":{"a":"x"}']
+    overlong += ['{"a":"x"},{"a":"y"}]junk', '{"a":"x"},null', '{"a":"x"},{"b":[1']
     other = ['[{"a":"x"}]', "{'a':'x'}", '{"a":"x",}', '{"a":NaN}', "null", '"x"', "12", "", None]
     expected = {text: {"a": value} for text, value in whole.items()} | dict.fromkeys(cut + overlong + other)
-    assert_maps(any_spark, lambda text: values.json_object(text, "struct<a:string>"), expected)
+    assert_maps(any_spark, lambda text: values.json_object(text, "a"), expected)
+    readable = {text: members is not None for text, members in expected.items()}
+    assert_maps(any_spark, lambda text: values.json_object(text).isNotNull(), readable)
+
+
+def test_unquoted_numbers_keep_their_text(any_spark):
+    numbers = ["1.50", "1.5", "12345678.0", "1e3", "-0", "-2.5E-7", "1234567890123456.78", "9" * 40]
+    around = r'{"s":"\": 7,\\", "n":[1, {"m":-2.0}], "long":"%s", "a" : %s }'
+    expected = {around % (r"x\n" * 20_000, number): number for number in numbers}
+    expected |= dict.fromkeys(f'{{"a":{number}}}' for number in ["01", "1.", "+1", "1 2", "-", "1e", "1,2"])
+    assert_maps(any_spark, lambda text: values.json_object(text, "a")["a"], expected | {r'{"a":"\":1,"}': '":1,'})
+
+
+def test_unquoted_amounts_follow_the_rules_of_quoted_ones(spark):
+    payload = '{"alertType":"BALANCE_ALERT","decisionId":1.50,"alertAmount":1e3,"previousBalance":1234567890123456.78}'
+    row = typed_decisions(spark.createDataFrame(as_arrow("decision_feed", [envelope(1, payload)]))).first()
+    assert (row.decision_id, row.alert_amount, row.previous_balance) == ("1.50", None, Decimal("1234567890123456.78"))
 
 
 def test_unquoted_and_escaped_members_count(spark):
@@ -70,8 +88,7 @@ def test_compact_headers_read_like_any_other(spark):
     headers = [compact % pair for pair in product([NOON, "", "n/a", '\\"'], ["AlertDecision", "", " ", "\\u0041", "é"])]
     headers += [headers[0][:-1], headers[0] + "}", headers[0] + "\n", "x" + headers[0], None]
     envelopes = spark.createDataFrame([(0, {"SourceEventHeader": header}, None) for header in headers], ENVELOPE)
-    members = "struct<eventTimestamp:string,eventActivityName:string>"
-    parsed = values.json_object(F.col("eventattributes.SourceEventHeader"), members)
+    parsed = values.json_object(F.col("eventattributes.SourceEventHeader"), "eventTimestamp", "eventActivityName")
     assert with_header(envelopes).collect() == envelopes.withColumn("header", parsed).collect()
 
 
