@@ -2,7 +2,7 @@
 
 Parsing JSON is most of the cost of every report. Once this job has written into an input folder, reports
 read the typed tables for the days that they hold, with column pruning and filter pushdown, and parse only
-the days that have landed since.
+the days that have landed or changed since.
 """
 
 from collections.abc import Sequence
@@ -16,17 +16,28 @@ from alertctl.concurrency import side_by_side
 from alertctl.operators.columns import tagged
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.scratch import new_folder
-from alertctl.sources.feeds import parse_other_days, read_typed_table, typed_days, typed_path
-from alertctl.sources.tables import ALERT_FEEDS
+from alertctl.sources.feeds import parse_other_days, read_typed_table, typed_path
+from alertctl.sources.manifest import Manifest, file_seals
+from alertctl.sources.tables import ALERT_FEEDS, CATALOG_PREFIX, table_path
 
 
-def store_typed_days(spark: SparkSession, data_dir: str, feed: str, before: date, output_dir: str) -> None:
-    """Add the landing days ``before`` a date that the typed table lacks, but never a day that is not over yet."""
+def store_typed_days(spark: SparkSession, data_dir: str, feed: str, before: date, output_dir: str) -> DataFrame:
+    """Parse the finished landing days ``before`` a date that are new or have changed, and return all sound ones."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        raise ValueError("Typed tables are checked against the raw files, so the input must be a folder.")
+    manifest = Manifest(spark, table_path(data_dir, feed), typed_path(output_dir, feed))
+    raw, former = file_seals(spark, manifest.raw_path), file_seals(spark, manifest.typed_path)
+    days = manifest.trusted_days(raw)
+
     complete = F.col("partition_date") < min(before, datetime.now(UTC).date())
-    rows = parse_other_days(spark, data_dir, feed, typed_days(spark, output_dir, feed)).where(complete)
-    writer = rows.hint("rebalance", "partition_date").write
+    writer = parse_other_days(spark, data_dir, feed, days).where(complete).hint("rebalance", "partition_date").write
     writer = writer.partitionBy("partition_date").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(typed_path(output_dir, feed))
+    writer.parquet(manifest.typed_path)
+
+    typed = file_seals(spark, manifest.typed_path)
+    days += [day for day, seal in typed.items() if seal != former.get(day)]
+    manifest.record(days, raw, typed)
+    return read_typed_table(spark, output_dir, feed).where(F.col("partition_date").isin(days))
 
 
 def typed_feed_tables(
@@ -38,8 +49,8 @@ def typed_feed_tables(
 ) -> DataFrame:
     """Bring the alert feeds' typed tables up to the day before the run date, and say what they hold."""
     output_dir = output_dir or new_folder(spark)
-    side_by_side(spark, [partial(store_typed_days, spark, data_dir, feed, run.run_date, output_dir) for feed in feeds])
-    stored = tagged("feed", {feed: read_typed_table(spark, output_dir, feed) for feed in feeds})
+    updates = [partial(store_typed_days, spark, data_dir, feed, run.run_date, output_dir) for feed in feeds]
+    stored = tagged("feed", dict(zip(feeds, side_by_side(spark, updates))))
     return stored.groupBy("feed").agg(
         F.min("partition_date").alias("first_day"),
         F.max("partition_date").alias("last_day"),

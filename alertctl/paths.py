@@ -24,6 +24,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
+def has_child(spark: SparkSession, parent: str, pattern: str) -> bool:
+    """Whether the folder ``parent`` holds a name that fits the wildcard ``pattern``."""
+    file_system, located = _locate(spark, f"{literal(parent)}/{pattern}")
+    return bool(file_system.globStatus(located))
+
+
 def literal(path: str) -> str:
     """``path`` for readers, which would take brackets, braces and wildcards in it as a pattern."""
     return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)

@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertctl import paths
 from alertctl.functions.dates import local_date
 from alertctl.functions.identifiers import client_number, short_account, warehouse_account
 from alertctl.functions.values import MONEY, text
@@ -21,6 +20,7 @@ from alertctl.sources.envelopes import (
     member_text,
     with_header,
 )
+from alertctl.sources.manifest import Manifest
 from alertctl.sources.tables import CATALOG_PREFIX, read_envelopes, table_path
 
 # The payload members that each feed is read for.
@@ -168,10 +168,11 @@ def typed_path(folder: str, feed: str) -> str:
     return table_path(folder, f"{feed}_typed")
 
 
-def typed_days(spark: SparkSession, folder: str, feed: str) -> list[date]:
-    """The landing days that a feed's typed table holds."""
-    names = [] if folder.startswith(CATALOG_PREFIX) else paths.children(spark, typed_path(folder, feed))
-    return [date.fromisoformat(name.partition("=")[2]) for name in names if name.startswith("partition_date=")]
+def typed_days(spark: SparkSession, data_dir: str, feed: str) -> list[date]:
+    """The landing days for which a feed's typed table holds exactly what parsing would give."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return []
+    return Manifest(spark, table_path(data_dir, feed), typed_path(data_dir, feed)).trusted_days()
 
 
 def read_typed_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -188,7 +189,7 @@ def parse_other_days(spark: SparkSession, data_dir: str, feed: str, days: list[d
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A whole feed as typed low-balance rows; repeats and resends stay.
 
-    Landing days that the folder's typed table holds are read from there, and only the others are parsed.
+    A landing day is read from the folder's typed table if its manifest still holds. All others are parsed.
     """
     days = typed_days(spark, data_dir, feed)
     parsed = parse_other_days(spark, data_dir, feed, days)

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertctl import paths
 
@@ -49,11 +50,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     ``data_dir`` is a folder holding ``<name>.parquet``, a file or a (partitioned) folder of files. Written
     as ``catalog:<namespace>`` it names tables of the session's catalog instead, such as a metastore's.
+    A feed's day keys may be dates or text; see ``landing_day``.
     """
     if data_dir.startswith(CATALOG_PREFIX):
         table = _as_stored(spark, data_dir, name)
     else:
-        table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        table = _dated(spark.read.schema(_folder_schema(spark, data_dir, name)).parquet(table_path(data_dir, name)))
     declared = list(declared_columns(name))
     return table if table.columns == declared else table.select(*declared)
 
@@ -70,10 +72,32 @@ def read_envelopes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder of an input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(_folder_schema(spark, data_dir, name))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+    return _dated(reader.parquet(table_path(data_dir, name)))
+
+
+def landing_day(key: Column) -> Column:
+    """The date that a partition key spells, as yyyyMMdd or yyyy-MM-dd. Any other text is an error, not a lost day.
+
+    Spark evaluates a filter on this over the partitions' keys, so the other days' files stay unopened.
+    """
+    text = key.cast("string")
+    day = F.regexp_replace(text, r"\A(\d{4})-?(\d\d)-?(\d\d)\z|(?s).+", "$1-$2-$3").try_cast("date")
+    return F.coalesce(day, F.when(key.isNotNull(), F.raise_error(F.concat(F.lit("Not a landing day: "), text))))
+
+
+def _folder_schema(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The declared schema, but with the keys of day folders as the text that they are."""
+    by_day = name in EVENT_FEEDS and paths.has_child(spark, table_path(data_dir, name), "partition_date=*")
+    return ENVELOPE.replace("partition_date date", "partition_date string") if by_day else SCHEMAS[name]
+
+
+def _dated(table: DataFrame) -> DataFrame:
+    if dict(table.dtypes).get("partition_date") not in ("string", "int"):
+        return table
+    return table.withColumn("partition_date", landing_day(F.col("partition_date")))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -98,5 +122,5 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
 
 def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if data_dir.startswith(CATALOG_PREFIX):
-        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
-    return spark.read.parquet(table_path(data_dir, name))
+        return _dated(spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"))
+    return _dated(spark.read.parquet(table_path(data_dir, name)))

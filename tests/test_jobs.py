@@ -1,6 +1,6 @@
 import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +13,13 @@ from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
 from alertctl.jobs.weekly import initial_control_run, run_control
 from alertctl.period import DEFAULT_RUN, ControlRun
+from alertctl.plans.controls.tables import completeness_control
 from alertctl.plans.delivery.ledger import delivery_ledger
 from alertctl.plans.preferences.history import read_saves
 from alertctl.sinks.store import ControlStore, Dataset
-from alertctl.sources.feeds import read_feed
+from alertctl.sources.feeds import read_feed, typed_days
 from alertctl.sources.tables import ENVELOPE, EVENT_FEEDS, read_table, table_path
-from tests.builders import as_arrow, decision, message
+from tests.builders import DAY, as_arrow, decision, message
 from tests.comparison import assert_same, run_sql
 
 STATEMENT_OF = {
@@ -139,14 +140,43 @@ def test_current_preferences_ignore_batch_order_and_repeats(spark, awkward_data,
     assert_same(current.read(), run_sql(complete(latest), awkward_data))
 
 
-def test_reports_read_typed_days_and_parse_only_the_rest(spark, awkward_data, tmp_path):
+def test_typed_days_hold_what_parsing_gives_and_are_parsed_once(spark, awkward_data, tmp_path):
     data_dir = str(shutil.copytree(awkward_data, tmp_path / "lake"))
     typed_feed_tables(spark, data_dir, ControlRun(date(2024, 10, 20)), data_dir, EVENT_FEEDS)
     first_files = files_under(tmp_path)
     typed_feed_tables(spark, data_dir, ControlRun(date(2024, 11, 1)), data_dir, EVENT_FEEDS)
     assert first_files < files_under(tmp_path)
-
     for feed in EVENT_FEEDS:
-        since = pq.read_table(table_path(data_dir, feed), filters=[("partition_date", ">=", date(2024, 11, 1))])
-        pq.write_table(since, table_path(data_dir, feed))
-        assert_same(read_feed(spark, data_dir, feed), read_feed(spark, awkward_data, feed))
+        rows = read_feed(spark, data_dir, feed)
+        assert any("_typed" in file for file in rows.inputFiles())
+        assert_same(rows, read_feed(spark, awkward_data, feed))
+
+
+def test_a_typed_day_counts_only_while_its_files_are_unchanged(spark, tmp_path):
+    data_dir, days = str(tmp_path), [DAY, DAY + timedelta(1)]
+
+    def land(day, name, *rows):
+        folder = tmp_path / "decision_feed.parquet" / f"partition_date={day:%Y%m%d}"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(as_arrow("decision_feed", list(rows)).drop_columns("partition_date"), folder / f"{name}.parquet")
+
+    def parse():
+        typed_feed_tables(spark, data_dir, DEFAULT_RUN, data_dir, ["decision_feed"])
+
+    def typed_days_and_lost_alerts():
+        return typed_days(spark, data_dir, "decision_feed"), completeness_control(spark, data_dir).first().volume
+
+    pq.write_table(as_arrow("inbox_feed", []), table_path(data_dir, "inbox_feed"))
+    land(days[0], "first", decision(1))
+    land(days[1], "first", decision(2))
+    parse()
+    land(days[0], "late", decision(3))
+    assert typed_days_and_lost_alerts() == (days[1:], 3)
+
+    land(days[1], "first", decision(2, alertType="OTHER"))
+    parse()
+    assert typed_days_and_lost_alerts() == (days[:1], 2)
+
+    written = next(tmp_path.glob(f"decision_feed_typed.parquet/partition_date={DAY}/*.parquet"))
+    shutil.copy(written, written.with_name("half-committed.parquet"))
+    assert typed_days_and_lost_alerts() == ([], 2)

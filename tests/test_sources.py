@@ -1,13 +1,15 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from alertctl.plans.controls.tables import timeliness_control
-from alertctl.plans.feeds.extracts import parse_inbox_feed
+from alertctl.plans.feeds.extracts import extract_week_inbox, parse_inbox_feed
 from alertctl.plans.feeds.validation import feed_validation
 from alertctl.scratch import shared_folder
-from alertctl.sources.tables import ALERT_FEEDS, SchemaMismatch, read_table, table_path
-from tests.builders import decision, envelope, write_tables
+from alertctl.sources.tables import ALERT_FEEDS, SchemaMismatch, check_schema, read_table, table_path
+from tests.builders import as_arrow, decision, envelope, write_tables
 from tests.comparison import assert_same
 
 
@@ -17,14 +19,26 @@ def test_catalog_tables_serve_like_files(spark, tiny_data):
     assert_same(timeliness_control(spark, "catalog:global_temp"), timeliness_control(spark, tiny_data))
 
 
-def test_partitions_before_the_run_are_never_opened(spark, tiny_data, tmp_path):
+@pytest.mark.parametrize(("key_format", "old_days"), [("yyyy-MM-dd", "2024-10-1*"), ("yyyyMMdd", "2024101*")])
+def test_partitions_before_the_run_are_never_opened(any_spark, tiny_data, tmp_path, key_format, old_days):
     for feed in ALERT_FEEDS:
-        read_table(spark, tiny_data, feed).write.partitionBy("partition_date").parquet(table_path(str(tmp_path), feed))
-    old_files = list(tmp_path.glob("*/partition_date=2024-10-1*/*.parquet"))
+        key = F.date_format("partition_date", key_format)
+        rows = read_table(any_spark, tiny_data, feed).withColumn("partition_date", key)
+        rows.write.partitionBy("partition_date").parquet(table_path(str(tmp_path), feed))
+        check_schema(any_spark, str(tmp_path), feed)
+    old_files = list(tmp_path.glob(f"*/partition_date={old_days}/*.parquet"))
     for file in old_files:
         file.write_text("made-up damage that would fail any reader")
     assert old_files
-    assert_same(timeliness_control(spark, str(tmp_path)), timeliness_control(spark, tiny_data))
+    assert_same(timeliness_control(any_spark, str(tmp_path)), timeliness_control(any_spark, tiny_data))
+
+
+@pytest.mark.parametrize("key", ["20241331", "2024", "yesterday"])
+def test_a_key_that_spells_no_day_stops_the_run(strained_spark, tmp_path, key):
+    rows = strained_spark.createDataFrame(as_arrow("inbox_feed", [decision(1)])).drop("partition_date")
+    rows.write.parquet(f"{table_path(str(tmp_path), 'inbox_feed')}/partition_date={key}")
+    with pytest.raises(PySparkException, match=f"Not a landing day: {key}"):
+        extract_week_inbox(strained_spark, str(tmp_path)).collect()
 
 
 def test_the_typed_inbox_replaces_an_earlier_table(spark, tiny_data, awkward_data, tmp_path):
