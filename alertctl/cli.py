@@ -177,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     command("parse", _parse, run)
     command("extract", _extract, run)
     command("copy", _copy, folders).add_argument("--peek", type=int, help="show this many rows of the copy")
-    command("merge-ledger", _merge_ledger, days).add_argument("--batch", required=True, type=int, help="counts upwards")
+    command("merge-ledger", _merge_ledger, days).add_argument("--batch", required=True, type=int, help="marks the rows")
     command("merge-preferences", _merge_preferences, days).add_argument(
         "--preference-load-date", type=date.fromisoformat, default=ControlRun.preference_load_date
     )
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("name", choices=MONITORS)
     monitor.add_argument("--every", help='such as "1 minute"; without it, stop once caught up')
     monitor.add_argument("--files-per-batch", type=int)
-    monitor.add_argument("--partitions", type=int, help="number of state stores; default: one per core")
+    monitor.add_argument("--partitions", type=int, help="number of state stores; default: the shuffle width")
     return parser
 
 

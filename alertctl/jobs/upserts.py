@@ -12,7 +12,7 @@ from alertctl.operators.ranking import first_per_key
 from alertctl.plans.delivery.ledger import entries_as_alerts, ledger_entries
 from alertctl.plans.preferences.history import SETTING, SETTING_KEY, precedence
 from alertctl.scratch import materialize
-from alertctl.sinks.versioned import KeyedTable
+from alertctl.sinks.keyed import KeyedTable
 from alertctl.sources.feeds import typed_decisions, typed_messages
 
 
@@ -27,27 +27,25 @@ class StoredLedger:
         self.table = KeyedTable(spark, f"{output_dir}/delivery_ledger", ["decision_id"])
 
     def merge(self, batch: int, decision_envelopes: DataFrame, inbox_envelopes: DataFrame) -> None:
-        """Merge one batch of both feeds. A finished batch is skipped; a new one needs the highest number yet."""
+        """Merge one batch of both feeds. Its number only marks its rows, so it may be reused or come out of order."""
         self.merge_entries(batch, ledger_entries(typed_decisions(decision_envelopes), typed_messages(inbox_envelopes)))
 
     def merge_entries(self, batch: int, entries: DataFrame) -> None:
         """``merge`` for rows that are already ``ledger_entries``."""
-        if self.table.has_finished(batch):
-            return
 
         def one_per_id(rows: DataFrame) -> DataFrame:
             return rows.groupBy("decision_id").agg(
                 F.min("decision").alias("decision"),
                 F.min("message").alias("message"),
                 F.max("last_batch").alias("last_batch"),
-                F.min(F.when(F.col("last_batch") < batch, F.struct("decision", "message"))).alias("former"),
+                F.min(F.when(F.col("stored"), F.struct("decision", "message"))).alias("former"),
             )
 
-        merged = one_per_id(entries.withColumn("last_batch", F.lit(batch)))
+        merged = one_per_id(entries.withColumns({"last_batch": F.lit(batch), "stored": F.lit(False)}))
         if self.table.last_batch() is not None:
             arrived = materialize(merged)
-            merged = one_per_id(stacked([arrived, self.table.read(matching=arrived.select("decision_id"))]))
-        self.table.commit(batch, merged)
+            merged = one_per_id(stacked([arrived, self.table.read(matching=arrived).withColumn("stored", F.lit(True))]))
+        self.table.commit(self.table.next_batch(), merged)
 
     def read(self) -> DataFrame:
         """One row per alert, with its outcome so far and the last batch that mentioned it."""
@@ -63,13 +61,12 @@ class CurrentPreferences:
 
     def merge(self, saves: DataFrame) -> None:
         """Merge rows of the preference history; the first merge creates the table."""
-        last = self.table.last_batch()
         rows = saves.where(all_present(*SETTING_KEY, "source_ts")).select(*SETTING_KEY, *SETTING, "process_ts")
-        if last is not None:
+        if self.table.last_batch() is not None:
             rows = materialize(rows)
-            rows = stacked([rows, self.table.read(matching=rows.select(*SETTING_KEY).distinct())])
+            rows = stacked([rows, self.table.read(matching=rows)])
         newest = first_per_key(rows, SETTING_KEY, [F.desc("source_ts"), precedence().desc()])
-        self.table.commit(0 if last is None else last + 1, newest)
+        self.table.commit(self.table.next_batch(), newest)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""

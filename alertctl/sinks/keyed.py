@@ -1,0 +1,168 @@
+"""A table that takes inserts, updates and deletes at a cost that follows the batch, not the table.
+
+A batch writes only the rows that it changes, as a run of files bucketed by a hash of the key. Readers take each
+key's newest row. All runs have the same buckets, so neither a lookup nor a read shuffles stored rows.
+
+Every few runs of a level are folded into one run of the next, bucket by bucket. So the number of runs, and how
+often a row is rewritten, grow only with the logarithm of the number of batches.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
+from itertools import count
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from alertctl import paths
+from alertctl.operators.columns import stacked
+from alertctl.operators.ranking import first_per_key
+from alertctl.operators.skew import shuffle_width
+from alertctl.sinks.versioned import VersionedTable
+
+# A task holds up to this many sought keys in a hash table. For more, it sorts its bucket instead.
+_HASHED_KEYS = 1_000_000
+
+_WILDCARDS_OPTION = "__globPaths__"
+
+
+class _Run(NamedTuple):
+    """The changes of all batches since the run before, up to ``batch``."""
+
+    level: int
+    batch: int
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for a folder, since Spark knows buckets only from its catalog. Dropping it spares the files."""
+    name = f"alertctl_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"drop table if exists {name}")
+
+
+class KeyedTable:
+    """One row per ``keys``, found by ``bucket_by``, which is some or by default all of them.
+
+    The first write fixes the number of buckets at the session's shuffle width. One writer at a time is assumed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], bucket_by: Sequence[str] = (), fold_every: int = 8
+    ):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self._bucket_by = list(bucket_by or keys)
+        self._fold_every = fold_every
+
+    def last_batch(self) -> int | None:
+        """The number of the last finished batch; None if the table has never been written."""
+        return max((run.batch for run in self._stored_runs()), default=None)
+
+    def next_batch(self) -> int:
+        """The lowest number that a new batch may have."""
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
+    def has_finished(self, batch: int) -> bool:
+        """Whether the table has reached ``batch``."""
+        return batch < self.next_batch()
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those whose ``bucket_by`` columns occur in the stored frame ``matching``.
+
+        Only ``matching`` is shuffled, and the files of buckets that it does not touch are skipped.
+        """
+        runs = self._read(self._live_runs())
+        if matching is not None:
+            sought = matching.select(*self._bucket_by).distinct().repartition(self._buckets, *self._bucket_by)
+            sizes = dict(matching.groupBy(self._bucket()).count().collect())
+            sought = sought.hint("shuffle_hash" if max(sizes.values(), default=0) <= _HASHED_KEYS else "merge")
+            touched = F.col("bucket").isin(list(sizes))
+            runs = [run.where(touched).join(sought, self._bucket_by, "left_semi").select(*run.columns) for run in runs]
+        return self._newest(runs).where(~F.col("deleted")).drop("deleted")
+
+    def changed_in(self, batch: int) -> DataFrame:
+        """The rows that the last finished ``batch`` inserted or updated."""
+        rows = self.spark.read.parquet(paths.literal(self._folder(_Run(0, batch))))
+        return rows.where(~F.col("deleted")).drop("bucket", "deleted")
+
+    def commit(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
+        """Finish ``batch``, all or nothing: insert or update ``rows``, but remove the keys of ``deleted`` ones."""
+        if self.has_finished(batch):
+            raise ValueError(f"{self.path} is already past batch {batch}.")
+        self._write(_Run(0, batch), rows.withColumn("deleted", F.lit(False) if deleted is None else deleted))
+        for level in count():
+            live = self._live_runs()
+            due = [run for run in live if run.level == level]
+            if len(due) < self._fold_every:
+                break
+            folded = self._newest(self._read(due))
+            # A deletion must be remembered for as long as an older run may hold its key.
+            self._write(_Run(level + 1, batch), folded.where(~F.col("deleted")) if due == live else folded)
+
+    def superseded(self) -> list[str]:
+        """Folders that may be expired once the reads under way have ended."""
+        needed = {*self._live_runs(), _Run(0, self.last_batch())}
+        return [self._folder(run) for run in self._stored_runs() if run not in needed]
+
+    @cached_property
+    def _buckets(self) -> int:
+        names = paths.children(self.spark, self.path)
+        if len(names) > 1 or not all(name.startswith("buckets=") for name in names):
+            raise FileExistsError(f"{self.path} holds something other than a keyed table.")
+        return int(names[0].removeprefix("buckets=")) if names else shuffle_width(self.spark)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._bucket_by), F.lit(self._buckets))
+
+    def _level(self, level: int) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/buckets={self._buckets}/level={level}")
+
+    def _folder(self, run: _Run) -> str:
+        return self._level(run.level).folder(run.batch)
+
+    def _stored_runs(self) -> list[_Run]:
+        """All complete runs, from the highest level down and then from the oldest on."""
+        names = paths.children(self.spark, f"{self.path}/buckets={self._buckets}")
+        levels = sorted((int(name.removeprefix("level=")) for name in names), reverse=True)
+        return [_Run(level, batch) for level in levels for batch in self._level(level).versions()]
+
+    def _live_runs(self) -> list[_Run]:
+        live = []
+        for run in self._stored_runs():
+            if not live or run.batch > live[-1].batch:
+                live.append(run)
+        return live
+
+    def _read(self, runs: list[_Run]) -> list[DataFrame]:
+        if not runs:
+            raise FileNotFoundError(f"There is no complete table at {self.path}.")
+        columns = self.spark.read.parquet(paths.literal(self._folder(runs[-1]))).schema.toDDL()
+        layout = f"clustered by ({', '.join(self._bucket_by)}) into {self._buckets} buckets"
+
+        def bucketed(run: _Run) -> DataFrame:
+            folder = paths.qualified(self.spark, self._folder(run)).replace("\\", "\\\\").replace("'", "\\'")
+            with _table_name(self.spark) as name:
+                source = f"using parquet options ({_WILDCARDS_OPTION} false) {layout} location '{folder}'"
+                self.spark.sql(f"create table {name} ({columns}) {source}")
+                return self.spark.table(name).withColumn("version", F.lit(run.batch))
+
+        return [bucketed(run) for run in runs]
+
+    def _newest(self, runs: list[DataFrame]) -> DataFrame:
+        rows = first_per_key(stacked(runs), self.keys, [F.desc("version")]) if len(runs) > 1 else runs[0]
+        return rows.drop("version", "bucket")
+
+    def _write(self, run: _Run, rows: DataFrame) -> None:
+        writer = rows.repartition(self._buckets, *self._bucket_by).withColumn("bucket", self._bucket()).write
+        writer = writer.bucketBy(self._buckets, *self._bucket_by).sortBy(*self.keys).option(_WILDCARDS_OPTION, "false")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        with _table_name(self.spark) as name:
+            writer.saveAsTable(name, "parquet", "overwrite", path=paths.qualified(self.spark, self._folder(run)))

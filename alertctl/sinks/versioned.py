@@ -1,18 +1,13 @@
-"""Tables that stay readable while they are being replaced or merged into.
+"""Tables that stay readable while they are being replaced.
 
 Overwriting a Parquet folder deletes it first, so a failure loses the table. Here every write goes to a new
 numbered folder, and counts only once Spark has marked it complete. One writer at a time is assumed.
 Superseded folders are left for the storage's retention policy.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from alertctl import paths
-from alertctl.operators.columns import stacked
-from alertctl.operators.ranking import first_per_key
 
 
 class VersionedTable:
@@ -42,74 +37,8 @@ class VersionedTable:
             raise FileNotFoundError(f"There is no complete table at {self.path}.")
         return self.spark.read.parquet(paths.literal(self.folder(versions[-1])))
 
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of several versions, each with its ``version``."""
-        folders = [paths.literal(self.folder(version)) for version in versions]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
-
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the given or the next version, over whatever a failed attempt left there."""
         folder = self.folder(max(self.versions(), default=0) + 1 if version is None else version)
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.mode("overwrite").parquet(folder)
-
-
-class KeyedTable:
-    """A table with one row per key that takes inserts, updates and deletes in numbered batches.
-
-    A batch writes only the rows that it changes, and readers take each key's newest row. Every
-    ``compact_every`` batches the changes are folded into a full copy, which bounds the number of folders
-    that a reader opens.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
-        self.path = path
-        self.keys = list(keys)
-        self._compact_every = compact_every
-        self._changes = VersionedTable(spark, f"{path}/changes")
-        self._full = VersionedTable(spark, f"{path}/full")
-
-    def last_batch(self) -> int | None:
-        """The number of the last finished batch; None if the table has never been written."""
-        return max(self._changes.versions(), default=None)
-
-    def has_finished(self, batch: int) -> bool:
-        """Whether ``batch`` has been committed."""
-        return batch in self._changes.versions()
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows or, at less cost, only those ``matching`` a frame of some or all key columns."""
-        full = self._full.versions()[-1:]
-        changes = [version for version in self._changes.versions() if version > max(full, default=-1)]
-        parts = [table.read_versions(held) for table, held in ((self._full, full), (self._changes, changes)) if held]
-        if not parts:
-            raise FileNotFoundError(f"There is no complete table at {self.path}.")
-        rows = stacked(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if len(full) + len(changes) > 1:
-            rows = first_per_key(rows, self.keys, [F.desc("version")])
-        return rows.where(~F.col("deleted")).drop("version", "deleted")
-
-    def changed_in(self, batch: int) -> DataFrame:
-        """The rows that a finished batch inserted or updated."""
-        return self._changes.read_versions([batch]).where(~F.col("deleted")).drop("version", "deleted")
-
-    def commit(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Finish ``batch``, all or nothing: insert or update ``rows``, but remove the keys of ``deleted`` ones."""
-        last = self.last_batch()
-        if last is not None and batch <= last:
-            raise ValueError(f"{self.path} is already past batch {batch}.")
-        self._changes.write(rows.withColumn("deleted", F.lit(False) if deleted is None else deleted), batch)
-
-        folded = max(self._full.versions(), default=-1)
-        if sum(version > folded for version in self._changes.versions()) >= self._compact_every:
-            self._full.write(self.read().withColumn("deleted", F.lit(False)), batch)
-
-    def superseded(self) -> list[str]:
-        """Folders that may be expired. The full copy before the last is spared, for reads still under way."""
-        full = self._full.versions()
-        if len(full) < 2:
-            return []
-        changes = [version for version in self._changes.versions() if version <= full[-2]]
-        return [*map(self._full.folder, full[:-2]), *map(self._changes.folder, changes)]

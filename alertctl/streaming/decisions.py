@@ -12,6 +12,7 @@ from alertctl.operators.ranking import without_copies
 from alertctl.operators.skew import lookup_join
 from alertctl.scratch import materialize
 from alertctl.sinks.daylog import DayLog
+from alertctl.sinks.keyed import KeyedTable
 from alertctl.sources.envelopes import is_low_balance, opened
 from alertctl.sources.feeds import DECISION_MEMBERS, TYPED_DECISION, decision_rows, typed_decisions, with_activity
 from alertctl.sources.tables import ENVELOPE, read_table
@@ -21,8 +22,8 @@ from alertctl.streaming.monitor import KeyedMonitor, Monitor
 class DecisionIngest(Monitor):
     """A typed table of low-balance decisions, each event once, and a quarantine of unreadable payloads.
 
-    An event's repeats share its landing day, so they are looked up in those days of the table itself. No
-    state has to remember every id ever seen.
+    Repeats are looked up in a narrow table of the stored ids, whose files are sorted. Ids are given on landing,
+    so the range of a batch's ids rules out nearly all of them.
     """
 
     feeds = ("decision_feed",)
@@ -30,6 +31,7 @@ class DecisionIngest(Monitor):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.table = DayLog(spark, f"{output_dir}/result", "partition_date", TYPED_DECISION)
+        self.ids = KeyedTable(spark, f"{output_dir}/ids", ["event_id"])
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         damaged = F.isnull("payload")
@@ -37,12 +39,22 @@ class DecisionIngest(Monitor):
         return decision_rows(wanted, F.when(damaged, F.struct(*envelopes.columns)).alias("damaged"))
 
     def store(self, changes: DataFrame, batch: int) -> None:
+        if self.ids.has_finished(batch):
+            return
         events = materialize(changes)
-        sound = without_copies(events.where(F.isnull("damaged")).drop("damaged"), ["event_id"])
-        stored = self.table.read_days(distinct_days(events, "partition_date")).where(F.col("batch") < batch)
-        self.table.append(sound.join(stored, "event_id", "left_anti"), batch)
+        sound = events.where(F.isnull("damaged")).drop("damaged")
+        fresh = without_copies(sound, ["event_id"])
+        if self.ids.last_batch() is not None:
+            fresh = fresh.join(self.stored_ids(sound), "event_id", "left_anti")
+        self.table.append(fresh, batch)
         damaged = events.where(F.isnotnull("damaged")).select("damaged.*").hint("rebalance")
         damaged.write.mode("overwrite").parquet(f"{self.output_dir}/quarantine/batch={batch}")
+        self.ids.commit(batch, sound.select("event_id").distinct())
+
+    def stored_ids(self, events: DataFrame) -> DataFrame:
+        """The ids of those ``events`` that an earlier batch has stored."""
+        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
+        return self.ids.read(matching=events).where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
 
     def result(self) -> DataFrame:
         return self.table.read().select(*StructType.fromDDL(TYPED_DECISION).names)

@@ -76,7 +76,8 @@ class ControlTotals(Monitor):
         return ledger_entries(typed_decisions(decisions), typed_messages(messages))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self.ledger.merge_entries(batch, changes)
+        if not self.ledger.table.has_finished(batch):
+            self.ledger.merge_entries(batch, changes)
         if batch in self.totals.versions():
             return
         merged = self.ledger.table.changed_in(batch)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from alertctl.sinks.versioned import KeyedTable
+from alertctl.sinks.keyed import KeyedTable
 
 # Without watermarks, state grows with the number of keys, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -60,10 +60,12 @@ class Monitor(ABC):
     def start(self, *envelopes: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start or resume: with an interval such as ``"1 minute"`` for good, else until caught up.
 
-        State is kept in ``partitions`` stores, by default one per core; the first start fixes their number.
+        State is kept in ``partitions`` stores, by default the session's shuffle width. The first start fixes
+        their number.
         """
         settings = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
-        settings["spark.sql.shuffle.partitions"] = str(partitions or self.spark.sparkContext.defaultParallelism)
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.changes(*envelopes).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _settings(self.spark, settings):
@@ -71,13 +73,17 @@ class Monitor(ABC):
 
 
 class KeyedMonitor(Monitor):
-    """A monitor whose changes are whole new rows for some ``keys`` of its result."""
+    """A monitor whose changes are whole new rows for some ``keys`` of its result.
+
+    One that looks stored rows up by a part of their key names that part in ``found_by``.
+    """
 
     keys: ClassVar[tuple[str, ...]]
+    found_by: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.table = KeyedTable(spark, f"{output_dir}/result", self.keys)
+        self.table = KeyedTable(spark, f"{output_dir}/result", self.keys, self.found_by)
 
     def withdrawn(self) -> Column:
         """Whether a changed row leaves the result."""

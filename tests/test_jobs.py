@@ -120,11 +120,11 @@ def test_later_batches_correct_a_stored_outcome(spark, tmp_path):
         assert ledger.read().select("outcome", "last_batch").collect() == expected
 
 
-def test_a_batch_that_was_passed_over_is_refused_not_skipped(spark, tmp_path):
+def test_a_reused_or_lower_batch_number_loses_nothing(spark, tmp_path):
     ledger, nothing = StoredLedger(spark, str(tmp_path)), spark.createDataFrame([], ENVELOPE)
-    ledger.merge(2, nothing, nothing)
-    with pytest.raises(ValueError, match="already past batch 1"):
-        ledger.merge(1, nothing, nothing)
+    for event_id, batch in enumerate([2, 2, 1]):
+        ledger.merge(batch, spark.createDataFrame(as_arrow("decision_feed", [decision(event_id)])), nothing)
+    assert sorted(ledger.read().select("decision_id", "last_batch").collect()) == [("d0", 2), ("d1", 2), ("d2", 1)]
 
 
 def test_current_preferences_ignore_batch_order_and_repeats(spark, awkward_data, tmp_path):

@@ -7,7 +7,9 @@ from io import StringIO
 import pytest
 
 from alertctl.catalog import reports
+from alertctl.sinks.keyed import KeyedTable
 from alertctl.sources.tables import PARSING_TASKS_SETTING
+from alertctl.streaming import DecisionIngest
 from tests.sessions import session_with
 
 
@@ -84,3 +86,31 @@ def test_the_sample_filters_every_snapshot_and_reads_few_columns(plan_of):
 def test_lookups_form_no_pairs_and_stay_in_the_jvm(plan_of, name):
     slow = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
     assert not slow & set(operators(plan_of(name)))
+
+
+def shuffled_scans(plan: str) -> int:
+    """How many scans of stored runs have an exchange somewhere above them."""
+    above, shuffled = [], 0
+    for line in plan.split("\n\n")[0].splitlines()[1:]:
+        depth = len(line) - len(line.lstrip(" :+-*"))
+        above = [node for node in above if node[0] < depth] + [(depth, line)]
+        shuffled += "Scan parquet spark_catalog" in line and any("Exchange" in text for _, text in above)
+    return shuffled
+
+
+def test_neither_a_lookup_nor_a_read_shuffles_a_keyed_table(shuffling_spark, tmp_path):
+    table = KeyedTable(shuffling_spark, str(tmp_path), ["id"])
+    for batch in range(3):
+        table.commit(batch, shuffling_spark.range(batch * 50, batch * 50 + 100))
+    lookup, whole = explained(table.read(matching=shuffling_spark.range(70, 71))), explained(table.read())
+    assert shuffled_scans(lookup) == shuffled_scans(whole) == 0
+    assert shuffled_scans(explained(table.read().repartition(2))) == 3
+    assert lookup.count("EqualTo(bucket,") == operators(lookup).count("ShuffledHashJoin") == 3
+
+
+def test_the_ingest_looks_only_at_the_range_of_a_batchs_ids(shuffling_spark, tmp_path):
+    ingest = DecisionIngest(shuffling_spark, str(tmp_path))
+    for batch in range(2):
+        ingest.ids.commit(batch, shuffling_spark.range(batch * 100, batch * 100 + 100).toDF("event_id"))
+    plan = explained(ingest.stored_ids(shuffling_spark.range(190, 300).toDF("event_id")))
+    assert plan.count("GreaterThanOrEqual(event_id,190)") == 2 and shuffled_scans(plan) == 0

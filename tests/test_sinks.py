@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from alertctl.sinks.delimited import export, read_export
+from alertctl.sinks.keyed import KeyedTable
 from alertctl.sinks.parquet import replace_days, replace_week
 from alertctl.sinks.store import ControlStore
-from alertctl.sinks.versioned import KeyedTable
 from tests.comparison import assert_same
+from tests.sessions import session_with
 
 
 def ids(rows) -> list[int]:
@@ -63,14 +64,24 @@ def test_a_failed_promotion_loses_neither_table(spark, tmp_path):
     assert (ids(store.current.read()), ids(store.backup.read())) == ([0, 1], [0])
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path / "odd [name]"), ["key"], compact_every=2), {}
+def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path / "odd's [name]"), ["key"], fold_every=2), {}
     batches = [({"a": 1, None: 1}, []), ({"b": 2}, ["a"]), ({}, []), ({"a": 4, None: 4}, []), ({"c": 5}, [None])]
+    batches += [({"c": 6}, ["b"])]
     for batch, (upserts, deletes) in enumerate(batches):
         rows = spark.createDataFrame(list((upserts | dict.fromkeys(deletes)).items()), "key string, value int")
         table.commit(batch, rows, deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | upserts).items() if key not in deletes}
         assert Counter(table.read().collect()) == Counter(expected.items())
-    assert table.superseded() == [f"{table.path}/changes/version={version}" for version in (0, 1)]
     with pytest.raises(ValueError, match="already past"):
-        table.commit(4, rows)
+        table.commit(5, rows)
+    folded = [(1, 1), (1, 3), *((0, batch) for batch in range(5))]
+    assert table.superseded() == [f"{table.path}/buckets=8/level={level}/version={batch}" for level, batch in folded]
+
+
+def test_a_keyed_table_keeps_its_buckets_in_a_session_of_another_width(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).commit(0, spark.range(100))
+    wider = session_with(spark, {"spark.sql.shuffle.partitions": "13"})
+    table = KeyedTable(wider, str(tmp_path), ["id"])
+    table.commit(1, wider.range(95, 110), deleted=F.col("id") == 99)
+    assert ids(table.read(matching=wider.range(90, 200, 3))) == [90, 93, 96, 102, 105, 108]
