@@ -1,6 +1,7 @@
 """Operational controls for low-balance alerts, as Spark jobs."""
 
 from alertctl.period import ControlRun
+from alertctl.rules import Rules
 from alertctl.session import build_session
 
-__all__ = ["ControlRun", "build_session"]
+__all__ = ["ControlRun", "Rules", "build_session"]

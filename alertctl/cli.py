@@ -19,7 +19,9 @@ from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
 from alertctl.jobs.weekly import weekly_control_run
 from alertctl.period import ControlRun
 from alertctl.plans.controls.tables import RESULT_COLUMNS
+from alertctl.plans.delivery.rule_changes import rule_change_impact
 from alertctl.plans.preferences.history import read_saves
+from alertctl.rules import Rules
 from alertctl.session import build_session
 from alertctl.sinks.parquet import replace_table
 from alertctl.sinks.store import ControlStore
@@ -43,6 +45,7 @@ MONITORS = {
 }
 
 _SHOWN_ROWS = 40
+_SHOW_DEFAULT = "default: %(default)s"
 
 # The fields of a run that can be set from the command line, with their types.
 _RUN_OPTIONS = {
@@ -52,11 +55,21 @@ _RUN_OPTIONS = {
     "report_name": str,
     "sample_per_day": int,
     "seed": int,
+    "landed_through": date.fromisoformat,
 }
 
 
+def _centre_zone(text: str) -> tuple[str, str]:
+    centre, zone = text.split("=")
+    return centre, zone
+
+
+def _rules_of(args: argparse.Namespace) -> Rules:
+    return Rules(args.service_level_seconds, dict(args.centre_zone), args.default_zone, tuple(args.holiday_regions))
+
+
 def _run_of(args: argparse.Namespace) -> ControlRun:
-    return ControlRun(args.run_date, **{name: getattr(args, name) for name in _RUN_OPTIONS})
+    return ControlRun(args.run_date, rules=_rules_of(args), **{name: getattr(args, name) for name in _RUN_OPTIONS})
 
 
 def _show(rows: DataFrame) -> None:
@@ -92,11 +105,17 @@ def _publish(args: argparse.Namespace) -> None:
 def _report(args: argparse.Namespace) -> None:
     """Compute one report, store it as Parquet under reports/<name> in the output folder, and show its start."""
     report = reports()[args.name]
-    offered = {"run": _run_of(args), "output_dir": args.output}
+    offered = {"run": _run_of(args), "rules": _rules_of(args), "output_dir": args.output}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
     _show(replace_table(report(build_session(), args.input, **taken), f"{args.output}/reports/{args.name}"))
 
 
+def _try_rules(args: argparse.Namespace) -> None:
+    """Store and show how the week's alerts would move from the usual rules to the given ones."""
+    moves = rule_change_impact(build_session(), args.input, ControlRun(args.run_date), _rules_of(args))
+    _show(replace_table(moves, f"{args.output}/reports/rule_change_impact"))
+
+
 def _parse(args: argparse.Namespace) -> None:
     """Store the feeds' days before the run date as typed tables. Reports use those in their input folder."""
     _show(typed_feed_tables(build_session(), args.input, _run_of(args), args.output, EVENT_FEEDS))
@@ -122,7 +141,7 @@ def _merge_ledger(args: argparse.Namespace) -> None:
     """Merge the rows that landed on some days into the stored delivery ledger."""
     spark = build_session()
     feeds = [_landed(read_envelopes(spark, args.input, feed), args) for feed in ALERT_FEEDS]
-    StoredLedger(spark, args.output).merge(args.batch, *feeds)
+    StoredLedger(spark, args.output, _rules_of(args)).merge(args.batch, *feeds)
 
 
 def _merge_preferences(args: argparse.Namespace) -> None:
@@ -136,7 +155,7 @@ def _monitor(args: argparse.Namespace) -> None:
     """Start or resume a monitor under monitors/<name> in the output folder."""
     spark, kind = build_session(), MONITORS[args.name]
     warehouse = {"warehouse_dir": args.input} if kind is streaming.IneligibleAlerts else {}
-    monitor = kind(spark, f"{args.output}/monitors/{args.name}", **warehouse)
+    monitor = kind(spark, f"{args.output}/monitors/{args.name}", rules=_rules_of(args), **warehouse)
     streams = [stream_table(spark, args.input, feed, args.files_per_batch) for feed in monitor.feeds]
     monitor.start(*streams, every=args.every, partitions=args.partitions).awaitTermination()
     _show(monitor.result())
@@ -152,10 +171,16 @@ def _parser() -> argparse.ArgumentParser:
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
 
-    run = argparse.ArgumentParser(add_help=False, parents=[folders, dated])
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--service-level-seconds", type=int, default=Rules.service_level_seconds, help=_SHOW_DEFAULT)
+    rules.add_argument("--centre-zone", type=_centre_zone, action="append", default=[], metavar="CENTRE=ZONE")
+    rules.add_argument("--default-zone", default=Rules.default_zone, help=_SHOW_DEFAULT)
+    rules.add_argument("--holiday-regions", nargs="*", default=Rules.holiday_regions, help=_SHOW_DEFAULT)
+
+    run = argparse.ArgumentParser(add_help=False, parents=[folders, dated, rules])
     for name, kind in _RUN_OPTIONS.items():
         option = f"--{name.replace('_', '-')}"
-        run.add_argument(option, type=kind, default=getattr(ControlRun, name), help="default: %(default)s")
+        run.add_argument(option, type=kind, default=getattr(ControlRun, name), help=_SHOW_DEFAULT)
 
     days = argparse.ArgumentParser(add_help=False, parents=[folders])
     days.add_argument("--first-day", required=True, type=date.fromisoformat, help="first landing day")
@@ -174,14 +199,17 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, run).add_argument("--first-run-date", required=True, type=date.fromisoformat)
     command("publish", _publish, output, dated)
     command("report", _report, run).add_argument("name", choices=reports(), metavar="name", help="see the list command")
+    command("try-rules", _try_rules, folders, dated, rules)
     command("parse", _parse, run)
     command("extract", _extract, run)
     command("copy", _copy, folders).add_argument("--peek", type=int, help="show this many rows of the copy")
-    command("merge-ledger", _merge_ledger, days).add_argument("--batch", required=True, type=int, help="marks the rows")
+    command("merge-ledger", _merge_ledger, days, rules).add_argument(
+        "--batch", required=True, type=int, help="the number to mark the merged rows with"
+    )
     command("merge-preferences", _merge_preferences, days).add_argument(
         "--preference-load-date", type=date.fromisoformat, default=ControlRun.preference_load_date
     )
-    monitor = command("monitor", _monitor, folders)
+    monitor = command("monitor", _monitor, folders, rules)
     monitor.add_argument("name", choices=MONITORS)
     monitor.add_argument("--every", help='such as "1 minute"; without it, stop once caught up')
     monitor.add_argument("--files-per-batch", type=int)

@@ -5,14 +5,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from alertctl.rules import Rules
+
 HOUR = 3600
 DAY = 24 * HOUR
 
-# The one processing centre on Pacific time, and the two business time zones.
-PACIFIC_CENTRE = "B"
-PACIFIC = "America/Vancouver"
-EASTERN = "America/Toronto"
-
 
 def midnight_seconds(day: date) -> int:
     """Epoch seconds at 00:00 UTC of ``day``."""
@@ -39,20 +36,22 @@ def hour_start(hour: Column) -> Column:
     return F.timestamp_seconds(hour * HOUR)
 
 
-def _wall_clock(at: Column | str, centre: Column) -> Column:
-    # Two literal zones are resolved once per task; a zone column would be looked up for every row.
-    pacific, eastern = F.from_utc_timestamp(at, PACIFIC), F.from_utc_timestamp(at, EASTERN)
-    return F.when(centre == PACIFIC_CENTRE, pacific).otherwise(eastern)
+def _wall_clock(at: Column | str, centre: Column, rules: Rules) -> Column:
+    # Literal zones are resolved once per task; a zone column would be looked up for every row.
+    clock = F.from_utc_timestamp(at, rules.default_zone)
+    for code, zone in rules.zones.items():
+        clock = F.when(centre == code, F.from_utc_timestamp(at, zone)).otherwise(clock)
+    return clock
 
 
-def local_date(at: Column | str, centre: Column) -> Column:
-    """The date of an instant at its processing centre; Eastern time where the centre is unknown."""
-    return utc_date(_wall_clock(at, centre))
+def local_date(at: Column | str, centre: Column, rules: Rules) -> Column:
+    """The date of an instant at its processing centre; in the default zone where the centre is unknown."""
+    return utc_date(_wall_clock(at, centre, rules))
 
 
-def local_hour(at: Column | str, centre: Column) -> Column:
+def local_hour(at: Column | str, centre: Column, rules: Rules) -> Column:
     """The hour of the day, 0 to 23, of an instant at its processing centre."""
-    return F.pmod(utc_hour(_wall_clock(at, centre)), F.lit(24)).cast("int")
+    return F.pmod(utc_hour(_wall_clock(at, centre, rules)), F.lit(24)).cast("int")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

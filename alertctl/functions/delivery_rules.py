@@ -9,8 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from alertctl.functions.dates import HOUR
-
-SERVICE_LEVEL_SECONDS = 1800
+from alertctl.rules import Rules
 
 MET_TIME = "met_time"
 LATE = "late"
@@ -31,31 +30,37 @@ class Bucket(NamedTuple):
 
 
 # The delay labels of the weekly report. Two of them share the number 15.
-_HALF_HOUR = Bucket("01 - Less than or equal to 30 minutes", 0, 1800)
-_ONE_HOUR = Bucket("02 - Greater than 30 mins and less than or equal to 60 mins", 1801, 3600)
 _OTHER_RANGE = Bucket("03-14 - Other range", 3601, 259200)
 _OVER_THREE_DAYS = Bucket("15 - Greater than 3 days", 259201, None)
 _NEGATIVE = Bucket("15 - Less than 0 seconds", None, -1)
 NO_DELAY_LABEL = "99 - Timestamp is missing"
 
 _FINE_EDGE_HOURS = (1, 2, 3, 4, 5, 6, 8, 12, 18, 24, 36, 48, 72)
+_FINE_RANGE = [
+    Bucket(f"{n:02} - Greater than {low} and less than or equal to {high} hours", low * HOUR + 1, high * HOUR)
+    for n, (low, high) in enumerate(pairwise(_FINE_EDGE_HOURS), start=3)
+]
 
-REPORT_BUCKETS = (_HALF_HOUR, _ONE_HOUR, _OTHER_RANGE, _OVER_THREE_DAYS, _NEGATIVE)
-FINE_BUCKETS = (
-    _HALF_HOUR,
-    _ONE_HOUR,
-    *[
-        Bucket(f"{n:02} - Greater than {low} and less than or equal to {high} hours", low * HOUR + 1, high * HOUR)
-        for n, (low, high) in enumerate(pairwise(_FINE_EDGE_HOURS), start=3)
-    ],
-    _OVER_THREE_DAYS,
-    _NEGATIVE,
-)
 
+def report_buckets(rules: Rules, fine: bool = False) -> list[Bucket]:
+    """The delay buckets; if ``fine``, with twelve between one hour and three days.
 
-def delivery_outcome(has_message: Column, delay: Column) -> Column:
+    The first ends at the service level, so each holds only timely or only late alerts. Others that it covers go.
+    """
+    level = rules.service_level_seconds
+    first = Bucket(f"01 - Less than or equal to {level / 60:g} minutes", 0, level)
+    second = Bucket(f"02 - Greater than {level / 60:g} mins and less than or equal to 60 mins", 0, HOUR)
+    late = [
+        bucket._replace(lowest=max(bucket.lowest, level + 1))
+        for bucket in (second, *(_FINE_RANGE if fine else [_OTHER_RANGE]), _OVER_THREE_DAYS)
+        if bucket.highest is None or bucket.highest > level
+    ]
+    return [first, *late, _NEGATIVE]
+
+
+def delivery_outcome(has_message: Column, delay: Column, rules: Rules) -> Column:
     """The outcome of a decided alert. A message without a time is late, never a silent pass."""
-    return F.when(~has_message, DECISION_ONLY).when(delay <= SERVICE_LEVEL_SECONDS, MET_TIME).otherwise(LATE)
+    return F.when(~has_message, DECISION_ONLY).when(delay <= rules.service_level_seconds, MET_TIME).otherwise(LATE)
 
 
 def lone_message_outcome(inbox_date: Column, start: date, end: date) -> Column:
@@ -77,7 +82,7 @@ def is_failure() -> Column:
     return F.col("outcome") != MET_TIME
 
 
-def delay_label(delay: Column, buckets: Sequence[Bucket] = REPORT_BUCKETS) -> Column:
+def delay_label(delay: Column, buckets: Sequence[Bucket]) -> Column:
     """The label of the bucket that holds ``delay``."""
     label = F.when(delay.isNull(), NO_DELAY_LABEL)
     for bucket in buckets:

@@ -42,7 +42,7 @@ def backfill_history(
     # A run that reaches back to the first week's start extracts a superset of every week's rows.
     all_weeks = replace(runs[-1], initial=True, launch_date=runs[0].start)
     parsed = [
-        decisions_of_run(read_decisions(spark, data_dir), all_weeks).drop(*UNREPORTED),
+        decisions_of_run(read_decisions(spark, data_dir, last_run.rules), all_weeks).drop(*UNREPORTED),
         extract_week_inbox(spark, data_dir, all_weeks).select(
             "event_id", "partition_date", "process_ts", "source_ts", "decision_id"
         ),

@@ -11,9 +11,10 @@ from alertctl.operators.columns import all_present, stacked
 from alertctl.operators.ranking import first_per_key
 from alertctl.plans.delivery.ledger import entries_as_alerts, ledger_entries
 from alertctl.plans.preferences.history import SETTING, SETTING_KEY, precedence
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import materialize
 from alertctl.sinks.keyed import KeyedTable
-from alertctl.sources.feeds import typed_decisions, typed_messages
+from alertctl.sources.feeds import dated_by, typed_decisions, typed_messages
 
 
 class StoredLedger:
@@ -23,12 +24,18 @@ class StoredLedger:
     ``former`` entries, so that totals can be corrected from a batch's changes alone.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
         self.table = KeyedTable(spark, f"{output_dir}/delivery_ledger", ["decision_id"])
+        self.rules = rules
 
     def merge(self, batch: int, decision_envelopes: DataFrame, inbox_envelopes: DataFrame) -> None:
         """Merge one batch of both feeds. Its number only marks its rows, so it may be reused or come out of order."""
-        self.merge_entries(batch, ledger_entries(typed_decisions(decision_envelopes), typed_messages(inbox_envelopes)))
+        self.merge_entries(batch, self.entries_of(decision_envelopes, inbox_envelopes))
+
+    def entries_of(self, decision_envelopes: DataFrame, inbox_envelopes: DataFrame) -> DataFrame:
+        """The ``ledger_entries`` of raw envelopes, batch or streaming."""
+        decisions = dated_by(typed_decisions(decision_envelopes), self.rules)
+        return ledger_entries(decisions, typed_messages(inbox_envelopes))
 
     def merge_entries(self, batch: int, entries: DataFrame) -> None:
         """``merge`` for rows that are already ``ledger_entries``."""
@@ -49,7 +56,7 @@ class StoredLedger:
 
     def read(self) -> DataFrame:
         """One row per alert, with its outcome so far and the last batch that mentioned it."""
-        alerts = entries_as_alerts(self.table.read())
+        alerts = entries_as_alerts(self.table.read(), self.rules)
         return alerts.select("decision_id", "transaction_date", "delay_seconds", "outcome", "last_batch")
 
 

@@ -4,6 +4,8 @@ from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Self
 
+from alertctl.rules import DEFAULT_RULES, Rules
+
 SNAPSHOT_DAYS = 14
 _WEDNESDAY = 2
 
@@ -13,7 +15,7 @@ class ControlRun:
     """Everything a run depends on besides its input, so that any past run can be repeated.
 
     An ongoing run reports on one week, Tuesday to Monday. The initial run ends on the same Monday but
-    reaches back to the launch date.
+    reaches back to the launch date. With ``landed_through``, a run sees the feeds as they were on that day.
     """
 
     run_date: date
@@ -24,6 +26,8 @@ class ControlRun:
     report_name: str = "Low-balance alerts"
     sample_per_day: int = 10
     seed: int = 42
+    rules: Rules = DEFAULT_RULES
+    landed_through: date | None = None
 
     @property
     def anchor(self) -> date:

@@ -109,7 +109,7 @@ def missed_alerts(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_
     )
     activity = F.col("activity")
     decided = (
-        read_decisions(spark, data_dir)
+        read_decisions(spark, data_dir, run.rules)
         .where(F.col("transaction_date").between(run.start, run.week_end))
         .groupBy(*HOLDING, F.col("transaction_date").alias("snap_dt"))
         .agg(

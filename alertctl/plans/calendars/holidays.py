@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.sources.tables import read_table
 
-# The holidays that count: national ones, and regional ones of these regions, from this date on.
+# The holidays that count: national ones, and regional ones of the rules' regions, from this date on.
 NATIONAL, REGIONAL = "F", "P"
-REGIONS = ("ON", "QC")
 FIRST_HOLIDAY = date(2021, 11, 1)
 
 
@@ -20,7 +19,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str, run: ControlRun = DEFAU
     holidays = read_table(spark, data_dir, "holidays").where(
         (F.col("snap_dt") == run.month_end)
         & F.col("holiday_dt").between(FIRST_HOLIDAY, run.run_date)
-        & ((kind == NATIONAL) | ((kind == REGIONAL) & F.col("subcntry_cd").isin(*REGIONS)))
+        & ((kind == NATIONAL) | ((kind == REGIONAL) & F.col("subcntry_cd").isin(*run.rules.holiday_regions)))
     )
     return (
         holidays.withColumn("days_after", F.explode(F.array(F.lit(0), F.lit(1))))
@@ -29,7 +28,9 @@ def holiday_calendar(spark: SparkSession, data_dir: str, run: ControlRun = DEFAU
     )
 
 
-def with_holiday_flag(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``is_holiday`` by transaction date. The calendar has at most one row per day, so it is broadcast."""
-    marked = rows.join(F.broadcast(calendar), F.col("transaction_date") == F.col("calendar_date"), "left")
-    return marked.select(*rows.columns, F.isnotnull("calendar_date").alias("is_holiday"))
+def with_holiday_flag(
+    rows: DataFrame, calendar: DataFrame, day: str = "transaction_date", flag: str = "is_holiday"
+) -> DataFrame:
+    """Add ``flag`` by ``day``, null without one. The calendar has at most one row per day, so it is broadcast."""
+    marked = rows.join(F.broadcast(calendar), F.col(day) == F.col("calendar_date"), "left")
+    return marked.select(*rows.columns, F.when(F.isnotnull(day), F.isnotnull("calendar_date")).alias(flag))

@@ -68,7 +68,7 @@ class Findings(NamedTuple):
             Dataset.COMPLETENESS_FAILURES: completeness_failures(reconciled, run),
             Dataset.ACCURACY_FAILURES: accuracy_failures(judged, run),
             Dataset.INBOX_ONLY: unexplained_messages(reconciled, run),
-            Dataset.DELAY_BUCKETS: delay_buckets(reconciled),
+            Dataset.DELAY_BUCKETS: delay_buckets(reconciled, run),
             Dataset.ACCURACY_SAMPLE: judged,
             Dataset.ACCURACY_REVIEW: review_form(judged),
         }

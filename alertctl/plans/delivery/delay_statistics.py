@@ -7,6 +7,7 @@ from alertctl.functions.dates import reporting_monday
 from alertctl.operators.clipping import sigma_clip
 from alertctl.operators.percentiles import exact_percentiles
 from alertctl.plans.delivery.ledger import read_ledger
+from alertctl.rules import DEFAULT_RULES, Rules
 
 PERCENTS = (50, 90, 99)
 
@@ -14,14 +15,14 @@ PERCENTS = (50, 90, 99)
 _QUANTILE_ACCURACY = 2000
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_ledger(spark, data_dir).where(F.isnotnull("delay_seconds"))
+def _delivered(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return read_ledger(spark, data_dir, rules).where(F.isnotnull("delay_seconds"))
 
 
-def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_percentiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact nearest-rank delay percentiles per week and processing centre."""
     keys = ["week_ending", "processing_centre"]
-    delays = _delivered(spark, data_dir).withColumn("week_ending", reporting_monday("transaction_date"))
+    delays = _delivered(spark, data_dir, rules).withColumn("week_ending", reporting_monday("transaction_date"))
     return exact_percentiles(delays, keys, "delay_seconds", PERCENTS).select(
         *keys,
         F.col("size").alias("delivered"),
@@ -31,11 +32,11 @@ def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimated delay quantiles per day and, under a null date, for the whole history."""
     estimates = F.percentile_approx("delay_seconds", [percent / 100 for percent in PERCENTS], _QUANTILE_ACCURACY)
     return (
-        _delivered(spark, data_dir)
+        _delivered(spark, data_dir, rules)
         .rollup("transaction_date")
         .agg(
             F.count("*").alias("delivered"),
@@ -44,8 +45,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def robust_delay_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_delay_baseline(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each centre's normal delay: what is left once no delay lies over three deviations from the mean."""
-    return sigma_clip(_delivered(spark, data_dir), "processing_centre", "delay_seconds").withColumnsRenamed(
+    return sigma_clip(_delivered(spark, data_dir, rules), "processing_centre", "delay_seconds").withColumnsRenamed(
         {"size": "delivered", "mean": "mean_delay", "sd": "sd_delay", "lowest": "min_delay", "highest": "max_delay"}
     )

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.delivery_rules import (
-    FINE_BUCKETS,
     NO_DELAY_LABEL,
     Bucket,
     delay_label,
     delay_minutes_in_steps,
     is_failure,
+    report_buckets,
 )
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.delivery.reconciliation import decided_alerts, read_reconciled
@@ -21,34 +21,38 @@ def _count_decisions(alerts: DataFrame, *by: Column | str) -> DataFrame:
     return alerts.groupBy(*by).agg(F.count("decision_id").alias("decision_count"))
 
 
-def delay_buckets(reconciled: DataFrame) -> DataFrame:
+def _alert_time(run: ControlRun) -> Column:
+    return delay_label(F.col("delay_seconds"), report_buckets(run.rules)).alias("alert_time")
+
+
+def delay_buckets(reconciled: DataFrame, run: ControlRun) -> DataFrame:
     """The number of decisions per delay label, ordered by label."""
-    counts = _count_decisions(decided_alerts(reconciled), delay_label(F.col("delay_seconds")).alias("alert_time"))
-    return counts.orderBy("alert_time")
+    return _count_decisions(decided_alerts(reconciled), _alert_time(run)).orderBy("alert_time")
+
+
+def daily_delay_buckets(reconciled: DataFrame, run: ControlRun) -> DataFrame:
+    """The number of decisions per local transaction date, delay label and result."""
+    result = F.when(is_failure(), "F").otherwise("P").alias("result")
+    return _count_decisions(decided_alerts(reconciled), "transaction_date", _alert_time(run), result)
 
 
 def delay_bucket_report(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
     """Store the count of the week's alerts by how long delivery took."""
-    report = delay_buckets(read_reconciled(spark, data_dir, run))
+    report = delay_buckets(read_reconciled(spark, data_dir, run), run)
     return ControlStore(spark, output_dir).replace(Dataset.DELAY_BUCKETS, run.week_end, report)
 
 
 def delay_buckets_by_day(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """The delay buckets per local transaction date, each marked as passing (P) or failing (F)."""
-    return _count_decisions(
-        decided_alerts(read_reconciled(spark, data_dir, run)),
-        "transaction_date",
-        delay_label(F.col("delay_seconds")).alias("alert_time"),
-        F.when(is_failure(), "F").otherwise("P").alias("result"),
-    )
+    return daily_delay_buckets(read_reconciled(spark, data_dir, run), run)
 
 
 def fine_delay_buckets(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """The delay report with twelve buckets between one hour and three days; empty buckets show as 0."""
-    alerts = decided_alerts(read_reconciled(spark, data_dir, run))
-    counts = _count_decisions(alerts, delay_label(F.col("delay_seconds"), FINE_BUCKETS).alias("label"))
+    alerts, buckets = decided_alerts(read_reconciled(spark, data_dir, run)), report_buckets(run.rules, fine=True)
+    counts = _count_decisions(alerts, delay_label(F.col("delay_seconds"), buckets).alias("label"))
     by_label = counts.agg(F.map_from_entries(F.collect_list(F.struct("label", "decision_count"))).alias("counts"))
     rows = [
         F.struct(
@@ -57,7 +61,7 @@ def fine_delay_buckets(spark: SparkSession, data_dir: str, run: ControlRun = DEF
             F.lit(bucket.highest).cast("bigint").alias("to_seconds"),
             F.coalesce(F.col("counts")[bucket.label], F.lit(0)).alias("decision_count"),
         )
-        for bucket in (*FINE_BUCKETS, Bucket(NO_DELAY_LABEL, None, None))
+        for bucket in (*buckets, Bucket(NO_DELAY_LABEL, None, None))
     ]
     return by_label.select(F.inline(F.array(*rows)))
 

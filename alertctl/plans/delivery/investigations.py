@@ -22,7 +22,8 @@ from alertctl.sources.feeds import read_decisions, read_messages
 def unmatched_message_causes(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Why each lone message of the week found no alert, judged against the whole decision feed."""
     needed = ("event_id", "partition_date", "process_ts", "activity", "decision_id", "processing_centre")
-    decisions = materialize(read_decisions(spark, data_dir).select(*needed, "transaction_ts", "transaction_date"))
+    needed += ("transaction_ts", "transaction_date")
+    decisions = materialize(read_decisions(spark, data_dir, run.rules).select(*needed))
     reconciled = reconcile(decisions_of_run(decisions, run), extract_week_inbox(spark, data_dir, run), run)
     lone = lone_messages(reconciled).select(MATCH_KEY, "inbox_event_id", "inbox_decision_id", "outcome")
     cause = (
@@ -91,11 +92,11 @@ def restated_outcomes(
 
     def outcome_from(known: Column) -> Column:
         decision, message = (F.min(F.when(known, F.col(side))) for side in ("decision", "message"))
-        return F.when(decision["transaction_date"] <= cut_off, entry_outcome(decision, message))
+        return F.when(decision["transaction_date"] <= cut_off, entry_outcome(decision, message, run.rules))
 
     # Both ledgers come out of one aggregation, so the feeds are parsed and shuffled once.
     outcomes = (
-        ledger_entries(read_decisions(spark, data_dir), read_messages(spark, data_dir))
+        ledger_entries(read_decisions(spark, data_dir, run.rules), read_messages(spark, data_dir))
         .groupBy("decision_id")
         .agg(
             outcome_from(F.col("partition_date") <= cut_off).alias("earlier_outcome"),

@@ -13,27 +13,28 @@ from alertctl.functions.delivery_rules import delivery_outcome
 from alertctl.functions.verdicts import SEND
 from alertctl.operators.columns import prefixed, stacked
 from alertctl.plans.feeds.duplicates import first_per_decision, processing_order
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.sources.feeds import read_decisions, read_messages
 
 
-def ledger(decisions: DataFrame, messages: DataFrame) -> DataFrame:
+def ledger(decisions: DataFrame, messages: DataFrame, rules: Rules) -> DataFrame:
     """Each timed alert's first processed row with its first processed message (``inbox_``) and outcome."""
     alerts = first_per_decision(decisions).where((F.col("activity") == SEND) & F.isnotnull("transaction_ts"))
     deliveries = prefixed(first_per_decision(messages), "inbox_", keep=["decision_id"])
     delay = seconds_between("transaction_ts", "inbox_source_ts")
     return alerts.join(deliveries, "decision_id", "left").withColumns(
-        {"delay_seconds": delay, "outcome": delivery_outcome(F.isnotnull("inbox_event_id"), delay)}
+        {"delay_seconds": delay, "outcome": delivery_outcome(F.isnotnull("inbox_event_id"), delay, rules)}
     )
 
 
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``ledger`` applied to the whole feeds."""
-    return ledger(read_decisions(spark, data_dir), read_messages(spark, data_dir))
+    return ledger(read_decisions(spark, data_dir, rules), read_messages(spark, data_dir), rules)
 
 
-def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per alert ever decided, with its delivery time, delay and outcome."""
-    return read_ledger(spark, data_dir).select(
+    return read_ledger(spark, data_dir, rules).select(
         "decision_id",
         "clnt_no",
         "ar_id",
@@ -66,13 +67,13 @@ def _entry_delay(decision: Column, message: Column) -> Column:
     return seconds_between(decision["transaction_ts"], message["source_ts"])
 
 
-def entry_outcome(decision: Column, message: Column) -> Column:
+def entry_outcome(decision: Column, message: Column, rules: Rules) -> Column:
     """The outcome of an id's two counting entries; null if the id is not, or not yet, a timed alert."""
     is_alert = (decision["activity"] == SEND) & decision["transaction_ts"].isNotNull()
-    return F.when(is_alert, delivery_outcome(message.isNotNull(), _entry_delay(decision, message)))
+    return F.when(is_alert, delivery_outcome(message.isNotNull(), _entry_delay(decision, message), rules))
 
 
-def entries_as_alerts(counting: DataFrame) -> DataFrame:
+def entries_as_alerts(counting: DataFrame, rules: Rules) -> DataFrame:
     """Of rows with an id's two counting entries, the alerts, with their date, threshold, delay and outcome."""
     decision, message = F.col("decision"), F.col("message")
     described = counting.withColumns(
@@ -80,7 +81,7 @@ def entries_as_alerts(counting: DataFrame) -> DataFrame:
             "transaction_date": decision["transaction_date"],
             "threshold_amount": decision["threshold_amount"],
             "delay_seconds": _entry_delay(decision, message),
-            "outcome": entry_outcome(decision, message),
+            "outcome": entry_outcome(decision, message, rules),
         }
     )
     return described.where(F.isnotnull("outcome"))

@@ -27,11 +27,11 @@ def reconcile(decisions: DataFrame, messages: DataFrame, run: ControlRun) -> Dat
     deliveries = prefixed(first_processed(messages, "inbox"), "inbox_", keep=[MATCH_KEY])
     paired = alerts.join(deliveries, MATCH_KEY, "full").withColumns(
         {
-            "inbox_date": local_date("inbox_source_ts", F.col("processing_centre")),
+            "inbox_date": local_date("inbox_source_ts", F.col("processing_centre"), run.rules),
             "delay_seconds": seconds_between("transaction_ts", "inbox_source_ts"),
         }
     )
-    of_alert = delivery_outcome(F.isnotnull("inbox_event_id"), F.col("delay_seconds"))
+    of_alert = delivery_outcome(F.isnotnull("inbox_event_id"), F.col("delay_seconds"), run.rules)
     of_message = lone_message_outcome(F.col("inbox_date"), run.start, run.week_end)
     return paired.withColumn("outcome", F.when(F.isnotnull("event_id"), of_alert).otherwise(of_message))
 

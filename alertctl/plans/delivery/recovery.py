@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from alertctl.operators.columns import all_present
 from alertctl.operators.skew import lookup_join
 from alertctl.plans.delivery.ledger import read_ledger
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import materialize
 from alertctl.sources.tables import read_table
 
@@ -24,11 +25,13 @@ def _balance_blocks(balances: DataFrame, follow_up_days: int) -> DataFrame:
     )
 
 
-def recovery_after_alert(spark: SparkSession, data_dir: str, follow_up_days: int = 7) -> DataFrame:
+def recovery_after_alert(
+    spark: SparkSession, data_dir: str, follow_up_days: int = 7, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many days balances take to get back to the threshold after timely, late and lost alerts."""
     day = F.unix_date("transaction_date")
     alerts = materialize(
-        read_ledger(spark, data_dir)
+        read_ledger(spark, data_dir, rules)
         .where(all_present("ar_id", "threshold_amount"))
         .groupBy("ar_id", F.floor(day / _BLOCK_DAYS).alias("block"), day.alias("day"), "threshold_amount", "outcome")
         .count()

@@ -12,17 +12,18 @@ from alertctl.operators.runs import consecutive_runs
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.calendars.holidays import holiday_calendar, with_holiday_flag
 from alertctl.plans.delivery.ledger import read_ledger
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import materialize
 
 CIRCUMSTANCES = ("processing_centre", "account_status", "local_weekday", "local_hour")
 
 
-def with_circumstances(alerts: DataFrame) -> DataFrame:
+def with_circumstances(alerts: DataFrame, rules: Rules) -> DataFrame:
     """Add the local weekday (1 is Monday) and hour of each alert's transaction."""
     return alerts.withColumns(
         {
             "local_weekday": F.weekday("transaction_date") + 1,
-            "local_hour": local_hour("transaction_ts", F.col("processing_centre")),
+            "local_hour": local_hour("transaction_ts", F.col("processing_centre"), rules),
         }
     )
 
@@ -40,14 +41,14 @@ def _count_of(outcome: str) -> Column:
     return F.count_if(F.col("outcome") == outcome)
 
 
-def _weekly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_ledger(spark, data_dir).withColumn("week_ending", reporting_monday("transaction_date"))
+def _weekly_ledger(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return read_ledger(spark, data_dir, rules).withColumn("week_ending", reporting_monday("transaction_date"))
 
 
 def service_level_trend(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Each centre's on-time rate by day and over seven calendar days, with holidays marked."""
     daily = (
-        read_ledger(spark, data_dir)
+        read_ledger(spark, data_dir, run.rules)
         .groupBy("processing_centre", "transaction_date")
         .agg(
             F.count("*").alias("decisions"),
@@ -64,12 +65,12 @@ def service_level_trend(spark: SparkSession, data_dir: str, run: ControlRun = DE
     return with_holiday_flag(daily.withColumns(rates), holiday_calendar(spark, data_dir, run))
 
 
-def service_level_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_level_subtotals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Failures and affected clients by week, centre and account status, with every subtotal."""
     dimensions = {"all_weeks": "week_ending", "all_centres": "processing_centre", "all_statuses": "account_status"}
     # The cube copies each row eight times, so it gets one row per cell and affected client, not per alert.
     affected = F.when(is_failure(), F.col("clnt_no")).alias("affected")
-    cells = _weekly_ledger(spark, data_dir).groupBy(*dimensions.values(), affected).agg(*failure_counts())
+    cells = _weekly_ledger(spark, data_dir, rules).groupBy(*dimensions.values(), affected).agg(*failure_counts())
     subtotals = cells.cube(*dimensions.values()).agg(
         *[(F.grouping(name) == 1).alias(flag) for flag, name in dimensions.items()],
         *_failure_totals(),
@@ -78,10 +79,12 @@ def service_level_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return subtotals.select(*dimensions, *dimensions.values(), "decisions", "failures", "affected_clients")
 
 
-def outage_episodes(spark: SparkSession, data_dir: str, min_failures: int = 2) -> DataFrame:
+def outage_episodes(
+    spark: SparkSession, data_dir: str, min_failures: int = 2, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Runs of consecutive hours in which most of a centre's alerts were late or lost."""
     hours = (
-        read_ledger(spark, data_dir)
+        read_ledger(spark, data_dir, rules)
         .groupBy("processing_centre", utc_hour("transaction_ts").alias("hour"))
         .agg(*failure_counts(), F.max("delay_seconds").alias("max_delay"))
     )
@@ -98,10 +101,12 @@ def outage_episodes(spark: SparkSession, data_dir: str, min_failures: int = 2) -
     )
 
 
-def most_affected_clients(spark: SparkSession, data_dir: str, per_week: int = 20) -> DataFrame:
+def most_affected_clients(
+    spark: SparkSession, data_dir: str, per_week: int = 20, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each week's twenty clients with the most late or lost alerts, for remediation."""
     clients = (
-        _weekly_ledger(spark, data_dir)
+        _weekly_ledger(spark, data_dir, rules)
         .where(F.isnotnull("clnt_no"))
         .groupBy("week_ending", "clnt_no")
         .agg(
@@ -117,11 +122,16 @@ def most_affected_clients(spark: SparkSession, data_dir: str, per_week: int = 20
 
 
 def delivery_failure_drivers(
-    spark: SparkSession, data_dir: str, min_failures: int = 3, min_percent: int = 1, min_lift: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    min_failures: int = 3,
+    min_percent: int = 1,
+    min_lift: int = 2,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Combinations of up to three of centre, status, weekday and hour under which alerts fail unusually often."""
-    cells = with_circumstances(read_ledger(spark, data_dir)).groupBy(*CIRCUMSTANCES).agg(*failure_counts())
-    cells = materialize(cells)
+    alerts = with_circumstances(read_ledger(spark, data_dir, rules), rules)
+    cells = materialize(alerts.groupBy(*CIRCUMSTANCES).agg(*failure_counts()))
     all_decisions, all_failures = (total or 0 for total in cells.agg(*_failure_totals()).first())
 
     subsets = [list(subset) for size in (1, 2, 3) for subset in combinations(CIRCUMSTANCES, size)]

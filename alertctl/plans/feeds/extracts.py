@@ -10,6 +10,16 @@ from alertctl.sinks.parquet import replace_table
 from alertctl.sources.feeds import read_decisions, read_messages
 
 
+def seen_by(run: ControlRun) -> Column:
+    """Whether a row had landed by the run's cut-off, if it has one."""
+    return F.col("partition_date") <= run.landed_through if run.landed_through else F.lit(True)
+
+
+def landed_for(run: ControlRun) -> Column:
+    """Whether a row of an alert feed lies in the landing days that the run reads."""
+    return (F.col("partition_date") > run.partition_after) & seen_by(run)
+
+
 def transacted_in_run(run: ControlRun) -> Column:
     """Whether a transaction lies between the period's start and the anchor, both at 00:00 UTC.
 
@@ -21,14 +31,12 @@ def transacted_in_run(run: ControlRun) -> Column:
 
 def decisions_of_run(decisions: DataFrame, run: ControlRun) -> DataFrame:
     """The decisions transacted in the run. Landing dates have no upper bound, so late rows are seen."""
-    return decisions.where((F.col("partition_date") > run.partition_after) & transacted_in_run(run))
+    return decisions.where(landed_for(run) & transacted_in_run(run))
 
 
 def messages_of_run(messages: DataFrame, run: ControlRun) -> DataFrame:
     """The messages delivered since the period's start. The end is open, so late deliveries are seen."""
-    return messages.where(
-        (F.col("partition_date") > run.partition_after) & (F.col("source_ts") >= utc_midnight(run.start))
-    )
+    return messages.where(landed_for(run) & (F.col("source_ts") >= utc_midnight(run.start)))
 
 
 def parse_decision_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +53,7 @@ def parse_inbox_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def extract_week_decisions(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """One run's decisions, of every activity and with their duplicates."""
-    return decisions_of_run(read_decisions(spark, data_dir), run)
+    return decisions_of_run(read_decisions(spark, data_dir, run.rules), run)
 
 
 def extract_week_inbox(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:

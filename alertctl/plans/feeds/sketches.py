@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from alertctl.functions.verdicts import SEND
 from alertctl.operators.columns import all_present, tagged
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import new_folder
 from alertctl.sinks.parquet import replace_table
 from alertctl.sources.feeds import read_decisions, read_messages, with_activity
@@ -41,9 +42,11 @@ def clients_over_time(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_clients_alerted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_clients_alerted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store one client sketch per day, and estimate from those how many clients were alerted."""
-    sketches = daily_client_sketches(read_decisions(spark, data_dir))
+    sketches = daily_client_sketches(read_decisions(spark, data_dir, rules))
     return clients_over_time(replace_table(sketches, f"{output_dir or new_folder(spark)}/client_sketches"))
 
 

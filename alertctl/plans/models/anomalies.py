@@ -15,6 +15,7 @@ from alertctl.operators.preceding import with_preceding
 from alertctl.operators.skew import lookup_join
 from alertctl.plans.feeds.duplicates import first_processed
 from alertctl.plans.warehouse.balances import read_known_balances
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import materialize
 from alertctl.sources.feeds import read_decisions
 
@@ -86,11 +87,11 @@ def _scores(feed: Row) -> dict[str, Column]:
     return {aspect: F.round(F.greatest(score, F.lit(0.0)), 4) for aspect, score in scores.items()}
 
 
-def decision_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_anomaly_ranking(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All decisions with an account and a time, ranked from the most unusual, with the aspect that stands out."""
-    band = F.floor(local_hour("transaction_ts", F.col("processing_centre")) / _BAND_HOURS)
+    band = F.floor(local_hour("transaction_ts", F.col("processing_centre"), rules) / _BAND_HOURS)
     decisions = materialize(
-        first_processed(read_decisions(spark, data_dir), "decision")
+        first_processed(read_decisions(spark, data_dir, rules), "decision")
         .where(all_present("ar_id", "transaction_ts"))
         .select(
             *_SHOWN,

@@ -63,7 +63,7 @@ def late_delivery_model(spark: SparkSession, data_dir: str, run: ControlRun = DE
     """Each recent alert's chance of being late or lost, from its local hour, centre and account status."""
     slots, width = _indicator_slots(), _HOURS + len(_CODES) * _SLOTS_PER_CODE
     alerts = materialize(
-        with_circumstances(read_ledger(spark, data_dir)).select(
+        with_circumstances(read_ledger(spark, data_dir, run.rules), run.rules).select(
             "decision_id", "transaction_date", is_failure().alias("failed"), F.array(*slots).alias("slots")
         )
     )

@@ -14,6 +14,7 @@ from alertctl.operators.columns import all_present, tagged
 from alertctl.operators.ranking import first_per_key, without_copies
 from alertctl.operators.runs import validity_periods
 from alertctl.period import DEFAULT_RUN, ControlRun
+from alertctl.plans.feeds.extracts import seen_by
 from alertctl.sources.feeds import read_decisions, read_feed, with_activity
 
 INITIAL, ONGOING = "initial", "ongoing"
@@ -29,7 +30,7 @@ def precedence() -> Column:
 def read_saves(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
     """The one-time load, less its trial loads, and all later saves, each with its ``origin``. Repeats stay."""
     load = read_feed(spark, data_dir, "preference_load").where(F.col("partition_date") == run.preference_load_date)
-    return tagged("origin", {INITIAL: load, ONGOING: read_feed(spark, data_dir, "preference_feed")})
+    return tagged("origin", {INITIAL: load, ONGOING: read_feed(spark, data_dir, "preference_feed")}).where(seen_by(run))
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def preference_in_force(spark: SparkSession, data_dir: str, run: ControlRun = DE
 
 def preference_breaches(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Per day, the alerts sent after an opt-out, on an inactive setting or with another threshold."""
-    alerts = with_activity(read_decisions(spark, data_dir).where(F.isnotnull("transaction_ts")), SEND)
+    alerts = with_activity(read_decisions(spark, data_dir, run.rules).where(F.isnotnull("transaction_ts")), SEND)
     history = preference_history(spark, data_dir, run)
     has_preference = F.isnotnull("preference_event_id")
     breaches = {

@@ -12,6 +12,7 @@ from alertctl.functions.dates import local_date
 from alertctl.functions.identifiers import client_number, short_account, warehouse_account
 from alertctl.functions.values import MONEY, text
 from alertctl.operators.columns import with_pinned
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.sources.envelopes import (
     envelope_columns,
     low_balance_events,
@@ -95,7 +96,7 @@ def _decision_columns() -> tuple[Column, ...]:
         centre.alias("processing_centre"),
         member_text("accountCloseInd").alias("account_close_ind"),
         member_text("reasonCodes").alias("reason_codes"),
-        local_date("transaction_ts", centre).alias("transaction_date"),
+        local_date("transaction_ts", centre, DEFAULT_RULES).alias("transaction_date"),
         client_number(client).alias("clnt_no"),
         warehouse_account(account).alias("ar_id"),
     )
@@ -198,9 +199,16 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return parsed.unionByName(read_typed_table(spark, data_dir, feed).where(F.col("partition_date").isin(days)))
 
 
-def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dated_by(decisions: DataFrame, rules: Rules) -> DataFrame:
+    """Typed decisions, which are parsed and stored with the usual time zones, dated by those of ``rules``."""
+    if rules == DEFAULT_RULES:
+        return decisions
+    return decisions.withColumn("transaction_date", local_date("transaction_ts", F.col("processing_centre"), rules))
+
+
+def read_decisions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``read_feed`` for the decision feed."""
-    return read_feed(spark, data_dir, "decision_feed")
+    return dated_by(read_feed(spark, data_dir, "decision_feed"), rules)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from alertctl.functions.dates import utc_date
 from alertctl.functions.verdicts import SEND
 from alertctl.operators.columns import all_present, distinct_days, prefixed, stacked
 from alertctl.operators.skew import lookup_join
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import materialize
 from alertctl.sinks.daylog import DayLog
 from alertctl.sinks.keyed import KeyedTable
@@ -45,8 +46,8 @@ class AlertBursts(KeyedMonitor):
     keys = _RUN
     found_by = _ACCOUNT
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
+        super().__init__(spark, output_dir, rules)
         self.by_day = DayLog(spark, f"{output_dir}/alerts", "day", _ALERT)
         self.by_id = KeyedTable(spark, f"{output_dir}/ids", [*_DECISION, "cell"], _DECISION)
 

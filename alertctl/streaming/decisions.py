@@ -10,11 +10,19 @@ from alertctl.functions.verdicts import SEND, SUPPRESS
 from alertctl.operators.columns import all_present, distinct_days
 from alertctl.operators.ranking import without_copies
 from alertctl.operators.skew import lookup_join
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import materialize
 from alertctl.sinks.daylog import DayLog
 from alertctl.sinks.keyed import KeyedTable
 from alertctl.sources.envelopes import is_low_balance, opened
-from alertctl.sources.feeds import DECISION_MEMBERS, TYPED_DECISION, decision_rows, typed_decisions, with_activity
+from alertctl.sources.feeds import (
+    DECISION_MEMBERS,
+    TYPED_DECISION,
+    dated_by,
+    decision_rows,
+    typed_decisions,
+    with_activity,
+)
 from alertctl.sources.tables import ENVELOPE, read_table
 from alertctl.streaming.monitor import KeyedMonitor, Monitor
 
@@ -28,8 +36,8 @@ class DecisionIngest(Monitor):
 
     feeds = ("decision_feed",)
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
+        super().__init__(spark, output_dir, rules)
         self.table = DayLog(spark, f"{output_dir}/result", "partition_date", TYPED_DECISION)
         self.ids = KeyedTable(spark, f"{output_dir}/ids", ["event_id"])
 
@@ -95,13 +103,13 @@ class IneligibleAlerts(KeyedMonitor):
     feeds = ("decision_feed",)
     keys = ("event_id",)
 
-    def __init__(self, spark: SparkSession, output_dir: str, warehouse_dir: str):
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, warehouse_dir: str, rules: Rules = DEFAULT_RULES):
+        super().__init__(spark, output_dir, rules)
         self.warehouse_dir = warehouse_dir
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         alerts = with_activity(typed_decisions(envelopes).where(all_present("account_id", "transaction_ts")), SEND)
-        return alerts.select("event_id", "decision_id", "ar_id", "transaction_date")
+        return dated_by(alerts, self.rules).select("event_id", "decision_id", "ar_id", "transaction_date")
 
     def store(self, changes: DataFrame, batch: int) -> None:
         if self.table.has_finished(batch):

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.dates import seconds_between
-from alertctl.functions.delivery_rules import DECISION_ONLY, MET_TIME, SERVICE_LEVEL_SECONDS
+from alertctl.functions.delivery_rules import DECISION_ONLY, MET_TIME
 from alertctl.functions.values import money_total
 from alertctl.functions.verdicts import SEND
 from alertctl.jobs.upserts import StoredLedger
 from alertctl.operators.columns import all_present, stacked
-from alertctl.plans.delivery.ledger import entries_as_alerts, ledger_entries
+from alertctl.plans.delivery.ledger import entries_as_alerts
 from alertctl.plans.feeds.duplicates import processing_order
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.sinks.versioned import VersionedTable
 from alertctl.sources.feeds import typed_decisions, typed_messages, with_activity
 from alertctl.streaming.monitor import KeyedMonitor, Monitor
@@ -45,7 +46,7 @@ class OverdueAlerts(KeyedMonitor):
         alerts = with_activity(typed_decisions(decisions), SEND).select("decision_id", "transaction_ts")
         deliveries = typed_messages(messages).select("decision_id", F.col("source_ts").alias("delivered_ts"))
         delay = seconds_between("transaction_ts", "delivered_ts")
-        status = F.when(F.isnull("delivered_ts"), "missing").when(delay > SERVICE_LEVEL_SECONDS, "late")
+        status = F.when(F.isnull("delivered_ts"), "missing").when(delay > self.rules.service_level_seconds, "late")
         return (
             stacked(side.where(all_present(*side.columns)) for side in (alerts, deliveries))
             .groupBy("decision_id")
@@ -67,13 +68,13 @@ class ControlTotals(Monitor):
 
     feeds = ("decision_feed", "inbox_feed")
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.ledger = StoredLedger(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
+        super().__init__(spark, output_dir, rules)
+        self.ledger = StoredLedger(spark, output_dir, rules)
         self.totals = VersionedTable(spark, f"{output_dir}/result")
 
     def changes(self, decisions: DataFrame, messages: DataFrame) -> DataFrame:
-        return ledger_entries(typed_decisions(decisions), typed_messages(messages))
+        return self.ledger.entries_of(decisions, messages)
 
     def store(self, changes: DataFrame, batch: int) -> None:
         if not self.ledger.table.has_finished(batch):
@@ -89,15 +90,14 @@ class ControlTotals(Monitor):
         totals = stacked(parts).groupBy("transaction_date").agg(*counts, money)
         self.totals.write(totals.where(F.col("decisions") > 0), batch)
 
-    @staticmethod
-    def _contributions(stored: DataFrame, sign: int) -> DataFrame:
+    def _contributions(self, stored: DataFrame, sign: int) -> DataFrame:
         counted = {
             "decisions": F.lit(True),
             "timely": F.col("outcome") == MET_TIME,
             "delivered": F.col("outcome") != DECISION_ONLY,
             "thresholds": F.isnotnull("threshold_amount"),
         }
-        return entries_as_alerts(stored).select(
+        return entries_as_alerts(stored, self.rules).select(
             "transaction_date",
             *[(counts.cast("bigint") * sign).alias(name) for name, counts in counted.items()],
             (F.col("threshold_amount") * sign).alias("threshold_total"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.sinks.keyed import KeyedTable
 
 # Without watermarks, state grows with the number of keys, so it belongs on disk and not on the heap.
@@ -41,9 +42,10 @@ class Monitor(ABC):
 
     feeds: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
         self.output_dir = output_dir
+        self.rules = rules
 
     @abstractmethod
     def changes(self, *envelopes: DataFrame) -> DataFrame:
@@ -81,8 +83,8 @@ class KeyedMonitor(Monitor):
     keys: ClassVar[tuple[str, ...]]
     found_by: ClassVar[tuple[str, ...]] = ()
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
+        super().__init__(spark, output_dir, rules)
         self.table = KeyedTable(spark, f"{output_dir}/result", self.keys, self.found_by)
 
     def withdrawn(self) -> Column:

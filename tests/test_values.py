@@ -2,13 +2,14 @@
 
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from alertctl.functions import dates, identifiers, values
-from alertctl.functions.delivery_rules import FINE_BUCKETS, delay_label, delay_minutes, delay_minutes_in_steps
+from alertctl.functions.delivery_rules import delay_label, delay_minutes, delay_minutes_in_steps, report_buckets
+from alertctl.rules import Rules
 from alertctl.sources.envelopes import with_header
 from alertctl.sources.feeds import typed_decisions
 from alertctl.sources.tables import ENVELOPE
@@ -112,7 +113,7 @@ def test_local_midnight_moves_with_daylight_saving(any_spark, centre, summer_off
     }
     expected = {at: day for day, at in midnights.items()}
     expected |= {at - timedelta(microseconds=1): day - timedelta(1) for day, at in midnights.items()}
-    assert_maps(any_spark, lambda at: dates.local_date(at, F.lit(centre).cast("string")), expected, "timestamp")
+    assert_maps(any_spark, lambda at: dates.local_date(at, F.lit(centre).cast("string"), Rules()), expected, "timestamp")
 
 
 def test_delays_count_second_boundaries(spark):
@@ -124,9 +125,17 @@ def test_delays_count_second_boundaries(spark):
 def test_delay_buckets_include_their_edges(spark):
     coarse = {-1: "15 - L", 0: "01 - L", 1800: "01 - L", 1801: "02 - G", 3600: "02 - G", 3601: "03-14 "}
     coarse |= {259200: "03-14 ", 259201: "15 - G", None: "99 - T"}
-    assert_maps(spark, lambda delay: delay_label(delay).substr(1, 6), coarse, "bigint")
+    assert_maps(spark, lambda delay: delay_label(delay, report_buckets(Rules())).substr(1, 6), coarse, "bigint")
     fine = {3600: "02", 3601: "03", 7200: "03", 7201: "04", 259200: "14", 259201: "15"}
-    assert_maps(spark, lambda delay: delay_label(delay, FINE_BUCKETS).substr(1, 2), fine, "bigint")
+    assert_maps(spark, lambda delay: delay_label(delay, report_buckets(Rules(), True)).substr(1, 2), fine, "bigint")
+
+
+@pytest.mark.parametrize("level", [0, 120, 3600, 5000, 400_000])
+@pytest.mark.parametrize("fine", [False, True])
+def test_buckets_leave_no_gap_and_part_at_any_service_level(level, fine):
+    *buckets, _ = report_buckets(Rules(level), fine)
+    assert buckets[0][1:] == (0, level) and buckets[-1].highest is None
+    assert all(one.lowest <= one.highest == following.lowest - 1 for one, following in pairwise(buckets))
 
 
 def test_minutes(spark):
