@@ -104,8 +104,8 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Compute one report, store it as Parquet under reports/<name> in the output folder, and show its start."""
-    report = reports()[args.name]
-    offered = {"run": _run_of(args), "rules": _rules_of(args), "output_dir": args.output}
+    report, run = reports()[args.name], _run_of(args)
+    offered = {"run": run, "rules": run.rules, "first_run_date": args.first_run_date, "output_dir": args.output}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
     _show(replace_table(report(build_session(), args.input, **taken), f"{args.output}/reports/{args.name}"))
 
@@ -198,7 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, run)
     command("backfill", _backfill, run).add_argument("--first-run-date", required=True, type=date.fromisoformat)
     command("publish", _publish, output, dated)
-    command("report", _report, run).add_argument("name", choices=reports(), metavar="name", help="see the list command")
+    report = command("report", _report, run)
+    report.add_argument("name", choices=reports(), metavar="name", help="see the list command")
+    report.add_argument("--first-run-date", type=date.fromisoformat, help="for a report on a range of runs")
     command("try-rules", _try_rules, folders, dated, rules)
     command("parse", _parse, run)
     command("extract", _extract, run)

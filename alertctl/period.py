@@ -63,6 +63,17 @@ class ControlRun:
         """The same run, that many weeks before."""
         return replace(self, run_date=self.run_date - timedelta(weeks=weeks))
 
+    def weekly_since(self, first_run_date: date) -> list[Self]:
+        """An ongoing run for every seventh day from ``first_run_date`` up to this run's date."""
+        if first_run_date > self.run_date:
+            raise ValueError(f"The first run date {first_run_date} lies after the last, {self.run_date}.")
+        days = range(0, (self.run_date - first_run_date).days + 1, 7)
+        return [replace(self, run_date=first_run_date + timedelta(day), initial=False) for day in days]
+
+    def as_on_its_day(self) -> Self:
+        """The same run, blind to the rows that landed after its run date."""
+        return replace(self, landed_through=self.run_date)
+
 
 # Used when a report is called without a run. It is a fixed date, so no result depends on the clock.
 DEFAULT_RUN = ControlRun(date(2024, 11, 7))

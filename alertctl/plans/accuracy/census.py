@@ -11,7 +11,8 @@ from alertctl.functions.verdicts import FAIL, SEND, SUPPRESS
 from alertctl.operators.skew import lookup_join
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.accuracy.cases import judge_all
-from alertctl.plans.accuracy.sample import daily_strata, draw_sample, read_frame
+from alertctl.plans.accuracy.sample import daily_strata, draw_sample, final_decisions, read_frame
+from alertctl.plans.feeds.extracts import extract_week_decisions
 from alertctl.plans.preferences.history import preference_history, read_saves, with_preference
 from alertctl.plans.warehouse.population import ACCOUNT_DAY, HOLDING, account_population, days_of_run
 from alertctl.scratch import materialize
@@ -38,6 +39,28 @@ def accuracy_census(spark: SparkSession, data_dir: str, run: ControlRun = DEFAUL
     )
 
 
+def suppression_reason_audit(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
+    """For each reason that the engine gave for suppressing alerts, how often the suppression was wrong.
+
+    A suppression counts under each of its codes, or under null. Its sole failures had no other code to blame.
+    """
+    frame = final_decisions(extract_week_decisions(spark, data_dir, run), run, "reason_codes")
+    pieces = F.transform(F.split(F.coalesce("reason_codes", F.lit("")), ","), lambda piece: F.trim(piece))
+    failed = F.col("comments") == FAIL
+    return (
+        _census(spark, data_dir, frame.where(F.col("activity") == SUPPRESS), run)
+        .withColumn("codes", F.array_distinct(F.array_remove(pieces, "")))
+        .withColumn("reason_code", F.explode_outer("codes"))
+        .groupBy("reason_code")
+        .agg(
+            F.count("*").alias("suppressions"),
+            F.count_if(failed).alias("failures"),
+            F.count_if(failed & (F.size("codes") <= 1)).alias("sole_failures"),
+            F.count_distinct(F.when(failed, F.col("clnt_no"))).alias("affected_clients"),
+        )
+    )
+
+
 def accuracy_rate_estimate(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Each day's failures as projected from the sample, with the standard error, beside the true count."""
     frame = materialize(read_frame(spark, data_dir, run))

@@ -34,12 +34,13 @@ _DECISION = (
 )
 
 
-def final_decisions(decisions: DataFrame, run: ControlRun) -> DataFrame:
+def final_decisions(decisions: DataFrame, run: ControlRun, *extra: str) -> DataFrame:
     """Each client's and account's last decision of every local day of the period: the sampling frame.
 
-    Only the last one can be held against the warehouse, which knows closing balances alone.
+    Only the last one can be held against the warehouse, which knows closing balances alone. It has the columns
+    that the accuracy test needs, and any ``extra`` ones.
     """
-    in_period = decisions.where(F.col("transaction_date").between(run.start, run.week_end)).select(*_DECISION)
+    in_period = decisions.where(F.col("transaction_date").between(run.start, run.week_end)).select(*_DECISION, *extra)
     latest_first = [F.desc("transaction_ts"), F.asc_nulls_last("decision_id"), "event_id"]
     return first_per_key(in_period, ["client_id", "account_id", "transaction_date"], latest_first)
 
