@@ -16,7 +16,7 @@ from alertctl.jobs.landing import copy_table, extract_snapshots
 from alertctl.jobs.publish import publish_stored_week
 from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
-from alertctl.jobs.weekly import weekly_control_run
+from alertctl.jobs.weekly import run_control
 from alertctl.period import ControlRun
 from alertctl.plans.controls.tables import RESULT_COLUMNS
 from alertctl.plans.delivery.rule_changes import rule_change_impact
@@ -87,8 +87,9 @@ def _run(args: argparse.Namespace) -> None:
     spark = build_session()
     for name in (*EVENT_FEEDS, *SNAPSHOT_TABLES):
         check_schema(spark, args.input, name)
-    table = weekly_control_run(spark, args.input, _run_of(args), args.output)
-    _show(table.select(*RESULT_COLUMNS).orderBy(*RESULT_COLUMNS))
+    store = ControlStore(spark, args.output)
+    run_control(spark, args.input, _run_of(args), store, args.review_pack)
+    _show(store.current.read().select(*RESULT_COLUMNS).orderBy(*RESULT_COLUMNS))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -195,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", _list)
-    command("run", _run, run)
+    command("run", _run, run).add_argument("--review-pack", action="store_true", help="also store samples and checks")
     command("backfill", _backfill, run).add_argument("--first-run-date", required=True, type=date.fromisoformat)
     command("publish", _publish, output, dated)
     report = command("report", _report, run)

@@ -5,27 +5,68 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.concurrency import side_by_side
+from alertctl.operators.skew import lookup_join
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.accuracy.cases import judge_sample
 from alertctl.plans.accuracy.sample import final_decisions
 from alertctl.plans.controls.findings import UNREPORTED
 from alertctl.plans.controls.tables import RESULT_COLUMNS, control_table
-from alertctl.plans.delivery.reconciliation import reconcile
-from alertctl.plans.feeds.extracts import decisions_of_run, extract_week_inbox, messages_of_run
+from alertctl.plans.delivery.reconciliation import decided_alerts, reconcile
+from alertctl.plans.feeds.extracts import decisions_of_run, extract_week_decisions, extract_week_inbox, messages_of_run
 from alertctl.plans.preferences.history import read_saves
-from alertctl.scratch import materialize
+from alertctl.scratch import materialize, materialize_as_table
 from alertctl.sinks.store import ControlStore, Dataset
-from alertctl.sources.feeds import read_decisions
 from alertctl.sources.snapshots import Snapshots
 
 _log = logging.getLogger(__name__)
 
 
+class ParsedWeeks(NamedTuple):
+    """The alert feeds of many weeks, parsed once and stored by transaction date, so that a week reads only its own.
+
+    A run's inbox has no end, so a message is filed under the dates of its decision's versions, not under its own.
+    """
+
+    decisions: DataFrame
+    messages: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, runs: list[ControlRun]) -> Self:
+        """Parse what any of ``runs`` extracts: all that the last would if it reached back to the first."""
+        widest = replace(runs[-1], initial=True, launch_date=runs[0].start)
+        needed = ("event_id", "partition_date", "process_ts", "source_ts", "decision_id")
+        decisions, messages = side_by_side(
+            spark,
+            [
+                partial(_by_date, extract_week_decisions(spark, data_dir, widest).drop(*UNREPORTED)),
+                partial(materialize, extract_week_inbox(spark, data_dir, widest).select(*needed)),
+            ],
+        )
+        dates = decisions.groupBy("decision_id").agg(F.collect_set("transaction_date").alias("dates"))
+        filed = lookup_join(messages, dates, ["decision_id"])
+        return cls(decisions, _by_date(filed.select(*needed, F.explode("dates").alias("transaction_date"))))
+
+    def extract(self, run: ControlRun) -> DataFrame:
+        """The run's decisions. A local date is at most a day off the UTC date that they are extracted by."""
+        nearby = F.col("transaction_date").between(run.start - timedelta(1), run.anchor)
+        return decisions_of_run(self.decisions.where(nearby), run)
+
+    def reconciled_alerts(self, run: ControlRun) -> DataFrame:
+        """The run's reconciliation without its lone messages."""
+        answers = self.messages.where(F.col("transaction_date").between(run.start, run.week_end))
+        return decided_alerts(reconcile(self.extract(run), messages_of_run(answers, run), run))
+
+
+def _by_date(rows: DataFrame) -> DataFrame:
+    return materialize_as_table(rows.hint("rebalance", "transaction_date"), ["transaction_date"])
+
+
 def backfill_history(
     spark: SparkSession, data_dir: str, first_run_date: date, last_run: ControlRun, store: ControlStore
 ) -> None:
@@ -34,28 +75,14 @@ def backfill_history(
     Each week gets the result of a run of its own and replaces only its own partition; the current table is
     not touched. The feeds are parsed once for all weeks.
     """
-    if first_run_date > last_run.run_date:
-        raise ValueError(f"The first run date {first_run_date} lies after the last, {last_run.run_date}.")
-    days = range(0, (last_run.run_date - first_run_date).days + 1, 7)
-    runs = [replace(last_run, run_date=first_run_date + timedelta(day), initial=False) for day in days]
-
-    # A run that reaches back to the first week's start extracts a superset of every week's rows.
-    all_weeks = replace(runs[-1], initial=True, launch_date=runs[0].start)
-    parsed = [
-        decisions_of_run(read_decisions(spark, data_dir, last_run.rules), all_weeks).drop(*UNREPORTED),
-        extract_week_inbox(spark, data_dir, all_weeks).select(
-            "event_id", "partition_date", "process_ts", "source_ts", "decision_id"
-        ),
-        read_saves(spark, data_dir, last_run).drop("event_ts", "send_alert_eligible", "product_type"),
-    ]
-    decisions, messages, saves = side_by_side(spark, [partial(materialize, rows) for rows in parsed])
+    runs = last_run.weekly_since(first_run_date)
+    saves = read_saves(spark, data_dir, last_run).drop("event_ts", "send_alert_eligible", "product_type")
+    feeds, saves = side_by_side(spark, [partial(ParsedWeeks.read, spark, data_dir, runs), partial(materialize, saves)])
     snapshots = Snapshots.read(spark, data_dir)
 
     def store_week(run: ControlRun) -> None:
-        extract = decisions_of_run(decisions, run)
-        reconciled = reconcile(extract, messages_of_run(messages, run), run)
-        judged = judge_sample(final_decisions(extract, run), saves, snapshots, run)
-        store.replace(Dataset.CONTROL_HISTORY, run.week_end, control_table(reconciled, judged, run))
+        judged = judge_sample(final_decisions(feeds.extract(run), run), saves, snapshots, run)
+        store.replace(Dataset.CONTROL_HISTORY, run.week_end, control_table(feeds.reconciled_alerts(run), judged, run))
 
     side_by_side(spark, [partial(store_week, run) for run in runs])
 

@@ -7,27 +7,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from alertctl.concurrency import side_by_side
-from alertctl.operators.columns import tagged
+from alertctl.operators.columns import stacked, tagged
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.controls.findings import Findings
+from alertctl.plans.controls.review import pack_contents, review_pack
 from alertctl.plans.controls.tables import RESULT_COLUMNS
-from alertctl.sinks.store import ControlStore, Dataset
+from alertctl.sinks.store import ControlStore, Dataset, Evidence
 
 _log = logging.getLogger(__name__)
 
 
-def run_control(spark: SparkSession, data_dir: str, run: ControlRun, store: ControlStore) -> None:
+def run_control(
+    spark: SparkSession, data_dir: str, run: ControlRun, store: ControlStore, with_review: bool = False
+) -> None:
     """Test one week, store its datasets and make its control table the current one.
 
     The run is initial, and reaches back to the launch date, exactly if the store has no current table. That
     table is replaced last, so a run that stops early leaves the former one in place and can simply be
     started again: it will be of the same kind, and it overwrites whatever was half written.
+
+    The review pack is stored if ``with_review`` is set, or if the week has one that would otherwise be outdated.
     """
     run = replace(run, initial=not store.current.exists())
     _log.info("%s run for %s to %s", "Initial" if run.initial else "Ongoing", run.start, run.week_end)
-    datasets = Findings.compute(spark, data_dir, run).datasets()
+    findings = Findings.compute(spark, data_dir, run)
+    datasets = findings.datasets()
+    if with_review or any(store.holds(table, run.week_end) for table in Evidence):
+        datasets |= review_pack(findings)
     writes = [partial(store.replace, dataset, run.week_end, rows) for dataset, rows in datasets.items()]
     stored = dict(zip(datasets, side_by_side(spark, writes)))
+    store.replace_delay_report(stored[Dataset.DELAY_BUCKETS])
     store.promote(stored[Dataset.CONTROL_HISTORY])
 
 
@@ -50,6 +59,17 @@ def initial_control_run(
     return weekly_control_run(spark, data_dir, run, store.output_dir)
 
 
+def weekly_review_pack(
+    spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None, weeks: int = 2
+) -> DataFrame:
+    """Run the last two weeks with their review packs, the earlier as on its own day, and list what the packs hold."""
+    store = ControlStore(spark, output_dir)
+    runs = [*(run.weeks_earlier(back).as_on_its_day() for back in range(weeks - 1, 0, -1)), run]
+    for each in runs:
+        run_control(spark, data_dir, each, store, with_review=True)
+    return stacked(pack_contents(store, each.week_end) for each in runs)
+
+
 def current_table_with_backup(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None, weeks: int = 2
 ) -> DataFrame:

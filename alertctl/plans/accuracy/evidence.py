@@ -63,9 +63,13 @@ def accuracy_sample_archive(
 
 def verdict_check(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Sampled accounts by activity, status, pass flag and verdict, to spot combinations that make no sense."""
+    return verdict_counts(read_judged_sample(spark, data_dir, run))
+
+
+def verdict_counts(judged: DataFrame) -> DataFrame:
+    """The ``verdict_check`` of some judged cases."""
     return (
-        read_judged_sample(spark, data_dir, run)
-        .where(F.col("activity").isin(SEND, SUPPRESS))
+        judged.where(F.col("activity").isin(SEND, SUPPRESS))
         .groupBy("activity", "account_status", "pass_flag", "comments")
         .agg(F.count_distinct("ar_id").alias("ar_id_count"))
     )
@@ -73,8 +77,13 @@ def verdict_check(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_
 
 def acceptance_flags(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Flags on each judged case, so that acceptance testers can pick cases of every kind."""
+    return case_flags(read_judged_sample(spark, data_dir, run))
+
+
+def case_flags(judged: DataFrame) -> DataFrame:
+    """The ``acceptance_flags`` of some judged cases."""
     activity, verdict = (F.coalesce(F.trim(name), F.lit("")) for name in ("activity", "comments"))
-    return read_judged_sample(spark, data_dir, run).select(
+    return judged.select(
         "event_id",
         F.concat_ws("-", activity, verdict).alias("case_type"),
         yes_no(F.col("alert_amount") <= F.col("threshold_amount")).alias("bal_below_threshold"),
@@ -84,10 +93,12 @@ def acceptance_flags(spark: SparkSession, data_dir: str, run: ControlRun = DEFAU
 
 def status_frequencies(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Frequency tables of account statuses, to see whether the sample resembles the population."""
-    scopes = {
-        "sample": read_judged_sample(spark, data_dir, run),
-        "population": account_population(spark, data_dir, run),
-    }
+    sample, population = read_judged_sample(spark, data_dir, run), account_population(spark, data_dir, run)
+    return status_counts(sample=sample, population=population)
+
+
+def status_counts(**scopes: DataFrame) -> DataFrame:
+    """The ``status_frequencies`` of each named set of rows."""
     variables = ["dep_acct_sts", "acct_status"]
     pairs = tagged("scope", {scope: rows.select(*variables) for scope, rows in scopes.items()})
     counts = (

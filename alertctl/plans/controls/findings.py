@@ -1,5 +1,6 @@
-"""The two results from which every weekly output is cut."""
+"""The results from which every weekly output is cut."""
 
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from alertctl.plans.delivery.reconciliation import reconcile
 from alertctl.plans.feeds.duplicates import MATCH_KEY
 from alertctl.plans.feeds.extracts import extract_week_decisions, extract_week_inbox
 from alertctl.plans.preferences.history import read_saves
-from alertctl.scratch import materialize
+from alertctl.scratch import materialize, materialize_as_table
 from alertctl.sinks.store import Dataset
 from alertctl.sources.snapshots import Snapshots
 
@@ -38,30 +39,38 @@ _SPENT = (
 
 
 class Findings(NamedTuple):
-    """A run's reconciled feeds and its judged sample."""
+    """A run's two extracts, their reconciliation and the judged sample."""
 
     run: ControlRun
+    decisions: DataFrame
+    messages: DataFrame
     reconciled: DataFrame
     judged: DataFrame
 
     @classmethod
     def compute(cls, spark: SparkSession, data_dir: str, run: ControlRun) -> Self:
-        """Do the run's heavy work, reading each input once, and checkpoint both results."""
-        decisions = materialize(extract_week_decisions(spark, data_dir, run).drop(*UNREPORTED))
+        """Do the run's heavy work, reading each input once, and store all four, so that no later row changes them.
+
+        The reconciliation is partitioned by outcome, so each list of failures reads only its own rows.
+        """
+        extracts = [
+            extract_week_decisions(spark, data_dir, run).drop(*UNREPORTED),
+            extract_week_inbox(spark, data_dir, run),
+        ]
+        decisions, messages = side_by_side(spark, [partial(materialize, rows) for rows in extracts])
 
         def reconciled() -> DataFrame:
-            messages = extract_week_inbox(spark, data_dir, run)
-            return materialize(reconcile(decisions, messages, run).drop(*_SPENT))
+            return materialize_as_table(reconcile(decisions, messages, run).drop(*_SPENT), ["outcome"])
 
         def judged() -> DataFrame:
             saves, snapshots = read_saves(spark, data_dir, run), Snapshots.read(spark, data_dir)
             return materialize(judge_sample(final_decisions(decisions, run), saves, snapshots, run))
 
-        return cls(run, *side_by_side(spark, [reconciled, judged]))
+        return cls(run, decisions, messages, *side_by_side(spark, [reconciled, judged]))
 
     def datasets(self) -> dict[Dataset, DataFrame]:
         """Everything that the run stores for its week."""
-        run, reconciled, judged = self
+        run, _, _, reconciled, judged = self
         return {
             Dataset.CONTROL_HISTORY: control_table(reconciled, judged, run),
             Dataset.TIMELINESS_FAILURES: timeliness_failures(reconciled, run),

@@ -1,13 +1,23 @@
-"""Random rows for manual review."""
+"""Random rows for manual review, and the check tables that go with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.delivery_rules import DECISION_ONLY, INBOX_ONLY, LATE, MET_TIME, UTC_ISSUE
 from alertctl.operators.columns import stacked
 from alertctl.operators.sampling import draw, lot, strata
 from alertctl.period import DEFAULT_RUN, ControlRun
+from alertctl.plans.accuracy.evidence import case_flags, status_counts, verdict_counts
 from alertctl.plans.controls.findings import Findings
+from alertctl.plans.controls.tables import sent_statuses
+from alertctl.plans.delivery.delays import daily_delay_buckets
+from alertctl.plans.feeds.duplicates import id_frequencies
+from alertctl.sinks.store import ControlStore, Evidence
+
+ROWS_PER_SET = 25
+ACCURACY_SET = "accuracy"
 
 # The delivery outcomes that make up each review set.
 DELIVERY_SETS = {
@@ -27,14 +37,60 @@ def review_sets(findings: Findings) -> DataFrame:
         F.coalesce("event_id", "inbox_event_id").alias("event_id"),
         F.coalesce("decision_id", "inbox_decision_id").alias("decision_id"),
     )
-    accuracy = findings.judged.select(F.lit("accuracy").alias("review_set"), "event_id", "decision_id")
+    accuracy = findings.judged.select(F.lit(ACCURACY_SET).alias("review_set"), "event_id", "decision_id")
     return stacked([delivery.where(F.isnotnull("review_set")), accuracy])
 
 
-def review_samples(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, per_set: int = 25) -> DataFrame:
-    """25 rows drawn independently from each of the week's nine result sets; the run's seed fixes the draw."""
-    members = review_sets(Findings.compute(spark, data_dir, run))
-    ticket = lot(run.seed, "review_set", F.col("event_id").cast("string"))
+def drawn_for_review(findings: Findings, per_set: int = ROWS_PER_SET) -> DataFrame:
+    """Up to ``per_set`` members of each review set, with the set's size."""
+    members = review_sets(findings)
+    ticket = lot(findings.run.seed, "review_set", F.col("event_id").cast("string"))
     drawn = draw(members, "review_set", per_set, ticket, "event_id")
     sized = drawn.join(F.broadcast(strata(members, "review_set", per_set)), "review_set")
     return sized.select("review_set", "draw_no", F.col("stratum_size").alias("set_size"), "event_id", "decision_id")
+
+
+def review_samples(
+    spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, per_set: int = ROWS_PER_SET
+) -> DataFrame:
+    """25 rows drawn independently from each of the week's nine result sets; the run's seed fixes the draw."""
+    return drawn_for_review(Findings.compute(spark, data_dir, run), per_set)
+
+
+def review_pack(findings: Findings) -> dict[Evidence, DataFrame]:
+    """The samples and check tables of the very rows that a run's control table was made from."""
+    run, decisions, messages, reconciled, judged = findings
+    return {
+        Evidence.REVIEW_SAMPLES: drawn_for_review(findings),
+        Evidence.VERDICT_CHECK: verdict_counts(judged),
+        Evidence.ACCEPTANCE_FLAGS: case_flags(judged),
+        Evidence.STATUS_FREQUENCIES: status_counts(sample=judged),
+        Evidence.DELAY_BUCKETS_BY_DAY: daily_delay_buckets(reconciled, run),
+        Evidence.SENT_STATUS_REPORT: sent_statuses(messages, run),
+        Evidence.DUPLICATE_ID_FREQUENCIES: id_frequencies(decision=decisions, inbox=messages),
+    }
+
+
+def pack_contents(store: ControlStore, week_ending: date) -> DataFrame:
+    """Each stored sample and check table of a week, with its number of rows and a total to tie it out by."""
+
+    def line(name: str, rows: Column, total: Column) -> Column:
+        control_total = F.zeroifnull(total).alias("control_total")
+        return F.struct(F.lit(name).alias("dataset"), rows.alias("row_count"), control_total)
+
+    def sample_line(name: str) -> Column:
+        member = F.col("review_set") == name
+        return line(f"review_{name}", F.count_if(member), F.max(F.when(member, F.col("set_size"))))
+
+    totals = {
+        Evidence.VERDICT_CHECK: F.sum("ar_id_count"),
+        Evidence.ACCEPTANCE_FLAGS: F.count_if(F.col("bal_below_threshold") == "Y"),
+        Evidence.STATUS_FREQUENCIES: F.sum("frequency"),
+        Evidence.DELAY_BUCKETS_BY_DAY: F.sum("decision_count"),
+        Evidence.SENT_STATUS_REPORT: F.sum("volume"),
+        Evidence.DUPLICATE_ID_FREQUENCIES: F.sum("id_count"),
+    }
+    lines = {table: [line(table.value, F.count("*"), total)] for table, total in totals.items()}
+    lines[Evidence.REVIEW_SAMPLES] = [sample_line(name) for name in (*DELIVERY_SETS, ACCURACY_SET)]
+    tables = stacked(store.week(table, week_ending).agg(F.array(own).alias("lines")) for table, own in lines.items())
+    return tables.select(F.lit(week_ending).alias("week_ending"), F.inline("lines"))

@@ -117,8 +117,13 @@ def accuracy_control(spark: SparkSession, data_dir: str, run: ControlRun = DEFAU
 
 def sent_status_report(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Inbox messages that were sent on to the client or suppressed, by UTC day."""
+    return sent_statuses(extract_week_inbox(spark, data_dir, run), run)
+
+
+def sent_statuses(messages: DataFrame, run: ControlRun) -> DataFrame:
+    """The ``sent_status_report`` of an extract."""
     totals = (
-        first_processed(extract_week_inbox(spark, data_dir, run), "inbox")
+        first_processed(messages, "inbox")
         .withColumns(sent_status_columns(F.col("alert_sent")))
         .groupBy(utc_date("source_ts").alias("event_date"), "comment_code", "comments")
         .agg(*_measures())

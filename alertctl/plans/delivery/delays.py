@@ -39,9 +39,9 @@ def daily_delay_buckets(reconciled: DataFrame, run: ControlRun) -> DataFrame:
 def delay_bucket_report(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the count of the week's alerts by how long delivery took."""
-    report = delay_buckets(read_reconciled(spark, data_dir, run), run)
-    return ControlStore(spark, output_dir).replace(Dataset.DELAY_BUCKETS, run.week_end, report)
+    """Store the count of the week's alerts by how long delivery took, for its week and as the latest report."""
+    store, report = ControlStore(spark, output_dir), delay_buckets(read_reconciled(spark, data_dir, run), run)
+    return store.replace_delay_report(store.replace(Dataset.DELAY_BUCKETS, run.week_end, report))
 
 
 def delay_buckets_by_day(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:

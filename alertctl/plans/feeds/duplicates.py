@@ -81,7 +81,12 @@ def removed_duplicates(
 
 def duplicate_id_frequencies(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """How many decision ids of each feed came once, twice and so on."""
-    events = tagged("feed", _both_extracts(spark, data_dir, run))
+    return id_frequencies(**_both_extracts(spark, data_dir, run))
+
+
+def id_frequencies(**extracts: DataFrame) -> DataFrame:
+    """The ``duplicate_id_frequencies`` of each named extract."""
+    events = tagged("feed", extracts)
     copies = events.groupBy("feed", "decision_id").agg(F.count("decision_id").alias("copies"))
     counts = copies.where(F.col("copies") > 0).groupBy("feed", "copies").agg(F.count("*").alias("id_count"))
     return with_shares(counts, ["feed"], ["copies"], F.col("id_count")).withColumnRenamed("cum_count", "cum_id_count")

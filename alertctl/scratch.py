@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """``materialize`` for a loop that joins its result with itself.
+def materialize_as_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``materialize`` for readers that each need some columns or partitions, and for loops that join their result.
 
     A checkpoint inherits the optimizer's size estimate, which every join multiplies. After a dozen steps the
     number has millions of digits and planning stalls. A written table starts afresh from its real size.
     """
     path = new_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored

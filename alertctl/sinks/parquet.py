@@ -10,8 +10,8 @@ from alertctl import paths
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the table at ``path`` and return it as read back."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Overwrite the whole table at ``path``, whatever the session's overwrite mode, and return it as read back."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -6,8 +6,9 @@ from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alertctl import paths
 from alertctl.scratch import new_folder
-from alertctl.sinks.parquet import replace_week, week_path
+from alertctl.sinks.parquet import replace_table, replace_week, week_path
 from alertctl.sinks.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -26,8 +27,23 @@ class Dataset(StrEnum):
     ACCURACY_REVIEW = auto()
 
 
+class Evidence(StrEnum):
+    """The review pack: what a run can keep besides, for those who check it."""
+
+    REVIEW_SAMPLES = auto()
+    VERDICT_CHECK = auto()
+    ACCEPTANCE_FLAGS = auto()
+    STATUS_FREQUENCIES = auto()
+    DELAY_BUCKETS_BY_DAY = auto()
+    SENT_STATUS_REPORT = auto()
+    DUPLICATE_ID_FREQUENCIES = auto()
+
+
+Weekly = Dataset | Evidence
+
+
 class ControlStore:
-    """The datasets, partitioned by week ending, beside the current control table and its backup."""
+    """The datasets by week ending, beside the current control table, its backup and the latest delay report."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
@@ -35,21 +51,29 @@ class ControlStore:
         self.current = VersionedTable(spark, f"{self.output_dir}/current")
         self.backup = VersionedTable(spark, f"{self.output_dir}/backup")
 
-    def path(self, dataset: Dataset) -> str:
+    def path(self, dataset: Weekly) -> str:
         """The folder of a dataset."""
         return f"{self.output_dir}/{dataset}"
 
-    def replace(self, dataset: Dataset, week_ending: date, rows: DataFrame) -> DataFrame:
+    def replace(self, dataset: Weekly, week_ending: date, rows: DataFrame) -> DataFrame:
         """Replace one week of a dataset and return it as read back."""
         _log.info("Writing %s for the week ending %s", dataset, week_ending)
         return replace_week(rows, self.path(dataset), week_ending)
 
-    def week(self, dataset: Dataset, week_ending: date) -> DataFrame:
+    def replace_delay_report(self, buckets: DataFrame) -> DataFrame:
+        """Replace the latest delay report, whichever week it was of, and return it as read back."""
+        return replace_table(buckets.coalesce(1).sortWithinPartitions("alert_time"), f"{self.output_dir}/delay_report")
+
+    def holds(self, dataset: Weekly, week_ending: date) -> bool:
+        """Whether a week of a dataset has been written."""
+        return paths.exists(self.spark, week_path(self.path(dataset), week_ending))
+
+    def week(self, dataset: Weekly, week_ending: date) -> DataFrame:
         """One stored week of a dataset, with ``week_ending``. The other weeks are not even listed."""
         table = self.path(dataset)
         return self.spark.read.option("basePath", table).parquet(week_path(table, week_ending))
 
-    def history(self, dataset: Dataset) -> DataFrame:
+    def history(self, dataset: Weekly) -> DataFrame:
         """All stored weeks of a dataset, with ``week_ending``."""
         return self.spark.read.parquet(self.path(dataset))
 

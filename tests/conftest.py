@@ -30,7 +30,8 @@ def spark():
 def strained_spark(spark):
     """A session that treats small data like large: keys are hot from 20 rows, and no join is broadcast unasked.
 
-    Its time zone is far from UTC and half an hour off, and ANSI mode is off; neither may change a result.
+    Its time zone is far from UTC and half an hour off, ANSI mode is off, and overwrites spare the partitions
+    that they don't touch. None of this may change a result.
     """
     return session_with(
         spark,
@@ -41,6 +42,7 @@ def strained_spark(spark):
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.ansi.enabled": "false",
+            "spark.sql.sources.partitionOverwriteMode": "dynamic",
         },
     )
 

@@ -14,12 +14,13 @@ from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
 from alertctl.jobs.weekly import initial_control_run, run_control
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.controls.tables import completeness_control
+from alertctl.plans.delivery.delays import delay_bucket_report
 from alertctl.plans.delivery.ledger import delivery_ledger
 from alertctl.plans.preferences.history import read_saves
-from alertctl.sinks.store import ControlStore, Dataset
+from alertctl.sinks.store import ControlStore, Dataset, Evidence
 from alertctl.sources.feeds import read_feed, typed_days
 from alertctl.sources.tables import ENVELOPE, EVENT_FEEDS, read_table, table_path
-from tests.builders import DAY, as_arrow, decision, message
+from tests.builders import DAY, as_arrow, decision, message, write_tables
 from tests.comparison import assert_same, run_sql
 
 STATEMENT_OF = {
@@ -67,11 +68,36 @@ def test_the_initial_run_makes_no_backup_and_happens_once(spark, tiny_data, tmp_
     run = replace(DEFAULT_RUN, regulatory_name="Rule 1", report_name="Weekly")
     table = initial_control_run(spark, tiny_data, run, str(tmp_path))
     assert table.select("regulatory_name", "report_name").distinct().collect() == [("Rule 1", "Weekly")]
-    assert {folder.name for folder in tmp_path.iterdir()} == {"current", *Dataset}
+    assert {folder.name for folder in tmp_path.iterdir()} == {"current", "delay_report", *Dataset}
     with pytest.raises(FileExistsError):
         initial_control_run(spark, tiny_data, run, str(tmp_path))
 
 
+def test_a_review_pack_holds_the_published_rows_whatever_lands_during_the_run(spark, awkward_data, tmp_path):
+    data_dir = str(shutil.copytree(awkward_data, tmp_path / "lake"))
+
+    class StoreThatSeesTheFeedsChange(ControlStore):
+        def replace(self, dataset, week_ending, rows):
+            write_tables(tmp_path / "lake", decision_feed=[decision(1)])
+            return super().replace(dataset, week_ending, rows)
+
+    store = StoreThatSeesTheFeedsChange(spark, str(tmp_path / "out"))
+    store.promote(spark.range(1))
+    run_control(spark, data_dir, DEFAULT_RUN, store, with_review=True)
+    for table in Evidence:
+        only = "where scope = 'sample'" if table is Evidence.STATUS_FREQUENCIES else ""
+        expected = run_sql(complete(f"select * from {table} {only}"), awkward_data)
+        assert_same(store.week(table, DEFAULT_RUN.week_end).drop("week_ending"), expected)
+
+
+def test_another_weeks_delay_report_replaces_the_latest_and_keeps_the_weekly_copy(spark, tiny_data, tmp_path):
+    for run in (DEFAULT_RUN.weeks_earlier(1), DEFAULT_RUN):
+        delay_bucket_report(spark, tiny_data, run, str(tmp_path))
+    expected = run_sql(sql_for("delay_bucket_report"), tiny_data).sort_by("alert_time")
+    assert pq.read_table(tmp_path / "delay_report").to_pylist() == expected.to_pylist()
+    assert len(list(tmp_path.glob("delay_buckets/week_ending=*"))) == 2
+
+
 def test_a_backfilled_week_is_rerun_without_touching_the_others(spark, tiny_data, awkward_data, tmp_path):
     store = ControlStore(spark, str(tmp_path))
     backfill_history(spark, tiny_data, date(2024, 10, 31), DEFAULT_RUN, store)

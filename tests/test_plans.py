@@ -2,12 +2,17 @@
 
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
 
 import pytest
 
 from alertctl.catalog import reports
+from alertctl.jobs.backfill import ParsedWeeks
+from alertctl.period import DEFAULT_RUN
+from alertctl.plans.controls.findings import Findings
 from alertctl.sinks.keyed import KeyedTable
+from alertctl.sinks.store import Dataset
 from alertctl.sources.tables import PARSING_TASKS_SETTING
 from alertctl.streaming import DecisionIngest
 from tests.sessions import session_with
@@ -114,3 +119,16 @@ def test_the_ingest_looks_only_at_the_range_of_a_batchs_ids(shuffling_spark, tmp
         ingest.ids.commit(batch, shuffling_spark.range(batch * 100, batch * 100 + 100).toDF("event_id"))
     plan = explained(ingest.stored_ids(shuffling_spark.range(190, 300).toDF("event_id")))
     assert plan.count("GreaterThanOrEqual(event_id,190)") == 2 and shuffled_scans(plan) == 0
+
+
+def test_each_detail_list_reads_only_its_own_outcomes(shuffling_spark, tiny_data):
+    datasets = Findings.compute(shuffling_spark, tiny_data, DEFAULT_RUN).datasets()
+    for name in (Dataset.TIMELINESS_FAILURES, Dataset.COMPLETENESS_FAILURES, Dataset.INBOX_ONLY):
+        assert re.search(r"PartitionFilters: .*outcome#\d+ = ", explained(datasets[name]))
+
+
+def test_a_backfilled_week_reads_only_its_own_days_of_both_feeds(shuffling_spark, tiny_data):
+    runs = DEFAULT_RUN.weekly_since(date(2024, 10, 17))
+    plan = explained(ParsedWeeks.read(shuffling_spark, tiny_data, runs).reconciled_alerts(runs[1]))
+    spans = re.findall(r"PartitionFilters: .* >= ([\d-]+).* <= ([\d-]+)", plan)
+    assert sorted(spans) == [("2024-10-14", "2024-10-23"), ("2024-10-15", "2024-10-21")]

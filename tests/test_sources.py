@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from alertctl.catalog import reports
 from alertctl.plans.controls.tables import timeliness_control
 from alertctl.plans.feeds.extracts import extract_week_inbox, parse_inbox_feed
 from alertctl.plans.feeds.validation import feed_validation
@@ -47,6 +48,16 @@ def test_the_typed_inbox_replaces_an_earlier_table(spark, tiny_data, awkward_dat
     assert list(tmp_path.glob("inbox_messages/partition_date=*"))
 
 
+@pytest.mark.parametrize(
+    "name", ["parse_inbox_feed", "reconcile_outcome_split", "feed_validation", "removed_duplicates"]
+)
+def test_a_rerun_on_no_input_leaves_no_old_row(strained_spark, awkward_data, empty_data, tmp_path, name):
+    reports()[name](strained_spark, awkward_data, output_dir=str(tmp_path))
+    old_files = set(tmp_path.rglob("*.parquet"))
+    reports()[name](strained_spark, empty_data, output_dir=str(tmp_path))
+    assert old_files and not old_files & set(tmp_path.rglob("*.parquet"))
+
+
 def test_damaged_envelopes_are_quarantined_unchanged_and_once_per_run(spark, tmp_path):
     # The cut-off and overlong payloads are made up for the test.
     damaged = [envelope(2, '{"alertType":"BAL'), decision(3, alertAmount="n/a")]
