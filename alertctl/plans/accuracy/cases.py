@@ -1,6 +1,6 @@
 """Judging decisions against the client's preference and the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertctl.functions.account_rules import ELIGIBILITY, deposit_status_label
@@ -22,10 +22,14 @@ def _judged(decisions: DataFrame, states: DataFrame) -> DataFrame:
     """Give each decision its snapshot and its verdict; decisions on unknown holdings are dropped.
 
     The snapshot is the transaction day's or, failing that, the holding's earliest: an account opened at a
-    weekend first shows in the warehouse on Monday. A holding has at most 14 to choose from.
+    weekend first shows in the warehouse on Monday. Each snapshot knows its holding's days, at most 14, so the
+    join itself picks the one and yields no other.
     """
-    same_day = F.col("snap_dt") == F.col("transaction_date")
-    cases = first_per_key(decisions.join(states, HOLDING), [*HOLDING, "event_id"], [~same_day, "snap_dt"])
+    day, transacted = F.col("snap_dt"), F.col("transaction_date")
+    on_file = states.withColumn("days_on_file", F.collect_set(day).over(Window.partitionBy(*HOLDING)))
+    same_day = day == transacted
+    stands_in = (day == F.array_min("days_on_file")) & ~F.array_contains("days_on_file", transacted)
+    cases = decisions.join(on_file, HOLDING).where(same_day | stands_in).drop("days_on_file")
     passed = F.col("passed")
     return (
         cases.withColumns({"correct_date": yes_no(same_day), "account_status": deposit_status_label()})

@@ -3,7 +3,7 @@
 Repeated rows are removed before any window runs, so an account holds at most one row per day.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,23 +36,24 @@ def carried_balances(balances: DataFrame, first: date, last: date) -> DataFrame:
     inside the span). However long the history before the span is, only one row per account of it leaves
     each map task.
     """
-    slot = F.greatest("snap_dt", F.lit(first - timedelta(1))).alias("slot")
+    row, inside = F.struct(F.col("snap_dt").alias("observed_dt"), "bal"), F.col("snap_dt") >= first
+    known = F.array_append(F.collect_set(F.when(inside, row)), F.max(F.when(~inside, row)))
+    previous, following = (F.get("known", F.col("place") + step) for step in (-1, 1))
     observations = (
         balances.where(F.col("snap_dt") <= last)
-        .groupBy("ar_id", slot)
-        .agg(F.max("snap_dt").alias("snap_dt"), F.max_by("bal", "snap_dt").alias("bal"))
-        .withColumns(
-            {
-                "previous_bal": F.lag("bal").over(account_days()),
-                "since": F.greatest("snap_dt", F.lit(first)),
-                "until": F.coalesce(F.date_sub(F.lead("snap_dt").over(account_days()), 1), F.lit(last)),
-            }
+        .groupBy("ar_id")
+        .agg(F.sort_array(F.array_compact(known)).alias("known"))
+        .select("*", F.posexplode("known").alias("place", "row"))
+        .select(
+            "ar_id",
+            "row.*",
+            previous.bal.alias("previous_bal"),
+            F.greatest("row.observed_dt", F.lit(first)).alias("since"),
+            F.coalesce(F.date_sub(following.observed_dt, 1), F.lit(last)).alias("until"),
         )
     )
-    return (
-        observations.where(F.col("since") <= F.col("until"))
-        .withColumnRenamed("snap_dt", "observed_dt")
-        .select("ar_id", F.explode(F.sequence("since", "until")).alias("snap_dt"), "bal", "observed_dt", "previous_bal")
+    return observations.where(F.col("since") <= F.col("until")).select(
+        "ar_id", F.explode(F.sequence("since", "until")).alias("snap_dt"), "bal", "observed_dt", "previous_bal"
     )
 
 

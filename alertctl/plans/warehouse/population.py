@@ -28,24 +28,25 @@ def _account_states(snapshots: Snapshots, run: ControlRun) -> DataFrame:
     return with_zero_start(accounts.join(deposits, ACCOUNT_DAY, "left").join(balances, ACCOUNT_DAY, "left"))
 
 
-def _main_roles(snapshots: Snapshots, run: ControlRun) -> DataFrame:
-    """One relation row per client, account and day: the lowest role, so an owner outranks an agent."""
-    relations = days_of_run(snapshots.relations, run)
-    return first_per_key(relations, ["clnt_no", *ACCOUNT_DAY], [F.asc_nulls_last(name) for name in _ROLE])
+def _in_main_role(joined: DataFrame) -> DataFrame:
+    """One row per client, account and day, with its statuses: the lowest role, so an owner outranks an agent.
+
+    The rows of an account and day lie together after the join, so choosing there takes no further shuffle.
+    """
+    main = first_per_key(joined, [*ACCOUNT_DAY, "clnt_no"], [F.asc_nulls_last(name) for name in _ROLE])
+    return main.withColumns(eligibility_columns())
 
 
 def population(snapshots: Snapshots, run: ControlRun) -> DataFrame:
     """One row per client, account and day, with all warehouse columns and the four eligibility statuses."""
-    roles, states = _main_roles(snapshots, run), _account_states(snapshots, run)
-    joined = lookup_join(roles, states, ACCOUNT_DAY, like=days_of_run(snapshots.relations, run))
-    return joined.withColumns(eligibility_columns())
+    relations = days_of_run(snapshots.relations, run)
+    return _in_main_role(lookup_join(relations, _account_states(snapshots, run), ACCOUNT_DAY))
 
 
 def sampled_population(snapshots: Snapshots, sample: DataFrame, run: ControlRun) -> DataFrame:
     """The rows of ``population`` whose account and whose client each occur somewhere in ``sample``."""
     narrowed = snapshots.of_sample(sample)
-    joined = _main_roles(narrowed, run).join(_account_states(narrowed, run), ACCOUNT_DAY)
-    return joined.withColumns(eligibility_columns())
+    return _in_main_role(days_of_run(narrowed.relations, run).join(_account_states(narrowed, run), ACCOUNT_DAY))
 
 
 def account_population(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from alertctl.operators.asof import as_of_join, as_of_lookup
 from alertctl.operators.clipping import sigma_clip
+from alertctl.operators.columns import stacked
 from alertctl.operators.components import connected_components
 from alertctl.operators.percentiles import exact_percentiles
 from alertctl.operators.preceding import with_preceding
@@ -18,6 +19,9 @@ from alertctl.operators.ranges import events_in_range
 from alertctl.operators.runs import validity_periods
 from alertctl.operators.sampling import draw, lot, strata
 from alertctl.operators.skew import HOT_ROWS_SETTING, lookup_join
+from alertctl.period import DEFAULT_RUN
+from alertctl.plans.warehouse.population import population
+from alertctl.sources.snapshots import Snapshots
 from tests.brute_force import clipped, components_of
 from tests.sessions import session_with
 
@@ -91,6 +95,18 @@ def test_every_key_with_a_tasks_share_is_salted_and_no_other(wide_spark):
     assert sorted(row.key for row in spread.collect()) == list(range(10))
 
 
+@pytest.mark.parametrize("hot", ["clnt_no", "ar_id"])
+def test_the_population_spreads_a_hot_client_and_a_hot_account(wide_spark, empty_data, hot):
+    empty = Snapshots.read(wide_spark, empty_data)
+    numbers = {"clnt_no": F.col("id"), "ar_id": F.col("id"), hot: F.greatest("id", F.lit(10_000))}
+    keys = {**numbers, "ar_id": numbers["ar_id"].cast("string"), "snap_dt": F.lit(DEFAULT_RUN.week_end)}
+    links = wide_spark.range(30_000).withColumns(keys).drop("id")
+    filled = empty._replace(
+        relations=stacked([empty.relations, links]), accounts=stacked([empty.accounts, links.drop("clnt_no")])
+    )
+    assert largest_task_share(population(filled, DEFAULT_RUN)) < 0.15
+
+
 @pytest.mark.parametrize("join", [as_of_join, as_of_lookup])
 def test_as_of(any_spark, join):
     probes = [*skewed_rows(300, seed=3), ("hot", None, -1)]

@@ -47,6 +47,8 @@ def operators(plan: str) -> list[str]:
         ("timeliness_control", 3),
         ("restated_outcomes", 1),
         ("prior_balance", 2),
+        ("account_population", 5),
+        ("weekly_coverage_audit", 2),
         ("snapshot_coverage", 2),
         ("account_state_spans", 2),
     ],
