@@ -26,7 +26,8 @@ from alertctl.sinks.versioned import VersionedTable
 # A task holds up to this many sought keys in a hash table. For more, it sorts its bucket instead.
 _HASHED_KEYS = 1_000_000
 
-_WILDCARDS_OPTION = "__globPaths__"
+# The folder is marked once it is complete, and its name is no pattern.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "__globPaths__": False}
 
 
 class _Run(NamedTuple):
@@ -46,6 +47,10 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"drop table if exists {name}")
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("deleted")).drop("deleted", "bucket", "written_in")
+
+
 class KeyedTable:
     """One row per ``keys``, found by ``bucket_by``, which is some or by default all of them.
 
@@ -79,19 +84,19 @@ class KeyedTable:
 
         Only ``matching`` is shuffled, and the files of buckets that it does not touch are skipped.
         """
-        runs = self._read(self._live_runs())
+        runs = self._live_runs()
+        rows = self._scan(runs)
         if matching is not None:
             sought = matching.select(*self._bucket_by).distinct().repartition(self._buckets, *self._bucket_by)
             sizes = dict(matching.groupBy(self._bucket()).count().collect())
             sought = sought.hint("shuffle_hash" if max(sizes.values(), default=0) <= _HASHED_KEYS else "merge")
-            touched = F.col("bucket").isin(list(sizes))
-            runs = [run.where(touched).join(sought, self._bucket_by, "left_semi").select(*run.columns) for run in runs]
-        return self._newest(runs).where(~F.col("deleted")).drop("deleted")
+            touched = rows.where(F.col("bucket").isin(list(sizes)))
+            rows = touched.join(sought, self._bucket_by, "left_semi").select(*rows.columns)
+        return _present(self._newest(rows) if len(runs) > 1 else rows)
 
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that the last finished ``batch`` inserted or updated."""
-        rows = self.spark.read.parquet(paths.literal(self._folder(_Run(0, batch))))
-        return rows.where(~F.col("deleted")).drop("bucket", "deleted")
+        return _present(self._scan([_Run(0, batch)]))
 
     def commit(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Finish ``batch``, all or nothing: insert or update ``rows``, but remove the keys of ``deleted`` ones."""
@@ -103,7 +108,7 @@ class KeyedTable:
             due = [run for run in live if run.level == level]
             if len(due) < self._fold_every:
                 break
-            folded = self._newest(self._read(due))
+            folded = self._newest(self._scan(due))
             # A deletion must be remembered for as long as an older run may hold its key.
             self._write(_Run(level + 1, batch), folded.where(~F.col("deleted")) if due == live else folded)
 
@@ -119,18 +124,26 @@ class KeyedTable:
             raise FileExistsError(f"{self.path} holds something other than a keyed table.")
         return int(names[0].removeprefix("buckets=")) if names else shuffle_width(self.spark)
 
+    @cached_property
+    def _columns(self) -> str:
+        return self._layout().read().schema.toDDL()
+
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self._bucket_by), F.lit(self._buckets))
 
     def _level(self, level: int) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/buckets={self._buckets}/level={level}")
+        return VersionedTable(self.spark, f"{self.path}/buckets={self._buckets}/runs/level={level}")
+
+    def _layout(self) -> VersionedTable:
+        """A table without rows that keeps the columns, since an empty run has no files."""
+        return VersionedTable(self.spark, f"{self.path}/buckets={self._buckets}/layout")
 
     def _folder(self, run: _Run) -> str:
         return self._level(run.level).folder(run.batch)
 
     def _stored_runs(self) -> list[_Run]:
         """All complete runs, from the highest level down and then from the oldest on."""
-        names = paths.children(self.spark, f"{self.path}/buckets={self._buckets}")
+        names = paths.children(self.spark, f"{self.path}/buckets={self._buckets}/runs")
         levels = sorted((int(name.removeprefix("level=")) for name in names), reverse=True)
         return [_Run(level, batch) for level in levels for batch in self._level(level).versions()]
 
@@ -141,28 +154,26 @@ class KeyedTable:
                 live.append(run)
         return live
 
-    def _read(self, runs: list[_Run]) -> list[DataFrame]:
+    def _scan(self, runs: list[_Run]) -> DataFrame:
+        """The rows of ``runs`` as one bucketed table."""
         if not runs:
             raise FileNotFoundError(f"There is no complete table at {self.path}.")
-        columns = self.spark.read.parquet(paths.literal(self._folder(runs[-1]))).schema.toDDL()
-        layout = f"clustered by ({', '.join(self._bucket_by)}) into {self._buckets} buckets"
-
-        def bucketed(run: _Run) -> DataFrame:
-            folder = paths.qualified(self.spark, self._folder(run)).replace("\\", "\\\\").replace("'", "\\'")
-            with _table_name(self.spark) as name:
-                source = f"using parquet options ({_WILDCARDS_OPTION} false) {layout} location '{folder}'"
-                self.spark.sql(f"create table {name} ({columns}) {source}")
-                return self.spark.table(name).withColumn("version", F.lit(run.batch))
-
-        return [bucketed(run) for run in runs]
+        folders = ",".join(self._folder(run).removeprefix(f"{self.path}/") for run in runs)
+        pattern = f"{paths.literal(paths.qualified(self.spark, self.path))}{{{folders}}}"
+        quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
+        buckets = f"clustered by ({', '.join(self._bucket_by)}) into {self._buckets} buckets"
+        with _table_name(self.spark) as name:
+            self.spark.sql(f"create table {name} ({self._columns}) using parquet {buckets} location '{quoted}'")
+            return self.spark.table(name)
 
-    def _newest(self, runs: list[DataFrame]) -> DataFrame:
-        rows = first_per_key(stacked(runs), self.keys, [F.desc("version")]) if len(runs) > 1 else runs[0]
-        return rows.drop("version", "bucket")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc("written_in")])
 
     def _write(self, run: _Run, rows: DataFrame) -> None:
-        writer = rows.repartition(self._buckets, *self._bucket_by).withColumn("bucket", self._bucket()).write
-        writer = writer.bucketBy(self._buckets, *self._bucket_by).sortBy(*self.keys).option(_WILDCARDS_OPTION, "false")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked = rows.withColumns({"bucket": self._bucket(), "written_in": F.lit(run.batch).cast("bigint")})
+        if not self._layout().exists():
+            self._layout().write(marked.limit(0))
+        writer = marked.repartition(self._buckets, *self._bucket_by).write.options(**_WRITE_OPTIONS)
+        writer = writer.bucketBy(self._buckets, *self._bucket_by).sortBy(*self.keys)
         with _table_name(self.spark) as name:
             writer.saveAsTable(name, "parquet", "overwrite", path=paths.qualified(self.spark, self._folder(run)))

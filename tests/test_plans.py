@@ -111,8 +111,8 @@ def test_neither_a_lookup_nor_a_read_shuffles_a_keyed_table(shuffling_spark, tmp
         table.commit(batch, shuffling_spark.range(batch * 50, batch * 50 + 100))
     lookup, whole = explained(table.read(matching=shuffling_spark.range(70, 71))), explained(table.read())
     assert shuffled_scans(lookup) == shuffled_scans(whole) == 0
-    assert shuffled_scans(explained(table.read().repartition(2))) == 3
-    assert lookup.count("EqualTo(bucket,") == operators(lookup).count("ShuffledHashJoin") == 3
+    assert shuffled_scans(explained(table.read().repartition(2))) == 1
+    assert lookup.count("EqualTo(bucket,") == operators(lookup).count("ShuffledHashJoin") == 1
 
 
 def test_the_ingest_looks_only_at_the_range_of_a_batchs_ids(shuffling_spark, tmp_path):
@@ -120,7 +120,7 @@ def test_the_ingest_looks_only_at_the_range_of_a_batchs_ids(shuffling_spark, tmp
     for batch in range(2):
         ingest.ids.commit(batch, shuffling_spark.range(batch * 100, batch * 100 + 100).toDF("event_id"))
     plan = explained(ingest.stored_ids(shuffling_spark.range(190, 300).toDF("event_id")))
-    assert plan.count("GreaterThanOrEqual(event_id,190)") == 2 and shuffled_scans(plan) == 0
+    assert plan.count("GreaterThanOrEqual(event_id,190)") == 1 and shuffled_scans(plan) == 0
 
 
 def test_each_detail_list_reads_only_its_own_outcomes(shuffling_spark, tiny_data):

@@ -76,7 +76,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, tmp_path):
     with pytest.raises(ValueError, match="already past"):
         table.commit(5, rows)
     folded = [(1, 1), (1, 3), *((0, batch) for batch in range(5))]
-    assert table.superseded() == [f"{table.path}/buckets=8/level={level}/version={batch}" for level, batch in folded]
+    assert table.superseded() == [f"{table.path}/buckets=8/runs/level={n}/version={batch}" for n, batch in folded]
 
 
 def test_a_keyed_table_keeps_its_buckets_in_a_session_of_another_width(spark, tmp_path):
