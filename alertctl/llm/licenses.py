@@ -119,12 +119,9 @@ class LicenseScanner:
 
         found = []
         for order, pattern in enumerate(self._patterns):
-            for text, first, stop in _stretches(pattern, places_of, words):
-                pairs = align(numbers[first:stop].tolist(), pattern.words)
-                if len(pairs) >= pattern.needed and pattern.required <= {pattern.words[place] for _, place in pairs}:
-                    first, last = first + pairs[0][0], first + pairs[-1][0]
-                    missed, inserted = len(pattern.words) - len(pairs), last + 1 - first - len(pairs)
-                    found.append((missed + inserted - 2 * len(pairs), first, order, last, text, len(pairs)))
+            for text, first, last, aligned in _alignments(pattern, numbers, _stretches(pattern, places_of, words)):
+                missed, inserted = len(pattern.words) - aligned, last + 1 - first - aligned
+                found.append((missed + inserted - 2 * aligned, first, order, last, text, aligned))
 
         matches, taken = [[] for _ in texts], np.zeros(len(numbers), bool)
         for _, first, order, last, text, aligned in sorted(found):
@@ -136,10 +133,29 @@ class LicenseScanner:
         return [sorted(some, key=lambda match: match.start) for some in matches]
 
 
-def _stretches(pattern: _Pattern, places_of: list[np.ndarray], words: Words) -> Iterator[tuple[int, int, int]]:
-    """The text, first word and end of each stretch that begins with a word of ``pattern`` and could match it."""
+def _alignments(pattern: _Pattern, numbers: np.ndarray, stretches: list[list]) -> Iterator[tuple[int, int, int, int]]:
+    """The text, first and last word and number of aligned words of each match of ``pattern``.
+
+    A match that reaches its stretch's bound cannot be bettered, so the stretches that lean on it are not aligned.
+    """
+    settled = np.zeros(len(numbers), bool)
+    for bound, first, stop, text in stretches:
+        if stop - first - settled[first:stop].sum() < pattern.needed:
+            continue
+        pairs = align(numbers[first:stop].tolist(), pattern.words)
+        if len(pairs) >= pattern.needed and pattern.required <= {pattern.words[place] for _, place in pairs}:
+            first, last = first + pairs[0][0], first + pairs[-1][0]
+            settled[first : last + 1] |= len(pairs) == bound
+            yield text, first, last, len(pairs)
+
+
+def _stretches(pattern: _Pattern, places_of: list[np.ndarray], words: Words) -> list[list]:
+    """The stretches that begin with a word of ``pattern`` and could match it, the most promising first.
+
+    Each is given by the most words that could align, its first word, its end and its text.
+    """
     if not all(len(places_of[word]) for word in pattern.required):
-        return iter(())
+        return []
     counts = Counter(pattern.words)
     starts = np.sort(np.concatenate([places_of[word] for word in counts]))
     length = int(_STRETCH * len(pattern.words))
@@ -155,7 +171,8 @@ def _stretches(pattern: _Pattern, places_of: list[np.ndarray], words: Words) ->
         spare -= np.maximum(counts[word] - held, 0)
         possible = (spare >= 0) & (held >= (word in pattern.required))
         texts, starts, stops, spare = texts[possible], starts[possible], stops[possible], spare[possible]
-    return zip(texts.tolist(), starts.tolist(), stops.tolist())
+    best_first = np.lexsort((starts, np.isin(starts, places_of[pattern.words[0]]), spare))[::-1]
+    return np.column_stack([pattern.needed + spare, starts, stops, texts])[best_first].tolist()
 
 
 def scan_licenses(

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from alertctl.llm import licenses
 from alertctl.llm.license_templates import PERMISSIVE, TEMPLATES, Template
 from alertctl.llm.licenses import LicenseScanner, align, scan_licenses
 from alertctl.llm.queries import document_licenses
@@ -74,6 +75,14 @@ def test_near_misses_are_not_reported(scanner, text):
     assert scanner.scan([text]) == [[]]
 
 
+def test_a_long_template_is_aligned_once_per_copy(monkeypatch):
+    terms, calls = prose(1, 5000), []
+    monkeypatch.setattr(licenses, "align", lambda *sides: calls.append(sides) or align(*sides))
+    text = f"{prose(2, 3000)} {terms} {terms} {prose(3, 3000)}"
+    [matches] = LicenseScanner([Template("made-up", PERMISSIVE, terms)], 0.95).scan([text])
+    assert [match.coverage for match in matches] == [1, 1] and len(calls) == 2
+
+
 def test_a_notice_does_not_run_on_into_the_next_text(scanner):
     assert scanner.scan(["All rights", "reserved"]) == [[], []]
 
