@@ -2,6 +2,7 @@
 
 A text is cut into blocks of 16 words, and every two neighbouring blocks form a passage. So any 17 words in a row
 lie within one passage, and since a passage's term counts are the sum of its blocks', each word is touched once.
+A term counts once per block, so a word repeated over and over cannot drown out its neighbours.
 
 The TF-IDF matrix A of all passages is never stored. Each task multiplies its rows by a random matrix and back, the
 partial products are added up, and the right singular vectors follow from that one sketch of A'A (Tropp,
@@ -21,7 +22,7 @@ from alertctl.llm.words import Words, bounds_of, owners, split_words
 BLOCK_WORDS = 16
 TERM_BITS = 18
 
-# The term that fills a text's last block. It has no weight.
+# The term that fills up a block. It has no weight.
 _NO_TERM = 1 << TERM_BITS
 
 _OVERSAMPLING = 16
@@ -43,12 +44,16 @@ class Passages(NamedTuple):
     stops: np.ndarray
 
     def sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
-        """A sorted row of terms for each passage, and how often each has come before in its row."""
+        """A sorted row of terms for each passage, and whether each is the second of its kind there."""
         terms = np.hstack([self.blocks[self.first_blocks], self.blocks[self.first_blocks + 1]])
         terms.sort(axis=1)
-        places = np.arange(2 * BLOCK_WORDS, dtype=np.int8)
-        is_new = np.diff(terms, axis=1, prepend=np.int32(-1)) != 0
-        return terms, places - np.maximum.accumulate(is_new * places, axis=1)
+        return terms, _repeats(terms)
+
+
+def _repeats(rows: np.ndarray) -> np.ndarray:
+    repeats = np.zeros(rows.shape, bool)
+    repeats[:, 1:] = rows[:, 1:] == rows[:, :-1]
+    return repeats
 
 
 def split_passages(texts: Sequence[str]) -> Passages:
@@ -60,20 +65,22 @@ def split_passages(texts: Sequence[str]) -> Passages:
     cells = np.full(block_bounds[-1] * BLOCK_WORDS, _NO_TERM, np.int32)
     shifts = block_bounds[:-1] * BLOCK_WORDS - words.bounds[:-1]
     cells[np.arange(len(words.hashes)) + np.repeat(shifts, lengths)] = words.hashes >> (64 - TERM_BITS)
+    blocks = np.sort(cells.reshape(-1, BLOCK_WORDS), axis=1)
+    blocks[_repeats(blocks)] = _NO_TERM
     bounds = bounds_of(counts)
     owner = owners(bounds)
     first_blocks = np.arange(len(owner)) + (block_bounds - bounds)[owner]
     starts = first_blocks * BLOCK_WORDS - shifts[owner]
     stops = np.minimum(starts + 2 * BLOCK_WORDS, words.bounds[owner + 1])
-    return Passages(words, cells.reshape(-1, BLOCK_WORDS), first_blocks, owner, starts, stops)
+    return Passages(words, blocks, first_blocks, owner, starts, stops)
 
 
 def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
     """Each term's weight: the logarithm of one over the smoothed share of all passages that hold it."""
 
     def add(counts: np.ndarray, texts: pa.Array) -> None:
-        terms, seen = split_passages(texts.to_pylist()).sorted_terms()
-        counts[:-1] += np.bincount(terms[seen == 0], minlength=_NO_TERM + 1)
+        terms, again = split_passages(texts.to_pylist()).sorted_terms()
+        counts[:-1] += np.bincount(terms[~again], minlength=_NO_TERM + 1)
         counts[-1] += len(terms)
 
     counts = summed(docs, text, (_NO_TERM + 2,), add)
@@ -86,10 +93,10 @@ class TermMatrix:
     """The unit-length TF-IDF rows of some passages, with columns for the terms of one ``Vocabulary`` only."""
 
     def __init__(self, passages: Passages, vocabulary: "Vocabulary") -> None:
-        terms, seen = passages.sorted_terms()
+        terms, again = passages.sorted_terms()
         weights = vocabulary.weights.take(terms)
-        # The first n odd numbers add up to n squared, the share of a term that occurs n times.
-        self.scales = 1 / np.sqrt(np.einsum("ij,ij->i", weights * (2 * seen + 1), weights))[:, None]
+        # A term in both blocks adds four times its squared weight: one for the first, and three for the second.
+        self.scales = 1 / np.sqrt(np.einsum("ij,ij->i", np.where(again, 3 * weights, weights), weights))[:, None]
         self.column_weights = vocabulary.weights[vocabulary.terms][:, None]
         self._cells = vocabulary.columns.take(passages.blocks)
         self._first_blocks = passages.first_blocks

@@ -81,6 +81,12 @@ def test_copies_are_found_at_any_place_among_more_items_than_dimensions(spark, b
     assert found == {item_id: [item_id] for item_id in range(500)}
 
 
+def test_a_repeated_word_does_not_hide_a_copy(spark):
+    item = prose(1, 15)
+    docs = documents(spark, [*(f"{'spam ' * before}{item}{' spam' * 60}" for before in range(32, 48)), *BACKGROUND])
+    assert leaked_items(find_leaks(docs, spark.createDataFrame([(1, item, None)], ITEMS))) == dict.fromkeys(range(16), [1])
+
+
 def test_paraphrases_need_their_order_and_loose_ones_the_answer(spark):
     question, answer = prose(1, 30), "forty two zorks"
     close, loose = reworded(question, {0, 1, 2, 4, 5, 7, 8}), reworded(question, {0, 1, 4, 5, 8})
