@@ -6,12 +6,11 @@
 3. A candidate must hold enough of the benchmark passage's words in order: their longest common subsequence.
    A looser paraphrase counts if the item's answer stands nearby.
 
-The corpus is never shuffled. The benchmark travels to it in blocks of bounded size.
+The benchmark travels to the corpus in blocks of bounded size. With one block, the corpus is never shuffled.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -19,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from alertctl.llm.latent import (
     BLOCK_WORDS,
@@ -32,6 +30,8 @@ from alertctl.llm.latent import (
 )
 from alertctl.llm.tasks import annotated, unused_name, valid_text
 from alertctl.llm.words import split_words
+from alertctl.operators.columns import stacked
+from alertctl.scratch import materialize_as_table
 
 # The words in common may be spread over this many times the benchmark passage's length.
 _STRETCH = 1.5
@@ -65,7 +65,8 @@ class Leak(NamedTuple):
     start: int
 
 
-_LEAKS = pa.list_(pa.struct(zip(Leak._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int64()))))
+_LEAK = pa.struct(zip(Leak._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int64())))
+_LEAKS = pa.schema({"leaks": pa.list_(_LEAK)})
 
 
 def common_subsequence(pattern: Sequence, words: Sequence) -> int:
@@ -185,17 +186,23 @@ def find_leaks(
     give no rows. A column called ``leaks`` is replaced, and all others are kept.
     """
     weights = inverse_frequencies(docs, text)
-    so_far, more = unused_name(docs, "_leaks"), unused_name(docs, "_more")
-    searched = docs.withColumn(so_far, F.array().cast(from_arrow_type(_LEAKS)))
-    for items in _blocks(benchmark, answer, block_bytes):
-        search = partial(_search, BenchmarkIndex(items, docs, text, weights, rank), rules)
-        searched = annotated(searched, text, pa.schema({more: _LEAKS}), search)
-        searched = searched.withColumn(so_far, F.concat(so_far, more)).drop(more)
-    return searched.withColumn("leaks", F.sort_array(so_far)).drop(so_far)
-
-
-def _search(index: BenchmarkIndex, rules: LeakRules, texts: pa.Array) -> list:
-    return [index.leaks(texts.to_pylist(), rules)]
+    indexes = (BenchmarkIndex(items, docs, text, weights, rank) for items in _blocks(benchmark, answer, block_bytes))
+
+    def searched_for(index: BenchmarkIndex | None) -> DataFrame:
+        def search(texts: pa.Array) -> list:
+            return [index.leaks(texts.to_pylist(), rules) if index else [[]] * len(texts)]
+
+        return annotated(docs, text, _LEAKS, search)
+
+    # No task may hold several blocks, so all but the first are searched on their own and leave only their finds.
+    searched, digest = searched_for(next(indexes, None)), F.sha2(valid_text(text), 256)
+    found = digest.alias("digest"), F.explode("leaks").alias("leak")
+    if further := [materialize_as_table(searched_for(index).select(*found)) for index in indexes]:
+        key, more = unused_name(docs, "_digest"), unused_name(docs, "_more")
+        finds = materialize_as_table(stacked(further).groupBy("digest").agg(F.collect_set("leak")).toDF(key, more))
+        together = F.coalesce(F.concat("leaks", more), "leaks")
+        searched = searched.join(finds, digest == F.col(key), "left").withColumn("leaks", together).drop(key, more)
+    return searched.withColumn("leaks", F.sort_array("leaks"))
 
 
 def _blocks(benchmark: DataFrame, answer: str | None, block_bytes: int) -> Iterator[list[Row]]:

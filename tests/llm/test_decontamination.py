@@ -84,7 +84,8 @@ def test_copies_are_found_at_any_place_among_more_items_than_dimensions(spark, b
 def test_a_repeated_word_does_not_hide_a_copy(spark):
     item = prose(1, 15)
     docs = documents(spark, [*(f"{'spam ' * before}{item}{' spam' * 60}" for before in range(32, 48)), *BACKGROUND])
-    assert leaked_items(find_leaks(docs, spark.createDataFrame([(1, item, None)], ITEMS))) == dict.fromkeys(range(16), [1])
+    found = leaked_items(find_leaks(docs, spark.createDataFrame([(1, item, None)], ITEMS)))
+    assert found == dict.fromkeys(range(16), [1])
 
 
 def test_paraphrases_need_their_order_and_loose_ones_the_answer(spark):
@@ -113,13 +114,15 @@ def test_the_corpus_search_agrees_with_a_plain_search(spark, small_data):
     assert "Exchange" not in physical_plan(result)
 
 
-def test_odd_rows_and_odd_items(any_spark):
+@pytest.mark.parametrize("block_bytes", [1 << 21, 6000])
+def test_odd_rows_and_odd_items(strained_spark, block_bytes):
     short, usual, long = "quark zebra fjord waltz", prose(1, 25), prose(2, 3000)
     items = [(1, short, None), (2, usual, ""), (2, usual, ""), (None, long, None), (4, None, "x"), (5, "?!", None)]
     excerpt = " ".join(long.split()[1000:1040])
     texts = [planted(short), *[f"{prose(3, 100_000)} {usual}"] * 2, planted(f"{usual} {excerpt}"), *ODD_TEXTS]
-    docs = with_clashes(documents(any_spark, texts), "leaks", "_leaks", "_more")
-    result = find_leaks(docs, with_clashes(any_spark.createDataFrame(items, ITEMS)), answer="answer")
+    docs = with_clashes(documents(strained_spark, texts), "leaks", "digest", "_digest", "_more")
+    benchmark = with_clashes(strained_spark.createDataFrame(items, ITEMS))
+    result = find_leaks(docs, benchmark, answer="answer", block_bytes=block_bytes)
     assert result.columns == docs.columns
     assert leaked_items(result) == {0: [1], 1: [2], 2: [2], 3: [None, 2]}
 
