@@ -31,6 +31,7 @@ from alertctl.llm.words import (
     scrambled,
 )
 from alertctl.operators.ranking import first_per_key
+from alertctl.scratch import materialize_as_table
 
 FEATURE_BITS = 20
 
@@ -131,14 +132,16 @@ def fit_quality_model(
     text: str = "text",
     grade: str = "grade",
     max_ratings: int = 16_000,
+    max_values: int = 12_000_000,
     penalty: float = 0.001,
 ) -> QualityModel:
     """Learn from the numeric ``grade`` that ``ratings`` give to some of ``docs``; higher is better.
 
-    Of the ratings whose documents are present, the ``max_ratings`` with the smallest hashes are used. Executors
-    turn their whole texts into features, and only those reach the driver, which minimises the negative
-    log-likelihood plus ``penalty`` times half the squared weights. Each weight is measured against its feature's
-    relevance to the grades, so a few telling words are not drowned by the many that differ by chance.
+    Of the ratings whose documents are present, those with the smallest hashes are used: at most ``max_ratings``,
+    and no more than have ``max_values`` feature values in all. Executors turn their whole texts into features,
+    and only those reach the driver. It minimises the negative log-likelihood plus ``penalty`` times half the
+    squared weights. Each weight is measured against its feature's relevance to the grades, so a few telling
+    words are not drowned by the many that differ by chance.
 
     Ratings with a null id or grade are ignored, and a repeated one counts once. A document may have several
     grades. Of documents that share an id one is used, and a null text is empty. With one grade the model always
@@ -147,15 +150,18 @@ def fit_quality_model(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     given = ratings.select(F.col(id_column).alias("id"), F.col(grade).cast("double").alias("grade")).dropna()
     present = given.distinct().join(texts.select("id").distinct(), "id")
-    sample = present.orderBy(F.xxhash64("id", "grade"), "id", "grade").limit(max_ratings)
+    sample = present.withColumn("ticket", F.xxhash64("id", "grade")).orderBy("ticket").limit(max_ratings)
 
     def as_lists(some: pa.Array) -> list[pa.ListArray]:
         buckets, values, bounds = _features(some.to_pylist())
         return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items) for items in (buckets, values)]
 
     described = annotated(texts.join(F.broadcast(sample), "id"), "text", _FEATURES, as_lists).drop("text")
-    examples = first_per_key(described, ["id", "grade"], [F.hash("buckets", "values")]).toArrow()
-    examples = examples.sort_by([("id", "ascending"), ("grade", "ascending")])
+    described = materialize_as_table(first_per_key(described, ["ticket"], [F.hash("buckets", "values")]))
+    sizes = described.select("ticket", F.size("values").alias("size")).toArrow().sort_by("ticket")
+    surplus = sizes["ticket"].to_numpy()[np.cumsum(sizes["size"]) > max_values]
+    examples = (described.where(F.col("ticket") < int(surplus[0])) if len(surplus) else described).toArrow()
+    examples = examples.sort_by("ticket")
     buckets, values = (examples[name].combine_chunks() for name in _FEATURES.names)
     matrix = _Features(buckets.flatten().to_numpy(), values.flatten().to_numpy(), bounds_of(buckets.value_lengths()))
     return _fit(matrix, examples["grade"].to_numpy(), penalty)

@@ -45,6 +45,12 @@ def test_five_grades_are_learned_in_order_whatever_the_partitioning(spark):
     assert all(row.keep == (row.tail_probability >= 0.5) for row in unseen)
 
 
+def test_the_sample_keeps_within_its_number_of_feature_values(spark):
+    docs = documents(spark, [f"word{doc_id}" for doc_id in range(40)])
+    ratings = spark.createDataFrame([(doc_id, float(doc_id)) for doc_id in range(40)], RATINGS)
+    assert len(fit_quality_model(docs, ratings, max_values=3 * 7 + 2).grades) == 7
+
+
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, medium_data):
     docs, labels = (read_corpus_table(spark, medium_data, name) for name in ("documents", "labels"))
     graded = graded_by_labels(docs, labels.where("doc_id % 4 != 0")).join(labels.where("doc_id % 4 = 0"), "doc_id")
@@ -62,8 +68,9 @@ def test_every_document_is_graded(spark, tiny_data):
 def test_odd_rows_and_odd_ratings(any_spark):
     texts = [*ODD_TEXTS, *(spoiled(seed, 1 + 4 * (seed % 2)) for seed in range(40)), *[prose(1, 100_000)] * 2]
     docs = with_clashes(documents(any_spark, texts, doc_id=range(-len(ODD_TEXTS), 42)), "keep", "grade", "values")
-    ratings = [*((seed, float(seed % 2)) for seed in range(40)), (0, 0.0), (None, 7.0), (3, None), (999, 8.0), (-11, 0.0)]
-    model = fit_quality_model(docs.union(docs.limit(15)), with_clashes(any_spark.createDataFrame(ratings, RATINGS), "text"))
+    odd_ratings = [(0, 0.0), (None, 7.0), (3, None), (999, 8.0), (-11, 0.0)]
+    ratings = any_spark.createDataFrame([(seed, float(seed % 2)) for seed in range(40)] + odd_ratings, RATINGS)
+    model = fit_quality_model(docs.union(docs.limit(15)), with_clashes(ratings, "text"))
     rows = by_id(grade_documents(docs, model, min_grade=1))
     assert model.grades.tolist() == [0, 1]
     assert [(row.expected_grade, row.tail_probability, row.keep) for row in rows[:3]] == [(None, None, False)] * 3
