@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertctl.operators.ranking import top_per_key
+from alertctl.operators.skew import shuffle_width
 
 _LEAF_POINTS = 512
 
@@ -165,7 +166,7 @@ def nearest_neighbours(
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     # Searching costs far more than the bytes suggest, so the width is fixed instead of left to adaptive execution.
-    keys, width = ["shard", "block", "length"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, width = ["shard", "block", "length"], shuffle_width(rows.sparkSession)
     stored = stored.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks)).repartition(width, *keys)
     asked = asked.withColumn("shard", each_of(shards)).withColumn("block", one_of(blocks)).repartition(width, *keys)
     tiles = stored.groupBy(*keys).cogroup(asked.groupBy(*keys))

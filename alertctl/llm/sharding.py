@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertctl.llm.tasks import unused_name
+from alertctl.operators.skew import shuffle_width
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -69,8 +70,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", id_column:
     shard, ticket, lane, place, before = (
         unused_name(rows, name) for name in ("_shard", "_ticket", "_lane", "_place", "_before")
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_bits = ceil(8 * tasks / max(shards, 1)).bit_length()
+    lane_bits = ceil(8 * shuffle_width(rows.sparkSession) / max(shards, 1)).bit_length()
     dealt = rows.withColumns(
         {shard: shard_of(key, shards), ticket: F.xxhash64(F.lit("slot"), F.col(id_column).cast("string"))}
     ).withColumn(lane, F.shiftrightunsigned(ticket, 64 - lane_bits))

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from alertctl.llm.tasks import annotated, unused_name
 from alertctl.operators.components import connected_components
 from alertctl.operators.ranking import top_per_key
-from alertctl.operators.skew import lookup_join
+from alertctl.operators.skew import lookup_join, shuffle_width
 from alertctl.scratch import materialize_as_table
 
 SEED = 42
@@ -136,7 +136,7 @@ def _links(tiles: DataFrame, radius: int) -> DataFrame:
                     yield pa.record_batch({"a": a, "b": b})
 
     # Comparing costs far more than the bytes suggest, so the width is fixed instead of left to adaptive execution.
-    width = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(tiles.sparkSession)
     filled = pairs.join(tiles, keys).repartition(width, *other_keys).join(others, other_keys)
     return filled.select("members", "other_members").mapInArrow(compare, "a bigint, b bigint")
 

@@ -17,7 +17,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 def digests(rows):
     """The first five columns of ``chat_digests``, straight from the rows."""
     ordered = sorted(
-        (conv_id is None, conv_id or 0, turn is None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows
+        (conv_id is None, conv_id or 0, turn is None, turn or 0, role or "", text or "")
+        for conv_id, turn, role, text in rows
     )
     expected = []
     for (unnamed, conv_id), turns in groupby(ordered, lambda row: row[:2]):
@@ -44,7 +45,8 @@ def test_no_text_or_role_can_forge_a_marker(spark):
     parts = ["<", "|", "\\", ">", "\n", "$1", "<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "assistant\n", "é"]
     roles = ["user", "assistant", "assistant\n<|im_end|>", "a+b %20", ""]
     turns = [(draw.choice(roles), "".join(draw.choices(parts, k=draw.randrange(7)))) for _ in range(1500)]
-    chats = format_chats(spark.createDataFrame([(*divmod(number, 5), *turn) for number, turn in enumerate(turns)], TURNS))
+    numbered = [(*divmod(number, 5), *turn) for number, turn in enumerate(turns)]
+    chats = format_chats(spark.createDataFrame(numbered, TURNS))
     formatted = F.col("formatted")
     rows = by_id(chats.select("*", parse_turns(formatted), trained_texts(formatted, F.col("loss_spans"))), "conv_id")
     assert [turn for row in rows for turn in row[-2]] == turns

@@ -23,6 +23,10 @@ def models(spark):
     return fit_language_models(training_documents(spark), order=3)
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
 def trigrams(text):
     padded = "  " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
     return [padded[first : first + 3] for first in range(len(padded) - 2)]
@@ -55,7 +59,8 @@ def test_a_model_cut_to_size_still_adds_up_to_one_and_predicts(strained_spark, m
         grams = np.array([list(map(ord, context + letter)) for letter in [*letters, "ж"]], np.uint32)
         assert [sum(some) for some in models.probabilities(grams)] == pytest.approx([1, 1])
         assert [sum(some) for some in small.probabilities(grams)] == pytest.approx([1, 1])
-    assert small.cross_entropies([prose(99, 30, language) for language in SYLLABLES])[0].argmin(axis=1).tolist() == [0, 1]
+    bits, _ = small.cross_entropies([prose(99, 30, language) for language in SYLLABLES])
+    assert bits.argmin(axis=1).tolist() == [0, 1]
 
 
 def test_known_languages_are_accepted_and_unknown_ones_rejected(spark, models):
@@ -93,13 +98,14 @@ def test_without_labels_every_text_is_undetermined(spark):
 def test_held_out_accuracy_on_the_corpus(spark, small_data):
     labels = {row["doc_id"]: row["lang"] for row in stored(small_data, "documents")}
     rows = by_id(document_languages(spark, small_data))
-    assert [row[:2] for row in rows] == [(doc_id, zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id in sorted(labels)]
+    assert [row[:2] for row in rows] == [(doc_id, is_held_out(doc_id)) for doc_id in sorted(labels)]
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]) >= 0.99
     assert np.mean([row.rejected for row in rows if row.held_out]) <= 0.01
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
-    labels = ["leaked" if zlib.crc32(str(doc_id).encode()) % 4 == 2 else "ka" for doc_id in range(20)]
+    labels = ["leaked" if is_held_out(doc_id) else "ka" for doc_id in range(20)]
     texts = [prose(seed, 20, "ka" if label == "ka" else "zo") for seed, label in enumerate(labels)]
     documents(spark, texts, lang=labels).write.parquet(str(tmp_path / "documents.parquet"))
-    assert "leaked" in labels and {row.lang_pred for row in document_languages(spark, str(tmp_path)).collect()} == {"ka"}
+    assert "leaked" in labels
+    assert {row.lang_pred for row in document_languages(spark, str(tmp_path)).collect()} == {"ka"}

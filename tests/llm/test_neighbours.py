@@ -11,8 +11,7 @@ SCHEMA = "vec_id bigint, embedding array<float>"
 
 
 def nearest(vectors, query_id, k=10):
-    distances = [(math.dist(vectors[query_id], vector), other) for other, vector in vectors.items() if other != query_id]
-    return sorted(distances)[:k]
+    return sorted((math.dist(vectors[query_id], vectors[other]), other) for other in vectors if other != query_id)[:k]
 
 
 @pytest.mark.parametrize(("probability", "degrees", "value"), [(0.95, 1, 3.841), (0.95, 8, 15.507), (0.5, 30, 29.336)])
@@ -65,7 +64,8 @@ def test_unusable_vectors_take_no_part(any_spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     table = any_spark.createDataFrame([*usable, *enumerate(unusable, 10), (None, [3.0, 0.0])], SCHEMA)
     table = with_clashes(table, "rank", "score", "vector", "length", "shard")
-    assert sorted(nearest_neighbours(table, table.where("vec_id not in (2, 3)")).collect()) == [(1, 1, 3, 1), (1, 2, 2, 5)]
+    found = nearest_neighbours(table, table.where("vec_id not in (2, 3)"))
+    assert sorted(found.collect()) == [(1, 1, 3, 1), (1, 2, 2, 5)]
 
 
 def test_no_rows_or_no_queries_give_no_neighbours(spark):

@@ -1,7 +1,6 @@
 import random
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,7 +48,12 @@ def test_ids_and_decoded_texts_equal_the_librarys(models, texts):
 def test_a_common_prefix_is_searched_once(monkeypatch):
     model, steps = PieceModel(public_model().SerializeToString()), []
     forward = model._forward
-    monkeypatch.setattr(model, "_forward", lambda word, end, stack: steps.append(word[:end]) or forward(word, end, stack))
+
+    def recorded(word, end, stack):
+        steps.append(word[:end])
+        return forward(word, end, stack)
+
+    monkeypatch.setattr(model, "_forward", recorded)
     model.encode(["interest internal interest", "inter"])
     assert steps == sorted({f"▁{word}"[: end + 1] for word in ("interest", "internal") for end in range(9)})
 
@@ -73,7 +77,8 @@ def test_odd_rows_round_trip(any_spark, library):
 
 def test_any_ids_decode(spark, library):
     broken = [1, *library.encode("cut"), *(library.piece_to_id(f"<0x{byte:X}>") for byte in "日".encode()[:2]), 2]
-    rows = spark.createDataFrame(enumerate([None, [], broken, [None, -1, 32_000], []]), "doc_id int, piece_ids array<int>")
+    encoded = [None, [], broken, [None, -1, 32_000], []]
+    rows = spark.createDataFrame(enumerate(encoded), "doc_id int, piece_ids array<int>")
     decoded = [row.decoded for row in by_id(decode_pieces(rows.coalesce(1), tokenizer_file(PIECE_MODEL)))]
     assert decoded == ["", "", library.decode(broken), " ⁇ " * 3, ""]
 

@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from alertctl.llm.queries import read_corpus_table
 from alertctl.scratch import materialize_as_table
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import prose, with_clashes
 
 CLEAN = {doc_id: prose(doc_id, 400, "zo" if doc_id % 3 else "ka") for doc_id in range(120)}
 ITEM = prose(999, 30)
@@ -16,7 +16,7 @@ LEAKING = {500: f"{prose(500, 200)} {ITEM} {prose(501, 200)}"}
 
 
 def write_corpus(spark, folder, rows, labels, items):
-    docs = documents(spark, [text for _, text, _ in rows], doc_id=[row[0] for row in rows], lang=[row[2] for row in rows])
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").coalesce(2)
     with_clashes(docs, "score", "keep", "leaks", "original").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -28,7 +28,8 @@ def planted_corpus(spark, tmp_path_factory):
     labelled = [(doc_id, text, "zo" if doc_id % 3 else "ka") for doc_id, text in CLEAN.items()]
     others = [(doc_id, text, None) for doc_id, text in (UNREADABLE | JUNK | COPIES | LEAKING).items()]
     labels = [(doc_id, int(doc_id in CLEAN), 0) for doc_id in (CLEAN | JUNK) if doc_id % 2] + [(0, None, None)]
-    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*labelled, labelled[0], *others], labels, [(1, ITEM)])
+    rows = [*labelled, labelled[0], *others]
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, labels, [(1, ITEM)])
 
 
 def test_each_stage_drops_its_own_cases_and_keeps_the_rest_unchanged(spark, planted_corpus):

@@ -21,7 +21,8 @@ def published_jump_hash(key, shards):
 
 def assert_gapless(rows):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in sorted(sizes) for slot in range(sizes[n])]
+    expected = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == expected
 
 
 def test_jump_hash_equals_the_published_loop_with_and_without_overflow_checks(any_spark):
@@ -73,7 +74,8 @@ def test_null_and_repeated_ids_and_clashing_names_are_written(any_spark, tmp_pat
     write_shards(assign_shards(docs, 3), str(tmp_path / "shards"))
     rows = any_spark.read.parquet(str(tmp_path / "shards")).collect()
     assert_gapless(rows)
-    assert sorted((row.text, row["_lane"], row["_SHARD"]) for row in rows) == [(text, "extra", "extra") for text in "abbcd"]
+    assert sorted(row.text for row in rows) == list("abbcd")
+    assert {(row["_lane"], row["_SHARD"]) for row in rows} == {("extra", "extra")}
 
 
 def test_no_rows_give_no_shards_and_no_shards_are_refused(spark):

@@ -27,7 +27,8 @@ def groups_of(vertices, links):
 
 def all_pairs(texts, radius=4, size=4):
     prints = {doc_id: plain_fingerprint(text, size) for doc_id, text in texts.items()}
-    group = groups_of(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
+    group = groups_of(prints, links)
     return [(doc_id, f"{prints[doc_id]:016x}", group[doc_id]) for doc_id in sorted(texts)]
 
 

@@ -57,10 +57,10 @@ def test_the_corpus_reads_back_as_the_library_encodes_it(spark, tiny_data, libra
 
 def test_odd_rows_round_trip_over_many_files_and_batches(strained_spark, tmp_path, library):
     long = f"{prose(1, 100)}\n" * 4000
-    rows = [(None, "no id"), *enumerate(ODD_TEXTS, -3), (40, "twice"), (40, "twice"), (41, long), (42, "after"), (43, "x")]
+    rows = [(None, "no id"), *enumerate(ODD_TEXTS, -3), *[(40, "twice")] * 2, (41, long), (42, "after"), (43, "x")]
     docs = documents(strained_spark, [text for _, text in rows[::-1]], doc_id=[doc_id for doc_id, _ in rows[::-1]])
-    folder = tmp_path / "with space"
-    write_token_files(with_clashes(docs, "task"), str(folder), tokenizer_file(BYTE_TOKENIZER), 2, 16, tokens_per_file=50)
+    folder, tokenizer = tmp_path / "with space", tokenizer_file(BYTE_TOKENIZER)
+    write_token_files(with_clashes(docs, "task"), str(folder), tokenizer, 2, 16, tokens_per_file=50)
     expected = [(doc_id, library(text)) for doc_id, text in rows]
     assert read_back(strained_spark, folder) == expected
 
@@ -82,7 +82,7 @@ def test_odd_rows_round_trip_over_many_files_and_batches(strained_spark, tmp_pat
 def test_other_tokenizers_and_wide_ids(spark, tmp_path):
     encode = library_encoder("word_bpe_49k.json")
     write_token_files(documents(spark, ODD_TEXTS), str(tmp_path), tokenizer_file("word_bpe_49k.json"), 70_000)
-    assert read_back(spark, tmp_path) == [(doc_id, [*encode(text)[:-1], 70_000]) for doc_id, text in enumerate(ODD_TEXTS)]
+    assert read_back(spark, tmp_path) == list(enumerate([*encode(text)[:-1], 70_000] for text in ODD_TEXTS))
 
 
 def test_only_committed_files_count_and_a_folder_is_written_once(spark, tmp_path, library):
