@@ -1,5 +1,6 @@
 with landed as (
-    select 'decision_feed' as feed, partition_date from decision_feed join run_period on partition_date > period_start - 7
+    select 'decision_feed' as feed, partition_date
+    from decision_feed join run_period on partition_date > period_start - 7
     union all select 'inbox_feed', partition_date from inbox_feed join run_period on partition_date > period_start - 7
     union all select 'preference_load', partition_date from preference_load where partition_date = date '2022-03-24'
 ), taken as (

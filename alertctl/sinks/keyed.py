@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl import paths
-from alertctl.operators.columns import stacked
 from alertctl.operators.ranking import first_per_key
 from alertctl.operators.skew import shuffle_width
 from alertctl.sinks.versioned import VersionedTable

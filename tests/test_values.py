@@ -113,7 +113,8 @@ def test_local_midnight_moves_with_daylight_saving(any_spark, centre, summer_off
     }
     expected = {at: day for day, at in midnights.items()}
     expected |= {at - timedelta(microseconds=1): day - timedelta(1) for day, at in midnights.items()}
-    assert_maps(any_spark, lambda at: dates.local_date(at, F.lit(centre).cast("string"), Rules()), expected, "timestamp")
+    code = F.lit(centre).cast("string")
+    assert_maps(any_spark, lambda at: dates.local_date(at, code, Rules()), expected, "timestamp")
 
 
 def test_delays_count_second_boundaries(spark):

@@ -99,15 +99,17 @@ def test_late_rows_restate_outcomes(report):
 
 
 def test_recovery_looks_seven_days_ahead_at_the_alerts_own_threshold(report):
-    feeds = alerts((0, {}), (0, {}), (1801, {"thresholdAmount": "200"}), (None, {"thresholdAmount": "201"}), (0, holder(9)))
+    late, lost = (1801, {"thresholdAmount": "200"}), (None, {"thresholdAmount": "201"})
+    feeds = alerts((0, {}), (0, {}), late, lost, (0, holder(9)))
     closings = {-1: 999, 0: 50, 1: None, 2: 100, 5: -1, 7: 200, 8: 999}
     found = report("recovery_after_alert", **feeds, balance_daily=[balance(day(n), bal) for n, bal in closings.items()])
     assert found == [("decision_only", None, 1, 1), ("late", 7, 1, 1), ("met_time", 2, 2, 2), ("met_time", None, 1, 0)]
 
 
 def test_an_outage_crosses_midnight_but_not_a_quiet_or_half_good_hour(report):
-    hours = {"10-31T23": [None, 4000, 5], "11-01T00": [None, None], "11-01T02": [None, None], "11-01T03": [None, None, 1, 1]}
-    timed = [(delay, {"transactionTimestamp": f"2024-{hour}:30:00Z"}) for hour, delays in hours.items() for delay in delays]
+    lost = [None, None]
+    delays = {"10-31T23": [None, 4000, 5], "11-01T00": lost, "11-01T02": lost, "11-01T03": [*lost, 1, 1]}
+    timed = [(delay, {"transactionTimestamp": f"2024-{hour}:30:00Z"}) for hour in delays for delay in delays[hour]]
     at = [datetime(2024, 11, 1, tzinfo=UTC) + timedelta(hours=hour) for hour in (-1, 1, 2, 3)]
     assert report("outage_episodes", **alerts(*timed)) == [("O", *at[:2], 2, 5, 4, 4000), ("O", *at[2:], 1, 2, 2, None)]
 
@@ -144,7 +146,8 @@ def test_the_estimate_weighs_a_sample_and_equals_a_census(report):
 
 def test_a_messages_account_overrides_the_sampled_decisions_even_if_null(report):
     messages = [*[message(7, "d1", accountId="42")] * 2, message(8, "d1", accountId=None), message(9, None)]
-    found = report("sample_with_inbox", decision_feed=[decision(1, **holder(1)), decision(2, decisionId=None)], inbox_feed=messages)
+    decisions = [decision(1, **holder(1)), decision(2, decisionId=None)]
+    found = report("sample_with_inbox", decision_feed=decisions, inbox_feed=messages)
     expected = [(1, 7, "42", "42"), (1, 7, "42", "42"), (1, 8, None, None), (2, None, ACCOUNT, "1234567")]
     assert [(row[0], row[3], *row[-2:]) for row in found] == expected
 
@@ -158,7 +161,8 @@ def test_sampled_clients_and_accounts_are_looked_up_independently(report):
 def test_the_last_decision_of_a_local_day_is_the_latest_with_the_smallest_id(report):
     evening = {"transactionTimestamp": "2024-11-01T03:59:59Z"}
     feed = [decision(1), decision(2, decisionId=None, **evening), decision(3, decisionId="b", **evening)]
-    feed += [decision(4, decisionId="a", **evening, **SUPPRESSED), decision(5, transactionTimestamp="2024-11-01T04:00:00Z")]
+    feed += [decision(4, decisionId="a", **evening, **SUPPRESSED)]
+    feed += [decision(5, transactionTimestamp="2024-11-01T04:00:00Z")]
     found = report("last_decision_per_day", decision_feed=feed, holidays=[holiday(day(-1), "F")] * 2)
     assert [(row[0], row[3], *row[-2:]) for row in found] == [(4, DAY, True, MONDAY), (5, day(1), False, MONDAY)]
 
