@@ -9,7 +9,7 @@ taken, so that each of the three groups has unit length and a text's length says
 """
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,6 +42,8 @@ _LEAST_RELEVANT, _HALF_RELEVANT = 3, 50
 
 # A well-fitted text adds about this much to the curvature of the loss. It guides the search, not its goal.
 _CURVATURE = 0.01
+
+_TEXTS_PER_BLOCK = 250
 _MOST_STEPS = 200
 _REMEMBERED_STEPS = 10
 
@@ -60,6 +62,14 @@ class _Features(NamedTuple):
         products = np.append(self.values * weights.take(self.buckets), 0)
         return np.where(np.diff(self.bounds) > 0, np.add.reduceat(products, self.bounds[:-1]), 0)
 
+    def transposed_times(self, factors: np.ndarray, size: int) -> np.ndarray:
+        return np.bincount(self.buckets, np.repeat(factors, np.diff(self.bounds)) * self.values, size)
+
+    def narrowed(self, columns: np.ndarray) -> "_Features":
+        """The matrix with each bucket in its new column, or gone if that is negative."""
+        cells = np.flatnonzero(columns[self.buckets] >= 0)
+        return _Features(columns[self.buckets[cells]], self.values[cells], np.searchsorted(cells, self.bounds))
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -132,7 +142,7 @@ def fit_quality_model(
     text: str = "text",
     grade: str = "grade",
     max_ratings: int = 16_000,
-    max_values: int = 12_000_000,
+    max_values: int = 10_000_000,
     penalty: float = 0.001,
 ) -> QualityModel:
     """Learn from the numeric ``grade`` that ``ratings`` give to some of ``docs``; higher is better.
@@ -160,22 +170,26 @@ def fit_quality_model(
     described = materialize_as_table(first_per_key(described, ["ticket"], [F.hash("buckets", "values")]))
     sizes = described.select("ticket", F.size("values").alias("size")).toArrow().sort_by("ticket")
     surplus = sizes["ticket"].to_numpy()[np.cumsum(sizes["size"]) > max_values]
-    examples = (described.where(F.col("ticket") < int(surplus[0])) if len(surplus) else described).toArrow()
-    examples = examples.sort_by("ticket")
-    buckets, values = (examples[name].combine_chunks() for name in _FEATURES.names)
-    matrix = _Features(buckets.flatten().to_numpy(), values.flatten().to_numpy(), bounds_of(buckets.value_lengths()))
-    return _fit(matrix, examples["grade"].to_numpy(), penalty)
+    within_bounds = described.where(F.col("ticket") < int(surplus[0])) if len(surplus) else described
+    return _fit(within_bounds.orderBy("grade", "ticket").toArrow(), penalty)
+
+
+def _blocks(examples: pa.Table) -> Iterator[_Features]:
+    """The features of a few ``examples`` at a time, which keeps all temporary arrays small."""
+    for first in range(0, len(examples), _TEXTS_PER_BLOCK):
+        buckets, values = (examples[name].slice(first, _TEXTS_PER_BLOCK).combine_chunks() for name in _FEATURES.names)
+        yield _Features(buckets.flatten().to_numpy(), values.flatten().to_numpy(), bounds_of(buckets.value_lengths()))
 
 
-def _fit(matrix: _Features, given: np.ndarray, penalty: float) -> QualityModel:
-    grades, level = np.unique(given, return_inverse=True)
+def _fit(examples: pa.Table, penalty: float) -> QualityModel:
+    """The model of ``examples``, which come in the order of their grades."""
+    grades, level, sizes = np.unique(examples["grade"].to_numpy(), return_inverse=True, return_counts=True)
     weights, cuts = np.zeros(1 << FEATURE_BITS, np.float32), max(0, len(grades) - 1)
     if not cuts:
         return QualityModel(grades, np.empty(0), weights)
-    used, means, variances, relevance = _telling_features(matrix, level)
-    cells = np.flatnonzero(used[matrix.buckets])
-    columns = (np.cumsum(used) - 1)[matrix.buckets[cells]]
-    matrix = _Features(columns, matrix.values[cells], np.searchsorted(cells, matrix.bounds))
+    used, means, variances, relevance = _telling_features(examples, sizes)
+    columns = np.where(used, np.cumsum(used) - 1, -1)
+    blocks = [block.narrowed(columns) for block in _blocks(examples)]
     penalties = penalty / relevance**2
     # The search is much shorter if the features are centred and a step in any weight has about the same effect.
     units = np.sqrt(len(level) / (len(level) * variances + penalties / _CURVATURE))
@@ -186,11 +200,11 @@ def _fit(matrix: _Features, given: np.ndarray, penalty: float) -> QualityModel:
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         shared = parameters[cuts:] * units
-        scores = matrix.times(shared) - means @ shared
+        scores = np.concatenate([block.times(shared) for block in blocks]) - means @ shared
         loss, by_score, by_threshold = ordinal_loss(scores, thresholds_of(parameters), level)
-        pulls = np.repeat(by_score, np.diff(matrix.bounds))
-        pulls *= matrix.values
-        by_weight = np.bincount(matrix.buckets, pulls, len(shared)) - means * by_score.sum() + penalties * shared
+        by_weight = penalties * shared - means * by_score.sum()
+        for block, first in zip(blocks, range(0, len(level), _TEXTS_PER_BLOCK)):
+            by_weight += block.transposed_times(by_score[first : first + _TEXTS_PER_BLOCK], len(shared))
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(parameters[1:cuts]))
         return loss + penalties @ shared**2 / 2, np.concatenate([by_gap, by_weight * units])
 
@@ -199,24 +213,24 @@ def _fit(matrix: _Features, given: np.ndarray, penalty: float) -> QualityModel:
     return QualityModel(grades, thresholds_of(best) + means @ weights[used], weights)
 
 
-def _telling_features(matrix: _Features, level: np.ndarray) -> tuple[np.ndarray, ...]:
+def _telling_features(examples: pa.Table, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Which features differ between the grades, and their means, variances and relevance from 0 to 1.
 
     This rests on the between-grades sum of squares without each text's product with itself, so a word that
     only one text has counts for nothing.
     """
-    size = 1 << FEATURE_BITS
-    cell_levels = np.repeat(level.astype(np.int32), np.diff(matrix.bounds))
-    between, sums, squares = np.zeros((3, size))
-    for number, texts in enumerate(np.bincount(level)):
-        buckets, values = matrix.buckets[cell_levels == number], matrix.values[cell_levels == number].astype(float)
-        grade_sums, grade_squares = np.bincount(buckets, values, size), np.bincount(buckets, values**2, size)
+    between, sums, squares = np.zeros((3, 1 << FEATURE_BITS))
+    for first, texts in zip(bounds_of(sizes), sizes):
+        grade_sums, grade_squares = np.zeros((2, 1 << FEATURE_BITS))
+        for buckets, values, _ in _blocks(examples.slice(first, texts)):
+            np.add.at(grade_sums, buckets, values.astype(float))
+            np.add.at(grade_squares, buckets, np.square(values, dtype=float))
         between += (grade_sums**2 - grade_squares) / max(texts - 1, 1)
         sums += grade_sums
         squares += grade_squares
-    between -= (sums**2 - squares) / (len(level) - 1)
-    means = sums / len(level)
-    variances = squares / len(level) - means**2
+    between -= (sums**2 - squares) / (len(examples) - 1)
+    means = sums / len(examples)
+    variances = squares / len(examples) - means**2
     used = between > np.maximum(_LEAST_RELEVANT * variances, 1e-12)
     between, variances = between[used], variances[used]
     return used, means[used], variances, between / (between + _HALF_RELEVANT * variances)
