@@ -4,80 +4,36 @@ Vectors are projected on a few Gaussian directions and indexed by a kd-tree. A q
 their projected distances and verifies their true ones. The squared ratio of the two is chi-square distributed,
 so the search can stop once a vector nearer than the current k-th would, with the given confidence, have come up.
 
-Rows are dealt to shards by a hash of their ids, so copies of one vector spread like any others. Each task
-indexes one shard and searches it for one block of queries. A shard's k-th distance is never below the overall
-one, so each true neighbour is found with at least the given confidence, however many shards there are.
+The tree's top levels deal every row to a cell. A crowded cell, such as one with many copies of a vector, is split
+into shards by a hash of the ids, and a task builds the rest of the tree over one shard. A query first searches a
+shard of its own cell. That bounds its k-th distance, and it goes on only to the cells that the test cannot rule out.
 """
 
-import heapq
 from collections.abc import Iterator
 from math import exp, inf, lgamma, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertctl.llm.kdtree import Cells, KdTree, squared_lengths
+from alertctl.llm.words import bounds_of
 from alertctl.operators.ranking import top_per_key
 from alertctl.operators.skew import shuffle_width
+from alertctl.scratch import materialize_as_table
 
-_LEAF_POINTS = 512
+# These bound the sample that the top levels are fitted on, and the broadcast tables with a row for each cell.
+_MOST_LEVELS = 15
+_SAMPLED_PER_CELL = 32
 
-# Equal vectors may be projected with different rounding; this much relative error is allowed for.
-_ROUNDING = 1e-20
-
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_VISITS_AT_ONCE = 1 << 19
 
+# Equal vectors may be projected or measured with different rounding; this much relative error is allowed for.
+_ROUNDING = 1e-10
 
-class KdTree:
-    """A balanced kd-tree. Node ``n`` has the children ``2n`` and ``2n + 1``, and covers a run of ``order``."""
-
-    def __init__(self, points: np.ndarray, leaf_points: int = _LEAF_POINTS) -> None:
-        self._leaves = 1 << (max(len(points) - 1, 0) // leaf_points).bit_length()
-        self._low, self._high = np.empty((2, 2 * self._leaves, points.shape[1]))
-        self._runs = [slice(0), slice(0, len(points))]
-        self.order = np.arange(len(points))
-        for node in range(1, 2 * self._leaves):
-            run = self._runs[node]
-            inside = points[self.order[run]]
-            self._low[node], self._high[node] = inside.min(axis=0, initial=inf), inside.max(axis=0, initial=-inf)
-            if node < self._leaves:
-                widest, half = np.argmax(self._high[node] - self._low[node]), len(inside) // 2
-                self.order[run] = self.order[run][np.argpartition(inside[:, widest], half)]
-                self._runs += [slice(run.start, run.start + half), slice(run.start + half, run.stop)]
-        self._points = points[self.order]
-
-    def nearest_first(self, centre: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Squared distances from ``centre`` and the points' numbers, ascending, in batches that grow.
-
-        Leaves are opened best first. A point is handed out once no unopened box could hold a nearer one.
-        """
-        boxes, opened = [(0.0, 1)], 0
-        distances, numbers = [], []
-        while boxes:
-            _, node = heapq.heappop(boxes)
-            if node < self._leaves:
-                pair = slice(2 * node, 2 * node + 2)
-                gaps = np.minimum(np.maximum(centre, self._low[pair]), self._high[pair]) - centre
-                for child, distance in enumerate(_squared_lengths(gaps).tolist(), 2 * node):
-                    heapq.heappush(boxes, (distance, child))
-                continue
-            distances.append(_squared_lengths(self._points[self._runs[node]] - centre))
-            numbers.append(self.order[self._runs[node]])
-            opened += 1
-            if opened.bit_count() == 1 or not boxes:
-                distance, number = np.concatenate(distances), np.concatenate(numbers)
-                waits = distance > (boxes[0][0] if boxes else inf)
-                ready = np.flatnonzero(~waits)
-                ready = ready[np.argsort(distance[ready])]
-                distances, numbers = [distance[waits]], [number[waits]]
-                for first in range(0, len(ready), _LEAF_POINTS):
-                    some = ready[first : first + _LEAF_POINTS]
-                    yield distance[some], number[some]
-
-
-def _squared_lengths(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -94,101 +50,189 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-class ProjectedIndex:
-    """The vectors of one shard, with a kd-tree over their projections."""
+def project(vectors: np.ndarray, projections: int, seed: int) -> np.ndarray:
+    """``vectors`` on standard normal directions that the ``seed`` fixes. Unlike BLAS, this rounds all rows alike."""
+    directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
+    return np.einsum("ij,jk->ik", vectors, directions)
+
+
+def _reach(points: np.ndarray, kth: np.ndarray | float, quantile: float) -> np.ndarray:
+    """The stopping test: the squared projected distance beyond which no vector within ``kth`` is expected."""
+    return quantile * kth**2 + _ROUNDING**2 * np.square(points).sum(axis=-1)
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> None:
-        self._ids, self._vectors = ids, vectors
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
-        self._tree = KdTree(vectors @ self._directions)
+
+class ShardIndex:
+    """The vectors of one shard, with a kd-tree over their projected ``points``."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, points: np.ndarray) -> None:
+        self._ids, self._vectors, self._tree = ids, vectors, KdTree(points)
         self.verified = 0
 
-    def search(self, own_id: int, query: np.ndarray, k: int, stretch: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the ``k`` nearest found. ``stretch`` is the chi-square quantile to stop at."""
-        centre = query @ self._directions
-        ids, squares, kth = self._ids[:0], np.empty(0), inf
-        slack = _ROUNDING * (query @ query)
-        for projected, numbers in self._tree.nearest_first(centre):
-            due = numbers[: np.searchsorted(projected, stretch * kth + slack, "right")]
+    def search(
+        self, own_id: int, query: np.ndarray, point: np.ndarray, kth: float, k: int, quantile: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and distances of the ``k`` nearest found that are no further away than ``kth``."""
+        ids, distances, reach = self._ids[:0], np.empty(0), _reach(point, kth, quantile)
+        for projected, numbers in self._tree.nearest_first(point):
+            due = numbers[: np.searchsorted(projected, reach, "right")]
             differences = self._vectors.take(due, axis=0)
             differences -= query
-            true = _squared_lengths(differences)
+            true = np.sqrt(squared_lengths(differences))
             self.verified += len(due)
             if (near := (true <= kth) & (self._ids[due] != own_id)).any():
-                ids, squares = np.append(ids, self._ids[due[near]]), np.append(squares, true[near])
-                best = np.lexsort((ids, np.sqrt(squares)))[:k]
-                ids, squares = ids[best], squares[best]
-                kth = squares.max() if len(ids) == k else inf
+                ids, distances = np.append(ids, self._ids[due[near]]), np.append(distances, true[near])
+                best = np.lexsort((ids, distances))[:k]
+                ids, distances = ids[best], distances[best]
+                if len(ids) == k:
+                    kth, reach = distances[-1], _reach(point, distances[-1], quantile)
             if len(due) < len(numbers):
                 break
-        return ids, np.sqrt(squares)
-
-
-def nearest_neighbours(
-    rows: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    confidence: float = 0.97,
-    projections: int = 8,
-    id_column: str = "vec_id",
-    vector: str = "embedding",
-    block_values: int = 1 << 20,
-    seed: int = 0,
-) -> DataFrame:
-    """The ``k`` nearest ``rows`` found for each of ``queries``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
-
-    ``score`` is the Euclidean distance of the original vectors in double precision, and ties go to the smaller id.
-    A query meets all vectors of its length except those with its own id; if fewer than ``k``, it gets them all.
-    A shard or block holds about ``block_values`` numbers.
+        return ids, distances
+
+
+class VectorIndex:
+    """All of ``rows``, projected and dealt to shards of about ``block_values`` numbers, for any number of searches.
 
     Rows without an integer id take no part, nor do vectors that are null, empty or zero or have a null or
-    non-finite component. A repeated row counts once. Other columns are ignored, and no rows give no rows.
+    non-finite component. A repeated row counts once, and other columns are ignored. The same holds for queries.
     """
-    if k < 1 or projections < 1 or not 0 < confidence < 1:
-        raise ValueError("k and projections must be positive, and confidence must lie between 0 and 1.")
-    stretch = chi_square_quantile(confidence, projections)
-    stored, asked = _usable(rows, id_column, vector), _usable(queries, id_column, vector)
-    shards, blocks = _parts(stored, block_values), _parts(asked, block_values)
-
-    def search(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        index = ProjectedIndex(*_as_arrays(shard), projections, seed + key[0].as_py())
-        query_ids, vectors = _as_arrays(block)
-        ids, scores = zip(*(index.search(own_id, query, k, stretch) for own_id, query in zip(query_ids, vectors)))
-        askers = np.repeat(query_ids, list(map(len, ids)))
-        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    # Searching costs far more than the bytes suggest, so the width is fixed instead of left to adaptive execution.
-    keys, width = ["shard", "block", "length"], shuffle_width(rows.sparkSession)
-    stored = stored.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks)).repartition(width, *keys)
-    asked = asked.withColumn("shard", each_of(shards)).withColumn("block", one_of(blocks)).repartition(width, *keys)
-    tiles = stored.groupBy(*keys).cogroup(asked.groupBy(*keys))
-    found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    nearest = top_per_key(found, ["query_id"], ["score", "vec_id"], k, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
-    named = rows.select(F.col(id_column).try_cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    finite = F.forall("vector", lambda value: F.abs(value) < inf)
-    usable = F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0)
-    return named.where(usable).withColumn("length", F.size("vector"))
-
-
-def _parts(vectors: DataFrame, block_values: int) -> int:
-    return (vectors.agg(F.sum("length")).first()[0] or 0) // block_values + 1
-
-
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of the distinct ``rows``, in an order that does not depend on how they arrived."""
-    vectors = rows["vector"].combine_chunks().flatten().cast(pa.float64()).to_numpy().reshape(len(rows), -1)
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        id_column: str = "vec_id",
+        vector: str = "embedding",
+        projections: int = 8,
+        block_values: int = 1 << 20,
+        seed: int = 0,
+    ) -> None:
+        if projections < 1:
+            raise ValueError("At least one projection is needed.")
+        self._columns, self._projection, self._block_values = (id_column, vector), (projections, seed), block_values
+        stored = self._projected(rows)
+        count, values = stored.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+        levels = min((values // block_values).bit_length(), _MOST_LEVELS)
+        one_in = max(1, count // (_SAMPLED_PER_CELL << levels))
+        sample = stored.where(F.xxhash64("id", "vector") % one_in == 0).select("point").distinct().toArrow()
+        self._cells = Cells(np.unique(_matrix(sample["point"], projections), axis=0), levels)
+        celled = stored.withColumn("cell", self._home())
+        shards = F.ceil(F.sum("length") / block_values).alias("shards")
+        self._shards = F.broadcast(materialize_as_table(celled.groupBy("cell").agg(shards)))
+        self._rows = celled.join(self._shards, "cell").withColumn("shard", _one_of("shards"))
+
+    def search(self, queries: DataFrame, k: int = 10, confidence: float = 0.97) -> DataFrame:
+        """The ``k`` nearest rows found for each of ``queries``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+
+        ``score`` is the Euclidean distance of the original vectors in double precision, and ties go to the smaller
+        id. A query meets the vectors of its length except those with its own id; if fewer than ``k``, it gets
+        them all. Each true neighbour is found with at least the probability ``confidence``. No rows give no rows.
+        """
+        if k < 1 or not 0 < confidence < 1:
+            raise ValueError("k must be positive, and the confidence must lie between 0 and 1.")
+        quantile = chi_square_quantile(confidence, self._projection[0])
+        asked = self._projected(queries).withColumn("home", self._home())
+        at_home = asked.withColumns({"cell": F.col("home"), "kth": F.lit(inf)}).join(self._shards, "cell")
+        first = materialize_as_table(self._visit(at_home.withColumn("shard", _one_of("shards")), k, quantile))
+
+        kth = F.when(F.count("*") >= k, F.max("score") * (1 + _ROUNDING)).alias("kth")
+        bounded = asked.join(first.groupBy(F.col("query_id").alias("id")).agg(kth), "id", "left").fillna({"kth": inf})
+        elsewhere = (
+            materialize_as_table(bounded.withColumn("cells", self._within_reach(quantile)))
+            .withColumn("cell", F.explode("cells"))
+            .join(self._shards, "cell")
+            .withColumn("shard", _each_of("shards"))
+            .where((F.col("cell") != F.col("home")) | (F.col("shard") != _one_of("shards")))
+        )
+        found = first.union(self._visit(elsewhere, k, quantile))
+        nearest = top_per_key(found, ["query_id"], ["score", "vec_id"], k, "rank")
+        return nearest.select("query_id", "rank", "vec_id", "score")
+
+    def _projected(self, rows: DataFrame) -> DataFrame:
+        """The usable ``rows``, stored as ``id``, ``vector``, ``length`` and ``point``."""
+        (id_column, vector), (projections, seed) = self._columns, self._projection
+
+        @F.arrow_udf("array<double>")
+        def point(vectors: pa.Array) -> pa.Array:
+            lengths, points = vectors.value_lengths().to_numpy(), np.empty((len(vectors), projections))
+            for length in np.unique(lengths):
+                alike = lengths == length
+                points[alike] = project(_matrix(vectors.filter(alike), length), projections, seed)
+            return pa.FixedSizeListArray.from_arrays(points.ravel(), projections).cast(pa.list_(pa.float64()))
+
+        named = rows.select(F.col(id_column).try_cast("bigint").alias("id"), F.col(vector).alias("vector"))
+        finite = F.forall("vector", lambda value: F.abs(value) < inf)
+        usable = named.where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
+        return materialize_as_table(usable.withColumns({"length": F.size("vector"), "point": point("vector")}))
+
+    def _home(self) -> Column:
+        cells, projections = self._cells, self._projection[0]
+
+        @F.arrow_udf("bigint")
+        def home(points: pa.Array) -> pa.Array:
+            return pa.array(cells.home(_matrix(points, projections)))
+
+        return home("point")
+
+    def _within_reach(self, quantile: float) -> Column:
+        cells, projections, step = self._cells, self._projection[0], _VISITS_AT_ONCE // self._cells.count
+
+        def lists(points: np.ndarray, kth: np.ndarray) -> pa.Array:
+            numbers, found = cells.near(points, _reach(points, kth, quantile))
+            offsets = pa.array(bounds_of(np.bincount(numbers)), pa.int32())
+            return pa.ListArray.from_arrays(offsets, found[np.argsort(numbers, kind="stable")])
+
+        @F.arrow_udf("array<bigint>")
+        def within_reach(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for points, kth in batches:
+                for first in range(0, len(points), step):
+                    yield lists(_matrix(points.slice(first, step), projections), kth.slice(first, step).to_numpy())
+
+        return within_reach("point", "kth")
+
+    def _visit(self, visits: DataFrame, k: int, quantile: float) -> DataFrame:
+        """What the queries find in the shards that they visit. A much visited shard serves them in blocks."""
+        projections = self._projection[0]
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard) or not len(block):
+                return _FOUND.empty_table()
+            index, block = ShardIndex(*_as_arrays(_distinct(shard), projections)), _distinct(block)
+            queries = zip(*_as_arrays(block, projections), block["kth"].to_numpy())
+            ids, scores = zip(*(index.search(*query, k, quantile) for query in queries))
+            askers = np.repeat(block["id"].to_numpy(), list(map(len, ids)))
+            return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+
+        keys, carried = ["cell", "shard", "block", "length"], ["id", "vector", "point"]
+        needed = F.ceil(F.sum(F.col("length") / F.col("shards")) / self._block_values).alias("blocks")
+        blocks = F.broadcast(materialize_as_table(visits.groupBy("cell").agg(needed)))
+        stored = self._rows.join(blocks, "cell").withColumn("block", _each_of("blocks")).select(*keys, *carried)
+        asked = visits.join(blocks, "cell").withColumn("block", _one_of("blocks")).select(*keys, *carried, "kth")
+        # Searching costs far more than the bytes suggest, so the width is fixed instead of left to adaptive execution.
+        width = shuffle_width(visits.sparkSession)
+        stored, asked = (side.repartition(width, *keys).groupBy(*keys) for side in (stored, asked))
+        return stored.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+
+
+def _one_of(parts: str) -> Column:
+    """The part, of as many as that column says, that a row's id falls in."""
+    return F.pmod(F.xxhash64("id", F.lit(parts)), parts)
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    return pc.list_flatten(lists).cast(pa.float64()).to_numpy().reshape(-1, length)
+
+
+def _as_arrays(rows: pa.Table, projections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    vectors = _matrix(rows["vector"], rows["length"][0].as_py())
+    return rows["id"].to_numpy(), vectors, _matrix(rows["point"], projections)
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    """``rows`` without repeats, in an order that does not depend on how they arrived."""
+    vectors = _matrix(rows["vector"], rows["length"][0].as_py())
     records = np.column_stack([rows["id"].to_numpy(), vectors.view(np.int64)])
-    _, distinct = np.unique(records.view(f"V{records[0].nbytes}"), return_index=True)
-    return records[distinct, 0], vectors[distinct]
+    return rows.take(np.unique(records.view(f"V{records[0].nbytes}"), return_index=True)[1])

@@ -12,7 +12,7 @@ from alertctl.llm.decontamination import find_leaks
 from alertctl.llm.encoding import tokenizer_file
 from alertctl.llm.language import fit_language_models, identify_language
 from alertctl.llm.licenses import scan_licenses
-from alertctl.llm.neighbours import nearest_neighbours
+from alertctl.llm.neighbours import VectorIndex
 from alertctl.llm.pieces import encode_pieces
 from alertctl.llm.quality import fit_quality_model, grade_documents
 from alertctl.llm.sharding import assign_shards, shard_of
@@ -41,7 +41,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is a multiple of 100."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+    return VectorIndex(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
 
 
 def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

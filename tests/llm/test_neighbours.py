@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from alertctl.llm.neighbours import KdTree, ProjectedIndex, chi_square_quantile, nearest_neighbours
+from alertctl.llm.kdtree import Cells, KdTree
+from alertctl.llm.neighbours import ShardIndex, VectorIndex, chi_square_quantile, project
 from alertctl.llm.queries import embedding_neighbours
 from tests.llm.corpus import stored, with_clashes
 
@@ -27,12 +28,23 @@ def test_the_tree_hands_out_every_point_nearest_first(size):
     assert distances.tolist() == np.square(points[numbers] - 0.5).sum(axis=1).tolist() == sorted(distances)
 
 
+def test_cells_within_reach_hold_every_point_within_reach_and_spare_most_others():
+    points = np.random.default_rng(0).normal(size=(3000, 3))
+    cells = Cells(points[:1000], levels=6)
+    numbers, near = cells.near(points[:50], np.full(50, 0.1))
+    for number, point in enumerate(points[:50]):
+        assert set(cells.home(points[np.square(points - point).sum(axis=1) <= 0.1])) <= set(near[numbers == number])
+    assert len(near) < 0.15 * 50 * cells.count
+    assert np.bincount(cells.home(points)).max() < 2 * len(points) / cells.count
+
+
 def test_the_search_stops_early_on_clustered_vectors():
     draw = np.random.default_rng(0)
     vectors = np.repeat(draw.normal(size=(200, 48)), 40, axis=0) + draw.normal(scale=0.1, size=(8000, 48))
-    index, hits = ProjectedIndex(np.arange(8000), vectors, projections=8, seed=1), 0
+    points = project(vectors, projections=8, seed=1)
+    index, hits = ShardIndex(np.arange(8000), vectors, points), 0
     for query in range(0, 8000, 160):
-        ids, _ = index.search(query, vectors[query], 10, chi_square_quantile(0.97, 8))
+        ids, _ = index.search(query, vectors[query], points[query], math.inf, 10, chi_square_quantile(0.97, 8))
         hits += len(set(ids) & set(np.argsort(np.linalg.norm(vectors - vectors[query], axis=1))[1:11]))
     assert hits >= 0.97 * 500
     assert index.verified < 0.02 * 50 * 8000
@@ -50,24 +62,26 @@ def test_recall_and_scores_against_brute_force(spark, medium_data):
     assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(true)
 
 
-def test_copies_of_one_vector_tie_to_the_smaller_ids_across_shards_and_blocks(any_spark):
+def test_copies_of_one_vector_tie_to_the_smaller_ids_across_shards_and_blocks(strained_spark):
     draw = np.random.default_rng(1)
     rows = [(vec_id, [0.1] * 6 if vec_id % 3 == 0 else draw.normal(size=6).tolist()) for vec_id in range(300)]
-    table = any_spark.createDataFrame(rows, SCHEMA)
-    found = sorted(nearest_neighbours(table, table, k=4, block_values=500).collect())
+    table = strained_spark.createDataFrame(rows, SCHEMA)
+    found = sorted(VectorIndex(table, block_values=200).search(table, k=4).collect())
     assert len(found) == 4 * 300
     assert [row[2:] for row in found if row.query_id == 6] == [(0, 0.0), (3, 0.0), (9, 0.0), (12, 0.0)]
+    true = {(query, vec_id) for query in range(300) for _, vec_id in nearest(dict(rows), query, 4)}
+    assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.97 * len(true)
 
 
-def test_unusable_vectors_take_no_part(any_spark):
+def test_unusable_vectors_take_no_part(strained_spark):
     usable = [(1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 4.0]), (3, [3.0, 1.0]), (4, [1.0, 2.0, 3.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    table = any_spark.createDataFrame([*usable, *enumerate(unusable, 10), (None, [3.0, 0.0])], SCHEMA)
+    table = strained_spark.createDataFrame([*usable, *enumerate(unusable, 10), (None, [3.0, 0.0])], SCHEMA)
     table = with_clashes(table, "rank", "score", "vector", "length", "shard")
-    found = nearest_neighbours(table, table.where("vec_id not in (2, 3)"))
+    found = VectorIndex(table, block_values=3).search(table.where("vec_id not in (2, 3)"))
     assert sorted(found.collect()) == [(1, 1, 3, 1), (1, 2, 2, 5)]
 
 
 def test_no_rows_or_no_queries_give_no_neighbours(spark):
     none, one = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, [1.0])], SCHEMA)
-    assert nearest_neighbours(none, one).collect() == nearest_neighbours(one, none).collect() == []
+    assert VectorIndex(none).search(one).collect() == VectorIndex(one).search(none).collect() == []
