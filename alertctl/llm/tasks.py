@@ -16,7 +16,7 @@ T = TypeVar("T")
 
 SLICE_BYTES = 1 << 19
 
-_FAN_IN = 32
+_FAN_IN = 8
 
 
 def valid_text(name: str) -> Column:
