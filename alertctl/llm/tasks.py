@@ -16,6 +16,7 @@ T = TypeVar("T")
 
 SLICE_BYTES = 1 << 19
 
+_KEPT_MEMORY = 31 << 20
 _FAN_IN = 8
 
 
@@ -54,6 +55,8 @@ def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, of about ``size`` bytes each. A longer text is a run of its own."""
+    # Once glibc has seen a block this large freed, it keeps freed memory instead of faulting it in for every slice.
+    np.empty(_KEPT_MEMORY, np.uint8)
     _, offsets = utf8_buffers(texts)
     first = 0
     while first < len(texts):
