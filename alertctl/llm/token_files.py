@@ -12,8 +12,9 @@ the files that count, so an attempt lost with its executor leaves at worst a fil
 """
 
 import json
+import os
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
@@ -25,6 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from alertctl import paths
 from alertctl.llm.encoding import ENCODING_SLICE_BYTES, WordMemo
@@ -50,14 +52,17 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(json.loads(definition))
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words if self._cuts.any() else self._encode_whole)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
         self._end_id = end_id
-        self.id_type = np.uint16 if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else np.uint32
+        self.id_type = np.uint16 if max(len(self._token_bytes) - 1, end_id) < 1 << 16 else np.uint32
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and how many each text has."""
@@ -67,22 +72,29 @@ class TextEncoder:
         bounds = encoded.offsets.to_numpy()
         return np.insert(encoded.values.to_numpy().astype(self.id_type), bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            yield from (ids[start:end] for start, end in zip(bounds, bounds[1:]))
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, np.int32).tobytes() for encoding in encodings]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Calls cost more than words, so these are strung together at safe cuts and parted by their lengths."""
+        data, offsets = utf8_buffers(pa.array(words, pa.large_string()))
+        strung = self._cuts[data[offsets[:-1] - 1], data[offsets[:-1]]]
+        strung[::_WORDS_PER_CALL] = False
+        firsts = [*np.flatnonzero(~strung), len(words)]
+        ids = b"".join(self._encode_whole(["".join(words[first:stop]) for first, stop in pairwise(firsts)]))
+        bounds = 4 * np.searchsorted(bounds_of(self._token_bytes[np.frombuffer(ids, np.int32)]), offsets)
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
     """For every two neighbouring bytes, whether the tokenizer is certain to split a text between them."""
     cuts = np.zeros((256, 256), bool)
-    splitter = definition.get("pre_tokenizer") or {}
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     plain = not definition.get("normalizer") and all(token["special"] for token in definition["added_tokens"])
-    if byte_level and plain and not splitter["add_prefix_space"]:
+    affixes = model.get("continuing_subword_prefix"), model.get("end_of_word_suffix"), splitter.get("add_prefix_space")
+    if byte_level and plain and not any(affixes) and all(byte in model["vocab"] for byte in ByteLevel.alphabet()):
         cuts[:, list(b" \t\r\n")] = True
         cuts[[chr(point).encode()[-1] for point in range(_LAST_SPACE + 1) if chr(point).isspace()]] = False
         cuts[np.ix_(list((ascii_letters + digits).encode()), list(punctuation.encode()))] = True
