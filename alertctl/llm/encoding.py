@@ -10,7 +10,7 @@ from alertctl.llm.tasks import utf8_buffers
 
 ENCODING_SLICE_BYTES = 1 << 21
 
-_REMEMBERED_BYTES = 1 << 26
+_REMEMBERED_BYTES = 1 << 27
 _BYTES_PER_ENTRY = 120
 
 

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from math import inf
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,24 @@ MARK = "▁"
 # How far below the worst piece SentencePiece scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_TRANSITIONS = 1 << 18
+_REMEMBERED_STEPS = 1 << 19
 
 _ENCODED = pa.schema({"piece_ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
 
 
+class _Piece(NamedTuple):
+    """An edge of the lattice. ``follows`` remembers which pieces it may come after."""
+
+    text: str
+    score: float
+    packed_ids: bytes
+    follows: dict[str, bool]
+
+
+# The forward state of a prefix: its best score, the last piece and its ids, and the longest end that may begin a piece.
+_State = tuple[float, str, bytes, str]
+
+
 class PieceModel:
     """The vocabulary of a SentencePiece model file. The library only parses the file and normalises texts."""
 
@@ -52,8 +66,8 @@ class PieceModel:
         self._unknown_id = None if trainer.byte_fallback else self._normalizer.unk_id()
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self._ids = {entry.piece: _packed(number) for number, entry in enumerate(model.pieces)}
-        self._suffixes = {piece[start:] for piece in self.scores for start in range(len(piece))}
-        self._survivors: dict[tuple[str, str], bool] = {}
+        self._beginnings = {piece[:end] for piece in self.scores for end in range(len(piece))}
+        self._forget()
         self._memo = WordMemo(self._walk)
 
         joined = set("".join(piece for piece in self.scores if len(piece) > 1))
@@ -91,11 +105,8 @@ class PieceModel:
         return [_readable(data[start:end].tobytes()) for start, end in zip(starts.tolist(), ends.tolist())]
 
     def _walk(self, words: list[str]) -> Iterator[bytes]:
-        """The packed ids of ``words``, which come sorted.
-
-        ``stack[n]`` is the state of the current word's first n characters: their best score and its last piece.
-        """
-        stack, previous = [(0.0, "")], ""
+        """The packed ids of ``words``, which come sorted. ``stack[n]`` is the state of the first n characters."""
+        stack, previous = [(0.0, "", b"", "")], ""
         for word in words:
             shared = 0
             for ours, theirs in zip(word, previous):
@@ -103,39 +114,52 @@ class PieceModel:
                     break
                 shared += 1
             del stack[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                stack.append(self._forward(word, end, stack))
+            for character in word[shared:]:
+                stack.append(self._forward(stack, character))
             ids, end, previous = [], len(word), word
             while end:
-                piece = stack[end][1]
-                ids.append(self._ids[piece] if piece in self.scores else self._spelled(piece))
+                _, piece, packed_ids, _ = stack[end]
+                ids.append(packed_ids)
                 end -= len(piece)
-            yield b"".join(reversed(ids))
-
-    def _forward(self, word: str, end: int, stack: list[tuple[float, str]]) -> tuple[float, str]:
-        best = (-inf, "")
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            score = self.scores.get(piece, self._unknown_score if len(piece) == 1 else None)
-            if score is not None:
-                before, last = stack[start]
-                if self._merges:
-                    if self._survive(last, piece):
-                        return before + score, piece
-                elif before + score >= best[0]:
-                    best = (before + score, piece)
-            elif piece not in self._suffixes:
-                break
+            yield b"".join(ids[::-1])
+        if self._remembered > _REMEMBERED_STEPS:
+            self._forget()
+
+    def _forward(self, stack: list[_State], character: str) -> _State:
+        """The state of the prefix on the ``stack`` with one more character."""
+        tail, best = stack[-1][3] + character, None
+        open_end, pieces = self._endings.get(tail) or self._ending(tail)
+        for text, score, packed_ids, follows in pieces:
+            before, last, _, _ = stack[-len(text)]
+            if self._merges:
+                allowed = follows.get(last)
+                if allowed is None:
+                    allowed = follows[last] = self._merged(last + text) == ([last, text] if last else [text])
+                    self._remembered += 1
+                if allowed:
+                    return before + score, text, packed_ids, open_end
+            elif best is None or before + score > best[0]:
+                best = before + score, text, packed_ids, open_end
         return best
 
-    def _survive(self, last: str, piece: str) -> bool:
-        """Whether merging the characters of two pieces gives those pieces again; ``last`` is empty at the start."""
-        known = self._survivors.get((last, piece))
-        if known is None:
-            if len(self._survivors) >= _REMEMBERED_TRANSITIONS:
-                self._survivors.clear()
-            known = self._survivors[last, piece] = self._merged(last + piece) == [last, piece][not last :]
-        return known
+    def _ending(self, tail: str) -> tuple[str, list[_Piece]]:
+        """The longest end of ``tail`` that may begin a piece, and the pieces that it ends with, longest first."""
+        ends = [tail[start:] for start in range(len(tail) + 1)]
+        pieces = [self._piece(end) for end in ends if end in self.scores or len(end) == 1]
+        self._endings[tail] = next(end for end in ends if end in self._beginnings), pieces
+        self._remembered += 1
+        return self._endings[tail]
+
+    def _piece(self, text: str) -> _Piece:
+        if text not in self._pieces:
+            packed_ids = self._ids[text] if text in self.scores else self._spelled(text)
+            self._pieces[text] = _Piece(text, self.scores.get(text, self._unknown_score), packed_ids, {})
+        return self._pieces[text]
+
+    def _forget(self) -> None:
+        self._pieces: dict[str, _Piece] = {}
+        self._endings: dict[str, tuple[str, list[_Piece]]] = {}
+        self._remembered = 0
 
     def _merged(self, text: str) -> list[str]:
         symbols, score = list(text), self.scores.get

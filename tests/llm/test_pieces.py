@@ -49,13 +49,13 @@ def test_a_common_prefix_is_searched_once(monkeypatch):
     model, steps = PieceModel(public_model().SerializeToString()), []
     forward = model._forward
 
-    def recorded(word, end, stack):
-        steps.append(word[:end])
-        return forward(word, end, stack)
+    def recorded(stack, character):
+        steps.append(character)
+        return forward(stack, character)
 
     monkeypatch.setattr(model, "_forward", recorded)
     model.encode(["interest internal interest", "inter"])
-    assert steps == sorted({f"▁{word}"[: end + 1] for word in ("interest", "internal") for end in range(9)})
+    assert "".join(steps) == "▁inter" + "est" + "nal"
 
 
 def test_the_corpus_encodes_as_in_the_library_and_round_trips(spark, small_data, library):
