@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.operators.columns import stacked, tagged
+from alertctl.operators.ranking import without_copies
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.feeds.extracts import extract_week_decisions, extract_week_inbox, landed_for
-from alertctl.plans.preferences.history import INITIAL, preference_history
+from alertctl.plans.preferences.history import read_load
 from alertctl.sources.tables import read_table
 
 
 def text_partitioned_feeds(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Per day folder that a run reads, be its key text or a date: its rows, and how many the run extracts."""
-    load = preference_history(spark, data_dir, run).where(F.col("origin") == INITIAL)
+    load = without_copies(read_load(spark, data_dir, run), ["event_id"])
     intake = {
         "decision_feed": (landed_for(run), extract_week_decisions(spark, data_dir, run)),
         "inbox_feed": (landed_for(run), extract_week_inbox(spark, data_dir, run)),

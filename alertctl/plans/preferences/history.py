@@ -27,10 +27,15 @@ def precedence() -> Column:
     return F.struct("process_ts", (F.col("origin") == ONGOING).alias("ongoing"), "event_id")
 
 
+def read_load(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
+    """The one-time load, less its trial loads. Repeats stay."""
+    return read_feed(spark, data_dir, "preference_load").where(F.col("partition_date") == run.preference_load_date)
+
+
 def read_saves(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
-    """The one-time load, less its trial loads, and all later saves, each with its ``origin``. Repeats stay."""
-    load = read_feed(spark, data_dir, "preference_load").where(F.col("partition_date") == run.preference_load_date)
-    return tagged("origin", {INITIAL: load, ONGOING: read_feed(spark, data_dir, "preference_feed")}).where(seen_by(run))
+    """The one-time load and all later saves, each with its ``origin``. Repeats stay."""
+    origins = {INITIAL: read_load(spark, data_dir, run), ONGOING: read_feed(spark, data_dir, "preference_feed")}
+    return tagged("origin", origins).where(seen_by(run))
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:
