@@ -24,9 +24,10 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     fraction = min(1.0, _SIGHTINGS / least_rows)
     sample = facts.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     # The rollup adds the total, under the key null.
-    sightings = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
-    threshold = max(fraction * least_rows, sightings.pop(None, 0) / tasks)
-    return [key for key, count in sightings.items() if count >= threshold]
+    frequent = sample.rollup("key").count().where(F.col("count") >= fraction * least_rows)
+    sightings = dict(frequent.orderBy(F.desc("count")).take(tasks + 1))
+    share = sightings.pop(None, 0) / tasks
+    return [key for key, count in sightings.items() if count >= share]
 
 
 def lookup_join(
