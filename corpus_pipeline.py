@@ -5,11 +5,13 @@ rows with all their columns unchanged, whatever those are called. Null, empty an
 stage and repeated rows in the third. Long texts count whole, and no rows give no rows.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertctl import build_session
 from alertctl.llm.decontamination import find_leaks
 from alertctl.llm.language import fit_language_models, identify_language
 from alertctl.llm.queries import graded_by_labels, piece_encodings, read_corpus_table
@@ -65,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Filter and encode a corpus."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
