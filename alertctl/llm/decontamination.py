@@ -4,7 +4,7 @@
 2. Each passage of the corpus is compared with each of the benchmark in that basis. A rank-limited product is
    only part of the cosine, so it is divided by the part that the benchmark passage keeps of itself.
 3. A candidate must hold enough of the benchmark passage's words in order: their longest common subsequence.
-   A looser paraphrase counts if the item's answer stands nearby.
+   A looser paraphrase counts if the item's answer stands nearby, and a shorter excerpt if it is verbatim.
 
 The benchmark travels to the corpus in blocks of bounded size. With one block, the corpus is never shuffled.
 """
@@ -46,11 +46,13 @@ class LeakRules:
     It needs the cosine ``min_cosine``, less in proportion if the benchmark passage is short. It must then hold the
     share ``min_overlap`` of that passage's words in order, and at least ``min_words`` of them or all. If the
     item's answer stands within ``answer_reach`` words, the share ``with_answer`` of each demand suffices.
+    So does a run of ``verbatim_words`` in common.
     """
 
     min_cosine: float = 0.35
     min_overlap: float = 0.6
     min_words: int = 12
+    verbatim_words: int = 13
     with_answer: float = 2 / 3
     answer_reach: int = 64
 
@@ -153,17 +155,20 @@ class BenchmarkIndex:
         item = self._sought.texts[theirs]
         pattern = self._sought.words.hashes[self._sought.starts[theirs] : self._sought.stops[theirs]].tolist()
         answer = self._answer(item)
-        answered = bool(answer) and _holds(around(rules.answer_reach + len(answer)), answer)
+        answered = bool(answer) and _share_a_run(answer, around(rules.answer_reach + len(answer)), len(answer))
         demand = max(rules.min_overlap * len(pattern), min(rules.min_words, len(pattern)))
         least = ceil(demand * (rules.with_answer if answered else 1) - 1e-9)
-        if not (common := _densest_common(pattern, around(2 * BLOCK_WORDS), least)):
+        nearby = around(2 * BLOCK_WORDS)
+        common = _densest_common(pattern, nearby, min(least, rules.verbatim_words))
+        if not common or (common < least and not _share_a_run(pattern, nearby, rules.verbatim_words)):
             return None
         start = int(passages.words.starts[passages.starts[ours]])
         return Leak(self._ids[item], common / len(pattern), round(min(cosine, 1.0), 3), answered, start)
 
 
-def _holds(words: list[int], phrase: list[int]) -> bool:
-    return any(words[first : first + len(phrase)] == phrase for first, word in enumerate(words) if word == phrase[0])
+def _share_a_run(one: list[int], other: list[int], length: int) -> bool:
+    ours, theirs = (zip(*(words[first:] for first in range(length))) for words in (one, other))
+    return not set(ours).isdisjoint(theirs)
 
 
 def find_leaks(
@@ -178,7 +183,7 @@ def find_leaks(
     """Add ``leaks``: the ``Leak`` of each benchmark item that a text gives away, in the order of their ids.
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and perhaps the column named by ``answer``. It reaches
-    the driver and the tasks in blocks of about ``block_bytes``, each of which costs two passes over the corpus.
+    the Spark driver and the tasks in blocks of about ``block_bytes``; each costs two passes over the corpus.
 
     Case and punctuation are ignored. Null, empty and wordless texts leak nothing, and such items cannot leak.
     An item may lack its id or answer, and a repeated item counts once. Long texts and items are searched whole,

@@ -149,8 +149,8 @@ def fit_quality_model(
 
     Of the ratings whose documents are present, those with the smallest hashes are used: at most ``max_ratings``,
     and no more than have ``max_values`` feature values in all. Executors turn their whole texts into features,
-    and only those reach the driver. It minimises the negative log-likelihood plus ``penalty`` times half the
-    squared weights. Each weight is measured against its feature's relevance to the grades, so a few telling
+    and only those reach the Spark driver. It minimises the negative log-likelihood plus ``penalty`` times half
+    the squared weights. Each weight is measured against its feature's relevance to the grades, so a few telling
     words are not drowned by the many that differ by chance.
 
     Ratings with a null id or grade are ignored, and a repeated one counts once. A document may have several

@@ -81,6 +81,12 @@ def test_copies_are_found_at_any_place_among_more_items_than_dimensions(spark, b
     assert found == {item_id: [item_id] for item_id in range(500)}
 
 
+def test_a_verbatim_excerpt_counts_from_thirteen_words(spark):
+    words = [f"term{number}" for number in range(60)]
+    docs = documents(spark, [*(planted(" ".join(words[20 : 20 + size])) for size in (12, 13)), *BACKGROUND])
+    assert leaked_items(find_leaks(docs, spark.createDataFrame([(1, " ".join(words), None)], ITEMS))) == {1: [1]}
+
+
 def test_a_repeated_word_does_not_hide_a_copy(spark):
     item = prose(1, 15)
     docs = documents(spark, [*(f"{'spam ' * before}{item}{' spam' * 60}" for before in range(32, 48)), *BACKGROUND])
