@@ -2,9 +2,11 @@
 
 import os
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from alertctl.llm.tasks import utf8_buffers
 
@@ -29,6 +31,7 @@ class WordMemo:
         self._encode_words = encode_words
         self._ids: dict[str, bytes] = {}
         self._size = 0
+        self._first_half = 0, 0
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, begins_word: np.ndarray) -> pa.ListArray:
         """The ids of the texts that ``offsets`` delimit in ``data``, which is cut wherever ``begins_word``."""
@@ -42,10 +45,21 @@ class WordMemo:
         return pa.ListArray.from_arrays(pa.array(text_offsets, pa.int32()), ids.view(np.int32))
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._size > _REMEMBERED_BYTES:
-            self._ids, self._size = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = sorted(word for word in words if word not in self._ids)
-        self._ids.update(zip(new, self._encode_words(new), strict=True))
-        self._size += _BYTES_PER_ENTRY * len(new) + 4 * sum(map(len, new))
-        return pa.array(list(map(self._ids.__getitem__, words)), pa.large_binary())
+        self._make_room()
+        known = pa.array(list(map(self._ids.get, distinct.to_numpy(zero_copy_only=False))), pa.large_binary())
+        new = distinct.filter(known.is_null())
+        order = pc.sort_indices(new).to_numpy()
+        words = new.take(order).to_numpy(zero_copy_only=False).tolist()
+        ids = list(self._encode_words(words))
+        self._ids.update(zip(words, ids, strict=True))
+        encoded = pa.array(ids, pa.large_binary())
+        self._size += _BYTES_PER_ENTRY * len(new) + new.nbytes + encoded.nbytes
+        return pc.replace_with_mask(known, known.is_null(), encoded.take(np.argsort(order)))
+
+    def _make_room(self) -> None:
+        """When full, forget the later half of the words; the common ones will have come early."""
+        if self._size <= _REMEMBERED_BYTES // 2:
+            self._first_half = len(self._ids), self._size
+        elif self._size > _REMEMBERED_BYTES:
+            words, self._size = self._first_half
+            self._ids = dict(islice(self._ids.items(), words))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from alertctl.llm.encoding import ENCODING_SLICE_BYTES, WordMemo
-from alertctl.llm.tasks import annotated, once_per_task, utf8_buffers
+from alertctl.llm.tasks import annotated, once_per_worker, utf8_buffers
 
 MARK = "▁"
 
@@ -210,7 +210,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     paths that tie, the one with the longer last piece wins. Repeated rows stay, and no rows give no rows.
     Columns with the new names are replaced, and all others are kept.
     """
-    model = once_per_task(PieceModel, Path(model_path).read_bytes())
+    model = once_per_worker(docs.sparkSession, PieceModel, Path(model_path).read_bytes())
 
     def encode(texts: pa.Array) -> tuple[pa.ListArray, list[bool]]:
         originals = texts.to_pylist()
@@ -225,7 +225,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "piece_ids") -> D
 
     A null or empty array gives the empty text. Bytes that form no character become U+FFFD.
     """
-    model = once_per_task(PieceModel, Path(model_path).read_bytes())
+    model = once_per_worker(rows.sparkSession, PieceModel, Path(model_path).read_bytes())
 
     @F.arrow_udf("string")
     def decode(encoded: pa.Array) -> pa.Array:

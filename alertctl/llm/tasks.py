@@ -6,7 +6,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,14 +33,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def once_per_task(build: Callable[..., T], *arguments: object) -> Callable[[], T]:
-    """A function that gives ``build(*arguments)``, built at its first call, so that only the arguments are shipped."""
-    built = []
+def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
+    """A function by which tasks get ``build(*arguments)``. Only the arguments are shipped.
+
+    A Python worker keeps a broadcast value from task to task, so what is built beside it lasts as long.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def get() -> T:
-        if not built:
-            built.append(build(*arguments))
-        return built[0]
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
 
     return get
 

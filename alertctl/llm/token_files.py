@@ -30,7 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from alertctl import paths
 from alertctl.llm.encoding import ENCODING_SLICE_BYTES, WordMemo
-from alertctl.llm.tasks import slices, utf8_buffers, valid_text
+from alertctl.llm.tasks import once_per_worker, slices, utf8_buffers, valid_text
 from alertctl.llm.words import bounds_of
 
 _MANIFEST = "file string, task bigint, part bigint, n_documents bigint, n_tokens bigint, n_sequences bigint"
@@ -172,25 +172,23 @@ def write_token_files(
     """
     if sequence_length < 1 or end_id < 0:
         raise ValueError("Sequences need at least one token, and ids cannot be negative.")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = once_per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
     locate = _locator(docs.sparkSession, folder)
 
-    def encoded(encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokens = 0
         for batch in batches:
             for run in slices(batch["text"], ENCODING_SLICE_BYTES):
-                ids, counts = encoder.encode(batch["text"][run])
+                ids, counts = encoder().encode(batch["text"][run])
                 yield (batch["task"][0].as_py(), tokens // tokens_per_file), batch["doc_id"][run], ids, counts
                 tokens += len(ids)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        encoder = TextEncoder(definition, end_id)
         file_system, root = locate()
         file_system.create_dir(root)
-        for (task, part), runs in groupby(encoded(encoder, chain([first], batches)), itemgetter(0)):
-            name, packer = f"tokens-{task:05}-{part:03}-{uuid4().hex}.arrow", _Packer(sequence_length, encoder.id_type)
+        for (task, part), runs in groupby(encoded(batches), itemgetter(0)):
+            name = f"tokens-{task:05}-{part:03}-{uuid4().hex}.arrow"
+            packer = _Packer(sequence_length, encoder().id_type)
             with file_system.open_output_stream(f"{root}/{name}") as sink, pa.ipc.new_file(sink, packer.schema) as file:
                 for batch in chain(chain.from_iterable(packer.add(*run[1:]) for run in runs), packer.finish()):
                     file.write_batch(batch)
