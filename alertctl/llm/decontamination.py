@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from alertctl.llm.columns import unused_name, valid_text
 from alertctl.llm.latent import (
     BLOCK_WORDS,
     Passages,
@@ -28,7 +29,7 @@ from alertctl.llm.latent import (
     latent_basis,
     split_passages,
 )
-from alertctl.llm.tasks import annotated, unused_name, valid_text
+from alertctl.llm.tasks import annotated
 from alertctl.llm.words import split_words
 from alertctl.operators.columns import stacked
 from alertctl.scratch import materialize_as_table

@@ -21,7 +21,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertctl.llm.tasks import annotated, slices, valid_text
+from alertctl.llm.columns import valid_text
+from alertctl.llm.tasks import annotated, slices
 from alertctl.llm.words import LETTERS, MULTIPLIER, code_points, folded, owners, places_in
 from alertctl.operators.columns import stacked
 from alertctl.scratch import materialize_as_table

@@ -51,7 +51,7 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def project(vectors: np.ndarray, projections: int, seed: int) -> np.ndarray:
-    """``vectors`` on standard normal directions that the ``seed`` fixes. Unlike BLAS, this rounds all rows alike."""
+    """``vectors`` on standard normal directions that the ``seed`` fixes. Unlike BLAS, this treats all rows alike."""
     directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
     return np.einsum("ij,jk->ik", vectors, directions)
 

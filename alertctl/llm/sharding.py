@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertctl.llm.tasks import unused_name
+from alertctl.llm.columns import unused_name
 from alertctl.operators.skew import shuffle_width
 
 # The multiplier of the paper's 64-bit linear congruential generator.

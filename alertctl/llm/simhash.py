@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from alertctl.llm.tasks import annotated, unused_name
+from alertctl.llm.columns import unused_name
+from alertctl.llm.tasks import annotated
 from alertctl.operators.components import connected_components
 from alertctl.operators.ranking import top_per_key
 from alertctl.operators.skew import lookup_join, shuffle_width

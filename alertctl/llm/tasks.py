@@ -6,10 +6,11 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from alertctl.llm.columns import unused_name, valid_text
 from alertctl.operators.columns import with_pinned
 
 T = TypeVar("T")
@@ -20,19 +21,6 @@ _KEPT_MEMORY = 31 << 20
 _FAN_IN = 8
 
 
-def valid_text(name: str) -> Column:
-    """The named column with null as the empty text, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
     """A function by which tasks get ``build(*arguments)``. Only the arguments are shipped.
 
@@ -92,7 +80,7 @@ def summed(rows: DataFrame, text: str, shape: tuple, add: Callable[[np.ndarray,
     """The array of ``shape`` that results when ``add`` has added every slice of texts to zeros.
 
     Each task fills an array of its own. These travel in single precision and are added up in a tree, so no task
-    sees more than a few, and the driver only one.
+    sees more than a few, and the Spark driver only one.
     """
 
     def as_row(total: np.ndarray) -> Iterator[pa.RecordBatch]:

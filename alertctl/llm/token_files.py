@@ -29,8 +29,9 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from alertctl import paths
+from alertctl.llm.columns import valid_text
 from alertctl.llm.encoding import ENCODING_SLICE_BYTES, WordMemo
-from alertctl.llm.tasks import once_per_worker, slices, utf8_buffers, valid_text
+from alertctl.llm.tasks import once_per_worker, slices, utf8_buffers
 from alertctl.llm.words import bounds_of
 
 _MANIFEST = "file string, task bigint, part bigint, n_documents bigint, n_tokens bigint, n_sequences bigint"
