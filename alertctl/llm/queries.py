@@ -58,8 +58,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` graded on the scale junk, readable but toxic, clean; those that are probably clean are kept."""
-    readable = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
+    """``docs`` graded on the scale junk, readable but toxic, clean; those that are probably clean are kept.
+
+    A label without ``quality`` is no rating, and one without ``toxic`` does not call the text toxic.
+    """
+    readable = F.when(F.col("toxic") == 1, TOXIC).otherwise(CLEAN)
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
     return grade_documents(docs, fit_quality_model(docs, labels.select("doc_id", grade.alias("grade"))), CLEAN)
 
