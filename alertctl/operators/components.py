@@ -3,17 +3,18 @@
 In each step every vertex merges into the neighbour with the smallest hash, or stays if its own is smaller.
 That removes a constant share of the vertices on average, so even long chains take logarithmically many
 steps, each on a smaller graph. Before a step, every task replaces the edges it holds by stars, which
-settles at once whatever is connected within a partition.
+settles at once whatever is connected within a partition. As the graph shrinks, so does the number of tasks.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertctl.operators.skew import lookup_join
+from alertctl.operators.skew import lookup_join, shuffle_width
 from alertctl.scratch import materialize, materialize_as_table
 
 _EDGES_IN_MEMORY = 1_000_000
@@ -25,11 +26,13 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     A component is named after one of its vertices, not necessarily the smallest.
     """
     graph = edges.select(F.col(source).alias("a"), F.col(target).alias("b"))
-    steps = []
+    steps, tasks = [], shuffle_width(edges.sparkSession)
     while True:
         seed = len(steps)
-        graph = materialize_as_table(_as_stars(graph.where(F.col("a") != F.col("b")).distinct(), seed))
-        if steps and graph.isEmpty():
+        links = graph.where(F.col("a") != F.col("b")).distinct().coalesce(max(tasks, 1))
+        graph = materialize_as_table(_as_stars(links, seed))
+        tasks = ceil(graph.count() / _EDGES_IN_MEMORY)
+        if steps and not tasks:
             break
         leaders = materialize(_leaders(graph, seed))
         steps.append(leaders)

@@ -190,7 +190,8 @@ def test_connected_components_of_a_chain_a_hub_and_scattered_edges(any_spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_of(edges)))
 
 
-def test_a_long_chain_scattered_over_many_partitions_contracts(spark):
+def test_a_long_chain_scattered_over_many_partitions_contracts(spark, monkeypatch):
+    monkeypatch.setattr("alertctl.operators.components._EDGES_IN_MEMORY", 100)
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     chain = session_with(spark, settings).range(200_000).withColumn("next", F.col("id") + 1).repartition(8)
     found = connected_components(chain, "id", "next")
