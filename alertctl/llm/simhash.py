@@ -93,7 +93,9 @@ def drop_near_duplicates(
     Rows without an id come last. If rows share an id, a hash of their texts tells them apart.
     """
     key = unused_name(docs, "_key")
-    keyed = docs.withColumn(key, F.struct(F.isnull(id_column), F.col(id_column).alias("id"), F.xxhash64(text)))
+    # The key gets the very type that it has once stored, or the join would cast it and shuffle the texts again.
+    kind = f"struct<missing:boolean,id:{docs.select(id_column).dtypes[0][1]},hash:bigint>"
+    keyed = docs.withColumn(key, F.struct(F.isnull(id_column), id_column, F.xxhash64(text)).cast(kind))
     groups = simhash_groups(keyed, shingle_words, radius, key, text)
     kept = groups.where(F.col(key) == F.col("component_id")).select(key)
     place = unused_name(keyed, "_place")

@@ -7,7 +7,7 @@ import xxhash
 
 from alertctl.llm.queries import near_duplicate_groups
 from alertctl.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups, tile_links
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose, stored, with_clashes
 
 
 def plain_fingerprint(text, size=4):
@@ -66,12 +66,14 @@ def test_tiles_shelves_and_hot_keys_do_not_change_the_groups(strained_spark, she
     assert any((int(bits, 16) ^ int(expected[first][1], 16)).bit_count() > 4 for _, bits, first in expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_the_texts_are_shuffled_once(strained_spark):
     one, two, three, four = (prose(seed, 60) for seed in range(4))
     rows = [(7, one), (3, one.upper()), (None, one), (5, two), (5, two), (5, four), (None, three), (8, None), (9, "")]
-    docs = with_clashes(documents(spark, [text for _, text in rows], doc_id=[doc_id for doc_id, _ in rows]), "_key")
+    docs = with_clashes(strained_spark.createDataFrame(rows, "doc_id bigint, text string"), "_key")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    above_the_texts, _ = physical_plan(kept).split("Scan ExistingRDD")
+    assert above_the_texts.count("Exchange") == 1
     found = [(row.doc_id, row.text) for row in kept.collect()]
     assert sorted(found, key=str) == sorted([(3, one.upper()), (5, two), (5, four), (None, three), (8, None)], key=str)
 
