@@ -4,6 +4,9 @@ In each step every vertex merges into the neighbour with the smallest hash, or s
 That removes a constant share of the vertices on average, so even long chains take logarithmically many
 steps, each on a smaller graph. Before a step, every task replaces the edges it holds by stars, which
 settles at once whatever is connected within a partition. As the graph shrinks, so does the number of tasks.
+
+A vertex is a spoke at most once per chunk of edges, and leads none but its neighbours. So only the centres of
+stars can be hot, and one search for them serves all joins of a step.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertctl.operators.skew import lookup_join, shuffle_width
+from alertctl.operators.skew import hot_keys, salted_join, shuffle_width
 from alertctl.scratch import materialize, materialize_as_table
 
 _EDGES_IN_MEMORY = 1_000_000
@@ -34,13 +37,13 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
         tasks = ceil(graph.count() / _EDGES_IN_MEMORY)
         if steps and not tasks:
             break
-        leaders = materialize(_leaders(graph, seed))
-        steps.append(leaders)
-        graph = _contracted(graph, leaders)
+        leaders, hot_centres = materialize(_leaders(graph, seed)), hot_keys(graph, ["b"])
+        steps.append((leaders, hot_centres))
+        graph = _contracted(graph, leaders, hot_centres)
 
-    labels = steps.pop()
-    for leaders in reversed(steps):
-        merged = lookup_join(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+    labels, _ = steps.pop()
+    for leaders, hot_centres in reversed(steps):
+        merged = salted_join(leaders, labels.toDF("leader", "final"), ["leader"], hot_centres, "left")
         labels = materialize(merged.select("vertex", F.coalesce("final", "leader")))
     return labels.toDF("vertex", "component")
 
@@ -56,16 +59,15 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(F.min_by("leader", "ticket").alias("leader"))
 
 
-def _contracted(graph: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(stars: DataFrame, leaders: DataFrame, hot_centres: list[int]) -> DataFrame:
     """The edges between the leaders of each edge's ends."""
-    led = graph
-    for end in ("a", "b"):
-        led = lookup_join(led, leaders.toDF(end, f"leader_{end}"), [end], like=graph)
+    led = stars.join(leaders.toDF("a", "leader_a"), "a")
+    led = salted_join(led, leaders.toDF("b", "leader_b"), ["b"], hot_centres)
     return led.select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b"))
 
 
 def _as_stars(graph: DataFrame, seed: int) -> DataFrame:
-    """An equally connected graph with no more edges: each chunk's components become stars."""
+    """An equally connected graph with no more edges: each chunk's components become stars around ``b``."""
     chunk_size = _EDGES_IN_MEMORY
 
     # The helpers are nested so that they travel to the executors by value.

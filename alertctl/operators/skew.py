@@ -15,7 +15,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that reach both ``HOT_ROWS_SETTING`` and a task's share of the rows, by a thin sample.
 
     No more keys than there are tasks can have that share, so the list is bounded and complete.
@@ -42,9 +42,15 @@ def lookup_join(
     Finding them takes a pass over the key columns, so ``facts`` should be a table or a checkpoint. Otherwise
     pass as ``like`` a table whose keys are spread like theirs.
     """
+    return salted_join(facts, lookup, keys, hot_keys(facts if like is None else like, keys), how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int], how: str = "inner"
+) -> DataFrame:
+    """``lookup_join`` with ``hot_keys`` that are known already, so that several joins can share one search."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows.")
-    hot = _hot_keys(facts if like is None else like, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
     salts = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_width(facts.sparkSession)).otherwise(1)

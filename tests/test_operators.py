@@ -18,7 +18,7 @@ from alertctl.operators.preceding import with_preceding
 from alertctl.operators.ranges import events_in_range
 from alertctl.operators.runs import validity_periods
 from alertctl.operators.sampling import draw, lot, strata
-from alertctl.operators.skew import HOT_ROWS_SETTING, lookup_join
+from alertctl.operators.skew import HOT_ROWS_SETTING, lookup_join, salted_join
 from alertctl.period import DEFAULT_RUN
 from alertctl.plans.warehouse.population import population
 from alertctl.sources.snapshots import Snapshots
@@ -190,6 +190,23 @@ def test_connected_components_of_a_chain_a_hub_and_scattered_edges(any_spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_of(edges)))
 
 
+def test_a_hub_is_salted_both_when_it_is_contracted_and_when_it_is_labelled(spark, monkeypatch):
+    salted = []
+
+    def recording_join(facts, lookup, keys, hot, how="inner"):
+        salted.extend(keys * len(hot))
+        return salted_join(facts, lookup, keys, hot, how)
+
+    monkeypatch.setattr("alertctl.operators.components.salted_join", recording_join)
+    centre_in_every_chunk = spark.range(-20_000, 0).orderBy(F.xxhash64("id", F.lit(0))).first().id
+    other_end = F.when(F.col("id") < 900, centre_in_every_chunk).otherwise(F.col("id") + 1)
+    settings = {HOT_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    hub_and_chain = session_with(spark, settings).range(1200).withColumn("other", other_end).repartition(8)
+    sizes = connected_components(hub_and_chain, "id", "other").groupBy("component").count()
+    assert sorted(row["count"] for row in sizes.collect()) == [301, 901]
+    assert set(salted) == {"b", "leader"}
+
+
 def test_a_long_chain_scattered_over_many_partitions_contracts(spark, monkeypatch):
     monkeypatch.setattr("alertctl.operators.components._EDGES_IN_MEMORY", 100)
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
