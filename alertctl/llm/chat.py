@@ -7,10 +7,12 @@ message, with ``<|im_sep|>`` between their texts. All three markers begin with `
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertctl.llm.columns import valid_text
+from alertctl.operators.skew import hot_keys, salted_join
+from alertctl.scratch import materialize_as_table
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -23,22 +25,22 @@ _SPANS = "array<struct<start:int,length:int>>"
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Training texts from rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and
-    ``length`` in code points of every text of ``trained_role``. A conversation is cut into a new ``part`` every
-    ``turns_per_part`` turn numbers, so an endless one is spread over many rows and tasks and loses nothing.
+    Returns ``conv_id``, ``part``, ``piece``, ``n_messages``, ``formatted`` and ``loss_spans``: the ``start`` (from 0)
+    and ``length`` in code points of every text of ``trained_role``. A conversation is cut into a new ``part`` every
+    ``turns_per_part`` turn numbers. If rows share numbers, a part may hold more rows than that, and is cut into
+    ``piece``s of about that many. So even an endless conversation is spread over many tasks and loses nothing.
 
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Rows without a turn
-    number form the last part. Rows that tie are ordered by role and text, and repeated rows all stay.
-    Texts of any length are kept whole. No rows give no rows.
+    number form the last part. Rows that tie are dealt to pieces by a hash and ordered there by role and text.
+    Repeated rows all stay, and texts of any length are kept whole. No rows give no rows.
     """
-    row = F.struct("turn", valid_text("role").alias("role"), valid_text("text").alias("text"))
-    collected = turns.groupBy("conv_id", part_of_turn(turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(row)).alias("turns")
-    )
-    merged = collected.select("conv_id", "part", _merged(F.col("turns")).alias("messages"))
+    place = ("conv_id", "part", "piece")
+    in_order = F.sort_array(F.collect_list(F.struct("row", "copies"))).alias("bundles")
+    collected = _placed(turns, turns_per_part).groupBy(*place).agg(in_order)
+    repeated = F.flatten(F.transform("bundles", lambda bundle: F.array_repeat(bundle.row, bundle.copies)))
+    merged = collected.select(*place, _merged(repeated).alias("messages"))
     return merged.select(
-        "conv_id",
-        "part",
+        *place,
         F.size("messages").alias("n_messages"),
         F.array_join(F.transform("messages", _rendered), "").alias("formatted"),
         _loss_spans(F.col("messages"), trained_role).alias("loss_spans"),
@@ -79,6 +81,33 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
+def _placed(turns: DataFrame, size: int) -> DataFrame:
+    """Each ``row`` with its ``conv_id``, ``part`` and ``piece``. It stands for at most ``size`` ``copies``."""
+    rows = turns.select(
+        "conv_id",
+        part_of_turn(size).alias("part"),
+        F.struct("conv_id", "turn").alias("number"),
+        F.struct("turn", valid_text("role").alias("role"), valid_text("text").alias("text")).alias("row"),
+    )
+    crowded, hot = _crowded_numbers(rows, size), hot_keys(rows, ["number"])
+    uncut = salted_join(rows, crowded, ["number"], hot, "left_anti")
+    counted = salted_join(rows, crowded, ["number"], hot).groupBy("conv_id", "part", "row", "before", "sharing").count()
+    bundles = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(size))))
+    position = F.col("before") + F.pmod(F.xxhash64("row", "first"), "sharing")
+    copies = F.least(F.col("count") - F.col("first"), F.lit(size)).cast("int")
+    cut = bundles.select("conv_id", "part", F.floor(position / size).alias("piece"), "row", copies.alias("copies"))
+    return cut.union(uncut.select("conv_id", "part", F.lit(0), "row", F.lit(1)))
+
+
+def _crowded_numbers(rows: DataFrame, size: int) -> DataFrame:
+    """Each ``number`` of a part with over ``size`` rows, with the rows ``sharing`` it and the part's ``before`` it."""
+    part = Window.partitionBy("conv_id", "part")
+    numbers = rows.groupBy("conv_id", "part", "number").agg(F.count("*").alias("sharing"))
+    before = F.sum("sharing").over(part.orderBy("number")) - F.col("sharing")
+    placed = numbers.withColumns({"before": before, "total": F.sum("sharing").over(part)})
+    return materialize_as_table(placed.where(F.col("total") > size).select("number", "before", "sharing"))
+
+
 def _header(message: Column) -> Column:
     return F.concat(F.lit(START), F.url_encode(message.role), F.lit("\n"))
 

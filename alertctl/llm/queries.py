@@ -76,27 +76,28 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) -> DataFrame:
     """Format ``turns``, and read back from the output each conversation's turns and the text under its loss mask.
 
-    A digest needs its whole conversation, so the few that have several parts are joined up here, and only here.
+    A digest needs its whole conversation, so the few that were cut are joined up here, and only here.
     """
     parts = chat.format_chats(turns, turns_per_part=turns_per_part).select(
         "conv_id",
-        "part",
+        F.struct("part", "piece").alias("place"),
         chat.parse_turns(F.col("formatted")).alias("turns"),
         chat.trained_texts(F.col("formatted"), F.col("loss_spans")).alias("trained"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
-    beyond_first = turns.where(chat.part_of_turn(turns_per_part) != 0).select(F.col("conv_id").alias("cut_id"))
-    cut, is_cut = materialize_as_table(beyond_first.distinct()), F.equal_null("conv_id", "cut_id")
+    is_long = F.bool_or(chat.part_of_turn(turns_per_part) != 0) | (F.count("*") > turns_per_part)
+    long = turns.groupBy("conv_id").agg(is_long).toDF("cut_id", "is_long").where("is_long").select("cut_id")
+    cut, is_cut = materialize_as_table(long), F.equal_null("conv_id", "cut_id")
 
     def in_order(name: str) -> Column:
-        return F.flatten(F.sort_array(F.collect_list(F.struct("part", name)))[name]).alias(name)
+        return F.flatten(F.sort_array(F.collect_list(F.struct("place", name)))[name]).alias(name)
 
     joined_up = (
         parts.join(cut, is_cut, "left_semi")
         .groupBy("conv_id")
         .agg(in_order("turns"), in_order("trained"), F.sum("formatted_chars").alias("formatted_chars"))
     )
-    whole = parts.join(cut, is_cut, "left_anti").drop("part").unionByName(joined_up)
+    whole = parts.join(cut, is_cut, "left_anti").drop("place").unionByName(joined_up)
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return whole.select(
         "conv_id",

@@ -1,6 +1,7 @@
 """All conversations written out here are made up for the tests."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
@@ -72,6 +73,24 @@ def test_odd_rows_read_back_however_conversations_are_cut(any_spark, turns_per_p
     assert longest.first()[0] == min(turns_per_part, 40)
 
 
+def test_rows_that_share_turn_numbers_are_spread_over_small_pieces_in_turn_order(any_spark):
+    rows = [
+        *[(None, number % 3, "user", f"{number % 3} unnamed {number}") for number in range(600)],
+        *[(1, None, "assistant", "0 again")] * 500,
+        (2, 0, "user", "0 alone"),
+    ]
+    turns = with_clashes(any_spark.createDataFrame(rows, TURNS), "piece", "row", "number", "first", "_salt")
+    chats = format_chats(turns, turns_per_part=8)
+    assert not runs_python(chats)
+    pieces = chats.orderBy("conv_id", "part", "piece").select("conv_id", parse_turns(F.col("formatted"))).collect()
+    read_back = [(conv_id, *turn) for conv_id, piece in pieces for turn in piece]
+    assert Counter(read_back) == Counter((conv_id, role, text) for conv_id, _, role, text in rows)
+    assert [text[0] for conv_id, _, text in read_back if conv_id is None] == sorted("012" * 200)
+    assert max(len(piece) for _, piece in pieces) <= 6 * 8
+    found = [row[:5] for row in by_id(chat_digests(turns, 8), "conv_id")]
+    assert found[:2] == digests(rows)[:2] and found[2][:2] == (None, 600)
+
+
 def test_the_stored_conversations_read_back_without_python(spark, small_data):
     result = chat_digests(read_corpus_table(spark, small_data, "conversations"))
     assert not runs_python(result)
