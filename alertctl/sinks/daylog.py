@@ -1,35 +1,94 @@
-"""A table that streams append to and read back a few days at a time."""
+"""A table that streams append to and read back a few days at a time.
+
+A short trigger leaves hundreds of small folders a day. Once a day stops receiving rows, they are copied into one
+segment, which is read in their place from then on. A segment counts only when it is complete, and later rows
+go into a further one, so no row is copied twice. Nothing is deleted: ``superseded`` names what may go.
+"""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alertctl import paths
 
 
+class _Folders(NamedTuple):
+    """A day's ``segments``, the batch folders that they have ``superseded``, and the ``loose`` ones after those."""
+
+    segments: list[str]
+    superseded: list[str]
+    loose: list[str]
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 class DayLog:
-    """Rows partitioned by a ``day`` column and then by batch, so that appending a batch again replaces it."""
+    """Rows partitioned by a ``day`` column and then by batch, so that appending a batch again replaces it.
+
+    A finished day gets a segment if it has at least ``compact_from`` loose folders.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, day: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, day: str, schema: str, compact_from: int = 8):
         self.spark = spark
         self.path = path
         self.day = day
+        self.compact_from = compact_from
+        self._segments_path = f"{path}_segments"
         self._schema = f"{schema}, batch bigint"
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch."""
+        """Store the rows of a batch, and compact the days that the batch before it was the last to touch."""
         # Rebalancing merges small days into few files and splits large days over many tasks.
         writer = rows.hint("rebalance", self.day).withColumn("batch", F.lit(batch)).write.partitionBy(self.day, "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        before, now = (paths.folders_holding(self.spark, self.path, f"batch={one}") for one in (batch - 1, batch))
+        for partition in set(before) - set(now):
+            self._compact(partition)
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch``."""
-        return self.spark.read.schema(self._schema).parquet(self.path)
+        return self._read(self._partitions())
 
     def read_days(self, days: Iterable[str]) -> DataFrame:
         """The rows of some days, without listing the files of the others."""
-        wanted = {f"{self.day}={day}" for day in days}
-        folders = [f"{self.path}/{name}" for name in paths.children(self.spark, self.path) if name in wanted]
+        return self._read(self._partitions() & {f"{self.day}={day}" for day in days})
+
+    def superseded(self) -> list[str]:
+        """The batch folders whose rows are all in segments. This class never reads them again."""
+        return [folder for partition in sorted(self._partitions()) for folder in self._folders(partition).superseded]
+
+    def _partitions(self) -> set[str]:
+        names = (name for root in (self.path, self._segments_path) for name in paths.children(self.spark, root))
+        return {name for name in names if name.startswith(f"{self.day}=")}
+
+    def _folders(self, partition: str) -> _Folders:
+        appended, compacted = f"{self.path}/{partition}", f"{self._segments_path}/{partition}"
+        segments = [f"{compacted}/{name}" for name in paths.folders_holding(self.spark, compacted, "_SUCCESS")]
+        batches = [f"{appended}/{name}" for name in paths.children(self.spark, appended) if name.startswith("batch=")]
+        batches.sort(key=_number)
+        through = max(map(_number, segments), default=-1)
+        covered = sum(_number(folder) <= through for folder in batches)
+        return _Folders(segments, batches[:covered], batches[covered:])
+
+    def _compact(self, partition: str) -> None:
+        loose = self._folders(partition).loose
+        if len(loose) >= self.compact_from:
+            writer = self._scan(self.path, loose).drop(self.day).hint("rebalance").write.mode("overwrite")
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{self._segments_path}/{partition}/through={_number(loose[-1])}")
+
+    def _read(self, partitions: set[str]) -> DataFrame:
+        days = [self._folders(partition) for partition in sorted(partitions)]
+        loose = self._scan(self.path, [folder for day in days for folder in day.loose])
+        segments = [folder for day in days for folder in day.segments]
+        return loose.union(self._scan(self._segments_path, segments)) if segments else loose
+
+    def _scan(self, root: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema)
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+        rows = reader.option("basePath", root).parquet(*map(paths.literal, folders)) if folders else reader.parquet()
+        return rows.select(*StructType.fromDDL(self._schema).names)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from alertctl.sinks.daylog import DayLog
 from alertctl.sinks.delimited import export, read_export
 from alertctl.sinks.keyed import KeyedTable
 from alertctl.sinks.parquet import replace_days, replace_week
@@ -85,3 +86,48 @@ def test_a_keyed_table_keeps_its_buckets_in_a_session_of_another_width(spark, tm
     table = KeyedTable(wider, str(tmp_path), ["id"])
     table.commit(1, wider.range(95, 110), deleted=F.col("id") == 99)
     assert ids(table.read(matching=wider.range(90, 200, 3))) == [90, 93, 96, 102, 105, 108]
+
+
+def day_log(spark, folder, *days_of_batches) -> DayLog:
+    """A log in which each batch has a row for each of its days of January, with its own number as the id."""
+    log = DayLog(spark, str(folder / "log"), "day", "id int, day date", compact_from=2)
+    for batch, days in enumerate(days_of_batches):
+        append_days(log, batch, days)
+    return log
+
+
+def append_days(log: DayLog, batch: int, days) -> None:
+    rows = [(batch, day and date(2024, 1, day)) for day in days]
+    log.append(log.spark.createDataFrame(rows, "id int, day date"), batch)
+
+
+def logged(rows) -> Counter:
+    return Counter((row.id, row.day and row.day.day, row.batch) for row in rows.collect())
+
+
+def folders_read(rows) -> set[str]:
+    return {"/".join(file.split("/")[-3:-1]).removeprefix("day=2024-01-") for file in rows.inputFiles()}
+
+
+def test_a_finished_day_is_read_from_its_segments_and_keeps_its_late_rows(any_spark, tmp_path):
+    batches = [[1, None], [1, None], [1, 2], [2], [1, 2], [1, 2], [2], [1, 2]]
+    log = day_log(any_spark, tmp_path, *batches)
+    assert logged(log.read()) == Counter((batch, day, batch) for batch, days in enumerate(batches) for day in days)
+    assert folders_read(log.read_days(["2024-01-01"])) == {"01/through=2", "01/through=5", "01/batch=7"}
+    assert ids(log.read().where(F.col("day") == date(2024, 1, 1))) == [0, 1, 2, 4, 5, 7]
+    assert log.read_days(["2024-01-09"]).collect() == []
+    assert len(log.superseded()) == 7
+    assert not any(f"{folder}/" in file for folder in log.superseded() for file in log.read().inputFiles())
+
+
+def test_a_half_written_segment_is_ignored_and_a_repeated_batch_completes_it(spark, tmp_path):
+    log = day_log(spark, tmp_path, [1], [1])
+    unfinished = tmp_path / "log_segments/day=2024-01-01/through=1"
+    unfinished.mkdir(parents=True)
+    # Made up for the test: what a stopped write leaves behind.
+    (unfinished / "part-0.parquet").write_text("cut off")
+    assert ids(log.read()) == [0, 1] and log.superseded() == []
+    for _ in range(2):
+        append_days(log, 2, [2])
+        assert ids(log.read()) == [0, 1, 2]
+        assert folders_read(log.read()) == {"01/through=1", "02/batch=2"}
