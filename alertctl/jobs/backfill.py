@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.concurrency import side_by_side
+from alertctl.operators.columns import stacked
 from alertctl.operators.skew import lookup_join
 from alertctl.period import DEFAULT_RUN, ControlRun
-from alertctl.plans.accuracy.cases import judge_sample
+from alertctl.plans.accuracy.cases import draw_cases, judge_cases
 from alertctl.plans.accuracy.sample import final_decisions
 from alertctl.plans.controls.findings import UNREPORTED
 from alertctl.plans.controls.tables import RESULT_COLUMNS, control_table
@@ -67,24 +68,35 @@ def _by_date(rows: DataFrame) -> DataFrame:
     return materialize_as_table(rows.hint("rebalance", "transaction_date"), ["transaction_date"])
 
 
+def saves_of_samples(saves: DataFrame, samples: list[DataFrame]) -> DataFrame:
+    """The saves of all sampled clients, found in one scan. Those are a fixed number a day, so they are broadcast."""
+    clients = stacked([sample.select("client_id") for sample in samples])
+    return materialize(saves.join(F.broadcast(clients), "client_id", "left_semi").hint("rebalance"))
+
+
 def backfill_history(
     spark: SparkSession, data_dir: str, first_run_date: date, last_run: ControlRun, store: ControlStore
 ) -> None:
     """Store the control table of every week's ongoing run from ``first_run_date`` up to ``last_run``.
 
     Each week gets the result of a run of its own and replaces only its own partition; the current table is
-    not touched. The feeds are parsed once for all weeks.
+    not touched. All feeds are parsed once, and no week scans the others' alerts or unsampled clients' saves.
     """
     runs = last_run.weekly_since(first_run_date)
-    saves = read_saves(spark, data_dir, last_run).drop("event_ts", "send_alert_eligible", "product_type")
-    feeds, saves = side_by_side(spark, [partial(ParsedWeeks.read, spark, data_dir, runs), partial(materialize, saves)])
-    snapshots = Snapshots.read(spark, data_dir)
+    feeds, snapshots = ParsedWeeks.read(spark, data_dir, runs), Snapshots.read(spark, data_dir)
+
+    def draw_week(run: ControlRun) -> DataFrame:
+        return draw_cases(final_decisions(feeds.extract(run), run), run)
+
+    samples = side_by_side(spark, [partial(draw_week, run) for run in runs])
+    all_saves = read_saves(spark, data_dir, last_run).drop("event_ts", "send_alert_eligible", "product_type")
+    saves = saves_of_samples(all_saves, samples)
 
-    def store_week(run: ControlRun) -> None:
-        judged = judge_sample(final_decisions(feeds.extract(run), run), saves, snapshots, run)
+    def store_week(run: ControlRun, sample: DataFrame) -> None:
+        judged = judge_cases(sample, saves, snapshots, run)
         store.replace(Dataset.CONTROL_HISTORY, run.week_end, control_table(feeds.reconciled_alerts(run), judged, run))
 
-    side_by_side(spark, [partial(store_week, run) for run in runs])
+    side_by_side(spark, [partial(store_week, run, sample) for run, sample in zip(runs, samples)])
 
 
 def rerun_week(spark: SparkSession, data_dir: str, run: ControlRun, store: ControlStore) -> bool:

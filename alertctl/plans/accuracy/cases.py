@@ -40,17 +40,26 @@ def _judged(decisions: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def judge_sample(frame: DataFrame, saves: DataFrame, snapshots: Snapshots, run: ControlRun) -> DataFrame:
-    """Draw the sample and judge the earliest drawn decision of each client and account.
+def draw_cases(frame: DataFrame, run: ControlRun) -> DataFrame:
+    """Draw the sample and store the earliest drawn decision of each client and account."""
+    drawn = draw_sample(frame, run).where(all_present(*HOLDING))
+    earliest_first = ["transaction_ts", F.asc_nulls_last("decision_id"), "event_id"]
+    return materialize(first_per_key(drawn, HOLDING, earliest_first))
+
+
+def judge_cases(sample: DataFrame, saves: DataFrame, snapshots: Snapshots, run: ControlRun) -> DataFrame:
+    """Judge the ``sample`` that ``draw_cases`` gave.
 
     The result has the decision's, the preference's and the snapshot's columns, and the verdict. The sample
     filters the preferences and the snapshots where they are read, so neither is shuffled.
     """
-    drawn = draw_sample(frame, run).where(all_present(*HOLDING))
-    earliest_first = ["transaction_ts", F.asc_nulls_last("decision_id"), "event_id"]
-    sample = materialize(first_per_key(drawn, HOLDING, earliest_first))
     decisions = with_preference(sample, saves, F.col("account_id"), "transaction_ts", join=as_of_lookup)
-    return _judged(decisions, sampled_population(snapshots, sample, run))
+    return _judged(F.broadcast(decisions), sampled_population(snapshots, sample, run))
+
+
+def judge_sample(frame: DataFrame, saves: DataFrame, snapshots: Snapshots, run: ControlRun) -> DataFrame:
+    """Draw the frame's cases and judge them."""
+    return judge_cases(draw_cases(frame, run), saves, snapshots, run)
 
 
 def judge_all(frame: DataFrame, saves: DataFrame, snapshots: Snapshots, run: ControlRun) -> DataFrame:

@@ -20,11 +20,13 @@ def days_of_run(snapshot: DataFrame, run: ControlRun) -> DataFrame:
     return snapshot.where(F.col("snap_dt").between(run.first_snapshot, run.week_end))
 
 
-def _account_states(snapshots: Snapshots, run: ControlRun) -> DataFrame:
+def _account_states(snapshots: Snapshots, run: ControlRun, sampled: bool = False) -> DataFrame:
     """One row per account and day on file, with its deposit state and balances where there are any."""
     accounts = without_copies(days_of_run(snapshots.accounts, run), ACCOUNT_DAY)
     deposits = days_of_run(snapshots.deposits, run).dropDuplicates(ACCOUNT_DAY)
     balances = balance_moves(snapshots.balances, run.first_snapshot, run.week_end)
+    if sampled:
+        deposits, balances = F.broadcast(deposits), F.broadcast(balances)
     return with_zero_start(accounts.join(deposits, ACCOUNT_DAY, "left").join(balances, ACCOUNT_DAY, "left"))
 
 
@@ -44,9 +46,14 @@ def population(snapshots: Snapshots, run: ControlRun) -> DataFrame:
 
 
 def sampled_population(snapshots: Snapshots, sample: DataFrame, run: ControlRun) -> DataFrame:
-    """The rows of ``population`` whose account and whose client each occur somewhere in ``sample``."""
+    """The rows of ``population`` whose account and whose client each occur somewhere in ``sample``.
+
+    Account states are at most 14 rows for each sampled account, so they are broadcast. The result lies together
+    by holding, which serves both the choice of the role and later windows over a holding's days.
+    """
     narrowed = snapshots.of_sample(sample)
-    return _in_main_role(days_of_run(narrowed.relations, run).join(_account_states(narrowed, run), ACCOUNT_DAY))
+    relations = days_of_run(narrowed.relations, run).repartition(*HOLDING)
+    return _in_main_role(relations.join(F.broadcast(_account_states(narrowed, run, sampled=True)), ACCOUNT_DAY))
 
 
 def account_population(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:

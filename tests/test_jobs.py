@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertctl.crosscheck import complete, sql_for
-from alertctl.jobs.backfill import backfill_history, rerun_week
+from alertctl.jobs.backfill import backfill_history, rerun_week, saves_of_samples
 from alertctl.jobs.landing import copy_table, extract_snapshots
 from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
@@ -109,6 +109,12 @@ def test_a_backfilled_week_is_rerun_without_touching_the_others(spark, tiny_data
     assert not rerun_week(spark, awkward_data, DEFAULT_RUN, store)
 
 
+def test_a_backfill_keeps_every_save_of_its_sampled_clients_and_no_others(spark):
+    saves = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], "client_id string, event_id int")
+    samples = [spark.createDataFrame(week, "client_id string") for week in ([("a",)], [("a",), ("c",), (None,)], [])]
+    assert sorted(row.event_id for row in saves_of_samples(saves, samples).collect()) == [1, 2, 4]
+
+
 def test_a_copy_is_exact_and_never_overwrites_its_source(spark, tiny_data, awkward_data, tmp_path):
     target = str(tmp_path / "copy")
     copy_table(spark, table_path(awkward_data, "account_daily"), target)

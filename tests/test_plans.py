@@ -48,6 +48,7 @@ def operators(plan: str) -> list[str]:
         ("restated_outcomes", 1),
         ("prior_balance", 2),
         ("account_population", 5),
+        ("accuracy_control", 6),
         ("weekly_coverage_audit", 2),
         ("snapshot_coverage", 2),
         ("account_state_spans", 2),
