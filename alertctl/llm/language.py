@@ -32,6 +32,7 @@ UNDETERMINED = "und"
 _DISCOUNT = 0.75
 _CALIBRATION_ONE_IN = 8
 _MOST_LANGUAGES = 1000
+_CELLS_PER_BIT = 256
 
 _PREDICTION = pa.schema(
     {"lang_pred": pa.string(), "score": pa.float64(), "cross_entropy": pa.float64(), "rejected": pa.bool_()}
@@ -238,6 +239,15 @@ def _sums(characters: np.ndarray, language: np.ndarray, values: np.ndarray, lang
     return _Table(hashes, sums)
 
 
+def upper_quantile(bits: str, share_above: float) -> Column:
+    """The aggregate that at most ``share_above`` of the column ``bits`` exceeds, rounded up to a fraction of a bit.
+
+    It counts rows by cell, so it needs little memory and, unlike a sketch, is the same for any partitioning.
+    """
+    cell = f"ceil({bits} * {_CELLS_PER_BIT})"
+    return F.expr(f"percentile_disc({1 - share_above}) within group (order by {cell})") / _CELLS_PER_BIT
+
+
 def _limits(trial: LanguageModels, unseen: DataFrame, false_rejections: float) -> np.ndarray:
     """For each language, the most bits per character that a text may need to be accepted."""
 
@@ -248,7 +258,7 @@ def _limits(trial: LanguageModels, unseen: DataFrame, false_rejections: float) -
     measured = annotated(unseen, "text", pa.schema({"bits": pa.list_(pa.float64()), "length": pa.int64()}), measure)
     cells = measured.where(F.col("length") > 0).select("lang", F.posexplode("bits").alias("model", "bits"))
     own = F.col("lang") == F.get(F.lit(list(trial.languages)).cast("array<string>"), "model")
-    high = F.percentile_approx(F.when(own, F.col("bits")), 1 - false_rejections)
+    cells, high = cells.withColumn("own_bits", F.when(own, F.col("bits"))), upper_quantile("own_bits", false_rejections)
     summary = cells.groupBy("model", "lang").agg(F.avg("bits").alias("mean"), high.alias("high")).collect()
 
     nearest_other: dict[int, float] = {}

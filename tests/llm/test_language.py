@@ -4,9 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from alertctl.llm.language import fit_language_models, identify_language
+from alertctl.llm.language import fit_language_models, identify_language, upper_quantile
 from alertctl.llm.queries import document_languages
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, stored, with_clashes
 
@@ -109,3 +110,12 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     documents(spark, texts, lang=labels).write.parquet(str(tmp_path / "documents.parquet"))
     assert "leaked" in labels
     assert {row.lang_pred for row in document_languages(spark, str(tmp_path)).collect()} == {"ka"}
+
+
+@pytest.mark.parametrize("partitions", [1, 33])
+@pytest.mark.parametrize("above", [0, 50])
+def test_a_limit_is_the_exact_quantile_whatever_the_partitioning(spark, partitions, above):
+    bits = np.random.default_rng(0).lognormal(0.7, 0.2, 50_500)
+    rows = spark.createDataFrame(pa.table({"bits": [*bits, None]})).repartition(partitions)
+    limit = rows.agg(upper_quantile("bits", above / 50_000)).first()[0]
+    assert limit == math.ceil(np.sort(bits)[-above - 1] * 256) / 256
