@@ -7,10 +7,14 @@ length, one of n-grams and one of contexts. A text gets the language that needs
 It is rejected if even that is too many. The limits are calibrated on one text in eight, with models that have
 not seen them: a limit lies halfway between the bits for the language's own texts and for those of the nearest
 other language, which stands in for an unknown one, but so high that few of its own texts exceed it.
+
+Every counted n-gram is used. Models too large for one task stay in a table and reach the texts block by block.
+A block holds several languages, or a range of one language's pivots. An n-gram's pivot is its last character but
+one, which it shares with all that it backs off to, except the single character. So the blocks' bits add up.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -20,8 +24,9 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from alertctl.llm.columns import valid_text
+from alertctl.llm.columns import unused_name, valid_text
 from alertctl.llm.tasks import annotated, slices
 from alertctl.llm.words import LETTERS, MULTIPLIER, code_points, folded, owners, places_in
 from alertctl.operators.columns import stacked
@@ -33,7 +38,9 @@ _DISCOUNT = 0.75
 _CALIBRATION_ONE_IN = 8
 _MOST_LANGUAGES = 1000
 _CELLS_PER_BIT = 256
+_ALL_PIVOTS = range(0x110000)
 
+_MEASURES = pa.schema({"bits": pa.list_(pa.float64()), "length": pa.int64()})
 _PREDICTION = pa.schema(
     {"lang_pred": pa.string(), "score": pa.float64(), "cross_entropy": pa.float64(), "rejected": pa.bool_()}
 )
@@ -60,19 +67,27 @@ class _Table(NamedTuple):
         return (values.take(places) for values in self.values)
 
 
+class _Block(NamedTuple):
+    """The single characters of some ``languages``, and their longer n-grams with one of the ``pivots``."""
+
+    languages: tuple[str, ...]
+    pivots: range = _ALL_PIVOTS
+
+
 @dataclass(frozen=True)
 class LanguageModels:
-    """For each n-gram length from 1 up, the discounted ``shares`` of n-grams and the ``backoffs`` of contexts."""
+    """For each n-gram length from 1 up, the discounted ``shares`` of n-grams and the ``backoffs`` of contexts.
+
+    ``alphabet_size`` counts the characters seen in any learned language, and one that stands for all others.
+    Only n-grams with one of the ``pivots`` cost bits.
+    """
 
     languages: tuple[str, ...]
     shares: tuple[_Table, ...]
     backoffs: tuple[_Table, ...]
     limits: np.ndarray
-
-    @property
-    def alphabet_size(self) -> int:
-        """The characters seen in any language, and one that stands for all others."""
-        return len(self.shares[0].hashes) + 1
+    alphabet_size: int
+    pivots: range
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each row of characters, the probability of the last one after the others; language by language."""
@@ -91,12 +106,54 @@ class LanguageModels:
         grams = _grams(texts, len(self.shares))
         lengths = np.diff(grams.bounds)
         totals = np.zeros((len(texts), len(self.languages)))
+        pivots = grams.distinct[:, -2] if len(self.shares) > 1 else 0
+        counted = (self.pivots.start <= pivots) & (pivots < self.pivots.stop)
         for language, probability in enumerate(self.probabilities(grams.distinct)):
-            bits = (-np.log2(probability)).take(grams.codes)
+            bits = np.where(counted, -np.log2(probability), 0).take(grams.codes)
             totals[lengths > 0, language] = np.add.reduceat(bits, grams.bounds[:-1][lengths > 0])
         return totals / np.maximum(lengths, 1)[:, None], lengths
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """Models as a table of ``entries``, of which the Spark driver and the tasks load one of the ``blocks`` at a time.
+
+    The table lies in the application's shared folder, so they serve only the session that fitted them.
+    """
+
+    languages: tuple[str, ...]
+    entries: DataFrame
+    blocks: tuple[_Block, ...]
+    limits: np.ndarray
+    alphabet_size: int
+    order: int
+
+    def loaded(self, block: _Block) -> LanguageModels:
+        """The models of one block."""
+        wanted = (F.length("gram") == 1) | _pivot().between(block.pivots.start, block.pivots.stop - 1)
+        entries = self.entries.where(F.col("lang").isin(list(block.languages)) & wanted).toArrow()
+        entries = entries.sort_by([("lang", "ascending"), ("gram", "ascending")])
+        shares, backoffs = [], []
+        for length in range(1, self.order + 1):
+            level = entries.filter(pc.utf8_length(pc.field("gram")) == length)
+            characters = np.array(level["gram"].to_pylist(), f"U{length}").view(np.uint32).reshape(-1, length)
+            language = pc.index_in(level["lang"], pa.array(block.languages, pa.string())).to_numpy()
+            share = (level["count"].to_numpy() - _DISCOUNT) / level["total"].to_numpy()
+            shares.append(_sums(characters, language, share, len(block.languages)))
+            spent = _sums(characters[:, :-1], language, share, len(block.languages))
+            backoffs.append(_Table(spent.hashes, 1 - spent.values))
+        limits = self.limits[[self.languages.index(language) for language in block.languages]]
+        return LanguageModels(block.languages, tuple(shares), tuple(backoffs), limits, self.alphabet_size, block.pivots)
+
+
+Models = LanguageModels | StoredModels
+
+
+def _pivot() -> Column:
+    """The code point of the last character but one of ``gram``, or 0 for a single character."""
+    return F.when(F.length("gram") > 1, F.ascii(F.substring("gram", -2, 1))).otherwise(0)
+
+
 def _hashes(characters: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row."""
     hashes = np.zeros(len(characters), np.uint64)
@@ -131,14 +188,14 @@ def fit_language_models(
     order: int = 4,
     false_rejections: float = 0.001,
     max_weights: int = 1 << 24,
-) -> LanguageModels:
+) -> Models:
     """Learn a model of ``order`` characters for each value of ``label``, from all labelled texts.
 
     At most the share ``false_rejections`` of a language's calibration texts lies above its limit. A language
     without calibration texts rejects nothing.
 
-    The models are shipped to every task, so they hold no more than ``max_weights`` numbers. Beyond that the
-    rarest n-grams still count in their contexts' totals, but hand their probability on to the shorter n-grams.
+    ``max_weights`` bounds memory and never drops an n-gram: larger models are applied in blocks of at most that
+    many numbers, each in a pass over the texts. Only one language's n-grams with one pivot are never divided.
 
     Rows with a null label or without a letter teach nothing, and if no others exist, no language is learned.
     Repeated rows count each time, long texts count whole, and other columns are ignored.
@@ -149,14 +206,19 @@ def fit_language_models(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
     counts = materialize_as_table(_kneser_ney_counts(_gram_counts(texts, calibrates, order), order))
 
-    languages = tuple(sorted(row.lang for row in counts.select("lang").distinct().take(_MOST_LANGUAGES + 1)))
-    if len(languages) > _MOST_LANGUAGES:
+    sizes = dict(sorted(counts.groupBy("lang").count().take(_MOST_LANGUAGES + 1)))
+    if len(sizes) > _MOST_LANGUAGES:
         raise ValueError(f"The column {label} has over {_MOST_LANGUAGES} values, so it cannot name languages.")
-    kept = _most_frequent(counts, max_weights // (2 * max(1, len(languages)))).toArrow()
+    blocks = tuple(_blocks(counts, sizes, max_weights))
+
+    def models(count: str, total: str, limits: np.ndarray) -> Models:
+        entries = counts.select("lang", "gram", count, total).toDF("lang", "gram", "count", "total").where("count > 0")
+        alphabet_size = entries.where(F.length("gram") == 1).select("gram").distinct().count() + 1
+        stored = StoredModels(tuple(sizes), entries, blocks, limits, alphabet_size, order)
+        return stored if len(blocks) > 1 else stored.loaded(_Block(stored.languages))
 
-    trial = _models(kept, "trial_count", "trial_total", languages, order)
-    limits = _limits(trial, texts.where(calibrates), false_rejections)
-    return replace(_models(kept, "count", "total", languages, order), limits=limits)
+    trial = models("trial_count", "trial_total", np.full(len(sizes), np.inf))
+    return models("count", "total", _limits(trial, texts.where(calibrates), false_rejections))
 
 
 def _gram_counts(texts: DataFrame, calibrates: Column, order: int) -> DataFrame:
@@ -209,27 +271,33 @@ def _kneser_ney_counts(longest: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The rows from the lowest power of two in ``occurrences`` that leaves no more than ``most``."""
-    magnitude = F.floor(F.log2("occurrences"))
-    sizes = dict(counts.groupBy(magnitude).agg(F.count("*")).collect())
-    lowest = next(low for low in range(65) if sum(size for power, size in sizes.items() if power >= low) <= most)
-    return counts.where(magnitude >= lowest)
-
-
-def _models(entries: pa.Table, count: str, total: str, languages: tuple[str, ...], order: int) -> LanguageModels:
-    """Uncalibrated models from the columns ``count`` and ``total``."""
-    entries = entries.filter(pc.field(count) > 0).sort_by([("lang", "ascending"), ("gram", "ascending")])
-    shares, backoffs = [], []
-    for length in range(1, order + 1):
-        level = entries.filter(pc.utf8_length(pc.field("gram")) == length)
-        characters = np.array(level["gram"].to_pylist(), f"U{length}").view(np.uint32).reshape(-1, length)
-        language = pc.index_in(level["lang"], pa.array(languages, pa.string())).to_numpy()
-        share = (level[count].to_numpy() - _DISCOUNT) / level[total].to_numpy()
-        shares.append(_sums(characters, language, share, len(languages)))
-        spent = _sums(characters[:, :-1], language, share, len(languages))
-        backoffs.append(_Table(spent.hashes, 1 - spent.values))
-    return LanguageModels(languages, tuple(shares), tuple(backoffs), np.full(len(languages), np.inf))
+def _blocks(counts: DataFrame, sizes: dict[str, int], max_weights: int) -> Iterator[_Block]:
+    """Blocks that cover all ``counts``, in the order of the languages, whose numbers of n-grams are ``sizes``."""
+    # An n-gram adds at most a share and a backoff to each language of its block.
+    room, together, held = max_weights // 2, [], 0
+    for language, size in sizes.items():
+        if together and (held + size) * (len(together) + 1) > room:
+            yield _Block(tuple(together))
+            together, held = [], 0
+        if size > room:
+            ranges = _pivot_ranges(counts.where(F.col("lang") == language), room)
+            yield from (_Block((language,), pivots) for pivots in ranges)
+        else:
+            together, held = [*together, language], held + size
+    if together:
+        yield _Block(tuple(together))
+
+
+def _pivot_ranges(counts: DataFrame, room: int) -> Iterator[range]:
+    """Ranges that cover all pivots, seen or not. Each needs at most ``room`` of ``counts``, or has one seen pivot."""
+    sizes = dict(counts.groupBy(_pivot()).count().collect())
+    singles, start, held = sizes.pop(0), 0, 0
+    for pivot, size in sorted(sizes.items()):
+        if held and singles + held + size > room:
+            yield range(start, pivot)
+            start, held = pivot, 0
+        held += size
+    yield range(start, _ALL_PIVOTS.stop)
 
 
 def _sums(characters: np.ndarray, language: np.ndarray, values: np.ndarray, languages: int) -> _Table:
@@ -248,14 +316,46 @@ def upper_quantile(bits: str, share_above: float) -> Column:
     return F.expr(f"percentile_disc({1 - share_above}) within group (order by {cell})") / _CELLS_PER_BIT
 
 
-def _limits(trial: LanguageModels, unseen: DataFrame, false_rejections: float) -> np.ndarray:
-    """For each language, the most bits per character that a text may need to be accepted."""
+def _judged(
+    rows: DataFrame, text: str, models: Models, fields: pa.Schema, judge: Callable[[np.ndarray, np.ndarray], Iterable]
+) -> DataFrame:
+    """``rows`` with the columns ``fields``, which ``judge`` returns for the ``cross_entropies`` of some texts."""
+    if isinstance(models, LanguageModels):
+        return annotated(rows, text, fields, lambda texts: judge(*models.cross_entropies(texts.to_pylist())))
+
+    digest = F.sha2(valid_text(text), 256)
+    texts = materialize_as_table(rows.select(digest.alias("digest"), valid_text(text).alias("text")).distinct())
+    columns = [language for block in models.blocks for language in block.languages]
+    firsts = [columns.index(language) for language in models.languages]
 
-    def measure(texts: pa.Array) -> tuple[list, np.ndarray]:
-        bits, lengths = trial.cross_entropies(texts.to_pylist())
-        return bits.tolist(), lengths
+    def measured_by(number: int, block: _Block) -> DataFrame:
+        measured = _judged(texts, "text", models.loaded(block), _MEASURES, _measures)
+        part = F.struct(F.lit(number).alias("block"), "bits").alias("part")
+        return materialize_as_table(measured.select("digest", "length", part))
 
-    measured = annotated(unseen, "text", pa.schema({"bits": pa.list_(pa.float64()), "length": pa.int64()}), measure)
+    def judge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch["bits"].flatten().to_numpy().reshape(-1, len(columns))
+            judged = judge(np.add.reduceat(parts, firsts, axis=1), batch["length"].to_numpy())
+            arrays = [pa.array(values, field.type) for values, field in zip(judged, fields)]
+            yield pa.record_batch([*arrays, batch["digest"]], [*fields.names, "digest"])
+
+    parts = stacked([measured_by(number, block) for number, block in enumerate(models.blocks)])
+    whole = parts.groupBy("digest", "length").agg(F.flatten(F.sort_array(F.collect_list("part"))["bits"]).alias("bits"))
+    judged = whole.mapInArrow(judge_sums, from_arrow_schema(fields).add("digest", "string"))
+    key, packed = unused_name(rows, "_digest"), unused_name(rows, "_judged")
+    judged = materialize_as_table(judged.select("digest", F.struct(*fields.names)).toDF(key, packed))
+    unpacked = {name: F.col(packed)[name] for name in fields.names}
+    return rows.join(judged, digest == F.col(key), "left").withColumns(unpacked).drop(key, packed)
+
+
+def _measures(bits: np.ndarray, lengths: np.ndarray) -> tuple[list, np.ndarray]:
+    return bits.tolist(), lengths
+
+
+def _limits(trial: Models, unseen: DataFrame, false_rejections: float) -> np.ndarray:
+    """For each language, the most bits per character that a text may need to be accepted."""
+    measured = _judged(unseen, "text", trial, _MEASURES, _measures)
     cells = measured.where(F.col("length") > 0).select("lang", F.posexplode("bits").alias("model", "bits"))
     own = F.col("lang") == F.get(F.lit(list(trial.languages)).cast("array<string>"), "model")
     cells, high = cells.withColumn("own_bits", F.when(own, F.col("bits"))), upper_quantile("own_bits", false_rejections)
@@ -273,8 +373,10 @@ def _limits(trial: LanguageModels, unseen: DataFrame, false_rejections: float) -
     return limits
 
 
-def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``cross_entropy`` in bits per character, and ``rejected``. Nothing is shuffled.
+def identify_language(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
+    """Add ``lang_pred``, ``score``, ``cross_entropy`` in bits per character, and ``rejected``.
+
+    Nothing is shuffled if the models fit one block. Otherwise each distinct text is scored, and the results joined.
 
     ``score`` is the language's posterior among the learned ones and an unknown one that fits as well as the
     limit. Characters are far from independent, so a text weighs as much as the square root of their number.
@@ -283,19 +385,19 @@ def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text
     score 0 and null cross-entropy. Texts are scored whole, and a tie goes to the first language by name. Repeated
     rows stay, and no rows give no rows. Columns with the new names are replaced, and all others are kept.
     """
+    languages, limits = models.languages, models.limits
 
-    def predict(texts: pa.Array) -> tuple:
-        if not models.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), np.ones(len(texts), bool)
-        bits, lengths = models.cross_entropies(texts.to_pylist())
+    def predict(bits: np.ndarray, lengths: np.ndarray) -> tuple:
+        if not languages:
+            return [UNDETERMINED] * len(bits), np.zeros(len(bits)), [None] * len(bits), np.ones(len(bits), bool)
         best, least, blank = bits.argmin(axis=1), bits.min(axis=1), lengths == 0
-        excess = np.column_stack([bits, models.limits[best]]) - least[:, None]
+        excess = np.column_stack([bits, limits[best]]) - least[:, None]
         score = np.exp2(-np.logaddexp2.reduce(-excess * np.sqrt(np.maximum(lengths, 1))[:, None], axis=1))
         return (
-            np.where(blank, UNDETERMINED, np.array(models.languages, object)[best]),
+            np.where(blank, UNDETERMINED, np.array(languages, object)[best]),
             np.where(blank, 0.0, score),
             pa.array(least, mask=blank),
-            blank | (least > models.limits[best]),
+            blank | (least > limits[best]),
         )
 
-    return annotated(docs, text, _PREDICTION, predict)
+    return _judged(docs, text, models, _PREDICTION, predict)

@@ -52,18 +52,54 @@ def test_cross_entropies_equal_the_textbook_formula(models):
         )
 
 
-def test_a_model_cut_to_size_still_adds_up_to_one_and_predicts(strained_spark, models):
-    small = fit_language_models(training_documents(strained_spark), order=3, max_weights=1600)
-    assert sum(table.hashes.size for table in small.shares) <= 400 < sum(table.hashes.size for table in models.shares)
+def test_a_model_adds_up_to_one_and_predicts(models):
     letters = sorted(set("".join(text for text, _ in LABELLED)))
     for context in ("ka", " z", "qq"):
         grams = np.array([list(map(ord, context + letter)) for letter in [*letters, "ж"]], np.uint32)
         assert [sum(some) for some in models.probabilities(grams)] == pytest.approx([1, 1])
-        assert [sum(some) for some in small.probabilities(grams)] == pytest.approx([1, 1])
-    bits, _ = small.cross_entropies([prose(99, 30, language) for language in SYLLABLES])
+    bits, _ = models.cross_entropies([prose(99, 30, language) for language in SYLLABLES])
     assert bits.argmin(axis=1).tolist() == [0, 1]
 
 
+def assert_same_predictions(found, expected):
+    for ours, theirs in zip(found, expected, strict=True):
+        assert list(ours) == [pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in theirs]
+
+
+def most_weights(stored_models):
+    blocks = map(stored_models.loaded, stored_models.blocks)
+    return max(sum(table.values.size for table in (*block.shares, *block.backoffs)) for block in blocks)
+
+
+@pytest.mark.parametrize("max_weights", [1600, 400])
+def test_models_in_blocks_predict_like_whole_ones(strained_spark, models, max_weights):
+    small = fit_language_models(training_documents(strained_spark), order=3, max_weights=max_weights)
+    texts = [*(prose(99, 30, language) for language in SYLLABLES), *ODD_TEXTS] * 2
+    docs = with_clashes(documents(strained_spark, texts), "score", "digest", "_digest", "_judged")
+    found, expected = (identify_language(docs, some) for some in (small, models))
+    assert found.columns == expected.columns
+    assert_same_predictions(by_id(found), by_id(expected))
+    assert small.limits == pytest.approx(models.limits)
+    assert most_weights(small) <= max_weights
+
+
+def test_a_small_language_beside_many_large_ones_keeps_its_model(spark):
+    def written(seed, words, script):
+        """A made-up language: the same syllables in a script of its own."""
+        return re.sub(r"\w", lambda letter: chr(0x20000 + 128 * script + ord(letter[0])), prose(seed, words))
+
+    rows = [(written(seed, 200, script), f"large{script}") for script in range(11) for seed in range(30)]
+    rows += [(prose(seed, 5, "zo"), "small") for seed in range(8)]
+    training = documents(spark, [text for text, _ in rows], lang=[lang for _, lang in rows])
+    whole, bounded = fit_language_models(training, order=3), fit_language_models(training, order=3, max_weights=12_000)
+    docs = documents(spark, [prose(99, 30, "zo"), *(written(99, 30, script) for script in range(11))])
+    found = by_id(identify_language(docs, bounded))
+    assert [row.lang_pred for row in found] == ["small", *(f"large{script}" for script in range(11))]
+    assert not any(row.rejected for row in found)
+    assert_same_predictions(found, by_id(identify_language(docs, whole)))
+    assert most_weights(bounded) <= 12_000 < sum(table.values.size for table in whole.shares)
+
+
 def test_known_languages_are_accepted_and_unknown_ones_rejected(spark, models):
     known = [(prose(seed, 30, language).title(), language) for seed in range(100, 120) for language in SYLLABLES]
     unknown = ["The quick brown fox jumps over the lazy dog", "Съешь ещё этих мягких булок", "xq jx qwy hjq xxy"]
