@@ -3,6 +3,7 @@
 1. TF-IDF weights and a latent basis are learned from all passages of the corpus (see ``latent``).
 2. Each passage of the corpus is compared with each of the benchmark in that basis. A rank-limited product is
    only part of the cosine, so it is divided by the part that the benchmark passage keeps of itself.
+   Passages that share a verbatim run of words are looked up by its hash, and are candidates at any cosine.
 3. A candidate must hold enough of the benchmark passage's words in order: their longest common subsequence.
    A looser paraphrase counts if the item's answer stands nearby, and a shorter excerpt if it is verbatim.
 
@@ -30,7 +31,7 @@ from alertctl.llm.latent import (
     split_passages,
 )
 from alertctl.llm.tasks import annotated
-from alertctl.llm.words import split_words
+from alertctl.llm.words import MULTIPLIER, bounds_of, owners, places_in, split_words
 from alertctl.operators.columns import stacked
 from alertctl.scratch import materialize_as_table
 
@@ -47,7 +48,7 @@ class LeakRules:
     It needs the cosine ``min_cosine``, less in proportion if the benchmark passage is short. It must then hold the
     share ``min_overlap`` of that passage's words in order, and at least ``min_words`` of them or all. If the
     item's answer stands within ``answer_reach`` words, the share ``with_answer`` of each demand suffices.
-    So does a run of ``verbatim_words`` in common.
+    A run of ``verbatim_words`` in common is a leak by itself, whatever the cosine.
     """
 
     min_cosine: float = 0.35
@@ -105,13 +106,56 @@ def _densest_common(pattern: Sequence, words: Sequence, least: int) -> int:
     return best if best >= least else 0
 
 
+def _run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` hashed ``words`` from each place on, as far as so many follow."""
+    keys = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for first in range(length):
+        keys += words[first : first + len(keys)]
+        keys *= np.uint64(MULTIPLIER)
+    return keys
+
+
+def _spread(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers in the ranges from ``starts`` to before ``stops``: the index of the range, and the number."""
+    bounds = bounds_of(np.maximum(stops - starts, 0))
+    owner = owners(bounds)
+    return owner, np.arange(len(owner)) + (starts - bounds[:-1])[owner]
+
+
+class _VerbatimRuns:
+    """Every run of ``length`` words in the passages ``sought``, with all those that hold it."""
+
+    def __init__(self, sought: Passages, length: int) -> None:
+        holders, places = _spread(sought.starts, sought.stops - length + 1)
+        self._length = length
+        self._keys, runs = np.unique(_run_keys(sought.words.hashes, length)[places], return_inverse=True)
+        runs, self._holders = np.divmod(np.unique(runs * len(sought.starts) + holders), len(sought.starts))
+        self._bounds = bounds_of(np.bincount(runs))
+
+    def found_in(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of a run, in order: the last of ``passages`` that holds its first word, and the run."""
+        runs = places_in(self._keys, _run_keys(passages.words.hashes, self._length))
+        places = np.flatnonzero(runs < len(self._keys))
+        ours = np.searchsorted(passages.starts, places, "right") - 1
+        in_one_text = places + self._length <= passages.words.bounds[passages.texts[ours] + 1]
+        return ours[in_one_text], runs[places[in_one_text]]
+
+    def pairs(self, ours: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each of ``ours`` with every sought passage that holds its run."""
+        occurrences, places = _spread(self._bounds[runs], self._bounds[runs + 1])
+        return ours[occurrences], self._holders[places]
+
+
 class BenchmarkIndex:
     """A block of benchmark items, placed in the latent space of a corpus."""
 
-    def __init__(self, items: list[Row], docs: DataFrame, text: str, weights: np.ndarray, rank: int) -> None:
+    def __init__(
+        self, items: list[Row], docs: DataFrame, text: str, weights: np.ndarray, rank: int, verbatim_words: int
+    ) -> None:
         self._ids = [item.id for item in items]
         self._answers = split_words([item.answer for item in items])
         self._sought = split_passages([item.text for item in items])
+        self._verbatim = _VerbatimRuns(self._sought, verbatim_words)
         self._vocabulary = Vocabulary(self._sought, weights)
         self._basis = latent_basis(docs, text, self._sought, self._vocabulary, rank)
         placed = TermMatrix(self._sought, self._vocabulary).times(self._basis)
@@ -131,16 +175,19 @@ class BenchmarkIndex:
         return [list(found.values()) for found in best]
 
     def candidates(self, passages: Passages, rules: LeakRules) -> Iterator[tuple[int, int, float]]:
-        """Each of ``passages`` with every benchmark passage that is near enough, and their cosine."""
+        """Each of ``passages`` with every benchmark passage that is near enough or shares a run, and their cosine."""
         placed = TermMatrix(passages, self._vocabulary).times(self._basis)
         # Even a copy of a short passage is only a part of the full-length one that holds it.
         attainable = np.sqrt((self._sought.stops - self._sought.starts) / (2 * BLOCK_WORDS))
         leniency = np.where(np.diff(self._answers.bounds)[self._sought.texts] > 0, rules.with_answer, 1)
         floors = (rules.min_cosine * attainable * leniency).astype(np.float32)
         step = max(1, _COSINES_AT_ONCE // len(floors))
+        quoting, runs = self._verbatim.found_in(passages)
         for first in range(0, len(placed), step):
             cosines = placed[first : first + step] @ self._directions.T
-            near = np.flatnonzero(cosines >= floors)
+            chosen, here = cosines >= floors, slice(*np.searchsorted(quoting, [first, first + step]))
+            chosen[self._verbatim.pairs(quoting[here] - first, runs[here])] = True
+            near = np.flatnonzero(chosen)
             ours, theirs = np.divmod(near, len(floors))
             yield from zip((first + ours).tolist(), theirs.tolist(), cosines.take(near).tolist())
 
@@ -192,7 +239,8 @@ def find_leaks(
     give no rows. A column called ``leaks`` is replaced, and all others are kept.
     """
     weights = inverse_frequencies(docs, text)
-    indexes = (BenchmarkIndex(items, docs, text, weights, rank) for items in _blocks(benchmark, answer, block_bytes))
+    blocks = _blocks(benchmark, answer, block_bytes)
+    indexes = (BenchmarkIndex(items, docs, text, weights, rank, rules.verbatim_words) for items in blocks)
 
     def searched_for(index: BenchmarkIndex | None) -> DataFrame:
         def search(texts: pa.Array) -> list:

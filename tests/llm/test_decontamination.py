@@ -87,6 +87,21 @@ def test_a_verbatim_excerpt_counts_from_thirteen_words(spark):
     assert leaked_items(find_leaks(docs, spark.createDataFrame([(1, " ".join(words), None)], ITEMS))) == {1: [1]}
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 21, 60_000])
+def test_every_verbatim_excerpt_is_found_whatever_its_cosine(spark, block_bytes):
+    items = [prose(item_id, 60).split() for item_id in range(300)]
+    excerpts = [words[item_id % 48 :][:13] for item_id, words in enumerate(items)]
+    texts = [
+        " ".join([prose(seed, seed % 37, "zo"), *excerpt, prose(seed + 1, seed % 3 * 40, "zo")])
+        for seed, excerpt in enumerate(excerpts)
+    ]
+    divided = [" ".join(excerpts[0][:6]), " ".join(excerpts[0][6:])]
+    rows = [(item_id, " ".join(words), None) for item_id, words in enumerate([*items, items[0]])]
+    docs, benchmark = documents(spark, [*BACKGROUND, *texts, *divided]).coalesce(1), spark.createDataFrame(rows, ITEMS)
+    found = leaked_items(find_leaks(docs, benchmark, block_bytes=block_bytes))
+    assert found == {100 + item_id: [item_id] for item_id in range(300)} | {100: [0, 300]}
+
+
 def test_a_repeated_word_does_not_hide_a_copy(spark):
     item = prose(1, 15)
     docs = documents(spark, [*(f"{'spam ' * before}{item}{' spam' * 60}" for before in range(32, 48)), *BACKGROUND])
