@@ -18,6 +18,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 TURNS_PER_PART = 512
 
+_PLACE = ("conv_id", "part", "piece")
 _MESSAGES = "array<struct<role:string,texts:array<string>>>"
 _SPANS = "array<struct<start:int,length:int>>"
 
@@ -30,20 +31,31 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     ``turns_per_part`` turn numbers. If rows share numbers, a part may hold more rows than that, and is cut into
     ``piece``s of about that many. So even an endless conversation is spread over many tasks and loses nothing.
 
+    A conversation's pieces, end to end, are its whole formatted text. If a role goes on across a cut, the earlier
+    piece has no end marker, and the later one begins with a separator and names that role in ``continued_role``,
+    which is otherwise null. A message counts in the piece where it begins.
+
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Rows without a turn
     number form the last part. Rows that tie are dealt to pieces by a hash and ordered there by role and text.
     Repeated rows all stay, and texts of any length are kept whole. No rows give no rows.
     """
-    place = ("conv_id", "part", "piece")
-    in_order = F.sort_array(F.collect_list(F.struct("row", "copies"))).alias("bundles")
-    collected = _placed(turns, turns_per_part).groupBy(*place).agg(in_order)
+    placed = _placed(turns, turns_per_part)
+    bundles = placed.select(*_PLACE, F.struct("row", "copies").alias("bundle"))
+    # The seams are grouped with the turns, since a join could shuffle the texts a second time.
+    pieces = bundles.unionByName(_seams(placed), allowMissingColumns=True).groupBy(*_PLACE)
+    collected = pieces.agg(
+        F.sort_array(F.collect_list("bundle")).alias("bundles"),
+        F.max("continued_role").alias("continued_role"),
+        (F.count_if("goes_on") > 0).alias("goes_on"),
+    )
     repeated = F.flatten(F.transform("bundles", lambda bundle: F.array_repeat(bundle.row, bundle.copies)))
-    merged = collected.select(*place, _merged(repeated).alias("messages"))
-    return merged.select(
-        *place,
-        F.size("messages").alias("n_messages"),
-        F.array_join(F.transform("messages", _rendered), "").alias("formatted"),
-        _loss_spans(F.col("messages"), trained_role).alias("loss_spans"),
+    messages, continues = F.col("messages"), F.col("continued_role").isNotNull()
+    return collected.withColumn("messages", _merged(repeated)).select(
+        *_PLACE,
+        (F.size(messages) - continues.cast("int")).alias("n_messages"),
+        _rendered(messages, continues, F.col("goes_on")).alias("formatted"),
+        _loss_spans(messages, continues, trained_role).alias("loss_spans"),
+        "continued_role",
     )
 
 
@@ -52,17 +64,21 @@ def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
     return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit((1 << 63) - 1))
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The array of ``role`` and ``text`` that a formatted text was made of, with merged turns apart again."""
+def parse_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The array of ``role`` and ``text`` that a formatted text was made of, with merged turns apart again.
+
+    The turns before a piece's first header get its ``continued_role``, or a null role if that is not given.
+    """
 
     def turns_of(message: Column) -> Column:
-        role = F.url_decode(F.substring_index(message, "\n", 1))
-        header = F.instr(message, "\n")
-        body = F.substring(message, header + 1, F.length(message) - header - len(END))
+        continues = message.startswith(SEPARATOR)
+        role = F.when(continues, continued_role).otherwise(F.url_decode(F.substring_index(message, "\n", 1)))
+        opening = F.when(continues, len(SEPARATOR)).otherwise(F.instr(message, "\n"))
+        body = F.substring_index(F.substr(message, opening + 1), END, 1)
         texts = F.split(body, re.escape(SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
-    messages = F.filter(F.split(formatted, re.escape(START)), lambda _, index: index > 0)
+    messages = F.filter(F.split(formatted, re.escape(START)), lambda message: message != "")
     return F.flatten(F.transform(messages, turns_of))
 
 
@@ -108,12 +124,29 @@ def _crowded_numbers(rows: DataFrame, size: int) -> DataFrame:
     return materialize_as_table(placed.where(F.col("total") > size).select("number", "before", "sharing"))
 
 
+def _seams(placed: DataFrame) -> DataFrame:
+    """The pieces that take over a ``continued_role`` from the one before, or whose last message ``goes_on``."""
+    turn, in_order = F.struct("row.turn", "row.role"), Window.partitionBy("conv_id").orderBy("part", "piece")
+    ends = placed.groupBy(*_PLACE).agg(F.min(turn).role.alias("first"), F.max(turn).role.alias("last"))
+    seams = ends.select(
+        *_PLACE,
+        F.when(F.lag("last").over(in_order) == F.col("first"), F.col("first")).alias("continued_role"),
+        (F.lead("first").over(in_order) == F.col("last")).alias("goes_on"),
+    )
+    return materialize_as_table(seams.where(F.col("continued_role").isNotNull() | F.col("goes_on")))
+
+
 def _header(message: Column) -> Column:
     return F.concat(F.lit(START), F.url_encode(message.role), F.lit("\n"))
 
 
-def _rendered(message: Column) -> Column:
-    return F.concat(_header(message), F.array_join(message.texts, SEPARATOR), F.lit(END))
+def _rendered(messages: Column, continues: Column, goes_on: Column) -> Column:
+    def render(message: Column, index: Column) -> Column:
+        opening = F.when(continues & (index == 0), SEPARATOR).otherwise(_header(message))
+        closing = F.when(goes_on & (index == F.size(messages) - 1), "").otherwise(END)
+        return F.concat(opening, F.array_join(message.texts, SEPARATOR), closing)
+
+    return F.array_join(F.transform(messages, render), "")
 
 
 def _merged(turns: Column) -> Column:
@@ -131,7 +164,7 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _loss_spans(messages: Column, trained_role: str) -> Column:
+def _loss_spans(messages: Column, continues: Column, trained_role: str) -> Column:
     def cursor(position: Column, spans: Column) -> Column:
         return F.struct(position.alias("position"), spans.alias("spans"))
 
@@ -146,4 +179,5 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
             message.texts, start, pass_text, lambda at: cursor(at.position - len(SEPARATOR) + len(END), at.spans)
         )
 
-    return F.aggregate(messages, cursor(F.lit(0), F.array().cast(_SPANS)), pass_message, lambda at: at.spans)
+    origin = F.when(continues, len(SEPARATOR) - F.length(_header(messages[0]))).otherwise(0)
+    return F.aggregate(messages, cursor(origin, F.array().cast(_SPANS)), pass_message, lambda at: at.spans)

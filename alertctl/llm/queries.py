@@ -81,7 +81,7 @@ def chat_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) ->
     parts = chat.format_chats(turns, turns_per_part=turns_per_part).select(
         "conv_id",
         F.struct("part", "piece").alias("place"),
-        chat.parse_turns(F.col("formatted")).alias("turns"),
+        chat.parse_turns(F.col("formatted"), F.col("continued_role")).alias("turns"),
         chat.trained_texts(F.col("formatted"), F.col("loss_spans")).alias("trained"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )

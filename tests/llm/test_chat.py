@@ -73,6 +73,29 @@ def test_odd_rows_read_back_however_conversations_are_cut(any_spark, turns_per_p
     assert longest.first()[0] == min(turns_per_part, 40)
 
 
+def test_a_role_that_goes_on_across_cuts_stays_one_message(any_spark):
+    roles = ["user", *["assistant"] * 10, "user", "assistant", "user", "", "", ""]
+    numbers = {1: range(-4, 13), 2: range(0, 17_000, 1000), None: [*range(16), None]}
+    rows = [
+        (conv_id, turn, role or None, f"😀{place}<")
+        for conv_id, some in numbers.items()
+        for place, (turn, role) in enumerate(zip(some, roles, strict=True))
+    ]
+    whole = "".join(
+        f"<|im_start|>{role}\n" + "<|im_sep|>".join(f"😀{place}<" for place in places) + "<|im_end|>\n"
+        for role, places in groupby(range(17), roles.__getitem__)
+    )
+    turns = any_spark.createDataFrame(rows, TURNS)
+    chats = format_chats(turns, turns_per_part=4).orderBy("part", "piece").collect()
+    for conv_id in numbers:
+        pieces = [piece for piece in chats if piece.conv_id == conv_id]
+        assert "".join(piece.formatted for piece in pieces) == whole
+        assert sum(piece.n_messages for piece in pieces) == 6
+        masked = [piece.formatted[start : start + length] for piece in pieces for start, length in piece.loss_spans]
+        assert masked == [f"😀{place}<" for place, role in enumerate(roles) if role == "assistant"]
+    assert by_id(chat_digests(turns, 4), "conv_id") == [(*row, len(whole)) for row in digests(rows)]
+
+
 def test_rows_that_share_turn_numbers_are_spread_over_small_pieces_in_turn_order(any_spark):
     rows = [
         *[(None, number % 3, "user", f"{number % 3} unnamed {number}") for number in range(600)],
@@ -82,7 +105,8 @@ def test_rows_that_share_turn_numbers_are_spread_over_small_pieces_in_turn_order
     turns = with_clashes(any_spark.createDataFrame(rows, TURNS), "piece", "row", "number", "first", "_salt")
     chats = format_chats(turns, turns_per_part=8)
     assert not runs_python(chats)
-    pieces = chats.orderBy("conv_id", "part", "piece").select("conv_id", parse_turns(F.col("formatted"))).collect()
+    parsed = parse_turns(F.col("formatted"), F.col("continued_role"))
+    pieces = chats.orderBy("conv_id", "part", "piece").select("conv_id", parsed).collect()
     read_back = [(conv_id, *turn) for conv_id, piece in pieces for turn in piece]
     assert Counter(read_back) == Counter((conv_id, role, text) for conv_id, _, role, text in rows)
     assert [text[0] for conv_id, _, text in read_back if conv_id is None] == sorted("012" * 200)
