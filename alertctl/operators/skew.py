@@ -31,7 +31,12 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts`` with a ``lookup`` that has one row per key, of any size, with the same key types.
 
@@ -40,13 +45,18 @@ def lookup_join(
     which is the usual case here. Which keys count as hot affects only the balance, never the result.
 
     Finding them takes a pass over the key columns, so ``facts`` should be a table or a checkpoint. Otherwise
-    pass as ``like`` a table whose keys are spread like theirs.
+    pass as ``like`` a table whose keys are spread like theirs. The salt is a hash of ``salt_by``, or of all columns.
     """
-    return salted_join(facts, lookup, keys, hot_keys(facts if like is None else like, keys), how)
+    return salted_join(facts, lookup, keys, hot_keys(facts if like is None else like, keys), how, salt_by)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: list[int],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """``lookup_join`` with ``hot_keys`` that are known already, so that several joins can share one search."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -56,6 +66,6 @@ def salted_join(
     salts = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_width(facts.sparkSession)).otherwise(1)
     # The salt comes from the row itself, so a retried task sends every row the same way. Identical rows do
     # share a salt, but both sides are now shuffled afresh, so adaptive execution can split those.
-    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    spread = facts.withColumn("_salt", F.pmod(F.hash(*(salt_by or facts.columns)), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

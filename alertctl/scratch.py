@@ -32,13 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize_as_table(rows: DataFrame, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """``materialize`` for readers that each need some columns or partitions, and for loops that join their result.
 
     A checkpoint inherits the optimizer's size estimate, which every join multiplies. After a dozen steps the
     number has millions of digits and planning stalls. A written table starts afresh from its real size.
     """
     path = new_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
