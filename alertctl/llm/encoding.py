@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from alertctl.llm.tasks import utf8_buffers
 
 ENCODING_SLICE_BYTES = 1 << 21
+MEMO_BYTES = 1 << 27
 
-_REMEMBERED_BYTES = 1 << 27
 _BYTES_PER_ENTRY = 120
 
 
@@ -22,13 +22,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Encodes texts word by word and remembers the words' ids, up to a fixed amount of memory.
+    """Encodes texts word by word and remembers the words' ids, in up to ``capacity`` bytes of memory.
 
     ``encode_words`` gets distinct words in ascending order and returns each one's ids as packed 32-bit integers.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = MEMO_BYTES) -> None:
         self._encode_words = encode_words
+        self._capacity = capacity
         self._ids: dict[str, bytes] = {}
         self._size = 0
         self._first_half = 0, 0
@@ -58,8 +59,8 @@ class WordMemo:
 
     def _make_room(self) -> None:
         """When full, forget the later half of the words; the common ones will have come early."""
-        if self._size <= _REMEMBERED_BYTES // 2:
+        if self._size <= self._capacity // 2:
             self._first_half = len(self._ids), self._size
-        elif self._size > _REMEMBERED_BYTES:
+        elif self._size > self._capacity:
             words, self._size = self._first_half
             self._ids = dict(islice(self._ids.items(), words))

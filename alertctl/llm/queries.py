@@ -1,13 +1,20 @@
 """Each operator applied to a folder of corpus tables, with production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding), ``conversations`` (conv_id, turn, role, text)
+and ``pages`` (page_id, url, html).
 """
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.llm import chat
+from alertctl.llm.alignment import GroupNotation, align_tokens, with_link_support
+from alertctl.llm.centroids import cluster_vectors
 from alertctl.llm.decontamination import find_leaks
 from alertctl.llm.encoding import tokenizer_file
 from alertctl.llm.language import fit_language_models, identify_language
@@ -17,6 +24,7 @@ from alertctl.llm.pieces import encode_pieces
 from alertctl.llm.quality import fit_quality_model, grade_documents
 from alertctl.llm.sharding import assign_shards, shard_of
 from alertctl.llm.simhash import simhash_groups
+from alertctl.llm.style_tree import extract_main_text
 from alertctl.llm.token_files import read_token_files, write_token_files
 from alertctl.scratch import materialize_as_table, new_folder
 from alertctl.sources.tables import table_path
@@ -148,3 +156,47 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     return assign_shards(records, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+
+
+def alignment_digests(docs: DataFrame) -> DataFrame:
+    """Align the byte-level tokens of ``docs`` with their pieces, and sum up each one's groups and links."""
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "groups", "n_links": "links"}
+    size_types = ", ".join(f"{name} bigint" for name in sizes)
+
+    @F.arrow_udf(f"{size_types}, groups_sha256 string, pairs array<bigint>, pair_links array<int>")
+    def digested(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        notation = GroupNotation()
+        for aligned in batches:
+            columns = {name: aligned.field(lists).value_lengths().cast("int64") for name, lists in sizes.items()}
+            digests = [sha256(groups).hexdigest() if groups else "" for groups in notation(aligned).to_pylist()]
+            columns["groups_sha256"] = pa.array(digests, pa.string())
+            columns |= {name: aligned.field(name) for name in ("pairs", "pair_links")}
+            yield pa.record_batch(columns).to_struct_array()
+
+    files = map(tokenizer_file, (BYTE_TOKENIZER, PIECE_MODEL))
+    supported = with_link_support(align_tokens(docs.select("doc_id", "text"), *files, then=digested).drop("text"))
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``alignment_digests`` of all documents."""
+    return alignment_digests(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among 40 clusters, with the inertia of its own and of all, and its centroid's digest."""
+    members, clusters = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), 40, 64, rounds=5, seed=2)
+    clusters = materialize_as_table(clusters)
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("bigint").alias("cluster_inertia"),
+        F.lit(clusters.agg(F.sum("inertia")).first()[0]).try_cast("bigint").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])

@@ -30,7 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from alertctl import paths
 from alertctl.llm.columns import valid_text
-from alertctl.llm.encoding import ENCODING_SLICE_BYTES, WordMemo
+from alertctl.llm.encoding import ENCODING_SLICE_BYTES, MEMO_BYTES, WordMemo
 from alertctl.llm.tasks import once_per_worker, slices, utf8_buffers
 from alertctl.llm.words import bounds_of
 
@@ -52,14 +52,14 @@ class TextEncoder:
     Any other tokenizer sees whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    def __init__(self, definition: str, end_id: int, memo_bytes: int = MEMO_BYTES) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(json.loads(definition))
-        self._memo = WordMemo(self._encode_words if self._cuts.any() else self._encode_whole)
+        self._memo = WordMemo(self._encode_words if self._cuts.any() else self._encode_whole, memo_bytes)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
         self._end_id = end_id
