@@ -1,24 +1,30 @@
 """Running totals and last-seen values within keys of any size.
 
 A window function sorts a whole key in one task, which stalls when one account holds a third of a feed.
-Here a thin sample of rows supplies cut points. They divide large keys into ordered slices of about equal
-size, however the rows are spread in time, and leave small keys in one piece. The window runs per slice, and
-what the earlier slices contribute comes from a small table with one row per slice. Where the cuts fall
-affects only the balance, never the result.
+Here a quantile sketch of the key and order columns supplies cut points. They divide large keys into ordered
+slices of about equal size, however the rows are spread in time, and leave small keys in one piece. The window
+runs per slice, and what the earlier slices contribute comes from a small table with one row per slice. Where
+the cuts fall affects only the balance, never the result.
+
+The rows are stored by column. So only the window reads them whole, and only the slices' summaries read the
+summed and carried values a second time.
 """
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertctl.operators.columns import prefixed
+from alertctl.operators.quantile_sketch import quantiles, sketched
 from alertctl.operators.skew import shuffle_width
-from alertctl.scratch import materialize
+from alertctl.scratch import materialize_as_table
 
-_SAMPLED_PER_SLICE = 16
+_SKETCHED_PER_SLICE = 16
 
-# With the shuffle's width this bounds the sample and both broadcasts: the cut points, and the slices of cut keys.
+# With the shuffle's width this bounds the sketch and both broadcasts: the cut points, and the slices of cut keys.
 _SLICES_PER_TASK = 8
 
 
@@ -36,9 +42,12 @@ def with_preceding(
     key like any other. Rows that tie in ``order`` cannot be cut apart, so it should end in an id.
     """
     totals, latest = totals or {}, latest or {}
-    stored = materialize(rows.withColumn("_key", F.xxhash64(F.lit(0), *keys)))
-    cuts = _cut_points(stored, order)
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    stored = materialize_as_table(rows).withColumn("_key", F.xxhash64(F.lit(0), *keys))
+    found = cut_points(stored, "_key", order)
+    # Both branches below must see the very same cuts, so these are computed once and fetched.
+    fetched = found.toArrow()
+    cuts = rows.sparkSession.createDataFrame(fetched, found.schema)
+    most_cuts = pc.max(pc.list_value_length(fetched["_cuts"])).as_py() or 0
 
     sliced = _with_slices(stored.join(F.broadcast(cuts), "_key", "left"), order, most_cuts)
     of_cut_keys = _with_slices(stored.join(F.broadcast(cuts), "_key"), order, most_cuts)
@@ -66,14 +75,12 @@ def _scan(
     )
 
 
-def _cut_points(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The sorted ``_cuts`` of each key that has more rows than a slice."""
-    sampled = _SAMPLED_PER_SLICE * _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-    sample = rows.select("_key", *order).sample(sampled / max(sampled, rows.count()), seed=0)
-    in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLED_PER_SLICE == 0)
-    cuts = sample.groupBy("_key").agg(evenly_spaced.alias("_cuts"))
-    return materialize(cuts.where(F.size("_cuts") > 0))
+def cut_points(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The sorted ``_cuts`` of each ``key`` that has more rows than a slice. Parquet rows are counted unread."""
+    most_points = _SKETCHED_PER_SLICE * _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    sketch = sketched(rows.select(key, *order), max(1, ceil(rows.count() / most_points)))
+    cuts = sketch.groupBy(key).agg(quantiles(F.struct(*order), _SKETCHED_PER_SLICE).alias("_cuts"))
+    return cuts.where(F.size("_cuts") > 0)
 
 
 def _with_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

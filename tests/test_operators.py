@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 import statistics
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
@@ -14,7 +16,8 @@ from alertctl.operators.clipping import sigma_clip
 from alertctl.operators.columns import stacked
 from alertctl.operators.components import connected_components
 from alertctl.operators.percentiles import exact_percentiles
-from alertctl.operators.preceding import with_preceding
+from alertctl.operators.preceding import cut_points, with_preceding
+from alertctl.operators.quantile_sketch import sketched
 from alertctl.operators.ranges import events_in_range
 from alertctl.operators.runs import validity_periods
 from alertctl.operators.sampling import draw, lot, strata
@@ -23,6 +26,7 @@ from alertctl.period import DEFAULT_RUN
 from alertctl.plans.warehouse.population import population
 from alertctl.sources.snapshots import Snapshots
 from tests.brute_force import clipped, components_of
+from tests.plans import explained, largest_task_share
 from tests.sessions import session_with
 
 
@@ -39,11 +43,6 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "key string, tick bigint, id bigint")
 
 
-def largest_task_share(rows) -> float:
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*rows.columns) % 2)).collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def wide_spark(spark):
     settings = {
@@ -75,6 +74,38 @@ def test_one_key_at_one_instant_is_still_spread(wide_spark):
     assert largest_task_share(numbered) < 0.15
 
 
+def test_the_whole_timeline_is_read_once_and_the_sketch_reads_only_its_keys(spark, monkeypatch):
+    def scanned(rows) -> list[list[str]]:
+        return sorted(re.findall(r"(\w+):", fields) for fields in re.findall("ReadSchema: (.*)", explained(rows)))
+
+    def recording_cuts(*arguments):
+        sketches.append(cut_points(*arguments))
+        return sketches[-1]
+
+    sketches, rows = [], frame(spark, skewed_rows(900, seed=1)).withColumn("wide", F.lit("payload"))
+    monkeypatch.setattr("alertctl.operators.preceding.cut_points", recording_cuts)
+    numbered = with_preceding(rows, ["key"], ["tick", "id"], totals={"before": F.lit(1)})
+    assert list(map(scanned, sketches)) == [[["key", "tick", "id"]]]
+    assert scanned(numbered) == [["key", "tick", "id"], ["key", "tick", "id", "wide"]]
+
+
+@pytest.mark.parametrize(("tasks", "step"), [(1, 1), (1, 50), (4, 20)])
+def test_merged_sketches_give_every_rank_to_within_a_step_per_task(spark, tasks, step):
+    rows = [(key or "", tick, number) for key, tick, number in skewed_rows(6000, seed=11)]
+    first, second = (sketched(frame(spark, part).repartition(tasks), step) for part in (rows[:1000], rows[1000:]))
+    points = sorted(map(tuple, first.union(second).collect()))
+    errors = [abs(step * bisect_left(points, row) - rank) for rank, row in enumerate(sorted(rows))]
+    assert max(errors) <= 2 * tasks * (step - 1)
+
+
+def test_cuts_make_even_slices_of_a_key_however_its_rows_bunch(wide_spark):
+    key, tick = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")), F.floor(F.log2(F.col("id") + 1))
+    rows = wide_spark.range(0, 120_000, numPartitions=4).withColumns({"key": key, "tick": tick})
+    [(hot, cuts)] = cut_points(rows, "key", ["tick", "id"]).collect()
+    sizes = [(later.id - earlier.id) / 3 for earlier, later in pairwise(cuts)]
+    assert hot == -1 and len(cuts) > 40 and max(sizes) < 1.25 * min(sizes)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_join_result(strained_spark, how):
     facts = frame(strained_spark, skewed_rows(600, seed=2))
