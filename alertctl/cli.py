@@ -7,17 +7,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from alertctl import streaming
 from alertctl.catalog import purpose, reports
 from alertctl.jobs.backfill import backfill_history
 from alertctl.jobs.landing import copy_table, extract_snapshots
 from alertctl.jobs.publish import publish_stored_week
+from alertctl.jobs.restatement import restate_week, restatement_summary
 from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
+from alertctl.jobs.warehouse import prepare_stores, with_stores
 from alertctl.jobs.weekly import run_control
-from alertctl.period import ControlRun
+from alertctl.period import ControlRun, Days
 from alertctl.plans.controls.tables import RESULT_COLUMNS
 from alertctl.plans.delivery.rule_changes import rule_change_impact
 from alertctl.plans.preferences.history import read_saves
@@ -25,15 +26,20 @@ from alertctl.rules import Rules
 from alertctl.session import build_session
 from alertctl.sinks.parquet import replace_table
 from alertctl.sinks.store import ControlStore
+from alertctl.sinks.warehouse import LandedWarehouse
 from alertctl.sources.tables import (
     ALERT_FEEDS,
     EVENT_FEEDS,
+    ONGOING_FEEDS,
     SNAPSHOT_TABLES,
     check_schema,
     read_envelopes,
     stream_table,
+    table_path,
 )
+from alertctl.streaming.monitor import Monitor
 
+MERGED = {"delivery_ledger": StoredLedger, "current_preferences": CurrentPreferences}
 MONITORS = {
     "decision_ingest": streaming.DecisionIngest,
     "decision_volumes": streaming.DecisionVolumes,
@@ -56,6 +62,8 @@ _RUN_OPTIONS = {
     "sample_per_day": int,
     "seed": int,
     "landed_through": date.fromisoformat,
+    "warehouse_dir": str,
+    "carried_dir": str,
 }
 
 
@@ -84,14 +92,31 @@ def _list(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run the weekly control. Without a current table in the output folder, the run is the initial one."""
-    spark = build_session()
+    spark, run = build_session(), _run_of(args)
+    days = dict.fromkeys(ONGOING_FEEDS, run.landing_days) | dict.fromkeys(SNAPSHOT_TABLES, run.snapshot_days)
     for name in (*EVENT_FEEDS, *SNAPSHOT_TABLES):
-        check_schema(spark, args.input, name)
+        if not (run.warehouse_dir and name in SNAPSHOT_TABLES):
+            check_schema(spark, args.input, name, days.get(name, run.load_days))
     store = ControlStore(spark, args.output)
-    run_control(spark, args.input, _run_of(args), store, args.review_pack)
+    run_control(spark, args.input, run, store, args.review_pack)
     _show(store.current.read().select(*RESULT_COLUMNS).orderBy(*RESULT_COLUMNS))
 
 
+def _restate(args: argparse.Namespace) -> None:
+    """Publish a past week again with the rows that have landed since, and show how many rows changed."""
+    spark = build_session()
+    _show(restatement_summary(restate_week(spark, args.input, ControlStore(spark, args.output), args.week_ending)))
+
+
+def _editions(args: argparse.Namespace) -> None:
+    """List every published edition of every week, newest first, with the folders of its tables."""
+    store = ControlStore(build_session(), args.output)
+    for edition in (edition for week in reversed(store.weeks()) for edition in store.editions(week)):
+        origin = f"run of {edition.run.run_date}" if edition.run else "single tables"
+        print(f"Week ending {edition.week_ending}, edition {edition.version} ({origin})")
+        print(*(f"  {edition.folder(table)}" for table in sorted(edition.tables)), sep="\n")
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Store the control table of every week from a first run date up to the run date."""
     spark = build_session()
@@ -127,6 +152,25 @@ def _extract(args: argparse.Namespace) -> None:
     extract_snapshots(build_session(), args.input, _run_of(args), args.output)
 
 
+def _land(args: argparse.Namespace) -> None:
+    """Bring the landed warehouse and the carried balances in the output folder up to date for a run."""
+    spark, run = build_session(), with_stores(ControlRun(args.run_date), args.output)
+    for name in SNAPSHOT_TABLES:
+        check_schema(spark, args.input, name, run.snapshot_days)
+    prepare_stores(spark, args.input, run, Days(args.changed_since), args.buckets)
+    print(f"Run with --warehouse-dir {run.warehouse_dir} --carried-dir {run.carried_dir}")
+
+
+def _fetch(args: argparse.Namespace) -> None:
+    """Copy some accounts' rows from the landed warehouse at the input path into a folder of input tables."""
+    spark = build_session()
+    accounts = spark.createDataFrame(zip(args.accounts), "ar_id string")
+    clients = args.clients and spark.createDataFrame(zip(args.clients), "clnt_no bigint")
+    fetched = LandedWarehouse(spark, args.input).fetch(accounts, clients, Days(args.first_day, args.last_day))
+    for name, rows in fetched.tables().items():
+        _show(replace_table(rows.hint("rebalance"), table_path(args.output, name)))
+
+
 def _copy(args: argparse.Namespace) -> None:
     """Copy the Parquet table at the input path over whatever is at the output path."""
     copied = copy_table(build_session(), args.input, args.output)
@@ -134,29 +178,35 @@ def _copy(args: argparse.Namespace) -> None:
         copied.show(args.peek)
 
 
-def _landed(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
-    return rows.where(F.col("partition_date").between(args.first_day, args.last_day))
-
-
 def _merge_ledger(args: argparse.Namespace) -> None:
     """Merge the rows that landed on some days into the stored delivery ledger."""
     spark = build_session()
-    feeds = [_landed(read_envelopes(spark, args.input, feed), args) for feed in ALERT_FEEDS]
+    feeds = [read_envelopes(spark, args.input, feed, Days(args.first_day, args.last_day)) for feed in ALERT_FEEDS]
     StoredLedger(spark, args.output, _rules_of(args)).merge(args.batch, *feeds)
 
 
 def _merge_preferences(args: argparse.Namespace) -> None:
     """Merge the saves that landed on some days, the one-time load included, into the current preferences."""
     spark = build_session()
-    saves = read_saves(spark, args.input, ControlRun(args.last_day, preference_load_date=args.preference_load_date))
-    CurrentPreferences(spark, args.output).merge(_landed(saves, args))
+    run = ControlRun(args.last_day, preference_load_date=args.preference_load_date).as_on_its_day()
+    CurrentPreferences(spark, args.output).merge(read_saves(spark, args.input, run, since=args.first_day))
+
+
+def _named_monitor(args: argparse.Namespace, rules: Rules, data_dir: str | None = None) -> Monitor:
+    kind = MONITORS[args.name]
+    warehouse = {"warehouse_dir": data_dir} if kind is streaming.IneligibleAlerts else {}
+    return kind(build_session(), f"{args.output}/monitors/{args.name}", rules=rules, **warehouse)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite a merged table or a monitor's result in one piece, and list the folders that may then be expired."""
+    owner = MERGED[args.name](build_session(), args.output) if args.name in MERGED else _named_monitor(args, Rules())
+    print(*owner.table.compact(), sep="\n")
 
 
 def _monitor(args: argparse.Namespace) -> None:
     """Start or resume a monitor under monitors/<name> in the output folder."""
-    spark, kind = build_session(), MONITORS[args.name]
-    warehouse = {"warehouse_dir": args.input} if kind is streaming.IneligibleAlerts else {}
-    monitor = kind(spark, f"{args.output}/monitors/{args.name}", rules=_rules_of(args), **warehouse)
+    spark, monitor = build_session(), _named_monitor(args, _rules_of(args), args.input)
     streams = [stream_table(spark, args.input, feed, args.files_per_batch) for feed in monitor.feeds]
     monitor.start(*streams, every=args.every, partitions=args.partitions).awaitTermination()
     _show(monitor.result())
@@ -184,8 +234,8 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(option, type=kind, default=getattr(ControlRun, name), help=_SHOW_DEFAULT)
 
     days = argparse.ArgumentParser(add_help=False, parents=[folders])
-    days.add_argument("--first-day", required=True, type=date.fromisoformat, help="first landing day")
-    days.add_argument("--last-day", required=True, type=date.fromisoformat, help="last landing day")
+    days.add_argument("--first-day", required=True, type=date.fromisoformat, help="first landing or snapshot day")
+    days.add_argument("--last-day", required=True, type=date.fromisoformat, help="last landing or snapshot day")
 
     parser = argparse.ArgumentParser(prog="alertctl", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -197,6 +247,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     command("run", _run, run).add_argument("--review-pack", action="store_true", help="also store samples and checks")
+    command("restate", _restate, folders).add_argument("--week-ending", required=True, type=date.fromisoformat)
+    command("editions", _editions, output)
     command("backfill", _backfill, run).add_argument("--first-run-date", required=True, type=date.fromisoformat)
     command("publish", _publish, output, dated)
     report = command("report", _report, run)
@@ -205,6 +257,12 @@ def _parser() -> argparse.ArgumentParser:
     command("try-rules", _try_rules, folders, dated, rules)
     command("parse", _parse, run)
     command("extract", _extract, run)
+    land = command("land", _land, folders, dated)
+    land.add_argument("--changed-since", type=date.fromisoformat, help="land and carry again from this day's week on")
+    land.add_argument("--buckets", type=int, help="number of account buckets; only the first landing sets it")
+    fetch = command("fetch", _fetch, days)
+    fetch.add_argument("--accounts", required=True, nargs="+", metavar="AR_ID")
+    fetch.add_argument("--clients", nargs="+", type=int, metavar="CLNT_NO", help="default: all of these accounts")
     command("copy", _copy, folders).add_argument("--peek", type=int, help="show this many rows of the copy")
     command("merge-ledger", _merge_ledger, days, rules).add_argument(
         "--batch", required=True, type=int, help="the number to mark the merged rows with"
@@ -212,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-preferences", _merge_preferences, days).add_argument(
         "--preference-load-date", type=date.fromisoformat, default=ControlRun.preference_load_date
     )
+    command("compact", _compact, output).add_argument("name", choices=[*MERGED, *MONITORS])
     monitor = command("monitor", _monitor, folders, rules)
     monitor.add_argument("name", choices=MONITORS)
     monitor.add_argument("--every", help='such as "1 minute"; without it, stop once caught up')

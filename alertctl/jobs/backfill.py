@@ -21,9 +21,9 @@ from alertctl.plans.controls.tables import RESULT_COLUMNS, control_table
 from alertctl.plans.delivery.reconciliation import decided_alerts, reconcile
 from alertctl.plans.feeds.extracts import decisions_of_run, extract_week_decisions, extract_week_inbox, messages_of_run
 from alertctl.plans.preferences.history import read_saves
+from alertctl.plans.warehouse.population import read_snapshots
 from alertctl.scratch import materialize, materialize_as_table
 from alertctl.sinks.store import ControlStore, Dataset
-from alertctl.sources.snapshots import Snapshots
 
 _log = logging.getLogger(__name__)
 
@@ -81,9 +81,14 @@ def backfill_history(
 
     Each week gets the result of a run of its own and replaces only its own partition; the current table is
     not touched. All feeds are parsed once, and no week scans the others' alerts or unsampled clients' saves.
+    A week that a whole run has published is left as it is, since its details would no longer agree; restate it instead.
     """
-    runs = last_run.weekly_since(first_run_date)
-    feeds, snapshots = ParsedWeeks.read(spark, data_dir, runs), Snapshots.read(spark, data_dir)
+    weeks = last_run.weekly_since(first_run_date)
+    runs = [run for run in weeks if not any(edition.run for edition in store.editions(run.week_end))]
+    _log.info("Backfilling %d weeks and leaving %d that were published whole", len(runs), len(weeks) - len(runs))
+    if not runs:
+        return
+    feeds = ParsedWeeks.read(spark, data_dir, runs)
 
     def draw_week(run: ControlRun) -> DataFrame:
         return draw_cases(final_decisions(feeds.extract(run), run), run)
@@ -93,7 +98,7 @@ def backfill_history(
     saves = saves_of_samples(all_saves, samples)
 
     def store_week(run: ControlRun, sample: DataFrame) -> None:
-        judged = judge_cases(sample, saves, snapshots, run)
+        judged = judge_cases(sample, saves, read_snapshots(spark, data_dir, run), run)
         store.replace(Dataset.CONTROL_HISTORY, run.week_end, control_table(feeds.reconciled_alerts(run), judged, run))
 
     side_by_side(spark, [partial(store_week, run, sample) for run, sample in zip(runs, samples)])

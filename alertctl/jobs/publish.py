@@ -41,7 +41,8 @@ def _publish_all(datasets: Mapping[Dataset, DataFrame], store: ControlStore) ->
 
 def publish_stored_week(store: ControlStore, week_ending: date) -> DataFrame:
     """Like ``publish_report_tables``, but from what a finished run stored, so that no later row changes it."""
-    stored = {dataset: store.week(dataset, week_ending).drop("week_ending") for dataset, _ in REPORTS.values()}
+    edition = store.edition(week_ending)
+    stored = {dataset: edition.read(dataset).drop("week_ending") for dataset, _ in REPORTS.values()}
     return _publish_all(stored, store)
 
 

@@ -16,7 +16,7 @@ from alertctl.concurrency import side_by_side
 from alertctl.operators.columns import tagged
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.scratch import new_folder
-from alertctl.sources.feeds import parse_other_days, read_typed_table, typed_path
+from alertctl.sources.feeds import parse_other_days, read_typed_days, typed_path
 from alertctl.sources.manifest import Manifest, file_seals
 from alertctl.sources.tables import ALERT_FEEDS, CATALOG_PREFIX, table_path
 
@@ -37,7 +37,7 @@ def store_typed_days(spark: SparkSession, data_dir: str, feed: str, before: date
     typed = file_seals(spark, manifest.typed_path)
     days += [day for day, seal in typed.items() if seal != former.get(day)]
     manifest.record(days, raw, typed)
-    return read_typed_table(spark, output_dir, feed).where(F.col("partition_date").isin(days))
+    return read_typed_days(spark, output_dir, feed, days)
 
 
 def typed_feed_tables(

@@ -1,58 +1,41 @@
 """Stored tables that are kept up to date from each newly landed batch alone.
 
-Both merges take the least or the greatest of a key's rows. So neither the order of the rows nor a repeated
-delivery matters, and the result always equals a rebuild from scratch.
+Both tables hold the least or the greatest of a key's rows. So a merge need not look anything up: it appends the
+batch's own least or greatest rows, and reading takes the same once more. Neither the order of the rows nor a
+repeated delivery matters, and the result always equals a rebuild from scratch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertctl.operators.columns import all_present, stacked
+from alertctl.operators.columns import all_present
 from alertctl.operators.ranking import first_per_key
-from alertctl.plans.delivery.ledger import entries_as_alerts, ledger_entries
+from alertctl.plans.delivery.ledger import entries_as_alerts, envelope_entries
 from alertctl.plans.preferences.history import SETTING, SETTING_KEY, precedence
 from alertctl.rules import DEFAULT_RULES, Rules
-from alertctl.scratch import materialize
-from alertctl.sinks.keyed import KeyedTable
-from alertctl.sources.feeds import dated_by, typed_decisions, typed_messages
+from alertctl.sinks.batches import BatchTable
 
 
-class StoredLedger:
-    """The delivery ledger as a table.
+def _counting_entries(entries: DataFrame) -> DataFrame:
+    extremes = {"decision": F.min, "message": F.min, "last_batch": F.max}
+    return entries.groupBy("decision_id").agg(*[extreme(name).alias(name) for name, extreme in extremes.items()])
+
+
+def _latest_settings(saves: DataFrame) -> DataFrame:
+    return first_per_key(saves, SETTING_KEY, [F.desc("source_ts"), precedence().desc()])
 
-    Ids that are not alerts yet are stored too, since a later row may change that. An updated row carries its
-    ``former`` entries, so that totals can be corrected from a batch's changes alone.
-    """
+
+class StoredLedger:
+    """The delivery ledger as a table. Ids that are not alerts yet are stored too, since a later row may change that."""
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
-        self.table = KeyedTable(spark, f"{output_dir}/delivery_ledger", ["decision_id"])
+        self.table = BatchTable(spark, f"{output_dir}/delivery_ledger", _counting_entries)
         self.rules = rules
 
     def merge(self, batch: int, decision_envelopes: DataFrame, inbox_envelopes: DataFrame) -> None:
         """Merge one batch of both feeds. Its number only marks its rows, so it may be reused or come out of order."""
-        self.merge_entries(batch, self.entries_of(decision_envelopes, inbox_envelopes))
-
-    def entries_of(self, decision_envelopes: DataFrame, inbox_envelopes: DataFrame) -> DataFrame:
-        """The ``ledger_entries`` of raw envelopes, batch or streaming."""
-        decisions = dated_by(typed_decisions(decision_envelopes), self.rules)
-        return ledger_entries(decisions, typed_messages(inbox_envelopes))
-
-    def merge_entries(self, batch: int, entries: DataFrame) -> None:
-        """``merge`` for rows that are already ``ledger_entries``."""
-
-        def one_per_id(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("decision_id").agg(
-                F.min("decision").alias("decision"),
-                F.min("message").alias("message"),
-                F.max("last_batch").alias("last_batch"),
-                F.min(F.when(F.col("stored"), F.struct("decision", "message"))).alias("former"),
-            )
-
-        merged = one_per_id(entries.withColumns({"last_batch": F.lit(batch), "stored": F.lit(False)}))
-        if self.table.last_batch() is not None:
-            arrived = materialize(merged)
-            merged = one_per_id(stacked([arrived, self.table.read(matching=arrived).withColumn("stored", F.lit(True))]))
-        self.table.commit(self.table.next_batch(), merged)
+        entries = envelope_entries(decision_envelopes, inbox_envelopes, self.rules)
+        self.table.append(_counting_entries(entries.withColumn("last_batch", F.lit(batch))))
 
     def read(self) -> DataFrame:
         """One row per alert, with its outcome so far and the last batch that mentioned it."""
@@ -64,16 +47,12 @@ class CurrentPreferences:
     """Each client's and account's latest setting. An opt-out stays as a row."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = KeyedTable(spark, f"{output_dir}/current_preferences", SETTING_KEY)
+        self.table = BatchTable(spark, f"{output_dir}/current_preferences", _latest_settings)
 
     def merge(self, saves: DataFrame) -> None:
         """Merge rows of the preference history; the first merge creates the table."""
-        rows = saves.where(all_present(*SETTING_KEY, "source_ts")).select(*SETTING_KEY, *SETTING, "process_ts")
-        if self.table.last_batch() is not None:
-            rows = materialize(rows)
-            rows = stacked([rows, self.table.read(matching=rows)])
-        newest = first_per_key(rows, SETTING_KEY, [F.desc("source_ts"), precedence().desc()])
-        self.table.commit(self.table.next_batch(), newest)
+        keyed = saves.where(all_present(*SETTING_KEY, "source_ts"))
+        self.table.append(_latest_settings(keyed.select(*SETTING_KEY, *SETTING, "process_ts")))
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""

@@ -2,42 +2,57 @@
 
 import logging
 from dataclasses import replace
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertctl.concurrency import side_by_side
 from alertctl.operators.columns import stacked, tagged
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.controls.findings import Findings
 from alertctl.plans.controls.review import pack_contents, review_pack
 from alertctl.plans.controls.tables import RESULT_COLUMNS
-from alertctl.sinks.store import ControlStore, Dataset, Evidence
+from alertctl.sinks.store import ControlStore, Dataset, Draft, Evidence
+from alertctl.sinks.versioned import Claim
 
 _log = logging.getLogger(__name__)
 
 
+def stage_week(
+    spark: SparkSession, data_dir: str, store: ControlStore, draft: Draft, with_review: bool = False
+) -> dict[str, DataFrame]:
+    """Test the week of a draft's run, write its tables and return them as read back.
+
+    The review pack is included if ``with_review`` is set, or if the week has one that would otherwise be lost.
+    """
+    run = draft.edition.run
+    _log.info("%s run for %s to %s", "Initial" if run.initial else "Ongoing", run.start, run.week_end)
+    findings = Findings.compute(spark, data_dir, run)
+    tables = findings.datasets()
+    if with_review or draft.former and not draft.former.tables.keys().isdisjoint(Evidence):
+        tables |= review_pack(findings)
+    return store.stage_all(draft, tables)
+
+
+def make_current(store: ControlStore, turn: Claim, week_ending: date, tables: dict[str, DataFrame]) -> None:
+    """Make a published week's delay report the latest one, and its control table the current one."""
+    store.replace_delay_report(tables[Dataset.DELAY_BUCKETS])
+    store.promote_claimed(turn, tables[Dataset.CONTROL_HISTORY], week_ending)
+
+
 def run_control(
     spark: SparkSession, data_dir: str, run: ControlRun, store: ControlStore, with_review: bool = False
 ) -> None:
-    """Test one week, store its datasets and make its control table the current one.
+    """Test one week, publish its datasets together and make its control table the current one.
 
     The run is initial, and reaches back to the launch date, exactly if the store has no current table. That
     table is replaced last, so a run that stops early leaves the former one in place and can simply be
-    started again: it will be of the same kind, and it overwrites whatever was half written.
-
-    The review pack is stored if ``with_review`` is set, or if the week has one that would otherwise be outdated.
+    started again: it will be of the same kind, and whatever was half written is never read. The run holds
+    the table from the start, so an overlapping one raises ``WriterBusy`` before doing any work.
     """
-    run = replace(run, initial=not store.current.exists())
-    _log.info("%s run for %s to %s", "Initial" if run.initial else "Ongoing", run.start, run.week_end)
-    findings = Findings.compute(spark, data_dir, run)
-    datasets = findings.datasets()
-    if with_review or any(store.holds(table, run.week_end) for table in Evidence):
-        datasets |= review_pack(findings)
-    writes = [partial(store.replace, dataset, run.week_end, rows) for dataset, rows in datasets.items()]
-    stored = dict(zip(datasets, side_by_side(spark, writes)))
-    store.replace_delay_report(stored[Dataset.DELAY_BUCKETS])
-    store.promote(stored[Dataset.CONTROL_HISTORY])
+    with store.current.claim() as turn:
+        with store.drafting(run.week_end, replace(run, initial=turn.previous is None)) as draft:
+            tables = stage_week(spark, data_dir, store, draft, with_review)
+        make_current(store, turn, run.week_end, tables)
 
 
 def weekly_control_run(
@@ -67,7 +82,7 @@ def weekly_review_pack(
     runs = [*(run.weeks_earlier(back).as_on_its_day() for back in range(weeks - 1, 0, -1)), run]
     for each in runs:
         run_control(spark, data_dir, each, store, with_review=True)
-    return stacked(pack_contents(store, each.week_end) for each in runs)
+    return stacked(pack_contents(store.edition(each.week_end)) for each in runs)
 
 
 def current_table_with_backup(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.alertctl.hotKeyRows"
@@ -16,18 +16,23 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that reach both ``HOT_ROWS_SETTING`` and a task's share of the rows, by a thin sample.
+    """The ``hot_values`` of a hash of the key columns."""
+    return hot_values(facts.select(*keys), F.xxhash64(*keys))
 
-    No more keys than there are tasks can have that share, so the list is bounded and complete.
+
+def hot_values(facts: DataFrame, key: Column) -> list:
+    """The values of a never-null ``key`` that reach both ``HOT_ROWS_SETTING`` and a task's share of the rows.
+
+    They are found by a thin sample. No more than there are tasks can have that share, so the list is bounded.
     """
     least_rows, tasks = int(facts.sparkSession.conf.get(HOT_ROWS_SETTING, "100000")), shuffle_width(facts.sparkSession)
     fraction = min(1.0, _SIGHTINGS / least_rows)
-    sample = facts.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    sample = facts.sample(fraction, seed=0).select(key.alias("key"))
     # The rollup adds the total, under the key null.
     frequent = sample.rollup("key").count().where(F.col("count") >= fraction * least_rows)
     sightings = dict(frequent.orderBy(F.desc("count")).take(tasks + 1))
     share = sightings.pop(None, 0) / tasks
-    return [key for key, count in sightings.items() if count >= share]
+    return [value for value, count in sightings.items() if count >= share]
 
 
 def lookup_join(

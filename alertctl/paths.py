@@ -5,31 +5,26 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in the folder at ``path``; none if there is no such folder."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     if not file_system.exists(located):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
-def has_child(spark: SparkSession, parent: str, pattern: str) -> bool:
-    """Whether the folder ``parent`` holds a name that fits the wildcard ``pattern``."""
-    file_system, located = _locate(spark, f"{literal(parent)}/{pattern}")
-    return bool(file_system.globStatus(located))
-
-
 def literal(path: str) -> str:
     """``path`` for readers, which would take brackets, braces and wildcards in it as a pattern."""
     return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)
@@ -37,7 +32,7 @@ def literal(path: str) -> str:
 
 def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders in ``parent`` that hold a file called ``marker``."""
-    file_system, located = _locate(spark, f"{literal(parent)}/*/{marker}")
+    file_system, located = locate(spark, f"{literal(parent)}/*/{marker}")
     return [status.getPath().getParent().getName() for status in file_system.globStatus(located) or []]
 
 
@@ -49,5 +44,5 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme and a closing slash."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString().rstrip("/") + "/"

@@ -1,13 +1,33 @@
 """The parameters of one control run and the dates that follow from them."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
-from typing import Self
+from typing import Any, NamedTuple, Self
 
 from alertctl.rules import DEFAULT_RULES, Rules
 
 SNAPSHOT_DAYS = 14
 _WEDNESDAY = 2
+_DATE_FIELDS = ("run_date", "launch_date", "preference_load_date", "landed_through")
+
+
+class Days(NamedTuple):
+    """The days from ``first`` to ``last``, both included. None leaves that end open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    def holds(self, day: date) -> bool:
+        """Whether ``day`` is one of them."""
+        return (self.first or day) <= day <= (self.last or day)
+
+
+ALL_DAYS = Days()
+
+
+def week_ending_of(day: date) -> date:
+    """The Monday on or after ``day``, which names its reporting week."""
+    return day + timedelta(-day.weekday() % 7)
 
 
 @dataclass(frozen=True)
@@ -16,6 +36,9 @@ class ControlRun:
 
     An ongoing run reports on one week, Tuesday to Monday. The initial run ends on the same Monday but
     reaches back to the launch date. With ``landed_through``, a run sees the feeds as they were on that day.
+
+    ``warehouse_dir`` and ``carried_dir`` name a landed warehouse and a store of carried balances to read in place of
+    the input's snapshots. They change what is read, never a result.
     """
 
     run_date: date
@@ -28,6 +51,20 @@ class ControlRun:
     seed: int = 42
     rules: Rules = DEFAULT_RULES
     landed_through: date | None = None
+    warehouse_dir: str | None = None
+    carried_dir: str | None = None
+
+    @classmethod
+    def from_record(cls, record: dict[str, Any]) -> Self:
+        """The run that ``as_record`` described."""
+        dates = {name: record[name] and date.fromisoformat(record[name]) for name in _DATE_FIELDS}
+        rules = Rules(**record["rules"] | {"holiday_regions": tuple(record["rules"]["holiday_regions"])})
+        return cls(**record | dates | {"rules": rules})
+
+    def as_record(self) -> dict[str, Any]:
+        """All parameters as values that JSON can hold."""
+        record = asdict(self)
+        return record | {name: record[name] and record[name].isoformat() for name in _DATE_FIELDS}
 
     @property
     def anchor(self) -> date:
@@ -54,6 +91,21 @@ class ControlRun:
         """The first of the warehouse days that the run looks at; the last is the week's end."""
         return self.week_end - timedelta(SNAPSHOT_DAYS - 1)
 
+    @property
+    def landing_days(self) -> Days:
+        """The partitions of the alert feeds that the run reads."""
+        return Days(self.partition_after + timedelta(1), self.landed_through)
+
+    @property
+    def load_days(self) -> Days:
+        """The one partition of the preference load that the run reads, if that had landed."""
+        return Days(self.preference_load_date, min(self.preference_load_date, self.landed_through or date.max))
+
+    @property
+    def snapshot_days(self) -> Days:
+        """The warehouse days that the run looks at."""
+        return Days(self.first_snapshot, self.week_end)
+
     @property
     def month_end(self) -> date:
         """The last day of the month before, which names the holiday calendar's edition."""

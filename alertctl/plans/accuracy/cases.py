@@ -13,10 +13,12 @@ from alertctl.operators.ranking import first_per_key
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.accuracy.sample import draw_sample, read_frame
 from alertctl.plans.preferences.history import distinct_saves, read_saves, with_preference
-from alertctl.plans.warehouse.population import HOLDING, population, sampled_population
+from alertctl.plans.warehouse.population import HOLDING, population, read_snapshots, sampled_population
 from alertctl.scratch import materialize
 from alertctl.sources.snapshots import Snapshots
 
+VERDICT_COLUMNS = ("event_id", *HOLDING, "activity", "transaction_date", "pass_flag", "comment_code", "comments")
+
 
 def _judged(decisions: DataFrame, states: DataFrame) -> DataFrame:
     """Give each decision its snapshot and its verdict; decisions on unknown holdings are dropped.
@@ -71,7 +73,7 @@ def judge_all(frame: DataFrame, saves: DataFrame, snapshots: Snapshots, run: Con
 
 def read_judged_sample(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
     """``judge_sample`` applied to one run's input."""
-    saves, snapshots = read_saves(spark, data_dir, run), Snapshots.read(spark, data_dir)
+    saves, snapshots = read_saves(spark, data_dir, run), read_snapshots(spark, data_dir, run)
     return judge_sample(read_frame(spark, data_dir, run), saves, snapshots, run)
 
 
@@ -95,6 +97,4 @@ def accuracy_cases(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT
 
 def accuracy_verdicts(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Whether each sampled alert was rightly sent or rightly suppressed."""
-    return read_judged_sample(spark, data_dir, run).select(
-        "event_id", *HOLDING, "activity", "transaction_date", "pass_flag", "comment_code", "comments"
-    )
+    return read_judged_sample(spark, data_dir, run).select(*VERDICT_COLUMNS)

@@ -14,14 +14,13 @@ from alertctl.plans.accuracy.cases import judge_all
 from alertctl.plans.accuracy.sample import daily_strata, draw_sample, final_decisions, read_frame
 from alertctl.plans.feeds.extracts import extract_week_decisions
 from alertctl.plans.preferences.history import preference_history, read_saves, with_preference
-from alertctl.plans.warehouse.population import ACCOUNT_DAY, HOLDING, account_population, days_of_run
+from alertctl.plans.warehouse.population import ACCOUNT_DAY, HOLDING, account_population, days_of_run, read_snapshots
 from alertctl.scratch import materialize
 from alertctl.sources.feeds import read_decisions
-from alertctl.sources.snapshots import Snapshots
 
 
 def _census(spark: SparkSession, data_dir: str, frame: DataFrame, run: ControlRun) -> DataFrame:
-    return judge_all(frame, read_saves(spark, data_dir, run), Snapshots.read(spark, data_dir), run)
+    return judge_all(frame, read_saves(spark, data_dir, run), read_snapshots(spark, data_dir, run), run)
 
 
 def accuracy_census(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
@@ -89,7 +88,7 @@ def accuracy_rate_estimate(spark: SparkSession, data_dir: str, run: ControlRun =
 
 def decisions_without_snapshot(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """The week's final decisions with no warehouse state on their day: new accounts, gaps and unknown keys."""
-    snapshots = Snapshots.read(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, run)
     relations = days_of_run(snapshots.relations, run).select("clnt_no", *ACCOUNT_DAY)
     accounts = days_of_run(snapshots.accounts, run).select(*ACCOUNT_DAY).distinct()
     on_file = (

@@ -57,8 +57,9 @@ def accuracy_sample_archive(
 ) -> DataFrame:
     """Store the week's judged sample as audit evidence, in full and in the review form, which is returned."""
     store = ControlStore(spark, output_dir)
-    full = store.replace(Dataset.ACCURACY_SAMPLE, run.week_end, read_judged_sample(spark, data_dir, run))
-    return store.replace(Dataset.ACCURACY_REVIEW, run.week_end, review_form(full))
+    with store.drafting(run.week_end) as draft:
+        full = store.stage(draft, Dataset.ACCURACY_SAMPLE, read_judged_sample(spark, data_dir, run))
+        return store.stage(draft, Dataset.ACCURACY_REVIEW, review_form(full))
 
 
 def verdict_check(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:

@@ -12,9 +12,8 @@ from alertctl.operators.sampling import draw, lot, strata
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.calendars.holidays import holiday_calendar, with_holiday_flag
 from alertctl.plans.feeds.extracts import extract_week_decisions, extract_week_inbox
-from alertctl.plans.warehouse.population import HOLDING, sampled_population
+from alertctl.plans.warehouse.population import HOLDING, read_snapshots, sampled_population
 from alertctl.scratch import materialize
-from alertctl.sources.snapshots import Snapshots
 
 # What the accuracy test needs to know about a decision.
 _DECISION = (
@@ -61,6 +60,11 @@ def read_frame(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame
     return final_decisions(extract_week_decisions(spark, data_dir, run), run)
 
 
+def read_sampled_holdings(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
+    """The client and account of each decision that a run samples, stored."""
+    return materialize(draw_sample(read_frame(spark, data_dir, run), run).select(*HOLDING))
+
+
 def last_decision_per_day(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """Each client's and account's final decision of every local day of the week, with holidays marked."""
     frame = read_frame(spark, data_dir, run).select(
@@ -108,7 +112,7 @@ def sample_with_inbox(spark: SparkSession, data_dir: str, run: ControlRun = DEFA
 
 def sampled_account_population(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """The run's 14 days of warehouse state for just the sampled accounts and clients."""
-    sample = materialize(draw_sample(read_frame(spark, data_dir, run), run).select(*HOLDING))
-    return sampled_population(Snapshots.read(spark, data_dir), sample, run).select(
+    sample = read_sampled_holdings(spark, data_dir, run)
+    return sampled_population(read_snapshots(spark, data_dir, run), sample, run).select(
         *HOLDING, "snap_dt", "reltn_typ", "dep_acct_sts", "bal", "bal_yesterday", *ELIGIBILITY
     )

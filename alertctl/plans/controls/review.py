@@ -1,7 +1,5 @@
 """Random rows for manual review, and the check tables that go with them."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from alertctl.plans.controls.findings import Findings
 from alertctl.plans.controls.tables import sent_statuses
 from alertctl.plans.delivery.delays import daily_delay_buckets
 from alertctl.plans.feeds.duplicates import id_frequencies
-from alertctl.sinks.store import ControlStore, Evidence
+from alertctl.sinks.store import Edition, Evidence
 
 ROWS_PER_SET = 25
 ACCURACY_SET = "accuracy"
@@ -71,7 +69,7 @@ def review_pack(findings: Findings) -> dict[Evidence, DataFrame]:
     }
 
 
-def pack_contents(store: ControlStore, week_ending: date) -> DataFrame:
+def pack_contents(edition: Edition) -> DataFrame:
     """Each stored sample and check table of a week, with its number of rows and a total to tie it out by."""
 
     def line(name: str, rows: Column, total: Column) -> Column:
@@ -92,5 +90,5 @@ def pack_contents(store: ControlStore, week_ending: date) -> DataFrame:
     }
     lines = {table: [line(table.value, F.count("*"), total)] for table, total in totals.items()}
     lines[Evidence.REVIEW_SAMPLES] = [sample_line(name) for name in (*DELIVERY_SETS, ACCURACY_SET)]
-    tables = stacked(store.week(table, week_ending).agg(F.array(own).alias("lines")) for table, own in lines.items())
-    return tables.select(F.lit(week_ending).alias("week_ending"), F.inline("lines"))
+    tables = stacked(edition.read(table).agg(F.array(own).alias("lines")) for table, own in lines.items())
+    return tables.select(F.lit(edition.week_ending).alias("week_ending"), F.inline("lines"))

@@ -14,7 +14,7 @@ from alertctl.functions.verdicts import SEND
 from alertctl.operators.columns import prefixed, stacked
 from alertctl.plans.feeds.duplicates import first_per_decision, processing_order
 from alertctl.rules import DEFAULT_RULES, Rules
-from alertctl.sources.feeds import read_decisions, read_messages
+from alertctl.sources.feeds import dated_by, read_decisions, read_messages, typed_decisions, typed_messages
 
 
 def ledger(decisions: DataFrame, messages: DataFrame, rules: Rules) -> DataFrame:
@@ -63,6 +63,17 @@ def ledger_entries(decisions: DataFrame, messages: DataFrame) -> DataFrame:
     return stacked(sides).where(F.isnotnull("decision_id"))
 
 
+def envelope_entries(decision_envelopes: DataFrame, inbox_envelopes: DataFrame, rules: Rules) -> DataFrame:
+    """The ``ledger_entries`` of raw envelopes, batch or streaming, without their landing days."""
+    decisions = dated_by(typed_decisions(decision_envelopes), rules)
+    return ledger_entries(decisions, typed_messages(inbox_envelopes)).drop("partition_date")
+
+
+def entry_rank(entry: Column) -> list[Column]:
+    """An entry's place in the processing order, as integers."""
+    return [entry["untimed"].cast("int"), F.unix_micros(entry["process_ts"]), entry["event_id"]]
+
+
 def _entry_delay(decision: Column, message: Column) -> Column:
     return seconds_between(decision["transaction_ts"], message["source_ts"])
 

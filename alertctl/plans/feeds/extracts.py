@@ -8,16 +8,12 @@ from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.scratch import new_folder
 from alertctl.sinks.parquet import replace_table
 from alertctl.sources.feeds import read_decisions, read_messages
-
-
-def seen_by(run: ControlRun) -> Column:
-    """Whether a row had landed by the run's cut-off, if it has one."""
-    return F.col("partition_date") <= run.landed_through if run.landed_through else F.lit(True)
+from alertctl.sources.tables import within
 
 
 def landed_for(run: ControlRun) -> Column:
     """Whether a row of an alert feed lies in the landing days that the run reads."""
-    return (F.col("partition_date") > run.partition_after) & seen_by(run)
+    return within("partition_date", run.landing_days)
 
 
 def transacted_in_run(run: ControlRun) -> Column:
@@ -53,9 +49,9 @@ def parse_inbox_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def extract_week_decisions(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """One run's decisions, of every activity and with their duplicates."""
-    return decisions_of_run(read_decisions(spark, data_dir, run.rules), run)
+    return decisions_of_run(read_decisions(spark, data_dir, run.rules, run.landing_days), run)
 
 
 def extract_week_inbox(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """One run's inbox messages, with their duplicates."""
-    return messages_of_run(read_messages(spark, data_dir), run)
+    return messages_of_run(read_messages(spark, data_dir, run.landing_days), run)

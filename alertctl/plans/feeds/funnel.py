@@ -7,7 +7,7 @@ from alertctl.functions.values import holds
 from alertctl.functions.verdicts import SEND
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.feeds.duplicates import match_key, processing_order
-from alertctl.plans.feeds.extracts import landed_for, transacted_in_run
+from alertctl.plans.feeds.extracts import transacted_in_run
 from alertctl.sources.envelopes import is_low_balance, opened
 from alertctl.sources.feeds import DECISION_MEMBERS, dated_by, decision_rows
 from alertctl.sources.tables import read_envelopes
@@ -30,7 +30,7 @@ def decision_funnel(spark: SparkSession, data_dir: str, run: ControlRun = DEFAUL
     The counts add up to the rows of the run's partitions, and the last is the timeliness test's population.
     """
     unreadable, other_type, untimed, outside, duplicate, not_an_alert, other_week, tested = FATES
-    landed = read_envelopes(spark, data_dir, "decision_feed").where(landed_for(run))
+    landed = read_envelopes(spark, data_dir, "decision_feed", run.landing_days)
     unusable = F.when(F.isnull("payload"), unreadable).when(~holds(is_low_balance("alertType")), other_type)
     rows = dated_by(decision_rows(opened(landed, DECISION_MEMBERS), unusable.alias("unusable")), run.rules)
     dropped = F.coalesce("unusable", F.when(F.isnull("transaction_ts"), untimed).when(~transacted_in_run(run), outside))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from alertctl.operators.columns import stacked, tagged
 from alertctl.operators.ranking import without_copies
 from alertctl.period import DEFAULT_RUN, ControlRun
-from alertctl.plans.feeds.extracts import extract_week_decisions, extract_week_inbox, landed_for
+from alertctl.plans.feeds.extracts import extract_week_decisions, extract_week_inbox
 from alertctl.plans.preferences.history import read_load
 from alertctl.sources.tables import read_table
 
@@ -15,11 +15,11 @@ def text_partitioned_feeds(spark: SparkSession, data_dir: str, run: ControlRun =
     """Per day folder that a run reads, be its key text or a date: its rows, and how many the run extracts."""
     load = without_copies(read_load(spark, data_dir, run), ["event_id"])
     intake = {
-        "decision_feed": (landed_for(run), extract_week_decisions(spark, data_dir, run)),
-        "inbox_feed": (landed_for(run), extract_week_inbox(spark, data_dir, run)),
-        "preference_load": (F.col("partition_date") == run.preference_load_date, load),
+        "decision_feed": (run.landing_days, extract_week_decisions(spark, data_dir, run)),
+        "inbox_feed": (run.landing_days, extract_week_inbox(spark, data_dir, run)),
+        "preference_load": (run.load_days, load),
     }
-    read = tagged("feed", {feed: read_table(spark, data_dir, feed).where(days) for feed, (days, _) in intake.items()})
+    read = tagged("feed", {feed: read_table(spark, data_dir, feed, days) for feed, (days, _) in intake.items()})
     taken = tagged("feed", {feed: rows for feed, (_, rows) in intake.items()}).withColumn("taken", F.lit(True))
     counts = F.count_if(F.isnull("taken")).alias("row_count"), F.count("taken").alias("extracted")
     return stacked([read, taken]).groupBy("feed", "partition_date").agg(*counts)

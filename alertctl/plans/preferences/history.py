@@ -1,6 +1,7 @@
 """The history of clients' alert settings and lookups into it."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from alertctl.operators.asof import as_of_join
 from alertctl.operators.columns import all_present, tagged
 from alertctl.operators.ranking import first_per_key, without_copies
 from alertctl.operators.runs import validity_periods
-from alertctl.period import DEFAULT_RUN, ControlRun
-from alertctl.plans.feeds.extracts import seen_by
+from alertctl.period import DEFAULT_RUN, ControlRun, Days
 from alertctl.sources.feeds import read_decisions, read_feed, with_activity
+from alertctl.sources.tables import within
 
 INITIAL, ONGOING = "initial", "ongoing"
 SETTING_KEY = ("client_id", "account")
@@ -29,13 +30,14 @@ def precedence() -> Column:
 
 def read_load(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
     """The one-time load, less its trial loads. Repeats stay."""
-    return read_feed(spark, data_dir, "preference_load").where(F.col("partition_date") == run.preference_load_date)
+    return read_feed(spark, data_dir, "preference_load", run.load_days)
 
 
-def read_saves(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
-    """The one-time load and all later saves, each with its ``origin``. Repeats stay."""
-    origins = {INITIAL: read_load(spark, data_dir, run), ONGOING: read_feed(spark, data_dir, "preference_feed")}
-    return tagged("origin", origins).where(seen_by(run))
+def read_saves(spark: SparkSession, data_dir: str, run: ControlRun, since: date | None = None) -> DataFrame:
+    """The one-time load and the later saves, all or those landed ``since`` a day, with ``origin``. Repeats stay."""
+    days = Days(since, run.landed_through)
+    origins = {INITIAL: read_load(spark, data_dir, run), ONGOING: read_feed(spark, data_dir, "preference_feed", days)}
+    return tagged("origin", origins).where(within("partition_date", days))
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:

@@ -1,33 +1,78 @@
 """The state of every client and account on each of a run's 14 days."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.functions.account_rules import eligibility_columns
 from alertctl.operators.ranking import first_per_key, without_copies
-from alertctl.operators.skew import lookup_join
-from alertctl.period import DEFAULT_RUN, ControlRun
+from alertctl.operators.skew import hot_values, lookup_join
+from alertctl.period import DEFAULT_RUN, ControlRun, Days
 from alertctl.plans.warehouse.balances import balance_moves, with_zero_start
-from alertctl.sources.snapshots import Snapshots
+from alertctl.sinks.carried import BalanceSource, CarriedBalances
+from alertctl.sinks.warehouse import LandedWarehouse
+from alertctl.sources.snapshots import BUCKET, Snapshots, account_bucket
+from alertctl.sources.tables import read_table, within
 
 ACCOUNT_DAY = ["ar_id", "snap_dt"]
 HOLDING = ["clnt_no", "ar_id"]
 _ROLE = ("reltn_typ", "prmry_clnt_ind", "clnt_typ")
 
+# Joins two tables on account and day, in the way named by its third argument.
+_DayJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
+
+def balance_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> BalanceSource:
+    """The balances of the landed warehouse, if there is one, and else of the input folder."""
+    if warehouse_dir:
+        return lambda days: LandedWarehouse(spark, warehouse_dir).snapshots(days).balances
+    return lambda days: read_table(spark, data_dir, "balance_daily", days)
+
+
+def read_snapshots(spark: SparkSession, data_dir: str, run: ControlRun) -> Snapshots:
+    """The run's 14 days of the warehouse, and of older balances at least each account's last.
+
+    They come from the run's landed warehouse and carried balances as far as it names them.
+    """
+    days, source = run.snapshot_days, balance_source(spark, data_dir, run.warehouse_dir)
+    if run.warehouse_dir:
+        snapshots = LandedWarehouse(spark, run.warehouse_dir).snapshots(days)
+    else:
+        snapshots = Snapshots.read(spark, data_dir, days)
+    if not run.carried_dir:
+        return snapshots._replace(balances=source(Days(last=days.last)))
+    marks = {BUCKET: account_bucket(snapshots.buckets)} if snapshots.buckets else {}
+    return snapshots._replace(balances=CarriedBalances(spark, run.carried_dir).balances(source, days, marks))
+
 
 def days_of_run(snapshot: DataFrame, run: ControlRun) -> DataFrame:
     """The run's 14 days of a snapshot table."""
-    return snapshot.where(F.col("snap_dt").between(run.first_snapshot, run.week_end))
+    return snapshot.where(within("snap_dt", run.snapshot_days))
+
+
+def _shuffled(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    return left.join(right, ACCOUNT_DAY, how)
+
 
+def _broadcast(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    return left.join(F.broadcast(right), ACCOUNT_DAY, how)
 
-def _account_states(snapshots: Snapshots, run: ControlRun, sampled: bool = False) -> DataFrame:
+
+def _in_place(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Spark joins buckets in place only on exactly their key, so an account's 14 days are matched by a condition."""
+    other = right.withColumnsRenamed({"ar_id": "_account", "snap_dt": "_day"})
+    same = [F.col("ar_id") == F.col("_account"), F.datediff("snap_dt", "_day") == 0]
+    return left.join(other, same, how).drop("_account", "_day")
+
+
+def _account_states(snapshots: Snapshots, run: ControlRun, join: _DayJoin) -> DataFrame:
     """One row per account and day on file, with its deposit state and balances where there are any."""
     accounts = without_copies(days_of_run(snapshots.accounts, run), ACCOUNT_DAY)
     deposits = days_of_run(snapshots.deposits, run).dropDuplicates(ACCOUNT_DAY)
     balances = balance_moves(snapshots.balances, run.first_snapshot, run.week_end)
-    if sampled:
-        deposits, balances = F.broadcast(deposits), F.broadcast(balances)
-    return with_zero_start(accounts.join(deposits, ACCOUNT_DAY, "left").join(balances, ACCOUNT_DAY, "left"))
+    return with_zero_start(join(join(accounts, deposits, "left"), balances, "left"))
 
 
 def _in_main_role(joined: DataFrame) -> DataFrame:
@@ -39,24 +84,47 @@ def _in_main_role(joined: DataFrame) -> DataFrame:
     return main.withColumns(eligibility_columns())
 
 
+def _population_of_few(narrowed: Snapshots, run: ControlRun) -> DataFrame:
+    """``population`` for a bounded number of accounts, with any number of clients.
+
+    Account states are at most 14 rows for each account, so they are broadcast. The result lies together by
+    holding, which serves both the choice of the role and later windows over a holding's days.
+    """
+    relations = days_of_run(narrowed.relations, run).repartition(*HOLDING)
+    return _in_main_role(_broadcast(relations, _account_states(narrowed, run, _broadcast), "inner"))
+
+
+def _bucketed_population(snapshots: Snapshots, run: ControlRun) -> DataFrame:
+    """Join bucket by bucket. Accounts with a task's share of all relations are left out there and spread apart."""
+    hot = hot_values(days_of_run(snapshots.relations, run).select("ar_id"), F.col("ar_id"))
+    usual = snapshots.without_buckets().each(lambda table: table.where(~F.col("ar_id").isin(hot)))
+    if run.carried_dir:
+        usual = usual._replace(balances=usual.balances.repartition(snapshots.buckets, "ar_id"))
+    relations = days_of_run(usual.relations, run).select(*ACCOUNT_DAY, "clnt_no", *_ROLE)
+    rows = _in_main_role(_in_place(relations, _account_states(usual, run, _in_place), "inner"))
+    if not hot:
+        return rows
+    hot_accounts = rows.sparkSession.createDataFrame(pa.table({"ar_id": hot}))
+    return rows.unionByName(_population_of_few(snapshots.of_accounts(hot_accounts), run))
+
+
 def population(snapshots: Snapshots, run: ControlRun) -> DataFrame:
     """One row per client, account and day, with all warehouse columns and the four eligibility statuses."""
+    if snapshots.buckets:
+        return _bucketed_population(snapshots, run)
     relations = days_of_run(snapshots.relations, run)
-    return _in_main_role(lookup_join(relations, _account_states(snapshots, run), ACCOUNT_DAY))
+    return _in_main_role(lookup_join(relations, _account_states(snapshots, run, _shuffled), ACCOUNT_DAY))
 
 
 def sampled_population(snapshots: Snapshots, sample: DataFrame, run: ControlRun) -> DataFrame:
-    """The rows of ``population`` whose account and whose client each occur somewhere in ``sample``.
+    """The rows of ``population`` whose account and whose client each occur somewhere in the stored ``sample``.
 
-    Account states are at most 14 rows for each sampled account, so they are broadcast. The result lies together
-    by holding, which serves both the choice of the role and later windows over a holding's days.
+    A sample has a fixed number of rows per day, whatever the size of the feed.
     """
-    narrowed = snapshots.of_sample(sample)
-    relations = days_of_run(narrowed.relations, run).repartition(*HOLDING)
-    return _in_main_role(relations.join(F.broadcast(_account_states(narrowed, run, sampled=True)), ACCOUNT_DAY))
+    return _population_of_few(snapshots.of_accounts(sample, sample), run)
 
 
 def account_population(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """The run's 14 days of client-account state, with the prior balance and four eligibility statuses."""
-    rows = population(Snapshots.read(spark, data_dir), run)
+    rows = population(read_snapshots(spark, data_dir, run), run)
     return rows.select("clnt_no", *rows.drop("clnt_no").columns)

@@ -1 +1 @@
-"""Writers whose reruns replace instead of add. They work on any Hadoop-compatible file system."""
+"""Writers whose reruns replace instead of add. They work on Hadoop-compatible file systems."""

@@ -1,9 +1,9 @@
-"""Parquet tables that are replaced whole, by week or by day."""
+"""Parquet tables that are replaced whole or by day, and the folders of weeks."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl import paths
@@ -20,13 +20,10 @@ def week_path(path: str, week_ending: date) -> str:
     return f"{path}/week_ending={week_ending}"
 
 
-def replace_week(rows: DataFrame, path: str, week_ending: date) -> DataFrame:
-    """Overwrite one week of a table partitioned by ``week_ending`` and return that week as read back.
-
-    The partition is named outright: a dynamic overwrite would keep the old rows when the new week is empty.
-    """
-    stored = replace_table(rows.drop("week_ending"), week_path(path, week_ending))
-    return stored.withColumn("week_ending", F.lit(week_ending)).select(*rows.columns)
+def stored_weeks(spark: SparkSession, path: str) -> list[date]:
+    """The weeks for which a table has a partition, oldest first."""
+    keys = (name.partition("=") for name in paths.children(spark, path))
+    return sorted(date.fromisoformat(value) for column, _, value in keys if column == "week_ending")
 
 
 def replace_days(rows: DataFrame, path: str, day: str, first: date, last: date) -> None:

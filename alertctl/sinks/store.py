@@ -1,15 +1,27 @@
-"""The output folder of the weekly control."""
+"""The output folder of the weekly control.
+
+Every week has a version log of its own, and one commit in it publishes all of the week's tables together. Each such
+edition lies in folders of its own, ``<table>/week_ending=<day>/version=<n>``, and is never changed again. So a failed
+rerun costs nothing, and a reader who holds an edition never sees two runs mixed.
+"""
 
 import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from enum import StrEnum, auto
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertctl import paths
+from alertctl.concurrency import side_by_side
+from alertctl.period import ControlRun
 from alertctl.scratch import new_folder
-from alertctl.sinks.parquet import replace_table, replace_week, week_path
-from alertctl.sinks.versioned import VersionedTable
+from alertctl.sinks.parquet import replace_table, stored_weeks, week_path
+from alertctl.sinks.versioned import Claim, Commit, VersionedTable, VersionLog
 
 _log = logging.getLogger(__name__)
 
@@ -39,7 +51,34 @@ class Evidence(StrEnum):
     DUPLICATE_ID_FREQUENCIES = auto()
 
 
-Weekly = Dataset | Evidence
+class Edition(NamedTuple):
+    """A week as one commit left it. ``tables`` gives the version of each table's folder.
+
+    ``run`` is the run that wrote them all, or None if they were stored one by one.
+    """
+
+    store: "ControlStore"
+    week_ending: date
+    version: int
+    tables: dict[str, int]
+    run: ControlRun | None
+
+    def folder(self, table: str) -> str:
+        """Where a table's files lie."""
+        if table not in self.tables:
+            raise FileNotFoundError(f"The week ending {self.week_ending} has no table {table}.")
+        return f"{week_path(self.store.path(table), self.week_ending)}/version={self.tables[table]}"
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows, with ``week_ending``. Other weeks and editions are not even listed."""
+        return self.store.read_editions(table, [self])
+
+
+class Draft(NamedTuple):
+    """The ``edition`` that is being written, and the ``former`` one, which readers still see."""
+
+    edition: Edition
+    former: Edition | None
 
 
 class ControlStore:
@@ -51,35 +90,101 @@ class ControlStore:
         self.current = VersionedTable(spark, f"{self.output_dir}/current")
         self.backup = VersionedTable(spark, f"{self.output_dir}/backup")
 
-    def path(self, dataset: Weekly) -> str:
-        """The folder of a dataset."""
-        return f"{self.output_dir}/{dataset}"
-
-    def replace(self, dataset: Weekly, week_ending: date, rows: DataFrame) -> DataFrame:
-        """Replace one week of a dataset and return it as read back."""
-        _log.info("Writing %s for the week ending %s", dataset, week_ending)
-        return replace_week(rows, self.path(dataset), week_ending)
+    def path(self, table: str) -> str:
+        """The folder of a table."""
+        return f"{self.output_dir}/{table}"
+
+    def weeks(self) -> list[date]:
+        """The weeks that any writer has begun, oldest first."""
+        return stored_weeks(self.spark, self.path("editions"))
+
+    def editions(self, week_ending: date) -> Iterator[Edition]:
+        """All that was ever published for a week, newest first."""
+        return (self._edition(week_ending, commit) for commit in self._versions(week_ending).commits())
+
+    def edition(self, week_ending: date) -> Edition:
+        """A week as it is published now. Read tables that belong together from the same edition."""
+        for edition in self.editions(week_ending):
+            return edition
+        raise FileNotFoundError(f"{self.output_dir} holds no week ending {week_ending}.")
+
+    def week(self, table: str, week_ending: date) -> DataFrame:
+        """One published week of a table, with ``week_ending``."""
+        return self.edition(week_ending).read(table)
+
+    def history(self, table: str) -> DataFrame:
+        """All published weeks of a table, with ``week_ending``."""
+        latest = (next(self.editions(week), None) for week in self.weeks())
+        return self.read_editions(table, [edition for edition in latest if edition and table in edition.tables])
+
+    def read_editions(self, table: str, editions: list[Edition]) -> DataFrame:
+        """A table's rows in all of ``editions``, with ``week_ending``."""
+        if not editions:
+            raise FileNotFoundError(f"{self.output_dir} holds no week of {table}.")
+        folders = [paths.literal(edition.folder(table)) for edition in editions]
+        rows = self.spark.read.option("basePath", self.path(table)).parquet(*folders)
+        return rows.withColumn("week_ending", F.col("week_ending").cast("date")).drop("version")
+
+    @contextmanager
+    def drafting(self, week_ending: date, run: ControlRun | None = None) -> Iterator[Draft]:
+        """Hold a week against other writers, and publish all that is staged if the block ends without an error.
+
+        A ``run`` replaces the whole week. Without one, tables that are not staged stay as they are; that is refused
+        for a week which a run has published, since its tables would no longer agree.
+        """
+        with self._versions(week_ending).claim() as claim:
+            former = claim.previous and self._edition(week_ending, claim.previous)
+            if former and former.run and not run:
+                raise FileExistsError(f"The week ending {week_ending} was published whole. Restate it instead.")
+            tables = dict(former.tables) if former and not run else {}
+            yield Draft(Edition(self, week_ending, claim.version, tables, run), former)
+            claim.facts.update(tables=tables, run=run and run.as_record())
+        _log.info("Published version %d of the week ending %s", claim.version, week_ending)
+
+    def stage(self, draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+        """Write one table of a draft and return it as read back."""
+        edition = draft.edition
+        _log.info("Writing %s for the week ending %s", table, edition.week_ending)
+        folder = edition._replace(tables={table: edition.version}).folder(table)
+        stored = rows.drop("week_ending")
+        stored.write.parquet(folder)
+        edition.tables[table] = edition.version
+        read_back = self.spark.read.schema(stored.schema).parquet(paths.literal(folder))
+        return read_back.withColumn("week_ending", F.lit(edition.week_ending)).select(*rows.columns)
+
+    def stage_all(self, draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``stage`` for several tables, a few at a time."""
+        writes = [partial(self.stage, draft, table, rows) for table, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, writes)))
+
+    def replace(self, table: str, week_ending: date, rows: DataFrame) -> DataFrame:
+        """Replace one week of a single table and return it as read back."""
+        with self.drafting(week_ending) as draft:
+            return self.stage(draft, table, rows)
 
     def replace_delay_report(self, buckets: DataFrame) -> DataFrame:
         """Replace the latest delay report, whichever week it was of, and return it as read back."""
-        return replace_table(buckets.coalesce(1).sortWithinPartitions("alert_time"), f"{self.output_dir}/delay_report")
-
-    def holds(self, dataset: Weekly, week_ending: date) -> bool:
-        """Whether a week of a dataset has been written."""
-        return paths.exists(self.spark, week_path(self.path(dataset), week_ending))
-
-    def week(self, dataset: Weekly, week_ending: date) -> DataFrame:
-        """One stored week of a dataset, with ``week_ending``. The other weeks are not even listed."""
-        table = self.path(dataset)
-        return self.spark.read.option("basePath", table).parquet(week_path(table, week_ending))
-
-    def history(self, dataset: Weekly) -> DataFrame:
-        """All stored weeks of a dataset, with ``week_ending``."""
-        return self.spark.read.parquet(self.path(dataset))
+        return replace_table(buckets.coalesce(1).sortWithinPartitions("alert_time"), self.path("delay_report"))
 
     def promote(self, control_table: DataFrame) -> None:
         """Copy the current table, if any, over the backup and then replace it. A failure loses neither."""
-        if self.current.exists():
-            self.backup.write(self.current.read())
-        self.current.write(control_table)
-        _log.info("Replaced the current table in %s", self.output_dir)
+        with self.current.claim() as claim:
+            self.promote_claimed(claim, control_table)
+
+    def promote_claimed(self, claim: Claim, control_table: DataFrame, week_ending: date | None = None) -> None:
+        """``promote`` for a writer who already holds the claim on ``current``."""
+        if claim.previous:
+            self.backup.write(self.current.read(claim.previous))
+        self.current.fill(claim, control_table, week_ending=week_ending)
+
+    def is_current(self, week_ending: date) -> bool:
+        """Whether the current table is that of this week."""
+        latest = self.current.latest()
+        return latest is not None and latest.facts.get("week_ending") == str(week_ending)
+
+    def _versions(self, week_ending: date) -> VersionLog:
+        return VersionLog(self.spark, week_path(self.path("editions"), week_ending))
+
+    def _edition(self, week_ending: date, commit: Commit) -> Edition:
+        run = commit.facts["run"] and ControlRun.from_record(commit.facts["run"])
+        return Edition(self, week_ending, commit.version, commit.facts["tables"], run)

@@ -1,44 +1,149 @@
-"""Tables that stay readable while they are being replaced.
+"""Outputs that stay readable while they are being replaced, by one writer at a time.
 
-Overwriting a Parquet folder deletes it first, so a failure loses the table. Here every write goes to a new
-numbered folder, and counts only once Spark has marked it complete. One writer at a time is assumed.
-Superseded folders are left for the storage's retention policy.
+Overwriting a Parquet folder deletes it first, so a failure loses the table. Here a writer claims the next version
+number, writes to folders of that number, and then commits it. Both steps create a file that only one caller can:
+
+    _log/7.claim    version 7 is taken. Its writer rewrites this file now and then to show that it is alive.
+    _log/7.end      version 7 is over: either what it holds, as JSON, or ``null`` if it was given up.
+
+A claim that has gone silent for a whole lease is ended by the next writer. Should its own writer come back, it can
+no longer commit, so clocks decide only how long a restart waits. Superseded folders are left for the storage's
+retention policy.
 """
 
+import json
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Event, Thread
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from alertctl import paths
+from alertctl.sinks import markers
+
+LEASE_SETTING = "spark.alertctl.writerLeaseSeconds"
+
+_RENEWALS_PER_LEASE = 4
+_ENTRY = re.compile(r"(\d+)\.(claim|end)")
+
+
+class WriterBusy(RuntimeError):
+    """Another writer holds the output, or has taken it over. Nothing that readers see was changed."""
+
+
+class Commit(NamedTuple):
+    """A finished ``version``, with the ``facts`` that its writer recorded."""
+
+    version: int
+    facts: dict[str, Any]
+
+
+class Claim(NamedTuple):
+    """The sole right to write ``version``, the one after ``previous``. Its ``facts`` are committed with it."""
+
+    version: int
+    previous: Commit | None
+    facts: dict[str, Any]
 
 
-class VersionedTable:
-    """A table that is replaced whole; its content is the highest complete version."""
+class VersionLog:
+    """The claims and commits of whatever is stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def commits(self) -> Iterator[Commit]:
+        """The committed versions, newest first."""
+        for version in reversed(self._versions("end")):
+            facts = json.loads(markers.read_text(self.spark, self._file(version, "end")))
+            if facts is not None:
+                yield Commit(version, facts)
+
+    def latest(self) -> Commit | None:
+        """The version that readers should see; None if none has been committed."""
+        return next(self.commits(), None)
+
+    @contextmanager
+    def claim(self) -> Iterator[Claim]:
+        """Hold the next version, or raise ``WriterBusy``. It is committed if the block ends without an error."""
+        lease = float(self.spark.conf.get(LEASE_SETTING, "120"))
+        version = self._after_last_writer(lease)
+        if not markers.create_once(self.spark, self._file(version, "claim")):
+            raise WriterBusy(f"Another writer has just claimed {self.path}.")
+        try:
+            with self._renewed(version, lease / _RENEWALS_PER_LEASE):
+                claim = Claim(version, self.latest(), {})
+                yield claim
+                facts = json.dumps(claim.facts, default=str)
+        except BaseException:
+            self._give_up(version)
+            raise
+        if not markers.create_once(self.spark, self._file(version, "end"), facts):
+            raise WriterBusy(f"Another writer took {self.path} over while this one was silent.")
+
+    def _after_last_writer(self, lease: float) -> int:
+        last = max(self._versions("claim"), default=0)
+        if last and not paths.exists(self.spark, self._file(last, "end")):
+            if markers.age_seconds(self.spark, self._file(last, "claim")) < lease:
+                raise WriterBusy(f"{self.path} is being written. If that writer has died, retry in {lease:g} seconds.")
+            self._give_up(last)
+        return last + 1
+
+    @contextmanager
+    def _renewed(self, version: int, every: float) -> Iterator[None]:
+        def renew() -> None:
+            while not ended.wait(every):
+                markers.write_text(self.spark, self._file(version, "claim"), "")
+
+        ended, renewer = Event(), Thread(target=renew, daemon=True)
+        renewer.start()
+        try:
+            yield
+        finally:
+            ended.set()
+            renewer.join()
+
+    def _give_up(self, version: int) -> None:
+        markers.create_once(self.spark, self._file(version, "end"), json.dumps(None))
+
+    def _versions(self, kind: str) -> list[int]:
+        entries = map(_ENTRY.fullmatch, paths.children(self.spark, f"{self.path}/_log"))
+        return sorted(int(entry[1]) for entry in entries if entry and entry[2] == kind)
+
+    def _file(self, version: int, kind: str) -> str:
+        return f"{self.path}/_log/{version}.{kind}"
+
+
+class VersionedTable(VersionLog):
+    """A table that is replaced whole; its content is the latest committed version."""
+
     def folder(self, version: int) -> str:
         """Where a version lies."""
         return f"{self.path}/version={version}"
 
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        names = paths.folders_holding(self.spark, self.path, "_SUCCESS")
-        return sorted(int(name.removeprefix("version=")) for name in names)
-
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self.versions())
+        return self.latest() is not None
 
-    def read(self) -> DataFrame:
-        """The table's content."""
-        versions = self.versions()
-        if not versions:
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The table's content, now or as of ``commit``."""
+        commit = commit or self.latest()
+        if commit is None:
             raise FileNotFoundError(f"There is no complete table at {self.path}.")
-        return self.spark.read.parquet(paths.literal(self.folder(versions[-1])))
+        schema = StructType.fromJson(commit.facts["schema"])
+        rows = self.spark.read.schema(schema).parquet(paths.literal(self.folder(commit.version)))
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def fill(self, claim: Claim, rows: DataFrame, partition_by: Sequence[str] = (), **facts: Any) -> None:
+        """Write ``rows`` as the claimed version, and note any ``facts`` about them."""
+        rows.write.partitionBy(*partition_by).parquet(self.folder(claim.version))
+        claim.facts.update(facts, schema=rows.schema.jsonValue())
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as the given or the next version, over whatever a failed attempt left there."""
-        folder = self.folder(max(self.versions(), default=0) + 1 if version is None else version)
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.mode("overwrite").parquet(folder)
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **facts: Any) -> None:
+        """Replace the content by ``rows``, all or nothing."""
+        with self.claim() as claim:
+            self.fill(claim, rows, partition_by, **facts)

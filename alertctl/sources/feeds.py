@@ -12,6 +12,7 @@ from alertctl.functions.dates import local_date
 from alertctl.functions.identifiers import client_number, short_account, warehouse_account
 from alertctl.functions.values import MONEY, text
 from alertctl.operators.columns import with_pinned
+from alertctl.period import ALL_DAYS, Days
 from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.sources.envelopes import (
     envelope_columns,
@@ -22,7 +23,7 @@ from alertctl.sources.envelopes import (
     with_header,
 )
 from alertctl.sources.manifest import Manifest
-from alertctl.sources.tables import CATALOG_PREFIX, read_envelopes, table_path
+from alertctl.sources.tables import CATALOG_PREFIX, day_folders, read_envelopes, read_folders, table_path
 
 # The payload members that each feed is read for.
 DECISION_MEMBERS = (
@@ -60,6 +61,8 @@ PREFERENCE_MEMBERS = (
     "productType",
 )
 
+_LANDED = "partition_date"
+
 # The typed rows.
 _EVENT = "event_id bigint, partition_date date, process_ts timestamp, source_ts timestamp, event_ts timestamp"
 TYPED_DECISION = f"""
@@ -169,34 +172,36 @@ def typed_path(folder: str, feed: str) -> str:
     return table_path(folder, f"{feed}_typed")
 
 
-def typed_days(spark: SparkSession, data_dir: str, feed: str) -> list[date]:
-    """The landing days for which a feed's typed table holds exactly what parsing would give."""
+def typed_days(spark: SparkSession, data_dir: str, feed: str, days: Days = ALL_DAYS) -> list[date]:
+    """Those of the landing ``days`` for which a feed's typed table holds exactly what parsing would give."""
     if data_dir.startswith(CATALOG_PREFIX):
         return []
-    return Manifest(spark, table_path(data_dir, feed), typed_path(data_dir, feed)).trusted_days()
+    return Manifest(spark, table_path(data_dir, feed), typed_path(data_dir, feed)).trusted_days(days=days)
 
 
-def read_typed_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """A feed's typed table."""
-    return spark.read.schema(_FEEDS[feed].typed_schema).parquet(typed_path(folder, feed))
+def read_typed_days(spark: SparkSession, folder: str, feed: str, typed: list[date]) -> DataFrame:
+    """The days ``typed`` of a feed's typed table."""
+    path, span = typed_path(folder, feed), Days(min(typed, default=date.max), max(typed, default=date.min))
+    rows = read_folders(spark.read.schema(_FEEDS[feed].typed_schema), path, day_folders(spark, path, _LANDED, span))
+    return rows.where(F.col(_LANDED).isin(typed))
 
 
-def parse_other_days(spark: SparkSession, data_dir: str, feed: str, days: list[date]) -> DataFrame:
-    """The typed rows of a feed's envelopes that did not land on any of ``days``."""
-    envelopes = read_envelopes(spark, data_dir, feed)
-    return _FEEDS[feed].parse(envelopes.where(~F.col("partition_date").isin(days)) if days else envelopes)
+def parse_other_days(
+    spark: SparkSession, data_dir: str, feed: str, typed: list[date], days: Days = ALL_DAYS
+) -> DataFrame:
+    """The typed rows of a feed's envelopes that landed on ``days``, but not on any of the days ``typed``."""
+    envelopes = read_envelopes(spark, data_dir, feed, days)
+    return _FEEDS[feed].parse(envelopes.where(~F.col(_LANDED).isin(typed)) if typed else envelopes)
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A whole feed as typed low-balance rows; repeats and resends stay.
+def read_feed(spark: SparkSession, data_dir: str, feed: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Some or all landing ``days`` of a feed as typed low-balance rows; repeats and resends stay.
 
     A landing day is read from the folder's typed table if its manifest still holds. All others are parsed.
     """
-    days = typed_days(spark, data_dir, feed)
-    parsed = parse_other_days(spark, data_dir, feed, days)
-    if not days:
-        return parsed
-    return parsed.unionByName(read_typed_table(spark, data_dir, feed).where(F.col("partition_date").isin(days)))
+    typed = typed_days(spark, data_dir, feed, days)
+    parsed = parse_other_days(spark, data_dir, feed, typed, days)
+    return parsed.unionByName(read_typed_days(spark, data_dir, feed, typed)) if typed else parsed
 
 
 def dated_by(decisions: DataFrame, rules: Rules) -> DataFrame:
@@ -206,14 +211,16 @@ def dated_by(decisions: DataFrame, rules: Rules) -> DataFrame:
     return decisions.withColumn("transaction_date", local_date("transaction_ts", F.col("processing_centre"), rules))
 
 
-def read_decisions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def read_decisions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, days: Days = ALL_DAYS
+) -> DataFrame:
     """``read_feed`` for the decision feed."""
-    return dated_by(read_feed(spark, data_dir, "decision_feed"), rules)
+    return dated_by(read_feed(spark, data_dir, "decision_feed", days), rules)
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """``read_feed`` for the inbox feed."""
-    return read_feed(spark, data_dir, "inbox_feed")
+    return read_feed(spark, data_dir, "inbox_feed", days)
 
 
 def with_activity(decisions: DataFrame, *activities: str) -> DataFrame:

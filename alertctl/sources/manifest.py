@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from alertctl import paths
+from alertctl.period import ALL_DAYS, Days
 from alertctl.sinks.versioned import VersionedTable
-from alertctl.sources.tables import landing_day
+from alertctl.sources.tables import day_folders, landing_day, read_folders
 
 # Raise this whenever the same envelope would give another typed row.
 PARSER_VERSION = 2
@@ -20,11 +21,12 @@ PARSER_VERSION = 2
 Seals = dict[date | None, int]
 
 
-def file_seals(spark: SparkSession, path: str) -> Seals:
-    """A seal for each day folder of a table, and under None one for its other files. No file is opened."""
-    if not paths.exists(spark, path):
+def file_seals(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> Seals:
+    """A seal for each of a table's folders for ``days``, or if it has none one under None. No file is opened."""
+    folders = day_folders(spark, path, "partition_date", days)
+    if folders == [] or not paths.exists(spark, path):
         return {}
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = read_folders(spark.read.option("recursiveFileLookup", "true"), path, folders, "binaryFile")
     key = F.nullif(F.regexp_extract("path", r"/partition_date=([\d-]+)/", 1), F.lit(""))
     seal = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -2), "length", "modificationTime"))
     return dict(files.groupBy(landing_day(key)).agg(seal).collect())
@@ -39,13 +41,14 @@ class Manifest:
         self.typed_path = typed_path
         self._entries = VersionedTable(spark, f"{typed_path}.manifest")
 
-    def trusted_days(self, raw: Seals | None = None) -> list[date]:
-        """The days whose raw and typed files are as they were recorded; ``raw`` saves looking at the former."""
+    def trusted_days(self, raw: Seals | None = None, days: Days = ALL_DAYS) -> list[date]:
+        """Those of ``days`` whose raw and typed files are as recorded; ``raw`` saves looking at the former."""
         if not self._entries.exists():
             return []
-        raw = file_seals(self.spark, self.raw_path) if raw is None else raw
-        typed = file_seals(self.spark, self.typed_path)
-        return sorted(entry.day for entry in self._entries.read().collect() if entry == _entry(entry.day, raw, typed))
+        raw = file_seals(self.spark, self.raw_path, days) if raw is None else raw
+        typed = file_seals(self.spark, self.typed_path, days)
+        entries = (entry for entry in self._entries.read().collect() if days.holds(entry.day))
+        return sorted(entry.day for entry in entries if entry == _entry(entry.day, raw, typed))
 
     def record(self, days: list[date], raw: Seals, typed: Seals) -> None:
         """Vouch for ``days`` and no others. ``raw`` must have been taken before their rows were read."""

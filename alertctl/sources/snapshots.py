@@ -1,31 +1,83 @@
 """The warehouse's four daily snapshots."""
 
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertctl.period import ALL_DAYS, Days
 from alertctl.sources.tables import SNAPSHOT_TABLES, read_table
 
+BUCKET = "account_bucket"
+
+# A list of up to this many keys is broadcast and handed to the scans. A longer one is only joined.
+LISTED_KEYS = 10_000
+
+
+def account_bucket(buckets: int) -> Column:
+    """Which of ``buckets`` a row's account belongs to. Spark's own bucketing uses the same hash."""
+    return F.pmod(F.hash("ar_id"), F.lit(buckets))
+
 
 class Snapshots(NamedTuple):
-    """Client-account relations, account master data, deposit state and closing balances, by day."""
+    """Client-account relations, account master data, deposit state and closing balances, by day.
+
+    If they are stored in ``buckets`` by account, each also has the partition column ``BUCKET``.
+    """
 
     relations: DataFrame
     accounts: DataFrame
     deposits: DataFrame
     balances: DataFrame
+    buckets: int | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        """All days of all four tables."""
-        return cls(*[read_table(spark, data_dir, name) for name in SNAPSHOT_TABLES])
+    def read(cls, spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> Self:
+        """Some or all days of the four input tables."""
+        return cls(*[read_table(spark, data_dir, name, days) for name in SNAPSHOT_TABLES])
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The four tables by their names."""
+        return dict(zip(SNAPSHOT_TABLES, self))
+
+    def each(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """The same ``change`` made to all four tables."""
+        return self._make([*map(change, self.tables().values()), self.buckets])
 
-    def of_sample(self, sample: DataFrame) -> Self:
-        """Only the sample's accounts and, independently, its clients, filtered before any shuffle.
+    def without_buckets(self) -> Self:
+        """The tables with just their declared columns."""
+        return self.each(lambda table: table.drop(BUCKET))._replace(buckets=None) if self.buckets else self
 
-        The keys are broadcast: a sample has a fixed number of rows per day, whatever the size of the feed.
+    def of_accounts(self, accounts: DataFrame, clients: DataFrame | None = None) -> Self:
+        """Only the rows of the ``ar_id`` in ``accounts``, and of the relations only the ``clnt_no`` in ``clients``.
+
+        The two lists are tested independently. Nulls match nothing, and repeated keys multiply nothing.
+
+        The keys reach the scans in two ways. As a filter they skip the row groups of other accounts, or go to the
+        database behind a catalog. And bucketed tables are joined on the bucket too, so that dynamic partition pruning
+        leaves all other buckets' files unopened.
         """
-        accounts, clients = F.broadcast(sample.select("ar_id")), F.broadcast(sample.select("clnt_no"))
-        narrowed = self._make(table.join(accounts, "ar_id", "left_semi") for table in self)
-        return narrowed._replace(relations=narrowed.relations.join(clients, "clnt_no", "left_semi"))
+        accounts, listed = _sought(accounts, "ar_id")
+        if self.buckets:
+            accounts = accounts.withColumn(BUCKET, account_bucket(self.buckets))
+        narrowed = self.each(lambda table: _matching(table.where(listed), accounts)).without_buckets()
+        if clients is None:
+            return narrowed
+        clients, listed = _sought(clients, "clnt_no")
+        return narrowed._replace(relations=_matching(narrowed.relations.where(listed), clients))
+
+
+def _sought(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The ``key`` column of ``rows`` to join with, and a filter that passes at least the rows that will match."""
+    keys = rows.select(key)
+    listed = keys.limit(LISTED_KEYS + 1).toArrow()[key]
+    if len(listed) > LISTED_KEYS:
+        return keys.distinct(), F.lit(True)
+    among = F.col(key).isin(listed.unique().drop_null().to_pylist())
+    return F.broadcast(keys.where(among)), among
+
+
+def _matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    same = [F.col(f"held.{name}") == F.col(f"sought.{name}") for name in keys.columns]
+    return table.alias("held").join(keys.alias("sought"), same, "left_semi")

@@ -1,11 +1,14 @@
 """The input tables and their declared schemas."""
 
 import re
+from contextlib import suppress
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl import paths
+from alertctl.period import ALL_DAYS, Days
 
 CATALOG_PREFIX = "catalog:"
 PARSING_TASKS_SETTING = "spark.alertctl.parsingTasks"
@@ -45,37 +48,77 @@ def declared_columns(name: str) -> dict[str, str]:
     return dict(column.split() for column in re.split(r",\s", SCHEMAS[name]))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared columns.
+def read_table(spark: SparkSession, data_dir: str, name: str, days: Days = ALL_DAYS) -> DataFrame:
+    """An input table with its declared columns, on some or all of its landing or snapshot ``days``.
 
     ``data_dir`` is a folder holding ``<name>.parquet``, a file or a (partitioned) folder of files. Written
     as ``catalog:<namespace>`` it names tables of the session's catalog instead, such as a metastore's.
-    A feed's day keys may be dates or text; see ``landing_day``.
+    A feed's day keys may be dates or text; see ``landing_day``. The folders of other days are not even listed.
     """
+    day = day_column(name)
     if data_dir.startswith(CATALOG_PREFIX):
-        table = _as_stored(spark, data_dir, name)
+        table = _in_catalog(spark, data_dir, name)
     else:
-        table = _dated(spark.read.schema(_folder_schema(spark, data_dir, name)).parquet(table_path(data_dir, name)))
-    declared = list(declared_columns(name))
+        path = table_path(data_dir, name)
+        folders = day_folders(spark, path, day, days)
+        table = read_folders(spark.read.schema(_folder_schema(name, folders is not None)), path, folders)
+    table, declared = _dated(table), list(declared_columns(name))
+    table = table if days == ALL_DAYS else table.where(within(day, days))
     return table if table.columns == declared else table.select(*declared)
 
 
-def read_envelopes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def read_envelopes(spark: SparkSession, data_dir: str, feed: str, days: Days = ALL_DAYS) -> DataFrame:
     """An event feed that is about to be parsed.
 
     It is parsed where it is read. But parsing costs far more than reading and a row group cannot be split, so
     a feed of a few large ones can be dealt out first, to as many tasks as ``PARSING_TASKS_SETTING`` says.
     """
-    envelopes, tasks = read_table(spark, data_dir, feed), spark.conf.get(PARSING_TASKS_SETTING, None)
+    envelopes, tasks = read_table(spark, data_dir, feed, days), spark.conf.get(PARSING_TASKS_SETTING, None)
     return envelopes.repartition(int(tasks)) if tasks else envelopes
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder of an input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(_folder_schema(spark, data_dir, name))
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(_folder_schema(name, day_folders(spark, path, day_column(name)) is not None))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _dated(reader.parquet(table_path(data_dir, name)))
+    return _dated(reader.parquet(path))
+
+
+def day_column(name: str) -> str:
+    """The column by which a table may be partitioned."""
+    return "partition_date" if name in EVENT_FEEDS else "snap_dt"
+
+
+def within(column: str, days: Days) -> Column:
+    """Whether a date column lies in ``days``."""
+    since = F.col(column) >= days.first if days.first else F.lit(True)
+    return since & (F.col(column) <= days.last) if days.last else since
+
+
+def day_folders(spark: SparkSession, path: str, column: str, days: Days = ALL_DAYS) -> list[str] | None:
+    """The folders for ``days`` of the table at ``path``; None if it is not partitioned by ``column``.
+
+    Spark lists every file under a table before it prunes partitions, which for years of days takes longer than
+    reading a week. This looks at the names of the day folders alone. One whose key spells no day is always included,
+    so that the reader stumbles over it.
+    """
+
+    def is_wanted(key: str) -> bool:
+        with suppress(ValueError):
+            return days.holds(date.fromisoformat(key))
+        return True
+
+    keys = [name.partition("=")[2] for name in paths.children(spark, path) if name.startswith(f"{column}=")]
+    return [f"{path}/{column}={key}" for key in sorted(keys) if is_wanted(key)] if keys else None
+
+
+def read_folders(reader: DataFrameReader, path: str, folders: list[str] | None, source: str = "parquet") -> DataFrame:
+    """The table at ``path`` as far as it lies in the ``folders`` that ``day_folders`` gave."""
+    if folders is None:
+        return reader.load(path, source)
+    return (reader.option("basePath", path) if folders else reader).load(list(map(paths.literal, folders)), source)
 
 
 def landing_day(key: Column) -> Column:
@@ -88,10 +131,9 @@ def landing_day(key: Column) -> Column:
     return F.coalesce(day, F.when(key.isNotNull(), F.raise_error(F.concat(F.lit("Not a landing day: "), text))))
 
 
-def _folder_schema(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The declared schema, but with the keys of day folders as the text that they are."""
-    by_day = name in EVENT_FEEDS and paths.has_child(spark, table_path(data_dir, name), "partition_date=*")
-    return ENVELOPE.replace("partition_date date", "partition_date string") if by_day else SCHEMAS[name]
+def _folder_schema(name: str, by_day: bool) -> str:
+    """The declared schema, but with the keys of a feed's day folders as the text that they are."""
+    return SCHEMAS[name].replace("partition_date date", "partition_date string") if by_day else SCHEMAS[name]
 
 
 def _dated(table: DataFrame) -> DataFrame:
@@ -105,12 +147,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+def check_schema(spark: SparkSession, data_dir: str, name: str, days: Days = ALL_DAYS) -> None:
     """Raise ``SchemaMismatch`` unless the stored table has every declared column; extra ones are fine.
 
     Reading with a declared schema turns a missing column into nulls, which a control must not overlook.
+    Of a table in day folders, only those of ``days`` are looked at.
     """
-    found = {column.lower(): kind for column, kind in _as_stored(spark, data_dir, name).dtypes}
+    if data_dir.startswith(CATALOG_PREFIX):
+        table = _in_catalog(spark, data_dir, name)
+    elif (folders := day_folders(spark, table_path(data_dir, name), day_column(name), days)) == []:
+        return
+    else:
+        table = read_folders(spark.read, table_path(data_dir, name), folders)
+    found = {column.lower(): kind for column, kind in _dated(table).dtypes}
     problems = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
         for column, kind in declared_columns(name).items()
@@ -120,7 +169,5 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
 
 
-def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if data_dir.startswith(CATALOG_PREFIX):
-        return _dated(spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"))
-    return _dated(spark.read.parquet(table_path(data_dir, name)))
+def _in_catalog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")

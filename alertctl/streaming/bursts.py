@@ -5,126 +5,57 @@ Here time is cut into cells as long as the allowed gap. All rows of a cell belon
 cells can be joined into bursts before any rows are looked at, and a busy account is spread over its cells.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertctl.functions.dates import utc_date
 from alertctl.functions.verdicts import SEND
-from alertctl.operators.columns import all_present, distinct_days, prefixed, stacked
+from alertctl.operators.columns import all_present
 from alertctl.operators.skew import lookup_join
-from alertctl.rules import DEFAULT_RULES, Rules
-from alertctl.scratch import materialize
-from alertctl.sinks.daylog import DayLog
-from alertctl.sinks.keyed import KeyedTable
 from alertctl.sources.feeds import typed_decisions, with_activity
 from alertctl.streaming.monitor import KeyedMonitor
 
 GAP_SECONDS = 1800
 _ACCOUNT = ("client_id", "account_id")
-_RUN = (*_ACCOUNT, "first_ts")
-_DECISION = (*_ACCOUNT, "decision_id")
-_ALERT = "client_id string, account_id string, cell bigint, decision_id string, day date"
+_CELL = (*_ACCOUNT, "cell")
 
 
-def _cell(at: Column | str) -> Column:
-    return F.floor(F.unix_seconds(at) / GAP_SECONDS)
+def _extent() -> list[Column]:
+    extremes = {"first_ts": F.min, "last_ts": F.max, "lowest_balance": F.min}
+    return [extreme(name).alias(name) for name, extreme in extremes.items()]
 
 
-def _day_of_cell() -> Column:
-    return utc_date(F.timestamp_seconds(F.col("cell") * GAP_SECONDS))
+def bursts_of(alerts: DataFrame) -> DataFrame:
+    """The bursts among stored ``alerts``, each of which is an id's extent within a cell. Repeats change nothing."""
+    # An account has one row per cell here, so the calendar bounds this window.
+    in_order = Window.partitionBy(*_ACCOUNT).orderBy("cell")
+    gap = F.unix_micros("first_ts") - F.lag(F.unix_micros("last_ts")).over(in_order)
+    cells = alerts.groupBy(*_CELL).agg(*_extent()).withColumn("opens", gap > GAP_SECONDS * 1_000_000)
+    numbered = cells.select(*_CELL, F.count_if("opens").over(in_order).alias("burst"))
+    return (
+        lookup_join(alerts, numbered, _CELL)
+        .groupBy(*_ACCOUNT, "burst")
+        .agg(*_extent(), F.count_distinct("decision_id").alias("alerts"))
+        .where(F.col("alerts") >= 2)
+        .select(*_ACCOUNT, "first_ts", "last_ts", "alerts", "lowest_balance")
+    )
 
 
 class AlertBursts(KeyedMonitor):
     """Runs of alerts on one account, each at most 30 minutes after the one before, with two or more ids.
 
-    Runs with a single id are stored too, since a late row may extend them. A batch adds to the longest stored run
-    that it touches only the ids which that run lacks. They are looked up one by one, so an endless burst is never
-    read again; where a late row joins runs, only the shorter ones are.
+    The state store keeps each alert's extent within its cell, and a batch stores those that it changed. Cells are
+    chained when the result is read, so a late row that joins two bursts rewrites nothing.
     """
 
     feeds = ("decision_feed",)
-    keys = _RUN
-    found_by = _ACCOUNT
-
-    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, output_dir, rules)
-        self.by_day = DayLog(spark, f"{output_dir}/alerts", "day", _ALERT)
-        self.by_id = KeyedTable(spark, f"{output_dir}/ids", [*_DECISION, "cell"], _DECISION)
+    keys = (*_CELL, "decision_id")
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
-        needed = (*_ACCOUNT, "decision_id", "transaction_ts")
-        alerts = with_activity(typed_decisions(envelopes).where(all_present(*needed)), SEND)
-        return alerts.select(*needed, "alert_amount", _cell("transaction_ts").alias("cell"))
-
-    def store(self, changes: DataFrame, batch: int) -> None:
-        if self.by_id.has_finished(batch):
-            return
-        new_alerts = materialize(changes.distinct())
-        sightings = new_alerts.select(*_DECISION, "cell")
-        if not self.table.has_finished(batch):
-            self.by_day.append(sightings.withColumn("day", _day_of_cell()), batch)
-            runs = materialize(self._touched_runs(new_alerts))
-            former_starts = F.array_remove("stored.first_ts", F.col("first_ts"))
-            absorbed = runs.select(*_ACCOUNT, F.explode(former_starts).alias("first_ts"))
-            self.table.commit(batch, stacked([self._counted(runs, sightings), absorbed]), deleted=F.isnull("last_ts"))
-        # The ids are stored last, so that a batch offered again still finds its own ones new.
-        self.by_id.commit(batch, sightings.distinct())
-
-    def _touched_runs(self, new_alerts: DataFrame) -> DataFrame:
-        """Each run with a new alert: its extent, its ``new_cells`` and the ``stored`` runs in it, longest first."""
-        extent = [
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min("lowest_balance").alias("lowest_balance"),
-        ]
-        at, amount = F.col("transaction_ts"), F.col("alert_amount")
-        points = new_alerts.withColumns({"first_ts": at, "last_ts": at, "lowest_balance": amount})
-        spans = points.groupBy(*_ACCOUNT, "cell").agg(*extent).withColumn("alerts", F.lit(None).cast("bigint"))
-        if self.table.last_batch() is not None:
-            spans = stacked([spans, self.table.read(matching=new_alerts)])
-
-        # An account has at most one new and one stored span per cell, so the calendar bounds this window.
-        in_order = Window.partitionBy(*_ACCOUNT).orderBy("first_ts", "cell")
-        reached = F.max(F.unix_micros("last_ts")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        length = (_cell("last_ts") - _cell("first_ts")).alias("cells")
-        stored = F.when(F.isnull("cell"), F.struct(length, "first_ts", "last_ts", "alerts"))
-        return (
-            spans.withColumn("opens", F.unix_micros("first_ts") - reached > GAP_SECONDS * 1_000_000)
-            .withColumn("run", F.count_if("opens").over(in_order))
-            .groupBy(*_ACCOUNT, "run")
-            .agg(
-                *extent,
-                F.collect_list("cell").alias("new_cells"),
-                F.sort_array(F.collect_list(stored), asc=False).alias("stored"),
-            )
-            .where(F.size("new_cells") > 0)
-            .withColumn("longest", F.get("stored", 0))
-        )
-
-    def _joining_ids(self, runs: DataFrame, sightings: DataFrame) -> DataFrame:
-        """The distinct ids of each run's new alerts and of its stored runs but the longest."""
-
-        def within(alerts: DataFrame, cells: DataFrame) -> DataFrame:
-            return lookup_join(alerts, cells, [*_ACCOUNT, "cell"]).select(*_RUN, "longest", "decision_id")
-
-        shorter = F.filter("stored", lambda _, place: place > 0)
-        their_cells = F.flatten(F.transform(shorter, lambda run: F.sequence(_cell(run.first_ts), _cell(run.last_ts))))
-        new, old = (runs.withColumn("cell", F.explode(cells)) for cells in ("new_cells", their_cells))
-        logged = self.by_day.read_days(distinct_days(old, _day_of_cell()))
-        return stacked([within(sightings, new), within(logged, old)]).distinct()
-
-    def _counted(self, runs: DataFrame, sightings: DataFrame) -> DataFrame:
-        """Each run with its ``alerts``: those of its longest stored run, and the joining ids that this lacks."""
-        joining = self._joining_ids(runs, sightings)
-        if self.by_id.last_batch() is not None:
-            joining = materialize(joining)
-            seen = prefixed(self.by_id.read(matching=joining), "seen_")
-            in_longest = F.col("seen_cell").between(_cell("longest.first_ts"), _cell("longest.last_ts"))
-            same_id = [F.col(name) == F.col(f"seen_{name}") for name in _DECISION]
-            joining = joining.join(seen, [*same_id, in_longest], "left_anti")
-        alerts = (F.zeroifnull("longest.alerts") + F.zeroifnull("count")).alias("alerts")
-        counted = runs.join(joining.groupBy(*_RUN).count(), list(_RUN), "left")
-        return counted.select(*_RUN, "last_ts", alerts, "lowest_balance")
+        keyed = typed_decisions(envelopes).where(all_present(*_ACCOUNT, "decision_id", "transaction_ts"))
+        at = F.col("transaction_ts")
+        point = {"first_ts": at, "last_ts": at, "lowest_balance": F.col("alert_amount")}
+        alerts = with_activity(keyed, SEND).withColumns({**point, "cell": F.floor(F.unix_seconds(at) / GAP_SECONDS)})
+        return alerts.groupBy(*self.keys).agg(*_extent())
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("alerts") >= 2)
+        return bursts_of(self.table.unresolved())

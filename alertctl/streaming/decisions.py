@@ -2,18 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from alertctl.functions.account_rules import CLOSED_CODE, DECEASED_CODE, has_message, is_open
 from alertctl.functions.accuracy_rules import STATUS_REASONS
 from alertctl.functions.verdicts import SEND, SUPPRESS
 from alertctl.operators.columns import all_present, distinct_days
-from alertctl.operators.ranking import without_copies
 from alertctl.operators.skew import lookup_join
 from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import materialize
-from alertctl.sinks.daylog import DayLog
-from alertctl.sinks.keyed import KeyedTable
+from alertctl.sinks.batches import BatchTable
 from alertctl.sources.envelopes import is_low_balance, opened
 from alertctl.sources.feeds import (
     DECISION_MEMBERS,
@@ -30,42 +27,26 @@ from alertctl.streaming.monitor import KeyedMonitor, Monitor
 class DecisionIngest(Monitor):
     """A typed table of low-balance decisions, each event once, and a quarantine of unreadable payloads.
 
-    Repeats are looked up in a narrow table of the stored ids, whose files are sorted. Ids are given on landing,
-    so the range of a batch's ids rules out nearly all of them.
+    Repeats are dropped by the ids in the state store, however late they come.
     """
 
     feeds = ("decision_feed",)
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output_dir, rules)
-        self.table = DayLog(spark, f"{output_dir}/result", "partition_date", TYPED_DECISION)
-        self.ids = KeyedTable(spark, f"{output_dir}/ids", ["event_id"])
+        self.table = BatchTable(spark, f"{output_dir}/result", partition_by=["partition_date"], schema=TYPED_DECISION)
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         damaged = F.isnull("payload")
         wanted = opened(envelopes, DECISION_MEMBERS).where(damaged | is_low_balance("alertType"))
-        return decision_rows(wanted, F.when(damaged, F.struct(*envelopes.columns)).alias("damaged"))
+        events = decision_rows(wanted, F.when(damaged, F.struct(*envelopes.columns)).alias("damaged"))
+        return events.dropDuplicates(["event_id"])
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        if self.ids.has_finished(batch):
-            return
         events = materialize(changes)
-        sound = events.where(F.isnull("damaged")).drop("damaged")
-        fresh = without_copies(sound, ["event_id"])
-        if self.ids.last_batch() is not None:
-            fresh = fresh.join(self.stored_ids(sound), "event_id", "left_anti")
-        self.table.append(fresh, batch)
         damaged = events.where(F.isnotnull("damaged")).select("damaged.*").hint("rebalance")
         damaged.write.mode("overwrite").parquet(f"{self.output_dir}/quarantine/batch={batch}")
-        self.ids.commit(batch, sound.select("event_id").distinct())
-
-    def stored_ids(self, events: DataFrame) -> DataFrame:
-        """The ids of those ``events`` that an earlier batch has stored."""
-        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
-        return self.ids.read(matching=events).where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
-
-    def result(self) -> DataFrame:
-        return self.table.read().select(*StructType.fromDDL(TYPED_DECISION).names)
+        self.table.store(events.where(F.isnull("damaged")).drop("damaged"), batch)
 
     def quarantine(self) -> DataFrame:
         """The envelopes, unchanged, whose payload is no complete JSON object."""
@@ -112,11 +93,9 @@ class IneligibleAlerts(KeyedMonitor):
         return dated_by(alerts, self.rules).select("event_id", "decision_id", "ar_id", "transaction_date")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        if self.table.has_finished(batch):
-            return
         alerts = materialize(changes.distinct().withColumn("snap_dt", F.date_sub("transaction_date", 1)))
         findings = lookup_join(alerts, self._barred_on_days_of(alerts), ["ar_id", "snap_dt"])
-        self.table.commit(batch, findings.select(*changes.columns, "reason"))
+        self.table.store(findings.select(*changes.columns, "reason"), batch)
 
     def _barred_on_days_of(self, alerts: DataFrame) -> DataFrame:
         """The warehouse is read anew for every batch, to see new days, and only on the days asked about."""

@@ -7,13 +7,13 @@ from alertctl.functions.dates import seconds_between
 from alertctl.functions.delivery_rules import DECISION_ONLY, MET_TIME
 from alertctl.functions.values import money_total
 from alertctl.functions.verdicts import SEND
-from alertctl.jobs.upserts import StoredLedger
 from alertctl.operators.columns import all_present, stacked
-from alertctl.plans.delivery.ledger import entries_as_alerts
+from alertctl.plans.delivery.ledger import entries_as_alerts, entry_rank, envelope_entries
 from alertctl.plans.feeds.duplicates import processing_order
 from alertctl.rules import DEFAULT_RULES, Rules
-from alertctl.sinks.versioned import VersionedTable
+from alertctl.sinks.batches import BatchTable
 from alertctl.sources.feeds import typed_decisions, typed_messages, with_activity
+from alertctl.streaming.least import least_changes
 from alertctl.streaming.monitor import KeyedMonitor, Monitor
 
 
@@ -55,55 +55,48 @@ class OverdueAlerts(KeyedMonitor):
             .withColumns({"delay_seconds": delay, "status": status})
         )
 
-    def withdrawn(self) -> Column:
-        return F.isnull("status")
+    def listed(self) -> Column:
+        return F.isnotnull("status")
+
+
+def _daily_totals(contributions: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("decisions", "timely", "delivered", "thresholds")]
+    money = money_total("threshold_total").alias("threshold_total")
+    return contributions.groupBy("transaction_date").agg(*counts, money)
 
 
 class ControlTotals(Monitor):
     """Daily timeliness and completeness totals.
 
-    Each batch is merged into a stored ledger. The totals then lose what its ids counted for before and gain
-    what they count for now, so a late row corrects an old day without that day being added up again.
+    The state store keeps the decision and the message that count for each id. A batch stores, per day, what its ids
+    count for now less what they counted for before, so a late row corrects an old day without that day being added
+    up again.
     """
 
     feeds = ("decision_feed", "inbox_feed")
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output_dir, rules)
-        self.ledger = StoredLedger(spark, output_dir, rules)
-        self.totals = VersionedTable(spark, f"{output_dir}/result")
+        self.table = BatchTable(spark, f"{output_dir}/result", _daily_totals)
 
     def changes(self, decisions: DataFrame, messages: DataFrame) -> DataFrame:
-        return self.ledger.entries_of(decisions, messages)
-
-    def store(self, changes: DataFrame, batch: int) -> None:
-        if not self.ledger.table.has_finished(batch):
-            self.ledger.merge_entries(batch, changes)
-        if batch in self.totals.versions():
-            return
-        merged = self.ledger.table.changed_in(batch)
-        parts = [self._contributions(merged, +1), self._contributions(merged.select("former.*"), -1)]
-        if self.totals.exists():
-            parts.append(self.totals.read())
-        counts = [F.sum(name).alias(name) for name in ("decisions", "timely", "delivered", "thresholds")]
-        money = money_total("threshold_total").alias("threshold_total")
-        totals = stacked(parts).groupBy("transaction_date").agg(*counts, money)
-        self.totals.write(totals.where(F.col("decisions") > 0), batch)
-
-    def _contributions(self, stored: DataFrame, sign: int) -> DataFrame:
+        counting = least_changes(envelope_entries(decisions, messages, self.rules), "decision_id", entry_rank)
         counted = {
             "decisions": F.lit(True),
             "timely": F.col("outcome") == MET_TIME,
             "delivered": F.col("outcome") != DECISION_ONLY,
             "thresholds": F.isnotnull("threshold_amount"),
         }
-        return entries_as_alerts(stored, self.rules).select(
+        return entries_as_alerts(counting, self.rules).select(
             "transaction_date",
-            *[(counts.cast("bigint") * sign).alias(name) for name, counts in counted.items()],
-            (F.col("threshold_amount") * sign).alias("threshold_total"),
+            *[(counts.cast("bigint") * F.col("sign")).alias(name) for name, counts in counted.items()],
+            (F.col("threshold_amount") * F.col("sign")).alias("threshold_total"),
         )
 
+    def store(self, changes: DataFrame, batch: int) -> None:
+        self.table.store(_daily_totals(changes), batch)
+
     def result(self) -> DataFrame:
         # A sum whose terms have all been taken back is null again, not zero.
         total = F.when(F.col("thresholds") > 0, F.col("threshold_total"))
-        return self.totals.read().withColumn("threshold_total", total).drop("thresholds")
+        return self.table.read().where(F.col("decisions") > 0).withColumn("threshold_total", total).drop("thresholds")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from alertctl.operators.ranking import first_per_key
 from alertctl.rules import DEFAULT_RULES, Rules
-from alertctl.sinks.keyed import KeyedTable
+from alertctl.sinks.batches import BatchTable
 
 # Without watermarks, state grows with the number of keys, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -38,9 +39,13 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 
 class Monitor(ABC):
-    """A streaming query over raw envelopes that maintains a result in a folder of its own."""
+    """A streaming query over raw envelopes that maintains a result in a folder of its own.
+
+    Whatever a monitor must remember is in Spark's state store, so a batch is stored without reading its ``table``.
+    """
 
     feeds: ClassVar[tuple[str, ...]]
+    table: BatchTable
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
@@ -51,13 +56,20 @@ class Monitor(ABC):
     def changes(self, *envelopes: DataFrame) -> DataFrame:
         """The streaming plan over one stream of envelopes for each of ``feeds``."""
 
-    @abstractmethod
     def store(self, changes: DataFrame, batch: int) -> None:
-        """Store one batch of ``changes``. After a stop, the last batch may be offered again."""
+        """Store one batch of ``changes``, ending with the write to ``table``."""
+        self.table.store(changes, batch)
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The result as of the last stored batch."""
+        return self.table.read()
+
+    def _store_once(self, changes: DataFrame, batch: int) -> None:
+        if self.table.holds(batch):
+            # After a stop the last batch is offered again, and Spark saves its state only when it is computed.
+            changes.write.format("noop").mode("overwrite").save()
+        else:
+            self.store(changes, batch)
 
     def start(self, *envelopes: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start or resume: with an interval such as ``"1 minute"`` for good, else until caught up.
@@ -68,35 +80,24 @@ class Monitor(ABC):
         settings = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        writer = self.changes(*envelopes).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.changes(*envelopes).writeStream.outputMode("update").foreachBatch(self._store_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
 
 class KeyedMonitor(Monitor):
-    """A monitor whose changes are whole new rows for some ``keys`` of its result.
-
-    One that looks stored rows up by a part of their key names that part in ``found_by``.
-    """
+    """A monitor whose changes are whole new rows for some ``keys`` of its result."""
 
     keys: ClassVar[tuple[str, ...]]
-    found_by: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output_dir, rules)
-        self.table = KeyedTable(spark, f"{output_dir}/result", self.keys, self.found_by)
+        self.table = BatchTable(spark, f"{output_dir}/result", self._newest)
 
-    def withdrawn(self) -> Column:
-        """Whether a changed row leaves the result."""
-        return F.lit(False)
-
-    def store(self, changes: DataFrame, batch: int) -> None:
-        if self.table.has_finished(batch):
-            # The rows are stored already, but Spark saves a batch's state only when the batch is computed.
-            changes.write.format("noop").mode("overwrite").save()
-        else:
-            self.table.commit(batch, changes, self.withdrawn())
+    def listed(self) -> Column:
+        """Whether a key's newest row belongs in the result."""
+        return F.lit(True)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc("batch")]).where(self.listed())

@@ -1,6 +1,7 @@
 """Hand-built input rows. All ids and amounts are made up for the tests."""
 
 import json
+from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -91,3 +92,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name in SCHEMAS:
         pq.write_table(as_arrow(name, tables.get(name, [])), table_path(str(folder), name))
     return str(folder)
+
+
+def damage(files: Iterable[Path]) -> int:
+    """Make ``files`` unreadable, to prove that nobody reads them, and count them."""
+    return len([file.write_text("made-up damage that would fail any reader") for file in list(files)])

@@ -11,7 +11,7 @@ from alertctl.period import DEFAULT_RUN
 from alertctl.plans.delivery.ledger import delivery_ledger
 from alertctl.sinks.delimited import read_export
 from alertctl.sinks.store import ControlStore
-from alertctl.sources.tables import table_path
+from alertctl.sources.tables import read_table, table_path
 from alertctl.streaming import FirstMessages
 from tests.comparison import assert_same, run_sql
 
@@ -44,6 +44,25 @@ def test_a_run_takes_its_parameters_and_is_published(command, spark, tmp_path, c
     assert_same(read_export(spark, f"{tmp_path}/exports/weekly_control_run", current.schema), current)
 
 
+def test_a_week_is_run_on_the_landed_stores_and_restated(command, spark, tiny_data, tmp_path, capsys):
+    store = ControlStore(spark, str(tmp_path))
+    store.promote(spark.range(1))
+    command("land --run-date 2024-10-31 --buckets 3")
+    stores = capsys.readouterr().out.removeprefix("Run with")
+    command(f"run --run-date 2024-10-31 --landed-through 2024-10-27 {stores}")
+    command("restate --week-ending 2024-10-28")
+    assert "withdrawn" in capsys.readouterr().out
+    assert_same(store.current.read(), run_sql(sql_for("control_table", DEFAULT_RUN.weeks_earlier(1)), tiny_data))
+    main(["editions", f"--output={tmp_path}"])
+    assert re.findall(r"2024-10-28, edition (\d) \(run of 2024-10-31", capsys.readouterr().out) == ["2", "1"]
+
+    account = run_sql("select min(ar_id) as least from account_daily where snap_dt = '2024-10-30'", tiny_data)[0][0]
+    span = "--first-day 2024-10-30 --last-day 2024-10-30"
+    command(f"fetch --accounts {account} {span}", tmp_path / "warehouse", tmp_path / "fetched")
+    expected = run_sql(f"select * from account_daily where ar_id = '{account}' and snap_dt = '2024-10-30'", tiny_data)
+    assert_same(read_table(spark, f"{tmp_path}/fetched", "account_daily"), expected)
+
+
 def test_report_stores_its_result(command, spark, tiny_data, tmp_path):
     command("report delay_bucket_report --run-date 2024-10-31")
     expected = run_sql(sql_for("delay_bucket_report", DEFAULT_RUN.weeks_earlier(1)), tiny_data)
@@ -52,6 +71,7 @@ def test_report_stores_its_result(command, spark, tiny_data, tmp_path):
 
 def test_merges_take_landing_days(command, spark, tiny_data, tmp_path):
     command("merge-ledger --batch 1 --first-day 2024-01-01 --last-day 2024-10-20")
+    main(["compact", "delivery_ledger", f"--output={tmp_path}"])
     command("merge-ledger --batch 2 --first-day 2024-10-21 --last-day 2024-12-31")
     assert StoredLedger(spark, str(tmp_path)).read().count() == delivery_ledger(spark, tiny_data).count()
     command("merge-preferences --first-day 2022-03-24 --last-day 2022-03-24")
@@ -61,6 +81,7 @@ def test_merges_take_landing_days(command, spark, tiny_data, tmp_path):
 def test_a_monitor_catches_up_on_a_copied_feed(command, spark, tiny_data, tmp_path):
     command("copy", table_path(tiny_data, "inbox_feed"), table_path(f"{tmp_path}/landing", "inbox_feed"))
     command("monitor first_messages --files-per-batch 1", f"{tmp_path}/landing")
+    main(["compact", "first_messages", f"--output={tmp_path}"])
     stored = FirstMessages(spark, f"{tmp_path}/monitors/first_messages").result().drop("row_count")
     assert_same(stored, run_sql(sql_for("first_messages"), tiny_data).select(stored.columns))
 

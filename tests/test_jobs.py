@@ -38,11 +38,11 @@ STATEMENT_OF = {
 class CrashingStore(ControlStore):
     """Leaves stray rows in one dataset and stops the run there."""
 
-    def replace(self, dataset, week_ending, rows):
-        if dataset is Dataset.INBOX_ONLY:
-            super().replace(dataset, week_ending, rows.union(rows))
+    def stage(self, draft, table, rows):
+        if table is Dataset.INBOX_ONLY:
+            super().stage(draft, table, rows.union(rows))
             raise OSError("lost the cluster")
-        return super().replace(dataset, week_ending, rows)
+        return super().stage(draft, table, rows)
 
 
 def files_under(folder) -> set:
@@ -68,7 +68,7 @@ def test_the_initial_run_makes_no_backup_and_happens_once(spark, tiny_data, tmp_
     run = replace(DEFAULT_RUN, regulatory_name="Rule 1", report_name="Weekly")
     table = initial_control_run(spark, tiny_data, run, str(tmp_path))
     assert table.select("regulatory_name", "report_name").distinct().collect() == [("Rule 1", "Weekly")]
-    assert {folder.name for folder in tmp_path.iterdir()} == {"current", "delay_report", *Dataset}
+    assert {folder.name for folder in tmp_path.iterdir()} == {"current", "delay_report", "editions", *Dataset}
     with pytest.raises(FileExistsError):
         initial_control_run(spark, tiny_data, run, str(tmp_path))
 
@@ -77,9 +77,9 @@ def test_a_review_pack_holds_the_published_rows_whatever_lands_during_the_run(sp
     data_dir = str(shutil.copytree(awkward_data, tmp_path / "lake"))
 
     class StoreThatSeesTheFeedsChange(ControlStore):
-        def replace(self, dataset, week_ending, rows):
+        def stage(self, draft, table, rows):
             write_tables(tmp_path / "lake", decision_feed=[decision(1)])
-            return super().replace(dataset, week_ending, rows)
+            return super().stage(draft, table, rows)
 
     store = StoreThatSeesTheFeedsChange(spark, str(tmp_path / "out"))
     store.promote(spark.range(1))
@@ -103,7 +103,7 @@ def test_a_backfilled_week_is_rerun_without_touching_the_others(spark, tiny_data
     backfill_history(spark, tiny_data, date(2024, 10, 31), DEFAULT_RUN, store)
     history, files = store.history(Dataset.CONTROL_HISTORY).toArrow(), files_under(tmp_path)
     assert rerun_week(spark, tiny_data, DEFAULT_RUN, store)
-    assert {file.parent.name for file in files ^ files_under(tmp_path)} == {"week_ending=2024-11-04"}
+    assert {file.parents[1].name for file in files ^ files_under(tmp_path)} == {"week_ending=2024-11-04"}
     assert_same(store.history(Dataset.CONTROL_HISTORY), history)
     assert not store.current.exists()
     assert not rerun_week(spark, awkward_data, DEFAULT_RUN, store)

@@ -1,9 +1,7 @@
 """Properties of the physical plans that small data cannot reveal but large data depends on."""
 
 import re
-from contextlib import redirect_stdout
 from datetime import date
-from io import StringIO
 
 import pytest
 
@@ -11,10 +9,9 @@ from alertctl.catalog import reports
 from alertctl.jobs.backfill import ParsedWeeks
 from alertctl.period import DEFAULT_RUN
 from alertctl.plans.controls.findings import Findings
-from alertctl.sinks.keyed import KeyedTable
 from alertctl.sinks.store import Dataset
 from alertctl.sources.tables import PARSING_TASKS_SETTING
-from alertctl.streaming import DecisionIngest
+from tests.plans import explained, operators
 from tests.sessions import session_with
 
 
@@ -28,16 +25,6 @@ def plan_of(shuffling_spark, tiny_data):
     return lambda name, data_dir=tiny_data: explained(reports()[name](shuffling_spark, data_dir))
 
 
-def explained(rows) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
-def operators(plan: str) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
-
-
 @pytest.mark.parametrize(
     "name, shuffles",
     [
@@ -78,13 +65,14 @@ def test_duplicates_are_dropped_before_the_shuffle(plan_of):
 
 
 def test_landing_days_and_snapshot_days_reach_the_scans(plan_of):
-    assert plan_of("timeliness_control").count("GreaterThan(partition_date,2024-10-22)") == 2
+    assert plan_of("timeliness_control").count("GreaterThanOrEqual(partition_date,2024-10-23)") == 2
     assert plan_of("account_population").count("GreaterThanOrEqual(snap_dt,2024-10-22)") == 3
 
 
 def test_the_sample_filters_every_snapshot_and_reads_few_columns(plan_of):
     plan = plan_of("accuracy_verdicts")
     assert plan.count("BroadcastHashJoin LeftSemi") >= 5
+    assert (plan.count("In(ar_id, ["), plan.count("In(clnt_no, [")) == (4, 1)
     assert "shrt_nm" not in plan
 
 
@@ -96,34 +84,6 @@ def test_lookups_form_no_pairs_and_stay_in_the_jvm(plan_of, name):
     assert not slow & set(operators(plan_of(name)))
 
 
-def shuffled_scans(plan: str) -> int:
-    """How many scans of stored runs have an exchange somewhere above them."""
-    above, shuffled = [], 0
-    for line in plan.split("\n\n")[0].splitlines()[1:]:
-        depth = len(line) - len(line.lstrip(" :+-*"))
-        above = [node for node in above if node[0] < depth] + [(depth, line)]
-        shuffled += "Scan parquet spark_catalog" in line and any("Exchange" in text for _, text in above)
-    return shuffled
-
-
-def test_neither_a_lookup_nor_a_read_shuffles_a_keyed_table(shuffling_spark, tmp_path):
-    table = KeyedTable(shuffling_spark, str(tmp_path), ["id"])
-    for batch in range(3):
-        table.commit(batch, shuffling_spark.range(batch * 50, batch * 50 + 100))
-    lookup, whole = explained(table.read(matching=shuffling_spark.range(70, 71))), explained(table.read())
-    assert shuffled_scans(lookup) == shuffled_scans(whole) == 0
-    assert shuffled_scans(explained(table.read().repartition(2))) == 1
-    assert lookup.count("EqualTo(bucket,") == operators(lookup).count("ShuffledHashJoin") == 1
-
-
-def test_the_ingest_looks_only_at_the_range_of_a_batchs_ids(shuffling_spark, tmp_path):
-    ingest = DecisionIngest(shuffling_spark, str(tmp_path))
-    for batch in range(2):
-        ingest.ids.commit(batch, shuffling_spark.range(batch * 100, batch * 100 + 100).toDF("event_id"))
-    plan = explained(ingest.stored_ids(shuffling_spark.range(190, 300).toDF("event_id")))
-    assert plan.count("GreaterThanOrEqual(event_id,190)") == 1 and shuffled_scans(plan) == 0
-
-
 def test_each_detail_list_reads_only_its_own_outcomes(shuffling_spark, tiny_data):
     datasets = Findings.compute(shuffling_spark, tiny_data, DEFAULT_RUN).datasets()
     for name in (Dataset.TIMELINESS_FAILURES, Dataset.COMPLETENESS_FAILURES, Dataset.INBOX_ONLY):

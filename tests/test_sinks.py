@@ -1,18 +1,19 @@
 from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from alertctl.sinks.daylog import DayLog
+from alertctl.operators.ranking import first_per_key
+from alertctl.sinks.batches import BatchTable
 from alertctl.sinks.delimited import export, read_export
-from alertctl.sinks.keyed import KeyedTable
-from alertctl.sinks.parquet import replace_days, replace_week
+from alertctl.sinks.parquet import replace_days
 from alertctl.sinks.store import ControlStore
+from tests.builders import damage
 from tests.comparison import assert_same
-from tests.sessions import session_with
 
 
 def ids(rows) -> list[int]:
@@ -20,10 +21,11 @@ def ids(rows) -> list[int]:
 
 
 def test_an_empty_week_replaces_its_former_rows_and_no_others(spark, tmp_path):
-    replace_week(spark.range(0, 2), str(tmp_path), date(2024, 10, 28))
-    replace_week(spark.range(5, 7), str(tmp_path), date(2024, 11, 4))
-    assert ids(replace_week(spark.range(0), str(tmp_path), date(2024, 11, 4))) == []
-    assert ids(spark.read.parquet(str(tmp_path))) == [0, 1]
+    store = ControlStore(spark, str(tmp_path))
+    store.replace("table", date(2024, 10, 28), spark.range(0, 2))
+    store.replace("table", date(2024, 11, 4), spark.range(5, 7))
+    assert ids(store.replace("table", date(2024, 11, 4), spark.range(0))) == []
+    assert ids(store.history("table")) == [0, 1]
 
 
 def test_replacing_days_also_empties_those_that_are_gone(spark, tmp_path):
@@ -65,69 +67,40 @@ def test_a_failed_promotion_loses_neither_table(spark, tmp_path):
     assert (ids(store.current.read()), ids(store.backup.read())) == ([0, 1], [0])
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path / "odd's [name]"), ["key"], fold_every=2), {}
-    batches = [({"a": 1, None: 1}, []), ({"b": 2}, ["a"]), ({}, []), ({"a": 4, None: 4}, []), ({"c": 5}, [None])]
-    batches += [({"c": 6}, ["b"])]
-    for batch, (upserts, deletes) in enumerate(batches):
-        rows = spark.createDataFrame(list((upserts | dict.fromkeys(deletes)).items()), "key string, value int")
-        table.commit(batch, rows, deleted=F.isnull("value"))
-        expected = {key: value for key, value in (expected | upserts).items() if key not in deletes}
-        assert Counter(table.read().collect()) == Counter(expected.items())
-    with pytest.raises(ValueError, match="already past"):
-        table.commit(5, rows)
-    folded = [(1, 1), (1, 3), *((0, batch) for batch in range(5))]
-    assert table.superseded() == [f"{table.path}/buckets=8/runs/level={n}/version={batch}" for n, batch in folded]
-
-
-def test_a_keyed_table_keeps_its_buckets_in_a_session_of_another_width(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), ["id"]).commit(0, spark.range(100))
-    wider = session_with(spark, {"spark.sql.shuffle.partitions": "13"})
-    table = KeyedTable(wider, str(tmp_path), ["id"])
-    table.commit(1, wider.range(95, 110), deleted=F.col("id") == 99)
-    assert ids(table.read(matching=wider.range(90, 200, 3))) == [90, 93, 96, 102, 105, 108]
-
-
-def day_log(spark, folder, *days_of_batches) -> DayLog:
-    """A log in which each batch has a row for each of its days of January, with its own number as the id."""
-    log = DayLog(spark, str(folder / "log"), "day", "id int, day date", compact_from=2)
-    for batch, days in enumerate(days_of_batches):
-        append_days(log, batch, days)
-    return log
-
-
-def append_days(log: DayLog, batch: int, days) -> None:
-    rows = [(batch, day and date(2024, 1, day)) for day in days]
-    log.append(log.spark.createDataFrame(rows, "id int, day date"), batch)
+def newest_values(rows):
+    return first_per_key(rows, ["key"], [F.desc("batch")]).where(F.isnotnull("value"))
 
 
-def logged(rows) -> Counter:
-    return Counter((row.id, row.day and row.day.day, row.batch) for row in rows.collect())
-
-
-def folders_read(rows) -> set[str]:
-    return {"/".join(file.split("/")[-3:-1]).removeprefix("day=2024-01-") for file in rows.inputFiles()}
-
-
-def test_a_finished_day_is_read_from_its_segments_and_keeps_its_late_rows(any_spark, tmp_path):
-    batches = [[1, None], [1, None], [1, 2], [2], [1, 2], [1, 2], [2], [1, 2]]
-    log = day_log(any_spark, tmp_path, *batches)
-    assert logged(log.read()) == Counter((batch, day, batch) for batch, days in enumerate(batches) for day in days)
-    assert folders_read(log.read_days(["2024-01-01"])) == {"01/through=2", "01/through=5", "01/batch=7"}
-    assert ids(log.read().where(F.col("day") == date(2024, 1, 1))) == [0, 1, 2, 4, 5, 7]
-    assert log.read_days(["2024-01-09"]).collect() == []
-    assert len(log.superseded()) == 7
-    assert not any(f"{folder}/" in file for folder in log.superseded() for file in log.read().inputFiles())
-
-
-def test_a_half_written_segment_is_ignored_and_a_repeated_batch_completes_it(spark, tmp_path):
-    log = day_log(spark, tmp_path, [1], [1])
-    unfinished = tmp_path / "log_segments/day=2024-01-01/through=1"
+def test_batches_behave_like_a_dictionary_across_compactions(spark, tmp_path):
+    table, expected = BatchTable(spark, str(tmp_path / "odd's [name]"), newest_values), {}
+    batches = [{"a": 1, None: 1}, {"b": 2, "a": None}, {}, {"a": 4, None: 4}, {"c": 5, None: None}, {"c": 6, "b": None}]
+    for number, changes in enumerate(batches):
+        table.append(spark.createDataFrame(list(changes.items()), "key string, value int"))
+        spare = table.compact() if number % 2 else []
+        expected = {key: value for key, value in (expected | changes).items() if value}
+        assert Counter(table.read().collect()) == Counter(expected.items())
+    names = [*(f"batches/batch={n}" for n in range(1, 6)), "compacted/version=2", "compacted/version=1"]
+    assert spare == table.compact() == [f"{table.path}/{name}" for name in names]
+    assert damage(file for folder in spare for file in Path(folder).glob("*.parquet"))
+    assert Counter(table.read().collect()) == Counter(expected.items())
+
+
+def test_a_half_written_batch_is_ignored_and_replaced_whole_by_its_repeat(any_spark, tmp_path):
+    def store(batch, *days):
+        table.store(any_spark.createDataFrame([(day and date(2024, 1, day), batch) for day in days], schema), batch)
+
+    schema = "day date, id int"
+    table = BatchTable(any_spark, str(tmp_path), partition_by=["day"], schema=schema)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    store(0)
+    table.compact()
+    unfinished = tmp_path / "batches/batch=1/day=2024-01-09"
     unfinished.mkdir(parents=True)
-    # Made up for the test: what a stopped write leaves behind.
-    (unfinished / "part-0.parquet").write_text("cut off")
-    assert ids(log.read()) == [0, 1] and log.superseded() == []
-    for _ in range(2):
-        append_days(log, 2, [2])
-        assert ids(log.read()) == [0, 1, 2]
-        assert folders_read(log.read()) == {"01/through=1", "02/batch=2"}
+    damage([unfinished / "part-0.parquet"])
+    assert table.read().collect() == [] and not table.holds(1)
+    store(1, 1, None)
+    table.compact()
+    store(2, 1, 2)
+    assert table.read().columns == ["day", "id"] and ids(table.read()) == [1, 1, 2, 2]
+    assert ids(table.read().where(F.col("day") == date(2024, 1, 1))) == [1, 2]

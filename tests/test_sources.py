@@ -1,16 +1,30 @@
+from datetime import date, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from alertctl.catalog import reports
+from alertctl.jobs.typed_feeds import typed_feed_tables
+from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.controls.tables import timeliness_control
 from alertctl.plans.feeds.extracts import extract_week_inbox, parse_inbox_feed
 from alertctl.plans.feeds.validation import feed_validation
 from alertctl.scratch import shared_folder
-from alertctl.sources.tables import ALERT_FEEDS, SchemaMismatch, check_schema, read_table, table_path
-from tests.builders import as_arrow, decision, envelope, write_tables
+from alertctl.sources.snapshots import Snapshots
+from alertctl.sources.tables import (
+    ALERT_FEEDS,
+    SNAPSHOT_TABLES,
+    SchemaMismatch,
+    check_schema,
+    day_column,
+    read_table,
+    table_path,
+)
+from tests.builders import AR_ID, DAY, as_arrow, decision, envelope, message, write_tables
 from tests.comparison import assert_same
 
 
@@ -34,6 +48,40 @@ def test_partitions_before_the_run_are_never_opened(any_spark, tiny_data, tmp_pa
     assert_same(timeliness_control(any_spark, str(tmp_path)), timeliness_control(any_spark, tiny_data))
 
 
+def files_listed(spark) -> int:
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
+
+
+@pytest.mark.parametrize("typed", [False, True])
+def test_a_run_lists_no_file_of_the_days_before_it(spark, tmp_path, typed):
+    def land(days):
+        for name, day in ((name, day) for name in tables for day in days):
+            key = f"{day:%Y%m%d}" if name == "decision_feed" else day
+            folder = Path(table_path(data_dir, name)) / f"{day_column(name)}={key}"
+            folder.mkdir(parents=True)
+            pq.write_table(as_arrow(name, tables[name]).drop_columns(day_column(name)), folder / "rows.parquet")
+        if typed:
+            typed_feed_tables(spark, data_dir, DEFAULT_RUN, data_dir)
+
+    def listed_by_a_run() -> int:
+        before = files_listed(spark)
+        check_schema(spark, data_dir, "decision_feed", DEFAULT_RUN.landing_days)
+        assert Snapshots.read(spark, data_dir, DEFAULT_RUN.snapshot_days).balances.count() == 1
+        control = timeliness_control(spark, data_dir)
+        assert control.first().volume == 1 and any("_typed" in file for file in control.inputFiles()) == typed
+        return files_listed(spark) - before
+
+    data_dir = str(tmp_path)
+    tables = {"decision_feed": [decision(1)], "inbox_feed": [message(1, "d1")]}
+    tables |= dict.fromkeys(SNAPSHOT_TABLES, [{"ar_id": AR_ID}])
+    land([DAY])
+    without_history = listed_by_a_run()
+    land([DAY - timedelta(back) for back in range(10, 16)])
+    assert listed_by_a_run() == without_history > 0
+    assert timeliness_control(spark, data_dir, ControlRun(date(2025, 6, 5))).collect() == []
+
+
 @pytest.mark.parametrize("key", ["20241331", "2024", "yesterday"])
 def test_a_key_that_spells_no_day_stops_the_run(strained_spark, tmp_path, key):
     rows = strained_spark.createDataFrame(as_arrow("inbox_feed", [decision(1)])).drop("partition_date")
