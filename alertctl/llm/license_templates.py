@@ -1,9 +1,16 @@
-"""The notices and passages by which common licences are recognised."""
+"""The whole texts, passages and notices by which common licences are recognised."""
 
+from collections.abc import Iterator
+from importlib.resources import as_file, files
+from itertools import product
+from pathlib import Path
 from typing import NamedTuple
 
 PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED = TERMS = ("public domain", "permissive", "copyleft", "restricted")
 
+# Not a licence, but what holds where none is granted.
+RESERVED = "All-Rights-Reserved"
+
 
 class Template(NamedTuple):
     """A ``text`` that announces a ``license``. Its words in square brackets must all be found.
@@ -16,6 +23,18 @@ class Template(NamedTuple):
     text: str
 
 
+def read_templates(folder: str | Path) -> list[Template]:
+    """Whole licences from the files ``<terms>/<identifier>.txt`` in a folder, such as ``public_domain/CC0-1.0.txt``.
+
+    Advice that follows the terms is left out, as copies often lack it.
+    """
+    templates = []
+    for file in sorted(Path(folder).glob("*/*.txt")):
+        text = "".join(file.read_text(encoding="utf-8").partition("END OF TERMS AND CONDITIONS")[:2])
+        templates.append(Template(file.stem, file.parent.name.replace("_", " "), text.replace("[", "(")))
+    return templates
+
+
 # SPDX identifiers with their terms and the names under which notices cite them.
 _NAMES = {
     ("MIT", PERMISSIVE): ["the [MIT] License"],
@@ -23,20 +42,42 @@ _NAMES = {
     ("BSD-2-Clause", PERMISSIVE): ["the [BSD] [2]-Clause License"],
     ("BSD-3-Clause", PERMISSIVE): ["the [BSD] [3]-Clause License"],
     ("ISC", PERMISSIVE): ["the [ISC] License"],
+    ("BSL-1.0", PERMISSIVE): ["the [Boost] Software License, Version [1].0"],
+    ("Zlib", PERMISSIVE): ["the [zlib] License"],
+    ("EPL-2.0", COPYLEFT): ["the [Eclipse] Public License, version [2].0"],
+    ("MPL-1.1", COPYLEFT): ["the [Mozilla] Public License, version [1.1]"],
     ("MPL-2.0", COPYLEFT): ["the [Mozilla] Public License, version [2].0"],
-    ("GPL-2.0", COPYLEFT): ["the GNU [General] [Public] License, version [2]", "[GPL]-[2].0"],
-    ("GPL-3.0", COPYLEFT): ["the GNU [General] [Public] License, version [3]", "[GPL]-[3].0"],
-    ("LGPL-2.1", COPYLEFT): ["the GNU [Lesser] General Public License, version [2].[1]"],
+    ("GPL-2.0", COPYLEFT): ["the GNU [General Public] License, version [2]", "[GPL-2].0", "[GPLv2]"],
+    ("GPL-3.0", COPYLEFT): ["the GNU [General Public] License, version [3]", "[GPL-3].0", "[GPLv3]"],
+    ("LGPL-2.0", COPYLEFT): ["the GNU [Library] General Public License, version [2]"],
+    ("LGPL-2.1", COPYLEFT): ["the GNU [Lesser] General Public License, version [2.1]"],
     ("LGPL-3.0", COPYLEFT): ["the GNU [Lesser] General Public License, version [3]"],
     ("AGPL-3.0", COPYLEFT): ["the GNU [Affero] General Public License, version [3]"],
+    ("GFDL-1.2", COPYLEFT): ["the GNU Free [Documentation] License, version [1.2]"],
+    ("GFDL-1.3", COPYLEFT): ["the GNU Free [Documentation] License, version [1.3]"],
     ("CC0-1.0", PUBLIC_DOMAIN): ["[CC0] 1.0"],
-    ("CC-BY-4.0", PERMISSIVE): ["[CC] [BY] [4].0"],
-    ("CC-BY-SA-4.0", COPYLEFT): ["[CC] [BY]-[SA] [4].0"],
-    ("CC-BY-ND-4.0", RESTRICTED): ["[CC] [BY]-[ND] [4].0"],
-    ("CC-BY-NC-4.0", RESTRICTED): ["[CC] [BY]-[NC] [4].0"],
-    ("CC-BY-NC-SA-4.0", RESTRICTED): ["[CC] [BY]-[NC]-[SA] [4].0"],
-    ("CC-BY-NC-ND-4.0", RESTRICTED): ["[CC] [BY]-[NC]-[ND] [4].0"],
+    ("Unlicense", PUBLIC_DOMAIN): ["the [Unlicense]"],
+}
+
+# The Creative Commons licences by their conditions beside attribution, how each is spelled out, and the versions.
+_COMMONS = {"": PERMISSIVE, "SA": COPYLEFT, **dict.fromkeys(("ND", "NC", "NC SA", "NC ND"), RESTRICTED)}
+_CONDITIONS = {
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
 }
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _commons_notices() -> Iterator[Template]:
+    """Each Creative Commons licence by its code and its names, with a version or without."""
+    for (conditions, terms), version in product(_COMMONS.items(), (*_COMMONS_VERSIONS, "")):
+        code = "-".join(f"CC BY {conditions} {version}".split())
+        yield Template(code, terms, f"[{code}]" if conditions or version else f"[Licensed under {code}]")
+        for spelled in product(*map(_CONDITIONS.get, conditions.split())):
+            name = " ".join(["Creative Commons Attribution", *spelled, version]).strip()
+            yield Template(code, terms, f"[{name}]")
+
 
 # The opening passages and recommended file headers of these licences, as their stewards publish them.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -65,7 +106,9 @@ option) any later version."""
 
 _UNLICENSE_GRANT = "This is free and [unencumbered] software released into the public domain."
 
-TEMPLATES = (
+NOTICES = (
+    *_commons_notices(),
+    *(Template(license, terms, f"[SPDX-License-Identifier: {license}]") for license, terms in _NAMES),
     *(
         Template(license, terms, f"{verb} under {name}")
         for (license, terms), names in _NAMES.items()
@@ -77,11 +120,19 @@ TEMPLATES = (
     Template("BSD-2-Clause", PERMISSIVE, _BSD_CONDITIONS),
     Template("BSD-3-Clause", PERMISSIVE, f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}"),
     Template("MPL-2.0", COPYLEFT, _MPL_HEADER),
+    Template("GPL-1.0", COPYLEFT, _GNU_HEADER.format(name="General", version="[1]")),
     Template("GPL-2.0", COPYLEFT, _GNU_HEADER.format(name="General", version="[2]")),
     Template("GPL-3.0", COPYLEFT, _GNU_HEADER.format(name="General", version="[3]")),
+    Template("LGPL-2.0", COPYLEFT, _GNU_HEADER.format(name="[Library] General", version="[2]")),
     Template("LGPL-2.1", COPYLEFT, _GNU_HEADER.format(name="[Lesser] General", version="[2].[1]")),
     Template("LGPL-3.0", COPYLEFT, _GNU_HEADER.format(name="[Lesser] General", version="[3]")),
     Template("AGPL-3.0", COPYLEFT, _GNU_HEADER.format(name="[Affero] General", version="[3]")),
     Template("Unlicense", PUBLIC_DOMAIN, _UNLICENSE_GRANT),
-    Template("All-Rights-Reserved", RESTRICTED, "[All] [rights] [reserved]"),
+    Template(RESERVED, RESTRICTED, "[All rights reserved]"),
 )
+
+
+def catalogue() -> list[Template]:
+    """The ``NOTICES``, and the whole licences that come with this package, as their stewards publish them."""
+    with as_file(files(__package__) / "license_texts") as folder:
+        return [*NOTICES, *read_templates(folder)]

@@ -5,7 +5,8 @@ same order on both sides is kept, and the gaps between them are aligned in the s
 become unique. A template's coverage is the share of its words that end up aligned.
 
 Only stretches that hold enough of a template's words can reach the coverage. Counting finds them without loss, so
-the work is linear in the text, and a word used elsewhere in a long text still anchors its own stretch.
+the work is linear in the text, and a word used elsewhere in a long text still anchors its own stretch. A whole
+licence has thousands of nearly equal stretches, so of neighbouring ones only the most promising is aligned.
 """
 
 import re
@@ -21,13 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertctl.llm.license_templates import TEMPLATES, TERMS, Template
+from alertctl.llm.license_templates import RESERVED, TERMS, Template, catalogue
 from alertctl.llm.tasks import annotated
 from alertctl.llm.words import Words, split_words
 
 # A stretch of text may be this many times as long as the template that it is aligned with.
 _STRETCH = 1.5
 
+# From this many words on, stretches are neighbours if they begin within this share of the template's length.
+_LONG_TEMPLATE = 200
+_NEIGHBOURHOOD = 1 / 8
+
 
 class Match(NamedTuple):
     """A licence found in the characters from ``start`` to before ``end``."""
@@ -91,6 +96,11 @@ class _Pattern(NamedTuple):
     required: set[int]
     needed: int
 
+    @property
+    def neighbourhood(self) -> int:
+        """How many words apart neighbouring stretches may begin; 0 for a short template."""
+        return int(_NEIGHBOURHOOD * len(self.words)) if len(self.words) >= _LONG_TEMPLATE else 0
+
 
 class LicenseScanner:
     """Finds where texts cover at least ``min_coverage`` of any of ``templates``."""
@@ -108,6 +118,7 @@ class LicenseScanner:
             if not words or template.terms not in TERMS:
                 raise ValueError(f"The template of {template.license} needs words, and terms out of {TERMS}.")
             self._patterns.append(_Pattern(template, words, set(required), ceil(min_coverage * len(words) - 1e-9)))
+        self._counts = [np.unique(pattern.words, return_counts=True) for pattern in self._patterns]
 
     def scan(self, texts: Sequence[str]) -> list[list[Match]]:
         """Each text's matches from left to right. Of those that overlap, the one that explains the most stays."""
@@ -117,9 +128,12 @@ class LicenseScanner:
         known = known[np.argsort(numbers[known], kind="stable")]
         places_of = np.split(known, np.searchsorted(numbers[known], np.arange(1, len(self._vocabulary))))
 
-        found = []
-        for order, pattern in enumerate(self._patterns):
-            for text, first, last, aligned in _alignments(pattern, numbers, _stretches(pattern, places_of, words)):
+        found, present = [], np.bincount(numbers[known], minlength=len(self._vocabulary))
+        for order, (pattern, (distinct, counts)) in enumerate(zip(self._patterns, self._counts)):
+            if np.minimum(present[distinct], counts).sum() < pattern.needed:
+                continue
+            stretches = _stretches(pattern, numbers, places_of, words)
+            for text, first, last, aligned in _alignments(pattern, numbers, stretches):
                 missed, inserted = len(pattern.words) - aligned, last + 1 - first - aligned
                 found.append((missed + inserted - 2 * aligned, first, order, last, text, aligned))
 
@@ -138,10 +152,11 @@ def _alignments(pattern: _Pattern, numbers: np.ndarray, stretches: list[list]) -
 
     A match that reaches its stretch's bound cannot be bettered, so the stretches that lean on it are not aligned.
     """
-    settled = np.zeros(len(numbers), bool)
+    settled, tried = np.zeros((2, len(numbers)), bool)
     for bound, first, stop, text in stretches:
-        if stop - first - settled[first:stop].sum() < pattern.needed:
+        if tried[first] or stop - first - np.count_nonzero(settled[first:stop]) < pattern.needed:
             continue
+        tried[max(0, first - pattern.neighbourhood) : first + pattern.neighbourhood] = True
         pairs = align(numbers[first:stop].tolist(), pattern.words)
         if len(pairs) >= pattern.needed and pattern.required <= {pattern.words[place] for _, place in pairs}:
             first, last = first + pairs[0][0], first + pairs[-1][0]
@@ -149,7 +164,18 @@ def _alignments(pattern: _Pattern, numbers: np.ndarray, stretches: list[list]) -
             yield text, first, last, len(pairs)
 
 
-def _stretches(pattern: _Pattern, places_of: list[np.ndarray], words: Words) -> list[list]:
+def _in_rich_neighbourhoods(pattern: _Pattern, numbers: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Those ``starts`` whose stretch, together with all its neighbours, holds enough of a long pattern's words."""
+    wanted, step = np.bincount(np.add(pattern.words, 1)), pattern.neighbourhood
+
+    def is_rich(cell: int) -> bool:
+        held = np.bincount(numbers[cell * step : (cell + 1) * step + length] + 1, minlength=len(wanted))
+        return np.minimum(held[: len(wanted)], wanted).sum() >= pattern.needed
+
+    return starts[np.isin(starts // step, list(filter(is_rich, np.unique(starts // step))))]
+
+
+def _stretches(pattern: _Pattern, numbers: np.ndarray, places_of: list[np.ndarray], words: Words) -> list[list]:
     """The stretches that begin with a word of ``pattern`` and could match it, the most promising first.
 
     Each is given by the most words that could align, its first word, its end and its text.
@@ -161,6 +187,8 @@ def _stretches(pattern: _Pattern, places_of: list[np.ndarray], words: Words) ->
     length = int(_STRETCH * len(pattern.words))
     furthest = starts[pattern.needed - 1 :]
     starts = starts[: len(furthest)][furthest - starts[: len(furthest)] < length]
+    if pattern.neighbourhood:
+        starts = _in_rich_neighbourhoods(pattern, numbers, starts, length)
     texts = np.searchsorted(words.bounds, starts, "right") - 1
     stops = np.minimum(starts + length, words.bounds[texts + 1])
     spare = np.full(len(starts), len(pattern.words) - pattern.needed)
@@ -176,20 +204,23 @@ def _stretches(pattern: _Pattern, places_of: list[np.ndarray], words: Words) ->
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8, text: str = "text"
+    docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.8, text: str = "text"
 ) -> DataFrame:
     """Add each text's ``matches``, and the ``license``, ``terms`` and ``coverage`` of the strictest one.
 
+    The ``templates`` are by default the ``catalogue``. "All rights reserved" stands above most grants, so it is the
+    text's licence only if nothing else matches.
+
     Case, punctuation and line breaks are ignored, and nothing is shuffled. Of equally strict matches the one with
     the most coverage counts, then the first. A text without a match, such as a null or empty one, has an empty
     list and three nulls. Texts are scanned whole. Repeated rows stay, and no rows give no rows. Columns with the
     new names are replaced, and all others are kept.
     """
-    scanner = LicenseScanner(templates, min_coverage)
+    scanner = LicenseScanner(catalogue() if templates is None else templates, min_coverage)
 
     def ranked(match: Column) -> Column:
         strictness = F.array_position(F.lit(list(TERMS)), match.terms)
-        return F.struct(strictness, match.coverage, -match.start, match.alias("match"))
+        return F.struct(match.license != RESERVED, strictness, match.coverage, -match.start, match.alias("match"))
 
     scanned = annotated(docs, text, _MATCHES, lambda texts: [scanner.scan(texts.to_pylist())])
     strictest = F.array_max(F.transform("matches", ranked)).match

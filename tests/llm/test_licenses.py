@@ -1,14 +1,18 @@
 import random
 import re
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from alertctl.llm import licenses
-from alertctl.llm.license_templates import PERMISSIVE, TEMPLATES, Template
+from alertctl.llm.license_templates import PERMISSIVE, Template, catalogue, read_templates
 from alertctl.llm.licenses import LicenseScanner, align, scan_licenses
 from alertctl.llm.queries import document_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_clashes
 
+TEMPLATES = catalogue()
+WHOLE_TEXTS = sorted(Path(licenses.__file__).with_name("license_texts").glob("*/*.txt"))
 NOTICES = {
     "MIT": "Released under the MIT License",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -46,7 +50,7 @@ def test_every_alignment_is_a_common_subsequence_and_a_copy_aligns_whole():
 
 
 def test_each_template_is_told_apart_from_all_others(scanner):
-    notices = [re.sub(r"[\[\]]", "", template.text).rstrip(".") for template in TEMPLATES]
+    notices = [re.sub(r"^\W+|[\[\]]|\W+$", "", template.text) for template in TEMPLATES]
     texts = [f"{prose(1, 40)} the {notice.upper()} of {prose(2, 40)}" for notice in notices]
     for template, notice, text, matches in zip(TEMPLATES, notices, texts, scanner.scan(texts)):
         assert [(match.license, match.coverage, text[match.start : match.end]) for match in matches] == [
@@ -62,6 +66,55 @@ def test_an_edited_passage_is_found_with_its_coverage(scanner):
     assert (match.license, match.coverage) == ("MIT", (words - 4) / words)
 
 
+@pytest.mark.parametrize("file", WHOLE_TEXTS, ids=lambda file: file.stem)
+def test_a_whole_licence_is_itself_and_none_of_those_that_it_names_or_resembles(scanner, file):
+    [matches] = scanner.scan([file.read_text(encoding="utf-8").replace("\n", "\n# ")])
+    assert {match.license for match in matches} == {file.stem} and matches[0].coverage == 1
+
+
+def longest_common(text: list[str], template: list[str]) -> int:
+    row, words = np.zeros(len(template) + 1, int), np.array(template)
+    for word in text:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (words == word)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "CC0-1.0", "LGPL-2.0", "GFDL-1.3"])
+def test_the_coverage_of_an_edited_licence_is_close_to_the_best_alignment(scanner, name):
+    words = max((spaced_words(template.text).split() for template in TEMPLATES if template.license == name), key=len)
+    draw = random.Random(2)
+    edits = (draw.choices([[word], [], [draw.choice(words)], [word, "ka"]], [86, 5, 5, 4])[0] for word in words)
+    edited = [word for edit in edits for word in edit]
+    [[match]] = scanner.scan([f"{prose(1, 4000)} {' '.join(edited)} {prose(2, 4000)}"])
+    best = longest_common(edited, words) / len(words)
+    assert match.license == name and best - 0.01 <= match.coverage <= best
+
+
+def test_notices_as_people_write_them(spark):
+    conditions = next(template.text for template in TEMPLATES if "[endorse]" in template.text)
+    expected = {
+        f"Copyright (c) Somebody. All rights reserved. {conditions}": ("BSD-3-Clause", "permissive"),
+        "All rights reserved. Licensed under the MIT License.": ("MIT", "permissive"),
+        "Copyright Somebody. All rights reserved.": ("All-Rights-Reserved", "restricted"),
+        "under a Creative Commons Attribution-NonCommercial 4.0 International License": ("CC-BY-NC-4.0", "restricted"),
+        "Creative Commons Attribution Non-Commercial Share Alike 3.0": ("CC-BY-NC-SA-3.0", "restricted"),
+        "available under the Creative Commons Attribution-ShareAlike License": ("CC-BY-SA", "copyleft"),
+        "License: CC BY-NC 4.0": ("CC-BY-NC-4.0", "restricted"),
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ("GPL-3.0", "copyleft"),
+        "Please cc me by Monday.": (None, None),
+    }
+    scanned = scan_licenses(documents(spark, list(expected)))
+    assert {row.text: (row.license, row.terms) for row in scanned.collect()} == expected
+
+
+def test_whole_licences_are_read_from_a_folder(tmp_path):
+    (tmp_path / "public_domain").mkdir()
+    # The licence is made up for the test.
+    (tmp_path / "public_domain" / "Gift-1.0.txt").write_text(f"[Your name] {prose(1, 300)}")
+    [[match]] = LicenseScanner(read_templates(tmp_path), 0.8).scan([prose(1, 300)])
+    assert match[:3] == ("Gift-1.0", "public domain", 300 / 302)
+
+
 @pytest.mark.parametrize(
     "text",
     [
