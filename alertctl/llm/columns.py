@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertctl.operators.skew import lookup_join
+
 
 def valid_text(name: str) -> Column:
     """The named column with null as the empty text, and with U+FFFD for bytes that are not UTF-8."""
@@ -15,3 +17,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def text_digest(name: str) -> Column:
+    """The ``digest`` by which results for a text find their way back to its rows."""
+    return F.sha2(valid_text(name), 256).alias("digest")
+
+
+def with_text_result(rows: DataFrame, text: str, results: DataFrame, name: str, like: DataFrame) -> DataFrame:
+    """Add the column ``name`` from ``results``, which has a ``digest`` and a ``result`` for some distinct texts.
+
+    The copies of a common text, such as the empty one, are salted. ``like`` is a cheap table with the same texts.
+    """
+    packed = rows.select(F.struct("*").alias("row"), text_digest(text))
+    packed = packed.withColumn("spread", F.hash(F.col("row").cast("string")))
+    joined = lookup_join(packed, results, ["digest"], "left", like.select(text_digest(text)), salt_by=["spread"])
+    return joined.select("row.*", F.col("result").alias(name))

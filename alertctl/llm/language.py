@@ -1,33 +1,34 @@
 """Language identification with one interpolated Kneser-Ney character model per language (Chen and Goodman, 1998).
 
 Texts are reduced to lower-case letters with single spaces between them. Spark counts the n-grams of all labelled
-texts and derives the continuation counts of the shorter ones. The models share two sorted arrays of hashes per
+texts and derives the continuation counts of the shorter ones. Each model has two sorted arrays of hashes per
 length, one of n-grams and one of contexts. A text gets the language that needs the fewest bits per character.
 
 It is rejected if even that is too many. The limits are calibrated on one text in eight, with models that have
 not seen them: a limit lies halfway between the bits for the language's own texts and for those of the nearest
 other language, which stands in for an unknown one, but so high that few of its own texts exceed it.
 
-Every counted n-gram is used. Models too large for one task stay in a table and reach the texts block by block.
+Every counted n-gram is used. The models take 12 bytes a weight, so those of a hundred languages are broadcast and
+applied in one pass. Models too large for one task stay in a table and reach the texts block by block.
 A block holds several languages, or a range of one language's pivots. An n-gram's pivot is its last character but
 one, which it shares with all that it backs off to, except the single character. So the blocks' bits add up.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from alertctl.llm.columns import unused_name, valid_text
-from alertctl.llm.tasks import annotated, slices
+from alertctl.llm.columns import text_digest, unused_name, valid_text, with_text_result
+from alertctl.llm.tasks import annotated, once_per_worker, slices
 from alertctl.llm.words import LETTERS, MULTIPLIER, code_points, folded, owners, places_in
 from alertctl.operators.columns import stacked
 from alertctl.scratch import materialize_as_table
@@ -56,15 +57,20 @@ class _Grams(NamedTuple):
 
 
 class _Table(NamedTuple):
-    """Sorted hashes, and for each language a row of their ``values``. One more value serves all other hashes."""
+    """For each language, its sorted ``hashes`` and their ``values``. One more value serves all other hashes."""
 
-    hashes: np.ndarray
-    values: np.ndarray
+    hashes: list[np.ndarray]
+    values: list[np.ndarray]
+
+    def add(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        """Append the next language."""
+        self.hashes.append(hashes)
+        self.values.append(values.astype(np.float32))
 
     def of(self, characters: np.ndarray) -> Iterator[np.ndarray]:
         """The value of each row of ``characters``, language by language."""
-        places = places_in(self.hashes, _hashes(characters))
-        return (values.take(places) for values in self.values)
+        sought, row = np.unique(_hashes(characters), return_inverse=True)
+        return (values[places_in(hashes, sought)].astype(np.float64).take(row) for hashes, values in zip(*self))
 
 
 class _Block(NamedTuple):
@@ -89,6 +95,15 @@ class LanguageModels:
     alphabet_size: int
     pivots: range
 
+    def broadcast(self, spark: SparkSession) -> Callable[[], "LanguageModels"]:
+        """A function by which tasks get these models. They travel as bare arrays, once to each Python worker."""
+
+        def rebuilt(languages: tuple, shares: list, backoffs: list, *rest: object) -> LanguageModels:
+            return LanguageModels(languages, *(tuple(map(_Table._make, own)) for own in (shares, backoffs)), *rest)
+
+        tables = (list(map(tuple, own)) for own in (self.shares, self.backoffs))
+        return once_per_worker(spark, rebuilt, self.languages, *tables, self.limits, self.alphabet_size, self.pivots)
+
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each row of characters, the probability of the last one after the others; language by language."""
         levels = [
@@ -131,17 +146,19 @@ class StoredModels:
     def loaded(self, block: _Block) -> LanguageModels:
         """The models of one block."""
         wanted = (F.length("gram") == 1) | _pivot().between(block.pivots.start, block.pivots.stop - 1)
-        entries = self.entries.where(F.col("lang").isin(list(block.languages)) & wanted).toArrow()
-        entries = entries.sort_by([("lang", "ascending"), ("gram", "ascending")])
-        shares, backoffs = [], []
-        for length in range(1, self.order + 1):
-            level = entries.filter(pc.utf8_length(pc.field("gram")) == length)
-            characters = np.array(level["gram"].to_pylist(), f"U{length}").view(np.uint32).reshape(-1, length)
-            language = pc.index_in(level["lang"], pa.array(block.languages, pa.string())).to_numpy()
-            share = (level["count"].to_numpy() - _DISCOUNT) / level["total"].to_numpy()
-            shares.append(_sums(characters, language, share, len(block.languages)))
-            spent = _sums(characters[:, :-1], language, share, len(block.languages))
-            backoffs.append(_Table(spent.hashes, 1 - spent.values))
+        entries = self.entries.where(F.col("lang").isin(list(block.languages)) & wanted)
+        language = F.array_position(F.lit(list(block.languages)).cast("array<string>"), F.col("lang")) - 1
+        level = (language * self.order + F.length("gram") - 1).cast("int").alias("level")
+        discounted = ((F.col("count") - _DISCOUNT) / F.col("total")).alias("share")
+        entries = entries.select(level, "gram", discounted).toArrow().sort_by("level")
+        bounds = np.searchsorted(entries["level"].to_numpy(), np.arange(len(block.languages) * self.order + 1))
+        shares, backoffs = ([_Table([], []) for _ in range(self.order)] for _ in range(2))
+        for context, first, stop in zip(cycle(range(self.order)), bounds, bounds[1:]):
+            own = entries[first:stop].sort_by("gram")
+            characters = np.array(own["gram"].to_pylist(), f"U{context + 1}").view(np.uint32).reshape(-1, context + 1)
+            shares[context].add(*_sums(characters, own["share"].to_numpy()))
+            contexts, spent = _sums(characters[:, :-1], own["share"].to_numpy())
+            backoffs[context].add(contexts, 1 - spent)
         limits = self.limits[[self.languages.index(language) for language in block.languages]]
         return LanguageModels(block.languages, tuple(shares), tuple(backoffs), limits, self.alphabet_size, block.pivots)
 
@@ -273,10 +290,10 @@ def _kneser_ney_counts(longest: DataFrame, order: int) -> DataFrame:
 
 def _blocks(counts: DataFrame, sizes: dict[str, int], max_weights: int) -> Iterator[_Block]:
     """Blocks that cover all ``counts``, in the order of the languages, whose numbers of n-grams are ``sizes``."""
-    # An n-gram adds at most a share and a backoff to each language of its block.
+    # An n-gram adds at most a share and a backoff to its block.
     room, together, held = max_weights // 2, [], 0
     for language, size in sizes.items():
-        if together and (held + size) * (len(together) + 1) > room:
+        if together and held + size > room:
             yield _Block(tuple(together))
             together, held = [], 0
         if size > room:
@@ -300,11 +317,10 @@ def _pivot_ranges(counts: DataFrame, room: int) -> Iterator[range]:
     yield range(start, _ALL_PIVOTS.stop)
 
 
-def _sums(characters: np.ndarray, language: np.ndarray, values: np.ndarray, languages: int) -> _Table:
+def _sums(characters: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the distinct rows of ``characters``, and the sums of their ``values`` followed by a zero."""
     hashes, row = np.unique(_hashes(characters), return_inverse=True)
-    sums = np.zeros((languages, len(hashes) + 1))
-    np.add.at(sums, (language, row), values)
-    return _Table(hashes, sums)
+    return hashes, np.bincount(row, values, len(hashes) + 1)
 
 
 def upper_quantile(bits: str, share_above: float) -> Column:
@@ -321,10 +337,10 @@ def _judged(
 ) -> DataFrame:
     """``rows`` with the columns ``fields``, which ``judge`` returns for the ``cross_entropies`` of some texts."""
     if isinstance(models, LanguageModels):
-        return annotated(rows, text, fields, lambda texts: judge(*models.cross_entropies(texts.to_pylist())))
+        shared = models.broadcast(rows.sparkSession)
+        return annotated(rows, text, fields, lambda texts: judge(*shared().cross_entropies(texts.to_pylist())))
 
-    digest = F.sha2(valid_text(text), 256)
-    texts = materialize_as_table(rows.select(digest.alias("digest"), valid_text(text).alias("text")).distinct())
+    texts = materialize_as_table(rows.select(text_digest(text), valid_text(text).alias("text")).distinct())
     columns = [language for block in models.blocks for language in block.languages]
     firsts = [columns.index(language) for language in models.languages]
 
@@ -343,10 +359,10 @@ def _judged(
     parts = stacked([measured_by(number, block) for number, block in enumerate(models.blocks)])
     whole = parts.groupBy("digest", "length").agg(F.flatten(F.sort_array(F.collect_list("part"))["bits"]).alias("bits"))
     judged = whole.mapInArrow(judge_sums, from_arrow_schema(fields).add("digest", "string"))
-    key, packed = unused_name(rows, "_digest"), unused_name(rows, "_judged")
-    judged = materialize_as_table(judged.select("digest", F.struct(*fields.names)).toDF(key, packed))
+    results = materialize_as_table(judged.select("digest", F.struct(*fields.names).alias("result")))
+    packed = unused_name(rows, "_judged")
     unpacked = {name: F.col(packed)[name] for name in fields.names}
-    return rows.join(judged, digest == F.col(key), "left").withColumns(unpacked).drop(key, packed)
+    return with_text_result(rows, text, results, packed, like=rows).withColumns(unpacked).drop(packed)
 
 
 def _measures(bits: np.ndarray, lengths: np.ndarray) -> tuple[list, np.ndarray]:

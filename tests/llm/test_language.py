@@ -9,7 +9,7 @@ import pytest
 
 from alertctl.llm.language import fit_language_models, identify_language, upper_quantile
 from alertctl.llm.queries import document_languages
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, stored, with_clashes
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, physical_plan, prose, stored, with_clashes
 
 LABELLED = [(prose(seed, 40, language), language) for seed in range(60) for language in SYLLABLES]
 
@@ -66,12 +66,20 @@ def assert_same_predictions(found, expected):
         assert list(ours) == [pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in theirs]
 
 
+def weights(loaded):
+    return sum(len(values) for table in (*loaded.shares, *loaded.backoffs) for values in table.values)
+
+
 def most_weights(stored_models):
-    blocks = map(stored_models.loaded, stored_models.blocks)
-    return max(sum(table.values.size for table in (*block.shares, *block.backoffs)) for block in blocks)
+    return max(weights(stored_models.loaded(block)) for block in stored_models.blocks)
+
 
+def written(seed, words, script):
+    """A made-up language: the same syllables in a script of its own."""
+    return re.sub(r"\w", lambda letter: chr(0x20000 + 128 * script + ord(letter[0])), prose(seed, words))
 
-@pytest.mark.parametrize("max_weights", [1600, 400])
+
+@pytest.mark.parametrize("max_weights", [800, 400])
 def test_models_in_blocks_predict_like_whole_ones(strained_spark, models, max_weights):
     small = fit_language_models(training_documents(strained_spark), order=3, max_weights=max_weights)
     texts = [*(prose(99, 30, language) for language in SYLLABLES), *ODD_TEXTS] * 2
@@ -84,20 +92,28 @@ def test_models_in_blocks_predict_like_whole_ones(strained_spark, models, max_we
 
 
 def test_a_small_language_beside_many_large_ones_keeps_its_model(spark):
-    def written(seed, words, script):
-        """A made-up language: the same syllables in a script of its own."""
-        return re.sub(r"\w", lambda letter: chr(0x20000 + 128 * script + ord(letter[0])), prose(seed, words))
-
     rows = [(written(seed, 200, script), f"large{script}") for script in range(11) for seed in range(30)]
     rows += [(prose(seed, 5, "zo"), "small") for seed in range(8)]
     training = documents(spark, [text for text, _ in rows], lang=[lang for _, lang in rows])
-    whole, bounded = fit_language_models(training, order=3), fit_language_models(training, order=3, max_weights=12_000)
+    whole, bounded = fit_language_models(training, order=3), fit_language_models(training, order=3, max_weights=2000)
     docs = documents(spark, [prose(99, 30, "zo"), *(written(99, 30, script) for script in range(11))])
     found = by_id(identify_language(docs, bounded))
     assert [row.lang_pred for row in found] == ["small", *(f"large{script}" for script in range(11))]
     assert not any(row.rejected for row in found)
     assert_same_predictions(found, by_id(identify_language(docs, whole)))
-    assert most_weights(bounded) <= 12_000 < sum(table.values.size for table in whole.shares)
+    assert most_weights(bounded) <= 2000 < weights(whole)
+
+
+def test_a_hundred_languages_are_scored_in_one_pass_by_the_textbook_formula(spark):
+    training = {f"{script:03}": written(script, 300, script) for script in range(100)}
+    fitted = fit_language_models(documents(spark, [*training.values()], lang=[*training]), order=3, max_weights=60_000)
+    texts, alphabet = [written(999, 8, script) for script in range(100)], len(set("".join(training.values()))) + 1
+    identified = identify_language(documents(spark, texts), fitted)
+    assert "Exchange" not in physical_plan(identified)
+    for (language, seen), row in zip(training.items(), by_id(identified), strict=True):
+        counts = Counter(trigrams(seen))
+        bits = np.mean([-math.log2(textbook_probability(counts, gram, alphabet)) for gram in trigrams(row.text)])
+        assert (row.lang_pred, row.cross_entropy) == (language, pytest.approx(bits))
 
 
 def test_known_languages_are_accepted_and_unknown_ones_rejected(spark, models):
