@@ -3,16 +3,18 @@
 1. TF-IDF weights and a latent basis are learned from all passages of the corpus (see ``latent``).
 2. Each passage of the corpus is compared with each of the benchmark in that basis. A rank-limited product is
    only part of the cosine, so it is divided by the part that the benchmark passage keeps of itself.
+3. That estimate is noisy, so all pairs that it retrieves get their exact cosine, in bulk, and most end there.
    Passages that share a verbatim run of words are looked up by its hash, and are candidates at any cosine.
-3. A candidate must hold enough of the benchmark passage's words in order: their longest common subsequence.
+4. A candidate must hold enough of the benchmark passage's words in order: their longest common subsequence.
    A looser paraphrase counts if the item's answer stands nearby, and a shorter excerpt if it is verbatim.
 
 The benchmark travels to the corpus in blocks of bounded size. With one block, the corpus is never shuffled.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -20,43 +22,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from alertctl.llm.columns import unused_name, valid_text
+from alertctl.llm.benchmark_items import item_blocks, own_words, run_keys, telling_words
+from alertctl.llm.columns import text_digest, unused_name, with_text_result
 from alertctl.llm.latent import (
     BLOCK_WORDS,
+    ExactCosines,
     Passages,
     TermMatrix,
     Vocabulary,
     inverse_frequencies,
     latent_basis,
+    passages_of,
     split_passages,
 )
 from alertctl.llm.tasks import annotated
-from alertctl.llm.words import MULTIPLIER, bounds_of, owners, places_in, split_words
+from alertctl.llm.words import Words, bounds_of, owners, places_in, split_words
 from alertctl.operators.columns import stacked
 from alertctl.scratch import materialize_as_table
 
+_log = logging.getLogger(__name__)
+
 # The words in common may be spread over this many times the benchmark passage's length.
 _STRETCH = 1.5
 
-_COSINES_AT_ONCE = 1 << 20
+_COSINES_AT_ONCE = 1 << 21
+_BLOCK_BYTES = 1 << 21
+_LEAST_RANK = 128
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a passage of the corpus leaks a passage of the benchmark.
 
-    It needs the cosine ``min_cosine``, less in proportion if the benchmark passage is short. It must then hold the
-    share ``min_overlap`` of that passage's words in order, and at least ``min_words`` of them or all. If the
-    item's answer stands within ``answer_reach`` words, the share ``with_answer`` of each demand suffices.
-    A run of ``verbatim_words`` in common is a leak by itself, whatever the cosine.
+    It needs the latent cosine ``min_cosine`` and the exact one ``min_exact_cosine``, both less in proportion if the
+    benchmark passage is short. It must then hold the share ``min_overlap`` of that passage's words in order, and at
+    least ``min_words`` of them or all. If the item's answer stands within ``answer_reach`` words, the share
+    ``with_answer`` of each demand suffices. A run of ``verbatim_words`` in common is a leak by itself, whatever the
+    cosine.
+
+    Such a run is an instruction, and no part of any item, if more than ``most_holders`` different items have it.
+    An item of fewer than ``min_words`` is only searched for if the sum of its words' inverse frequencies exceeds
+    that of an unseen word by ``min_surprise``.
     """
 
     min_cosine: float = 0.35
+    min_exact_cosine: float = 0.25
     min_overlap: float = 0.6
     min_words: int = 12
     verbatim_words: int = 13
     with_answer: float = 2 / 3
     answer_reach: int = 64
+    most_holders: int = 20
+    min_surprise: float = 10
 
 
 class Leak(NamedTuple):
@@ -106,15 +123,6 @@ def _densest_common(pattern: Sequence, words: Sequence, least: int) -> int:
     return best if best >= least else 0
 
 
-def _run_keys(words: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` hashed ``words`` from each place on, as far as so many follow."""
-    keys = np.zeros(max(0, len(words) - length + 1), np.uint64)
-    for first in range(length):
-        keys += words[first : first + len(keys)]
-        keys *= np.uint64(MULTIPLIER)
-    return keys
-
-
 def _spread(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For all numbers in the ranges from ``starts`` to before ``stops``: the index of the range, and the number."""
     bounds = bounds_of(np.maximum(stops - starts, 0))
@@ -128,13 +136,13 @@ class _VerbatimRuns:
     def __init__(self, sought: Passages, length: int) -> None:
         holders, places = _spread(sought.starts, sought.stops - length + 1)
         self._length = length
-        self._keys, runs = np.unique(_run_keys(sought.words.hashes, length)[places], return_inverse=True)
+        self._keys, runs = np.unique(run_keys(sought.words.hashes, length)[places], return_inverse=True)
         runs, self._holders = np.divmod(np.unique(runs * len(sought.starts) + holders), len(sought.starts))
         self._bounds = bounds_of(np.bincount(runs))
 
     def found_in(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of a run, in order: the last of ``passages`` that holds its first word, and the run."""
-        runs = places_in(self._keys, _run_keys(passages.words.hashes, self._length))
+        runs = places_in(self._keys, run_keys(passages.words.hashes, self._length))
         places = np.flatnonzero(runs < len(self._keys))
         ours = np.searchsorted(passages.starts, places, "right") - 1
         in_one_text = places + self._length <= passages.words.bounds[passages.texts[ours] + 1]
@@ -147,18 +155,23 @@ class _VerbatimRuns:
 
 
 class BenchmarkIndex:
-    """A block of benchmark items, placed in the latent space of a corpus."""
+    """A block of benchmark ``items``, whose ``words`` are placed in the latent space of a corpus.
+
+    Unless it is given, the ``rank`` of that space grows with the root of the number of passages.
+    """
 
     def __init__(
-        self, items: list[Row], docs: DataFrame, text: str, weights: np.ndarray, rank: int, verbatim_words: int
+        self, items: list[Row], words: Words, texts: DataFrame, weights: np.ndarray, rules: LeakRules, rank: int | None
     ) -> None:
         self._ids = [item.id for item in items]
-        self._answers = split_words([item.answer for item in items])
-        self._sought = split_passages([item.text for item in items])
-        self._verbatim = _VerbatimRuns(self._sought, verbatim_words)
+        self._answers = split_words([item.answer for item in items], unspaced=True)
+        self._sought = passages_of(words)
+        self._verbatim = _VerbatimRuns(self._sought, rules.verbatim_words)
         self._vocabulary = Vocabulary(self._sought, weights)
-        self._basis = latent_basis(docs, text, self._sought, self._vocabulary, rank)
-        placed = TermMatrix(self._sought, self._vocabulary).times(self._basis)
+        rank = rank or max(_LEAST_RANK, 2 * isqrt(len(self._sought.texts)))
+        self._basis = latent_basis(texts, "text", self._sought, self._vocabulary, rank)
+        rows = TermMatrix(self._sought, self._vocabulary)
+        self._exact, placed = ExactCosines(rows), rows.times(self._basis)
         self._directions = placed / np.maximum(np.square(placed).sum(axis=1, keepdims=True), 1e-12)
 
     def leaks(self, texts: Sequence[str], rules: LeakRules) -> list[list[Leak]]:
@@ -176,20 +189,25 @@ class BenchmarkIndex:
 
     def candidates(self, passages: Passages, rules: LeakRules) -> Iterator[tuple[int, int, float]]:
         """Each of ``passages`` with every benchmark passage that is near enough or shares a run, and their cosine."""
-        placed = TermMatrix(passages, self._vocabulary).times(self._basis)
+        rows = TermMatrix(passages, self._vocabulary)
+        placed, sparse = rows.times(self._basis), rows.sparse_rows()
         # Even a copy of a short passage is only a part of the full-length one that holds it.
         attainable = np.sqrt((self._sought.stops - self._sought.starts) / (2 * BLOCK_WORDS))
         leniency = np.where(np.diff(self._answers.bounds)[self._sought.texts] > 0, rules.with_answer, 1)
-        floors = (rules.min_cosine * attainable * leniency).astype(np.float32)
+        floors = (attainable * leniency).astype(np.float32)
         step = max(1, _COSINES_AT_ONCE // len(floors))
         quoting, runs = self._verbatim.found_in(passages)
         for first in range(0, len(placed), step):
-            cosines = placed[first : first + step] @ self._directions.T
-            chosen, here = cosines >= floors, slice(*np.searchsorted(quoting, [first, first + step]))
-            chosen[self._verbatim.pairs(quoting[here] - first, runs[here])] = True
-            near = np.flatnonzero(chosen)
-            ours, theirs = np.divmod(near, len(floors))
-            yield from zip((first + ours).tolist(), theirs.tolist(), cosines.take(near).tolist())
+            retrieved = placed[first : first + step] @ self._directions.T >= rules.min_cosine * floors
+            here = slice(*np.searchsorted(quoting, [first, first + step]))
+            quoted = np.ravel_multi_index(self._verbatim.pairs(quoting[here] - first, runs[here]), retrieved.shape)
+            retrieved.flat[quoted] = True
+            pairs = np.flatnonzero(retrieved)
+            ours, theirs = first + pairs // len(floors), pairs % len(floors)
+            cosines = self._exact.of(sparse, ours, theirs)
+            near = cosines >= rules.min_exact_cosine * floors[theirs]
+            near[np.searchsorted(pairs, quoted)] = True
+            yield from zip(ours[near].tolist(), theirs[near].tolist(), cosines[near].tolist())
 
     def _answer(self, item: int) -> list[int]:
         return self._answers.hashes[self._answers.bounds[item] : self._answers.bounds[item + 1]].tolist()
@@ -225,8 +243,8 @@ def find_leaks(
     rules: LeakRules = LeakRules(),
     text: str = "text",
     answer: str | None = None,
-    rank: int = 128,
-    block_bytes: int = 1 << 21,
+    rank: int | None = None,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``leaks``: the ``Leak`` of each benchmark item that a text gives away, in the order of their ids.
 
@@ -234,13 +252,13 @@ def find_leaks(
     the Spark driver and the tasks in blocks of about ``block_bytes``; each costs two passes over the corpus.
 
     Case and punctuation are ignored. Null, empty and wordless texts leak nothing, and such items cannot leak.
+    Nor can others that are too short to judge; their number is logged, and ``unjudged_items`` lists them.
+    In scripts that are written without spaces, every character counts as a word.
     An item may lack its id or answer, and a repeated item counts once. Long texts and items are searched whole,
     and one passage of an item is enough. Of equal evidence the first counts. Repeated documents stay, and no rows
     give no rows. A column called ``leaks`` is replaced, and all others are kept.
     """
-    weights = inverse_frequencies(docs, text)
-    blocks = _blocks(benchmark, answer, block_bytes)
-    indexes = (BenchmarkIndex(items, docs, text, weights, rank, rules.verbatim_words) for items in blocks)
+    indexes = benchmark_indexes(docs, benchmark, rules, text, answer, rank, block_bytes)
 
     def searched_for(index: BenchmarkIndex | None) -> DataFrame:
         def search(texts: pa.Array) -> list:
@@ -249,24 +267,44 @@ def find_leaks(
         return annotated(docs, text, _LEAKS, search)
 
     # No task may hold several blocks, so all but the first are searched on their own and leave only their finds.
-    searched, digest = searched_for(next(indexes, None)), F.sha2(valid_text(text), 256)
-    found = digest.alias("digest"), F.explode("leaks").alias("leak")
+    searched, found = searched_for(next(indexes, None)), (text_digest(text), F.explode("leaks").alias("leak"))
     if further := [materialize_as_table(searched_for(index).select(*found)) for index in indexes]:
-        key, more = unused_name(docs, "_digest"), unused_name(docs, "_more")
-        finds = materialize_as_table(stacked(further).groupBy("digest").agg(F.collect_set("leak")).toDF(key, more))
+        finds = materialize_as_table(stacked(further).groupBy("digest").agg(F.collect_set("leak").alias("result")))
+        more = unused_name(docs, "_more")
         together = F.coalesce(F.concat("leaks", more), "leaks")
-        searched = searched.join(finds, digest == F.col(key), "left").withColumn("leaks", together).drop(key, more)
+        searched = with_text_result(searched, text, finds, more, like=docs).withColumn("leaks", together).drop(more)
     return searched.withColumn("leaks", F.sort_array("leaks"))
 
 
-def _blocks(benchmark: DataFrame, answer: str | None, block_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items that have words, a block at a time."""
-    answers = valid_text(answer) if answer else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text"), answers).toDF("id", "text", "answer")
-    items = items.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
-    blocks = ceil(size / block_bytes)
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).distinct()
-        if rows := sorted(block.collect(), key=lambda item: (item.text, item.answer, item.id or 0)):
-            yield rows
+def benchmark_indexes(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    text: str = "text",
+    answer: str | None = None,
+    rank: int | None = None,
+    block_bytes: int = _BLOCK_BYTES,
+) -> Iterator[BenchmarkIndex]:
+    """The indexes that ``find_leaks`` searches with, one for each block of the benchmark."""
+    texts, weights = docs.select(F.col(text).alias("text")), inverse_frequencies(docs, text)
+    for items, words in _sought(benchmark, weights, rules, answer, block_bytes):
+        if unjudged := np.count_nonzero(np.diff(words.bounds) == 0):
+            _log.warning("%d of %d benchmark items are too short to be judged.", unjudged, len(items))
+        if len(words.hashes):
+            yield BenchmarkIndex(items, words, texts, weights, rules, rank)
+
+
+def unjudged_items(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), text: str = "text"
+) -> Iterator[int | None]:
+    """The ids of the items that ``find_leaks`` cannot search ``docs`` for, since any text might hold their words."""
+    for items, words in _sought(benchmark, inverse_frequencies(docs, text), rules, None, _BLOCK_BYTES):
+        yield from (item.id for item, length in zip(items, np.diff(words.bounds)) if not length)
+
+
+def _sought(
+    benchmark: DataFrame, weights: np.ndarray, rules: LeakRules, answer: str | None, block_bytes: int
+) -> Iterator[tuple[list[Row], Words]]:
+    for items in item_blocks(benchmark, answer, rules.verbatim_words, rules.most_holders, block_bytes):
+        words = own_words(items, rules.verbatim_words, rules.min_words)
+        yield items, telling_words(words, weights, rules.min_words, rules.min_surprise)

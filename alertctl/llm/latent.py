@@ -10,6 +10,7 @@ Yurtsever, Udell and Cevher, 2017). The sketch's size depends on the vocabulary
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ _NO_TERM = 1 << TERM_BITS
 
 _OVERSAMPLING = 16
 _ROWS_AT_ONCE = 256
+_DENSE_ROWS = 16
 
 
 class Passages(NamedTuple):
@@ -58,13 +60,22 @@ def _repeats(rows: np.ndarray) -> np.ndarray:
 
 def split_passages(texts: Sequence[str]) -> Passages:
     """The passages of ``texts``. A short text is one passage, and a text without words has none."""
-    words = split_words(texts)
+    return passages_of(split_words(texts, unspaced=True))
+
+
+def terms_of(words: np.ndarray) -> np.ndarray:
+    """The term of each hashed word."""
+    return words >> (64 - TERM_BITS)
+
+
+def passages_of(words: Words) -> Passages:
+    """``split_passages`` for texts that are already split into words."""
     lengths = np.diff(words.bounds)
     counts = np.where(lengths > 0, np.maximum(1, (lengths - 1) // BLOCK_WORDS), 0)
     block_bounds = bounds_of(counts + (counts > 0))
     cells = np.full(block_bounds[-1] * BLOCK_WORDS, _NO_TERM, np.int32)
     shifts = block_bounds[:-1] * BLOCK_WORDS - words.bounds[:-1]
-    cells[np.arange(len(words.hashes)) + np.repeat(shifts, lengths)] = words.hashes >> (64 - TERM_BITS)
+    cells[np.arange(len(words.hashes)) + np.repeat(shifts, lengths)] = terms_of(words.hashes)
     blocks = np.sort(cells.reshape(-1, BLOCK_WORDS), axis=1)
     blocks[_repeats(blocks)] = _NO_TERM
     bounds = bounds_of(counts)
@@ -101,6 +112,11 @@ class TermMatrix:
         self._cells = vocabulary.columns.take(passages.blocks)
         self._first_blocks = passages.first_blocks
 
+    def sparse_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each passage, the columns of its terms and their values. A term of both blocks is there twice."""
+        columns = np.hstack([self._cells[self._first_blocks], self._cells[self._first_blocks + 1]])
+        return columns, self.column_weights.take(columns) * self.scales
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a ``matrix`` that has a row for each column."""
         sums = _row_sums(matrix * self.column_weights, self._cells)
@@ -116,6 +132,28 @@ class TermMatrix:
         return sums * self.column_weights
 
 
+class ExactCosines:
+    """The true cosines between chosen passages and those ``sought``, at 32 lookups a pair."""
+
+    def __init__(self, sought: TermMatrix) -> None:
+        self._columns, self._values = sought.sparse_rows()
+        self._width = len(sought.column_weights)
+
+    def of(self, rows: tuple[np.ndarray, np.ndarray], ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """The cosine of each of ``ours``, ascending numbers of some ``sparse_rows``, with that of ``theirs``."""
+        cosines = np.empty(len(ours), np.float32)
+        distinct, firsts, line = np.unique(ours, return_index=True, return_inverse=True)
+        dense = np.zeros(min(len(distinct), _DENSE_ROWS) * self._width, np.float32)
+        for number, (start, stop) in enumerate(pairwise([*firsts[::_DENSE_ROWS], len(ours)])):
+            columns, values = (side[distinct[number * _DENSE_ROWS :][:_DENSE_ROWS]] for side in rows)
+            filled = columns + self._width * np.arange(len(columns))[:, None]
+            np.add.at(dense, filled, values)
+            asked = self._columns[theirs[start:stop]] + self._width * (line[start:stop, None] % _DENSE_ROWS)
+            cosines[start:stop] = np.einsum("ij,ij->i", dense.take(asked), self._values[theirs[start:stop]])
+            dense[filled] = 0
+        return cosines
+
+
 def _row_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each line of ``rows``, the sum of those rows of ``matrix``; a few lines at a time, to stay in cache."""
     sums = np.zeros((len(rows), matrix.shape[1]), np.float32)

@@ -13,6 +13,9 @@ LETTERS_AND_DIGITS = "LMN"
 MULTIPLIER = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+# Where the scripts written without spaces begin and end: Thai and Lao, Myanmar, Khmer, kana, and Han ideographs.
+_UNSPACED = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0x20000, 0x40000)
+
 
 class Words(NamedTuple):
     """The words of several texts. Those of text ``i`` are at ``bounds[i]:bounds[i + 1]``.
@@ -25,6 +28,10 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
 
+    def only(self, kept: np.ndarray) -> "Words":
+        """The same texts with only the words that are ``kept``."""
+        return Words(self.hashes[kept], self.starts[kept], self.ends[kept], bounds_of(kept)[self.bounds])
+
 
 def scrambled(keys: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit ``keys`` mapped one to one, so that every bit depends on all others."""
@@ -73,11 +80,18 @@ def run_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return scrambled(sums * powers[len(points) - starts] * np.uint64(pow(int(powers[-1]), -1, 1 << 64)))
 
 
-def split_words(texts: Sequence[str]) -> Words:
-    """The runs of letters and digits in ``texts``; case and whatever stands between them are ignored."""
+def split_words(texts: Sequence[str], unspaced: bool = False) -> Words:
+    """The runs of letters and digits in ``texts``; case and whatever stands between them are ignored.
+
+    With ``unspaced``, every character of a script that is written without spaces is a word of its own.
+    """
     points, text_bounds = code_points(texts)
     points = folded(points, LETTERS_AND_DIGITS)
     starts, ends = runs_of(points != 0)
+    if unspaced and points.max(initial=0) >= _UNSPACED[0]:
+        alone = np.flatnonzero(np.searchsorted(_UNSPACED, points, "right") % 2)
+        cuts = np.union1d(alone, alone + 1)
+        starts, ends = np.union1d(starts, cuts[points[cuts] != 0]), np.union1d(ends, cuts[points[cuts - 1] != 0])
     bounds = np.searchsorted(starts, text_bounds)
     origins = np.repeat(text_bounds[:-1], np.diff(bounds))
     return Words(run_hashes(points, starts), starts - origins, ends - origins, bounds)

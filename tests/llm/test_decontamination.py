@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from alertctl.llm.decontamination import common_subsequence, find_leaks
-from alertctl.llm.latent import TermMatrix, Vocabulary, inverse_frequencies, latent_basis, split_passages
+from alertctl.llm.decontamination import LeakRules, benchmark_indexes, common_subsequence, find_leaks, unjudged_items
+from alertctl.llm.latent import ExactCosines, TermMatrix, Vocabulary, inverse_frequencies, latent_basis, split_passages
 from alertctl.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose, stored, with_clashes
 
@@ -67,6 +67,11 @@ def test_weights_products_and_basis_equal_those_of_the_dense_matrix(spark):
     assert rows.times(right) == pytest.approx(matrix @ right, abs=1e-4)
     assert rows.transposed_times(left) == pytest.approx(matrix.T @ left, abs=1e-4)
 
+    cosines = matrix @ dense(sought, vocabulary).T
+    pairs = np.nonzero(np.random.default_rng(1).random(cosines.shape) < 0.4)
+    exact = ExactCosines(TermMatrix(sought, vocabulary)).of(rows.sparse_rows(), *pairs)
+    assert exact == pytest.approx(cosines[pairs], abs=1e-5)
+
     whole = np.vstack([part / np.linalg.norm(part) for part in (matrix, dense(sought, vocabulary))])
     basis = latent_basis(docs, "text", sought, vocabulary, rank=12)
     assert basis.T @ basis == pytest.approx(np.eye(12), abs=1e-5)
@@ -120,6 +125,55 @@ def test_paraphrases_need_their_order_and_loose_ones_the_answer(spark):
     assert evidence == {0: [(0.7, False)], 1: [(0.5, True)]}
 
 
+def overlaps_with_all(items: np.ndarray, words: list[str]) -> np.ndarray:
+    """For each row of 32 words, its longest common subsequence with ``words``, by the table method."""
+    row = np.zeros((len(items), 33), np.int8)
+    for word in map(hash, words):
+        row[:, 1:] = np.maximum.accumulate(np.maximum(row[:, 1:], row[:, :-1] + (items == word)), axis=1)
+    return row[:, -1]
+
+
+def test_ten_thousand_items_leave_few_candidates_and_lose_few_paraphrases(spark):
+    items, draw = [prose(50_000 + item_id, 32).split() for item_id in range(10_000)], random.Random(3)
+    texts = []
+    for seed, words in enumerate(items[:60]):
+        replaced = dict(zip(draw.sample(range(32), 8 + seed % 5), prose(seed, 32).split()))
+        paraphrase = [replaced.get(place, word) for place, word in enumerate(words)]
+        texts.append(" ".join([prose(seed + 100, seed % 16), *paraphrase, prose(seed + 200, 16 - seed % 16)]))
+    benchmark = spark.createDataFrame([(n, " ".join(words), None) for n, words in enumerate(items)], ITEMS)
+    [index] = benchmark_indexes(documents(spark, [*texts, *BACKGROUND]), benchmark)
+
+    clean = split_passages(BACKGROUND)
+    assert len(list(index.candidates(clean, LeakRules()))) < len(clean.texts)
+    hashed = np.array([list(map(hash, words)) for words in items])
+    leaking = np.array([overlaps_with_all(hashed, text.split()) for text in texts]) >= 0.6 * 32
+    found = {(n, leak.item_id) for n, leaks in enumerate(index.leaks(texts, LeakRules())) for leak in leaks}
+    assert found <= set(zip(*np.nonzero(leaking))) and len(found) >= 0.9 * leaking.sum() >= 0.9 * len(texts)
+
+
+def test_a_copy_is_found_in_a_script_without_spaces(spark):
+    item = "一个农场里有鸡和兔共三十五只问各有多少只"
+    docs = documents(spark, [f"老师今天出了一道题{item}大家都算不出来", "老师今天带大家去农场里看鸡和兔", *BACKGROUND])
+    assert leaked_items(find_leaks(docs, spark.createDataFrame([(1, item, None)], ITEMS))) == {0: [1]}
+
+
+def test_items_too_short_to_judge_flag_nothing_and_are_reported(spark, caplog):
+    docs = documents(spark, ["It is true that we left early", "True", *BACKGROUND])
+    benchmark = spark.createDataFrame([(1, "True", None), (2, "ka ri mo", None), (3, prose(1, 20), None)], ITEMS)
+    assert leaked_items(find_leaks(docs, benchmark)) == {}
+    assert "2 of 3 benchmark items" in caplog.text and sorted(unjudged_items(docs, benchmark)) == [1, 2]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 21, 200_000])
+def test_an_instruction_that_many_items_share_is_no_leak_but_each_item_still_is(spark, block_bytes):
+    instruction = prose(0, 40, "zo")
+    questions = [f"{prose(item_id, 2 + item_id % 20)} number{item_id}" for item_id in range(1000)]
+    benchmark = spark.createDataFrame([(n, f"{instruction} {own}", None) for n, own in enumerate(questions)], ITEMS)
+    cases = [instruction, f"{instruction} {questions[20]}", questions[20], questions[19]]
+    found = find_leaks(documents(spark, [*map(planted, cases), *BACKGROUND]), benchmark, block_bytes=block_bytes)
+    assert leaked_items(found) == {1: [20], 3: [19]}
+
+
 def test_the_corpus_search_agrees_with_a_plain_search(spark, small_data):
     def runs(text, size):
         words = re.findall(r"[^\W_]+", text.lower())
