@@ -2,22 +2,28 @@
 
 Every stage takes the session, the documents so far and the folder of corpus tables. The filters return the kept
 rows with all their columns unchanged, whatever those are called. Null, empty and letterless texts go in the first
-stage and repeated rows in the third. Long texts count whole, and no rows give no rows.
+stage and repeated rows in the third. Long texts count whole, and no rows give no rows. A tie between languages or
+benchmark items changes no decision, and of near duplicates the one with the smallest id stays. A stage that has no
+labels to learn from, or no items to search for, keeps what it cannot judge.
 """
 
 import argparse
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl import build_session
+from alertctl.llm.columns import valid_text
 from alertctl.llm.decontamination import find_leaks
 from alertctl.llm.language import fit_language_models, identify_language
 from alertctl.llm.queries import graded_by_labels, piece_encodings, read_corpus_table
 from alertctl.llm.simhash import drop_near_duplicates
 from alertctl.scratch import materialize_as_table
 
+_log = logging.getLogger(__name__)
+
 
 def _beside_original(docs: DataFrame) -> DataFrame:
     """The id and text next to the whole ``original`` row, which the columns that an operator adds cannot touch."""
@@ -26,8 +32,11 @@ def _beside_original(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fit none of the languages learned from the labelled ones."""
-    identified = identify_language(_beside_original(docs), fit_language_models(docs))
-    return identified.where(~F.col("rejected")).select("original.*")
+    models = fit_language_models(docs)
+    if not models.languages:
+        _log.warning("No document has a language to learn from, so all that have a letter are kept.")
+        return docs.where(valid_text("text").rlike(r"\p{L}"))
+    return identify_language(_beside_original(docs), models).where(~F.col("rejected")).select("original.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from alertctl.scratch import materialize_as_table
 from tests.llm.corpus import prose, with_clashes
 
 CLEAN = {doc_id: prose(doc_id, 400, "zo" if doc_id % 3 else "ka") for doc_id in range(120)}
+CLEAN[120] = prose(120, 150_000)
 ITEM = prose(999, 30)
 
 # Made-up documents that one stage each must drop.
@@ -53,3 +54,10 @@ def test_the_whole_run_keeps_most_of_the_corpus_and_no_copies(spark, tiny_data):
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_without_any_labels_readable_texts_are_kept_with_a_warning(spark, tmp_path, caplog):
+    rows = [(doc_id, text, None) for doc_id, text in ({0: CLEAN[0], 1: CLEAN[1]} | UNREADABLE).items()]
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [], []))
+    assert sorted(row.doc_id for row in encoded.collect()) == [0, 1, 203]
+    assert "No document has a language" in caplog.text
