@@ -1,11 +1,16 @@
+import math
 import random
+import re
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from alertctl.llm.quality import fit_quality_model, grade_documents, ordinal_loss
+from alertctl.llm.quality import FEATURE_BITS, QualityModel, fit_quality_model, grade_documents, ordinal_loss
 from alertctl.llm.queries import document_grades, graded_by_labels, read_corpus_table
+from alertctl.llm.words import MULTIPLIER
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 RATINGS = "doc_id bigint, grade double"
@@ -17,6 +22,42 @@ def spoiled(seed, grade):
     return " ".join("BUY!!" if draw.random() < (5 - grade) / 5 else word for word in prose(seed, 200).split())
 
 
+def bucket(key: int) -> int:
+    """The top bits of the SplitMix64 finaliser."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        key %= 1 << 64
+        key = (key ^ key >> shift) * factor
+    return key >> 64 - FEATURE_BITS
+
+
+def plain_features(text: str) -> list[tuple[int, float]]:
+    """The bucket and value of each distinct word, stem and token shape, one character at a time."""
+
+    def kind(character: str) -> int:
+        return ord("0" if character.isdigit() else "aA"[character.isupper()] if character.isalpha() else character)
+
+    def stem(word: str) -> int:
+        return reduce(lambda key, letter: key * MULTIPLIER + ord(letter), word[:4].ljust(4, "\0"), 1)
+
+    words, tokens = re.findall(r"[^\W_]+", text.lower()), text.split()
+    groups = (
+        [sum(ord(letter) * MULTIPLIER**place for place, letter in enumerate(word, 1)) for word in words],
+        list(map(stem, words)),
+        [(token == last) << 42 | kind(token[0]) << 21 | kind(token[-1]) for last, token in zip(["", *tokens], tokens)],
+    )
+    return [(key, math.sqrt(count / len(keys))) for keys in groups for key, count in Counter(map(bucket, keys)).items()]
+
+
+def test_grades_equal_those_of_a_plain_version(spark):
+    texts = [*(spoiled(seed, 1 + seed % 5) for seed in range(20)), "Zö GRÄ, 12.5% a_b a_b (日本語)", "?!", "x"]
+    weights = np.random.default_rng(0).normal(size=1 << FEATURE_BITS)
+    model = QualityModel(np.array([1.0, 2.0, 5.0]), np.array([-0.5, 1.0]), weights)
+    for row in grade_documents(documents(spark, texts), model, min_grade=2).collect():
+        score = sum(weights[key] * value for key, value in plain_features(row.text))
+        second, third = (1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds)
+        assert row[2:] == pytest.approx((1 + second + 3 * third, second, second >= 0.5), abs=1e-5)
+
+
 def test_the_loss_and_its_gradients_match_the_definition():
     draw = np.random.default_rng(0)
     point, level = np.concatenate([draw.normal(size=12), [-1.0, 0.2, 1.5]]), np.arange(12) % 4
