@@ -44,6 +44,7 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup related replies reply share sharing sidebar
     signup social subscribe toolbar topbar""".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Words after which a class name describes the page, not the element, as in ``has-sidebar`` or ``tag-cookies``.
 _QUALIFIERS = frozenset("and category has no tag with without".split())
 
@@ -57,13 +58,14 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Role(IntFlag):
-    """What the markup says about a node."""
+    """What the markup says about a node. A ``DEPENDENT`` one, such as a subheading, shares its parent's fate."""
 
     BOX = auto()
     ARTICLE = auto()
     TITLE = auto()
     DEPENDENT = auto()
     FURNITURE = auto()
+    CONTENT = auto()
 
 
 @dataclass(slots=True)
@@ -71,7 +73,8 @@ class Node:
     """One box, or all like text elements of one parent.
 
     ``label`` names its kind and ``place`` counts the like boxes before it. ``style`` is the sequence of its children's
-    labels. ``chars`` counts its own text, and ``link_chars`` the part of that within links.
+    labels. ``chars`` counts its own text, and ``link_chars`` the part of that within links. It is ``marked`` as
+    furniture by its tag or role, and only ``suspected`` of that by its names.
     """
 
     parent: int
@@ -81,6 +84,7 @@ class Node:
     marked: bool = False
     suspected: bool = False
     is_article: bool = False
+    is_content: bool = False
     chars: int = 0
     link_chars: int = 0
     style: list[str] = field(default_factory=list)
@@ -210,6 +214,7 @@ class _Reader(HTMLParser):
         node = Node(parent, tag, label, self._boxes[parent, label], suspected=named or heads_site or tag == "form")
         node.marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
         node.is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
+        node.is_content = tag in _BOXES and _names_any(f"{tag} {role} {names}", _CONTENT_WORDS)
         if tag in _BOXES or tag == "tr":
             self._boxes[parent, label] += 1
         else:
@@ -242,8 +247,15 @@ def _roles(nodes: list[Node]) -> list[int]:
         wraps = substantial and 2 * prose[index] > prose[0]
         declared = (node.marked or node.suspected and not wraps) and not holds_main[index]
         furniture.append(declared or furniture[node.parent])
-        facts = (node.tag in _BOXES, node.is_article, node.tag == "h1", node.tag in _DEPENDENT, furniture[index])
-        roles.append(sum(1 << bit for bit, fact in enumerate(facts) if fact))
+        facts = {
+            Role.BOX: node.tag in _BOXES,
+            Role.ARTICLE: node.is_article,
+            Role.TITLE: node.tag == "h1",
+            Role.DEPENDENT: node.tag in _DEPENDENT,
+            Role.FURNITURE: furniture[index],
+            Role.CONTENT: node.is_content,
+        }
+        roles.append(sum(role for role, holds in facts.items() if holds))
     return roles
 
 

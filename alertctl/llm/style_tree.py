@@ -10,7 +10,7 @@ rows, and their statistics are sums. What a site repeats is its template, and wh
 
 Each page then loses its branches of low importance. Adverts and comments vary as much as articles do, so two
 things lower a branch's importance besides: markup that declares it furniture makes it zero, and a box that stands
-beside the most informative box, not within it, counts in proportion to its own information.
+beside the most informative box, not within it, counts by how much information it has itself.
 """
 
 import re
@@ -23,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from alertctl.llm.columns import valid_text
 from alertctl.llm.markup import Role, outline
+from alertctl.llm.page_tree import PageTree
 from alertctl.llm.tasks import annotated
 from alertctl.operators.ranking import without_copies
 from alertctl.operators.skew import lookup_join
@@ -30,9 +31,6 @@ from alertctl.scratch import materialize_as_table
 
 THRESHOLD = 0.3
 
-# How much of a node's importance comes from below it, for each of its styles.
-_ATTENUATION = 0.9
-
 # Like boxes of these kinds are parts of one text; others only if they share a class or hold nothing but text.
 _SERIAL_TAGS = ("section",)
 
@@ -128,83 +126,6 @@ def _node_statistics(parsed: DataFrame) -> DataFrame:
     )
 
 
-class PageTree:
-    """The part of a site style tree that a page maps onto: ``_NODE`` fields and statistics, parents first."""
-
-    def __init__(self, nodes: list[dict]) -> None:
-        self._nodes = nodes
-        self._parents = [node["parent"] for node in nodes]
-        self._roles = [Role(node["role"]) for node in nodes]
-        self._upwards = range(len(nodes) - 1, -1, -1)
-
-    def composite_importance(self) -> list[float]:
-        """Each node's importance from 0 to 1. Its text and its children weigh by their mean number of characters."""
-        chars = [node["chars"] for node in self._nodes]
-        weighted, unlinked = ([node["chars"] * node[name] for node in self._nodes] for name in ("content", "unlinked"))
-        importance = [0.0] * len(chars)
-        for index in self._upwards:
-            node, parent = self._nodes[index], self._parents[index]
-            if chars[index]:
-                below, share = weighted[index] / chars[index], _ATTENUATION ** (node["styles"] - 1)
-                # Many styles are a sign of content, except in a list of links. Few are no sign against it.
-                presentation = max(below, node["presentation"] * unlinked[index] / chars[index])
-                importance[index] = share * below + (1 - share) * presentation
-            if parent >= 0:
-                chars[parent] += chars[index]
-                unlinked[parent] += unlinked[index]
-                weighted[parent] += chars[index] * importance[index]
-        return importance
-
-    def kept(self, threshold: float) -> list[bool]:
-        """For each node, whether its own text is main text."""
-        importance, (core, peaks) = self.composite_importance(), self._information()
-        trunk = self._ancestry(core)
-        articles = [index for index in trunk if Role.ARTICLE in self._roles[index]]
-        titles = [index for index, role in enumerate(self._roles) if Role.TITLE in role]
-        # A declared article stays even on a site that has nothing but near copies of it.
-        least = threshold * (importance[core] if articles else 1)
-        spine = trunk | self._ancestry(*(title for title in titles if importance[title] >= least))
-        families = {self._nodes[index]["family"] for index in trunk}
-        reached, within, kept = [], [], []
-        for index, (node, parent, role) in enumerate(zip(self._nodes, self._parents, self._roles)):
-            within.append(index == core or index in articles or parent >= 0 and within[parent])
-            follows = Role.DEPENDENT in role and within[parent]
-            beside = parent in spine and not within[parent] and node["family"] not in families
-            weight = peaks[index] / peaks[core] if beside and peaks[index] and peaks[core] else 1
-            reached.append(index in spine or reached[parent] and (follows or importance[index] * weight >= least))
-            kept.append(reached[index] and (follows or 0 < node["content"] >= least))
-        return kept
-
-    def _information(self) -> tuple[int, list[float]]:
-        """The box with the most important characters a page, and for each branch the most that any box in it has.
-
-        A box counts its own text and its running text, but not other boxes, so many short comments stay small.
-        """
-        own = [node["chars"] * node["content"] for node in self._nodes]
-        peaks, in_article = [0.0] * len(own), []
-        for index in self._upwards:
-            parent = self._parents[index]
-            if Role.BOX in self._roles[index]:
-                peaks[index] = max(peaks[index], own[index])
-            else:
-                own[parent] += own[index]
-            if parent >= 0:
-                peaks[parent] = max(peaks[parent], peaks[index])
-        titled = self._ancestry(*(index for index, role in enumerate(self._roles) if Role.TITLE in role))
-        for index, (parent, role) in enumerate(zip(self._parents, self._roles)):
-            in_article.append(Role.ARTICLE in role and index in titled or parent >= 0 and in_article[parent])
-        boxes = (index for index, role in enumerate(self._roles) if Role.BOX in role)
-        return max(boxes, key=lambda index: (in_article[index], own[index])), peaks
-
-    def _ancestry(self, *starts: int) -> set[int]:
-        found = set()
-        for index in starts:
-            while index >= 0 and index not in found:
-                found.add(index)
-                index = self._parents[index]
-        return found
-
-
 def page_trees(parsed: DataFrame) -> DataFrame:
     """Each distinct ``layout`` with the ``tree`` of its nodes and their statistics. A page bounds its size."""
     layouts = without_copies(parsed.select("layout", "site", "nodes"), ["layout"])

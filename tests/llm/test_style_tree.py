@@ -27,6 +27,8 @@ DECLARED = {
         <div class="content-sidebar-wrap"><div class="post-{n} tag-cookies"><h1>{title}</h1>{body}
         <div class="ad-slot">{advert}</div></div><div class="sidebar">{advert}</div></div>
         <ol class="comment-list"><li>{comment}<li>{comment}</ol><div class="cookie_bar">{notice}</div>""",
+    "title and lead": """{advert}<div><h1>The Site</h1></div><p>{advert}<div><h1>{title}</h1><div>{lead}</div>
+        <div class="entry">{rest}</div></div><div><p>{comment}<p>{comment}<p>{advert}</div><p class="x">{notice}""",
     "wrapping form": """<form><div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{advert}</div></form>""",
 }
 
@@ -50,6 +52,8 @@ def made_up_page(layout: str, n: int) -> tuple[str, str]:
         n=n,
         title=title,
         body="".join(f"<p>{line}</p>" for line in lines),
+        lead=lines[0],
+        rest="".join(f"<p>{line}</p>" for line in lines[1:]),
         lines="<br><br>".join(lines),
         sections="".join(f"<section><p>{line}</section>" for line in lines),
         menu="<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(n, 3 + n, "zo").split()) + "</ul>",
