@@ -3,9 +3,11 @@ import os
 import pytest
 
 from alertctl import build_session
+from alertctl.catalog import reports
 from alertctl.operators.skew import HOT_ROWS_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.examples import in_order
 from tests.sessions import session_with
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -75,3 +77,14 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """The rows of a report on the given tables, as tuples in a fixed order."""
+
+    def rows(name, *arguments, **tables):
+        found = reports()[name](spark, write_tables(tmp_path / name, **tables), *arguments).toArrow().to_pylist()
+        return in_order(tuple(row.values()) for row in found)
+
+    return rows
