@@ -42,7 +42,7 @@ def with_preceding(
     key like any other. Rows that tie in ``order`` cannot be cut apart, so it should end in an id.
     """
     totals, latest = totals or {}, latest or {}
-    stored = materialize_as_table(rows).withColumn("_key", F.xxhash64(F.lit(0), *keys))
+    stored = materialize_as_table(rows.withColumn("_key", F.xxhash64(F.lit(0), *keys)))
     found = cut_points(stored, "_key", order)
     # Both branches below must see the very same cuts, so these are computed once and fetched.
     fetched = found.toArrow()

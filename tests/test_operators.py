@@ -85,8 +85,8 @@ def test_the_whole_timeline_is_read_once_and_the_sketch_reads_only_its_keys(spar
     sketches, rows = [], frame(spark, skewed_rows(900, seed=1)).withColumn("wide", F.lit("payload"))
     monkeypatch.setattr("alertctl.operators.preceding.cut_points", recording_cuts)
     numbered = with_preceding(rows, ["key"], ["tick", "id"], totals={"before": F.lit(1)})
-    assert list(map(scanned, sketches)) == [[["key", "tick", "id"]]]
-    assert scanned(numbered) == [["key", "tick", "id"], ["key", "tick", "id", "wide"]]
+    assert list(map(scanned, sketches)) == [[["tick", "id", "_key"]]]
+    assert scanned(numbered) == [["key", "tick", "id", "_key"], ["key", "tick", "id", "wide", "_key"]]
 
 
 @pytest.mark.parametrize(("tasks", "step"), [(1, 1), (1, 50), (4, 20)])
