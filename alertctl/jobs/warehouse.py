@@ -31,7 +31,7 @@ def prepare_stores(
     If the source was corrected, ``days.first`` is the earliest day that changed.
     """
     LandedWarehouse(spark, run.warehouse_dir).land(data_dir, days, buckets)
-    landed = balance_source(spark, data_dir, run.warehouse_dir)
+    landed = balance_source(spark, data_dir, run)
     CarriedBalances(spark, run.carried_dir).roll_forward(landed, run.first_snapshot - timedelta(1), days.first)
 
 
@@ -109,6 +109,6 @@ def balance_carry_forward(
 ) -> DataFrame:
     """Roll every account's last balance through the last four weeks, and return all stored weeks."""
     carried = CarriedBalances(spark, with_stores(run, output_dir or new_folder(spark)).carried_dir)
-    source = balance_source(spark, data_dir, run.warehouse_dir)
+    source = balance_source(spark, data_dir, run)
     carried.roll_forward(source, run.week_end, since=run.weeks_earlier(weeks - 1).week_end)
     return carried.history()

@@ -24,10 +24,10 @@ _ROLE = ("reltn_typ", "prmry_clnt_ind", "clnt_typ")
 _DayJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
-def balance_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> BalanceSource:
-    """The balances of the landed warehouse, if there is one, and else of the input folder."""
-    if warehouse_dir:
-        return lambda days: LandedWarehouse(spark, warehouse_dir).snapshots(days).balances
+def balance_source(spark: SparkSession, data_dir: str, run: ControlRun) -> BalanceSource:
+    """The balances of the run's landed warehouse, if it has one, and else of the input folder."""
+    if run.warehouse_dir:
+        return lambda days: LandedWarehouse(spark, run.warehouse_dir).snapshots(days).balances
     return lambda days: read_table(spark, data_dir, "balance_daily", days)
 
 
@@ -36,7 +36,7 @@ def read_snapshots(spark: SparkSession, data_dir: str, run: ControlRun) -> Snaps
 
     They come from the run's landed warehouse and carried balances as far as it names them.
     """
-    days, source = run.snapshot_days, balance_source(spark, data_dir, run.warehouse_dir)
+    days, source = run.snapshot_days, balance_source(spark, data_dir, run)
     if run.warehouse_dir:
         snapshots = LandedWarehouse(spark, run.warehouse_dir).snapshots(days)
     else:

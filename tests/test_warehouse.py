@@ -18,7 +18,7 @@ from alertctl.plans.warehouse.population import account_population, balance_sour
 from alertctl.sinks.carried import CarriedBalances
 from alertctl.sinks.warehouse import LandedWarehouse
 from alertctl.sources.snapshots import account_bucket
-from alertctl.sources.tables import SNAPSHOT_TABLES, table_path
+from alertctl.sources.tables import SNAPSHOT_TABLES, read_table, table_path
 from tests.builders import AR_ID, DAY, balance, damage, write_tables
 from tests.comparison import assert_same, run_sql
 from tests.plans import explained, largest_task_share, operators
@@ -166,11 +166,11 @@ def test_rolls_and_runs_read_only_their_own_days_and_keep_a_silent_account(spark
     balances += [balance(MONDAYS[0], 1, "busy"), *[balance(MONDAYS[1], 2, "busy")] * 2, balance(DAY, 3, "busy")]
     flat = warehouse_of(tmp_path / "flat", (AR_ID, DAY), ("null", DAY), ("busy", DAY), balance_daily=balances)
     data_dir = str(shutil.copytree(flat, tmp_path / "lake", ignore=shutil.ignore_patterns("balance*")))
-    balance_source(spark, flat)(ALL_DAYS).write.partitionBy("snap_dt").parquet(table_path(data_dir, "balance_daily"))
+    read_table(spark, flat, "balance_daily").write.partitionBy("snap_dt").parquet(table_path(data_dir, "balance_daily"))
     run = replace(DEFAULT_RUN, carried_dir=str(tmp_path / "carried"))
     carried = CarriedBalances(spark, run.carried_dir)
     for monday in MONDAYS[:2]:
-        carried.roll(balance_source(spark, data_dir), monday)
+        carried.roll(balance_source(spark, data_dir, DEFAULT_RUN), monday)
         assert damage(file for file in tmp_path.glob("lake/*/*/*.parquet") if file.parent.name <= f"snap_dt={monday}")
     assert damage(tmp_path.glob(f"carried/week_ending={MONDAYS[0]}/*/*.parquet"))
     rows = account_population(spark, data_dir, run)
@@ -180,7 +180,8 @@ def test_rolls_and_runs_read_only_their_own_days_and_keep_a_silent_account(spark
 
 def test_rolling_forward_fills_gaps_and_carries_a_correction_into_every_later_week(spark, tmp_path):
     def source_with(amount):
-        return balance_source(spark, write_tables(tmp_path / str(amount), balance_daily=[balance(MONDAYS[1], amount)]))
+        data_dir = write_tables(tmp_path / str(amount), balance_daily=[balance(MONDAYS[1], amount)])
+        return balance_source(spark, data_dir, DEFAULT_RUN)
 
     def stored() -> dict:
         return dict(carried.history().select("week_ending", "last_bal").collect())
@@ -198,6 +199,6 @@ def test_rolling_forward_fills_gaps_and_carries_a_correction_into_every_later_we
 @pytest.mark.parametrize("rolled", [[], MONDAYS[:1], MONDAYS[2:]])
 def test_a_run_is_right_even_if_its_own_week_was_never_rolled(spark, awkward_data, tmp_path, rolled):
     for monday in rolled:
-        CarriedBalances(spark, str(tmp_path)).roll(balance_source(spark, awkward_data), monday)
+        CarriedBalances(spark, str(tmp_path)).roll(balance_source(spark, awkward_data, DEFAULT_RUN), monday)
     rows = account_population(spark, awkward_data, replace(DEFAULT_RUN, carried_dir=str(tmp_path)))
     assert_same(rows, run_sql(sql_for("account_population"), awkward_data))
