@@ -18,7 +18,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _RUNNING = frozenset("address blockquote dd dl dt figcaption figure hgroup legend li ol p pre summary ul".split())
 _BLOCKS = _BOXES | _HEADINGS | _TABLE_PARTS | _RUNNING
-_DEPENDENT = _HEADINGS - {"h1"} | _TABLE_PARTS | {"dt"}
+_SUBHEADINGS = _HEADINGS - {"h1"}
+_DEPENDENT = _SUBHEADINGS | _TABLE_PARTS | {"dt"}
 _BREAKS = frozenset("br hr".split())
 _IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _RAW_TEXT = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
@@ -48,9 +49,18 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Words after which a class name describes the page, not the element, as in ``has-sidebar`` or ``tag-cookies``.
 _QUALIFIERS = frozenset("and category has no tag with without".split())
 
+# The headings under which readers' comments stand, in English, French, German and Spanish.
+_THREAD_HEADING = re.compile(
+    r"[\W\d]*(?:(?:no|reader|readers'?|user|leave a) )?(?:comments?|commentaires?|kommentare?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
+
 # A form with this much text wraps the page, as some frameworks have it.
 _WRAPPING_FORM_CHARS = 500
 
+# Once an article has this much text, a further article within it is a comment on it.
+_BEGUN_ARTICLE_CHARS = 200
+
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL = re.compile(r"[-_]\d+|\d{4,}")
 _DIGITS = re.compile(r"\d+")
@@ -74,7 +84,7 @@ class Node:
 
     ``label`` names its kind and ``place`` counts the like boxes before it. ``style`` is the sequence of its children's
     labels. ``chars`` counts its own text, and ``link_chars`` the part of that within links. It is ``marked`` as
-    furniture by its tag or role, and only ``suspected`` of that by its names.
+    furniture by its tag or role, and only ``suspected`` of that by its names, its heading or its place.
     """
 
     parent: int
@@ -128,6 +138,7 @@ class _Open(NamedTuple):
     node: int
     linked: bool
     unread: bool
+    chars_before: int
 
 
 class _Reader(HTMLParser):
@@ -139,12 +150,12 @@ class _Reader(HTMLParser):
         super().__init__()
         self.nodes = [Node(-1, "body", "body")]
         self.blocks: list[tuple[int, str]] = []
-        self._open = [_Open("body", 0, False, False)]
+        self._open = [_Open("body", 0, False, False, 0)]
         self._depths: dict[str, list[int]] = {}
         self._merged: dict[tuple[int, str], int] = {}
         self._boxes: Counter[tuple[int, str]] = Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS and not self._open[-1].unread:
@@ -156,7 +167,7 @@ class _Reader(HTMLParser):
         if tag in _BLOCKS:
             self._close(*_PARAGRAPH_END)
         attributes = {name: value or "" for name, value in attrs}
-        _, node, linked, unread = self._open[-1]
+        _, node, linked, unread, _ = self._open[-1]
         unread = unread or tag in _UNREAD or bool(attributes) and _is_hidden(attributes)
         if tag not in _BLOCKS:
             linked = linked or tag == "a" and "href" in attributes
@@ -165,7 +176,7 @@ class _Reader(HTMLParser):
             self._end_block()
             node = self._child(node, tag, attributes)
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Open(tag, node, linked, unread))
+        self._open.append(_Open(tag, node, linked, unread, self._chars))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -176,7 +187,7 @@ class _Reader(HTMLParser):
                 self._close((tag,), ())
 
     def handle_data(self, data: str) -> None:
-        _, _, linked, unread = self._open[-1]
+        _, _, linked, unread, _ = self._open[-1]
         if not unread:
             self._pieces.append(data)
             self._link_chars += len(data) if linked else 0
@@ -212,6 +223,8 @@ class _Reader(HTMLParser):
         named = _names_any(names, _FURNITURE_WORDS) or tag == "section" and attributes.get("id") in _FURNITURE_WORDS
         heads_site = (tag == "header" or "header" in names.split()) and not self._depth(("article", "main", "section"))
         node = Node(parent, tag, label, self._boxes[parent, label], suspected=named or heads_site or tag == "form")
+        if tag == "article" and (outer := self._depth(("article",))):
+            node.suspected |= self._chars - self._open[outer].chars_before >= _BEGUN_ARTICLE_CHARS
         node.marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
         node.is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
         node.is_content = tag in _BOXES and _names_any(f"{tag} {role} {names}", _CONTENT_WORDS)
@@ -229,6 +242,10 @@ class _Reader(HTMLParser):
             node.chars += len(text)
             node.link_chars += 0 if node.tag == "h1" else min(self._link_chars, len(text))
             self.blocks.append((index, text))
+            self._chars += len(text)
+            if node.tag in _SUBHEADINGS and _THREAD_HEADING.fullmatch(text):
+                box = self.nodes[node.parent]
+                box.suspected |= len(box.style) == 1 and not box.chars
         self._pieces, self._link_chars = [], 0
 
 

@@ -36,12 +36,24 @@ class PageTree:
                 weighted[parent] += chars[index] * importance[index]
         return importance
 
+    def standing(self) -> list[list[int]]:
+        """For each node, the standing blocks that go even if its other text stays.
+
+        Subheadings and table cells may recur. So may most of a declared article, whose pages are then near copies.
+        """
+        in_article = self._below(self._having(Role.ARTICLE))
+        return [
+            [] if Role.DEPENDENT in role or inside and node["standing_share"] > 1 / 2 else node["standing"] or []
+            for node, role, inside in zip(self._nodes, self._roles, in_article)
+        ]
+
     def kept(self, threshold: float) -> list[bool]:
         """For each node, whether its own text is main text.
 
         The most informative box is the core. The paths from the root to it and to its title are the spine, which is
         never cut. A branch off the spine goes if its importance is too low. Beside the article, that is first scaled
-        by the square of the branch's information relative to the core's.
+        by the square of the branch's information relative to the core's. The core's own text is judged without the
+        ``standing`` blocks among it.
         """
         importance, (core, own, peaks) = self.composite_importance(), self._information()
         trunk = self._ancestry(core)
@@ -58,14 +70,16 @@ class PageTree:
         def share(information: float) -> float:
             return min(information / peaks[core], 1) ** 2 if information and peaks[core] else 1
 
-        reached, kept = [], []
+        reached, kept, standing = [], [], self.standing()
         for index, (node, parent, role) in enumerate(zip(self._nodes, self._parents, self._roles)):
             follows, weight = Role.DEPENDENT in role and within[parent], 1
             if parent in spine and not (within[parent] or index in lead or node["family"] in families):
                 weight = share(peaks[index] if framed[parent] else max(peaks[index], own[index]))
-            reached.append(index in spine or reached[parent] and (follows or importance[index] * weight >= least))
+            of_core = index == core or parent == core and Role.BOX not in role
+            needed = least * (1 - node["standing_share"]) if of_core and standing[index] else least
+            reached.append(index in spine or reached[parent] and (follows or importance[index] * weight >= needed))
             weight = share(node["chars"] * node["content"]) if index in spine and not framed[index] else 1
-            kept.append(reached[index] and (follows or 0 < node["content"] * max(weight, within[index]) >= least))
+            kept.append(reached[index] and (follows or 0 < node["content"] * max(weight, within[index]) >= needed))
         return kept
 
     def _information(self) -> tuple[int, list[float], list[float]]:

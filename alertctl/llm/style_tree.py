@@ -11,14 +11,19 @@ rows, and their statistics are sums. What a site repeats is its template, and wh
 Each page then loses its branches of low importance. Adverts and comments vary as much as articles do, so two
 things lower a branch's importance besides: markup that declares it furniture makes it zero, and a box that stands
 beside the most informative box, not within it, counts by how much information it has itself.
+
+Like paragraphs are one node, so a notice can hide among those of an article. A *standing* block is one that nearly
+all of a node's pages have; it is a content node of no importance, and goes by itself.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from alertctl.llm.columns import valid_text
@@ -34,6 +39,12 @@ THRESHOLD = 0.3
 # Like boxes of these kinds are parts of one text; others only if they share a class or hold nothing but text.
 _SERIAL_TAGS = ("section",)
 
+# A standing block is on this share of its node's pages, and on this many at least.
+_STANDING_SHARE, _STANDING_PAGES = 0.8, 3
+
+# Hashes are most of what is shuffled. Features are only told apart within a node, and wordings within a feature.
+_FEATURE_BITS, _WORDING_BITS = 40, 16
+
 _SENTENCE_END = re.compile(r"[.!?|·•] |[。！？]")
 _NUMBER = re.compile(r"[0-9]+")
 
@@ -45,13 +56,28 @@ _PARSED = pa.schema(
         "wording": pa.int32(),
         "nodes": pa.list_(_NODE),
         "features": pa.list_(_FEATURE),
-        "blocks": pa.list_(pa.struct({"place": pa.int32(), "text": pa.string()})),
+        "block_features": pa.list_(_FEATURE),
+        "blocks": pa.list_(pa.struct({"place": pa.int32(), "feature": pa.int64(), "text": pa.string()})),
     }
 )
+_VERDICT = pa.schema({"kept": pa.list_(pa.bool_()), "standing": pa.list_(pa.list_(pa.int64()))})
 
 
-def _hashed(text: str, seed: int = 0) -> int:
-    return xxh3_64_intdigest(text.encode(), seed) >> 1
+def _hashed(text: str, seed: int = 0, bits: int = 63) -> int:
+    return xxh3_64_intdigest(text.encode(), seed) >> (64 - bits)
+
+
+def _text_features(blocks: list[tuple[int, str]]) -> tuple[list, list, list]:
+    """The features of each node's distinct sentences and of its distinct blocks, and the blocks with theirs."""
+    sentences, wholes, described = Counter(), Counter(), []
+    for place, text in blocks:
+        plain = _NUMBER.sub("0", text)
+        own, whole = list(filter(None, _SENTENCE_END.split(plain))), _hashed(plain, bits=_FEATURE_BITS)
+        for sentence in own:
+            sentences[place, _hashed(sentence, bits=_FEATURE_BITS)] += len(sentence)
+        wholes[place, whole] += sum(map(len, own))
+        described.append((place, whole, text))
+    return *([(*key, chars, 0) for key, chars in kind.items()] for kind in (sentences, wholes)), described
 
 
 def _parsed(html: str) -> tuple:
@@ -64,18 +90,16 @@ def _parsed(html: str) -> tuple:
     furniture = int(Role.FURNITURE)
     places = {index: place for place, index in enumerate(i for i, role in enumerate(roles) if not role & furniture)}
     blocks = [(places[index], text) for index, text in blocks if index in places]
-    tree, families, features, sentences = [], {}, [], {}
+    tree, families, styles = [], {}, []
     for index, place in places.items():
         node, parent = nodes[index], places.get(nodes[index].parent, -1)
         path = _hashed(f"{node.label} {node.place}", tree[parent][0] if tree else 0)
         serial = node.tag in _SERIAL_TAGS or "." in node.label or node.label == "div" and not node.style
         tree.append((path, parent, roles[index], families.setdefault((parent, node.label), place) if serial else place))
-        features.append((place, _hashed(" ".join(node.style), 1), 0, node.link_chars))
-    for place, text in blocks:
-        for sentence in filter(None, _SENTENCE_END.split(_NUMBER.sub("0", text))):
-            sentences[place, sentence] = sentences.get((place, sentence), 0) + len(sentence)
-    features += [(place, _hashed(sentence), chars, 0) for (place, sentence), chars in sentences.items()]
-    return _hashed(repr(tree)), _hashed("\n".join(text for _, text in blocks)) >> 32, tree, features, blocks
+        styles.append((place, _hashed(" ".join(node.style), 1), 0, node.link_chars))
+    wording = _hashed("\n".join(text for _, text in blocks), bits=_WORDING_BITS)
+    sentences, wholes, described = _text_features(blocks)
+    return _hashed(repr(tree)), wording, tree, styles + sentences, wholes, described
 
 
 def host_of(url: Column) -> Column:
@@ -93,17 +117,21 @@ def parse_pages(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
     return parsed.drop("html").withColumn("layout", F.xxhash64("site", "layout"))
 
 
-def _node_statistics(parsed: DataFrame) -> DataFrame:
-    """The style trees of all sites, a row for each ``node``. Both aggregations are partial before their shuffles."""
-    sightings = parsed.select("site", "wording", F.col("nodes.node").alias("paths"), F.inline("features"))
-    features = sightings.groupBy(F.xxhash64("site", F.get("paths", "place")).alias("node"), "feature").agg(
+def _spread(parsed: DataFrame, features: str) -> DataFrame:
+    """How each ``feature`` in the named list is spread over the pages of its ``node``."""
+    sightings = parsed.select("site", "wording", F.col("nodes.node").alias("paths"), F.inline(features))
+    return sightings.groupBy(F.xxhash64("site", F.get("paths", "place")).alias("node"), "feature").agg(
         F.count("*").alias("pages"),
         F.sum("chars").alias("chars"),
         F.sum("link_chars").alias("link_chars"),
         (F.min("wording") != F.max("wording")).alias("beyond_copies"),
     )
+
+
+def _node_statistics(parsed: DataFrame) -> DataFrame:
+    """The style trees of all sites, a row for each ``node``. Both aggregations are partial before their shuffles."""
     pages, chars, is_style = F.col("pages"), F.col("chars"), F.col("chars") == 0
-    nodes = features.groupBy("node").agg(
+    nodes = _spread(parsed, "features").groupBy("node").agg(
         F.sum(F.when(is_style, pages)).alias("pages"),
         F.count_if(is_style).alias("styles"),
         F.sum(F.when(is_style, pages * F.log(pages))).alias("style_logs"),
@@ -126,16 +154,36 @@ def _node_statistics(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _with_standing_blocks(nodes: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add each node's ``standing`` blocks, which are hardly more than a page has, and their share of its text."""
+    recurring = _spread(parsed, "block_features").where(F.col("beyond_copies") & (F.col("pages") >= _STANDING_PAGES))
+    recurring = recurring.select("node", "feature", F.col("pages").alias("holders"), F.col("chars").alias("held"))
+    share = F.round(F.try_divide(F.sum("held"), F.max(F.col("chars") * F.col("pages"))), 9)
+    standing = (
+        lookup_join(materialize_as_table(recurring), nodes, ["node"])
+        .where(F.col("holders") >= _STANDING_SHARE * F.col("pages"))
+        .groupBy("node")
+        .agg(F.collect_list("feature").alias("standing"), share.alias("standing_share"))
+    )
+    return nodes.join(standing, "node", "left").fillna(0.0, "standing_share")
+
+
 def page_trees(parsed: DataFrame) -> DataFrame:
     """Each distinct ``layout`` with the ``tree`` of its nodes and their statistics. A page bounds its size."""
     layouts = without_copies(parsed.select("layout", "site", "nodes"), ["layout"])
     nodes = layouts.select("layout", "site", F.posexplode("nodes").alias("place", "own"))
     nodes = nodes.select("layout", "site", "place", "own.*").withColumn("node", F.xxhash64("site", "node"))
-    described = lookup_join(materialize_as_table(nodes.drop("site")), _node_statistics(parsed), ["node"])
+    statistics = _with_standing_blocks(materialize_as_table(_node_statistics(parsed)), parsed)
+    described = lookup_join(materialize_as_table(nodes.drop("site")), statistics, ["node"])
     fields = F.struct("place", *described.drop("place", "layout", "node").columns)
     return described.groupBy("layout").agg(F.sort_array(F.collect_list(fields)).alias("tree"))
 
 
+def _is_main(block: Column) -> Column:
+    kept, standing = (F.get(F.col("verdict")[name], block.place) for name in _VERDICT.names)
+    return kept & ~F.array_contains(standing, block.feature)
+
+
 def extract_main_text(
     pages: DataFrame, url: str = "url", html: str = "html", threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -151,15 +199,15 @@ def extract_main_text(
     is the main one. No rows give no rows. A column called ``text`` is replaced, and all others are kept.
     """
 
-    @F.arrow_udf("array<boolean>")
-    def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for trees in batches:
-            yield pa.array([PageTree(tree.as_py()).kept(threshold) for tree in trees], pa.list_(pa.bool_()))
+    @F.arrow_udf(from_arrow_schema(_VERDICT))
+    def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            trees = (PageTree(nodes.as_py()) for nodes in batch)
+            yield pa.array([(tree.kept(threshold), tree.standing()) for tree in trees], pa.struct(_VERDICT))
 
     parsed = materialize_as_table(parse_pages(pages, url, html), codec="zstd")
-    verdicts = materialize_as_table(page_trees(parsed).select("layout", kept("tree").alias("kept")))
+    verdicts = materialize_as_table(page_trees(parsed).select("layout", verdict("tree").alias("verdict")))
     texts = parsed.select("page", "layout", "blocks", F.col("_metadata.row_index").alias("row"))
     judged = lookup_join(texts, verdicts, ["layout"], salt_by=["row"])
-    main = F.filter("blocks", lambda block: F.get("kept", block.place))
-    with_text = F.col("page").withField("text", F.array_join(main["text"], "\n"))
+    with_text = F.col("page").withField("text", F.array_join(F.filter("blocks", _is_main)["text"], "\n"))
     return judged.select(with_text.alias("page")).select("page.*")

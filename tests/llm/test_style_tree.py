@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from alertctl.llm.markup import outline
 from alertctl.llm.queries import page_texts
 from alertctl.llm.style_tree import extract_main_text, host_of, page_trees, parse_pages
+from alertctl.scratch import materialize_as_table
 from tests.llm.corpus import by_id, prose, stored, with_clashes
+from tests.llm.plain_style_tree import plain_trees
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -29,6 +31,10 @@ DECLARED = {
         <ol class="comment-list"><li>{comment}<li>{comment}</ol><div class="cookie_bar">{notice}</div>""",
     "title and lead": """{advert}<div><h1>The Site</h1></div><p>{advert}<div><h1>{title}</h1><div>{lead}</div>
         <div class="entry">{rest}</div></div><div><p>{comment}<p>{comment}<p>{advert}</div><p class="x">{notice}""",
+    "nested articles": """<article><h1>{title}</h1>{body}<article><p>{comment}</article>
+        <article><p>{long_comment}</article></article>""",
+    "headed threads": """<div><h1>{title}</h1>{body}<div><h3>{n} Comments</h3>{thread}</div></div>
+        <div><h2>Kommentare (1)</h2><div><p>{long_comment}</div></div>""",
     "wrapping form": """<form><div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{advert}</div></form>""",
 }
 
@@ -41,6 +47,9 @@ UNDECLARED = {
         <div><p>{legal}</div>""",
     "table": """<table><tr><td colspan=3>{notice}<tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{advert}
         <tr><td>{legal}</table>""",
+    "paragraphs": "<p>{notice}</p><h1>{title}</h1><p>{lead}</p><p>Page {n} of 99</p>{rest}<p>{legal}</p>",
+    "lines": "{notice}<h1>{title}</h1>{lines}<hr>{legal}",
+    "notice in article": "<article><h1>{title}</h1><p>{lead}</p><p>{notice}</p>{rest}</article>",
     "sections": """<div>{menu}</div><div><h1>{title}</h1>{sections}</div><div><p>{legal}</div>""",
 }
 
@@ -128,6 +137,29 @@ def test_copies_and_near_copies_keep_their_text(spark):
     assert extracted(spark, copies + near) == [text] * 40 + [f"{text}. {prose(n, 2)}" for n in range(40)]
 
 
+def test_a_paragraph_stays_that_only_some_pages_share_or_that_near_copies_do(spark):
+    def lines_of_some(n):
+        return [prose(n, 40), *["Often said."] * 9 * (n % 2)]
+
+    def lines_of_near_copy(n):
+        return [prose(1, 30), prose(2, 30), prose(n + 3, 20)]
+
+    texts = [(lines.__name__, lines(n)) for lines in (lines_of_some, lines_of_near_copy) for n in range(10)]
+    pages = [(f"http://{host}.example/", f"<article><p>{'<p>'.join(lines)}</article>") for host, lines in texts]
+    assert extracted(spark, pages) == ["\n".join(lines) for _, lines in texts]
+
+
+def test_the_statistics_equal_those_of_a_tree_merged_in_memory(strained_spark):
+    sites = [[made_up_page(layout, n % 7)[0] for n in range(9)] for layout in (DECLARED | UNDECLARED).values()]
+    pages = [(f"http://{number}.example/", html) for number, site in enumerate(sites) for html in site]
+    parsed = parse_pages(strained_spark.createDataFrame([(n, *page) for n, page in enumerate(pages)], PAGES))
+    parsed = materialize_as_table(parsed.coalesce(2))
+    trees, layouts = dict(page_trees(parsed).collect()), dict(parsed.select("page.page_id", "layout").collect())
+    for page_id, expected in enumerate(tree for site in sites for tree in plain_trees(site)):
+        for node, statistics in zip(trees[layouts[page_id]], expected, strict=True):
+            assert {name: node[name] for name in statistics} == pytest.approx(statistics, abs=1e-8)
+
+
 def test_importances_equal_the_entropies_worked_out_by_hand(spark):
     bodies = ["<p>same. aa</p>", "<p>same. bb</p>", "<p>same</p><p>cccc</p>", '<p><a href="/">dd</a>ee</p>']
     pages = spark.createDataFrame([(n, "http://one.example/", body) for n, body in enumerate(bodies)], PAGES)
