@@ -2,6 +2,7 @@ import math
 from collections import Counter
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,8 +10,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.errors import PySparkException
 
+from alertctl.crosscheck import sql_for
 from alertctl.llm.centroids import Codebook, cluster_vectors
 from alertctl.llm.queries import embedding_clusters
+from tests.comparison import assert_same
 from tests.llm.corpus import stored, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -59,14 +62,18 @@ def test_each_inequality_spares_most_exact_distances(direction):
     assert found.computed < 0.1 * len(vectors) * len(centroids)
 
 
-def test_the_embeddings_equal_brute_force(spark, small_data):
+def test_the_embeddings_equal_brute_force_and_their_sql(spark, small_data):
     rows = [(row["vec_id"], row["embedding"]) for row in stored(small_data, "embeddings")]
     (members, centroids), inertia = brute_force(rows, 40, 64, 5, seed=2), Counter()
     for _, cluster, distance in members:
         inertia[cluster] += distance
     digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
     expected = [(*member, inertia[member[1]], inertia.total(), digests[member[1]]) for member in members]
-    assert sorted(map(tuple, embedding_clusters(spark, small_data).collect())) == sorted(expected)
+    found = embedding_clusters(spark, small_data)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{small_data}/embeddings.parquet").create_view("embeddings")
+        assert_same(found, database.sql(sql_for("embedding_clusters")).to_arrow_table())
 
 
 @pytest.mark.parametrize("count", [6, 500])
