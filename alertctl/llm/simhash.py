@@ -7,7 +7,7 @@ compared in full with exclusive-or and bit counts, and their links are thinned t
 That work is quadratic, so tiles stand on shelves of bounded expected size. If the 64 bits are cut into
 ``radius + k`` bands, linked fingerprints agree in at least ``k`` of them; a shelf is one choice of ``k`` bands
 with one value. ``k`` is the smallest number that keeps shelves small: 0, a single shelf, for a small corpus.
-Neither tiles nor shelves ever change the result.
+Values with few fingerprints share a shelf. Neither tiles nor shelves ever change the result.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,9 @@ SEED = 42
 
 _ROWS_AT_ONCE = 32
 
+# On a shelf with fewer fingerprints, handling the pairs of tiles would cost more than comparing them.
+_FULL_SHELF = 1 << 13
+
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit SimHash of a UTF-8 text: each bit is set if it is set in over half its shingles' hashes.
@@ -72,7 +75,9 @@ def simhash_groups(
     prints = materialize_as_table(annotated(texts, "text", pa.schema({"bits": pa.int64()}), fingerprints).drop("text"))
     distinct = materialize_as_table(prints.groupBy("bits").agg(F.min("id").alias("id")))
 
-    tiles = _tiles(distinct, _shelf_masks(distinct.count(), radius, shelf_rows), tile_rows)
+    size = distinct.count()
+    shelves_per_mask = 1 + size // min(shelf_rows, _FULL_SHELF)
+    tiles = _tiles(distinct, _shelf_masks(size, radius, shelf_rows), shelves_per_mask, tile_rows)
     linked = connected_components(_links(tiles, radius), "a", "b").toDF("bits", "component")
     classes = materialize_as_table(
         distinct.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
@@ -113,9 +118,10 @@ def _shelf_masks(fingerprints: int, radius: int, shelf_rows: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(distinct: DataFrame, masks: list[int], tile_rows: int) -> DataFrame:
+def _tiles(distinct: DataFrame, masks: list[int], shelves_per_mask: int, tile_rows: int) -> DataFrame:
     """``members`` by ``shelf``, population count (``ones``) and ``tile``; a crowded count gets more tiles."""
-    shelves = F.array([F.xxhash64(F.lit(mask), F.col("bits").bitwiseAND(mask)) for mask in masks])
+    places = (F.pmod(F.xxhash64(F.col("bits").bitwiseAND(mask)), shelves_per_mask) for mask in masks)
+    shelves = F.array([place + number * shelves_per_mask for number, place in enumerate(places)])
     shelved = distinct.select("bits", F.bit_count("bits").alias("ones"), F.explode(shelves).alias("shelf"))
     needed = shelved.groupBy("shelf", "ones").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     dealt = lookup_join(shelved, materialize_as_table(needed), ["shelf", "ones"])

@@ -57,7 +57,7 @@ def test_the_corpus_groups_equal_those_of_all_pairs(spark, small_data):
     assert by_id(near_duplicate_groups(spark, small_data)) == all_pairs(texts)
 
 
-@pytest.mark.parametrize("shelf_rows", [1 << 19, 1])
+@pytest.mark.parametrize("shelf_rows", [1 << 19, 16, 1])
 def test_tiles_shelves_and_hot_keys_do_not_change_the_groups(strained_spark, shelf_rows):
     texts = [*drifting_copies(1, 80), *ODD_TEXTS, *drifting_copies(5, 40), *[prose(9, 30)] * 70, prose(2, 20_000)]
     docs = with_clashes(documents(strained_spark, texts), "bits", "fingerprint", "component_id")
