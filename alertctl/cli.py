@@ -16,7 +16,7 @@ from alertctl.jobs.publish import publish_stored_week
 from alertctl.jobs.restatement import restate_week, restatement_summary
 from alertctl.jobs.typed_feeds import typed_feed_tables
 from alertctl.jobs.upserts import CurrentPreferences, StoredLedger
-from alertctl.jobs.warehouse import prepare_stores, with_stores
+from alertctl.jobs.warehouse import first_changed_day, prepare_stores, with_stores
 from alertctl.jobs.weekly import run_control
 from alertctl.period import ControlRun, Days
 from alertctl.plans.controls.tables import RESULT_COLUMNS
@@ -64,6 +64,7 @@ _RUN_OPTIONS = {
     "landed_through": date.fromisoformat,
     "warehouse_dir": str,
     "carried_dir": str,
+    "settings_dir": str,
 }
 
 
@@ -153,12 +154,16 @@ def _extract(args: argparse.Namespace) -> None:
 
 
 def _land(args: argparse.Namespace) -> None:
-    """Bring the landed warehouse and the carried balances in the output folder up to date for a run."""
-    spark, run = build_session(), with_stores(ControlRun(args.run_date), args.output)
-    for name in SNAPSHOT_TABLES:
+    """Bring the landed warehouse, carried balances and carried settings in the output folder up to date for a run."""
+    spark = build_session()
+    run = with_stores(ControlRun(args.run_date, preference_load_date=args.preference_load_date), args.output)
+    for name in (*SNAPSHOT_TABLES, "preference_feed"):
         check_schema(spark, args.input, name, run.snapshot_days)
-    prepare_stores(spark, args.input, run, Days(args.changed_since), args.buckets)
-    print(f"Run with --warehouse-dir {run.warehouse_dir} --carried-dir {run.carried_dir}")
+    found = args.verify and first_changed_day(LandedWarehouse(spark, run.warehouse_dir), args.input)
+    changed_since = min(filter(None, (args.changed_since, found)), default=None)
+    prepare_stores(spark, args.input, run, Days(changed_since), args.buckets)
+    stores = f"--warehouse-dir {run.warehouse_dir} --carried-dir {run.carried_dir} --settings-dir {run.settings_dir}"
+    print("Run with", stores)
 
 
 def _fetch(args: argparse.Namespace) -> None:
@@ -237,6 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--first-day", required=True, type=date.fromisoformat, help="first landing or snapshot day")
     days.add_argument("--last-day", required=True, type=date.fromisoformat, help="last landing or snapshot day")
 
+    load = argparse.ArgumentParser(add_help=False)
+    load.add_argument("--preference-load-date", type=date.fromisoformat, default=ControlRun.preference_load_date)
+
     parser = argparse.ArgumentParser(prog="alertctl", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -257,7 +265,8 @@ def _parser() -> argparse.ArgumentParser:
     command("try-rules", _try_rules, folders, dated, rules)
     command("parse", _parse, run)
     command("extract", _extract, run)
-    land = command("land", _land, folders, dated)
+    land = command("land", _land, folders, dated, load)
+    land.add_argument("--verify", action="store_true", help="first compare all landed days with the source")
     land.add_argument("--changed-since", type=date.fromisoformat, help="land and carry again from this day's week on")
     land.add_argument("--buckets", type=int, help="number of account buckets; only the first landing sets it")
     fetch = command("fetch", _fetch, days)
@@ -267,9 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-ledger", _merge_ledger, days, rules).add_argument(
         "--batch", required=True, type=int, help="the number to mark the merged rows with"
     )
-    command("merge-preferences", _merge_preferences, days).add_argument(
-        "--preference-load-date", type=date.fromisoformat, default=ControlRun.preference_load_date
-    )
+    command("merge-preferences", _merge_preferences, days, load)
     command("compact", _compact, output).add_argument("name", choices=[*MERGED, *MONITORS])
     monitor = command("monitor", _monitor, folders, rules)
     monitor.add_argument("name", choices=MONITORS)

@@ -20,7 +20,7 @@ from alertctl.plans.controls.findings import UNREPORTED
 from alertctl.plans.controls.tables import RESULT_COLUMNS, control_table
 from alertctl.plans.delivery.reconciliation import decided_alerts, reconcile
 from alertctl.plans.feeds.extracts import decisions_of_run, extract_week_decisions, extract_week_inbox, messages_of_run
-from alertctl.plans.preferences.history import read_saves
+from alertctl.plans.preferences.carried import read_saves_of_period
 from alertctl.plans.warehouse.population import read_snapshots
 from alertctl.scratch import materialize, materialize_as_table
 from alertctl.sinks.store import ControlStore, Dataset
@@ -94,7 +94,7 @@ def backfill_history(
         return draw_cases(final_decisions(feeds.extract(run), run), run)
 
     samples = side_by_side(spark, [partial(draw_week, run) for run in runs])
-    all_saves = read_saves(spark, data_dir, last_run).drop("event_ts", "send_alert_eligible", "product_type")
+    all_saves = read_saves_of_period(spark, data_dir, runs[0]).drop("event_ts", "send_alert_eligible", "product_type")
     saves = saves_of_samples(all_saves, samples)
 
     def store_week(run: ControlRun, sample: DataFrame) -> None:

@@ -29,7 +29,7 @@ def extract_snapshots(spark: SparkSession, data_dir: str, run: ControlRun, outpu
     """
 
     def extract(name: str) -> None:
-        rows = read_table(spark, data_dir, name).withColumn("week_ending", F.lit(run.week_end))
+        rows = read_table(spark, data_dir, name, run.snapshot_days).withColumn("week_ending", F.lit(run.week_end))
         replace_days(rows, table_path(output_dir, name), "snap_dt", run.first_snapshot, run.week_end)
 
     side_by_side(spark, [partial(extract, name) for name in SNAPSHOT_TABLES])

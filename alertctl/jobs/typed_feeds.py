@@ -6,7 +6,7 @@ the days that have landed or changed since.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from alertctl.concurrency import side_by_side
 from alertctl.operators.columns import tagged
-from alertctl.period import DEFAULT_RUN, ControlRun
+from alertctl.period import DEFAULT_RUN, ControlRun, utc_today
 from alertctl.scratch import new_folder
 from alertctl.sources.feeds import parse_other_days, read_typed_days, typed_path
 from alertctl.sources.manifest import Manifest, file_seals
@@ -29,7 +29,7 @@ def store_typed_days(spark: SparkSession, data_dir: str, feed: str, before: date
     raw, former = file_seals(spark, manifest.raw_path), file_seals(spark, manifest.typed_path)
     days = manifest.trusted_days(raw)
 
-    complete = F.col("partition_date") < min(before, datetime.now(UTC).date())
+    complete = F.col("partition_date") < min(before, utc_today())
     writer = parse_other_days(spark, data_dir, feed, days).where(complete).hint("rebalance", "partition_date").write
     writer = writer.partitionBy("partition_date").mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(manifest.typed_path)

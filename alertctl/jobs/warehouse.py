@@ -1,29 +1,35 @@
-"""Keeping the two stores that spare a weekly run most of the warehouse."""
+"""Keeping the three stores that spare a weekly run all old days and all accounts outside its sample."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl.operators.columns import stacked, tagged
 from alertctl.period import ALL_DAYS, DEFAULT_RUN, ControlRun, Days
+from alertctl.plans.accuracy.cases import accuracy_verdicts
 from alertctl.plans.accuracy.sample import read_sampled_holdings
-from alertctl.plans.warehouse.population import account_population, balance_source
+from alertctl.plans.preferences.carried import CarriedSettings
+from alertctl.plans.preferences.history import save_source
+from alertctl.plans.warehouse.balances import balance_source
+from alertctl.plans.warehouse.population import account_population
 from alertctl.scratch import new_folder
 from alertctl.sinks.carried import CarriedBalances
 from alertctl.sinks.warehouse import LandedWarehouse
 from alertctl.sources.snapshots import Snapshots
 from alertctl.sources.tables import SNAPSHOT_TABLES
 
+_STORE_FOLDERS = {"warehouse_dir": "warehouse", "carried_dir": "carried_balances", "settings_dir": "carried_settings"}
+
 
 def with_stores(run: ControlRun, output_dir: str) -> ControlRun:
-    """``run`` reading from the two stores: those that it names, or else the ones in ``output_dir``."""
-    warehouse_dir = run.warehouse_dir or f"{output_dir}/warehouse"
-    return replace(run, warehouse_dir=warehouse_dir, carried_dir=run.carried_dir or f"{output_dir}/carried_balances")
+    """``run`` reading from the three stores: those that it names, or else the ones in ``output_dir``."""
+    folders = {field: getattr(run, field) or f"{output_dir}/{name}" for field, name in _STORE_FOLDERS.items()}
+    return replace(run, **folders)
 
 
-def prepare_stores(
+def prepare_warehouse(
     spark: SparkSession, data_dir: str, run: ControlRun, days: Days = ALL_DAYS, buckets: int | None = None
 ) -> None:
     """Bring the run's landed warehouse up to date, and carry its balances up to the run's first snapshot day.
@@ -35,6 +41,15 @@ def prepare_stores(
     CarriedBalances(spark, run.carried_dir).roll_forward(landed, run.first_snapshot - timedelta(1), days.first)
 
 
+def prepare_stores(
+    spark: SparkSession, data_dir: str, run: ControlRun, days: Days = ALL_DAYS, buckets: int | None = None
+) -> None:
+    """``prepare_warehouse``, and carry the run's settings up to the week before its own."""
+    prepare_warehouse(spark, data_dir, run, days, buckets)
+    saves = save_source(spark, data_dir, run)
+    CarriedSettings(spark, run).roll_forward(saves, run.weeks_earlier(1).week_end, days.first)
+
+
 def held_for(warehouse: LandedWarehouse, sample: DataFrame, run: ControlRun) -> DataFrame:
     """For each account of a stored sample: its sampled clients, its days in each table, and its opening balance."""
     fetched = tagged("table", warehouse.fetch(sample, sample, run.snapshot_days).tables())
@@ -76,6 +91,14 @@ def compared_with_source(warehouse: LandedWarehouse, data_dir: str, days: Days)
     )
 
 
+def first_changed_day(warehouse: LandedWarehouse, data_dir: str) -> date | None:
+    """The earliest landed day on which the source now differs, if any. It takes a pass over both."""
+    if through := warehouse.complete_through():
+        days = compared_with_source(warehouse, data_dir, Days(last=through))
+        return days.where(~F.col("same")).agg(F.min("snap_dt")).first()[0]
+    return None
+
+
 def warehouse_account_lookup(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None, weeks: int = 2
 ) -> DataFrame:
@@ -98,12 +121,21 @@ def landed_warehouse_audit(
 def landed_account_population(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring both stores up to date, and join the run's client-account state from them bucket by bucket."""
+    """Land the warehouse, carry its balances, and join the run's client-account state bucket by bucket."""
     run = with_stores(run, output_dir or new_folder(spark))
-    prepare_stores(spark, data_dir, run)
+    prepare_warehouse(spark, data_dir, run)
     return account_population(spark, data_dir, run)
 
 
+def landed_accuracy_verdicts(
+    spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """Bring all three stores up to date, and judge the week's sample on just its own rows of them."""
+    run = with_stores(run, output_dir or new_folder(spark))
+    prepare_stores(spark, data_dir, run)
+    return accuracy_verdicts(spark, data_dir, run)
+
+
 def balance_carry_forward(
     spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None, weeks: int = 4
 ) -> DataFrame:
@@ -112,3 +144,12 @@ def balance_carry_forward(
     source = balance_source(spark, data_dir, run)
     carried.roll_forward(source, run.week_end, since=run.weeks_earlier(weeks - 1).week_end)
     return carried.history()
+
+
+def preference_carry_forward(
+    spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN, output_dir: str | None = None, weeks: int = 4
+) -> DataFrame:
+    """Roll every setting in force through the last four weeks, and return all stored weeks."""
+    carried = CarriedSettings(spark, with_stores(run, output_dir or new_folder(spark)))
+    carried.roll_forward(save_source(spark, data_dir, run), run.week_end, since=run.weeks_earlier(weeks - 1).week_end)
+    return carried.history()

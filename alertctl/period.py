@@ -1,7 +1,7 @@
 """The parameters of one control run and the dates that follow from them."""
 
 from dataclasses import asdict, dataclass, replace
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Any, NamedTuple, Self
 
 from alertctl.rules import DEFAULT_RULES, Rules
@@ -25,6 +25,11 @@ class Days(NamedTuple):
 ALL_DAYS = Days()
 
 
+def utc_today() -> date:
+    """The day on which rows are still landing. It decides what may be stored for good, never a result."""
+    return datetime.now(UTC).date()
+
+
 def week_ending_of(day: date) -> date:
     """The Monday on or after ``day``, which names its reporting week."""
     return day + timedelta(-day.weekday() % 7)
@@ -37,8 +42,8 @@ class ControlRun:
     An ongoing run reports on one week, Tuesday to Monday. The initial run ends on the same Monday but
     reaches back to the launch date. With ``landed_through``, a run sees the feeds as they were on that day.
 
-    ``warehouse_dir`` and ``carried_dir`` name a landed warehouse and a store of carried balances to read in place of
-    the input's snapshots. They change what is read, never a result.
+    ``warehouse_dir``, ``carried_dir`` and ``settings_dir`` name a landed warehouse, carried balances and carried
+    settings to read in place of the input's history. They change what is read, never a result.
     """
 
     run_date: date
@@ -53,6 +58,7 @@ class ControlRun:
     landed_through: date | None = None
     warehouse_dir: str | None = None
     carried_dir: str | None = None
+    settings_dir: str | None = None
 
     @classmethod
     def from_record(cls, record: dict[str, Any]) -> Self:

@@ -9,10 +9,12 @@ from alertctl.functions.values import yes_no
 from alertctl.functions.verdicts import verdict_columns
 from alertctl.operators.asof import as_of_lookup
 from alertctl.operators.columns import all_present
+from alertctl.operators.key_lists import KeyList
 from alertctl.operators.ranking import first_per_key
 from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.accuracy.sample import draw_sample, read_frame
-from alertctl.plans.preferences.history import distinct_saves, read_saves, with_preference
+from alertctl.plans.preferences.carried import read_saves_of_period
+from alertctl.plans.preferences.history import distinct_saves, with_preference
 from alertctl.plans.warehouse.population import HOLDING, population, read_snapshots, sampled_population
 from alertctl.scratch import materialize
 from alertctl.sources.snapshots import Snapshots
@@ -55,6 +57,8 @@ def judge_cases(sample: DataFrame, saves: DataFrame, snapshots: Snapshots, run:
     The result has the decision's, the preference's and the snapshot's columns, and the verdict. The sample
     filters the preferences and the snapshots where they are read, so neither is shuffled.
     """
+    if run.settings_dir:
+        saves = KeyList(sample, "client_id").rows_of(saves, is_sorted=True)
     decisions = with_preference(sample, saves, F.col("account_id"), "transaction_ts", join=as_of_lookup)
     return _judged(F.broadcast(decisions), sampled_population(snapshots, sample, run))
 
@@ -73,7 +77,7 @@ def judge_all(frame: DataFrame, saves: DataFrame, snapshots: Snapshots, run: Con
 
 def read_judged_sample(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
     """``judge_sample`` applied to one run's input."""
-    saves, snapshots = read_saves(spark, data_dir, run), read_snapshots(spark, data_dir, run)
+    saves, snapshots = read_saves_of_period(spark, data_dir, run), read_snapshots(spark, data_dir, run)
     return judge_sample(read_frame(spark, data_dir, run), saves, snapshots, run)
 
 

@@ -13,14 +13,15 @@ from alertctl.period import DEFAULT_RUN, ControlRun
 from alertctl.plans.accuracy.cases import judge_all
 from alertctl.plans.accuracy.sample import daily_strata, draw_sample, final_decisions, read_frame
 from alertctl.plans.feeds.extracts import extract_week_decisions
-from alertctl.plans.preferences.history import preference_history, read_saves, with_preference
+from alertctl.plans.preferences.carried import read_saves_of_period
+from alertctl.plans.preferences.history import distinct_saves, with_preference
 from alertctl.plans.warehouse.population import ACCOUNT_DAY, HOLDING, account_population, days_of_run, read_snapshots
 from alertctl.scratch import materialize
 from alertctl.sources.feeds import read_decisions
 
 
 def _census(spark: SparkSession, data_dir: str, frame: DataFrame, run: ControlRun) -> DataFrame:
-    return judge_all(frame, read_saves(spark, data_dir, run), read_snapshots(spark, data_dir, run), run)
+    return judge_all(frame, read_saves_of_period(spark, data_dir, run), read_snapshots(spark, data_dir, run), run)
 
 
 def accuracy_census(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
@@ -126,7 +127,8 @@ def missed_alerts(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_
             F.timestamp_seconds(F.unix_date("snap_dt").cast("bigint") * DAY).alias("day_start"),
         )
     )
-    due = with_preference(falls, preference_history(spark, data_dir, run), F.col("ar_id"), "day_start").where(
+    saves = distinct_saves(read_saves_of_period(spark, data_dir, run))
+    due = with_preference(falls, saves, F.col("ar_id"), "day_start").where(
         F.isnotnull("preference_event_id") & F.isnull("opt_out_date") & fell_below_threshold()
     )
     activity = F.col("activity")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertctl.period import DEFAULT_RUN, ControlRun
+from alertctl.period import DEFAULT_RUN, ControlRun, Days
 from alertctl.sources.tables import read_table
 
 # The holidays that count: national ones, and regional ones of the rules' regions, from this date on.
@@ -16,9 +16,8 @@ FIRST_HOLIDAY = date(2021, 11, 1)
 def holiday_calendar(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """The holidays up to the run date and the days after them, from last month's edition of the calendar."""
     kind = F.col("holiday_typ")
-    holidays = read_table(spark, data_dir, "holidays").where(
-        (F.col("snap_dt") == run.month_end)
-        & F.col("holiday_dt").between(FIRST_HOLIDAY, run.run_date)
+    holidays = read_table(spark, data_dir, "holidays", Days(run.month_end, run.month_end)).where(
+        F.col("holiday_dt").between(FIRST_HOLIDAY, run.run_date)
         & ((kind == NATIONAL) | ((kind == REGIONAL) & F.col("subcntry_cd").isin(*run.rules.holiday_regions)))
     )
     return (

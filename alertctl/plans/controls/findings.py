@@ -16,7 +16,7 @@ from alertctl.plans.delivery.details import completeness_failures, timeliness_fa
 from alertctl.plans.delivery.reconciliation import reconcile
 from alertctl.plans.feeds.duplicates import MATCH_KEY
 from alertctl.plans.feeds.extracts import extract_week_decisions, extract_week_inbox
-from alertctl.plans.preferences.history import read_saves
+from alertctl.plans.preferences.carried import read_saves_of_period
 from alertctl.plans.warehouse.population import read_snapshots
 from alertctl.scratch import materialize, materialize_as_table
 from alertctl.sinks.store import Dataset
@@ -63,7 +63,7 @@ class Findings(NamedTuple):
             return materialize_as_table(reconcile(decisions, messages, run).drop(*_SPENT), ["outcome"])
 
         def judged() -> DataFrame:
-            saves, snapshots = read_saves(spark, data_dir, run), read_snapshots(spark, data_dir, run)
+            saves, snapshots = read_saves_of_period(spark, data_dir, run), read_snapshots(spark, data_dir, run)
             return materialize(judge_sample(final_decisions(decisions, run), saves, snapshots, run))
 
         return cls(run, decisions, messages, *side_by_side(spark, [reconciled, judged]))

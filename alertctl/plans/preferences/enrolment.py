@@ -10,7 +10,8 @@ from alertctl.functions.dates import utc_midnight
 from alertctl.functions.identifiers import short_account
 from alertctl.operators.columns import all_present, stacked
 from alertctl.period import DEFAULT_RUN, ControlRun
-from alertctl.plans.preferences.history import SETTING_KEY, precedence, read_saves
+from alertctl.plans.preferences.carried import read_saves_of_period
+from alertctl.plans.preferences.history import SETTING_KEY, precedence
 from alertctl.plans.warehouse.population import HOLDING, population, read_snapshots
 from alertctl.sources.snapshots import Snapshots
 
@@ -47,5 +48,6 @@ def enrolments(holdings: DataFrame, saves: DataFrame) -> DataFrame:
 
 def enrolment_reconciliation(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """At the week's end: eligible clients without a setting, and settings that fit no account or several."""
-    saves = read_saves(spark, data_dir, run).where(F.col("source_ts") <= utc_midnight(run.week_end + timedelta(1)))
+    saves = read_saves_of_period(spark, data_dir, run)
+    saves = saves.where(F.col("source_ts") <= utc_midnight(run.week_end + timedelta(1)))
     return enrolments(latest_holdings(read_snapshots(spark, data_dir, run), run), saves)

@@ -15,8 +15,8 @@ from alertctl.operators.columns import all_present, tagged
 from alertctl.operators.ranking import first_per_key, without_copies
 from alertctl.operators.runs import validity_periods
 from alertctl.period import DEFAULT_RUN, ControlRun, Days
+from alertctl.sinks.carried import Source
 from alertctl.sources.feeds import read_decisions, read_feed, with_activity
-from alertctl.sources.tables import within
 
 INITIAL, ONGOING = "initial", "ongoing"
 SETTING_KEY = ("client_id", "account")
@@ -33,11 +33,19 @@ def read_load(spark: SparkSession, data_dir: str, run: ControlRun) -> DataFrame:
     return read_feed(spark, data_dir, "preference_load", run.load_days)
 
 
+def save_source(spark: SparkSession, data_dir: str, run: ControlRun) -> Source:
+    """The one-time load and the later saves by their landing days, with ``origin``. Repeats stay."""
+
+    def landed_on(days: Days) -> DataFrame:
+        load = {INITIAL: read_load(spark, data_dir, run)} if days.holds(run.preference_load_date) else {}
+        return tagged("origin", load | {ONGOING: read_feed(spark, data_dir, "preference_feed", days)})
+
+    return landed_on
+
+
 def read_saves(spark: SparkSession, data_dir: str, run: ControlRun, since: date | None = None) -> DataFrame:
-    """The one-time load and the later saves, all or those landed ``since`` a day, with ``origin``. Repeats stay."""
-    days = Days(since, run.landed_through)
-    origins = {INITIAL: read_load(spark, data_dir, run), ONGOING: read_feed(spark, data_dir, "preference_feed", days)}
-    return tagged("origin", origins).where(within("partition_date", days))
+    """All saves that a run sees, or those landed ``since`` a day."""
+    return save_source(spark, data_dir, run)(Days(since, run.landed_through))
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:

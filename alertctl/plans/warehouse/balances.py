@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from alertctl.functions.account_rules import DEFAULT_THRESHOLD
 from alertctl.functions.values import MONEY
 from alertctl.operators.columns import stacked
-from alertctl.period import DEFAULT_RUN, ControlRun
+from alertctl.period import DEFAULT_RUN, ControlRun, Days
+from alertctl.sinks.carried import CarriedBalances, Source
+from alertctl.sinks.warehouse import LandedWarehouse
+from alertctl.sources.snapshots import bucket_marks
 from alertctl.sources.tables import read_table
 
 
@@ -24,6 +27,24 @@ def _earlier_days() -> WindowSpec:
     return account_days().rowsBetween(Window.unboundedPreceding, -1)
 
 
+def balance_source(spark: SparkSession, data_dir: str, run: ControlRun) -> Source:
+    """The balances of the run's landed warehouse, if it has one, and else of the input folder."""
+    if run.warehouse_dir:
+        return lambda days: LandedWarehouse(spark, run.warehouse_dir).table("balance_daily", days)
+    return lambda days: read_table(spark, data_dir, "balance_daily", days)
+
+
+def read_balances(spark: SparkSession, data_dir: str, run: ControlRun, buckets: int | None = None) -> DataFrame:
+    """The balances of the run's 14 days, and of older ones at least each account's last and its last known.
+
+    The older ones come from the run's carried balances if it names any, marked for a warehouse of ``buckets``.
+    """
+    source = balance_source(spark, data_dir, run)
+    if not run.carried_dir:
+        return source(Days(last=run.week_end))
+    return CarriedBalances(spark, run.carried_dir).rows(source, run.snapshot_days, bucket_marks(buckets))
+
+
 def read_known_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account and day with a non-null balance."""
     return read_table(spark, data_dir, "balance_daily").where(F.isnotnull("bal")).distinct()
@@ -93,7 +114,7 @@ def prior_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_forward_fill(spark: SparkSession, data_dir: str, run: ControlRun = DEFAULT_RUN) -> DataFrame:
     """A balance for every account on each of the run's 14 days, carried forward and marked with its age."""
-    balances = read_table(spark, data_dir, "balance_daily").where(F.isnotnull("bal"))
+    balances = read_balances(spark, data_dir, run).where(F.isnotnull("bal"))
     filled = carried_balances(balances, run.first_snapshot, run.week_end).drop("previous_bal")
     return filled.withColumn("days_stale", F.datediff("snap_dt", "observed_dt"))
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from alertctl.functions.account_rules import eligibility_columns
 from alertctl.operators.ranking import first_per_key, without_copies
 from alertctl.operators.skew import hot_values, lookup_join
-from alertctl.period import DEFAULT_RUN, ControlRun, Days
-from alertctl.plans.warehouse.balances import balance_moves, with_zero_start
-from alertctl.sinks.carried import BalanceSource, CarriedBalances
+from alertctl.period import DEFAULT_RUN, ControlRun
+from alertctl.plans.warehouse.balances import balance_moves, read_balances, with_zero_start
 from alertctl.sinks.warehouse import LandedWarehouse
-from alertctl.sources.snapshots import BUCKET, Snapshots, account_bucket
-from alertctl.sources.tables import read_table, within
+from alertctl.sources.snapshots import Snapshots
+from alertctl.sources.tables import within
 
 ACCOUNT_DAY = ["ar_id", "snap_dt"]
 HOLDING = ["clnt_no", "ar_id"]
@@ -24,27 +23,16 @@ _ROLE = ("reltn_typ", "prmry_clnt_ind", "clnt_typ")
 _DayJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
-def balance_source(spark: SparkSession, data_dir: str, run: ControlRun) -> BalanceSource:
-    """The balances of the run's landed warehouse, if it has one, and else of the input folder."""
-    if run.warehouse_dir:
-        return lambda days: LandedWarehouse(spark, run.warehouse_dir).snapshots(days).balances
-    return lambda days: read_table(spark, data_dir, "balance_daily", days)
-
-
 def read_snapshots(spark: SparkSession, data_dir: str, run: ControlRun) -> Snapshots:
     """The run's 14 days of the warehouse, and of older balances at least each account's last.
 
     They come from the run's landed warehouse and carried balances as far as it names them.
     """
-    days, source = run.snapshot_days, balance_source(spark, data_dir, run)
     if run.warehouse_dir:
-        snapshots = LandedWarehouse(spark, run.warehouse_dir).snapshots(days)
+        snapshots = LandedWarehouse(spark, run.warehouse_dir).snapshots(run.snapshot_days)
     else:
-        snapshots = Snapshots.read(spark, data_dir, days)
-    if not run.carried_dir:
-        return snapshots._replace(balances=source(Days(last=days.last)))
-    marks = {BUCKET: account_bucket(snapshots.buckets)} if snapshots.buckets else {}
-    return snapshots._replace(balances=CarriedBalances(spark, run.carried_dir).balances(source, days, marks))
+        snapshots = Snapshots.read(spark, data_dir, run.snapshot_days)
+    return snapshots._replace(balances=read_balances(spark, data_dir, run, snapshots.buckets))
 
 
 def days_of_run(snapshot: DataFrame, run: ControlRun) -> DataFrame:

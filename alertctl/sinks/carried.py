@@ -1,79 +1,89 @@
-"""Every account's last balance row, carried forward from week to week.
+"""State that is carried forward from week to week, so that no run reads all history.
 
-The warehouse leaves out days without movement, so the balance before a run's first day can be years old. Finding
-it in the table means reading all history. A stored week holds the one row of each account that matters, and stands
-in for all days up to its end.
+A balance or a setting holds until the next one, which can be years later. Finding it in its source means reading
+every day there is. A stored week keeps just the rows that still matter at its end, and stands in for all days up to
+then. Each week is made from the one before and its own seven days.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl import paths
 from alertctl.operators.columns import stacked
-from alertctl.period import Days, week_ending_of
+from alertctl.period import Days, utc_today, week_ending_of
 from alertctl.sinks.parquet import stored_weeks, week_path
 from alertctl.sinks.versioned import VersionedTable
 from alertctl.sources.tables import read_folders
 
-# Gives the rows of the balance table on some days, reading no others.
-BalanceSource = Callable[[Days], DataFrame]
+# Gives a table's rows on some days, reading no others.
+Source = Callable[[Days], DataFrame]
 
-_SCHEMA = "ar_id string, last_dt date, last_bal decimal(18,2), week_ending date, version int"
 
+class CarriedWeeks(ABC):
+    """The store at ``path``, with a table for each week ending. ``schema`` names the columns of its ``history``."""
 
-class CarriedBalances:
-    """The store at ``path``: for each week ending, every account's ``last_dt`` and ``last_bal`` up to that day."""
+    schema: ClassVar[str]
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    @abstractmethod
+    def lasting(self, rows: DataFrame, week_ending: date) -> DataFrame:
+        """What to store of the source's ``rows`` up to a week's end. Lookups go by its first column."""
+
+    def restored(self, stored: DataFrame) -> DataFrame:
+        """A stored week as rows of the source."""
+        return stored
+
     def week(self, week_ending: date) -> VersionedTable:
         """The table of one week."""
         return VersionedTable(self.spark, week_path(self.path, week_ending))
 
-    def last_week_before(self, day: date) -> date | None:
-        """The latest complete week that ends before ``day``."""
-        earlier = (week for week in reversed(stored_weeks(self.spark, self.path)) if week < day)
+    def last_week_through(self, day: date) -> date | None:
+        """The latest complete week that ends on or before ``day``."""
+        earlier = (week for week in reversed(stored_weeks(self.spark, self.path)) if week <= day)
         return next((week for week in earlier if self.week(week).exists()), None)
 
-    def balances(self, source: BalanceSource, days: Days, marks: dict[str, Column] | None = None) -> DataFrame:
-        """Balance rows that include all those of ``days`` and each account's last one before them.
+    def rows(self, source: Source, days: Days, marks: Mapping[str, Column] | None = None) -> DataFrame:
+        """The source's rows on ``days``, and of earlier ones at least those that still matter then.
 
         They come from the latest stored week before ``days`` and from the source's days after that week alone.
         Without such a week, the source's whole history is read. ``marks`` computes the source's further columns.
         """
-        week = self.last_week_before(days.first)
+        week = self.last_week_through(min(days.first - timedelta(1), days.last or date.max))
         if week is None:
             return source(Days(last=days.last))
-        carried = self.week(week).read().withColumnsRenamed({"last_dt": "snap_dt", "last_bal": "bal"})
-        return stacked([source(Days(week + timedelta(1), days.last)), carried.withColumns(marks or {})])
+        carried = self.restored(self.week(week).read()).withColumns(marks or {})
+        return stacked([source(Days(week + timedelta(1), days.last)), carried])
 
-    def roll(self, source: BalanceSource, week_ending: date) -> None:
-        """Store or replace one week, all or nothing. A null balance is carried like any other.
+    def roll(self, source: Source, week_ending: date) -> None:
+        """Store or replace one week that is over, all or nothing.
 
         Later weeks are not touched, so after a correction of the source use ``roll_forward``.
         """
-        if week_ending != week_ending_of(week_ending):
-            raise ValueError(f"A week ends on a Monday, which {week_ending} is not.")
-        rows = self.balances(source, Days(week_ending, week_ending))
-        last = F.max("snap_dt").alias("last_dt"), F.max_by("bal", "snap_dt").alias("last_bal")
-        # In sorted files, a lookup of a few accounts skips the pages of all others.
-        self.week(week_ending).write(rows.groupBy("ar_id").agg(*last).sortWithinPartitions("ar_id"))
-
-    def roll_forward(self, source: BalanceSource, through: date, since: date | None = None) -> list[date]:
+        if week_ending != week_ending_of(week_ending) or week_ending >= utc_today():
+            raise ValueError(f"A week must end on a Monday that is over, which {week_ending} is not.")
+        lasting = self.lasting(self.rows(source, Days(week_ending, week_ending)), week_ending)
+        # In a sorted table, a lookup of a few keys skips the files and pages of all others.
+        self.week(week_ending).write(lasting.sort(lasting.columns[0]))
+
+    def roll_forward(self, source: Source, through: date, since: date | None = None) -> list[date]:
         """Roll every week after the last stored one up to the week ending ``through``, and return those weeks.
 
-        ``since`` is a day from which the source has changed, or at which an empty store should begin. Its week and
-        all later ones are rolled again, those stored beyond ``through`` too.
+        ``since`` is a day from which the source has changed, or at which an empty store should begin. All stored
+        weeks from its own on are rolled again, those beyond ``through`` too.
         """
-        stored = self.last_week_before(date.max)
+        stored = self.last_week_through(date.max)
         first = stored + timedelta(weeks=1) if stored else through
         if since:
-            first, through = min(first, week_ending_of(since)), max(through, stored or through)
+            oldest = stored_weeks(self.spark, self.path)[0] if stored else since
+            first, through = min(first, week_ending_of(max(since, oldest))), max(through, stored or through)
         weeks = [first + timedelta(days) for days in range(0, (through - first).days + 1, 7)]
         for week in weeks:
             self.roll(source, week)
@@ -82,6 +92,31 @@ class CarriedBalances:
     def history(self) -> DataFrame:
         """All stored weeks, with ``week_ending``."""
         tables = map(self.week, stored_weeks(self.spark, self.path))
-        folders = [paths.literal(table.folder(commit.version)) for table in tables if (commit := table.latest())]
-        rows = read_folders(self.spark.read.schema(_SCHEMA), self.path, folders)
-        return rows.select("week_ending", "ar_id", "last_dt", "last_bal")
+        folders = [table.folder(commit.version) for table in tables if (commit := table.latest())]
+        rows = read_folders(self.spark.read.schema(f"{self.schema}, week_ending date, version int"), self.path, folders)
+        return rows.select("week_ending", *rows.drop("week_ending", "version").columns)
+
+
+class CarriedBalances(CarriedWeeks):
+    """Every account's last balance row, as ``last_dt`` and ``last_bal``. A null balance is carried like any other.
+
+    The last row that is not null is kept beside it, as ``known_dt`` and ``known_bal``.
+    """
+
+    schema = "ar_id string, last_dt date, last_bal decimal(18,2)"
+
+    def lasting(self, rows: DataFrame, week_ending: date) -> DataFrame:
+        known_day = F.when(F.isnotnull("bal"), F.col("snap_dt"))
+        return rows.groupBy("ar_id").agg(
+            F.max("snap_dt").alias("last_dt"),
+            F.max_by("bal", "snap_dt").alias("last_bal"),
+            F.max(known_day).alias("known_dt"),
+            F.max_by("bal", known_day).alias("known_bal"),
+        )
+
+    def restored(self, stored: DataFrame) -> DataFrame:
+        def row(kind: str) -> Column:
+            return F.struct(F.col(f"{kind}_dt").alias("snap_dt"), F.col(f"{kind}_bal").alias("bal"))
+
+        both = F.when(F.col("known_dt") < F.col("last_dt"), F.array(row("known"), row("last")))
+        return stored.select("ar_id", F.inline(both.otherwise(F.array(row("last")))))

@@ -6,7 +6,7 @@ folders however many accounts there are. The tables are also bucketed alike in S
 takes no shuffle. Spark knows that only from its catalog, where each is registered once as an external table.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from functools import partial
 from hashlib import sha256
 
@@ -16,7 +16,7 @@ from alertctl import paths
 from alertctl.concurrency import side_by_side
 from alertctl.functions.dates import reporting_monday
 from alertctl.operators.skew import shuffle_width
-from alertctl.period import ALL_DAYS, Days, week_ending_of
+from alertctl.period import ALL_DAYS, Days, utc_today, week_ending_of
 from alertctl.sinks.parquet import stored_weeks
 from alertctl.sinks.versioned import Commit, VersionLog, WriterBusy
 from alertctl.sources.snapshots import BUCKET, Snapshots, account_bucket
@@ -26,6 +26,9 @@ from alertctl.sources.tables import SCHEMAS, SNAPSHOT_TABLES, read_table, within
 # would touch them all; with more, years of weeks would be too many partitions for a metastore.
 _FEWEST_BUCKETS, _MOST_BUCKETS = 64, 4096
 
+# The source captures some rows this long after their snapshot day.
+_SETTLING = timedelta(days=4)
+
 
 class LandedWarehouse:
     """The landed snapshots at ``path``. One writer at a time adds or replaces whole weeks."""
@@ -37,53 +40,65 @@ class LandedWarehouse:
 
     def complete_through(self) -> date | None:
         """The last day up to which the store holds what the source had; None if there is none."""
-        return _through(self._log.latest())
+        return _day(self._log.latest(), "through")
 
     def land(self, data_dir: str, days: Days = ALL_DAYS, buckets: int | None = None) -> None:
         """Copy the source's rows, repeats included, up to ``days.last`` or all of them.
 
         The first landing takes the whole history and fixes the number of ``buckets``. A later one reads only from
-        the last landed week on, which the source may have completed since, or from the week of an earlier
-        ``days.first``, to take in corrections. Those weeks stop counting as landed before they are replaced, so after
-        a failure a run is refused rather than misled, and the next landing repeats them.
+        the week on that the source had not yet settled last time, or from the week of an earlier ``days.first``, to
+        take in corrections. Those weeks stop counting as landed before they are replaced, so after a failure a run
+        is refused rather than misled, and the next landing repeats them.
         """
         with self._log.claim() as opening:
-            since = self._resumed_at(_through(opening.previous), days)
+            since = self._resumed_at(_day(opening.previous, "settled"), days)
             if opening.previous:
                 buckets = opening.previous.facts["buckets"]
             buckets = buckets or min(max(shuffle_width(self.spark), _FEWEST_BUCKETS), _MOST_BUCKETS)
-            opening.facts.update(buckets=buckets, through=since and since - timedelta(1))
+            untouched = since and since - timedelta(1)
+            opening.facts.update(buckets=buckets, through=untouched, settled=untouched)
         with self._log.claim() as landing:
             if landing.previous.version != opening.version:
                 raise WriterBusy(f"Another writer has begun to land into {self.path}.")
             due = Days(since, days.last)
             land_table = partial(self._land_table, data_dir, due, landing.previous, landing.version)
             side_by_side(self.spark, [partial(land_table, table) for table in SNAPSHOT_TABLES])
-            yesterday = datetime.now(UTC).date() - timedelta(1)
-            landing.facts.update(buckets=buckets, through=min(days.last or yesterday, yesterday))
+            yesterday = utc_today() - timedelta(1)
+            through = min(days.last or yesterday, yesterday)
+            landing.facts.update(buckets=buckets, through=through, settled=min(through, yesterday - _SETTLING))
+
+    def table(self, table: str, days: Days = ALL_DAYS) -> DataFrame:
+        """Some or all landed days of one table, with its ``BUCKET``. Only their weeks are listed."""
+        return self._days_of(table, days, self._state_holding(days))
 
     def snapshots(self, days: Days = ALL_DAYS) -> Snapshots:
-        """Some or all landed days of the four tables. Only their weeks are listed."""
+        """Each ``table``, all as of the same landing."""
+        state = self._state_holding(days)
+        return Snapshots(*[self._days_of(table, days, state) for table in SNAPSHOT_TABLES], state.facts["buckets"])
+
+    def fetch(self, accounts: DataFrame, clients: DataFrame | None = None, days: Days = ALL_DAYS) -> Snapshots:
+        """The full rows of some accounts on some days; see ``Snapshots.of_accounts``."""
+        return self.snapshots(days).of_accounts(accounts, clients)
+
+    def _state_holding(self, days: Days) -> Commit:
         state = self._log.latest()
-        through = _through(state)
+        through = _day(state, "through")
         if through is None or (days.last or through) > through:
             raise FileNotFoundError(f"{self.path} is complete through {through}, which is not enough. Land it first.")
-        days = days._replace(last=days.last or through)
+        return state
+
+    def _days_of(self, table: str, days: Days, state: Commit) -> DataFrame:
+        days = days._replace(last=days.last or _day(state, "through"))
         weeks = Days(days.first and week_ending_of(days.first), week_ending_of(days.last))
         wanted = within("week_ending", weeks) & within("snap_dt", days)
-        tables = [self.spark.table(self._registered(table, state)) for table in SNAPSHOT_TABLES]
-        return Snapshots(*[table.where(wanted).drop("week_ending") for table in tables], state.facts["buckets"])
-
-    def fetch(self, accounts: DataFrame, clients: DataFrame | None = None, days: Days = ALL_DAYS) -> Snapshots:
-        """The full rows of some accounts on some days; see ``Snapshots.of_accounts``."""
-        return self.snapshots(days).of_accounts(accounts, clients)
+        return self.spark.table(self._registered(table, state)).where(wanted).drop("week_ending")
 
-    def _resumed_at(self, through: date | None, days: Days) -> date | None:
+    def _resumed_at(self, settled: date | None, days: Days) -> date | None:
         """The Tuesday from which a landing must read; None for the whole history."""
         lasts = [weeks[-1] for table in SNAPSHOT_TABLES if (weeks := stored_weeks(self.spark, f"{self.path}/{table}"))]
-        if through is None or len(lasts) < len(SNAPSHOT_TABLES):
+        if settled is None or len(lasts) < len(SNAPSHOT_TABLES):
             return None
-        return week_ending_of(min(through + timedelta(1), *lasts, *filter(None, days))) - timedelta(6)
+        return week_ending_of(min(settled + timedelta(1), *lasts, *filter(None, days))) - timedelta(6)
 
     def _land_table(self, data_dir: str, days: Days, state: Commit, version: int, table: str) -> None:
         name, partitions = self._registered(table, state), ("week_ending", BUCKET)
@@ -117,5 +132,5 @@ class LandedWarehouse:
         self.spark.sql(f"alter table {name} set tblproperties (landing = '{version}')")
 
 
-def _through(state: Commit | None) -> date | None:
-    return date.fromisoformat(state.facts["through"]) if state and state.facts["through"] else None
+def _day(state: Commit | None, fact: str) -> date | None:
+    return date.fromisoformat(state.facts[fact]) if state and state.facts[fact] else None

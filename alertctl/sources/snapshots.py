@@ -6,24 +6,27 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertctl.operators.key_lists import KeyList
 from alertctl.period import ALL_DAYS, Days
 from alertctl.sources.tables import SNAPSHOT_TABLES, read_table
 
 BUCKET = "account_bucket"
 
-# A list of up to this many keys is broadcast and handed to the scans. A longer one is only joined.
-LISTED_KEYS = 10_000
-
 
 def account_bucket(buckets: int) -> Column:
     """Which of ``buckets`` a row's account belongs to. Spark's own bucketing uses the same hash."""
     return F.pmod(F.hash("ar_id"), F.lit(buckets))
 
 
+def bucket_marks(buckets: int | None) -> dict[str, Column]:
+    """The column that tables in so many ``buckets`` have besides their declared ones, if they are in any."""
+    return {BUCKET: account_bucket(buckets)} if buckets else {}
+
+
 class Snapshots(NamedTuple):
     """Client-account relations, account master data, deposit state and closing balances, by day.
 
-    If they are stored in ``buckets`` by account, each also has the partition column ``BUCKET``.
+    If they are stored in ``buckets`` by account, each has the partition column ``BUCKET`` and files sorted by account.
     """
 
     relations: DataFrame
@@ -52,32 +55,10 @@ class Snapshots(NamedTuple):
     def of_accounts(self, accounts: DataFrame, clients: DataFrame | None = None) -> Self:
         """Only the rows of the ``ar_id`` in ``accounts``, and of the relations only the ``clnt_no`` in ``clients``.
 
-        The two lists are tested independently. Nulls match nothing, and repeated keys multiply nothing.
-
-        The keys reach the scans in two ways. As a filter they skip the row groups of other accounts, or go to the
-        database behind a catalog. And bucketed tables are joined on the bucket too, so that dynamic partition pruning
-        leaves all other buckets' files unopened.
+        The two lists are tested independently, and both reach the scans; see ``KeyList``.
         """
-        accounts, listed = _sought(accounts, "ar_id")
-        if self.buckets:
-            accounts = accounts.withColumn(BUCKET, account_bucket(self.buckets))
-        narrowed = self.each(lambda table: _matching(table.where(listed), accounts)).without_buckets()
+        sought, marks = KeyList(accounts, "ar_id"), bucket_marks(self.buckets)
+        narrowed = self.each(lambda table: sought.rows_of(table, bool(self.buckets), marks)).without_buckets()
         if clients is None:
             return narrowed
-        clients, listed = _sought(clients, "clnt_no")
-        return narrowed._replace(relations=_matching(narrowed.relations.where(listed), clients))
-
-
-def _sought(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """The ``key`` column of ``rows`` to join with, and a filter that passes at least the rows that will match."""
-    keys = rows.select(key)
-    listed = keys.limit(LISTED_KEYS + 1).toArrow()[key]
-    if len(listed) > LISTED_KEYS:
-        return keys.distinct(), F.lit(True)
-    among = F.col(key).isin(listed.unique().drop_null().to_pylist())
-    return F.broadcast(keys.where(among)), among
-
-
-def _matching(table: DataFrame, keys: DataFrame) -> DataFrame:
-    same = [F.col(f"held.{name}") == F.col(f"sought.{name}") for name in keys.columns]
-    return table.alias("held").join(keys.alias("sought"), same, "left_semi")
+        return narrowed._replace(relations=KeyList(clients, "clnt_no").rows_of(narrowed.relations))

@@ -17,6 +17,14 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def scanned_rows(rows) -> int:
+    """How many rows leave the file scans of ``rows`` when it is computed. It must be planned without adaptation."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def largest_task_share(rows) -> float:
     sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*rows.columns) % 2)).collect()]
     return max(sizes) / sum(sizes)

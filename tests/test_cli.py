@@ -47,7 +47,7 @@ def test_a_run_takes_its_parameters_and_is_published(command, spark, tmp_path, c
 def test_a_week_is_run_on_the_landed_stores_and_restated(command, spark, tiny_data, tmp_path, capsys):
     store = ControlStore(spark, str(tmp_path))
     store.promote(spark.range(1))
-    command("land --run-date 2024-10-31 --buckets 3")
+    command("land --run-date 2024-10-31 --buckets 3 --verify")
     stores = capsys.readouterr().out.removeprefix("Run with")
     command(f"run --run-date 2024-10-31 --landed-through 2024-10-27 {stores}")
     command("restate --week-ending 2024-10-28")

@@ -11,10 +11,11 @@ from py4j.protocol import Py4JJavaError
 
 from alertctl.catalog import reports
 from alertctl.crosscheck import sql_for
-from alertctl.jobs.warehouse import compared_with_source, held_for, prepare_stores, with_stores
+from alertctl.jobs.warehouse import compared_with_source, first_changed_day, held_for, prepare_stores, with_stores
 from alertctl.operators.skew import HOT_ROWS_SETTING
-from alertctl.period import ALL_DAYS, DEFAULT_RUN, Days
-from alertctl.plans.warehouse.population import account_population, balance_source
+from alertctl.period import ALL_DAYS, DEFAULT_RUN, Days, utc_today, week_ending_of
+from alertctl.plans.warehouse.balances import balance_forward_fill, balance_source
+from alertctl.plans.warehouse.population import account_population
 from alertctl.sinks.carried import CarriedBalances
 from alertctl.sinks.warehouse import LandedWarehouse
 from alertctl.sources.snapshots import account_bucket
@@ -57,7 +58,14 @@ def accounts_named(spark, *names):
 
 
 @pytest.mark.parametrize(
-    "name", ["accuracy_cases", "account_population", "decisions_without_snapshot", "enrolment_reconciliation"]
+    "name",
+    [
+        "accuracy_cases",
+        "account_population",
+        "balance_forward_fill",
+        "decisions_without_snapshot",
+        "enrolment_reconciliation",
+    ],
 )
 def test_reports_on_the_stores_alone_are_unchanged(strained_spark, awkward_data, feeds_alone, landed_run, name):
     assert_same(reports()[name](strained_spark, feeds_alone, landed_run), run_sql(sql_for(name), awkward_data))
@@ -94,7 +102,7 @@ def test_a_hot_account_is_taken_out_of_its_bucket(spark, tmp_path):
 
 @pytest.mark.parametrize("listed_keys", [0, 100])
 def test_a_fetch_gives_full_rows_however_long_the_lists(spark, awkward_data, landed_run, monkeypatch, listed_keys):
-    monkeypatch.setattr("alertctl.sources.snapshots.LISTED_KEYS", listed_keys)
+    monkeypatch.setattr("alertctl.operators.key_lists.LISTED_KEYS", listed_keys)
     holdings = "select distinct clnt_no, ar_id from relation_daily order by all limit 3"
     repeated_and_null = f"({holdings}) union all ({holdings}) union all select null, null"
     keys = spark.createDataFrame(run_sql(repeated_and_null, awkward_data))
@@ -133,6 +141,7 @@ def test_landings_catch_up_take_in_corrections_and_survive_a_failure(strained_sp
     oldest_files = set(tmp_path.glob(f"landed/*/week_ending={MONDAYS[0]}/*/*.parquet"))
     warehouse.land(corrected, buckets=99)
     assert differing_days(corrected) == {MONDAYS[1]} and warehouse.snapshots().buckets == 2
+    assert first_changed_day(warehouse, corrected) == MONDAYS[1]
     assert oldest_files and all(file.exists() for file in oldest_files)
 
     damage([Path(table_path(original, "deposit_daily"))])
@@ -143,6 +152,18 @@ def test_landings_catch_up_take_in_corrections_and_survive_a_failure(strained_sp
     assert differing_days(corrected) == set()
 
 
+def test_a_row_captured_days_late_is_taken_in_by_the_next_landing(spark, tmp_path, monkeypatch):
+    def land_on(today, *account_days):
+        monkeypatch.setattr("alertctl.sinks.warehouse.utc_today", lambda: today)
+        warehouse.land(warehouse_of(tmp_path / str(today), *account_days), buckets=2)
+
+    warehouse, on_time = LandedWarehouse(spark, str(tmp_path / "landed")), [("a", MONDAYS[2]), ("a", DAY)]
+    assert first_changed_day(warehouse, "an input that is never read") is None
+    land_on(DAY + timedelta(1), *on_time)
+    land_on(DAY + timedelta(8), *on_time, ("late", MONDAYS[2]))
+    assert warehouse.table("account_daily", Days(last=MONDAYS[2])).count() == 2
+
+
 def test_a_catalog_that_has_never_seen_the_store_finds_its_partitions(spark, awkward_data, landed_run, tmp_path):
     moved = LandedWarehouse(spark, str(shutil.copytree(landed_run.warehouse_dir, tmp_path / "moved")))
     assert_same(moved.snapshots().without_buckets().deposits, run_sql("select * from deposit_daily", awkward_data))
@@ -176,6 +197,8 @@ def test_rolls_and_runs_read_only_their_own_days_and_keep_a_silent_account(spark
     rows = account_population(spark, data_dir, run)
     assert dict(rows.select("ar_id", "bal_yesterday").collect()) == {AR_ID: 250, "null": 0, "busy": 2}
     assert set(re.findall(r"snap_dt=([\d-]+)", " ".join(rows.inputFiles()))) == {str(DAY)}
+    filled = balance_forward_fill(spark, data_dir, run).where(f"snap_dt = '{DAY}'")
+    assert dict(filled.select("ar_id", "bal").collect()) == {AR_ID: 250, "null": 5, "busy": 3}
 
 
 def test_rolling_forward_fills_gaps_and_carries_a_correction_into_every_later_week(spark, tmp_path):
@@ -186,14 +209,16 @@ def test_rolling_forward_fills_gaps_and_carries_a_correction_into_every_later_we
     def stored() -> dict:
         return dict(carried.history().select("week_ending", "last_bal").collect())
 
-    carried = CarriedBalances(spark, str(tmp_path / "carried"))
+    carried = CarriedBalances(spark, str(tmp_path / "carried [by week]"))
     assert stored() == {} and carried.roll_forward(source_with(1), MONDAYS[0]) == MONDAYS[:1]
     assert carried.roll_forward(source_with(2), MONDAYS[3]) == MONDAYS[1:]
     assert carried.roll_forward(source_with(3), MONDAYS[3]) == [] and stored() == dict.fromkeys(MONDAYS[1:], 2)
     assert carried.roll_forward(source_with(4), MONDAYS[1], since=date(2024, 10, 17)) == MONDAYS[1:]
     assert stored() == dict.fromkeys(MONDAYS[1:], 4)
-    with pytest.raises(ValueError, match="Monday"):
-        carried.roll(source_with(5), DAY)
+    assert carried.roll_forward(source_with(5), MONDAYS[0], since=date(2020, 1, 1)) == MONDAYS
+    for day in (DAY, week_ending_of(utc_today())):
+        with pytest.raises(ValueError, match="Monday that is over"):
+            carried.roll(source_with(6), day)
 
 
 @pytest.mark.parametrize("rolled", [[], MONDAYS[:1], MONDAYS[2:]])
