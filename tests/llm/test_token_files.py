@@ -13,8 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from alertctl.llm import encoding
-from alertctl.llm.encoding import tokenizer_file
+from alertctl.llm.encoding import WordMemo, tokenizer_file
 from alertctl.llm.queries import BYTE_TOKENIZER, token_file_index
 from alertctl.llm.token_files import TextEncoder, TokenFile, read_manifest, read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_clashes
@@ -49,15 +48,14 @@ def test_cutting_texts_into_words_changes_no_id(encoder, library, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == list(map(library, texts))
 
 
-def test_a_full_memo_forgets_later_words_and_still_encodes_all(monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 2000)
+def test_a_full_memo_forgets_later_words_and_still_encodes_all():
     asked = Counter()
 
     def encode_words(words):
         asked.update(words)
         return [np.int32(ord(word)).tobytes() for word in words]
 
-    memo = encoding.WordMemo(encode_words)
+    memo = WordMemo(encode_words, capacity=2000)
     for letter in ascii_letters * 2:
         data = np.frombuffer(f"a{letter}".encode(), np.uint8)
         assert memo.encode(data, np.array([0, 2]), np.ones(2, bool)).to_pylist() == [data.tolist()]
