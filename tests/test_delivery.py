@@ -82,8 +82,10 @@ def test_failure_lists_nest_and_store_no_client_id(spark, week, tmp_path):
     lost = completeness_fail_detail(spark, week, output_dir=str(tmp_path))
     assert_same(late_or_lost.where("total_minutes is null").select(*lost.columns), lost)
     assert late_or_lost.where("decision_id = 'd2'").first().total_minutes == Decimal("30.02")
-    for table in tmp_path.iterdir():
+    log = tmp_path / "editions"
+    for table in set(tmp_path.iterdir()) - {log}:
         assert CLIENT not in str(spark.read.parquet(str(table)).collect())
+    assert not any(CLIENT.encode() in file.read_bytes() for file in log.rglob("*") if file.is_file())
 
 
 def test_lone_messages_are_explained(spark, week):
