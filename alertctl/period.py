@@ -25,6 +25,14 @@ class Days(NamedTuple):
 ALL_DAYS = Days()
 
 
+class ChosenDays(frozenset[date]):
+    """Single days, which may lie years apart."""
+
+    def holds(self, day: date) -> bool:
+        """Whether ``day`` is one of them."""
+        return day in self
+
+
 def utc_today() -> date:
     """The day on which rows are still landing. It decides what may be stored for good, never a result."""
     return datetime.now(UTC).date()

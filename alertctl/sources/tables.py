@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from alertctl import paths
-from alertctl.period import ALL_DAYS, Days
+from alertctl.period import ALL_DAYS, ChosenDays, Days
 
 CATALOG_PREFIX = "catalog:"
 PARSING_TASKS_SETTING = "spark.alertctl.parsingTasks"
@@ -48,7 +48,7 @@ def declared_columns(name: str) -> dict[str, str]:
     return dict(column.split() for column in re.split(r",\s", SCHEMAS[name]))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, days: Days = ALL_DAYS) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, days: Days | ChosenDays = ALL_DAYS) -> DataFrame:
     """An input table with its declared columns, on some or all of its landing or snapshot ``days``.
 
     ``data_dir`` is a folder holding ``<name>.parquet``, a file or a (partitioned) folder of files. Written
@@ -91,13 +91,15 @@ def day_column(name: str) -> str:
     return "partition_date" if name in EVENT_FEEDS else "snap_dt"
 
 
-def within(column: str, days: Days) -> Column:
+def within(column: str, days: Days | ChosenDays) -> Column:
     """Whether a date column lies in ``days``."""
+    if isinstance(days, ChosenDays):
+        return F.col(column).isin(sorted(days))
     since = F.col(column) >= days.first if days.first else F.lit(True)
     return since & (F.col(column) <= days.last) if days.last else since
 
 
-def day_folders(spark: SparkSession, path: str, column: str, days: Days = ALL_DAYS) -> list[str] | None:
+def day_folders(spark: SparkSession, path: str, column: str, days: Days | ChosenDays = ALL_DAYS) -> list[str] | None:
     """The folders for ``days`` of the table at ``path``; None if it is not partitioned by ``column``.
 
     Spark lists every file under a table before it prunes partitions, which for years of days takes longer than

@@ -1,5 +1,7 @@
 """Monitors of the decision feed alone."""
 
+from datetime import MAXYEAR, MINYEAR, date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from alertctl.functions.accuracy_rules import STATUS_REASONS
 from alertctl.functions.verdicts import SEND, SUPPRESS
 from alertctl.operators.columns import all_present, distinct_days
 from alertctl.operators.skew import lookup_join
+from alertctl.period import ChosenDays
 from alertctl.rules import DEFAULT_RULES, Rules
 from alertctl.scratch import materialize
 from alertctl.sinks.batches import BatchTable
@@ -98,16 +101,16 @@ class IneligibleAlerts(KeyedMonitor):
         self.table.store(findings.select(*changes.columns, "reason"), batch)
 
     def _barred_on_days_of(self, alerts: DataFrame) -> DataFrame:
-        """The warehouse is read anew for every batch, to see new days, and only on the days asked about."""
+        """The warehouse is read anew for every batch, to see new days. Only those asked about are listed."""
         reason = (
             F.when(~is_open(), STATUS_REASONS["acct_status"])
             .when(has_message(DECEASED_CODE), STATUS_REASONS["deceased_status"])
             .when(has_message(CLOSED_CODE), STATUS_REASONS["closed_status"])
         )
-        days = [F.lit(day).cast("date") for day in distinct_days(alerts, "snap_dt")]
+        # A damaged time can fall outside Python's calendar, and no snapshot does.
+        asked = distinct_days(alerts.where(F.year("snap_dt").between(MINYEAR, MAXYEAR)), "snap_dt")
         return (
-            read_table(self.spark, self.warehouse_dir, "deposit_daily")
-            .where(F.col("snap_dt").isin(days))
+            read_table(self.spark, self.warehouse_dir, "deposit_daily", ChosenDays(map(date.fromisoformat, asked)))
             .select("ar_id", "snap_dt", reason.alias("reason"))
             .where(F.isnotnull("reason"))
             .distinct()

@@ -26,6 +26,7 @@ from alertctl.sources.tables import (
 )
 from tests.builders import AR_ID, DAY, as_arrow, decision, envelope, message, write_tables
 from tests.comparison import assert_same
+from tests.plans import files_listed
 
 
 def test_catalog_tables_serve_like_files(spark, tiny_data):
@@ -48,11 +49,6 @@ def test_partitions_before_the_run_are_never_opened(any_spark, tiny_data, tmp_pa
     assert_same(timeliness_control(any_spark, str(tmp_path)), timeliness_control(any_spark, tiny_data))
 
 
-def files_listed(spark) -> int:
-    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
-    return metrics.METRIC_FILES_DISCOVERED().getCount()
-
-
 @pytest.mark.parametrize("typed", [False, True])
 def test_a_run_lists_no_file_of_the_days_before_it(spark, tmp_path, typed):
     def land(days):
