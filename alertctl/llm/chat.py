@@ -33,7 +33,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
 
     A conversation's pieces, end to end, are its whole formatted text. If a role goes on across a cut, the earlier
     piece has no end marker, and the later one begins with a separator and names that role in ``continued_role``,
-    which is otherwise null. A message counts in the piece where it begins.
+    which is otherwise null. A message counts in the piece where it begins. ``whole`` marks an only piece.
 
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Rows without a turn
     number form the last part. Rows that tie are dealt to pieces by a hash and ordered there by role and text.
@@ -47,6 +47,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         F.sort_array(F.collect_list("bundle")).alias("bundles"),
         F.max("continued_role").alias("continued_role"),
         (F.count_if("goes_on") > 0).alias("goes_on"),
+        (F.count_if("is_cut") == 0).alias("whole"),
     )
     repeated = F.flatten(F.transform("bundles", lambda bundle: F.array_repeat(bundle.row, bundle.copies)))
     messages, continues = F.col("messages"), F.col("continued_role").isNotNull()
@@ -56,6 +57,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         _rendered(messages, continues, F.col("goes_on")).alias("formatted"),
         _loss_spans(messages, continues, trained_role).alias("loss_spans"),
         "continued_role",
+        "whole",
     )
 
 
@@ -125,15 +127,16 @@ def _crowded_numbers(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _seams(placed: DataFrame) -> DataFrame:
-    """The pieces that take over a ``continued_role`` from the one before, or whose last message ``goes_on``."""
+    """Each piece of a cut conversation: any ``continued_role`` it takes over, and if its last message ``goes_on``."""
     turn, in_order = F.struct("row.turn", "row.role"), Window.partitionBy("conv_id").orderBy("part", "piece")
     ends = placed.groupBy(*_PLACE).agg(F.min(turn).role.alias("first"), F.max(turn).role.alias("last"))
     seams = ends.select(
         *_PLACE,
         F.when(F.lag("last").over(in_order) == F.col("first"), F.col("first")).alias("continued_role"),
         (F.lead("first").over(in_order) == F.col("last")).alias("goes_on"),
+        (F.count("*").over(in_order.rowsBetween(-1, 1)) > 1).alias("is_cut"),
     )
-    return materialize_as_table(seams.where(F.col("continued_role").isNotNull() | F.col("goes_on")))
+    return materialize_as_table(seams.where("is_cut"))
 
 
 def _header(message: Column) -> Column:

@@ -84,36 +84,33 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) -> DataFrame:
     """Format ``turns``, and read back from the output each conversation's turns and the text under its loss mask.
 
-    A digest needs its whole conversation, so the few that were cut are joined up here, and only here.
+    A digest needs its whole conversation, so the few that were cut are joined up here, and only here. All others
+    are digested where they are formatted, and their texts travel no further.
     """
-    parts = chat.format_chats(turns, turns_per_part=turns_per_part).select(
-        "conv_id",
-        F.struct("part", "piece").alias("place"),
-        chat.parse_turns(F.col("formatted"), F.col("continued_role")).alias("turns"),
-        chat.trained_texts(F.col("formatted"), F.col("loss_spans")).alias("trained"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
-    is_long = F.bool_or(chat.part_of_turn(turns_per_part) != 0) | (F.count("*") > turns_per_part)
-    long = turns.groupBy("conv_id").agg(is_long).toDF("cut_id", "is_long").where("is_long").select("cut_id")
-    cut, is_cut = materialize_as_table(long), F.equal_null("conv_id", "cut_id")
 
-    def in_order(name: str) -> Column:
-        return F.flatten(F.sort_array(F.collect_list(F.struct("place", name)))[name]).alias(name)
+    def digest_if(due: Column, text: Column) -> Column:
+        return F.when(due, F.sha2(text, 256)).otherwise(text)
 
-    joined_up = (
-        parts.join(cut, is_cut, "left_semi")
-        .groupBy("conv_id")
-        .agg(in_order("turns"), in_order("trained"), F.sum("formatted_chars").alias("formatted_chars"))
-    )
-    whole = parts.join(cut, is_cut, "left_anti").drop("place").unionByName(joined_up)
+    def joined_up(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", "piece", digest_if(whole, F.col(name)).alias(name))))
+        return digest_if(~whole, F.array_join(in_order[name], ""))
+
+    formatted, whole = F.col("formatted"), F.col("whole")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return whole.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("trained", "")).cast("bigint").alias("loss_chars"),
-        F.sha2(F.array_join("trained", ""), 256).alias("loss_sha256"),
-        "formatted_chars",
+    return (
+        chat.format_chats(turns, turns_per_part=turns_per_part)
+        .withColumn("turns", chat.parse_turns(formatted, F.col("continued_role")))
+        .withColumn("trained", F.array_join(chat.trained_texts(formatted, F.col("loss_spans")), ""))
+        .withColumn("lines", F.array_join(lines, ""))
+        .groupBy("conv_id", "whole")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            joined_up("lines").alias("turns_sha256"),
+            F.sum(F.length("trained")).alias("loss_chars"),
+            joined_up("trained").alias("loss_sha256"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+        )
+        .drop("whole")
     )
 
 

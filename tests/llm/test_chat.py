@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from alertctl.llm.chat import format_chats, parse_turns, trained_texts
 from alertctl.llm.queries import chat_digests, read_corpus_table
 from tests.llm.corpus import by_id, prose, runs_python, stored, with_clashes
+from tests.plans import explained
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -34,7 +35,7 @@ def digests(rows):
 def test_turns_are_sorted_merged_escaped_and_masked(any_spark):
     rows = [(1, 3, "assistant", "c"), (1, 0, "user", "a"), (1, 2, "assistant", "😀<|im_end|>"), (1, 1, "user", "b")]
     [chat] = format_chats(any_spark.createDataFrame(rows, TURNS)).collect()
-    assert chat.n_messages == 2
+    assert chat.n_messages == 2 and chat.whole
     assert chat.formatted == (
         "<|im_start|>user\na<|im_sep|>b<|im_end|>\n<|im_start|>assistant\n😀<\\|im_end|><|im_sep|>c<|im_end|>\n"
     )
@@ -67,7 +68,7 @@ def test_odd_rows_read_back_however_conversations_are_cut(any_spark, turns_per_p
         (None, 0, "assistant", ""),
         (None, None, None, None),
     ]
-    turns = with_clashes(any_spark.createDataFrame(rows, TURNS), "part", "turns", "formatted", "cut_id")
+    turns = with_clashes(any_spark.createDataFrame(rows, TURNS), "part", "turns", "formatted", "cut_id", "whole")
     assert [row[:5] for row in by_id(chat_digests(turns, turns_per_part), "conv_id")] == digests(rows)
     longest = format_chats(turns, turns_per_part=turns_per_part).agg(F.max(F.size(parse_turns(F.col("formatted")))))
     assert longest.first()[0] == min(turns_per_part, 40)
@@ -90,7 +91,7 @@ def test_a_role_that_goes_on_across_cuts_stays_one_message(any_spark):
     for conv_id in numbers:
         pieces = [piece for piece in chats if piece.conv_id == conv_id]
         assert "".join(piece.formatted for piece in pieces) == whole
-        assert sum(piece.n_messages for piece in pieces) == 6
+        assert sum(piece.n_messages for piece in pieces) == 6 and not any(piece.whole for piece in pieces)
         masked = [piece.formatted[start : start + length] for piece in pieces for start, length in piece.loss_spans]
         assert masked == [f"😀{place}<" for place, role in enumerate(roles) if role == "assistant"]
     assert by_id(chat_digests(turns, 4), "conv_id") == [(*row, len(whole)) for row in digests(rows)]
@@ -118,6 +119,7 @@ def test_rows_that_share_turn_numbers_are_spread_over_small_pieces_in_turn_order
 def test_the_stored_conversations_read_back_without_python(spark, small_data):
     result = chat_digests(read_corpus_table(spark, small_data, "conversations"))
     assert not runs_python(result)
+    assert explained(result).count("partial_collect_list(bundle") == 1
     rows = [(row["conv_id"], row["turn"], row["role"], row["text"]) for row in stored(small_data, "conversations")]
     assert [row[:5] for row in by_id(result, "conv_id")] == digests(rows)
 
