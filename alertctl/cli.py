@@ -166,12 +166,21 @@ def _land(args: argparse.Namespace) -> None:
     print("Run with", stores)
 
 
+def _landings(args: argparse.Namespace) -> None:
+    """List the landings of the warehouse at the output path, newest first, and the folders that may be expired."""
+    warehouse = LandedWarehouse(build_session(), args.output)
+    for landing in warehouse.landings():
+        print(f"Landing {landing.number}, complete through {landing.through}")
+    print("Superseded:", *warehouse.superseded(args.keep), sep="\n  ")
+
+
 def _fetch(args: argparse.Namespace) -> None:
     """Copy some accounts' rows from the landed warehouse at the input path into a folder of input tables."""
     spark = build_session()
     accounts = spark.createDataFrame(zip(args.accounts), "ar_id string")
     clients = args.clients and spark.createDataFrame(zip(args.clients), "clnt_no bigint")
-    fetched = LandedWarehouse(spark, args.input).fetch(accounts, clients, Days(args.first_day, args.last_day))
+    warehouse = LandedWarehouse(spark, args.input, args.landing)
+    fetched = warehouse.fetch(accounts, clients, Days(args.first_day, args.last_day))
     for name, rows in fetched.tables().items():
         _show(replace_table(rows.hint("rebalance"), table_path(args.output, name)))
 
@@ -269,7 +278,10 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--verify", action="store_true", help="first compare all landed days with the source")
     land.add_argument("--changed-since", type=date.fromisoformat, help="land and carry again from this day's week on")
     land.add_argument("--buckets", type=int, help="number of account buckets; only the first landing sets it")
+    landings = command("landings", _landings, output)
+    landings.add_argument("--keep", type=int, default=1, help="how many of the last landings must stay readable")
     fetch = command("fetch", _fetch, days)
+    fetch.add_argument("--landing", type=int, help="read the warehouse as this landing left it; default: the latest")
     fetch.add_argument("--accounts", required=True, nargs="+", metavar="AR_ID")
     fetch.add_argument("--clients", nargs="+", type=int, metavar="CLNT_NO", help="default: all of these accounts")
     command("copy", _copy, folders).add_argument("--peek", type=int, help="show this many rows of the copy")

@@ -20,10 +20,15 @@ def week_path(path: str, week_ending: date) -> str:
     return f"{path}/week_ending={week_ending}"
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` for which there is a folder directly in ``path``, as text."""
+    keys = (name.partition("=") for name in paths.children(spark, path))
+    return [value for name, _, value in keys if name == column]
+
+
 def stored_weeks(spark: SparkSession, path: str) -> list[date]:
     """The weeks for which a table has a partition, oldest first."""
-    keys = (name.partition("=") for name in paths.children(spark, path))
-    return sorted(date.fromisoformat(value) for column, _, value in keys if column == "week_ending")
+    return sorted(map(date.fromisoformat, partition_values(spark, path, "week_ending")))
 
 
 def replace_days(rows: DataFrame, path: str, day: str, first: date, last: date) -> None:

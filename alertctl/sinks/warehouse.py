@@ -4,21 +4,29 @@ Each table is partitioned by reporting week and by a hash bucket of the account,
 A run's 14 days are two weeks, and a sample of 70 accounts lies in at most 70 buckets, so a lookup opens that many
 folders however many accounts there are. The tables are also bucketed alike in Spark's sense, so joining them whole
 takes no shuffle. Spark knows that only from its catalog, where each is registered once as an external table.
+
+A landing writes its weeks under its own number and changes no earlier file:
+
+    deposit_daily/landing=7/week_ending=2024-11-04/account_bucket=12/
+
+Its commit says for all four tables which landing holds each week. To a reader that is one more partition filter.
 """
 
 from datetime import date, timedelta
 from functools import partial
 from hashlib import sha256
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertctl import paths
 from alertctl.concurrency import side_by_side
 from alertctl.functions.dates import reporting_monday
 from alertctl.operators.skew import shuffle_width
 from alertctl.period import ALL_DAYS, Days, utc_today, week_ending_of
-from alertctl.sinks.parquet import stored_weeks
-from alertctl.sinks.versioned import Commit, VersionLog, WriterBusy
+from alertctl.sinks.parquet import partition_values, stored_weeks, week_path
+from alertctl.sinks.versioned import Commit, VersionLog
 from alertctl.sources.snapshots import BUCKET, Snapshots, account_bucket
 from alertctl.sources.tables import SCHEMAS, SNAPSHOT_TABLES, read_table, within
 
@@ -30,107 +38,162 @@ _FEWEST_BUCKETS, _MOST_BUCKETS = 64, 4096
 _SETTLING = timedelta(days=4)
 
 
+class Landing(NamedTuple):
+    """The store as one landing left it: complete ``through`` a day, and no longer awaiting rows up to ``settled``.
+
+    ``holders`` gives, for each table and week ending, the number of the landing that wrote its rows.
+    """
+
+    number: int
+    buckets: int
+    through: date
+    settled: date
+    holders: dict[str, dict[date, int]]
+
+    @classmethod
+    def of(cls, commit: Commit) -> Self:
+        """The landing that a commit describes."""
+        facts, day = commit.facts, date.fromisoformat
+        holders = {table: {day(week): number for week, number in weeks} for table, weeks in facts["holders"].items()}
+        return cls(commit.version, facts["buckets"], day(facts["through"]), day(facts["settled"]), holders)
+
+    def resumed_at(self, days: Days) -> date | None:
+        """The Tuesday from which the next landing of ``days`` must read; None for the whole history."""
+        if not all(self.holders.values()):
+            return None
+        first_due = min(self.settled + timedelta(1), *map(max, self.holders.values()), *filter(None, days))
+        return week_ending_of(first_due) - timedelta(6)
+
+    def partitions(self, table: str, weeks: Days) -> Column:
+        """Whether a partition of ``table`` is the valid one of one of the ``weeks``."""
+        valid = [f"{week} {number}" for week, number in self.holders[table].items() if weeks.holds(week)]
+        return within("week_ending", weeks) & F.concat_ws(" ", "week_ending", "landing").isin(valid)
+
+
 class LandedWarehouse:
-    """The landed snapshots at ``path``. One writer at a time adds or replaces whole weeks."""
+    """The landed snapshots at ``path``, which one writer at a time extends while any number of runs read them.
+
+    Reads see the latest landing, or the earlier one whose number is ``as_of``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, as_of: int | None = None):
         self.spark = spark
         self.path = paths.qualified(spark, path).rstrip("/")
         self._log = VersionLog(spark, self.path)
+        self._as_of = as_of
+
+    def landings(self) -> list[Landing]:
+        """All finished landings, newest first."""
+        return list(map(Landing.of, self._log.commits()))
 
     def complete_through(self) -> date | None:
         """The last day up to which the store holds what the source had; None if there is none."""
-        return _day(self._log.latest(), "through")
+        state = self._state()
+        return state and state.through
 
     def land(self, data_dir: str, days: Days = ALL_DAYS, buckets: int | None = None) -> None:
         """Copy the source's rows, repeats included, up to ``days.last`` or all of them.
 
         The first landing takes the whole history and fixes the number of ``buckets``. A later one reads only from
         the week on that the source had not yet settled last time, or from the week of an earlier ``days.first``, to
-        take in corrections. Those weeks stop counting as landed before they are replaced, so after a failure a run
-        is refused rather than misled, and the next landing repeats them.
+        take in corrections. It replaces those weeks in all four tables at once, or after a failure in none.
         """
-        with self._log.claim() as opening:
-            since = self._resumed_at(_day(opening.previous, "settled"), days)
-            if opening.previous:
-                buckets = opening.previous.facts["buckets"]
+        with self._log.claim() as claim:
+            former, yesterday = claim.previous and Landing.of(claim.previous), utc_today() - timedelta(1)
+            buckets = former.buckets if former else buckets
             buckets = buckets or min(max(shuffle_width(self.spark), _FEWEST_BUCKETS), _MOST_BUCKETS)
-            untouched = since and since - timedelta(1)
-            opening.facts.update(buckets=buckets, through=untouched, settled=untouched)
-        with self._log.claim() as landing:
-            if landing.previous.version != opening.version:
-                raise WriterBusy(f"Another writer has begun to land into {self.path}.")
-            due = Days(since, days.last)
-            land_table = partial(self._land_table, data_dir, due, landing.previous, landing.version)
-            side_by_side(self.spark, [partial(land_table, table) for table in SNAPSHOT_TABLES])
-            yesterday = utc_today() - timedelta(1)
+            due = Days(former and former.resumed_at(days), days.last)
+            land_table = partial(self._land_table, data_dir, due, buckets, former, claim.version)
+            holders = side_by_side(self.spark, [partial(land_table, table) for table in SNAPSHOT_TABLES])
             through = min(days.last or yesterday, yesterday)
-            landing.facts.update(buckets=buckets, through=through, settled=min(through, yesterday - _SETTLING))
+            claim.facts.update(buckets=buckets, through=through, settled=min(through, yesterday - _SETTLING))
+            claim.facts.update(holders=dict(zip(SNAPSHOT_TABLES, holders)))
 
     def table(self, table: str, days: Days = ALL_DAYS) -> DataFrame:
         """Some or all landed days of one table, with its ``BUCKET``. Only their weeks are listed."""
         return self._days_of(table, days, self._state_holding(days))
 
     def snapshots(self, days: Days = ALL_DAYS) -> Snapshots:
-        """Each ``table``, all as of the same landing."""
+        """Each ``table``, all as of the same landing. Later landings do not change them."""
         state = self._state_holding(days)
-        return Snapshots(*[self._days_of(table, days, state) for table in SNAPSHOT_TABLES], state.facts["buckets"])
+        return Snapshots(*[self._days_of(table, days, state) for table in SNAPSHOT_TABLES], state.buckets)
 
     def fetch(self, accounts: DataFrame, clients: DataFrame | None = None, days: Days = ALL_DAYS) -> Snapshots:
         """The full rows of some accounts on some days; see ``Snapshots.of_accounts``."""
         return self.snapshots(days).of_accounts(accounts, clients)
 
-    def _state_holding(self, days: Days) -> Commit:
-        state = self._log.latest()
-        through = _day(state, "through")
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The week folders that none of the last ``keep`` landings needs, which a retention job may remove.
+
+        Those of failed landings are among them, but never those of one that may still be under way.
+        """
+        if keep < 1:
+            raise ValueError("The latest landing must be kept.")
+        kept = self.landings()[:keep]
+        return [
+            week_path(self._folder(table, number), week)
+            for table in SNAPSHOT_TABLES
+            for number in sorted(map(int, partition_values(self.spark, f"{self.path}/{table}", "landing")))
+            if kept and number < kept[0].number
+            for week in stored_weeks(self.spark, self._folder(table, number))
+            if all(landing.holders[table].get(week) != number for landing in kept)
+        ]
+
+    def _state(self) -> Landing | None:
+        seen = (commit for commit in self._log.commits() if self._as_of in (None, commit.version))
+        return next(map(Landing.of, seen), None)
+
+    def _state_holding(self, days: Days) -> Landing:
+        state = self._state()
+        if state is None and self._as_of is not None:
+            raise FileNotFoundError(f"{self.path} has no finished landing {self._as_of}.")
+        through = state and state.through
         if through is None or (days.last or through) > through:
             raise FileNotFoundError(f"{self.path} is complete through {through}, which is not enough. Land it first.")
         return state
 
-    def _days_of(self, table: str, days: Days, state: Commit) -> DataFrame:
-        days = days._replace(last=days.last or _day(state, "through"))
+    def _days_of(self, table: str, days: Days, state: Landing) -> DataFrame:
+        days = days._replace(last=days.last or state.through)
         weeks = Days(days.first and week_ending_of(days.first), week_ending_of(days.last))
-        wanted = within("week_ending", weeks) & within("snap_dt", days)
-        return self.spark.table(self._registered(table, state)).where(wanted).drop("week_ending")
-
-    def _resumed_at(self, settled: date | None, days: Days) -> date | None:
-        """The Tuesday from which a landing must read; None for the whole history."""
-        lasts = [weeks[-1] for table in SNAPSHOT_TABLES if (weeks := stored_weeks(self.spark, f"{self.path}/{table}"))]
-        if settled is None or len(lasts) < len(SNAPSHOT_TABLES):
-            return None
-        return week_ending_of(min(settled + timedelta(1), *lasts, *filter(None, days))) - timedelta(6)
-
-    def _land_table(self, data_dir: str, days: Days, state: Commit, version: int, table: str) -> None:
-        name, partitions = self._registered(table, state), ("week_ending", BUCKET)
-        keys = dict(zip(partitions, (reporting_monday("snap_dt"), account_bucket(state.facts["buckets"]))))
-        rows = read_table(self.spark, data_dir, table, days).withColumns(keys)
-        for week in stored_weeks(self.spark, f"{self.path}/{table}"):
-            if Days(days.first).holds(week):
-                emptying = f"insert overwrite {name} partition (week_ending = date '{week}', {BUCKET}) table {{none}}"
-                self.spark.sql(emptying, none=rows.drop("week_ending").limit(0))
+        # Spark reads a partition whose folder is gone as an empty one.
+        for week, number in state.holders[table].items():
+            if weeks.holds(week) and not paths.exists(self.spark, week_path(self._folder(table, number), week)):
+                raise FileNotFoundError(f"The week ending {week} has been removed from {self._folder(table, number)}.")
+        rows = self.spark.table(self._registered(table, state.buckets, state.number))
+        return rows.where(state.partitions(table, weeks) & within("snap_dt", days)).drop("landing", "week_ending")
+
+    def _land_table(
+        self, data_dir: str, days: Days, buckets: int, former: Landing | None, number: int, table: str
+    ) -> list[tuple[date, int]]:
+        """Write one table's ``days``, and return all weeks that it then has, each with the landing that holds it."""
+        name = self._registered(table, buckets, former.number if former else 0)
+        keys = {"week_ending": reporting_monday("snap_dt"), BUCKET: account_bucket(buckets)}
         # Rebalancing gives a partition one file, or several if an account in it is too large for one task.
-        rows.hint("rebalance", *partitions).write.insertInto(name)
-        self._mark(name, version)
-
-    def _registered(self, table: str, state: Commit) -> str:
-        """The table's name in the catalog, whose list of partitions is brought up to ``state`` if need be."""
+        rows = read_table(self.spark, data_dir, table, days).withColumns(keys).hint("rebalance", *keys)
+        target = f"{name} partition (landing = {number}, week_ending, {BUCKET})"
+        self.spark.sql(f"insert into {target} table {{rows}}", rows=rows)
+        self._mark(name, number)
+        untouched = [held for held in former.holders[table].items() if held[0] < days.first] if days.first else []
+        return untouched + [(week, number) for week in stored_weeks(self.spark, self._folder(table, number))]
+
+    def _folder(self, table: str, number: int) -> str:
+        return f"{self.path}/{table}/landing={number}"
+
+    def _registered(self, table: str, buckets: int, number: int) -> str:
+        """The table's name in the catalog, whose list of partitions is brought up to landing ``number`` if need be."""
         name = f"alertctl_{table}_{sha256(self.path.encode()).hexdigest()[:12]}"
         location = f"{self.path}/{table}".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"""create table if not exists {name} ({SCHEMAS[table]}, week_ending date, {BUCKET} int) using parquet
-            options (partitionOverwriteMode 'static') partitioned by (week_ending, {BUCKET})
-            clustered by (ar_id) sorted by (ar_id, snap_dt) into {state.facts["buckets"]} buckets
+            f"""create table if not exists {name} ({SCHEMAS[table]}, landing int, week_ending date, {BUCKET} int)
+            using parquet partitioned by (landing, week_ending, {BUCKET})
+            clustered by (ar_id) sorted by (ar_id, snap_dt) into {buckets} buckets
             location '{location}' tblproperties (landing = '0')"""
         )
-        if self.spark.sql(f"show tblproperties {name} (landing)").first().value != str(state.version):
+        if self.spark.sql(f"show tblproperties {name} (landing)").first().value != str(number):
             if paths.exists(self.spark, f"{self.path}/{table}"):
                 self.spark.sql(f"repair table {name} sync partitions")
-            self._mark(name, state.version)
+            self._mark(name, number)
         return name
 
-    def _mark(self, name: str, version: int) -> None:
-        self.spark.sql(f"alter table {name} set tblproperties (landing = '{version}')")
-
-
-def _day(state: Commit | None, fact: str) -> date | None:
-    return date.fromisoformat(state.facts[fact]) if state and state.facts[fact] else None
+    def _mark(self, name: str, number: int) -> None:
+        self.spark.sql(f"alter table {name} set tblproperties (landing = '{number}')")

@@ -61,6 +61,10 @@ def test_a_week_is_run_on_the_landed_stores_and_restated(command, spark, tiny_da
     command(f"fetch --accounts {account} {span}", tmp_path / "warehouse", tmp_path / "fetched")
     expected = run_sql(f"select * from account_daily where ar_id = '{account}' and snap_dt = '2024-10-30'", tiny_data)
     assert_same(read_table(spark, f"{tmp_path}/fetched", "account_daily"), expected)
+    with pytest.raises(FileNotFoundError, match="no finished landing 2"):
+        command(f"fetch --landing 2 --accounts {account} {span}", tmp_path / "warehouse", tmp_path / "fetched")
+    main(["landings", f"--output={tmp_path}/warehouse"])
+    assert re.search(r"Landing 1, complete through \S+\nSuperseded:\n\Z", capsys.readouterr().out)
 
 
 def test_report_stores_its_result(command, spark, tiny_data, tmp_path):

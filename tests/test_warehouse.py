@@ -138,18 +138,45 @@ def test_landings_catch_up_take_in_corrections_and_survive_a_failure(strained_sp
 
     kept = [(account, MONDAYS[0]) for account in "abc"] + [(account, MONDAYS[1]) for account in "abx"]
     corrected = warehouse_of(tmp_path / "corrected", *kept, ("a", MONDAYS[3]))
-    oldest_files = set(tmp_path.glob(f"landed/*/week_ending={MONDAYS[0]}/*/*.parquet"))
+    oldest_files = set(tmp_path.glob(f"landed/*/*/week_ending={MONDAYS[0]}/*/*.parquet"))
     warehouse.land(corrected, buckets=99)
     assert differing_days(corrected) == {MONDAYS[1]} and warehouse.snapshots().buckets == 2
     assert first_changed_day(warehouse, corrected) == MONDAYS[1]
     assert oldest_files and all(file.exists() for file in oldest_files)
 
+    through = warehouse.complete_through()
     damage([Path(table_path(original, "deposit_daily"))])
     with pytest.raises(Py4JJavaError):
         warehouse.land(original, Days(MONDAYS[1]))
-    assert warehouse.complete_through() == MONDAYS[0]
-    warehouse.land(corrected)
-    assert differing_days(corrected) == set()
+    assert warehouse.complete_through() == through and differing_days(corrected) == {MONDAYS[1]}
+    drafts = {f"file:{folder}" for folder in tmp_path.glob("landed/*/landing=3/week_ending=*")}
+    assert drafts and drafts.isdisjoint(warehouse.superseded())
+    warehouse.land(corrected, Days(MONDAYS[1]))
+    assert differing_days(corrected) == set() and drafts <= set(warehouse.superseded())
+
+
+def test_a_reader_keeps_its_landing_while_another_replaces_its_weeks(spark, tmp_path):
+    def accounts_in(snapshots) -> list[list[str]]:
+        return [sorted(row.ar_id for row in rows.collect()) for rows in snapshots.tables().values()]
+
+    path = str(tmp_path / "landed")
+    warehouse, first = LandedWarehouse(spark, path), LandedWarehouse(spark, path, as_of=1)
+    assert warehouse.superseded() == []
+    warehouse.land(warehouse_of(tmp_path / "original", ("kept", MONDAYS[0]), ("wrong", MONDAYS[1])), buckets=2)
+    being_read = warehouse.snapshots()
+    warehouse.land(warehouse_of(tmp_path / "corrected", ("kept", MONDAYS[0]), ("right", MONDAYS[1])))
+    assert accounts_in(being_read) == accounts_in(first.snapshots()) == [["kept", "wrong"]] * 4
+
+    assert warehouse.superseded(keep=2) == []
+    replaced = [f"{path}/{table}/landing=1/week_ending={MONDAYS[1]}" for table in SNAPSHOT_TABLES]
+    assert warehouse.superseded() == [f"file:{folder}" for folder in replaced]
+    for folder in replaced:
+        shutil.rmtree(folder)
+    assert accounts_in(warehouse.snapshots()) == [["kept", "right"]] * 4
+    with pytest.raises(FileNotFoundError, match="has been removed"):
+        first.snapshots()
+    with pytest.raises(FileNotFoundError, match="no finished landing 3"):
+        LandedWarehouse(spark, path, as_of=3).snapshots()
 
 
 def test_a_row_captured_days_late_is_taken_in_by_the_next_landing(spark, tmp_path, monkeypatch):
