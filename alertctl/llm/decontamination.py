@@ -3,7 +3,7 @@
 1. TF-IDF weights and a latent basis are learned from all passages of the corpus (see ``latent``).
 2. Each passage of the corpus is compared with each of the benchmark in that basis. A rank-limited product is
    only part of the cosine, so it is divided by the part that the benchmark passage keeps of itself.
-3. That estimate is noisy, so all pairs that it retrieves get their exact cosine, in bulk, and most end there.
+3. That estimate is noisy, so a retrieved pair needs its exact cosine too. A cheap upper bound of that ends most.
    Passages that share a verbatim run of words are looked up by its hash, and are candidates at any cosine.
 4. A candidate must hold enough of the benchmark passage's words in order: their longest common subsequence.
    A looser paraphrase counts if the item's answer stands nearby, and a shorter excerpt if it is verbatim.
@@ -26,6 +26,7 @@ from alertctl.llm.benchmark_items import item_blocks, own_words, run_keys, telli
 from alertctl.llm.columns import text_digest, unused_name, with_text_result
 from alertctl.llm.latent import (
     BLOCK_WORDS,
+    CosineCeilings,
     ExactCosines,
     Passages,
     TermMatrix,
@@ -34,6 +35,7 @@ from alertctl.llm.latent import (
     latent_basis,
     passages_of,
     split_passages,
+    spread,
 )
 from alertctl.llm.tasks import annotated
 from alertctl.llm.words import Words, bounds_of, owners, places_in, split_words
@@ -123,18 +125,11 @@ def _densest_common(pattern: Sequence, words: Sequence, least: int) -> int:
     return best if best >= least else 0
 
 
-def _spread(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all numbers in the ranges from ``starts`` to before ``stops``: the index of the range, and the number."""
-    bounds = bounds_of(np.maximum(stops - starts, 0))
-    owner = owners(bounds)
-    return owner, np.arange(len(owner)) + (starts - bounds[:-1])[owner]
-
-
 class _VerbatimRuns:
     """Every run of ``length`` words in the passages ``sought``, with all those that hold it."""
 
     def __init__(self, sought: Passages, length: int) -> None:
-        holders, places = _spread(sought.starts, sought.stops - length + 1)
+        holders, places = spread(sought.starts, sought.stops - length + 1)
         self._length = length
         self._keys, runs = np.unique(run_keys(sought.words.hashes, length)[places], return_inverse=True)
         runs, self._holders = np.divmod(np.unique(runs * len(sought.starts) + holders), len(sought.starts))
@@ -150,7 +145,7 @@ class _VerbatimRuns:
 
     def pairs(self, ours: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each of ``ours`` with every sought passage that holds its run."""
-        occurrences, places = _spread(self._bounds[runs], self._bounds[runs + 1])
+        occurrences, places = spread(self._bounds[runs], self._bounds[runs + 1])
         return ours[occurrences], self._holders[places]
 
 
@@ -171,7 +166,7 @@ class BenchmarkIndex:
         rank = rank or max(_LEAST_RANK, 2 * isqrt(len(self._sought.texts)))
         self._basis = latent_basis(texts, "text", self._sought, self._vocabulary, rank)
         rows = TermMatrix(self._sought, self._vocabulary)
-        self._exact, placed = ExactCosines(rows), rows.times(self._basis)
+        self._ceilings, self._exact, placed = CosineCeilings(rows), ExactCosines(rows), rows.times(self._basis)
         self._directions = placed / np.maximum(np.square(placed).sum(axis=1, keepdims=True), 1e-12)
 
     def leaks(self, texts: Sequence[str], rules: LeakRules) -> list[list[Leak]]:
@@ -199,6 +194,8 @@ class BenchmarkIndex:
         quoting, runs = self._verbatim.found_in(passages)
         for first in range(0, len(placed), step):
             retrieved = placed[first : first + step] @ self._directions.T >= rules.min_cosine * floors
+            some = np.flatnonzero(retrieved.any(axis=1))
+            retrieved[some] &= self._ceilings.of(sparse, first + some) >= rules.min_exact_cosine * floors
             here = slice(*np.searchsorted(quoting, [first, first + step]))
             quoted = np.ravel_multi_index(self._verbatim.pairs(quoting[here] - first, runs[here]), retrieved.shape)
             retrieved.flat[quoted] = True

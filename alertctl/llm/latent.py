@@ -30,6 +30,12 @@ _OVERSAMPLING = 16
 _ROWS_AT_ONCE = 256
 _DENSE_ROWS = 16
 
+# A term is rare if it occurs at most once in this many sought passages.
+_RARE_AMONG = 128
+
+# More than single precision can lose in a cosine.
+_ROUNDING = 1e-4
+
 
 class Passages(NamedTuple):
     """The passages of several texts.
@@ -58,6 +64,13 @@ def _repeats(rows: np.ndarray) -> np.ndarray:
     return repeats
 
 
+def spread(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers in the ranges from ``starts`` to before ``stops``: the index of the range, and the number."""
+    bounds = bounds_of(np.maximum(stops - starts, 0))
+    owner = owners(bounds)
+    return owner, np.arange(len(owner)) + (starts - bounds[:-1])[owner]
+
+
 def split_passages(texts: Sequence[str]) -> Passages:
     """The passages of ``texts``. A short text is one passage, and a text without words has none."""
     return passages_of(split_words(texts, unspaced=True))
@@ -154,6 +167,40 @@ class ExactCosines:
         return cosines
 
 
+class CosineCeilings:
+    """Upper bounds of the cosines with the passages ``sought``, which spare most pairs their ``ExactCosines``.
+
+    Rare terms add their exact products, from the short lists of who holds them. The others can add no more than
+    the product of the two rows' lengths in them (Anastasiu and Karypis, 2014), which their low weights keep small.
+    """
+
+    def __init__(self, sought: TermMatrix) -> None:
+        columns, values = sought.sparse_rows()
+        counts = np.bincount(columns.ravel(), minlength=len(sought.column_weights))
+        self._is_rare = counts * _RARE_AMONG <= len(columns)
+        self._bounds = bounds_of(counts * self._is_rare)
+        cells = np.flatnonzero(self._is_rare[columns])
+        cells = cells[np.argsort(columns.take(cells))]
+        self._holders, self._values = cells // columns.shape[1], values.take(cells)
+        self._lengths = self._common_lengths(columns, values)
+
+    def of(self, rows: tuple[np.ndarray, np.ndarray], ours: np.ndarray) -> np.ndarray:
+        """For each of ``ours``, numbers of some ``sparse_rows``, a bound for every sought passage."""
+        columns, values = (side[ours] for side in rows)
+        ceilings = np.outer(self._common_lengths(columns, values), self._lengths)
+        cells, places = spread(self._bounds[columns.ravel()], self._bounds[columns.ravel() + 1])
+        pairs = cells // columns.shape[1] * len(self._lengths) + self._holders[places]
+        np.add.at(ceilings.ravel(), pairs, values.take(cells) * self._values[places])
+        ceilings += _ROUNDING
+        return ceilings
+
+    def _common_lengths(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+        order = np.argsort(columns, axis=1)
+        columns, values = (np.take_along_axis(side, order, axis=1) for side in (columns, values))
+        squares = np.square(values) * ~self._is_rare[columns]
+        return np.sqrt(np.where(_repeats(columns), 3 * squares, squares).sum(axis=1))
+
+
 def _row_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each line of ``rows``, the sum of those rows of ``matrix``; a few lines at a time, to stay in cache."""
     sums = np.zeros((len(rows), matrix.shape[1]), np.float32)

@@ -6,7 +6,17 @@ import numpy as np
 import pytest
 
 from alertctl.llm.decontamination import LeakRules, benchmark_indexes, common_subsequence, find_leaks, unjudged_items
-from alertctl.llm.latent import ExactCosines, TermMatrix, Vocabulary, inverse_frequencies, latent_basis, split_passages
+from alertctl.llm.latent import (
+    TERM_BITS,
+    CosineCeilings,
+    ExactCosines,
+    TermMatrix,
+    Vocabulary,
+    inverse_frequencies,
+    latent_basis,
+    split_passages,
+    terms_of,
+)
 from alertctl.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose, stored, with_clashes
 
@@ -86,6 +96,22 @@ def test_copies_are_found_at_any_place_among_more_items_than_dimensions(spark, b
     assert found == {item_id: [item_id] for item_id in range(500)}
 
 
+@pytest.mark.parametrize("items", [1, 600])
+def test_no_cosine_exceeds_its_ceiling_and_among_many_items_most_ceilings_are_low(items):
+    draw, common = random.Random(0), "a an and in of the to".split()
+    words = common * 300 + ["".join(draw.choices("bcdfgklm", k=8)) for _ in range(6000)]
+    texts = [" ".join(draw.choices(words, k=draw.randrange(1, 50))) for _ in range(items + 100)]
+    weights = np.append(np.full(1 << TERM_BITS, 6), 0).astype(np.float32)
+    weights[terms_of(split_passages(common).words.hashes)] = 1
+    vocabulary = Vocabulary(split_passages(texts[:items]), weights)
+    sought, searched = (TermMatrix(split_passages(some), vocabulary) for some in (texts[:items], texts[-110:]))
+    rows = searched.sparse_rows()
+    ceilings = CosineCeilings(sought).of(rows, np.arange(len(rows[0])))
+    cosines = ExactCosines(sought).of(rows, *np.indices(ceilings.shape).reshape(2, -1))
+    assert cosines.max() == pytest.approx(1, abs=1e-5) and (cosines <= ceilings.ravel()).all()
+    assert items == 1 or np.mean(ceilings >= LeakRules.min_exact_cosine) < 0.02
+
+
 def test_a_verbatim_excerpt_counts_from_thirteen_words(spark):
     words = [f"term{number}" for number in range(60)]
     docs = documents(spark, [*(planted(" ".join(words[20 : 20 + size])) for size in (12, 13)), *BACKGROUND])
