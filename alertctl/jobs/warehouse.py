@@ -52,18 +52,19 @@ def prepare_stores(
 
 def held_for(warehouse: LandedWarehouse, sample: DataFrame, run: ControlRun) -> DataFrame:
     """For each account of a stored sample: its sampled clients, its days in each table, and its opening balance."""
-    fetched = tagged("table", warehouse.fetch(sample, sample, run.snapshot_days).tables())
-    earlier = warehouse.fetch(sample, days=Days(last=run.first_snapshot - timedelta(1))).balances
-    opening = earlier.select("ar_id", F.col("snap_dt").alias("opening_dt"), F.col("bal").alias("opening_bal"))
-    days = {name: F.collect_set(F.when(F.col("table") == name, F.col("snap_dt"))) for name in SNAPSHOT_TABLES}
+    balances = warehouse.table("balance_daily", Days(last=run.week_end))
+    snapshots = warehouse.snapshots(run.snapshot_days)._replace(balances=balances)
+    fetched = tagged("table", snapshots.of_accounts(sample, sample).tables())
+    day, earlier = F.col("snap_dt"), F.col("snap_dt") < run.first_snapshot
+    days = {name: F.collect_set(F.when((F.col("table") == name) & ~earlier, day)) for name in SNAPSHOT_TABLES}
     return (
-        stacked([sample.select("ar_id").dropna(), fetched.select("ar_id", "table", "snap_dt", "clnt_no"), opening])
+        stacked([sample.select("ar_id").dropna(), fetched.select("ar_id", "table", "snap_dt", "clnt_no", "bal")])
         .groupBy(F.lit(run.week_end).alias("week_ending"), "ar_id")
         .agg(
             F.size(F.collect_set("clnt_no")).cast("bigint").alias("clients"),
             *[F.size(seen).alias(name.replace("daily", "days")) for name, seen in days.items()],
-            F.max("opening_dt").alias("opening_dt"),
-            F.max_by("opening_bal", "opening_dt").alias("opening_bal"),
+            F.max(F.when(earlier, day)).alias("opening_dt"),
+            F.max_by("bal", F.when(earlier, day)).alias("opening_bal"),
         )
     )
 

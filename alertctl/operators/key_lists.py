@@ -1,8 +1,8 @@
 """Narrowing large tables to the rows of a few keys, in ways that reach their scans."""
 
-from functools import cached_property, reduce
+from collections.abc import Sequence
+from functools import cached_property
 from math import ceil
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,12 @@ LISTED_KEYS = 10_000
 _MOST_RANGES = 128
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Their disjunction as a balanced tree. Planning and describing a chain takes the square of its length."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
 class KeyList:
     """The values of the column ``key`` in some stored ``rows``. Nulls match nothing, and repeats multiply nothing."""
 
@@ -29,9 +35,10 @@ class KeyList:
     def rows_of(self, table: DataFrame, is_sorted: bool = False, marks: dict[str, Column] | None = None) -> DataFrame:
         """The rows of ``table`` that have one of the keys.
 
-        The list goes to the scan as a filter, and so to the database behind a catalog. If each of the table's files
-        ``is_sorted`` by the key, only pages that may hold one are decoded. ``marks`` computes from a key the table's
-        partition columns. They are joined on too, so dynamic partition pruning leaves all other folders unopened.
+        The list goes to the scan as a filter, and so to the database behind a catalog. Of a table that is bucketed by
+        the key, only the keys' buckets are opened. If each of the table's files ``is_sorted`` by the key, only pages
+        that may hold one are decoded. ``marks`` computes from a key the table's partition columns. They are joined on
+        too, so dynamic partition pruning leaves all other folders unopened.
         """
         keys, candidates = self._keys.withColumns(marks or {}), table.where(self._among)
         if is_sorted and self._values:
@@ -44,4 +51,4 @@ class KeyList:
         """Of a list Parquet compares only the least and the greatest with a page's, but of ranges each one."""
         step = ceil(len(self._values) / _MOST_RANGES)
         runs = (self._values[first : first + step] for first in range(0, len(self._values), step))
-        return reduce(or_, (self._key.between(run[0], run[-1]) if step > 1 else self._key == run[0] for run in runs))
+        return _any_of([self._key.between(run[0], run[-1]) if step > 1 else self._key == run[0] for run in runs])

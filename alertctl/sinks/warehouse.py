@@ -1,9 +1,10 @@
 """A copy of the four snapshot tables that is laid out for the control's two ways of reading them.
 
-Each table is partitioned by reporting week and by a hash bucket of the account, and its files are sorted by account.
-A run's 14 days are two weeks, and a sample of 70 accounts lies in at most 70 buckets, so a lookup opens that many
-folders however many accounts there are. The tables are also bucketed alike in Spark's sense, so joining them whole
-takes no shuffle. Spark knows that only from its catalog, where each is registered once as an external table.
+The tables are bucketed alike by account, so joining them whole takes no shuffle, and their files are sorted by it.
+A run's 14 days are two weeks, and a sample of 70 accounts lies in at most 70 buckets, so a lookup opens only their
+files however many accounts there are. Spark knows the buckets only from its catalog, where each table is registered
+once as an external one. Its partitions are reporting weeks and a few ranges of buckets, so the catalog does not grow
+with the number of buckets.
 
 A landing writes its weeks under its own number and changes no earlier file:
 
@@ -27,11 +28,11 @@ from alertctl.operators.skew import shuffle_width
 from alertctl.period import ALL_DAYS, Days, utc_today, week_ending_of
 from alertctl.sinks.parquet import partition_values, stored_weeks, week_path
 from alertctl.sinks.versioned import Commit, VersionLog
-from alertctl.sources.snapshots import BUCKET, Snapshots, account_bucket
+from alertctl.sources.snapshots import BUCKET, Snapshots, account_bucket, bucket_marks
 from alertctl.sources.tables import SCHEMAS, SNAPSHOT_TABLES, read_table, within
 
 # Unless it is given, the number of buckets is the session's shuffle width within these bounds. With fewer, a sample
-# would touch them all; with more, years of weeks would be too many partitions for a metastore.
+# would touch them all; with more, years of weeks would be too many files to list.
 _FEWEST_BUCKETS, _MOST_BUCKETS = 64, 4096
 
 # The source captures some rows this long after their snapshot day.
@@ -167,9 +168,10 @@ class LandedWarehouse:
     ) -> list[tuple[date, int]]:
         """Write one table's ``days``, and return all weeks that it then has, each with the landing that holds it."""
         name = self._registered(table, buckets, former.number if former else 0)
-        keys = {"week_ending": reporting_monday("snap_dt"), BUCKET: account_bucket(buckets)}
-        # Rebalancing gives a partition one file, or several if an account in it is too large for one task.
-        rows = read_table(self.spark, data_dir, table, days).withColumns(keys).hint("rebalance", *keys)
+        keys = {"week_ending": reporting_monday("snap_dt"), "_bucket": account_bucket(buckets)}
+        # Rebalancing gives a week's bucket one file, or several if an account in it is too large for one task.
+        dealt = read_table(self.spark, data_dir, table, days).withColumns(keys).hint("rebalance", *keys)
+        rows = dealt.drop("_bucket").withColumns(bucket_marks(buckets))
         target = f"{name} partition (landing = {number}, week_ending, {BUCKET})"
         self.spark.sql(f"insert into {target} table {{rows}}", rows=rows)
         self._mark(name, number)

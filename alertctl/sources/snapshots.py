@@ -1,6 +1,7 @@
 """The warehouse's four daily snapshots."""
 
 from collections.abc import Callable
+from math import ceil
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from alertctl.sources.tables import SNAPSHOT_TABLES, read_table
 
 BUCKET = "account_bucket"
 
+# Each folder costs a catalog entry and a listing. Spark lists up to 32, a run's two weeks, without starting a job.
+FOLDERS_PER_WEEK = 16
+
 
 def account_bucket(buckets: int) -> Column:
     """Which of ``buckets`` a row's account belongs to. Spark's own bucketing uses the same hash."""
@@ -19,8 +23,14 @@ def account_bucket(buckets: int) -> Column:
 
 
 def bucket_marks(buckets: int | None) -> dict[str, Column]:
-    """The column that tables in so many ``buckets`` have besides their declared ones, if they are in any."""
-    return {BUCKET: account_bucket(buckets)} if buckets else {}
+    """The partition column that tables in so many ``buckets`` have besides their declared ones, if they are in any.
+
+    Neighbouring buckets share a folder, which is named after the first of them.
+    """
+    if not buckets:
+        return {}
+    bucket = account_bucket(buckets)
+    return {BUCKET: bucket - bucket % ceil(buckets / FOLDERS_PER_WEEK)}
 
 
 class Snapshots(NamedTuple):

@@ -18,7 +18,7 @@ from alertctl.plans.warehouse.balances import balance_forward_fill, balance_sour
 from alertctl.plans.warehouse.population import account_population
 from alertctl.sinks.carried import CarriedBalances
 from alertctl.sinks.warehouse import LandedWarehouse
-from alertctl.sources.snapshots import account_bucket
+from alertctl.sources.snapshots import FOLDERS_PER_WEEK, account_bucket
 from alertctl.sources.tables import SNAPSHOT_TABLES, read_table, table_path
 from tests.builders import AR_ID, DAY, balance, damage, write_tables
 from tests.comparison import assert_same, run_sql
@@ -124,6 +124,18 @@ def test_a_fetch_opens_no_file_of_other_buckets_or_weeks(spark, tmp_path):
     assert [rows.select("ar_id", "snap_dt").collect() for rows in fetched] == [[("7", MONDAYS[3])]] * 4
 
 
+def test_many_buckets_share_few_folders_and_a_fetch_still_opens_only_its_own(spark, tmp_path):
+    data_dir = warehouse_of(tmp_path / "lake", *((str(number), DAY) for number in range(1000)))
+    warehouse, sought = LandedWarehouse(spark, str(tmp_path / "landed")), accounts_named(spark, "7", "70", "700")
+    warehouse.land(data_dir, buckets=47)
+    files = list(tmp_path.glob("landed/**/*.parquet"))
+    assert (len(files), len({file.parent for file in files})) == (4 * 47, 4 * FOLDERS_PER_WEEK)
+    needed = {f"_{row[0]:05}.c000" for row in sought.select(account_bucket(47)).collect()}
+    assert damage(file for file in files if not any(name in file.name for name in needed)) == 4 * (47 - len(needed))
+    fetched = warehouse.fetch(sought).tables().values()
+    assert [sorted(row.ar_id for row in rows.collect()) for rows in fetched] == [["7", "70", "700"]] * 4
+
+
 def test_landings_catch_up_take_in_corrections_and_survive_a_failure(strained_spark, tmp_path):
     def differing_days(data_dir) -> set[date]:
         return {row.snap_dt for row in compared_with_source(warehouse, data_dir, ALL_DAYS).where("not same").collect()}
