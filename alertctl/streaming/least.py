@@ -1,59 +1,70 @@
 """A streaming minimum that also says what it replaced.
 
 A streaming aggregation emits a key's new value but not its former one, which a running total must take back.
+State managed from Python has both at hand, but costs a call per key. So the aggregation here keeps each key's
+candidates with the batch that brought them, and both values are read off those.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_SIGN_BIT = -(1 << 63)
-_HEX_DIGITS = 16
+from alertctl.operators.columns import with_pinned
 
 
-def _sortable(number: Column) -> Column:
-    return F.lpad(F.hex(F.zeroifnull(number.cast("bigint")).bitwiseXOR(_SIGN_BIT)), _HEX_DIGITS, "0")
+def _holds_a_least(keys: pa.Array, *columns: pa.Array) -> pa.Array:
+    """Mark, for each key and column, one row with the least non-null ranked value. Spark orders structs alike."""
+    groups, marked = keys.dictionary_encode("encode").indices.to_numpy(), np.zeros(len(keys), bool)
+    for column in columns:
+        # Arrow cannot sort nested structs, but it can sort by their fields.
+        fields = pa.table({"ranked": column}).flatten().flatten()
+        ascending = [(name, "ascending") for name in fields.column_names]
+        present = pc.sort_indices(fields, ascending, null_placement="at_start").to_numpy()[column.null_count :]
+        _, firsts = np.unique(groups[present], return_index=True)
+        marked[present[firsts]] = True
+    return pa.array(marked)
 
 
 def least_changes(rows: DataFrame, key: str, rank: Callable[[Column], list[Column]]) -> DataFrame:
-    """For each ``key`` of a stream, follow the least non-null value of each of its other columns, which are structs.
+    """For each ``key`` of a stream, follow the least non-null value of each of its other columns, all flat structs.
 
     ``rank`` gives the integers by which such a struct is ordered. When a batch lowers any of a key's values, the key's
     row appears with the ``sign`` 1 as it is now, and unless it is new with -1 as it was.
 
-    The values are kept in Spark's state store as texts that sort by their rank. Each task passes on only the least
-    of the rows that it holds at a time, so a hot key does not gather.
+    The candidates are kept in Spark's state store. Each task passes on only the least of the rows that it holds at
+    a time, so however hot a key is, an Arrow batch adds at most one candidate per column to its state.
     """
-    types = {field.name: field.dataType for field in rows.drop(key).schema}
-    names, texts = list(types), ", ".join(f"{name} string" for name in types)
-
-    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            least = pa.table(batch).group_by(key, use_threads=False).aggregate([(name, "min") for name in names])
-            yield from least.rename_columns([key, *names]).to_batches()
-
-    def followed(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        former = least = tuple(state.get) if state.exists else (None,) * len(names)
-        for batch in batches:
-            least = tuple(min(filter(None, [known, *batch[name]]), default=None) for name, known in zip(names, least))
-        if least != former:
-            taken_back = [(*group, -1, *former)] if state.exists else []
-            state.update(least)
-            yield pd.DataFrame([*taken_back, (*group, 1, *least)], columns=[key, "sign", *names])
-
-    def encoded(name: str) -> Column:
-        return F.concat(*map(_sortable, rank(F.col(name))), F.to_json(name, _EXACT_JSON)).alias(name)
-
-    def decoded(name: str) -> Column:
-        return F.from_json(F.substring(name, F.instr(name, "{"), F.length(name)), types[name], _EXACT_JSON).alias(name)
-
-    keyed = f"{key} {rows.schema[key].dataType.simpleString()}"
-    groups = rows.select(key, *map(encoded, names)).mapInArrow(reduced, f"{keyed}, {texts}").groupBy(key)
-    output = f"{keyed}, sign int, {texts}"
-    changes = groups.applyInPandasWithState(followed, output, texts, "update", GroupStateTimeout.NoTimeout)
-    return changes.select(key, "sign", *map(decoded, names))
+    names = rows.drop(key).columns
+
+    def ranked(value: Column) -> Column:
+        places = [F.zeroifnull(number.cast("bigint")).alias(f"rank_{n}") for n, number in enumerate(rank(value))]
+        return F.when(value.isNotNull(), F.struct(*places, value.alias("value")))
+
+    def least_of(candidates: Column) -> Column:
+        return F.struct(*[F.array_min(F.transform(candidates[name], ranked))["value"].alias(name) for name in names])
+
+    # A row's mark depends on its neighbours, but a key's least value is marked whichever those are.
+    is_candidate = F.arrow_udf(_holds_a_least, "boolean").asNondeterministic()
+    # In a stream this is the batch's time, also when the batch is repeated. It tells batches apart, but orders nothing.
+    batch_time = F.current_timestamp()
+    known = (
+        rows.where(is_candidate(key, *[ranked(F.col(name)) for name in names]))
+        .withColumn("_batch", batch_time)
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("_batch", *names)).alias("_candidates"))
+        .withColumn("_batch", batch_time)
+    )
+    earlier = F.filter("_candidates", lambda candidate: candidate["_batch"] != F.col("_batch"))
+    both = F.struct(least_of(earlier).alias("former"), least_of(F.col("_candidates")).alias("now"))
+    former, now = F.col("_least.former"), F.col("_least.now")
+    return (
+        with_pinned(known, "_least", both)
+        .where(former != now)
+        .select(key, F.inline(F.array(former.withField("sign", F.lit(-1)), now.withField("sign", F.lit(1)))))
+        .dropna("all", subset=names)
+        .select(key, "sign", *names)
+    )
